@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import doubles
-from factorloom.operators.columns import available, select_available, summarize_columns, union_batches, union_labelled
+from factorloom.operators.columns import (
+    available,
+    rows_from_columns,
+    select_available,
+    summarize_columns,
+    union_batches,
+    union_labelled,
+)
 from factorloom.operators.groups import Groups
 from factorloom.operators.quantiles import column_quantiles
 from factorloom.operators.ranking import first_rows, with_position
+from factorloom.operators.scoring import score_terms
 from factorloom.scratch import pin
 from factorloom.settings import STANDARD_RECIPE, ScoreRecipe
 
@@ -114,3 +122,12 @@ def exposure_summary(portfolio: DataFrame, universe: DataFrame, recipe: ScoreRec
         if factor.column in columns
     }
     return summarize_columns(union_labelled("side", sides), "factor", records)
+
+
+def score_attribution(holdings: DataFrame, recipe: ScoreRecipe = STANDARD_RECIPE) -> DataFrame:
+    """One row per holding and factor, with the factor's value, its z-score and its part of the score."""
+    records = {
+        factor.name: {"value": factor.column, "z": f"z_{factor.column}", "contribution": term}
+        for factor, term in score_terms(holdings, recipe).items()
+    }
+    return rows_from_columns(holdings, "factor", records, "symbol", "rank")

@@ -1,15 +1,15 @@
 """Reports on what is missing, unreadable, impossible or restated in the landed data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.text import is_blank, parse_day, parse_number
+from factorloom.functions.text import is_blank, pad_code, parse_day, parse_number
 from factorloom.operators.bars import rows_per_day
 from factorloom.operators.calendar import calendar_of
-from factorloom.operators.columns import available, coerce_day, summarize_columns
-from factorloom.schema import AMOUNTS, BAR_KEY, BAR_NUMBERS, PRICES
+from factorloom.operators.columns import available, coerce_day, summarize_columns, union_labelled
+from factorloom.schema import AMOUNTS, BAR_KEY, BAR_NUMBERS, MASTER_ATTRIBUTES, PRICES
 
 # What can be wrong with a bar. A comparison with a missing number is false.
 BAR_PROBLEMS = {
@@ -85,3 +85,48 @@ def bar_revisions(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         "close AS new_close",
     )
     return compared.where("changed_columns IS DISTINCT FROM ''")
+
+
+def restated_histories(revisions: DataFrame, min_bars: int = 20, tolerance: float = 0.02) -> DataFrame:
+    """The symbols whose past closes were all rescaled alike, as happens after a split.
+
+    A symbol qualifies if at least ``min_bars`` of its revised closes changed by nearly the same
+    ``price_ratio``. Stored bars older than ``first_date`` are then on another scale, and returns across
+    that day are false until the whole history is collected again.
+    """
+    rescaled = revisions.where("old_close > 0 AND new_close > 0 AND old_close != new_close").selectExpr(
+        *BAR_KEY, "new_close / old_close AS ratio", "median(new_close / old_close) OVER (PARTITION BY symbol) AS usual"
+    )
+    summary = ("count(*) AS n_bars", "min(date) AS first_date", "max(date) AS last_date", "max(usual) AS price_ratio")
+    alike = rescaled.where(f"abs(ratio / usual - 1) <= {tolerance}")
+    return alike.groupBy("symbol").agg(*map(F.expr, summary)).where(f"n_bars >= {min_bars}")
+
+
+def repeated_listings(listing: DataFrame) -> DataFrame:
+    """The symbols that a canonical listing holds more than once on a run date.
+
+    The master keeps the row ``kept_seq``; ``conflicting_columns`` names those in which that choice matters.
+    """
+    conflicts = ", ".join(
+        f"if(min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"
+        for name in available(listing, MASTER_ATTRIBUTES)
+    )
+    summary = ("count(*) AS n_rows", "min(seq) AS kept_seq", f"concat_ws(',', {conflicts}) AS conflicting_columns")
+    listed = listing.where("symbol IS NOT NULL")
+    return listed.groupBy("run_date", "symbol").agg(*map(F.expr, summary)).where("n_rows > 1")
+
+
+def unmatched_index_members(listing: DataFrame, index_lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The index members that match no symbol of the same run date, and so silently flag nobody."""
+    listed = listing.selectExpr("run_date", f"{pad_code('symbol')} AS code").distinct()
+    members = union_labelled("flag", index_lists or {"": listed.limit(0)})
+    padded = members.selectExpr("run_date", "flag", f"{pad_code('code')} AS code").dropna().distinct()
+    return padded.join(listed, ["run_date", "code"], "left_anti").select(*padded.columns)
+
+
+def symbol_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The symbols that some of the named tables have and others lack, with a flag ``in_<name>`` for each."""
+    flags = {f"in_{name}": f"bool_or(source = '{name}')" for name in tables}
+    seen = union_labelled("source", {name: rows.select("symbol") for name, rows in tables.items()})
+    presence = seen.groupBy("symbol").agg(*(F.expr(f"{sql} AS {flag}") for flag, sql in flags.items()))
+    return presence.where(f"NOT ({' AND '.join(flags)})")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import bars, candles, quality, sketches
 from factorloom.operators.columns import union_labelled
-from factorloom.operators.master import validity_periods
+from factorloom.operators.master import canonical_listing, validity_periods
 from factorloom.queries.market_data import MarketData
 from factorloom.schema import BAR_COLUMNS, BAR_NUMBERS
 from factorloom.scratch import new_folder
@@ -26,6 +26,24 @@ def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_periods(data.masters(), data.listings())
 
 
+def repeated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that a listing holds more than once, which row the master keeps, and where the rows disagree."""
+    return quality.repeated_listings(canonical_listing(MarketData(spark, data_dir).listings()))
+
+
+def unmatched_index_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index members that match no listed code of their run date, even after padding."""
+    data = MarketData(spark, data_dir)
+    return quality.unmatched_index_members(canonical_listing(data.listings()), data.index_lists())
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols on which the latest master, the latest run's answers and the landed bars disagree."""
+    data = MarketData(spark, data_dir)
+    tables = {"master": data.master(flagged=False), "answers": data.latest_responses(), "bars": data.raw_bars()}
+    return quality.symbol_coverage(tables)
+
+
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each broker answer is usable, and if not, why."""
     classified = candles.classify_responses(MarketData(spark, data_dir).responses())
@@ -84,6 +102,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bar_revisions(bars.clean_bars(data.collected_bars()), data.bars())
 
 
+def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols whose past prices the latest collection rescales, as after a split."""
+    return quality.restated_histories(bar_revisions(spark, data_dir))
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bars and the latest collection in one table, although their columns differ."""
     data = MarketData(spark, data_dir)

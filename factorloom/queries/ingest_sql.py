@@ -106,6 +106,31 @@ stretches AS (
 SELECT symbol, valid_from, run_date AS valid_to, name, market, sector, industry, is_kospi200, is_kosdaq150
 FROM stretches LEFT JOIN runs USING (run_no)"""
 
+_CONFLICTS = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)"
+    for name in ("name", "market", "sector", "industry", *LISTING_NUMBERS.values())
+)
+
+REPEATED_LISTINGS_SQL = f"""
+SELECT run_date, code AS symbol, count(*) AS n_rows, min(seq) AS kept_seq,
+       concat_ws(',', {_CONFLICTS}) AS conflicting_columns
+FROM (SELECT run_date, code, seq, name, market, sector, industry, {LISTING_NUMBER_LIST} FROM listings)
+WHERE code IS NOT NULL GROUP BY run_date, code HAVING n_rows > 1"""
+
+UNMATCHED_INDEX_MEMBERS_SQL = f"""
+SELECT run_date, flag, code
+FROM (SELECT run_date, 'is_kospi200' AS flag, {_padded("code")} AS code FROM kospi200_members
+      UNION SELECT run_date, 'is_kosdaq150', {_padded("symbol")} FROM kosdaq150_members) m
+WHERE code IS NOT NULL
+  AND NOT EXISTS (FROM listings l WHERE l.run_date = m.run_date AND {_padded("l.code")} = m.code)"""
+
+SYMBOL_COVERAGE_SQL = f"""
+WITH {MASTER_STEPS}, asked AS (SELECT symbol FROM candle_responses WHERE run_date = {LATEST_RUN})
+FROM (SELECT symbol, symbol IN (SELECT symbol FROM master) AS in_master, symbol IN (FROM asked) AS in_answers,
+             symbol IN (SELECT symbol FROM daily_bars) AS in_bars
+      FROM (SELECT symbol FROM master UNION FROM asked UNION SELECT symbol FROM daily_bars))
+WHERE NOT (in_master AND in_answers AND in_bars)"""
+
 RESPONSE_STATUS_SQL = f"WITH {RESPONSE_STEPS} SELECT * EXCLUDE (fetched_at) FROM statuses"
 
 CANDLE_DECODE_SQL = f"WITH {RESPONSE_STEPS} SELECT * EXCLUDE (fetched_at) FROM candles"
@@ -162,6 +187,14 @@ SELECT symbol, date, if(bar_id IS NULL, 'new', 'revised') AS change,
 FROM collected_once fresh LEFT JOIN current_bars kept USING (symbol, date)
 WHERE run_date = {LATEST_RUN} AND (bar_id IS NULL OR changed_columns != '')"""
 
+RESTATED_HISTORIES_SQL = f"""
+WITH changes AS (
+    SELECT symbol, date, new_close / old_close AS ratio FROM ({BAR_REVISIONS_SQL})
+    WHERE old_close > 0 AND new_close > 0 AND old_close != new_close)
+SELECT symbol, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date, price_ratio
+FROM changes JOIN (SELECT symbol, median(ratio) AS price_ratio FROM changes GROUP BY symbol) USING (symbol)
+WHERE abs(ratio / price_ratio - 1) <= 0.02 GROUP BY symbol, price_ratio HAVING n_bars >= 20"""
+
 UNION_BATCHES_SQL = f"""
 WITH {COLLECTION_STEPS}, {BAR_STEPS}
 SELECT 'stored' AS batch, symbol, date, {NUMBER_LIST}, bar_id, NULL::DATE AS run_date FROM current_bars

@@ -52,6 +52,11 @@ def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.select("date", "symbol", "sector_key", "score", "rank", "weight")
 
 
+def rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries, exits and weight changes that lead from each date's portfolio to the next."""
+    return performance.rebalance_trades(portfolio_history(spark, data_dir))
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the portfolio changes from each date to the next."""
     return performance.portfolio_turnover(portfolio_history(spark, data_dir))

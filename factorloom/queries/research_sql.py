@@ -44,6 +44,8 @@ trades AS (
                     FROM steps JOIN holdings ON holdings.date = previous_date) earlier
          USING (date, previous_date, symbol))"""
 
+REBALANCE_TRADES_SQL = f"{WITH_TRADES} SELECT * FROM trades"
+
 PORTFOLIO_TURNOVER_SQL = f"""{WITH_TRADES}
 SELECT date, previous_date, count(*) FILTER (action = 'enter') AS n_entered,
        count(*) FILTER (action = 'leave') AS n_left, count(*) FILTER (action = 'keep') AS n_kept,

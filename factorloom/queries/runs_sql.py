@@ -17,8 +17,9 @@ merged AS (
           UNION ALL BY NAME
           SELECT *, 'response' AS source FROM candles WHERE date BETWEEN run_date - 365 AND run_date)
     QUALIFY row_number() OVER (
-        PARTITION BY symbol, date ORDER BY fetched_at DESC, source, response_id DESC, position DESC) = 1),
-bars AS (SELECT {LATEST_RUN} AS run_date, symbol, date, {NUMBER_LIST} FROM merged)"""
+        PARTITION BY symbol, date ORDER BY fetched_at DESC, source, response_id DESC, position DESC) = 1)"""
+
+_MERGED_BARS = f"SELECT {LATEST_RUN} AS run_date, symbol, date, {NUMBER_LIST} FROM merged"
 
 WITH_DAILY_RUNS = f"""
 WITH RECURSIVE {COLLECTION_STEPS},
@@ -51,13 +52,16 @@ DAILY_RUN_SQL = f"{WITH_DAILY_RUNS} SELECT run_date, {PORTFOLIO_LIST} FROM holdi
 RUN_BACKFILL_SQL = f"{WITH_DAILY_RUNS} SELECT run_date, date, symbol, sector_key, score, rank, weight FROM holdings"
 
 INCREMENTAL_DAILY_RUN_SQL = f"""
-WITH RECURSIVE {MASTER_STEPS}, {MERGED_BAR_STEPS}, {PANEL_STEPS}, {SELECTION_STEPS}
+WITH RECURSIVE {MASTER_STEPS}, {MERGED_BAR_STEPS},
+bars AS ({_MERGED_BARS} WHERE {LATEST_RUN} - date BETWEEN 0 AND 365),
+{PANEL_STEPS}, {SELECTION_STEPS}
 SELECT run_date, {PORTFOLIO_LIST} FROM holdings"""
 
 BAR_STORE_UPSERT_SQL = f"WITH {MERGED_BAR_STEPS} SELECT symbol, date, {NUMBER_LIST}, source FROM merged"
 
 FACTOR_STORE_REFRESH_SQL = f"""
-WITH RECURSIVE {MERGED_BAR_STEPS}, {FACTOR_STEPS} SELECT * EXCLUDE (run_date) FROM long_histories"""
+WITH RECURSIVE {MERGED_BAR_STEPS}, bars AS ({_MERGED_BARS}), {FACTOR_STEPS}
+SELECT * EXCLUDE (run_date) FROM long_histories"""
 
 MASTER_UPSERT_SQL = f"""
 WITH {MASTER_STEPS}

@@ -48,6 +48,13 @@ def investable_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_available(universe.investable_universe(*MarketData(spark, data_dir).market()), _MARKET_COLUMNS)
 
 
+def universe_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol that the screens remove, the screen that did it, and its figures beside the cut-offs."""
+    excluded = universe.mark_screens(*MarketData(spark, data_dir).market()).where("excluded_by IS NOT NULL")
+    figures = ("market", "market_cap", "size_cut", "value_traded", "liquidity_cut")
+    return select_available(excluded, ["date", "symbol", "excluded_by", *figures])
+
+
 def sector_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each universe symbol's six scoring factors, standardized within its sector."""
     scored, _ = _scored(spark, data_dir)
@@ -97,9 +104,16 @@ def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select("symbol", "inv_vol", "liq_scale", *(f"weight_{method}" for method in RAW_WEIGHTS))
 
 
+def score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each holding was chosen: what every factor adds to its score."""
+    return diagnostics.score_attribution(portfolio.choose_holdings(*_scored(spark, data_dir)))
+
+
 def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio under 72 combinations of settings, to see how much it depends on them."""
-    return portfolio.sweep_settings(*MarketData(spark, data_dir).market(), sizes=(10, 50, 200), quotas=(1, 5))
+    swept = portfolio.sweep_settings(*MarketData(spark, data_dir).market(), sizes=(10, 50, 200), quotas=(1, 5))
+    settings = ("portfolio_size", "sector_quota", "use_index", "exclude_konex", "method")
+    return swept.select(*settings, "symbol", "score", "rank", "weight")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,17 @@ LATEST_CROSS_SECTION_SQL = f"{WITH_SELECTION} SELECT {_MARKET_LIST} FROM candida
 
 INVESTABLE_UNIVERSE_SQL = f"{WITH_SELECTION} SELECT {_MARKET_LIST} FROM universe"
 
+UNIVERSE_EXCLUSIONS_SQL = f"""{WITH_SELECTION}
+SELECT date, symbol,
+       CASE WHEN symbol NOT IN (SELECT symbol FROM after_index) THEN 'index'
+            WHEN symbol NOT IN (SELECT symbol FROM after_size) THEN 'size'
+            WHEN symbol NOT IN (SELECT symbol FROM after_liquidity) THEN 'liquidity'
+            ELSE 'market' END AS excluded_by,
+       market, market_cap, (SELECT median(market_cap) FROM after_index HAVING count(*) > 50) AS size_cut,
+       value_traded,
+       (SELECT quantile_cont(value_traded, 0.2::DOUBLE) FROM after_size HAVING count(*) > 50) AS liquidity_cut
+FROM candidates ANTI JOIN universe USING (symbol)"""
+
 SECTOR_ZSCORE_SQL = f"{WITH_SELECTION} SELECT symbol, sector_key, COLUMNS('^z_') FROM scored"
 
 COMPOSITE_SCORE_SQL = f"{WITH_SELECTION} SELECT symbol, sector_key, score FROM scored"
@@ -125,6 +136,14 @@ TOP_N_BACKFILL_SQL = f"{WITH_SELECTION} SELECT symbol, sector_key, score, in_quo
 PORTFOLIO_WEIGHTS_SQL = f"""{WITH_SELECTION}
 SELECT symbol, inv_vol, liq_scale, weight_equal, weight_inv_vol, weight AS weight_inv_vol_liq FROM holdings"""
 
+SCORE_ATTRIBUTION_SQL = WITH_SELECTION + " UNION ALL ".join(
+    f"""
+    SELECT symbol, rank, '{factor}' AS factor, {x} AS value, z_{x} AS z,
+           {SIGNED_WEIGHTS[x]} * coalesce(z_{x}, 0) AS contribution
+    FROM chosen"""
+    for factor, x in FACTOR_NAMES.items()
+)
+
 _SETTINGS = ("portfolio_size", "sector_quota", "use_index", "exclude_konex")
 
 SETTINGS_SWEEP_SQL = f"""{WITH_PANEL},

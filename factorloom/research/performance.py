@@ -32,7 +32,7 @@ def rebalance_trades(history: DataFrame) -> DataFrame:
         "before": {"date": "next_day", "previous_date": "date", "held": "-1", "change": "-nvl(weight, 0)"},
     }
     return (
-        rows_from_columns(history.join(calendar_of(history), "date"), "side", sides)
+        rows_from_columns(history.join(calendar_of(history), "date"), "side", sides, "symbol")
         .where("date IS NOT NULL AND previous_date IS NOT NULL")
         .groupBy("date", "previous_date", "symbol")
         .agg(

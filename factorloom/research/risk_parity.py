@@ -30,14 +30,15 @@ def risk_parity_weights(
     )
     in_window = F.expr(f"symbol = traded AND day_no - traded_on BETWEEN 0 AND {days - 1}")
     observed = held.join(returns, in_window, "left").selectExpr(
-        "date", "symbol", "nvl(day_no - traded_on, 0) AS age", "nvl(ret_1d, 0) AS ret_1d"
+        "date", "day_no", "symbol", "nvl(day_no - traded_on, 0) AS age", "nvl(ret_1d, 0) AS ret_1d"
     )
 
     def weigh(portfolio: pd.DataFrame) -> pd.DataFrame:
         row, symbols = pd.factorize(portfolio["symbol"], sort=True)
-        series = np.zeros((len(symbols), days))
+        series = np.zeros((len(symbols), min(days, portfolio["day_no"].iloc[0] + 1)))
         series[row, portfolio["age"]] = portfolio["ret_1d"]
-        sample = np.atleast_2d(np.cov(series))
+        series -= series.mean(axis=1, keepdims=True)
+        sample = series @ series.T / max(series.shape[1] - 1, 1)
         covariance = shrinkage * sample + np.diag((1 - shrinkage) * np.diag(sample) + variance_floor)
         return pd.DataFrame({"date": portfolio["date"].iloc[0], "symbol": symbols, "weight": equal_risk(covariance)})
 

@@ -73,16 +73,23 @@ class SnapshotStore:
             return None
         raise MissingSnapshotError(f"No complete snapshot for {run_date} in {self.root.path}")
 
+    def read_latest(self) -> DataFrame:
+        """The newest complete snapshot."""
+        return self.read(self._some_run_dates()[-1])
+
     def read_all(self) -> DataFrame:
         """All complete snapshots, with ``run_date`` first. A column that a snapshot lacks is NULL there."""
-        run_dates = self.run_dates()
-        if not run_dates:
-            raise MissingSnapshotError(f"No complete snapshot in {self.root.path}")
+        run_dates = self._some_run_dates()
         fields = {field.name: field for run_date in run_dates for field in self._stored_schema(run_date)}
         reader = self.root.spark.read.schema(StructType([*fields.values(), StructField("run_date", StringType())]))
         rows = reader.option("basePath", self.root.path).parquet(*(self.folder(day).path for day in run_dates))
         return rows.selectExpr(f"{parse_day('run_date')} AS run_date", *fields)
 
+    def _some_run_dates(self) -> list[date]:
+        if run_dates := self.run_dates():
+            return run_dates
+        raise MissingSnapshotError(f"No complete snapshot in {self.root.path}")
+
     def _stored_schema(self, run_date: date) -> StructType | None:
         content = (self.folder(run_date) / _MARKER).read_json()
         return StructType.fromJson(content) if content else None

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from factorloom.operators.groups import join_on
-from factorloom.scratch import cached, small_table
+from factorloom.scratch import materialize, scratch_scope, small_table
 from factorloom.sources.files import Location
 
 _WHOLE_TABLE = "all"
@@ -78,7 +78,8 @@ class VersionedTable:
         """Add the rows, in place of any stored rows with the same keys."""
         if not self.exists:
             return self.commit(rows)
-        with cached(rows):
+        with scratch_scope():
+            rows = materialize(rows)
             touched = self.partitions_of(rows)
             kept = join_on(self.read(touched), rows.select(*keys), keys, "left_anti")
             return self.commit(kept.unionByName(rows), replacing=touched)

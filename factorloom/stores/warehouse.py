@@ -36,6 +36,9 @@ class Warehouse:
     def progress(self, run_date: date) -> Location:
         return self.root / "runs" / f"{run_date:%Y%m%d}.json"
 
+    def stream(self, job: str) -> Location:
+        return self.root / "streams" / job
+
     def bar_history(self) -> BarHistory:
         return BarHistory(self.root / "bar_history")
 

@@ -1,21 +1,61 @@
 """Helpers for building small tables and comparing results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from factorloom.scratch import small_table
 
 LANDED_TABLES = ("listings", "kospi200_members", "kosdaq150_members", "candle_responses", "daily_bars")
 
 
-def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+def table(spark: SparkSession, schema: StructType | str, *rows: tuple) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A Spark table in which the frame's NaNs are NULL."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
+def as_points(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A frame of coordinates, indexed by symbol, as ``(symbol, point)``."""
+    return from_pandas(spark, pd.DataFrame({"symbol": frame.index, "point": frame.values.tolist()}))
+
+
+def to_pandas(rows: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return rows.to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def day(number: int) -> date:
+    return date(2024, 1, 1) + timedelta(days=number)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def column(df: DataFrame, name: str, order: str = "symbol") -> list:
     """One column's values, sorted by another."""
     return [row[1] for row in sorted(df.select(order, name).collect(), key=lambda row: row[0])]
