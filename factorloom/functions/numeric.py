@@ -24,8 +24,12 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    """The value, or NULL if it is NaN or infinite."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    """The value, or NULL if it is NaN or infinite.
+
+    The remainder by infinity leaves a finite number as it is and makes any other NaN. Unlike a test
+    followed by the value, this names the value once, so nested formulas don't double in size.
+    """
+    return f"nanvl(({value}) % double('inf'), NULL)"
 
 
 def ratio(dividend: str, divisor: str) -> str:

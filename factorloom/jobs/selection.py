@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.jobs import Report
 from factorloom.operators import diagnostics
 from factorloom.operators.columns import available, select_available
+from factorloom.operators.groups import Groups
 from factorloom.operators.scoring import PEER_COLUMNS
 from factorloom.plans.portfolio import build_portfolio, latest_market, score_universe, selection_inputs
 from factorloom.schema import PORTFOLIO_COLUMNS
@@ -48,7 +49,7 @@ def publish_portfolio(
     }
     findings = {"universe_size": scored.count, "holdings": portfolio.count}
     if diagnose:
-        findings |= _diagnostics(market, scored, portfolio, settings)
+        findings |= _diagnostics(market, groups, scored, portfolio, settings)
     done = run_together(spark, findings | exports)
     report = {name: done[name] for name in findings}
     if diagnose:
@@ -58,22 +59,22 @@ def publish_portfolio(
     return report
 
 
-def category_counts(market: DataFrame, scored: DataFrame, portfolio: DataFrame) -> DataFrame:
+def category_counts(market: DataFrame, groups: Groups, scored: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The most frequent sectors, industries and markets before screening, after it, and among the holdings."""
     scopes = {
         "cross_section": select_available(market, PEER_COLUMNS),
         "universe": scored.select("sector_key"),
         "selection": select_available(portfolio, ["sector_key", "market"]),
     }
-    return diagnostics.value_counts({scope: rows for scope, rows in scopes.items() if rows.columns})
+    return diagnostics.value_counts({scope: rows for scope, rows in scopes.items() if rows.columns}, bounded=groups.small)
 
 
 def _diagnostics(
-    market: DataFrame, scored: DataFrame, portfolio: DataFrame, settings: SelectionSettings
+    market: DataFrame, groups: Groups, scored: DataFrame, portfolio: DataFrame, settings: SelectionSettings
 ) -> dict[str, Callable[[], list[dict]]]:
     """The summaries that the columns at hand allow. Each is a handful of rows."""
     summaries = {
-        "category_counts": lambda: _records(category_counts(market, scored, portfolio)),
+        "category_counts": lambda: _records(category_counts(market, groups, scored, portfolio)),
         "exposures": lambda: _records(diagnostics.exposure_summary(portfolio, scored, settings.recipe)),
         "top_ten": lambda: _records(portfolio.select("rank", "symbol", "score", "weight").orderBy("rank").limit(10)),
     }

@@ -13,7 +13,7 @@ from factorloom.settings import LOOKBACK_DAYS
 
 # Of a bar's versions, the greatest in these columns is current. NULL is least, so at equal fetch
 # times a candle from a broker answer beats a bar that landed on its own.
-VERSION_COLUMNS = ("fetched_at", "response_id", "position", "bar_id")
+VERSION_COLUMNS = {"fetched_at": "timestamp", "response_id": "bigint", "position": "bigint", "bar_id": "bigint"}
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:

@@ -46,8 +46,10 @@ def coerce_numbers(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def coerce_day(df: DataFrame, name: str = "date") -> DataFrame:
     """Turn a column into dates; anything that isn't a real day becomes NULL."""
-    already_typed = dict(df.dtypes)[name].startswith(("date", "timestamp"))
-    return with_sql(df, {name: f"date({name})" if already_typed else parse_day(f"string({name})")})
+    if dict(df.dtypes)[name].startswith(("date", "timestamp")):
+        return with_sql(df, {name: f"date({name})"})
+    # A generator keeps later filters from being pushed below it, where they would parse the text again.
+    return with_sql(df, {name: f"explode(array({parse_day(f'string({name})')}))"})
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ from factorloom.operators.columns import (
 )
 from factorloom.operators.groups import Groups
 from factorloom.operators.quantiles import column_quantiles
-from factorloom.operators.ranking import first_rows, with_position
+from factorloom.operators.ranking import with_position
 from factorloom.operators.scoring import score_terms
-from factorloom.scratch import pin
 from factorloom.settings import STANDARD_RECIPE, ScoreRecipe
 
 _QUARTILES = (0.25, 0.5, 0.75)
@@ -53,25 +52,20 @@ def category_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize_columns(df, "column_name", records)
 
 
-def value_counts(scopes: Mapping[str, DataFrame], top: int = 10, complete: Iterable[str] = ("market",)) -> DataFrame:
+def value_counts(
+    scopes: Mapping[str, DataFrame], top: int = 10, complete: Iterable[str] = ("market",), bounded: bool = False
+) -> DataFrame:
     """A frequency list for every column of every named table, most frequent value first.
 
     Each list keeps its ``top`` positions, except for the ``complete`` columns. NULL isn't counted.
+    ``bounded`` says that the tables are known to be small.
     """
     cells = {scope: df.unpivot([], df.columns, "column_name", "category") for scope, df in scopes.items()}
-    counts = pin(
-        union_labelled("scope", cells)
-        .where("category IS NOT NULL")
-        .groupBy("scope", "column_name", "category")
-        .agg(F.expr("count(*) AS n"))
-    )
-    lists, order = ("scope", "column_name"), [F.desc("n"), "category"]
-    is_complete = F.col("column_name").isin(*complete)
-    whole = counts.where(is_complete)
-    return union_batches(
-        first_rows(counts.where(~is_complete), Groups(lists), order, top, "position"),
-        with_position(whole, Groups.measure(whole, *lists), order, "position"),
-    ).select(*lists, "position", "category", "n")
+    lists = Groups(("scope", "column_name"), small=bounded)
+    counts = union_labelled("scope", cells).dropna().groupBy(*lists.keys, "category").agg(F.expr("count(*) AS n"))
+    ranked = with_position(counts, lists, [F.desc("n"), "category"], "position")
+    shown = F.expr(f"position <= {top}") | F.col("column_name").isin(*complete)
+    return ranked.where(shown).select(*lists.keys, "position", "category", "n")
 
 
 def describe(df: DataFrame, columns: Sequence[str], bounded: bool = False) -> DataFrame:

@@ -1,13 +1,13 @@
 """Each symbol's time-series factors, as window expressions.
 
 Frames count bars, not calendar days. Some factors build on other windows, so each family of factors
-is written as a list of steps, and the steps with the same number are evaluated together. All
+says which columns it adds at which step, and a step is evaluated for all families together. All
 eighteen factors then share one shuffle, one sort and four window passes, and Spark prunes the ones
 that a query doesn't use. Working columns start with an underscore.
 """
 
 import math
-from itertools import combinations, zip_longest
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,9 @@ ROLLING_FRAMES = {20: 10, 60: 20}
 # The exponential averages handle at least this many bars per symbol: a century of trading days.
 LONGEST_HISTORY = 25_000
 
-Steps = list[dict[str, str]]
+# The steps in order. Each may use the columns of the earlier ones.
+_STEPS = _POSITIONS, _LAGS, _DECAYS, _BLOCKS, _BLOCK_TERMS, _CARRY, _RESULTS = range(7)
+Steps = dict[int, dict[str, str]]
 
 _HISTORY = "PARTITION BY symbol ORDER BY date"
 _IN_ORDER = f"OVER ({_HISTORY})"
@@ -53,8 +55,9 @@ def with_factors(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
         _moving_average_steps("volume", "vol_ma"),
     ]
     panel = bars.select(*BAR_COLUMNS)
-    for step in zip_longest(*families, fillvalue={}):
-        panel = panel.selectExpr("*", *(f"{sql} AS {name}" for part in step for name, sql in part.items()))
+    for step in _STEPS:
+        added = (f"{sql} AS {name}" for family in families for name, sql in family.get(step, {}).items())
+        panel = panel.selectExpr("*", *added)
     derived = {
         "momentum": growth("close", "ema_120"),
         "value_traded": "log1p(val_ma20)",
@@ -80,28 +83,23 @@ def latest_factors(bars: DataFrame) -> DataFrame:
 
 
 def _history_steps() -> Steps:
-    return [
-        {
+    return {
+        _POSITIONS: {
             "bar_no": f"row_number() {_IN_ORDER}",
             "n_bars": f"count(*) {_THROUGHOUT}",
             "_last_close": f"last(close, true) {_SO_FAR}",
         },
-        {
+        _LAGS: {
             "_close_move": f"close - lag(_last_close) {_IN_ORDER}",
             "_bars_since_close": f"bar_no - max(if(close IS NULL, NULL, bar_no)) {_BEFORE}",
         },
-    ]
+    }
 
 
 def _return_steps(close: str) -> Steps:
     """Trailing returns of ``close``, and the next bar's return, for which gaps are never filled."""
-    return [
-        {},
-        {"_next_close": f"lead(close) {_IN_ORDER}"}
-        | {f"_close_{lag}": f"lag({close}, {lag}) {_IN_ORDER}" for lag in RETURN_LAGS},
-        {LABEL: growth("_next_close", "close")}
-        | {f"ret_{lag}d": growth(close, f"_close_{lag}") for lag in RETURN_LAGS},
-    ]
+    returns = {f"ret_{lag}d": growth(close, f"lag({close}, {lag}) {_IN_ORDER}") for lag in RETURN_LAGS}
+    return {_LAGS: returns | {LABEL: growth(f"lead(close) {_IN_ORDER}", "close")}}
 
 
 def _ema_steps(span: int) -> Steps:
@@ -126,23 +124,19 @@ def _ema_steps(span: int) -> Steps:
     distance = " ".join(
         f"WHEN {in_reach[scale]} THEN nvl(_moves_{span}_{scale}, 0) * exp({scale} - {age})" for scale in scales
     )
-    too_long = f"raise_error(concat('More than {LONGEST_HISTORY} bars for ', symbol))"
-    return [
-        {},
-        {},
-        {
-            decay: f"CASE WHEN _close_move IS NULL THEN 0 WHEN _bars_since_close = 1 "
-            f"THEN {double(decay_per_bar)} ELSE {after_gap} END"
-        },
-        {age: f"sum({decay}) {_SO_FAR}"},
-        {
-            f"_moves_{span}_{scale}": f"sum(if({age} > {scale - _EXPONENT_BAND} AND {in_reach[scale]}, "
-            f"_close_move * exp({age} - {decay} - {scale}), NULL)) {_SO_FAR}"
-            for scale in scales
-        },
-        {f"_ema_{span}": f"_last_close - CASE {distance} ELSE {too_long} END"},
-        {f"ema_{span}": finite(f"_ema_{span}")},
-    ]
+    too_long = f"raise_error('A symbol has more than {LONGEST_HISTORY} bars')"
+    decay_now = f"CASE WHEN _close_move IS NULL THEN 0 WHEN _bars_since_close = 1 THEN {double(decay_per_bar)}"
+    moves = {
+        f"_moves_{span}_{scale}": f"sum(if({age} > {scale - _EXPONENT_BAND} AND {in_reach[scale]}, "
+        f"_close_move * exp({age} - {decay} - {scale}), NULL)) {_SO_FAR}"
+        for scale in scales
+    }
+    return {
+        _DECAYS: {decay: f"{decay_now} ELSE {after_gap} END"},
+        _BLOCKS: {age: f"sum({decay}) {_SO_FAR}"},
+        _CARRY: moves,
+        _RESULTS: {f"ema_{span}": finite(f"_last_close - CASE {distance} ELSE {too_long} END")},
+    }
 
 
 def _blocks(length: int) -> range:
@@ -166,40 +160,36 @@ def _moving_average_steps(column: str, prefix: str) -> Steps:
         n = total(f"{count}_{block}" for block in _blocks(length))
         mean = ratio(total(f"{amount}_{block}" for block in _blocks(length)), n)
         averages[f"{prefix}{length}"] = f"if({n} >= {needed}, {mean}, NULL)"
-    newest_block = {f"{count}_0": f"count({column}) {_IN_BLOCK}", f"{amount}_0": f"nvl(sum({column}) {_IN_BLOCK}, 0)"}
-    return [{}, {}, {}, newest_block, _earlier_blocks(count, amount), {}, averages]
+    newest_block = {
+        f"{count}_0": f"double(count({column}) {_IN_BLOCK})",
+        f"{amount}_0": f"nvl(sum({column}) {_IN_BLOCK}, 0)",
+    }
+    return {_BLOCKS: newest_block, _CARRY: _earlier_blocks(count, amount), _RESULTS: averages}
 
 
 def _volatility_steps() -> Steps:
     """The sample deviation of the daily return: spread within the blocks plus spread between them.
 
-    Nothing is subtracted from a running total, so an old outlier leaves no trace, and equal returns
-    give exactly 0.
+    Nothing is subtracted from a running total, so an old outlier leaves no trace. A block of equal
+    returns takes that very return as its mean, so equal returns give exactly 0.
     """
     volatilities = {}
     for length, needed in ROLLING_FRAMES.items():
-        blocks = _blocks(length)
-        n = total(f"_n_ret_{block}" for block in blocks)
-        within = total(f"_n_ret_{block} * _var_ret_{block}" for block in blocks)
-        mean = [f"if(_var_ret_{b} = 0, _max_ret_{b}, try_divide(_sum_ret_{b}, _n_ret_{b}))" for b in blocks]
+        n = total(f"_n_ret_{block}" for block in _blocks(length))
+        within = total(f"_spread_ret_{block}" for block in _blocks(length))
         between = total(
-            f"_n_ret_{a} * _n_ret_{b} * ({mean[a]} - {mean[b]}) * ({mean[a]} - {mean[b]})"
-            for a, b in combinations(blocks, 2)
+            f"_n_ret_{a} * _n_ret_{b} * (_mean_ret_{a} - _mean_ret_{b}) * (_mean_ret_{a} - _mean_ret_{b})"
+            for a, b in combinations(_blocks(length), 2)
         )
-        variance = f"try_divide({within} + try_divide({between}, {n}), {n} - 1)"
-        volatilities[length] = f"if({n} >= {needed}, sqrt({variance}), NULL)"
-    newest_block = {
-        "_n_ret_0": f"count(ret_1d) {_IN_BLOCK}",
-        "_sum_ret_0": f"nvl(sum(ret_1d) {_IN_BLOCK}, 0)",
-        "_max_ret_0": f"nvl(max(ret_1d) {_IN_BLOCK}, 0)",
-        "_var_ret_0": f"nvl(var_pop(ret_1d) {_IN_BLOCK}, 0)",
+        variance = ratio(f"{within} + try_divide({between}, {n})", f"{n} - 1")
+        volatilities[f"volatility_{length}d"] = f"if({n} >= {needed}, sqrt({variance}), NULL)"
+    return {
+        _BLOCKS: {f"_{name}_ret": f"{name}(ret_1d) {_IN_BLOCK}" for name in ("count", "sum", "max", "var_pop")},
+        _BLOCK_TERMS: {
+            "_n_ret_0": "double(_count_ret)",
+            "_mean_ret_0": "nvl(if(_var_pop_ret = 0, _max_ret, try_divide(_sum_ret, _count_ret)), 0)",
+            "_spread_ret_0": "nvl(_count_ret * _var_pop_ret, 0)",
+        },
+        _CARRY: _earlier_blocks("_n_ret", "_mean_ret", "_spread_ret"),
+        _RESULTS: volatilities,
     }
-    return [
-        {},
-        {},
-        {},
-        newest_block,
-        _earlier_blocks("_n_ret", "_sum_ret", "_max_ret", "_var_ret"),
-        {f"_volatility_{length}": sql for length, sql in volatilities.items()},
-        {f"volatility_{length}d": finite(f"_volatility_{length}") for length in volatilities},
-    ]

@@ -1,8 +1,8 @@
 """Screening a cross-section down to the symbols worth scoring.
 
 Screens run in order, and each takes its counts and quantiles from the rows that the earlier ones
-left. They mark rows instead of dropping them, so the same plan yields the universe, the funnel and
-the reason for each exclusion.
+left. A screen only marks the rows that fail it, so the same screens yield the universe, the funnel
+and the reason for each exclusion.
 """
 
 from datetime import date
@@ -36,11 +36,9 @@ def mark_screens(rows: DataFrame, groups: Groups, settings: SelectionSettings =
     Adds ``excluded_by`` (``index``, ``size``, ``liquidity``, ``market``, or NULL for a survivor), and
     the ``size_cut`` and ``liquidity_cut`` that applied to the group.
     """
-    rows = _screen_index(with_sql(rows, _MARKS), groups, settings)
-    rows = _screen_below(rows, groups, "size", "market_cap", settings.size_quantile, settings.size)
-    rows = _screen_below(rows, groups, "liquidity", "value_traded", settings.liquidity_quantile, settings.size)
-    if "market" in rows.columns:
-        rows = _exclude(rows, "market", f"{settings.exclude_konex} AND market = '{STARTUP_BOARD}'")
+    rows = with_sql(rows, _MARKS)
+    for screen in _SCREENS:
+        rows = screen(rows, groups, settings)
     return rows
 
 
@@ -48,7 +46,10 @@ def investable_universe(
     rows: DataFrame, groups: Groups, settings: SelectionSettings = DEFAULT_SELECTION
 ) -> DataFrame:
     """The rows that pass every screen, unchanged. There may be fewer than the portfolio's size."""
-    return mark_screens(rows, groups, settings).where(_IN_PLAY).drop(*_MARKS)
+    rows = with_sql(rows, _MARKS)
+    for screen in _SCREENS:
+        rows = screen(rows, groups, settings).where(_IN_PLAY)
+    return rows.drop(*_MARKS)
 
 
 def universe_funnel(rows: DataFrame, groups: Groups, settings: SelectionSettings = DEFAULT_SELECTION) -> DataFrame:
@@ -85,6 +86,24 @@ def _screen_index(rows: DataFrame, groups: Groups, settings: SelectionSettings)
     return _exclude(counted, "index", outsider).drop("_members")
 
 
+def _screen_size(rows: DataFrame, groups: Groups, settings: SelectionSettings) -> DataFrame:
+    return _screen_below(rows, groups, "size", "market_cap", settings.size_quantile, settings.size)
+
+
+def _screen_liquidity(rows: DataFrame, groups: Groups, settings: SelectionSettings) -> DataFrame:
+    return _screen_below(rows, groups, "liquidity", "value_traded", settings.liquidity_quantile, settings.size)
+
+
+def _screen_market(rows: DataFrame, _: Groups, settings: SelectionSettings) -> DataFrame:
+    """Drop the start-up board. This comes last, so its rows still count toward the quantiles."""
+    if "market" not in rows.columns:
+        return rows
+    return _exclude(rows, "market", f"{settings.exclude_konex} AND market = '{STARTUP_BOARD}'")
+
+
+_SCREENS = (_screen_index, _screen_size, _screen_liquidity, _screen_market)
+
+
 def _screen_below(
     rows: DataFrame, groups: Groups, screen: str, column: str, probability: float, size: int | str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.columns import rows_from_columns, select_available
-from factorloom.operators.groups import Groups
+from factorloom.operators.groups import Groups, max_group_rows
 from factorloom.operators.scoring import PEER_COLUMNS, with_score
 from factorloom.operators.selection import cap_per_sector, top_n_with_backfill
 from factorloom.operators.universe import SCREEN_COLUMNS, investable_universe, latest_cross_section
@@ -28,8 +28,11 @@ def selection_inputs(settings: SelectionSettings = DEFAULT_SELECTION) -> tuple[s
 
 def latest_market(panel: DataFrame) -> tuple[DataFrame, Groups]:
     """The panel's latest cross-section, cut loose from the panel, and its measured size."""
-    rows = pin(latest_cross_section(panel).hint("rebalance"))
-    return rows, Groups.measure(rows, "date")
+    latest, symbols = panel.groupBy("date").count().orderBy(F.desc("date")).first() or (None, 0)
+    groups = Groups(("date",), small=symbols <= max_group_rows(panel.sparkSession))
+    rows = latest_cross_section(panel, latest)
+    # Every task of a large panel holds only a sliver of one date, so those are gathered into fewer.
+    return pin(rows if groups.small else rows.hint("rebalance")), groups
 
 
 def score_universe(rows: DataFrame, groups: Groups, settings: SelectionSettings = DEFAULT_SELECTION) -> DataFrame:

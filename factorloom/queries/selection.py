@@ -143,7 +143,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent sectors, industries and markets before and after selection."""
     market, groups = MarketData(spark, data_dir).market()
     scored = pin(portfolio.score_universe(market, groups))
-    return category_counts(market, scored, portfolio.choose_holdings(scored, groups))
+    return category_counts(market, groups, scored, portfolio.choose_holdings(scored, groups))
 
 
 def describe_factors(spark: SparkSession, data_dir: str) -> DataFrame:

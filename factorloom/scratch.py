@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.sources.files import Location, TemporaryFolder
+from factorloom.sources.parquet import parquet_writer
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _scoped_tables: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_tables", default=None)
@@ -46,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = _temporary_folder(spark, "table")
     if (scope := _scoped_tables.get()) is not None:
         scope.append(folder)
-    df.write.mode("append").parquet(folder.path)
+    parquet_writer(df).mode("append").parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from factorloom.functions.dates import day_literal
 from factorloom.schema import BAR_COLUMNS
 from factorloom.scratch import pin
 from factorloom.sources.files import Location
@@ -67,6 +68,7 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._tables: dict[str, DataFrame] = {}
 
     def listings(self, run_date: date | None = None) -> DataFrame:
         return self._read("listings", LISTING_SCHEMA, run_date)
@@ -111,10 +113,21 @@ class Landing:
         raise LookupError(f"{table} has neither a code nor a symbol column")
 
     def _read(self, table: str, declared: StructType, run_date: date | None = None) -> DataFrame:
+        """A table's rows for one run date or for all. A table without run dates serves any run."""
+        if table not in self._tables:
+            self._tables[table] = self._open(table, declared)
+        rows = self._tables[table]
+        if run_date is None:
+            return rows
+        if "run_date" not in rows.columns:
+            return rows.withColumn("run_date", F.lit(run_date))
+        return rows.where(f"run_date = {day_literal(run_date)}")
+
+    def _open(self, table: str, declared: StructType) -> DataFrame:
         """Read the declared columns that the table has.
 
         Absent columns stay absent, because later stages tell an absent column from an empty one. A
-        column that landed already typed keeps its type. A table without run dates serves any run.
+        text column that landed already typed keeps its type.
         """
         place = self.folder / f"{table}.parquet"
         if not place.exists():
@@ -125,9 +138,4 @@ class Landing:
             for field in declared
             if field.name in landed
         ]
-        rows = self.spark.read.schema(StructType(fields)).parquet(place.path)
-        if run_date is None:
-            return rows
-        if "run_date" not in landed:
-            return rows.withColumn("run_date", F.lit(run_date))
-        return rows.where(F.col("run_date") == run_date)
+        return self.spark.read.schema(StructType(fields)).parquet(place.path)

@@ -1,89 +1,64 @@
 """The incremental bar history, and per-symbol tables that follow it."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_number
 from factorloom.operators.bars import VERSION_COLUMNS, clean_bars
-from factorloom.schema import BAR_KEY, BAR_NUMBERS
-from factorloom.scratch import cached, pin
+from factorloom.schema import BAR_COLUMNS, BAR_KEY, BAR_NUMBERS
+from factorloom.scratch import pin
 from factorloom.sources.files import Location
-from factorloom.stores.versioned import VersionedTable
+from factorloom.stores.versioned import KeyedTable, VersionedTable
 
+BY_MONTH = month_number("date")
 
-class BarHistory:
+
+class BarHistory(KeyedTable):
     """The current version of every bar ever received, partitioned by month.
 
-    Each bar keeps the columns that identify its version, so merging is idempotent and the order of
-    merges doesn't matter. Merges are numbered, and a bar's ``revision`` is the one that last changed
-    its numbers.
+    Each bar keeps the columns that identify its version, so an older fetch never overwrites a newer
+    one, and neither repeating a merge nor changing the order of merges makes a difference.
     """
 
     def __init__(self, root: Location):
-        self.table = VersionedTable(root, month_number("date"))
-
-    @property
-    def revision(self) -> int:
-        return self.table.notes.get("revision", 0)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The bars, with a ``source`` of ``response`` if they came in a broker answer, else ``stored``."""
-        return self.table.read(months).selectExpr("*", "if(response_id IS NULL, 'stored', 'response') AS source")
-
-    def merge(self, raw: DataFrame, **notes: Any) -> list[str] | None:
-        """Insert new days and apply newer versions. Returns the months that were rewritten; None means all."""
-        revision = self.revision + 1
-        version = [
-            name if name in raw.columns else f"{'timestamp' if name == 'fetched_at' else 'bigint'}(NULL) AS {name}"
-            for name in VERSION_COLUMNS
-        ]
-        bars = clean_bars(raw).selectExpr(*BAR_KEY, *BAR_NUMBERS, *version, f"{revision} AS revision")
-        months = None
-        if self.table.exists:
-            with cached(bars):
-                months = self.table.partitions_of(bars)
-                self.table.commit(_newer_of(self.table.read(months), bars), months, revision=revision, **notes)
-        else:
-            self.table.commit(bars, revision=revision, **notes)
-        return months
-
-    def symbols_changed_since(self, revision: int) -> DataFrame:
-        """The symbols with a bar that is new, or has other numbers, since that revision."""
-        return self.table.read().where(f"revision > {revision}").select("symbol").distinct()
+        super().__init__(root, BY_MONTH, BAR_KEY, tuple(VERSION_COLUMNS))
 
+    def merge(self, raw: DataFrame, **notes: Any) -> list[str]:
+        """Take in raw bars or decoded candles, and return the months affected.
 
-def _newer_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The newer version of each bar. One that only confirms the stored numbers isn't a revision."""
+        A bar's ``source`` is ``response`` if it came in a broker answer, and ``stored`` otherwise.
+        """
+        version = [name if name in raw.columns else f"{kind}(NULL) AS {name}" for name, kind in VERSION_COLUMNS.items()]
+        source = "response" if "response_id" in raw.columns else "stored"
+        return self.upsert(clean_bars(raw).selectExpr(*BAR_COLUMNS, *version, f"'{source}' AS source"), **notes)
 
-    def packed(bars: DataFrame, side: str) -> DataFrame:
-        numbers, version = f"struct({', '.join(BAR_NUMBERS)})", f"struct({', '.join(VERSION_COLUMNS)})"
-        return bars.selectExpr(*BAR_KEY, f"struct({numbers} AS numbers, {version} AS version, revision) AS {side}")
+    def symbols_changed_since(self, revision: int) -> DataFrame:
+        """The symbols with a bar that is new, or has other numbers, since that revision.
 
-    both = packed(stored, "old").join(packed(incoming, "new"), list(BAR_KEY), "full")
-    decided = both.selectExpr("*", "if(old IS NULL OR new.version >= old.version, new, old) AS kept")
-    revision = "if(kept.numbers = old.numbers, old.revision, kept.revision) AS revision"
-    return decided.selectExpr(*BAR_KEY, "kept.numbers.*", "kept.version.*", revision)
+        A fetch that only confirms a bar is no change. Once compaction has dropped the confirmed version,
+        that can't be told any more, and the symbol is included to be safe.
+        """
+        recent = self.read_versions().where(f"revision > {revision}")
+        versions = self.read_versions(self.partitions_of(recent)).join(recent, list(BAR_KEY), "left_semi")
+        bar = f"struct({', '.join(self.version)}, struct({', '.join(BAR_NUMBERS)}) AS numbers)"
+        unchanged = f"max({bar}).numbers <=> max(if(revision <= {revision}, {bar}, NULL)).numbers AS unchanged"
+        return versions.groupBy(*BAR_KEY).agg(F.expr(unchanged)).where("NOT unchanged").select("symbol").distinct()
 
 
-class PerSymbolTable:
+class PerSymbolTable(VersionedTable):
     """A table in which each symbol's rows are computed from that symbol's bars alone, such as its factors.
 
     Args:
-        root: the table's folder.
         compute: turns the whole histories of some symbols into their rows.
-        buckets: into how many partitions symbols are hashed when the table is first written.
+        buckets: into how many partitions the symbols of a new table are hashed.
     """
 
     def __init__(self, root: Location, compute: Callable[[DataFrame], DataFrame], buckets: int = 8):
+        super().__init__(root, f"pmod(xxhash64(symbol), {buckets})")
         self.compute = compute
-        self.table = VersionedTable(root)
-        self.buckets = self.table.notes.get("buckets", buckets)
-        self.table.partition = f"pmod(xxhash64(symbol), {self.buckets})"
-
-    def read(self) -> DataFrame:
-        return self.table.read()
 
     def refresh(self, history: BarHistory) -> None:
         """Catch up with the history, recomputing only the symbols whose bars changed.
@@ -91,12 +66,11 @@ class PerSymbolTable:
         The revision that the table reflects is committed with its rows, so a repeated refresh does
         nothing and a missed one is made up for by the next.
         """
-        notes = {"revision": history.revision, "buckets": self.buckets}
-        if not self.table.exists:
-            self.table.commit(self.compute(history.read()), **notes)
-        elif self.table.notes["revision"] != history.revision:
-            changed = pin(history.symbols_changed_since(self.table.notes["revision"]))
-            buckets = self.table.partitions_of(changed)
-            kept = self.table.read(buckets).join(changed, "symbol", "left_anti")
+        if not self.exists:
+            self.commit(self.compute(history.read()), revision=history.revision)
+        elif self.notes["revision"] != history.revision:
+            changed = pin(history.symbols_changed_since(self.notes["revision"]))
+            buckets = self.partitions_of(changed)
+            kept = self.read(buckets).join(changed, "symbol", "left_anti")
             recomputed = self.compute(history.read().join(changed, "symbol", "left_semi"))
-            self.table.commit(kept.unionByName(recomputed), buckets, **notes)
+            self.commit(kept.unionByName(recomputed), buckets, revision=history.revision)

@@ -12,6 +12,7 @@ from factorloom.operators.calendar import distinct_days
 from factorloom.operators.columns import with_sql
 from factorloom.session import run_together
 from factorloom.sources.files import Location
+from factorloom.sources.parquet import parquet_writer, partitioned_writer
 
 _FOLDER_FORMAT = "run_date=%Y%m%d"
 _MARKER = "_COMPLETE"
@@ -46,7 +47,7 @@ class SnapshotStore:
         """Store the run date's snapshot, even an empty one, and return it as read back."""
         rows, folder = rows.drop("run_date"), self.folder(run_date)
         self._withdraw(run_date)
-        rows.write.mode("overwrite").parquet(folder.path)
+        parquet_writer(rows).mode("overwrite").parquet(folder.path)
         self._publish(run_date, rows.schema)
         return self.root.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -55,8 +56,9 @@ class SnapshotStore:
         spark, run_dates = self.root.spark, distinct_days(rows, "run_date")
         if self.root.exists():
             run_together(spark, {day: partial(self._withdraw, day) for day in run_dates})
-        filed = with_sql(rows, {"run_date": day_stamp("run_date")}).hint("rebalance", "run_date")
-        filed.write.option("partitionOverwriteMode", "dynamic").parquet(self.root.path, "overwrite", "run_date")
+        filed = with_sql(rows, {"run_date": day_stamp("run_date")})
+        writer = partitioned_writer(filed, "run_date").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.root.path)
         schema = rows.drop("run_date").schema
         run_together(spark, {day: partial(self._publish, day, schema) for day in run_dates})
         return run_dates

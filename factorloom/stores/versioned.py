@@ -1,41 +1,46 @@
-"""A Parquet table that can be updated without ever being seen half-written."""
+"""Parquet tables that can be updated without ever being seen half-written."""
 
 import uuid
 from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.operators.groups import join_on
-from factorloom.scratch import materialize, scratch_scope, small_table
+from factorloom.operators.ranking import first_per_key
+from factorloom.scratch import small_table
 from factorloom.sources.files import Location
+from factorloom.sources.parquet import parquet_writer, partitioned_writer
 
-_WHOLE_TABLE = "all"
+# A partition that has gathered this many folders is rewritten as one before the next is added.
+FOLDERS_BEFORE_COMPACTION = 8
+
+Partitions = Collection[str] | None
 
 
 class VersionedTable:
-    """An update writes its partitions to a new folder and then records which folders are current.
+    """An update writes its rows to a new folder and then records which folders are current.
 
     Until that small record is complete, readers get the earlier state, so a stopped update is simply
-    run again. Untouched partitions are neither read nor rewritten. Nothing is ever deleted;
-    ``unused_folders`` names what a retention policy may remove.
+    run again. Nothing is ever deleted; ``unused_folders`` names what a retention policy may remove.
 
     An instance sees the state at its creation plus its own updates. If another writer has updated
     the table since, its next update fails.
 
     Args:
         root: the table's folder.
-        partition: a whole-number SQL expression over the key columns that divides the table.
+        partition: a whole-number SQL expression that divides the table. An existing table keeps its own.
     """
 
     def __init__(self, root: Location, partition: str | None = None):
         self.root = root
-        self.partition = partition
         records = (root / "versions").names("*.json")
         self._version = int(records[-1].removesuffix(".json")) if records else 0
         newest_first = ((root / "versions" / name).read_json() for name in reversed(records))
-        self._state = next(filter(None, newest_first), {"schema": None, "folders": {}, "notes": {}})
+        unwritten = {"schema": None, "partition": partition, "folders": {}, "notes": {}}
+        self._state = next(filter(None, newest_first), unwritten)
 
     @property
     def exists(self) -> bool:
@@ -48,63 +53,98 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which the rows fall."""
-        if self.partition is None:
-            return [_WHOLE_TABLE]
-        return [f"part={row[0]}" for row in rows.selectExpr(self.partition).distinct().collect()]
+        return [f"part={row[0]}" for row in rows.selectExpr(self._state["partition"] or "0").distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.root.path}")
-        spark, schema, folders = self.root.spark, StructType.fromJson(self._state["schema"]), self._state["folders"]
-        wanted = folders if partitions is None else partitions
-        paths = [(self.root / folder).path for name in wanted for folder in folders.get(name, ())]
+        spark, schema = self.root.spark, StructType.fromJson(self._state["schema"])
+        paths = [(self.root / folder).path for folders in self._folders(partitions).values() for folder in folders]
         return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
-    def commit(self, rows: DataFrame, replacing: Collection[str] | None = None, **notes: Any) -> None:
-        """In one step, drop the ``replacing`` partitions (by default all), add the rows and record the notes."""
-        folders = {
-            name: list(paths)
-            for name, paths in self._state["folders"].items()
-            if replacing is not None and name not in replacing
-        }
-        for name, path in self._write(rows).items():
-            folders.setdefault(name, []).append(path)
-        state = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
+    def commit(self, rows: DataFrame, replacing: Partitions = None, **notes: Any) -> list[str]:
+        """In one step, drop the ``replacing`` partitions (by default all), add the rows and record the notes.
+
+        Returns the partitions that got rows.
+        """
+        dropped, written = self._folders(replacing), self._write(rows)
+        folders = {name: paths for name, paths in self._folders().items() if name not in dropped}
+        folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
+        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
         (self.root / "versions" / f"{self._version + 1:010d}.json").write_json(state, overwrite=False)
         self._version, self._state = self._version + 1, state
+        return list(written)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows, in place of any stored rows with the same keys."""
-        if not self.exists:
-            return self.commit(rows)
-        with scratch_scope():
-            rows = materialize(rows)
-            touched = self.partitions_of(rows)
-            kept = join_on(self.read(touched), rows.select(*keys), keys, "left_anti")
-            return self.commit(kept.unionByName(rows), replacing=touched)
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str]) -> None:
+    def append(self, rows: DataFrame, **notes: Any) -> list[str]:
+        """Add rows beside the stored ones, and return the partitions that got any."""
+        self.compact(FOLDERS_BEFORE_COMPACTION)
+        return self.commit(rows, replacing=(), **notes)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions) -> None:
         """Append those rows whose keys aren't stored yet, looking only in the partitions that they fall into."""
         if self.exists:
             rows = join_on(rows, self.read(partitions).select(*keys).distinct(), keys, "left_anti")
-        self.commit(rows, replacing=())
+        self.append(rows)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite each partition that has at least so many folders as one. Readers notice no change."""
+        if crowded := [name for name, folders in self._folders().items() if len(folders) >= min_folders]:
+            self.commit(self.read(crowded), replacing=crowded)
 
     def unused_folders(self) -> list[str]:
         """The data folders that have been superseded, or were left behind by a stopped update."""
-        in_use = {path for paths in self._state["folders"].values() for path in paths}
-        written = [f"data/{name}" for name in (self.root / "data").names()]
-        parts = [f"{folder}/{part}".rstrip("/") for folder in written for part in self._parts(folder) or [""]]
-        return [(self.root / path).path for path in parts if path not in in_use]
+        in_use = {folder for folders in self._folders().values() for folder in folders}
+        updates = (f"data/{name}" for name in (self.root / "data").names())
+        written = (f"{update}/{name}" for update in updates for name in (self.root / update).names("{part=*,_temporary}"))
+        return [(self.root / folder).path for folder in written if folder not in in_use]
 
-    def _parts(self, folder: str) -> list[str]:
-        return (self.root / folder).names("part=*")
+    def _folders(self, partitions: Partitions = None) -> dict[str, list[str]]:
+        return {name: paths for name, paths in self._state["folders"].items() if partitions is None or name in partitions}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        if self.partition is None:
-            rows.write.parquet((self.root / folder).path)
-            return {_WHOLE_TABLE: folder}
-        divided = rows.selectExpr("*", f"{self.partition} AS part").hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet((self.root / folder).path)
-        return {name: f"{folder}/{name}" for name in self._parts(folder)}
+        update = f"data/{uuid.uuid4().hex}"
+        place = self.root / update
+        if partition := self._state["partition"]:
+            partitioned_writer(rows.selectExpr("*", f"{partition} AS part"), "part").parquet(place.path)
+        else:
+            parquet_writer(rows).parquet((place / "part=0").path)
+        return {name: f"{update}/{name}" for name in place.names("part=*")}
+
+
+class KeyedTable(VersionedTable):
+    """A table with one current row per key, for which an upsert costs only as much as its own rows.
+
+    A day's corrections are few but touch nearly every partition, so rewriting those would mean
+    rewriting the table. Instead an upsert is stored beside the rows that it supersedes, reading picks
+    each key's current row, and compaction drops the others for good every few updates.
+
+    Args:
+        keys: the columns that identify a row. Rows that share the first must fit into one task.
+        version: columns in which the greatest row of a key is current. On a tie it is the one from the
+            later upsert; upserts are numbered in the column ``revision``.
+    """
+
+    def __init__(self, root: Location, partition: str, keys: Sequence[str], version: Sequence[str] = ()):
+        super().__init__(root, partition)
+        self.keys, self.version = keys, (*version, "revision")
+
+    @property
+    def revision(self) -> int:
+        return self.notes.get("revision", 0)
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> list[str]:
+        """Insert or supersede by key, and return the partitions affected. ``rows`` holds each key once."""
+        revision = self.revision + 1
+        return self.append(rows.selectExpr("*", f"{revision} AS revision"), revision=revision, **notes)
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        rows = self.read_versions(partitions)
+        if all(len(folders) == 1 for folders in self._folders(partitions).values()):
+            return rows
+        # Shuffling by the first key alone lets later windows over that key do without a shuffle.
+        return first_per_key(rows.repartition(self.keys[0]), self.keys, [F.desc(name) for name in self.version])
+
+    def read_versions(self, partitions: Partitions = None) -> DataFrame:
+        """The current rows together with the superseded ones that compaction hasn't dropped yet."""
+        return super().read(partitions)

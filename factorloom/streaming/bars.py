@@ -13,8 +13,8 @@ from factorloom.plans.features import feature_panel
 from factorloom.plans.portfolio import latest_market, select_portfolio, selection_inputs
 from factorloom.scratch import scratch_scope
 from factorloom.settings import DEFAULT_FEATURES, DEFAULT_SELECTION, FeatureSettings, SelectionSettings
-from factorloom.stores.bar_history import BarHistory, PerSymbolTable
-from factorloom.stores.versioned import VersionedTable
+from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerSymbolTable
+from factorloom.stores.versioned import KeyedTable, VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
 # The trading session runs from 00:00 to 06:30 UTC.
@@ -65,7 +65,7 @@ class SectorActivity(BarUpsert):
     def __init__(self, spark: SparkSession, folder: str, master: DataFrame):
         super().__init__(spark, folder)
         self.master = master
-        self.totals = VersionedTable(self.root / "totals", self.history.table.partition)
+        self.totals = VersionedTable(self.root / "totals", BY_MONTH)
 
     def publish(self, batch: DataFrame) -> None:
         months = self.history.merge(batch)
@@ -112,8 +112,8 @@ class MinuteBars(WindowedJob):
     """
 
     @cached_property
-    def minutes(self) -> VersionedTable:
-        return VersionedTable(self.root / "minutes", month_number(utc_day("minute_start")))
+    def minutes(self) -> KeyedTable:
+        return KeyedTable(self.root / "minutes", month_number(utc_day("minute_start")), ["symbol", "minute_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = coerce_day(stream.select("bar_id", "symbol", "date", "fetched_at", "close", "volume"))
@@ -136,7 +136,7 @@ class MinuteBars(WindowedJob):
         )
 
     def publish(self, batch: DataFrame) -> None:
-        self.minutes.upsert(batch, ["symbol", "minute_start"])
+        self.minutes.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.minutes.read()
+        return self.minutes.read().drop("revision")

@@ -9,7 +9,7 @@ from factorloom.functions.dates import month_number, utc_day
 from factorloom.operators.candles import classify_responses, decode_candles, distinct_responses
 from factorloom.operators.columns import with_sql
 from factorloom.scratch import cached
-from factorloom.stores.versioned import VersionedTable
+from factorloom.stores.versioned import KeyedTable, VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
 _BY_RUN = "unix_date(run_date)"
@@ -35,8 +35,8 @@ class CandleIngest(StreamingJob):
         with cached(with_sql(answers, {"payload": "if(status = 'ok', NULL, payload)"})) as answers:
             runs = self.candles.partitions_of(answers)
             failed = answers.where("status != 'ok'").drop("candles", "n_candles")
-            self.candles.insert_new(decode_candles(answers), ["response_id"], runs)
-            self.quarantine.insert_new(failed, ["response_id"], runs)
+            self.candles.append_new(decode_candles(answers), ["response_id"], runs)
+            self.quarantine.append_new(failed, ["response_id"], runs)
 
     def result(self) -> DataFrame:
         return self.candles.read()
@@ -46,8 +46,8 @@ class CollectionMonitor(WindowedJob):
     """Counts answers and their candles by status, in ten-minute windows of fetch time."""
 
     @cached_property
-    def counts(self) -> VersionedTable:
-        return VersionedTable(self.root / "counts", month_number(utc_day("window_start")))
+    def counts(self) -> KeyedTable:
+        return KeyedTable(self.root / "counts", month_number(utc_day("window_start")), ["window_start", "status"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcomes = classify_responses(stream).select("response_id", "fetched_at", "status", "n_candles")
@@ -59,7 +59,7 @@ class CollectionMonitor(WindowedJob):
         )
 
     def publish(self, batch: DataFrame) -> None:
-        self.counts.upsert(batch, ["window_start", "status"])
+        self.counts.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("revision")

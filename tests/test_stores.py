@@ -12,7 +12,7 @@ from factorloom.sources.landing import RAW_BAR_SCHEMA
 from factorloom.stores.bar_history import BarHistory, PerSymbolTable
 from factorloom.stores.snapshots import MissingSnapshotError, SnapshotStore
 from factorloom.stores.symbol_registry import SymbolRegistry
-from factorloom.stores.versioned import VersionedTable
+from factorloom.stores.versioned import FOLDERS_BEFORE_COMPACTION, KeyedTable, VersionedTable
 from tests.landing import instant, raw_bar
 from tests.tables import column, day, table
 
@@ -58,14 +58,22 @@ def test_a_missing_or_half_written_snapshot_is_never_read(spark, root):
         store.read(day(0))
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, root):
-    stored = VersionedTable(root, "symbol DIV 10")
-    stored.upsert(pairs(spark, (1, 1), (2, 2), (11, 11)), ["symbol"])
-    untouched = stored.read(["part=1"]).inputFiles()
-    stored.upsert(pairs(spark, (2, 20), (3, 30)), ["symbol"])
-    assert contents(VersionedTable(root).read()) == [(1, 1), (2, 20), (3, 30), (11, 11)]
+def test_upserts_write_only_their_own_rows_until_a_partition_is_compacted(spark, root):
+    def opened():
+        return KeyedTable(root, "symbol DIV 10", ["symbol"])
+
+    stored = opened()
+    stored.upsert(pairs(spark, (1, 1), (2, 2), (11, 11)))
+    first_files, untouched = set(stored.read().inputFiles()), stored.read(["part=1"]).inputFiles()
+    for x in range(1, FOLDERS_BEFORE_COMPACTION):
+        assert stored.upsert(pairs(spark, (2, -x))) == ["part=0"]
+    assert first_files < set(stored.read().inputFiles())
+
+    stored.upsert(pairs(spark, (3, 30)))
+    assert contents(opened().read().drop("revision")) == [(1, 1), (2, 1 - FOLDERS_BEFORE_COMPACTION), (3, 30), (11, 11)]
+    assert stored.read_versions().count() == 4
     assert stored.read(["part=1"]).inputFiles() == untouched
-    assert [Path(folder).name for folder in stored.unused_folders()] == ["part=0"]
+    assert [Path(folder).name for folder in stored.unused_folders()] == ["part=0"] * FOLDERS_BEFORE_COMPACTION
 
 
 def test_a_stopped_update_leaves_the_earlier_state(spark, root, tmp_path):
