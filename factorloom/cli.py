@@ -19,7 +19,7 @@ from factorloom.settings import Factor, FeatureSettings, ScoreRecipe, SelectionS
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.stores.warehouse import Warehouse
 from factorloom.streaming.bars import BarUpsert, MinuteBars, SectorActivity, SelectionRefresh, SymbolFactors
-from factorloom.streaming.base import StreamingJob, read_feed
+from factorloom.streaming.base import MAX_FILES_PER_BATCH, StreamingJob, read_feed
 from factorloom.streaming.responses import CandleIngest, CollectionMonitor
 
 log = logging.getLogger(__name__)
@@ -183,6 +183,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_ANSWER_STREAMS, *_BAR_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--lateness", help="bound windowed state by ignoring later rows, such as '7 days'")
-    stream.add_argument("--files-per-batch", type=int, default=1000, help="most files in one batch (1000)")
+    stream.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH, help="most files per batch")
     command("query", _query, landed).add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
     return parser

@@ -26,6 +26,11 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"
 
 
+def day_of_nanoseconds(nanoseconds: str) -> str:
+    """The day of a timestamp that is given as nanoseconds since 1970."""
+    return utc_day(f"timestamp_micros({nanoseconds} DIV 1000)")
+
+
 def seconds_into(day: str, instant: str) -> str:
     """Whole seconds from the start of the UTC day to the timestamp."""
     return f"(unix_seconds({instant}) - bigint(unix_date({day})) * {_SECONDS_PER_DAY})"

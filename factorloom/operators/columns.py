@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import day_of_nanoseconds, utc_day
 from factorloom.functions.numeric import finite
 from factorloom.functions.text import parse_day, parse_number
 
@@ -45,11 +46,19 @@ def coerce_numbers(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def coerce_day(df: DataFrame, name: str = "date") -> DataFrame:
-    """Turn a column into dates; anything that isn't a real day becomes NULL."""
-    if dict(df.dtypes)[name].startswith(("date", "timestamp")):
-        return with_sql(df, {name: f"date({name})"})
+    """Turn a column into dates; anything that isn't a real day becomes NULL.
+
+    A whole number is read as ``yyyyMMdd``, unless it is so large that it must be one of the nanosecond
+    timestamps that pandas writes.
+    """
+    kind = dict(df.dtypes)[name]
+    if kind in ("date", "timestamp", "timestamp_ntz"):
+        return with_sql(df, {name: utc_day(name) if kind == "timestamp" else f"date({name})"})
+    day = parse_day(f"string({name})")
+    if kind == "bigint":
+        day = f"if({name} > 1e15, {day_of_nanoseconds(name)}, {day})"
     # A generator keeps later filters from being pushed below it, where they would parse the text again.
-    return with_sql(df, {name: f"explode(array({parse_day(f'string({name})')}))"})
+    return with_sql(df, {name: f"explode(array({day}))"})
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

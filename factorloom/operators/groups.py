@@ -37,12 +37,17 @@ class Groups:
     """Grouping columns, and whether every group is known to fit into one task.
 
     The knowledge carries over to any subset of the rows and to any finer grouping, so one
-    measurement serves a whole chain of operators.
+    measurement serves a whole chain of operators. To treat a whole table as one group, give it a
+    constant column.
     """
 
     keys: tuple[str, ...]
     small: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.keys:
+            raise ValueError("Groups need at least one key column")
+
     @classmethod
     def measure(cls, df: DataFrame, *keys: str) -> "Groups":
         """Count the groups of ``df`` to find out. This reads only the key columns."""

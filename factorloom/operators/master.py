@@ -63,6 +63,13 @@ def master_snapshots(listing: DataFrame, index_lists: Mapping[str, DataFrame]) -
     return select_available(master, ["run_date", "symbol", *MASTER_ATTRIBUTES])
 
 
+def conform_master(master: DataFrame) -> DataFrame:
+    """Make a master from any source safe to join: known columns only, typed numbers, one row per symbol."""
+    require_columns(master, ["symbol"], "the master")
+    known = select_available(master, ["symbol", *MASTER_ATTRIBUTES]).withColumn("seq", F.monotonically_increasing_id())
+    return coerce_numbers(first_per_key(known, ["symbol"], ["seq"]).drop("seq"), MASTER_NUMBERS)
+
+
 def validity_periods(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Condense dated masters into the periods in which a symbol's texts and flags stayed the same.
 

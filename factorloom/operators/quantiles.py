@@ -99,14 +99,13 @@ def _narrow(
     """
     spark = df.sparkSession
     series = [*keys, "slot"]
-    values = ", ".join(f"double({name})" for name in columns)
-    cells = df.selectExpr(*keys, f"posexplode(array({values})) AS (slot, value)").where(is_finite("value"))
     fan_out = max(max_group_rows(spark), 2)
     finer_bin = f"if(size <= {fan_out}, value, floor((value - low) / (high - low) * {fan_out}))"
-    in_open_bin = " AND ".join([*(f"cell.{name} <=> open.{name}" for name in series), "value BETWEEN low AND high"])
+    same_group = [f"cell.{key} <=> open.{key}" for key in keys]
+    in_open_bin = " AND ".join([*same_group, "cell.slot = open.slot", "value BETWEEN low AND high"])
 
     settled = defaultdict(list)
-    binned = cells.selectExpr("*", f"{_MAGNITUDE_BIN} AS bin", "0L AS start", "bigint(NULL) AS n")
+    binned = _cells(df, keys, columns).selectExpr("*", f"{_MAGNITUDE_BIN} AS bin", "0L AS start", "bigint(NULL) AS n")
     while True:
         wanted = _wanted_bins(binned, series, probabilities)
         open_bins = []
@@ -115,10 +114,25 @@ def _narrow(
         if not open_bins:
             return settled
         ranges = F.broadcast(small_table(spark, open_bins, wanted.schema))
+        cells = _cells(df, keys, columns if keys else _blanked_outside(columns, open_bins))
         inside = cells.alias("cell").join(ranges.alias("open"), F.expr(in_open_bin))
         binned = inside.selectExpr("cell.*", f"{finer_bin} AS bin", "start", "n")
 
 
+def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per ``value`` that isn't missing, with the number of its column as ``slot``."""
+    values = ", ".join(f"double({column})" for column in columns)
+    return df.selectExpr(*keys, f"posexplode(array({values})) AS (slot, value)").where(is_finite("value"))
+
+
+def _blanked_outside(columns: Sequence[str], bins: Sequence[Row]) -> list[str]:
+    """The columns, but NULL outside the bins. With so few bins, comparing is far cheaper than probing a join."""
+    tests = [["false"] for _ in columns]
+    for found in bins:
+        tests[found.slot].append(f"{columns[found.slot]} BETWEEN {double(found.low)} AND {double(found.high)}")
+    return [f"if({' OR '.join(inside)}, {column}, NULL)" for column, inside in zip(columns, tests, strict=True)]
+
+
 def _wanted_bins(binned: DataFrame, series: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Count the cells per bin and keep the bins that hold a wanted position.
 

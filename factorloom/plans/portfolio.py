@@ -17,7 +17,7 @@ from factorloom.operators.selection import cap_per_sector, top_n_with_backfill
 from factorloom.operators.universe import SCREEN_COLUMNS, investable_universe, latest_cross_section
 from factorloom.operators.weights import RAW_WEIGHTS, RISK_COLUMNS, with_all_weights, with_weight
 from factorloom.schema import BAR_KEY
-from factorloom.scratch import pin
+from factorloom.scratch import materialize, pin
 from factorloom.settings import DEFAULT_SELECTION, SelectionSettings
 
 
@@ -37,7 +37,9 @@ def latest_market(panel: DataFrame) -> tuple[DataFrame, Groups]:
 
 def score_universe(rows: DataFrame, groups: Groups, settings: SelectionSettings = DEFAULT_SELECTION) -> DataFrame:
     """Screen each group and score what is left."""
-    return with_score(investable_universe(rows, groups, settings), groups, settings.recipe)
+    universe = investable_universe(rows, groups, settings)
+    # Scoring large groups takes several passes, which shouldn't each repeat the screening.
+    return with_score(universe if groups.small else materialize(universe), groups, settings.recipe)
 
 
 def choose_holdings(scored: DataFrame, groups: Groups, settings: SelectionSettings = DEFAULT_SELECTION) -> DataFrame:

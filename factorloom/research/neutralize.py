@@ -6,36 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.columns import with_sql
-from factorloom.operators.groups import GROUP_ROWS, attach, join_on
+from factorloom.operators.groups import GROUP_ROWS, Groups, attach, join_on, with_stats
 from factorloom.scratch import pin
 
-# Markets are the boards of an exchange, so there are a handful. This many would mean a wrong column.
-MAX_MARKETS = 1000
-
 _CELL = ("date", "industry", "market")
+_MAX_SWEEPS = 1000
+_CONVERGED = 1e-11
 
 
-def with_residual(panel: DataFrame, column: str) -> DataFrame:
+def with_residual(panel: DataFrame, column: str, direct_up_to: int = 100) -> DataFrame:
     """Add what is left of a column after a least-squares fit of industry and market effects on each date.
 
     Rows where the column is NULL are dropped; a NULL industry or market is a category of its own.
 
-    The fit needs only the count and sum of each industry and market cell. Industries grow with the
-    data, but their effects can be eliminated algebraically, which leaves one equation per market and
-    date. So the answer is exact without iterating, and no task holds a date or an industry.
+    The fit needs only the count and sum of each industry and market cell, so no task holds a date or an
+    industry. It is solved directly if there are at most ``direct_up_to`` markets, as there are on any real
+    exchange, and by iteration otherwise.
     """
     rows = panel.where(f"{column} IS NOT NULL")
     cells = pin(rows.groupBy(*_CELL).agg(F.expr("double(count(*)) AS n"), F.expr(f"sum({column}) AS total")))
-    if (markets := cells.select("market").distinct().count()) > MAX_MARKETS:
-        raise ValueError(f"Found {markets} distinct markets; at most {MAX_MARKETS} can be fitted")
+    fit = _fit_directly if cells.select("market").distinct().count() <= direct_up_to else _fit_by_sweeps
+    fitted = fit(cells).selectExpr(*_CELL, "_fitted", f"bigint(n) AS {GROUP_ROWS}")
+    return with_sql(attach(rows, fitted, _CELL), {"residual": f"{column} - _fitted"}).drop("_fitted")
+
+
+def _fit_directly(cells: DataFrame) -> DataFrame:
+    """Eliminate the industry effects, which grow with the data, and solve for the few market effects."""
     effects = _market_equations(cells).groupBy("date").applyInPandas(_solve, "date date, market string, effect double")
     industry = "OVER (PARTITION BY date, industry)"
-    fitted = join_on(cells, F.broadcast(effects), ["date", "market"]).selectExpr(
-        *_CELL,
-        f"effect + sum(total - n * effect) {industry} / sum(n) {industry} AS _fitted",
-        f"bigint(n) AS {GROUP_ROWS}",
-    )
-    return with_sql(attach(rows, fitted, _CELL), {"residual": f"{column} - _fitted"}).drop("_fitted")
+    fitted = f"effect + sum(total - n * effect) {industry} / sum(n) {industry}"
+    return with_sql(join_on(cells, F.broadcast(effects), ["date", "market"]), {"_fitted": fitted})
+
+
+def _fit_by_sweeps(cells: DataFrame) -> DataFrame:
+    """Absorb the mean residual of each industry and of each market in turn, until none is left."""
+    categories = [Groups.measure(cells, "date", name) for name in ("industry", "market")]
+    cells = with_sql(cells, {"_fitted": "0D"})
+    for _ in range(_MAX_SWEEPS):
+        for groups in categories:
+            unexplained = {"_left": "sum(total - n * _fitted)", "_size": "sum(n)"}
+            cells = with_stats(cells.drop(*unexplained), groups, unexplained)
+            cells = with_sql(cells, {"_fitted": "_fitted + _left / _size"})
+        cells = pin(cells)
+        if cells.where(f"abs(_left / _size) > {_CONVERGED} * (1 + abs(_fitted))").isEmpty():
+            return cells
+    raise ArithmeticError("Industry and market effects didn't converge")
 
 
 def _market_equations(cells: DataFrame) -> DataFrame:

@@ -7,14 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What is gathered for each pair of columns, and the SQL aggregate that merges it across batches.
-_MERGED_BY = dict.fromkeys(["n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"], "sum") | {
-    "min_a": "min",
-    "min_b": "min",
-    "max_a": "max",
-    "max_b": "max",
-}
-
 
 def factor_correlations(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every pair of columns, over the rows in which both have a value.
@@ -23,34 +15,55 @@ def factor_correlations(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     for generated code, so each batch of rows is condensed by matrix products and Spark merges the sums.
     The columns are centered first, which keeps the sums from cancelling.
     """
-    names = np.array(sorted(columns))
+    names = sorted(columns)
     center = np.array(panel.selectExpr(*(f"nvl(avg({name}), 0)" for name in names)).first())
-    a, b = np.triu_indices(len(names), 1)
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            present = np.isfinite(values)
-            has, centered = present.astype(float), np.where(present, values - center[:, None], 0)
-            sums, squares = centered @ has.T, (centered * centered) @ has.T
-            least = np.array([np.fmin.reduce(values[:, rows], axis=1, initial=np.inf) for rows in present]).T
-            most = np.array([np.fmax.reduce(values[:, rows], axis=1, initial=-np.inf) for rows in present]).T
-            gathered = [(has @ has.T)[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a]]
-            gathered += [(centered @ centered.T)[a, b], least[a, b], least[b, a], most[a, b], most[b, a]]
-            yield pa.record_batch([names[a], names[b], *gathered], ["factor_a", "factor_b", *_MERGED_BY])
-
-    schema = ", ".join(["factor_a string", "factor_b string", *(f"{name} double" for name in _MERGED_BY)])
-    spreads = "(n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b)"
-    correlation = f"try_divide(n * sum_ab - sum_a * sum_b, sqrt({spreads}))"
+            yield _pair_statistics(names, values, center)
+
+    # The statistics of no rows change no total, but give every pair its row even if the panel is empty.
+    nothing = panel.sparkSession.createDataFrame(pa.table(_pair_statistics(names, np.empty((len(names), 0)), center)))
+    partial = panel.selectExpr(*(f"double({name}) AS {name}" for name in names)).mapInArrow(condense, nothing.schema)
+    merges = [F.expr(f"{name.partition('_')[0]}({name}) AS {name}") for name in nothing.columns[2:]]
+    spreads = "(sum_n * sum_aa - sum_a * sum_a) * (sum_n * sum_bb - sum_b * sum_b)"
+    correlation = f"try_divide(sum_n * sum_ab - sum_a * sum_b, sqrt({spreads}))"
     return (
-        panel.selectExpr(*(f"double({name}) AS {name}" for name in names))
-        .mapInArrow(condense, schema)
+        partial.union(nothing)
         .groupBy("factor_a", "factor_b")
-        .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGED_BY.items()))
+        .agg(*merges)
         .selectExpr(
             "factor_a",
             "factor_b",
-            "bigint(n) AS n",
+            "bigint(sum_n) AS n",
             f"if(min_a < max_a AND min_b < max_b, {correlation}, NULL) AS correlation",
         )
     )
+
+
+def _pair_statistics(names: Sequence[str], values: np.ndarray, center: np.ndarray) -> pa.RecordBatch:
+    """One row per pair of columns. Each statistic's name starts with the aggregate that merges it."""
+    a, b = np.triu_indices(len(names), 1)
+    present = np.isfinite(values)
+    has, centered = present.astype(float), np.where(present, values - center[:, None], 0)
+    # Entry [i, j] of each matrix describes column i over the rows in which column j has a value.
+    sums, squares = centered @ has.T, (centered * centered) @ has.T
+    least = np.array([np.fmin.reduce(values[:, rows], axis=1, initial=np.inf) for rows in present]).T
+    most = np.array([np.fmax.reduce(values[:, rows], axis=1, initial=-np.inf) for rows in present]).T
+    return pa.record_batch(
+        {
+            "factor_a": np.take(names, a),
+            "factor_b": np.take(names, b),
+            "sum_n": (has @ has.T)[a, b],
+            "sum_a": sums[a, b],
+            "sum_b": sums[b, a],
+            "sum_aa": squares[a, b],
+            "sum_bb": squares[b, a],
+            "sum_ab": (centered @ centered.T)[a, b],
+            "min_a": least[a, b],
+            "min_b": least[b, a],
+            "max_a": most[a, b],
+            "max_b": most[b, a],
+        }
+    )

@@ -11,14 +11,24 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# These only affect speed. Results don't depend on them, nor on the time zone or the ANSI mode.
+# Results depend on none of these, nor on the session's time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
+    # Split skewed joins, and keep the compute-heavy window stages parallel even on little data.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Build plans faster, and compile each piece of generated code only once.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let long-running streams keep their state on disk and free the checkpoints of past batches.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Accept files in which pandas has stored dates as nanosecond timestamps.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 

@@ -99,11 +99,8 @@ class Landing:
         return lists
 
     def latest_run_date(self) -> date:
-        """The date of the newest landed listing."""
-        latest = self.listings().agg(F.max("run_date")).first()[0]
-        if latest is None:
-            raise LookupError(f"No listing has landed in {self.folder.path}")
-        return latest
+        """The date of the newest landed listing, or today if there is none yet."""
+        return self.listings().agg(F.max("run_date")).first()[0] or date.today()
 
     def _index_list(self, table: str, run_date: date | None) -> DataFrame:
         members = self._read(table, INDEX_LIST_SCHEMA, run_date)

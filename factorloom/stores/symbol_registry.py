@@ -8,33 +8,35 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import day_literal
 from factorloom.operators.columns import union_batches, with_sql
 from factorloom.operators.ranking import first_per_key
-from factorloom.sources.files import Location
 from factorloom.stores.versioned import VersionedTable
 
 
-class SymbolRegistry:
+class SymbolRegistry(VersionedTable):
     """Each symbol's newest master row, with ``first_seen``, ``last_seen`` and ``is_listed``.
 
-    A symbol that leaves the listing is marked, never deleted.
+    A symbol that leaves the listing is marked, never deleted. Every master is about as large as the
+    registry, so a merge simply rewrites it.
     """
 
-    def __init__(self, root: Location):
-        self.table = VersionedTable(root)
-
     @property
     def merged_dates(self) -> set[date]:
-        return {date.fromisoformat(day) for day in self.table.notes.get("run_dates", ())}
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return {date.fromisoformat(day) for day in self.notes.get("run_dates", ())}
 
     def merge(self, master: DataFrame, run_date: date) -> None:
         """Merge one run date's master. Masters may come in any order, and any number of times."""
         run_dates = sorted(self.merged_dates | {run_date})
-        rows = with_sql(master.drop("run_date"), dict.fromkeys(["first_seen", "last_seen"], day_literal(run_date)))
-        if self.table.exists:
+        rows = _seen_on(master, day_literal(run_date))
+        if self.exists:
             both = union_batches(self.read(), rows)
             spanned = with_sql(both, {"first_seen": "min(first_seen) OVER (PARTITION BY symbol)"})
             rows = first_per_key(spanned, ["symbol"], [F.desc("last_seen")])
         marked = with_sql(rows, {"is_listed": f"last_seen = {day_literal(run_dates[-1])}"})
-        self.table.commit(marked, run_dates=[day.isoformat() for day in run_dates])
+        self.commit(marked, run_dates=[day.isoformat() for day in run_dates])
+
+    def start_empty(self, like: DataFrame) -> None:
+        """Create the registry with a master's columns but no rows, so that it can be read before any merge."""
+        self.commit(_seen_on(like.limit(0), "date(NULL)"))
+
+
+def _seen_on(master: DataFrame, day: str) -> DataFrame:
+    return with_sql(master.drop("run_date"), {"first_seen": day, "last_seen": day, "is_listed": "true"})

@@ -10,22 +10,28 @@ from pyspark.sql.types import StructType
 from factorloom.scratch import new_folder
 from factorloom.sources.files import Location
 
+MAX_FILES_PER_BATCH = 1000
 _FILES_PER_REPLAYED_BATCH = 4
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files that land in a folder, a bounded number of them per batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(archive: DataFrame, batches: int = 3) -> DataFrame:
-    """Stream an archived table's rows, unchanged, in about that many batches, to rebuild a job's tables."""
+    """Stream an archived table's rows, unchanged, to rebuild a job's tables.
+
+    The rows come in about as many ``batches`` as asked for, or in more if those would be too large.
+    """
     spark = archive.sparkSession
     folder = new_folder(spark, "replay")
     rows_per_file = math.ceil(archive.count() / (batches * _FILES_PER_REPLAYED_BATCH))
     archive.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
     files = len(Location(spark, folder).names("part-*"))
-    return read_feed(spark, folder, archive.schema, math.ceil(files / batches))
+    return read_feed(spark, folder, archive.schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
 class StreamingJob(ABC):

@@ -1,10 +1,12 @@
+import pandas as pd
 import pytest
 
 from factorloom.operators import quality
 from factorloom.operators.bars import clean_bars, count_raw_bars
 from factorloom.operators.columns import MissingColumnsError
 from factorloom.operators.enrich import with_master, with_master_as_of
-from factorloom.sources.landing import RAW_BAR_SCHEMA
+from factorloom.schema import BAR_NUMBERS
+from factorloom.sources.landing import RAW_BAR_SCHEMA, Landing
 from tests.landing import instant, raw_bar
 from tests.tables import column, day, table
 
@@ -31,6 +33,14 @@ def test_the_latest_fetch_then_the_highest_id_wins_whole(spark):
     assert tuple(count_raw_bars(rows)) == (6, 2)
 
 
+def test_bars_that_pandas_stored_already_typed(spark, tmp_path):
+    numbers = dict.fromkeys(BAR_NUMBERS, [1.5, float("inf")])
+    frame = pd.DataFrame({"symbol": "A", "date": pd.to_datetime([day(0), day(1)]), **numbers})
+    frame.to_parquet(tmp_path / "daily_bars.parquet")
+    bars = clean_bars(Landing(spark, str(tmp_path)).raw_bars())
+    assert dict(bars.select("date", "close").collect()) == {day(0): 1.5, day(1): None}
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="high, value"):
         clean_bars(raw(spark).drop("high", "value"))

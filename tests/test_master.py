@@ -4,7 +4,7 @@ import pytest
 
 from factorloom.jobs.master import build_symbol_master
 from factorloom.operators.columns import MissingColumnsError
-from factorloom.operators.master import master_snapshots, validity_periods
+from factorloom.operators.master import conform_master, master_snapshots, validity_periods
 from factorloom.sources.listing_csv import read_listing_csv
 from factorloom.stores.warehouse import Warehouse
 from tests.tables import day, table
@@ -32,6 +32,11 @@ def test_first_row_wins_and_members_match_after_padding(spark):
     ]
 
 
+def test_a_foreign_master_is_typed_and_deduplicated(spark):
+    foreign = table(spark, "symbol string, per string, note string", ("A", "1,5", "x"), ("A", "2", "y"))
+    assert [tuple(row) for row in conform_master(foreign).collect()] == [("A", 15.0)]
+
+
 def test_the_code_column_is_required(spark):
     with pytest.raises(MissingColumnsError, match="code"):
         master_snapshots(table(spark, "run_date date, name string"), {})

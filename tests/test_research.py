@@ -83,7 +83,9 @@ def test_neighbors_among_very_few_points_are_exact(spark):
     assert similar_symbols(as_points(spark, points.head(1))).isEmpty()
 
 
-def test_residuals_with_null_categories_and_disconnected_markets(spark, any_group_size):
+@pytest.fixture(scope="module")
+def categorized():
+    """Two dates with NULL categories and a market that shares no industry, and a date with one row."""
     random, n = np.random.default_rng(11), 200
     rows = pd.DataFrame(
         {
@@ -96,7 +98,15 @@ def test_residuals_with_null_categories_and_disconnected_markets(spark, any_grou
     )
     rows.loc[:5, ["industry", "market"]] = "island"
     rows.loc[6, ["date", "market", "ret_60d"]] = day(2), None, 1.0
-    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d"), rows)
+    return rows
+
+
+def test_residuals(spark, categorized, any_group_size):
+    brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d"), categorized)
+
+
+def test_residuals_with_too_many_markets_to_solve_directly(spark, categorized):
+    brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d", direct_up_to=2), categorized)
 
 
 def test_risk_parity_with_gaps_a_flat_price_and_a_lone_holding(spark, returns):
