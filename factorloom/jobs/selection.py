@@ -66,7 +66,8 @@ def category_counts(market: DataFrame, groups: Groups, scored: DataFrame, portfo
         "universe": scored.select("sector_key"),
         "selection": select_available(portfolio, ["sector_key", "market"]),
     }
-    return diagnostics.value_counts({scope: rows for scope, rows in scopes.items() if rows.columns}, bounded=groups.small)
+    countable = {scope: rows for scope, rows in scopes.items() if rows.columns}
+    return diagnostics.value_counts(countable, bounded=groups.small)
 
 
 def _diagnostics(

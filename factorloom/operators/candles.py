@@ -67,12 +67,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     require_columns(responses, ["http_status", "payload"], "the broker's answers")
     # Generators keep later filters from being pushed below them, which would parse each payload again.
     frame = F.from_json(F.expr(_FRAMED_PAYLOAD), _FRAME_SCHEMA, _STRICT_JSON)
-    judged = responses.select("*", F.inline(F.array(frame))).selectExpr("*", f"explode(array({_STATUS})) AS status")
+    parsed = responses.select("*", F.inline(F.array(frame))).selectExpr("*", f"explode(array({_STATUS})) AS status")
     usable = {
         "candles": f"if(status = 'ok', {_CANDLES}, NULL)",
         "n_candles": f"bigint(if(status = 'ok', size({_CANDLES}), 0))",
     }
-    return with_sql(judged, usable).drop("parts", "damage")
+    return with_sql(parsed, usable).drop("parts", "damage")
 
 
 def decode_candles(classified: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from factorloom.operators.columns import (
     rows_from_columns,
     select_available,
     summarize_columns,
-    union_batches,
     union_labelled,
 )
 from factorloom.operators.groups import Groups

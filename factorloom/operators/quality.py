@@ -37,7 +37,7 @@ def bar_counts(raw: DataFrame, minimums: Iterable[int] = (120, 252)) -> DataFram
 def coercion_report(raw: DataFrame, numbers: Sequence[str], days: Sequence[str] = ()) -> DataFrame:
     """Per text column, how many values are null, blank, readable and unreadable, in one scan."""
     parsers = dict.fromkeys(days, parse_day) | dict.fromkeys(numbers, parse_number)
-    verdicts = {
+    outcomes = {
         name: f"CASE WHEN {name} IS NULL THEN 'null' "
         f"WHEN {parsers[name](f'string({name})')} IS NOT NULL THEN 'readable' "
         f"WHEN {is_blank(name)} THEN 'blank' ELSE 'unreadable' END"
@@ -46,10 +46,10 @@ def coercion_report(raw: DataFrame, numbers: Sequence[str], days: Sequence[str]
     records = {
         name: {"n_rows": "count(*)"}
         | {f"n_{kind}": f"count_if({name} = '{kind}')" for kind in ("null", "blank", "readable", "unreadable")}
-        for name in verdicts
+        for name in outcomes
     }
-    judged = raw.selectExpr(*(f"{sql} AS {name}" for name, sql in verdicts.items()))
-    return summarize_columns(judged, "column_name", records)
+    classified = raw.selectExpr(*(f"{sql} AS {name}" for name, sql in outcomes.items()))
+    return summarize_columns(classified, "column_name", records)
 
 
 def implausible_bars(bars: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def score_order() -> list[Column]:
 
 
 def with_sector_key(rows: DataFrame, groups: Groups) -> DataFrame:
-    """Add ``sector_key``, the peer group within which a symbol is judged.
+    """Add ``sector_key``, the peer group with which a symbol is compared.
 
     One column serves a whole group: the first of sector, industry and market that holds any value
     there. A row that is NULL or blank in that column is its own peer group, under its symbol.

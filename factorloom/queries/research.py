@@ -100,7 +100,8 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date's holdings, weighted so that each adds the same risk."""
     data = MarketData(spark, data_dir)
     bars = materialize(data.bars())
-    history = portfolio.select_portfolio(*point_in_time_panel(bars, data.masters(), columns=portfolio.selection_inputs()))
+    panel, dates = point_in_time_panel(bars, data.masters(), columns=portfolio.selection_inputs())
+    history = portfolio.select_portfolio(panel, dates)
     return risk_parity.risk_parity_weights(pin(history.select(*BAR_KEY)), bars)
 
 

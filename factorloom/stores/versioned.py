@@ -96,11 +96,13 @@ class VersionedTable:
         """The data folders that have been superseded, or were left behind by a stopped update."""
         in_use = {folder for folders in self._folders().values() for folder in folders}
         updates = (f"data/{name}" for name in (self.root / "data").names())
-        written = (f"{update}/{name}" for update in updates for name in (self.root / update).names("{part=*,_temporary}"))
+        finished_or_not = "{part=*,_temporary}"
+        written = (f"{update}/{name}" for update in updates for name in (self.root / update).names(finished_or_not))
         return [(self.root / folder).path for folder in written if folder not in in_use]
 
     def _folders(self, partitions: Partitions = None) -> dict[str, list[str]]:
-        return {name: paths for name, paths in self._state["folders"].items() if partitions is None or name in partitions}
+        folders = self._state["folders"]
+        return folders if partitions is None else {name: folders[name] for name in partitions if name in folders}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         update = f"data/{uuid.uuid4().hex}"

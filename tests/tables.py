@@ -72,7 +72,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by the tolerance, but must be finite."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
@@ -86,6 +86,7 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 
 def _in_order(rows: pa.Table | DataFrame) -> pa.Table:
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in rows.schema]
+    instant = pa.timestamp("us")
+    plain = [(field.name, instant if pa.types.is_timestamp(field.type) else field.type) for field in rows.schema]
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field[1]))
     return rows.cast(pa.schema(plain)).sort_by([(name, "ascending") for name, _ in exact_first])

@@ -98,7 +98,8 @@ def test_backfill_reports_failed_and_empty_dates_and_resumes(spark, landed, outp
         runs = daily.backfill(spark, landed, output)
     assert [run["outcome"] for run in runs.values()] == ["failed", "empty"]
     assert Warehouse(spark, output).collected_bars.run_dates() == []
-    assert [run["skipped"] for run in daily.backfill(spark, landed, output).values()] == [["master"], ["master", "collect"]]
+    resumed = daily.backfill(spark, landed, output)
+    assert [run["skipped"] for run in resumed.values()] == [["master"], ["master", "collect"]]
     assert list(daily.backfill(spark, landed, output, first=RUN_DATE)) == [RUN_DATE]
 
 

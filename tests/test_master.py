@@ -43,7 +43,8 @@ def test_the_code_column_is_required(spark):
 
 
 def test_job_takes_vendor_headers_and_survives_an_unreadable_index_list(spark, tmp_path):
-    pq.write_table(pa.table({"Code": ["000001", "000002", "000001"], "Marcap": [1, 2, 3]}), tmp_path / "listings.parquet")
+    listing = pa.table({"Code": ["000001", "000002", "000001"], "Marcap": [1, 2, 3]})
+    pq.write_table(listing, tmp_path / "listings.parquet")
     pq.write_table(pa.table({"Symbol": [2]}), tmp_path / "kosdaq150_members.parquet")
     # Made-up junk in place of a Parquet file.
     (tmp_path / "kospi200_members.parquet").write_text("not a table")

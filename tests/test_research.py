@@ -37,16 +37,17 @@ def as_panel(spark, returns):
 def test_peers_across_many_blocks(spark, returns):
     held = ["alone 20", "chain 03", "chain 04", "early", "flat", "flat early", "short"]
     holdings = table(spark, "symbol string", *((symbol,) for symbol in held))
-    found = to_pandas(comovement.correlated_peers(as_panel(spark, returns), holdings, block_symbols=4), "symbol", "peer_rank")
-    correlations = returns.corr(min_periods=60)
+    peers = comovement.correlated_peers(as_panel(spark, returns), holdings, block_symbols=4)
+    found, correlations = to_pandas(peers, "symbol", "peer_rank"), returns.corr(min_periods=60).round(9)
     for symbol in held:
-        expected = correlations[symbol].drop(symbol).dropna().round(9).sort_values(ascending=False, kind="stable").head(5)
+        expected = correlations[symbol].drop(symbol).dropna().sort_values(ascending=False, kind="stable").head(5)
         assert found[found.symbol == symbol].peer.tolist() == expected.index.tolist()
         np.testing.assert_allclose(found[found.symbol == symbol].correlation, expected, atol=1e-9)
 
 
 def test_a_series_that_is_constant_on_the_shared_days_has_no_correlation(returns):
-    days, correlation = comovement.pairwise_correlation(returns[["flat early"]].values.T, returns[["early"]].values.T, 60)
+    flat_early, early = (returns[[name]].to_numpy().T for name in ("flat early", "early"))
+    days, correlation = comovement.pairwise_correlation(flat_early, early, 60)
     assert days.item() == 80 and np.isnan(correlation.item())
 
 
@@ -64,7 +65,9 @@ def test_groups_follow_chains_across_blocks(spark, returns, block_symbols):
 def test_factor_correlations_use_the_rows_that_each_pair_shares(spark, returns):
     frame = returns[["alone 20", "early", "flat early", "twin"]].set_axis(list("abcd"), axis=1).assign(e=np.nan)
     frame["d"] += 1e6
-    found = to_pandas(factor_correlations(from_pandas(spark, frame).repartition(3), list("edcba")), "factor_a", "factor_b")
+    panel = from_pandas(spark, frame).repartition(3)
+    assert column(factor_correlations(panel.limit(0), list("abc")), "n", "n") == [0, 0, 0]
+    found = to_pandas(factor_correlations(panel, list("edcba")), "factor_a", "factor_b")
     pairs = np.triu_indices(5, 1)
     assert found.n.tolist() == (frame.notna().T.astype(int) @ frame.notna()).to_numpy()[pairs].tolist()
     np.testing.assert_allclose(found.correlation, frame.corr().to_numpy()[pairs], atol=1e-9)
@@ -123,7 +126,7 @@ def test_rank_correlation_with_ties_and_missing_values(spark, any_group_size):
     values = [(1, 1, 5), (2, 3, 5), (2, 2, 5), (None, 9, 5), (4, None, 6), (7, 3, 5)]
     schema = "date date, symbol int, x double, target_ret_1d double, flat double, absent double"
     panel = table(spark, schema, *((day(0), n, *row, None) for n, row in enumerate(values)))
-    found = performance.rank_ic(panel, Groups.measure(panel, "date"), ["x", "flat", "absent"]).orderBy("factor").collect()
+    found = sorted(performance.rank_ic(panel, Groups.measure(panel, "date"), ["x", "flat", "absent"]).collect())
     assert [row.n for row in found] == [0, 5, 4]
     expected = np.corrcoef([1, 2.5, 2.5, 4], [1, 3.5, 2, 3.5])[0, 1]
     assert [row.rank_ic for row in found] == pytest.approx([None, None, expected])

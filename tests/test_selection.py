@@ -56,7 +56,7 @@ def test_one_column_supplies_every_sector_key(spark):
     def keys(rows):
         return column(with_sector_key(rows, DATES), "sector_key")
 
-    rows = market(spark, sector=["IT ", None, "　"], industry=["x", "y", "z"], market=["M", "M", None])
+    rows = market(spark, sector=["IT ", None, "\u3000"], industry=["x", "y", "z"], market=["M", "M", None])
     assert keys(rows) == ["IT ", "b", "c"]
     assert keys(rows.where("symbol = 'b'")) == ["y"]
     assert keys(rows.drop("sector", "industry")) == ["M", "M", "c"]
@@ -106,7 +106,8 @@ def test_weights(spark, method, cap, expected):
 def test_missing_inputs_give_null_weights_and_absent_ones_an_error(spark):
     holdings = market(spark, volatility_60d=[1, 1, 1], volatility_20d=[1, 2, 3], value_traded=[10, 20, None])
     assert column(weights.with_weight(holdings, DATES, "inv_vol_liq"), "weight") == pytest.approx([1 / 3, 2 / 3, None])
-    assert column(weights.with_weight(market(spark, volatility_60d=[None, 0]), DATES, "inv_vol"), "weight") == [None] * 2
+    riskless = market(spark, volatility_60d=[None, 0])
+    assert column(weights.with_weight(riskless, DATES, "inv_vol"), "weight") == [None, None]
     with pytest.raises(MissingColumnsError, match="value_traded"):
         weights.with_weight(holdings.drop("value_traded"), DATES, "inv_vol_liq")
     with pytest.raises(MissingColumnsError, match="volatility"):

@@ -15,7 +15,7 @@ def evaluate(spark, formula, texts):
 
 
 def test_numbers(spark):
-    readable = {"1,234": 1234, " 12 ": 12, "1e3": 1000, "　-4.5 \r\n": -4.5, "+.5": 0.5, "7.": 7, "007": 7}
+    readable = {"1,234": 1234, " 12 ": 12, "1e3": 1000, "\u3000-4.5\xa0\r\n": -4.5, "+.5": 0.5, "7.": 7, "007": 7}
     readable["9" * 30] = 1e30
     junk = ["", " ", "-", "None", "nan", "inf", "-Infinity", "1d", "2f", "0x1p3", "1e999", "１２３", "1 2", "1.2.3", None]
     expected = [*readable.values(), *[None] * len(junk)]
@@ -25,7 +25,7 @@ def test_numbers(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("0123456789,.+-eEd \t　", max_size=6), min_size=100, max_size=100))
+@given(st.lists(st.text("0123456789,.+-eEd \t\u3000", max_size=6), min_size=100, max_size=100))
 def test_numbers_agree_with_python(spark, texts):
     def read(text):
         try:
@@ -38,7 +38,7 @@ def test_numbers_agree_with_python(spark, texts):
 
 
 def test_days(spark):
-    readable = ["20240229", "2024-02-29", "　 20240229\r\n", "\t2024-02-29 "]
+    readable = ["20240229", "2024-02-29", "\u3000 20240229\r\n", "\t2024-02-29\xa0"]
     junk = ["20230229", "20241301", "2024-0229", "2024-2-9", "2024022", "00000101", "2024-02-29 10:00", "", "n/a", None]
     assert evaluate(spark, parse_day, readable + junk) == [date(2024, 2, 29)] * len(readable) + [None] * len(junk)
 
@@ -48,7 +48,7 @@ def test_padding_never_shortens(spark):
 
 
 def test_blank_text(spark):
-    assert evaluate(spark, has_text, [" a ", "", " \t　 ", None]) == [True, False, False, False]
+    assert evaluate(spark, has_text, [" a ", "", " \t\u3000\xa0", None]) == [True, False, False, False]
 
 
 def test_typed_columns_pass_through_without_non_finite_values(spark):
