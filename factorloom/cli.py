@@ -120,10 +120,10 @@ def _streaming_job(spark: SparkSession, args: Arguments) -> StreamingJob:
     folder = warehouse.stream(args.job).path
     jobs = {
         "candles": lambda: CandleIngest(spark, folder),
-        "monitor": lambda: CollectionMonitor(spark, folder, args.lateness),
+        "monitor": lambda: CollectionMonitor(spark, folder, args.lateness, args.state_partitions),
         "bars": lambda: BarUpsert(spark, folder),
         "factors": lambda: SymbolFactors(spark, folder),
-        "minutes": lambda: MinuteBars(spark, folder, args.lateness),
+        "minutes": lambda: MinuteBars(spark, folder, args.lateness, args.state_partitions),
         "sectors": lambda: SectorActivity(spark, folder, warehouse.masters.read_latest()),
         "selection": lambda: SelectionRefresh(spark, folder, warehouse.masters.read_latest(), *_both_settings(args)),
     }
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_ANSWER_STREAMS, *_BAR_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--lateness", help="bound windowed state by ignoring later rows, such as '7 days'")
+    stream.add_argument("--state-partitions", type=int, help="tasks that hold windowed state, about one per core")
     stream.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH, help="most files per batch")
     command("query", _query, landed).add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
     return parser

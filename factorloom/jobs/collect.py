@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from factorloom.jobs import Report
 from factorloom.operators.candles import collection_outcomes, decode_candles, listed_answers, within_lookback
 from factorloom.schema import BAR_COLUMNS
-from factorloom.scratch import cached
+from factorloom.scratch import materialize, scratch_scope
 from factorloom.settings import LOOKBACK_DAYS
 from factorloom.sources.landing import Landing
 from factorloom.stores.warehouse import Warehouse
@@ -28,7 +28,8 @@ def collect_daily_bars(
     warehouse = Warehouse(spark, output_dir)
     master = warehouse.masters.read(run_date)
     responses = Landing(spark, input_dir).responses(run_date)
-    with cached(listed_answers(responses, master).drop("payload")) as answers:
+    with scratch_scope():
+        answers = materialize(listed_answers(responses, master).drop("payload"))
         bars = within_lookback(decode_candles(answers), lookback_days).select(*BAR_COLUMNS, "position")
         rows = 0 if bars.isEmpty() else warehouse.collected_bars.write(bars, run_date).count()
         outcomes = warehouse.collection_outcomes.write(collection_outcomes(responses, answers, master), run_date)

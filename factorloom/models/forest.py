@@ -62,7 +62,7 @@ class ForestModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_models(spark, [self.baseline], f"{path}/baseline")
-        self.trees.write().overwrite().save(f"{path}/trees")
+        self.trees.save(f"{path}/trees")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         corrected = self.trees.transform(_with_inputs(rows, self.baseline))

@@ -15,7 +15,7 @@ from factorloom.models.examples import FEATURES, Examples
 from factorloom.models.moments import product_matrix, product_sums
 from factorloom.operators.columns import with_sql
 from factorloom.schema import LABEL
-from factorloom.scratch import cached, small_table
+from factorloom.scratch import materialize, scratch_scope, small_table
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +58,8 @@ class LinearModel:
 
 
 def save_models(spark: SparkSession, models: Iterable[LinearModel], path: str) -> None:
-    """Store models as a Parquet table with one row each."""
-    small_table(spark, map(astuple, models), _MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    """Store models as a new Parquet table with one row each."""
+    small_table(spark, map(astuple, models), _MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:
@@ -116,8 +116,9 @@ def direction_probabilities(examples: Examples, model_path: str) -> DataFrame:
     scaling = fit_ridge(examples, examples.first_test_day)
     if scaling is None:
         return with_sql(examples.rows.limit(0), outcome | {"prob_up": double(None)})
-    with cached(with_sql(scaling.standardize(examples.training), outcome).select(*FEATURES, "went_up")) as training:
-        intercept, *slopes = fit_logistic(training).tolist()
+    training = with_sql(scaling.standardize(examples.training), outcome).select(*FEATURES, "went_up")
+    with scratch_scope():
+        intercept, *slopes = fit_logistic(materialize(training)).tolist()
     save_models(spark, [replace(scaling, intercept=intercept, slopes=slopes)], model_path)
     margins = load_model(spark, model_path).apply(examples.test, "margin")
     predicted = with_sql(margins, outcome | {"prob_up": _PROBABILITY})

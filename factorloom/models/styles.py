@@ -43,7 +43,7 @@ def style_clusters(points: DataFrame, means_path: str, styles: int = 8, restarts
 
     numbered = [(found.label, number, found.n_symbols, found.mean) for number, found in enumerate(clusters, 1)]
     means = small_table(spark, numbered, _MEANS_SCHEMA)
-    means.drop("label").coalesce(1).write.mode("overwrite").parquet(means_path)
+    means.drop("label").coalesce(1).write.parquet(means_path)
     distance = f"sqrt({total(f'pow(point[{axis}] - mean[{axis}], 2)' for axis in axes)})"
     return labelled.join(F.broadcast(means), "label").selectExpr("symbol", "cluster", f"{distance} AS distance")
 

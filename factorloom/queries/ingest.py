@@ -119,9 +119,10 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trailing year in symbol and date order, and read it back with each bar's stored position."""
-    data, folder = MarketData(spark, data_dir), f"{new_folder(spark, 'export')}/history"
-    write_sorted_history(bars.trailing_window(data.bars(), data.latest_run_date()).select(*BAR_COLUMNS), folder)
-    return read_sorted_history(spark, folder)
+    data = MarketData(spark, data_dir)
+    run_date = data.latest_run_date()
+    year = bars.trailing_window(data.bars(), run_date).select(*BAR_COLUMNS)
+    return read_sorted_history(spark, write_sorted_history(year, new_folder(spark, "export"), run_date))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

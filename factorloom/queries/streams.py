@@ -18,7 +18,7 @@ def stream_candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and candles by status, in ten-minute windows."""
-    job = CollectionMonitor(spark, new_folder(spark, "stream"))
+    job = CollectionMonitor(spark, new_folder(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)
     return job.drain(replay(MarketData(spark, data_dir).responses()))
 
 
@@ -43,7 +43,7 @@ def stream_sector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars made from polls of the running daily candle."""
-    job = MinuteBars(spark, new_folder(spark, "stream"))
+    job = MinuteBars(spark, new_folder(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)
     return job.drain(replay(MarketData(spark, data_dir).raw_bars()))
 
 

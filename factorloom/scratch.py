@@ -70,16 +70,6 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of the block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a bounded list of statistics into a table that plans can use without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

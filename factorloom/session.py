@@ -1,8 +1,10 @@
 """Spark session set-up, and a way to overlap independent actions in one session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+_settings_lock = RLock()
+
 # Results depend on none of these, nor on the session's time zone or ANSI mode.
 RECOMMENDED_SETTINGS = {
     # Split skewed joins, and keep the compute-heavy window stages parallel even on little data.
@@ -38,6 +42,23 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block. Such blocks take turns across threads."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]], at_once: int = 4
 ) -> dict[Key, Result]:

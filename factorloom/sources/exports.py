@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,10 +62,15 @@ def read_symbol_list(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(spark.read.text(path, lineSep="\n").toDF("symbol"), "line_no")
 
 
-def write_sorted_history(bars: DataFrame, path: str) -> None:
-    """Write bars so that each symbol lies together in one file, and every file is in symbol and date order."""
+def write_sorted_history(bars: DataFrame, folder: str, run_date: date) -> str:
+    """Export bars so that each symbol lies together in one file, and every file is in symbol and date order.
+
+    The files get a folder of their own, whose path is returned. A rerun for the same date replaces them.
+    """
+    path = f"{folder}/{run_date:%Y%m%d}_history"
     ordered = bars.repartition("symbol").sortWithinPartitions(*BAR_KEY)
     ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    return path
 
 
 def read_sorted_history(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         found = self._file_system.globStatus((self / pattern)._hadoop_path)
@@ -50,7 +54,7 @@ class Location:
         if not self.exists():
             return None
         try:
-            return json.loads(self.read_head(self._file_system.getFileStatus(self._hadoop_path).getLen()))
+            return json.loads(self.read_head(self.size()))
         except ValueError:
             return None
 

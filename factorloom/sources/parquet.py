@@ -17,7 +17,7 @@ def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
     """A writer that files rows in a folder per value of ``column``.
 
     Adaptive execution gathers each value's rows into few files and splits a value that has too many.
-    Without it, as in a stream's session, one task would get a whole value, so rows stay where they are.
+    Without it, one task would get a whole value, so rows stay where they are.
     """
     adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
     return parquet_writer(df.hint("rebalance", column) if adaptive else df).partitionBy(column)

@@ -38,10 +38,12 @@ class BarHistory(KeyedTable):
     def symbols_changed_since(self, revision: int) -> DataFrame:
         """The symbols with a bar that is new, or has other numbers, since that revision.
 
-        A fetch that only confirms a bar is no change. Once compaction has dropped the confirmed version,
-        that can't be told any more, and the symbol is included to be safe.
+        A fetch that only confirms a bar is no change. If compaction has since dropped versions to compare
+        with, every symbol that was fetched again is included, to be safe.
         """
         recent = self.read_versions().where(f"revision > {revision}")
+        if not self.remembers(revision):
+            return recent.select("symbol").distinct()
         versions = self.read_versions(self.partitions_of(recent)).join(recent, list(BAR_KEY), "left_semi")
         bar = f"struct({', '.join(self.version)}, struct({', '.join(BAR_NUMBERS)}) AS numbers)"
         unchanged = f"max({bar}).numbers <=> max(if(revision <= {revision}, {bar}, NULL)).numbers AS unchanged"

@@ -14,10 +14,12 @@ from factorloom.scratch import small_table
 from factorloom.sources.files import Location
 from factorloom.sources.parquet import parquet_writer, partitioned_writer
 
-# A partition that has gathered this many folders is rewritten as one before the next is added.
+# A partition that has gathered this many folders is compacted before the next is added.
 FOLDERS_BEFORE_COMPACTION = 8
 
 Partitions = Collection[str] | None
+# The data folders of each partition, oldest first.
+Folders = dict[str, list[str]]
 
 
 class VersionedTable:
@@ -57,29 +59,16 @@ class VersionedTable:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table has been written to {self.root.path}")
-        spark, schema = self.root.spark, StructType.fromJson(self._state["schema"])
-        paths = [(self.root / folder).path for folders in self._folders(partitions).values() for folder in folders]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        return self._current_rows(self._folders(partitions))
 
-    def commit(self, rows: DataFrame, replacing: Partitions = None, **notes: Any) -> list[str]:
-        """In one step, drop the ``replacing`` partitions (by default all), add the rows and record the notes.
-
-        Returns the partitions that got rows.
-        """
-        dropped, written = self._folders(replacing), self._write(rows)
-        folders = {name: paths for name, paths in self._folders().items() if name not in dropped}
-        folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
-        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
-        (self.root / "versions" / f"{self._version + 1:010d}.json").write_json(state, overwrite=False)
-        self._version, self._state = self._version + 1, state
-        return list(written)
+    def commit(self, rows: DataFrame, replacing: Partitions = None, **notes: Any) -> None:
+        """In one step, drop the ``replacing`` partitions (by default all), add the rows and record the notes."""
+        self._exchange(self._folders(replacing), rows, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> list[str]:
         """Add rows beside the stored ones, and return the partitions that got any."""
-        self.compact(FOLDERS_BEFORE_COMPACTION)
-        return self.commit(rows, replacing=(), **notes)
+        self.compact()
+        return self._exchange({}, rows, notes)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions) -> None:
         """Append those rows whose keys aren't stored yet, looking only in the partitions that they fall into."""
@@ -87,10 +76,22 @@ class VersionedTable:
             rows = join_on(rows, self.read(partitions).select(*keys).distinct(), keys, "left_anti")
         self.append(rows)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite each partition that has at least so many folders as one. Readers notice no change."""
-        if crowded := [name for name, folders in self._folders().items() if len(folders) >= min_folders]:
-            self.commit(self.read(crowded), replacing=crowded)
+    def compact(self, fully: bool = False, **notes: Any) -> None:
+        """Fold folders together where appends have piled up, or ``fully`` everywhere. Readers notice no change.
+
+        An old folder is left alone while it outweighs all newer ones together, so a row is rewritten only
+        a logarithmic number of times, and small appends never cause a large partition to be rewritten.
+        """
+        folded = {}
+        for name, folders in self._folders().items():
+            if fully and len(folders) > 1:
+                folded[name] = folders
+            elif len(folders) >= FOLDERS_BEFORE_COMPACTION:
+                sizes = [(self.root / folder).size() for folder in folders]
+                outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+                folded[name] = folders[next(outweighed, -2) :]
+        if folded:
+            self._exchange(folded, self._current_rows(folded), notes)
 
     def unused_folders(self) -> list[str]:
         """The data folders that have been superseded, or were left behind by a stopped update."""
@@ -100,10 +101,34 @@ class VersionedTable:
         written = (f"{update}/{name}" for update in updates for name in (self.root / update).names(finished_or_not))
         return [(self.root / folder).path for folder in written if folder not in in_use]
 
-    def _folders(self, partitions: Partitions = None) -> dict[str, list[str]]:
+    def _folders(self, partitions: Partitions = None) -> Folders:
         folders = self._state["folders"]
         return folders if partitions is None else {name: folders[name] for name in partitions if name in folders}
 
+    def _stored_rows(self, folders: Folders) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self.root.path}")
+        spark, schema = self.root.spark, StructType.fromJson(self._state["schema"])
+        paths = [(self.root / folder).path for partition in folders.values() for folder in partition]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
+    def _current_rows(self, folders: Folders) -> DataFrame:
+        return self._stored_rows(folders)
+
+    def _exchange(self, dropped: Folders, rows: DataFrame, notes: dict[str, Any]) -> list[str]:
+        """Write the rows, then record that they take the place of the dropped folders."""
+        written = self._write(rows)
+        folders = {
+            name: kept
+            for name, paths in self._folders().items()
+            if (kept := [path for path in paths if path not in dropped.get(name, ())])
+        }
+        folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
+        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
+        (self.root / "versions" / f"{self._version + 1:010d}.json").write_json(state, overwrite=False)
+        self._version, self._state = self._version + 1, state
+        return list(written)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         update = f"data/{uuid.uuid4().hex}"
         place = self.root / update
@@ -119,7 +144,7 @@ class KeyedTable(VersionedTable):
 
     A day's corrections are few but touch nearly every partition, so rewriting those would mean
     rewriting the table. Instead an upsert is stored beside the rows that it supersedes, reading picks
-    each key's current row, and compaction drops the others for good every few updates.
+    each key's current row, and compaction drops the others in due course.
 
     Args:
         keys: the columns that identify a row. Rows that share the first must fit into one task.
@@ -140,13 +165,20 @@ class KeyedTable(VersionedTable):
         revision = self.revision + 1
         return self.append(rows.selectExpr("*", f"{revision} AS revision"), revision=revision, **notes)
 
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        rows = self.read_versions(partitions)
-        if all(len(folders) == 1 for folders in self._folders(partitions).values()):
-            return rows
-        # Shuffling by the first key alone lets later windows over that key do without a shuffle.
-        return first_per_key(rows.repartition(self.keys[0]), self.keys, [F.desc(name) for name in self.version])
+    def compact(self, fully: bool = False, **notes: Any) -> None:
+        super().compact(fully, compacted_at=self.revision, **notes)
 
     def read_versions(self, partitions: Partitions = None) -> DataFrame:
         """The current rows together with the superseded ones that compaction hasn't dropped yet."""
-        return super().read(partitions)
+        return self._stored_rows(self._folders(partitions))
+
+    def remembers(self, revision: int) -> bool:
+        """Whether ``read_versions`` still has every row that was current at that revision."""
+        return revision >= self.notes.get("compacted_at", 0)
+
+    def _current_rows(self, folders: Folders) -> DataFrame:
+        rows = self._stored_rows(folders)
+        if all(len(partition) == 1 for partition in folders.values()):
+            return rows
+        # Shuffling by the first key alone lets later windows over that key do without a shuffle.
+        return first_per_key(rows.repartition(self.keys[0]), self.keys, [F.desc(name) for name in self.version])

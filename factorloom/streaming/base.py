@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from factorloom.scratch import new_folder
+from factorloom.scratch import new_folder, small_table
+from factorloom.session import configured
 from factorloom.sources.files import Location
 
 MAX_FILES_PER_BATCH = 1000
@@ -61,24 +62,40 @@ class StreamingJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", (self.root / "checkpoint").path)
-        return writer.foreachBatch(lambda batch, _: self.publish(batch)).start()
+        return writer.foreachBatch(lambda batch, _: self.publish(self._in_own_session(batch))).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """Move a batch out of the stream's session, in which Spark turns off adaptive execution."""
+        return small_table(self.root.spark, [], batch.schema).union(batch)
+
 
 class WindowedJob(StreamingJob, ABC):
     """A job that aggregates by fetch time in Spark's state store.
 
-    By default a row counts however late it comes, so state is kept for good. A ``lateness`` such as
-    ``"7 days"`` bounds the state, at the price of ignoring rows that are later than that.
+    Args:
+        lateness: by default a row counts however late it comes, so state is kept for good. A limit such
+            as ``"7 days"`` bounds the state, at the price of ignoring rows that are later than that.
+        state_partitions: over how many tasks the state is spread, which Spark fixes at the first start.
+            Each commits files in every batch, so about one per core is best. The default is the
+            session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, lateness: str | None = None, state_partitions: int | None = None
+    ):
         super().__init__(spark, folder)
         self.lateness = lateness
+        self.state_partitions = state_partitions
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with configured(stream.sparkSession, settings):
+            return super().start(stream, every)
 
     def once_each(self, stream: DataFrame, identity: str) -> DataFrame:
         """Drop redelivered rows. Copies share their fetch time, which lets a watermark expire the state."""

@@ -1,6 +1,6 @@
 """Jobs on the stream of broker answers."""
 
-from functools import cached_property
+from functools import materialize, scratch_scope_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_number, utc_day
 from factorloom.operators.candles import classify_responses, decode_candles, distinct_responses
 from factorloom.operators.columns import with_sql
-from factorloom.scratch import cached
+from factorloom.scratch import materialize, scratch_scope
 from factorloom.stores.versioned import KeyedTable, VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
@@ -32,7 +32,8 @@ class CandleIngest(StreamingJob):
 
     def publish(self, batch: DataFrame) -> None:
         answers = classify_responses(distinct_responses(batch))
-        with cached(with_sql(answers, {"payload": "if(status = 'ok', NULL, payload)"})) as answers:
+        with scratch_scope():
+            answers = materialize(with_sql(answers, {"payload": "if(status = 'ok', NULL, payload)"}))
             runs = self.candles.partitions_of(answers)
             failed = answers.where("status != 'ok'").drop("candles", "n_candles")
             self.candles.append_new(decode_candles(answers), ["response_id"], runs)

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from factorloom.operators.groups import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
-from factorloom.session import get_session
-from tests.tables import configured
+from factorloom.session import configured, get_session
 
 
 @pytest.fixture(scope="session")

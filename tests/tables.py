@@ -1,7 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -40,22 +38,6 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def column(df: DataFrame, name: str, order: str = "symbol") -> list:
     """One column's values, sorted by another."""
     return [row[1] for row in sorted(df.select(order, name).collect(), key=lambda row: row[0])]

@@ -3,8 +3,9 @@ import unicodedata
 
 import pyarrow.parquet as pq
 
+from factorloom.session import configured
 from factorloom.sources import exports
-from tests.tables import configured, day, table
+from tests.tables import day, table
 
 SCHEMA = "date date, symbol string, name string, rank bigint, close double"
 NAMES = [" padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#1", '"', "\t", "null", "한글"]
@@ -44,8 +45,9 @@ def test_symbol_list_is_in_rank_order(spark, tmp_path):
 def test_sorted_history_keeps_each_symbol_in_one_ordered_file(spark, tmp_path, large_groups):
     bars = table(spark, "symbol string, date date", *((f"{n % 7}", day(-n)) for n in range(70)))
     with configured(spark, {"spark.sql.files.maxRecordsPerFile": "4"}):
-        exports.write_sorted_history(bars, str(tmp_path))
-    files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("*.parquet")]
+        exports.write_sorted_history(bars, str(tmp_path), day(0))
+        exports.write_sorted_history(bars, str(tmp_path), day(0))
+    files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("20240101_history/*.parquet")]
     assert len(files) > 1
     assert sum(file.symbol.nunique() for file in files) == 7
     assert all(file.equals(file.sort_values(["symbol", "date"])) for file in files)

@@ -29,34 +29,39 @@ def examples(spark, panel):
     return Examples.from_panel(from_pandas(spark, panel))
 
 
-def test_ridge(panel, examples, tmp_path):
-    brute_force.check_ridge(linear.ridge_predictions(examples, str(tmp_path)), panel.dropna())
+@pytest.fixture
+def model_path(tmp_path):
+    return str(tmp_path / "model")
 
 
-def test_walk_forward_stores_a_model_for_each_later_month(spark, panel, examples, tmp_path):
-    brute_force.check_walk_forward(linear.walk_forward_predictions(examples, str(tmp_path)), panel.dropna())
-    assert column(linear.read_models(spark, str(tmp_path)), "valid_from", "n_train") == [day(31), day(60), day(91)]
+def test_ridge(panel, examples, model_path):
+    brute_force.check_ridge(linear.ridge_predictions(examples, model_path), panel.dropna())
 
 
-def test_direction(panel, examples, tmp_path):
-    brute_force.check_direction(linear.direction_probabilities(examples, str(tmp_path)), panel.dropna())
+def test_walk_forward_stores_a_model_for_each_later_month(spark, panel, examples, model_path):
+    brute_force.check_walk_forward(linear.walk_forward_predictions(examples, model_path), panel.dropna())
+    assert column(linear.read_models(spark, model_path), "valid_from", "n_train") == [day(31), day(60), day(91)]
 
 
-def test_the_forest_finds_an_interaction_that_the_linear_model_misses(panel, examples, tmp_path):
-    brute_force.check_forest(forest.forest_predictions(examples, str(tmp_path)), panel.dropna(), allowed=(0.97, 0.97))
+def test_direction(panel, examples, model_path):
+    brute_force.check_direction(linear.direction_probabilities(examples, model_path), panel.dropna())
+
+
+def test_the_forest_finds_an_interaction_that_the_linear_model_misses(panel, examples, model_path):
+    brute_force.check_forest(forest.forest_predictions(examples, model_path), panel.dropna(), allowed=(0.97, 0.97))
 
 
 @pytest.mark.parametrize("label", [-1.0, 1.0])
-def test_a_single_training_class_gives_certainty(spark, panel, tmp_path, label):
+def test_a_single_training_class_gives_certainty(spark, panel, model_path, label):
     examples = Examples.from_panel(from_pandas(spark, panel.assign(target_ret_1d=label)))
-    assert set(column(linear.direction_probabilities(examples, str(tmp_path)), "prob_up")) == {float(label > 0)}
+    assert set(column(linear.direction_probabilities(examples, model_path), "prob_up")) == {float(label > 0)}
 
 
 @pytest.mark.parametrize("rows", [0, 40])
-def test_without_training_dates_there_are_no_predictions(spark, panel, tmp_path, rows):
+def test_without_training_dates_there_are_no_predictions(spark, panel, model_path, rows):
     examples = Examples.from_panel(from_pandas(spark, panel.head(40)).limit(rows))
     models = (linear.ridge_predictions, linear.walk_forward_predictions, linear.direction_probabilities)
-    assert all(predict(examples, str(tmp_path)).isEmpty() for predict in (*models, forest.forest_predictions))
+    assert all(predict(examples, model_path).isEmpty() for predict in (*models, forest.forest_predictions))
 
 
 def test_regressions_skip_thin_dates_and_take_null_as_zero(spark):
@@ -73,9 +78,9 @@ def test_no_variance_gives_no_components(spark):
     assert factor_structure.principal_components(flat.limit(0), Z_COLUMNS).isEmpty()
 
 
-def test_clusters_of_few_and_nearly_equal_positions(spark, tmp_path):
+def test_clusters_of_few_and_nearly_equal_positions(spark, model_path):
     positions = [[0.0, 0.0]] * 30 + [[1e-9, 0.0], [2e-9, 0.0], [5.0, 5.0], [5.0, 5.0]]
     points = pd.DataFrame(positions, index=[f"{n:06d}" for n in range(len(positions))])
-    brute_force.check_clusters(style_clusters(as_points(spark, points), str(tmp_path)), points)
-    assert to_pandas(spark.read.parquet(str(tmp_path)), "cluster").n_symbols.tolist() == [30, 1, 1, 2]
-    assert style_clusters(as_points(spark, points).limit(0), str(tmp_path)).isEmpty()
+    brute_force.check_clusters(style_clusters(as_points(spark, points), model_path), points)
+    assert to_pandas(spark.read.parquet(model_path), "cluster").n_symbols.tolist() == [30, 1, 1, 2]
+    assert style_clusters(as_points(spark, points).limit(0), model_path).isEmpty()

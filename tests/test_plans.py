@@ -11,7 +11,7 @@ from factorloom.operators.scaling import with_zscores
 from factorloom.operators.selection import sector_top_k
 from factorloom.plans.features import unclipped_panel
 from factorloom.queries.market_data import MarketData
-from tests.tables import configured
+from factorloom.session import configured
 
 
 @pytest.fixture

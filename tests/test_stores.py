@@ -76,6 +76,19 @@ def test_upserts_write_only_their_own_rows_until_a_partition_is_compacted(spark,
     assert [Path(folder).name for folder in stored.unused_folders()] == ["part=0"] * FOLDERS_BEFORE_COMPACTION
 
 
+def test_small_appends_leave_a_large_folder_alone_unless_compacting_fully(spark, root):
+    stored = VersionedTable(root)
+    stored.commit(spark.range(50_000).selectExpr("int(id) AS symbol", "hash(id) AS x"))
+    large_files = set(stored.read().inputFiles())
+    for x in range(FOLDERS_BEFORE_COMPACTION):
+        stored.append(pairs(spark, (-x, x)))
+    assert large_files < set(stored.read().inputFiles())
+    assert len(stored.unused_folders()) == FOLDERS_BEFORE_COMPACTION - 1
+    stored.compact(fully=True)
+    assert large_files.isdisjoint(stored.read().inputFiles())
+    assert stored.read().count() == 50_000 + FOLDERS_BEFORE_COMPACTION
+
+
 def test_a_stopped_update_leaves_the_earlier_state(spark, root, tmp_path):
     VersionedTable(root).commit(pairs(spark, (1, 1)), step=1)
     with pytest.raises(PySparkException, match="stopped"):
@@ -123,6 +136,10 @@ def test_a_refresh_recomputes_only_symbols_whose_numbers_changed(spark, root, tm
     assert refreshed(3) == [1, 2, 1, 2]
     assert len(list((tmp_path / "derived" / "versions").glob("*.json"))) == 2
 
+    history.merge(table(spark, RAW_BAR_SCHEMA, raw_bar(7, "B", day(0), None, later)))
+    history.compact(fully=True)
+    assert refreshed(4) == [1, 4, 1, 2]
+
 
 def test_the_registry_marks_delistings_in_any_merge_order(spark, root):
     masters = {0: pairs(spark, (1, 1), (2, 2)), 1: pairs(spark, (1, None))}

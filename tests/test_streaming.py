@@ -3,12 +3,13 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from factorloom.session import configured
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.streaming.bars import MinuteBars, SectorActivity, SymbolFactors
 from factorloom.streaming.base import read_feed
 from factorloom.streaming.responses import CandleIngest, CollectionMonitor
 from tests.landing import answer, instant, payload, raw_bar, write_rows
-from tests.tables import column, configured, day, table
+from tests.tables import column, day, table
 
 TWO_CANDLES = payload([(day(0), 1), (day(1), 2)])
 

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from factorloom.functions.text import has_text, pad_code, parse_day, parse_number
 from factorloom.operators.columns import coerce_day, coerce_numbers
-from tests.tables import column, configured, table
+from factorloom.session import configured
+from tests.tables import column, table
 
 
 def evaluate(spark, formula, texts):
