@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from factorloom.jobs import Report, collect, daily, features, incremental, master, selection
+from factorloom.jobs import Report, collect, daily, features, incremental, master, selection, training
 from factorloom.operators.columns import MissingColumnsError
 from factorloom.operators.weights import RAW_WEIGHTS
 from factorloom.queries import catalog
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("factorloom").setLevel(logging.INFO)
     try:
         report = args.run(get_session(args.master), args)
-    except (FileNotFoundError, MissingColumnsError, daily.StageFailedError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumnsError, daily.StageFailedError) as error:
         log.error("%s", error)
         return 1
     print(json.dumps(report, ensure_ascii=False, indent=1, default=str))
@@ -102,6 +102,16 @@ def _factor_store(spark: SparkSession, args: Arguments) -> Report:
     return incremental.update_factor_store(spark, args.input, args.output)
 
 
+def _export_history(spark: SparkSession, args: Arguments) -> Report:
+    """Write the bar history's trailing year in symbol and date order."""
+    return incremental.export_history(spark, args.run_date, args.output)
+
+
+def _train(spark: SparkSession, args: Arguments) -> Report:
+    """Fit a return model on the landed bars, and store it with its predictions."""
+    return training.train_model(spark, args.kind, args.input, args.output, _settings(FeatureSettings, args))
+
+
 def _registry(spark: SparkSession, args: Arguments) -> Report:
     """Update the table of every symbol ever listed."""
     return master.update_symbol_registry(spark, args.input, args.output)
@@ -178,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     many_runs.add_argument("--last", type=date.fromisoformat, help="latest run date")
     command("incremental", _incremental, dated, landed, panel, chosen)
     command("factor-store", _factor_store, landed)
+    command("export-history", _export_history, dated)
+    command("train", _train, landed, panel).add_argument("kind", choices=training.FORECASTS)
     command("registry", _registry, landed)
     stream = command("stream", _stream, landed, panel, chosen)
     stream.add_argument("job", choices=[*_ANSWER_STREAMS, *_BAR_STREAMS])

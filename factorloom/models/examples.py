@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,13 @@ EXAMPLE_COLUMNS = (*FEATURES, LABEL)
 TRAINING_SHARE = 0.75
 
 
+class Forecast(NamedTuple):
+    """Examples with a model's output, and figures on how the model did."""
+
+    rows: DataFrame
+    metrics: dict[str, float]
+
+
 @dataclass(frozen=True)
 class Examples:
     """The panel rows that have every feature and a label.
@@ -54,6 +62,10 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where(f"date >= {day_literal(self.first_test_day)}")
 
+    def unpredicted(self, **kinds: str) -> Forecast:
+        """The forecast when there is nothing to learn from: no rows, but output columns of the given types."""
+        return Forecast(with_sql(self.rows.limit(0), {name: f"{kind}(NULL)" for name, kind in kinds.items()}), {})
+
     def moments_before(self, day: date) -> Moments | None:
         """The moments of the features and the label over all earlier dates, or None if there are none."""
         earlier = [sums for when, sums in self.daily_sums.items() if when < day]

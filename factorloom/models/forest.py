@@ -9,8 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import double
-from factorloom.models.examples import FEATURES, Examples
+from factorloom.models.examples import FEATURES, Examples, Forecast
 from factorloom.models.linear import LinearModel, fit_ridge, load_model, mean_squared_error, save_models
 from factorloom.operators.columns import with_sql
 from factorloom.schema import BAR_KEY, LABEL
@@ -69,17 +68,18 @@ class ForestModel:
         return corrected.selectExpr(*rows.columns, "_baseline + _correction AS prediction")
 
 
-def forest_predictions(examples: Examples, model_path: str) -> DataFrame:
+def forest_forecast(examples: Examples, model_path: str) -> Forecast:
     """Fit on the training dates, store the model, and give every example its ``prediction``."""
     spark = examples.rows.sparkSession
     model = ForestModel.fit(examples)
     if model is None:
-        return with_sql(examples.rows.limit(0), {"prediction": double(None)})
+        return examples.unpredicted(prediction="double")
     model.save(spark, model_path)
     predicted = ForestModel.load(spark, model_path).predict(examples.rows)
     errors = predicted.groupBy("split").agg(F.expr(mean_squared_error("prediction")))
-    log.info("Forest model: mean squared error by split %s", dict(errors.collect()))
-    return predicted
+    metrics = {f"{split}_error": error for split, error in errors.collect()}
+    log.info("Forest model: %s", metrics)
+    return Forecast(predicted, metrics)
 
 
 def _with_inputs(rows: DataFrame, baseline: LinearModel) -> DataFrame:

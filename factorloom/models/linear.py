@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import double, doubles, total
-from factorloom.models.examples import FEATURES, Examples
+from factorloom.models.examples import FEATURES, Examples, Forecast
 from factorloom.models.moments import product_matrix, product_sums
 from factorloom.operators.columns import with_sql
 from factorloom.schema import LABEL
@@ -83,20 +83,24 @@ def fit_ridge(examples: Examples, valid_from: date, penalty: float = RIDGE_PENAL
     return LinearModel(valid_from, moments.n, means, scales.tolist(), mean_label, slopes.tolist())
 
 
-def ridge_predictions(examples: Examples, model_path: str) -> DataFrame:
+def ridge_forecast(examples: Examples, model_path: str) -> Forecast:
     """Fit on the training dates, store the model, and give the test examples its ``prediction``."""
     spark = examples.rows.sparkSession
     model = fit_ridge(examples, examples.first_test_day)
     if model is None:
-        return with_sql(examples.rows.limit(0), {"prediction": double(None)})
+        return examples.unpredicted(prediction="double")
     save_models(spark, [model], model_path)
     predicted = load_model(spark, model_path).apply(examples.test, "prediction")
-    errors = predicted.selectExpr(*map(mean_squared_error, ["prediction", double(model.intercept)])).first()
-    log.info("Ridge model: test mean squared error %.6g, against %.6g for the training mean", *errors)
-    return predicted
+    errors = predicted.selectExpr(
+        f"{mean_squared_error('prediction')} AS test_error",
+        f"{mean_squared_error(double(model.intercept))} AS test_error_of_training_mean",
+    )
+    metrics = errors.first().asDict()
+    log.info("Ridge model: %s", metrics)
+    return Forecast(predicted, metrics)
 
 
-def walk_forward_predictions(examples: Examples, model_path: str) -> DataFrame:
+def walk_forward_forecast(examples: Examples, model_path: str) -> Forecast:
     """Predict each month but the first with a model fitted on all earlier examples, and store the models.
 
     All the fits come from the same daily sums, so more months cost no further pass over the data.
@@ -106,25 +110,27 @@ def walk_forward_predictions(examples: Examples, model_path: str) -> DataFrame:
     save_models(spark, [fit_ridge(examples, month) for month in months[1:]], model_path)
     monthly = F.broadcast(read_models(spark, model_path))
     matched = examples.rows.join(monthly, F.expr("trunc(date, 'month') = valid_from"))
-    return matched.selectExpr(*examples.rows.columns, "n_train", f"{_SCORE} AS prediction")
+    predicted = matched.selectExpr(*examples.rows.drop("split").columns, "n_train", f"{_SCORE} AS prediction")
+    return Forecast(predicted, {"models": len(months[1:])})
 
 
-def direction_probabilities(examples: Examples, model_path: str) -> DataFrame:
+def direction_forecast(examples: Examples, model_path: str) -> Forecast:
     """Fit a logistic model on the training dates, store it, and give the test examples ``prob_up``."""
     spark = examples.rows.sparkSession
     outcome = {"went_up": f"{LABEL} > 0"}
     scaling = fit_ridge(examples, examples.first_test_day)
     if scaling is None:
-        return with_sql(examples.rows.limit(0), outcome | {"prob_up": double(None)})
+        return examples.unpredicted(went_up="boolean", prob_up="double")
     training = with_sql(scaling.standardize(examples.training), outcome).select(*FEATURES, "went_up")
     with scratch_scope():
         intercept, *slopes = fit_logistic(materialize(training)).tolist()
     save_models(spark, [replace(scaling, intercept=intercept, slopes=slopes)], model_path)
     margins = load_model(spark, model_path).apply(examples.test, "margin")
     predicted = with_sql(margins, outcome | {"prob_up": _PROBABILITY})
-    quality = predicted.selectExpr(f"avg({_LOG_LOSS})", "avg(int(went_up = (prob_up > 0.5)))").first()
-    log.info("Direction classifier: test log loss %.6g, accuracy %.4f", *quality)
-    return predicted.drop("margin")
+    quality = [f"avg({_LOG_LOSS}) AS test_log_loss", "avg(int(went_up = (prob_up > 0.5))) AS test_accuracy"]
+    metrics = predicted.selectExpr(*quality).first().asDict()
+    log.info("Direction classifier: %s", metrics)
+    return Forecast(predicted.drop("margin"), metrics)
 
 
 def fit_logistic(training: DataFrame, penalty: float = LOGISTIC_PENALTY) -> np.ndarray:

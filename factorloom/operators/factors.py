@@ -7,6 +7,7 @@ that a query doesn't use. Working columns start with an underscore.
 """
 
 import math
+from enum import Enum
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,6 @@ ROLLING_FRAMES = {20: 10, 60: 20}
 # The exponential averages handle at least this many bars per symbol: a century of trading days.
 LONGEST_HISTORY = 25_000
 
-# The steps in order. Each may use the columns of the earlier ones.
-_STEPS = _POSITIONS, _LAGS, _DECAYS, _BLOCKS, _BLOCK_TERMS, _CARRY, _RESULTS = range(7)
-Steps = dict[int, dict[str, str]]
-
 _HISTORY = "PARTITION BY symbol ORDER BY date"
 _IN_ORDER = f"OVER ({_HISTORY})"
 _SO_FAR = f"OVER ({_HISTORY} ROWS UNBOUNDED PRECEDING)"
@@ -40,9 +37,25 @@ _IN_BLOCK = f"OVER ({_HISTORY} ROWS {_BLOCK - 1} PRECEDING)"
 
 # A double holds exp(x) up to about x = 709, so each running sum serves exponents within 450 of its own.
 _EXPONENT_BAND = 900
+# After a gap with this much decay, nothing that a double could show is left of the old average.
 _TOTAL_DECAY = 100
 
 
+class _Step(Enum):
+    """The steps in order. Each may use the columns of the earlier ones."""
+
+    POSITIONS = "window: number the bars and carry the last close forward"
+    LAGS = "window: compare each close with earlier and later ones"
+    DECAYS = "per row: how much each close ages the exponential averages"
+    BLOCKS = "window: aggregate the newest block of each rolling frame"
+    BLOCK_TERMS = "per row: turn a block's aggregates into terms that can be combined"
+    CARRY = "window: fetch the earlier blocks, and sum the aged moves"
+    RESULTS = "per row: combine the terms into factors"
+
+
+Steps = dict[_Step, dict[str, str]]
+
+
 def with_factors(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
     """Clean bars of any history length with all factors, ``bar_no`` and the symbol's ``n_bars``."""
     require_columns(bars, BAR_COLUMNS, "the bars")
@@ -55,7 +68,7 @@ def with_factors(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
         _moving_average_steps("volume", "vol_ma"),
     ]
     panel = bars.select(*BAR_COLUMNS)
-    for step in _STEPS:
+    for step in _Step:
         added = (f"{sql} AS {name}" for family in families for name, sql in family.get(step, {}).items())
         panel = panel.selectExpr("*", *added)
     derived = {
@@ -84,12 +97,12 @@ def latest_factors(bars: DataFrame) -> DataFrame:
 
 def _history_steps() -> Steps:
     return {
-        _POSITIONS: {
+        _Step.POSITIONS: {
             "bar_no": f"row_number() {_IN_ORDER}",
             "n_bars": f"count(*) {_THROUGHOUT}",
             "_last_close": f"last(close, true) {_SO_FAR}",
         },
-        _LAGS: {
+        _Step.LAGS: {
             "_close_move": f"close - lag(_last_close) {_IN_ORDER}",
             "_bars_since_close": f"bar_no - max(if(close IS NULL, NULL, bar_no)) {_BEFORE}",
         },
@@ -99,7 +112,7 @@ def _history_steps() -> Steps:
 def _return_steps(close: str) -> Steps:
     """Trailing returns of ``close``, and the next bar's return, for which gaps are never filled."""
     returns = {f"ret_{lag}d": growth(close, f"lag({close}, {lag}) {_IN_ORDER}") for lag in RETURN_LAGS}
-    return {_LAGS: returns | {LABEL: growth(f"lead(close) {_IN_ORDER}", "close")}}
+    return {_Step.LAGS: returns | {LABEL: growth(f"lead(close) {_IN_ORDER}", "close")}}
 
 
 def _ema_steps(span: int) -> Steps:
@@ -132,10 +145,10 @@ def _ema_steps(span: int) -> Steps:
         for scale in scales
     }
     return {
-        _DECAYS: {decay: f"{decay_now} ELSE {after_gap} END"},
-        _BLOCKS: {age: f"sum({decay}) {_SO_FAR}"},
-        _CARRY: moves,
-        _RESULTS: {f"ema_{span}": finite(f"_last_close - CASE {distance} ELSE {too_long} END")},
+        _Step.DECAYS: {decay: f"{decay_now} ELSE {after_gap} END"},
+        _Step.BLOCKS: {age: f"sum({decay}) {_SO_FAR}"},
+        _Step.CARRY: moves,
+        _Step.RESULTS: {f"ema_{span}": finite(f"_last_close - CASE {distance} ELSE {too_long} END")},
     }
 
 
@@ -164,7 +177,7 @@ def _moving_average_steps(column: str, prefix: str) -> Steps:
         f"{count}_0": f"double(count({column}) {_IN_BLOCK})",
         f"{amount}_0": f"nvl(sum({column}) {_IN_BLOCK}, 0)",
     }
-    return {_BLOCKS: newest_block, _CARRY: _earlier_blocks(count, amount), _RESULTS: averages}
+    return {_Step.BLOCKS: newest_block, _Step.CARRY: _earlier_blocks(count, amount), _Step.RESULTS: averages}
 
 
 def _volatility_steps() -> Steps:
@@ -183,13 +196,14 @@ def _volatility_steps() -> Steps:
         )
         variance = ratio(f"{within} + try_divide({between}, {n})", f"{n} - 1")
         volatilities[f"volatility_{length}d"] = f"if({n} >= {needed}, sqrt({variance}), NULL)"
+    newest_block = {f"_{name}_ret": f"{name}(ret_1d) {_IN_BLOCK}" for name in ("count", "sum", "max", "var_pop")}
     return {
-        _BLOCKS: {f"_{name}_ret": f"{name}(ret_1d) {_IN_BLOCK}" for name in ("count", "sum", "max", "var_pop")},
-        _BLOCK_TERMS: {
+        _Step.BLOCKS: newest_block,
+        _Step.BLOCK_TERMS: {
             "_n_ret_0": "double(_count_ret)",
             "_mean_ret_0": "nvl(if(_var_pop_ret = 0, _max_ret, try_divide(_sum_ret, _count_ret)), 0)",
             "_spread_ret_0": "nvl(_count_ret * _var_pop_ret, 0)",
         },
-        _CARRY: _earlier_blocks("_n_ret", "_mean_ret", "_spread_ret"),
-        _RESULTS: volatilities,
+        _Step.CARRY: _earlier_blocks("_n_ret", "_mean_ret", "_spread_ret"),
+        _Step.RESULTS: volatilities,
     }

@@ -30,26 +30,26 @@ def factor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear forecast of the next return for the last quarter of the dates, learned from the earlier ones."""
-    predicted = linear.ridge_predictions(_examples(spark, data_dir), _model_path(spark))
-    return predicted.select("date", "symbol", LABEL, "prediction")
+    forecast = linear.ridge_forecast(_examples(spark, data_dir), _model_path(spark))
+    return forecast.rows.select("date", "symbol", LABEL, "prediction")
 
 
 def walk_forward_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-sample forecast for every month, from a linear model refitted on the past alone."""
-    predicted = linear.walk_forward_predictions(_examples(spark, data_dir), _model_path(spark))
-    return predicted.select("date", "symbol", "n_train", "prediction")
+    forecast = linear.walk_forward_forecast(_examples(spark, data_dir), _model_path(spark))
+    return forecast.rows.select("date", "symbol", "n_train", "prediction")
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that the next bar closes higher, for the last quarter of the dates."""
-    predicted = linear.direction_probabilities(_examples(spark, data_dir), _model_path(spark))
-    return predicted.select("date", "symbol", "went_up", "prob_up")
+    forecast = linear.direction_forecast(_examples(spark, data_dir), _model_path(spark))
+    return forecast.rows.select("date", "symbol", "went_up", "prob_up")
 
 
 def tree_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nonlinear forecast of the next return, for training and test dates alike."""
-    predicted = forest.forest_predictions(_examples(spark, data_dir), _model_path(spark))
-    return predicted.select("date", "symbol", "split", LABEL, "prediction")
+    forecast = forest.forest_forecast(_examples(spark, data_dir), _model_path(spark))
+    return forecast.rows.select("date", "symbol", "split", LABEL, "prediction")
 
 
 def style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """The canonical column names that the stages exchange."""
 
+from collections.abc import Iterable
+
+from pyspark.sql.types import StringType, StructField
+
 BAR_KEY = ("symbol", "date")
 PRICES = ("open", "high", "low", "close")
 AMOUNTS = ("volume", "value")
@@ -53,3 +57,7 @@ PORTFOLIO_COLUMNS = {
     **dict.fromkeys(["ret_60d", "volatility_20d", "value_traded", "per", "pbr"], "double"),
     "sector_key": "string",
 }
+
+
+def text_fields(names: Iterable[str]) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]

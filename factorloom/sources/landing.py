@@ -1,7 +1,6 @@
-"""The folder in which listings, index lists, broker answers and raw bars land as Parquet tables."""
+"""The folder in which listings, index lists, broker answers and raw bars land."""
 
 import logging
-from collections.abc import Sequence
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -11,17 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from factorloom.functions.dates import day_literal
-from factorloom.schema import BAR_COLUMNS
+from factorloom.operators.columns import select_available
+from factorloom.schema import BAR_COLUMNS, text_fields
 from factorloom.scratch import pin
 from factorloom.sources.files import Location
+from factorloom.sources.listing_csv import read_listing_csv
 
 log = logging.getLogger(__name__)
 
-
-def text_fields(names: Sequence[str]) -> list[StructField]:
-    return [StructField(name, StringType()) for name in names]
-
-
 _RUN_DATE = StructField("run_date", DateType())
 _FETCHED_AT = StructField("fetched_at", TimestampType())
 
@@ -62,6 +58,7 @@ _UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_S
 class Landing:
     """Reads ``<folder>/<table>.parquet``, each a single file or a folder of them.
 
+    Listings may instead be the vendor's CSV files, under ``<folder>/listings/run_date=yyyyMMdd/``.
     Every reader returns all run dates, or only the one that is given.
     """
 
@@ -128,11 +125,12 @@ class Landing:
         """
         place = self.folder / f"{table}.parquet"
         if not place.exists():
+            if table == "listings" and (self.folder / table).exists():
+                return select_available(read_listing_csv(self.folder / table), declared.names)
             raise FileNotFoundError(f"The input table {table} is missing: {place.path}")
-        landed = {field.name.lower(): field.dataType for field in self.spark.read.parquet(place.path).schema}
-        fields = [
-            StructField(field.name, landed[field.name]) if field.dataType == StringType() else field
-            for field in declared
-            if field.name in landed
-        ]
-        return self.spark.read.schema(StructType(fields)).parquet(place.path)
+        landed = {field.name.lower(): field for field in self.spark.read.parquet(place.path).schema}
+        schema = StructType()
+        for field in declared:
+            if found := landed.get(field.name):
+                schema.add(found.name, found.dataType if field.dataType == StringType() else field.dataType)
+        return self.spark.read.schema(schema).parquet(place.path).toDF(*map(str.lower, schema.names))

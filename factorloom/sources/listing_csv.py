@@ -3,35 +3,32 @@
 import csv
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from factorloom.functions.text import parse_day
 from factorloom.operators.columns import union_batches, with_sql
-from factorloom.operators.master import canonical_listing
+from factorloom.schema import text_fields
 from factorloom.sources.exports import BYTE_ORDER_MARK, CSV_DIALECT
 from factorloom.sources.files import Location
-from factorloom.sources.landing import text_fields
 
 _LONGEST_HEADER = 65_536
 
 
-def read_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every landed file into canonical typed rows, with all text exactly as written.
+def read_listing_csv(root: Location) -> DataFrame:
+    """Read every landed file, with headers in lower case and all cells as text, exactly as written.
 
     The vendor adds and drops columns between runs, so run dates are grouped by header and each
     group is read in one scan. A file that disagrees with its run date's header is an error.
     """
-    root = Location(spark, folder)
     folders_by_header = defaultdict(list)
     for name in root.names("run_date=*"):
         if files := (root / name).names("*.csv"):
             header = (root / name / files[0]).read_head(_LONGEST_HEADER).partition(b"\n")[0]
             folders_by_header[header.decode()].append((root / name).path)
     if not folders_by_header:
-        raise FileNotFoundError(f"No listing files have landed in {folder}")
-    batches = [_read_files(root, header, paths) for header, paths in folders_by_header.items()]
-    return canonical_listing(union_batches(*batches))
+        raise FileNotFoundError(f"No listing files have landed in {root.path}")
+    return union_batches(*(_read_files(root, header, paths) for header, paths in folders_by_header.items()))
 
 
 def _read_files(root: Location, header: str, paths: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ class Warehouse:
         self.collected_bars = SnapshotStore(self.root / "daily_bars")
         self.collection_outcomes = SnapshotStore(self.root / "collection_outcomes")
         self.features = SnapshotStore(self.root / "features")
+        self.exports = self.root / "exports"
 
     def selections(self, size: int) -> SnapshotStore:
         return SnapshotStore(self.root / "selection" / f"top{size}")
@@ -49,4 +50,4 @@ class Warehouse:
         return SymbolRegistry(self.root / "symbol_registry")
 
     def _export(self, run_date: date, size: int, ending: str) -> Location:
-        return self.root / "exports" / f"{run_date:%Y%m%d}_top{size}{ending}"
+        return self.exports / f"{run_date:%Y%m%d}_top{size}{ending}"

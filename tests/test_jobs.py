@@ -8,13 +8,14 @@ from factorloom import cli
 from factorloom.jobs import daily
 from factorloom.jobs.collect import collect_daily_bars
 from factorloom.jobs.features import build_features
-from factorloom.jobs.incremental import update_bar_history
+from factorloom.jobs.incremental import export_history, update_bar_history
 from factorloom.jobs.master import update_symbol_registry
 from factorloom.jobs.selection import publish_portfolio
-from factorloom.sources.landing import RESPONSE_SCHEMA
+from factorloom.jobs.training import train_model
+from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.stores.snapshots import MissingSnapshotError
 from factorloom.stores.warehouse import Warehouse
-from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, land_market, payload, write_rows
+from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, land_market, payload, raw_bar, write_rows
 from tests.tables import column, day
 
 RUN_DATE = RUN_DATES[-1]
@@ -112,6 +113,18 @@ def test_history_updates_take_only_what_is_new(spark, landed, output):
     bars = Warehouse(spark, output).bar_history().read()
     assert bars.count() == 5 * 42 + 35
     assert bars.orderBy("symbol", "date").first().close == 2
+    assert spark.read.parquet(export_history(spark, RUN_DATES[0], output)["path"]).count() == 5 * 41 + 35
+
+
+def test_training_keeps_its_results_and_never_replaces_a_model(spark, landed, output):
+    bars = [raw_bar(n, SYMBOLS[0], day(n), 100 + n % 7) for n in range(81)]
+    write_rows(Path(landed, "daily_bars.parquet"), RAW_BAR_SCHEMA, bars)
+    metrics = train_model(spark, "ridge", landed, output, FEATURES)
+    assert json.loads(Path(output, "metrics.json").read_text()) == metrics
+    assert set(metrics) == {"test_error", "test_error_of_training_mean"}
+    assert spark.read.parquet(f"{output}/predictions").count() == 5
+    with pytest.raises(FileExistsError):
+        train_model(spark, "ridge", landed, output)
 
 
 def test_the_registry_continues_after_its_last_run_date(spark, landed, output):

@@ -4,8 +4,8 @@ import pytest
 
 from factorloom.jobs.master import build_symbol_master
 from factorloom.operators.columns import MissingColumnsError
-from factorloom.operators.master import conform_master, master_snapshots, validity_periods
-from factorloom.sources.listing_csv import read_listing_csv
+from factorloom.operators.master import canonical_listing, conform_master, master_snapshots, validity_periods
+from factorloom.sources.landing import Landing
 from factorloom.stores.warehouse import Warehouse
 from tests.tables import day, table
 
@@ -70,12 +70,13 @@ def test_csv_listings_with_differing_headers_and_line_ends(spark, tmp_path):
         "run_date=20240102": "Dept,PER,Code\r\nx,5,000123\r\n",
     }
     for folder, text in files.items():
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / "listing.csv").write_bytes(text.encode("utf-8-sig"))
-    listing = read_listing_csv(spark, str(tmp_path))
+        (tmp_path / "listings" / folder).mkdir(parents=True)
+        (tmp_path / "listings" / folder / "listing.csv").write_bytes(text.encode("utf-8-sig"))
+    listing = canonical_listing(Landing(spark, str(tmp_path)).listings())
     assert listing.columns == ["run_date", "symbol", "name", "market_cap", "per"]
     assert sorted(map(tuple, listing.collect())) == [
         (day(0), "000123", ' a,"b"\\\r\n가 ', 1000.0, None),
         (day(0), "12E300", None, None, None),
         (day(1), "000123", None, None, 5.0),
     ]
+    assert build_symbol_master(spark, day(0), str(tmp_path), str(tmp_path / "out")) == {"symbols": 2}

@@ -35,33 +35,33 @@ def model_path(tmp_path):
 
 
 def test_ridge(panel, examples, model_path):
-    brute_force.check_ridge(linear.ridge_predictions(examples, model_path), panel.dropna())
+    brute_force.check_ridge(linear.ridge_forecast(examples, model_path).rows, panel.dropna())
 
 
 def test_walk_forward_stores_a_model_for_each_later_month(spark, panel, examples, model_path):
-    brute_force.check_walk_forward(linear.walk_forward_predictions(examples, model_path), panel.dropna())
+    brute_force.check_walk_forward(linear.walk_forward_forecast(examples, model_path).rows, panel.dropna())
     assert column(linear.read_models(spark, model_path), "valid_from", "n_train") == [day(31), day(60), day(91)]
 
 
 def test_direction(panel, examples, model_path):
-    brute_force.check_direction(linear.direction_probabilities(examples, model_path), panel.dropna())
+    brute_force.check_direction(linear.direction_forecast(examples, model_path).rows, panel.dropna())
 
 
 def test_the_forest_finds_an_interaction_that_the_linear_model_misses(panel, examples, model_path):
-    brute_force.check_forest(forest.forest_predictions(examples, model_path), panel.dropna(), allowed=(0.97, 0.97))
+    brute_force.check_forest(forest.forest_forecast(examples, model_path).rows, panel.dropna(), allowed=(0.97, 0.97))
 
 
 @pytest.mark.parametrize("label", [-1.0, 1.0])
 def test_a_single_training_class_gives_certainty(spark, panel, model_path, label):
     examples = Examples.from_panel(from_pandas(spark, panel.assign(target_ret_1d=label)))
-    assert set(column(linear.direction_probabilities(examples, model_path), "prob_up")) == {float(label > 0)}
+    assert set(column(linear.direction_forecast(examples, model_path).rows, "prob_up")) == {float(label > 0)}
 
 
 @pytest.mark.parametrize("rows", [0, 40])
 def test_without_training_dates_there_are_no_predictions(spark, panel, model_path, rows):
     examples = Examples.from_panel(from_pandas(spark, panel.head(40)).limit(rows))
-    models = (linear.ridge_predictions, linear.walk_forward_predictions, linear.direction_probabilities)
-    assert all(predict(examples, model_path).isEmpty() for predict in (*models, forest.forest_predictions))
+    models = (linear.ridge_forecast, linear.walk_forward_forecast, linear.direction_forecast)
+    assert all(predict(examples, model_path).rows.isEmpty() for predict in (*models, forest.forest_forecast))
 
 
 def test_regressions_skip_thin_dates_and_take_null_as_zero(spark):
