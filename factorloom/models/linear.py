@@ -108,8 +108,8 @@ def walk_forward_forecast(examples: Examples, model_path: str) -> Forecast:
     spark = examples.rows.sparkSession
     months = sorted({day.replace(day=1) for day in examples.daily_sums})
     save_models(spark, [fit_ridge(examples, month) for month in months[1:]], model_path)
-    monthly = F.broadcast(read_models(spark, model_path))
-    matched = examples.rows.join(monthly, F.expr("trunc(date, 'month') = valid_from"))
+    one_per_month = F.broadcast(read_models(spark, model_path))
+    matched = examples.rows.join(one_per_month, F.expr("trunc(date, 'month') = valid_from"))
     predicted = matched.selectExpr(*examples.rows.drop("split").columns, "n_train", f"{_SCORE} AS prediction")
     return Forecast(predicted, {"models": len(months[1:])})
 

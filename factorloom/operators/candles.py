@@ -94,6 +94,7 @@ def within_lookback(candles: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def listed_answers(responses: DataFrame, master: DataFrame) -> DataFrame:
     """The classified final answer for each symbol of the master, given one run's responses."""
+    # Not a semi-join: Spark would move that ahead of the reduction and shuffle every attempt of a hot symbol.
     return classify_responses(last_responses(responses).join(master.select("symbol"), "symbol"))
 
 

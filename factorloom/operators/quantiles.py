@@ -13,11 +13,12 @@ The input is read once per pass, so it should be a stored or materialized table.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from factorloom.functions.numeric import double, doubles, finite, is_finite, quantile_of_sorted
 from factorloom.operators.columns import with_sql
@@ -27,6 +28,9 @@ from factorloom.scratch import pin, small_table
 # 32 bins per doubling, in value order. The offset exceeds 32 * 1074, which keeps the signs apart.
 _MAGNITUDE_BIN = "if(value = 0, 0, bigint(signum(value)) * (floor(32 * log2(abs(value))) + 40000))"
 
+_VALUES_PER_SORTING_TASK = 500_000
+_FEWEST_SORTING_TASKS = 8
+
 
 class Quantiles(NamedTuple):
     """How many values a column has, and its quantiles, which are None if it has no values."""
@@ -44,7 +48,7 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
 def with_quantiles(
     df: DataFrame, groups: Groups, columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Give every row its group's exact quantiles of each column, as an array named ``_<column>_quantiles``.
+    """Give every row its group's exact quantiles of each column, named by ``quantile_column``.
 
     Groups may be of any size, but their number must be bounded, as that of trading days is.
     """
@@ -58,36 +62,43 @@ def with_quantile(df: DataFrame, groups: Groups, value: str, probability: float,
     if groups.small:
         return with_stats(df, groups, {name: f"percentile({finite(value)}, {double(probability)})"})
     marked = with_quantiles(with_sql(df, {name: value}), groups, [name], [probability])
-    return with_sql(marked, {name: f"{quantiles_column(name)}[0]"}).drop(quantiles_column(name))
+    return marked.drop(name).withColumnRenamed(quantile_column(name, 0), name)
 
 
-def quantiles_column(column: str) -> str:
-    return f"_{column}_quantiles"
+def quantile_column(column: str, place: int) -> str:
+    """Where ``with_quantiles`` puts a column's quantile for the probability at that place in the list."""
+    return f"_{column}_quantile_{place}"
 
 
 def _by_sorting(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """One pass, for groups that are known to be small."""
+    """One pass, for groups that are known to be small.
+
+    Collected lists don't spill, so the groups are dealt out to enough tasks that each holds only a few.
+    """
+    tasks = max(math.ceil(df.count() * len(columns) / _VALUES_PER_SORTING_TASK), _FEWEST_SORTING_TASKS)
     lists = [F.expr(f"sort_array(collect_list({finite(f'double({name})')})) AS {name}") for name in columns]
     picks = [
-        f"transform(array({name}), v -> array({', '.join(quantile_of_sorted('v', p) for p in probabilities)}))[0]"
-        f" AS {quantiles_column(name)}"
+        f"{quantile_of_sorted(name, probability)} AS {quantile_column(name, place)}"
         for name in columns
+        for place, probability in enumerate(probabilities)
     ]
-    return pin(df.repartition(*keys).groupBy(*keys).agg(*lists).selectExpr(*keys, *picks))
+    return pin(df.repartition(tasks, *keys).groupBy(*keys).agg(*lists).selectExpr(*keys, *picks))
 
 
 def _by_narrowing(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     bins = _narrow(df, keys, columns, probabilities)
-    rows = [
-        (*group, *(_interpolate(bins.get((*group, slot), []), probabilities).values for slot in range(len(columns))))
-        for group in {series[:-1] for series in bins}
-    ]
-    arrays = [StructField(quantiles_column(name), ArrayType(DoubleType())) for name in columns]
-    return small_table(df.sparkSession, rows, StructType([*(df.schema[key] for key in keys), *arrays]))
+    rows = []
+    for group in {series[:-1] for series in bins}:
+        found = (_interpolate(bins.get((*group, slot), []), probabilities) for slot in range(len(columns)))
+        rows.append((*group, *(value for quantiles in found for value in quantiles.values)))
+    schema = StructType([df.schema[key] for key in keys])
+    for name, place in product(columns, range(len(probabilities))):
+        schema.add(quantile_column(name, place), DoubleType())
+    return small_table(df.sparkSession, rows, schema)
 
 
 def _narrow(

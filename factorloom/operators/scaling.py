@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.numeric import clip, double, ratio
 from factorloom.operators.columns import available, with_sql
 from factorloom.operators.groups import Groups, with_stats
-from factorloom.operators.quantiles import column_quantiles, quantiles_column, with_quantile, with_quantiles
+from factorloom.operators.quantiles import column_quantiles, quantile_column, with_quantile, with_quantiles
 from factorloom.scratch import small_table
 
 
@@ -26,12 +26,11 @@ def winsorize(df: DataFrame, columns: Iterable[str], tail: float) -> DataFrame:
 
 def winsorize_within(df: DataFrame, groups: Groups, columns: Iterable[str], tail: float) -> DataFrame:
     """Clip those of the columns that exist to their exact quantiles within each group."""
-    bounds = {name: quantiles_column(name) for name in available(df, columns)}
+    bounds = {name: (quantile_column(name, 0), quantile_column(name, 1)) for name in available(df, columns)}
     if not bounds:
         return df
     marked = with_quantiles(df, groups, list(bounds), [tail, 1 - tail])
-    clipped = with_sql(marked, {name: clip(name, f"{pair}[0]", f"{pair}[1]") for name, pair in bounds.items()})
-    return clipped.drop(*bounds.values())
+    return with_sql(marked, {name: clip(name, *pair) for name, pair in bounds.items()}).select(*df.columns)
 
 
 def with_zscores(df: DataFrame, groups: Groups, columns: Iterable[str]) -> DataFrame:

@@ -13,8 +13,9 @@ from factorloom.operators.enrich import with_master, with_master_as_of
 from factorloom.operators.factors import add_factors, seasoned_factors
 from factorloom.operators.groups import Groups
 from factorloom.operators.scaling import winsorize, winsorize_within
+from factorloom.operators.universe import latest_cross_section
 from factorloom.schema import BAR_KEY, CLIPPED_COLUMNS
-from factorloom.scratch import materialize
+from factorloom.scratch import materialize, pin
 from factorloom.settings import DEFAULT_FEATURES, FeatureSettings
 
 
@@ -45,15 +46,18 @@ def point_in_time_panel(
     snapshots: DataFrame | None,
     settings: FeatureSettings = DEFAULT_FEATURES,
     columns: Iterable[str] | None = None,
+    latest_only: bool = False,
 ) -> tuple[DataFrame, Groups]:
     """A panel in which nothing but the label depends on later days, and its measured dates.
 
     A symbol enters once it has the minimum history, sees the master that was known on each day, and
-    is clipped to that day's own bounds.
+    is clipped to that day's own bounds. Dates don't affect each other, so ``latest_only`` can spare the others.
     """
     factors = seasoned_factors(bars, settings)
     enriched = with_master(factors, None) if snapshots is None else with_master_as_of(factors, snapshots)
     panel = _stored(enriched.drop("master_date"), columns)
+    if latest_only:
+        panel = pin(latest_cross_section(panel).hint("rebalance"))
     dates = Groups.measure(panel, "date")
     return winsorize_within(panel, dates, CLIPPED_COLUMNS, settings.tail), dates
 

@@ -10,7 +10,6 @@ from factorloom.operators.candles import decode_candles, listed_answers, within_
 from factorloom.operators.groups import Groups
 from factorloom.operators.master import master_snapshots
 from factorloom.operators.scaling import with_zscores
-from factorloom.operators.universe import latest_cross_section
 from factorloom.plans.features import feature_panel, point_in_time_panel
 from factorloom.plans.portfolio import latest_market, selection_inputs
 from factorloom.schema import BAR_COLUMNS, INDEX_FLAGS, TIME_SERIES_FACTORS
@@ -52,10 +51,10 @@ class MarketData(Landing):
         """The panel's latest cross-section, with what selection needs and any further columns."""
         return latest_market(self.panel([*selection_inputs(), *more_columns]))
 
-    def history(self, columns: Columns = None) -> tuple[DataFrame, Groups]:
+    def history(self, columns: Columns = None, latest_only: bool = False) -> tuple[DataFrame, Groups]:
         """The point-in-time panel and its dates."""
         masters = self.masters(_needs_flags(columns)) if _needs_master(columns) else None
-        return point_in_time_panel(self.bars(), masters, columns=columns)
+        return point_in_time_panel(self.bars(), masters, columns=columns, latest_only=latest_only)
 
     def standardized_history(self, *more_columns: str) -> DataFrame:
         """The point-in-time panel with the scoring factors standardized across each date's whole market."""
@@ -64,8 +63,7 @@ class MarketData(Landing):
 
     def factor_profiles(self) -> DataFrame:
         """Each symbol of the latest date as a ``point`` of standardized factors, where NULL counts as 0."""
-        panel, dates = self.history(STANDARD_RECIPE.columns)
-        latest = with_zscores(latest_cross_section(panel), dates, STANDARD_RECIPE.columns)
+        latest = with_zscores(*self.history(STANDARD_RECIPE.columns, latest_only=True), STANDARD_RECIPE.columns)
         return pin(latest.selectExpr("symbol", f"array({', '.join(f'nvl({z}, 0)' for z in Z_COLUMNS)}) AS point"))
 
     def _latest_listing(self) -> Column:

@@ -115,7 +115,7 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray, min_days: int) ->
 
 
 def _return_series(panel: DataFrame, min_days: int, *attributes: str) -> DataFrame:
-    """One row per symbol that could correlate with anything, holding its days and returns as arrays."""
+    """One row per symbol that could correlate with anything, with arrays of at most one return per day."""
     return (
         panel.where("ret_1d IS NOT NULL")
         .groupBy("symbol", *attributes)

@@ -31,7 +31,10 @@ def with_residual(panel: DataFrame, column: str, direct_up_to: int = 100) -> Dat
 
 
 def _fit_directly(cells: DataFrame) -> DataFrame:
-    """Eliminate the industry effects, which grow with the data, and solve for the few market effects."""
+    """Eliminate the industry effects, which grow with the data, and solve for the few market effects.
+
+    The number of markets has been checked. It bounds an industry's cells and each date's broadcast effects.
+    """
     effects = _market_equations(cells).groupBy("date").applyInPandas(_solve, "date date, market string, effect double")
     industry = "OVER (PARTITION BY date, industry)"
     fitted = f"effect + sum(total - n * effect) {industry} / sum(n) {industry}"

@@ -13,11 +13,11 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.options(**plain)
 
 
-def partitioned_writer(df: DataFrame, column: str) -> DataFrameWriter:
+def partitioned_writer(df: DataFrame, column: str, gather: bool = True) -> DataFrameWriter:
     """A writer that files rows in a folder per value of ``column``.
 
-    Adaptive execution gathers each value's rows into few files and splits a value that has too many.
-    Without it, one task would get a whole value, so rows stay where they are.
+    With ``gather``, a shuffle brings each value's rows into few files, which pays if every task holds many
+    values. That takes adaptive execution, which splits a value that is too large for one task.
     """
     adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return parquet_writer(df.hint("rebalance", column) if adaptive else df).partitionBy(column)
+    return parquet_writer(df.hint("rebalance", column) if gather and adaptive else df).partitionBy(column)

@@ -59,7 +59,8 @@ class PerSymbolTable(VersionedTable):
     """
 
     def __init__(self, root: Location, compute: Callable[[DataFrame], DataFrame], buckets: int = 8):
-        super().__init__(root, f"pmod(xxhash64(symbol), {buckets})")
+        # This is the hash that shuffles use, so a task that has computed some symbols holds few buckets.
+        super().__init__(root, f"pmod(hash(symbol), {buckets})", gather=False)
         self.compute = compute
 
     def refresh(self, history: BarHistory) -> None:

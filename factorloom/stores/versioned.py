@@ -34,10 +34,12 @@ class VersionedTable:
     Args:
         root: the table's folder.
         partition: a whole-number SQL expression that divides the table. An existing table keeps its own.
+        gather: whether to shuffle rows by partition before writing, which isn't worth it for a few partitions.
     """
 
-    def __init__(self, root: Location, partition: str | None = None):
+    def __init__(self, root: Location, partition: str | None = None, gather: bool = True):
         self.root = root
+        self.gather = gather
         records = (root / "versions").names("*.json")
         self._version = int(records[-1].removesuffix(".json")) if records else 0
         newest_first = ((root / "versions" / name).read_json() for name in reversed(records))
@@ -133,7 +135,7 @@ class VersionedTable:
         update = f"data/{uuid.uuid4().hex}"
         place = self.root / update
         if partition := self._state["partition"]:
-            partitioned_writer(rows.selectExpr("*", f"{partition} AS part"), "part").parquet(place.path)
+            partitioned_writer(rows.selectExpr("*", f"{partition} AS part"), "part", self.gather).parquet(place.path)
         else:
             parquet_writer(rows).parquet((place / "part=0").path)
         return {name: f"{update}/{name}" for name in place.names("part=*")}

@@ -2,7 +2,10 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -35,6 +38,21 @@ def replay(archive: DataFrame, batches: int = 3) -> DataFrame:
     return read_feed(spark, folder, archive.schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
+def thin_out_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Drop copies that lie close together, without a shuffle.
+
+    On a stream, ``dropDuplicates`` shuffles every row as it comes. Thinning first keeps a row that is
+    redelivered millions of times from flooding one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[identity], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 class StreamingJob(ABC):
     """Keeps tables in ``folder`` current from a stream, and its checkpoint beside them.
 
@@ -99,5 +117,6 @@ class WindowedJob(StreamingJob, ABC):
 
     def once_each(self, stream: DataFrame, identity: str) -> DataFrame:
         """Drop redelivered rows. Copies share their fetch time, which lets a watermark expire the state."""
-        watched = stream.withWatermark("fetched_at", self.lateness) if self.lateness else stream
+        thinned = thin_out_copies(stream, identity)
+        watched = thinned.withWatermark("fetched_at", self.lateness) if self.lateness else thinned
         return watched.dropDuplicates([identity, "fetched_at"])

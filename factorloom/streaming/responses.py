@@ -24,11 +24,11 @@ class CandleIngest(StreamingJob):
 
     @cached_property
     def candles(self) -> VersionedTable:
-        return VersionedTable(self.root / "candles", _BY_RUN)
+        return VersionedTable(self.root / "candles", _BY_RUN, gather=False)
 
     @cached_property
     def quarantine(self) -> VersionedTable:
-        return VersionedTable(self.root / "quarantine", _BY_RUN)
+        return VersionedTable(self.root / "quarantine", _BY_RUN, gather=False)
 
     def publish(self, batch: DataFrame) -> None:
         answers = classify_responses(distinct_responses(batch))

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
@@ -154,3 +155,12 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
         file = Path(urlparse(materialize(pairs(spark, (1, 1))).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.parent.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = MagicMock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()

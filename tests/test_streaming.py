@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from factorloom.session import configured
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.streaming.bars import MinuteBars, SectorActivity, SymbolFactors
-from factorloom.streaming.base import read_feed
+from factorloom.streaming.base import read_feed, thin_out_copies
 from factorloom.streaming.responses import CandleIngest, CollectionMonitor
 from tests.landing import answer, instant, payload, raw_bar, write_rows
 from tests.tables import column, day, table
@@ -63,6 +63,13 @@ def test_monitor_counts_late_answers_in_their_own_window(spark, feed, tmp_path):
     assert sorted(row[1:] for row in counts.collect()) == [("no_output", 1, 0), ("ok", 2, 4)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=2).selectExpr("if(id < 10, id, 0) AS response_id")
+    thinned = column(thin_out_copies(flood, "response_id"), "response_id", "response_id")
+    assert set(thinned) == set(range(10))
+    assert len(thinned) < 20
+
+
 def test_a_lateness_limit_ignores_rows_behind_the_watermark(spark, feed, tmp_path):
     job = CollectionMonitor(spark, str(tmp_path), lateness="1 day")
     job.drain(feed(RESPONSE_SCHEMA, answer(1, "A", day(30), "{}")))
