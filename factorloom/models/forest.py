@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import clip, double
 from factorloom.models.examples import FEATURES, Examples, Forecast
 from factorloom.models.linear import LinearModel, fit_ridge, load_model, mean_squared_error, save_models
 from factorloom.operators.columns import with_sql
@@ -18,6 +19,10 @@ log = logging.getLogger(__name__)
 
 _EXAMPLES_PER_TASK = 500_000
 _FEWEST_TASKS = 8
+# One bad price makes an enormous return. So that a leaf can't be built around it, misses are limited
+# to this many standard deviations of the label, and the trees correct only part of what they find.
+_LARGEST_MISS = 3
+_LEARNING_RATE = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,10 @@ class ForestModel:
             return None
         tasks = max(_FEWEST_TASKS, math.ceil(baseline.n_train / _EXAMPLES_PER_TASK))
         arranged = examples.training.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        missed = with_sql(_with_inputs(arranged, baseline), {"_missed": f"{LABEL} - _baseline"})
+        label_variance = examples.moments_before(examples.first_test_day).covariance[-1, -1]
+        limit = _LARGEST_MISS * math.sqrt(max(label_variance, 0))
+        miss = clip(f"({LABEL} - _baseline)", double(-limit), double(limit))
+        missed = with_sql(_with_inputs(arranged, baseline), {"_missed": f"{double(_LEARNING_RATE)} * {miss}"})
         learner = RandomForestRegressor(
             featuresCol="_features",
             labelCol="_missed",

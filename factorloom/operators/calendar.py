@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from factorloom.operators.groups import broadcast_if_small
 from factorloom.scratch import small_table
 
 
@@ -14,8 +14,8 @@ def distinct_days(df: DataFrame, column: str = "date") -> list[date]:
 
 
 def calendar_of(df: DataFrame, column: str = "date") -> DataFrame:
-    """One row per distinct day with ``day_no``, ``previous_day`` and ``next_day``, ready to broadcast."""
+    """One row per distinct day with ``day_no``, ``previous_day`` and ``next_day``, ready to join."""
     days = distinct_days(df, column)
     rows = zip(days, range(len(days)), [None, *days], [*days[1:], None], strict=False)
     schema = f"{column} date, day_no bigint, previous_day date, next_day date"
-    return F.broadcast(small_table(df.sparkSession, rows, schema))
+    return broadcast_if_small(small_table(df.sparkSession, rows, schema), len(days))

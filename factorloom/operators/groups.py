@@ -19,6 +19,7 @@ BROADCAST_BYTES_SETTING = "spark.factorloom.maxBroadcastBytes"
 
 GROUP_ROWS = "_group_rows"
 
+_BYTES_PER_CELL = 16
 # A group is hot if it holds more than one in this many rows, so there are fewer hot groups than this.
 _MOST_HOT_GROUPS = 10_000
 
@@ -81,12 +82,12 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join one row per group onto the group's rows, without gathering a hot group in one task.
 
     ``stats`` must say in ``GROUP_ROWS`` how many rows each group has. It is broadcast whole if its
-    measured size allows. Otherwise only the hot groups' rows are, and the rest join by shuffle.
+    measured size allows. Otherwise only its rows for hot groups are, and the rest join by shuffle.
     """
     spark = df.sparkSession
     stats = pin(stats)
     key_text = f"concat_ws('', {', '.join(f'string({key})' for key in keys)})"
-    row_bytes = f"octet_length({key_text}) + {16 * len(stats.columns)}"
+    row_bytes = f"octet_length({key_text}) + {_BYTES_PER_CELL * len(stats.columns)}"
     size, rows = stats.selectExpr(f"sum({row_bytes})", f"sum({GROUP_ROWS})").first()
     if size is None or size <= _max_broadcast_bytes(spark):
         return join_on(df, F.broadcast(stats), keys).drop(GROUP_ROWS)
@@ -95,6 +96,12 @@ def attach(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on(df, hot, keys).unionByName(join_on(ordinary_rows, stats, keys)).drop(GROUP_ROWS)
 
 
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of so many narrow rows for broadcast if it is within the limit; otherwise it joins by shuffle."""
+    size = rows * len(df.columns) * _BYTES_PER_CELL
+    return F.broadcast(df) if size <= _max_broadcast_bytes(df.sparkSession) else df
+
+
 def join_on(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on keys in which NULL is a value like any other, keeping the keys of ``df``."""
     renamed = {key: f"_other_{key}" for key in keys}

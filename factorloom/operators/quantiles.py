@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from factorloom.functions.numeric import double, doubles, finite, is_finite, quantile_of_sorted
 from factorloom.operators.columns import with_sql
-from factorloom.operators.groups import Groups, join_on, max_group_rows, with_stats
+from factorloom.operators.groups import Groups, broadcast_if_small, join_on, max_group_rows, with_stats
 from factorloom.scratch import pin, small_table
 
 # 32 bins per doubling, in value order. The offset exceeds 32 * 1074, which keeps the signs apart.
@@ -53,8 +53,7 @@ def with_quantiles(
     Groups may be of any size, but their number must be bounded, as that of trading days is.
     """
     table = _by_sorting if groups.small else _by_narrowing
-    per_group = table(df, groups.keys, columns, probabilities)
-    return join_on(df, F.broadcast(per_group), groups.keys, "left")
+    return join_on(df, table(df, groups.keys, columns, probabilities), groups.keys, "left")
 
 
 def with_quantile(df: DataFrame, groups: Groups, value: str, probability: float, name: str) -> DataFrame:
@@ -77,14 +76,16 @@ def _by_sorting(
 
     Collected lists don't spill, so the groups are dealt out to enough tasks that each holds only a few.
     """
-    tasks = max(math.ceil(df.count() * len(columns) / _VALUES_PER_SORTING_TASK), _FEWEST_SORTING_TASKS)
+    groups, rows = df.groupBy(*keys).count().selectExpr("count(*)", "nvl(sum(count), 0)").first()
+    tasks = max(math.ceil(rows * len(columns) / _VALUES_PER_SORTING_TASK), _FEWEST_SORTING_TASKS)
     lists = [F.expr(f"sort_array(collect_list({finite(f'double({name})')})) AS {name}") for name in columns]
     picks = [
         f"{quantile_of_sorted(name, probability)} AS {quantile_column(name, place)}"
         for name in columns
         for place, probability in enumerate(probabilities)
     ]
-    return pin(df.repartition(tasks, *keys).groupBy(*keys).agg(*lists).selectExpr(*keys, *picks))
+    per_group = df.repartition(tasks, *keys).groupBy(*keys).agg(*lists).selectExpr(*keys, *picks)
+    return broadcast_if_small(pin(per_group), groups)
 
 
 def _by_narrowing(
@@ -98,7 +99,7 @@ def _by_narrowing(
     schema = StructType([df.schema[key] for key in keys])
     for name, place in product(columns, range(len(probabilities))):
         schema.add(quantile_column(name, place), DoubleType())
-    return small_table(df.sparkSession, rows, schema)
+    return broadcast_if_small(small_table(df.sparkSession, rows, schema), len(rows))
 
 
 def _narrow(
@@ -124,7 +125,7 @@ def _narrow(
             (open_bins if found.low < found.high else settled[found[: len(series)]]).append(found)
         if not open_bins:
             return settled
-        ranges = F.broadcast(small_table(spark, open_bins, wanted.schema))
+        ranges = broadcast_if_small(small_table(spark, open_bins, wanted.schema), len(open_bins))
         cells = _cells(df, keys, columns if keys else _blanked_outside(columns, open_bins))
         inside = cells.alias("cell").join(ranges.alias("open"), F.expr(in_open_bin))
         binned = inside.selectExpr("cell.*", f"{finer_bin} AS bin", "start", "n")

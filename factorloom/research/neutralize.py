@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.columns import with_sql
-from factorloom.operators.groups import GROUP_ROWS, Groups, attach, join_on, with_stats
+from factorloom.operators.groups import GROUP_ROWS, Groups, attach, broadcast_if_small, join_on, with_stats
 from factorloom.scratch import pin
 
 _CELL = ("date", "industry", "market")
@@ -33,12 +33,13 @@ def with_residual(panel: DataFrame, column: str, direct_up_to: int = 100) -> Dat
 def _fit_directly(cells: DataFrame) -> DataFrame:
     """Eliminate the industry effects, which grow with the data, and solve for the few market effects.
 
-    The number of markets has been checked. It bounds an industry's cells and each date's broadcast effects.
+    The number of markets has been checked. It bounds both an industry's cells and a date's equations.
     """
-    effects = _market_equations(cells).groupBy("date").applyInPandas(_solve, "date date, market string, effect double")
+    solved = _market_equations(cells).groupBy("date").applyInPandas(_solve, "date date, market string, effect double")
+    effects = broadcast_if_small(solved, cells.select("date", "market").distinct().count())
     industry = "OVER (PARTITION BY date, industry)"
     fitted = f"effect + sum(total - n * effect) {industry} / sum(n) {industry}"
-    return with_sql(join_on(cells, F.broadcast(effects), ["date", "market"]), {"_fitted": fitted})
+    return with_sql(join_on(cells, effects, ["date", "market"]), {"_fitted": fitted})
 
 
 def _fit_by_sweeps(cells: DataFrame) -> DataFrame:

@@ -64,9 +64,12 @@ def check_direction(result, examples):
     # A quarter of the second moments bounds the curvature, so these steps always descend.
     stride = np.linalg.inv(inputs.T @ inputs / len(inputs) / 4 + penalty)
     weights = np.zeros(len(penalty))
-    for _ in range(500):
+    for _ in range(100_000):
         errors = 1 / (1 + np.exp(-inputs @ weights)) - went_up
-        weights -= stride @ (inputs.T @ errors / len(inputs) + penalty @ weights)
+        gradient = inputs.T @ errors / len(inputs) + penalty @ weights
+        if np.abs(gradient).max() < 1e-14:
+            break
+        weights -= stride @ gradient
     assert result.went_up.equals(test.target_ret_1d > 0)
     np.testing.assert_allclose(result.prob_up, 1 / (1 + np.exp(-design(test, training) @ weights)), atol=1e-8)
 

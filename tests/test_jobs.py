@@ -12,7 +12,8 @@ from factorloom.jobs.incremental import export_history, update_bar_history
 from factorloom.jobs.master import update_symbol_registry
 from factorloom.jobs.selection import publish_portfolio
 from factorloom.jobs.training import train_model
-from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
+from factorloom.queries import catalog
+from factorloom.sources.landing import LISTING_SCHEMA, RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.stores.snapshots import MissingSnapshotError
 from factorloom.stores.warehouse import Warehouse
 from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, land_market, payload, raw_bar, write_rows
@@ -132,6 +133,14 @@ def test_the_registry_continues_after_its_last_run_date(spark, landed, output):
     assert update_symbol_registry(spark, landed, output)["merged_run_dates"] == []
 
 
+@pytest.mark.parametrize("name", ["daily_run", "master_upsert", "portfolio_turnover"])
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    schemas = {"listings": LISTING_SCHEMA, "candle_responses": RESPONSE_SCHEMA, "daily_bars": RAW_BAR_SCHEMA}
+    for table, schema in schemas.items():
+        write_rows(tmp_path / f"{table}.parquet", schema, [])
+    assert catalog()[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_command_line_without_a_master(spark, landed, output, capsys, caplog):
     def run(*arguments):
         code = cli.main([*arguments, "--run-date", "20240211", "--output", output])

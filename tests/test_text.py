@@ -18,6 +18,7 @@ def evaluate(spark, formula, texts):
 def test_numbers(spark):
     readable = {"1,234": 1234, " 12 ": 12, "1e3": 1000, "\u3000-4.5\xa0\r\n": -4.5, "+.5": 0.5, "7.": 7, "007": 7}
     readable["9" * 30] = 1e30
+    # Made-up junk, including what a bare cast would accept.
     junk = ["", " ", "-", "None", "nan", "inf", "-Infinity", "1d", "2f", "0x1p3", "1e999", "１２３", "1 2", "1.2.3", None]
     expected = [*readable.values(), *[None] * len(junk)]
     assert evaluate(spark, parse_number, [*readable, *junk]) == expected
