@@ -114,19 +114,20 @@ WITH {MASTER_STEPS}, {BAR_STEPS}
 SELECT b.symbol, date, value, run_date AS master_date, m.* EXCLUDE (run_date, symbol), {SIZE_FACTORS}
 FROM current_bars b ASOF LEFT JOIN masters m ON b.symbol = m.symbol AND b.date >= m.run_date"""
 
+_PANEL_VALUES = f"""(SELECT unnest({list(CLIPPED)}) AS factor)
+     LEFT JOIN (FROM unclipped UNPIVOT (x FOR factor IN ({", ".join(CLIPPED)}))) USING (factor)"""
+
 WINSOR_BOUNDS_SQL = f"""{WITH_PANEL}
 SELECT factor, count(x) AS n, quantile_cont(x, 0.01::DOUBLE) AS lower_bound,
        quantile_cont(x, 0.99::DOUBLE) AS upper_bound
-FROM (SELECT unnest({list(CLIPPED)}) AS factor)
-     LEFT JOIN (FROM unclipped UNPIVOT (x FOR factor IN ({", ".join(CLIPPED)}))) USING (factor)
-GROUP BY factor"""
+FROM {_PANEL_VALUES} GROUP BY factor"""
 
 FEATURES_POINT_IN_TIME_SQL = f"{WITH_HISTORY} SELECT * FROM past"
 
 # The sorted values among which the estimates of ``approx_winsor_bounds`` and ``approx_daily_cuts`` must fall.
 SORTED_PANEL_VALUES_SQL = f"""{WITH_PANEL}
 SELECT factor, list_sort(list(x) FILTER (x IS NOT NULL)) AS sorted_values
-FROM unclipped UNPIVOT INCLUDE NULLS (x FOR factor IN ({", ".join(CLIPPED)})) GROUP BY factor"""
+FROM {_PANEL_VALUES} GROUP BY factor"""
 
 SORTED_DAILY_VALUES_SQL = f"""{WITH_FACTORS}, {MASTER_STEPS}
 SELECT date, factor, list_sort(list(x) FILTER (x IS NOT NULL)) AS sorted_values

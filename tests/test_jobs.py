@@ -117,6 +117,15 @@ def test_history_updates_take_only_what_is_new(spark, landed, output):
     assert spark.read.parquet(export_history(spark, RUN_DATES[0], output)["path"]).count() == 5 * 41 + 35
 
 
+def test_only_the_changed_days_of_landed_bars_are_merged_again(spark, landed, output):
+    write_rows(Path(landed, "candle_responses.parquet", "first.parquet"), RESPONSE_SCHEMA, [])
+    bars = [raw_bar(n, "A", day(n), 1) for n in range(3)]
+    for rows in (bars, [*bars, raw_bar(3, "B", day(1), 2)]):
+        write_rows(Path(landed, "daily_bars.parquet"), RAW_BAR_SCHEMA, rows)
+        assert update_bar_history(spark, landed, output)["merged"] == ["landed bars"]
+    assert column(Warehouse(spark, output).bar_history().read(), "revision", "bar_id") == [1, 2, 1, 2]
+
+
 def test_training_keeps_its_results_and_never_replaces_a_model(spark, landed, output):
     bars = [raw_bar(n, SYMBOLS[0], day(n), 100 + n % 7) for n in range(81)]
     write_rows(Path(landed, "daily_bars.parquet"), RAW_BAR_SCHEMA, bars)
@@ -133,7 +142,7 @@ def test_the_registry_continues_after_its_last_run_date(spark, landed, output):
     assert update_symbol_registry(spark, landed, output)["merged_run_dates"] == []
 
 
-@pytest.mark.parametrize("name", ["daily_run", "master_upsert", "portfolio_turnover"])
+@pytest.mark.parametrize("name", ["daily_run", "bar_store_upsert", "master_upsert", "portfolio_turnover"])
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     schemas = {"listings": LISTING_SCHEMA, "candle_responses": RESPONSE_SCHEMA, "daily_bars": RAW_BAR_SCHEMA}
     for table, schema in schemas.items():
