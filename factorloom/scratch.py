@@ -5,9 +5,10 @@ Everything is kept in the shared folder that the cluster names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +59,16 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the tables that ``materialize`` writes inside the block as soon as the block ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that ``materialize`` writes inside the block as soon as the block ends.
+
+    The block is handed a variant of ``materialize`` for a result that must outlast it.
+    """
+    keep = partial(copy_context().run, materialize)
     made: list[TemporaryFolder] = []
     token = _scoped_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for folder in made:
