@@ -70,9 +70,16 @@ def with_computed(df: DataFrame, name: str, kind: str, work: Callable[[pa.Array]
     return _in_small_batches(df).withColumn(name, F.arrow_udf(computed, kind)(source))
 
 
+def map_partitions(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each task's batches through ``work``."""
+    return _in_small_batches(df).mapInArrow(work, schema)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn every batch of rows into any number of other rows."""
-    return _in_small_batches(df).mapInArrow(lambda batches: map(work, batches), schema)
+    return map_partitions(df, lambda batches: map(work, batches), schema)
 
 
 def map_whole_groups(
@@ -97,7 +104,7 @@ def map_whole_groups(
             if results := list(work(rows)):
                 yield pa.concat_batches(results)
 
-    return _in_small_batches(df).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
 
 
 def map_each_group(

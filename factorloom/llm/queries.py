@@ -1,10 +1,25 @@
 """The corpus operators applied to the tables of a folder. Each function takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from factorloom.llm.decontamination import Decontamination
 from factorloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from factorloom.llm.jaccard_join import JaccardJoin
+from factorloom.llm.mixing import Mixture, repeating_weights
+from factorloom.llm.quality import GOOD_SCORE, fit_quality, score_quality
 from factorloom.llm.substring_dedup import remove_repeats
+from factorloom.llm.toxicity import fit_toxicity, score_toxicity
+from factorloom.llm.url_filter import UrlFilter, UrlRule, looks_bad
+
+TOXIC_SCORE = 0.7
+TRAINING_MIX = Mixture(repeating_weights([5, 2, 1]), share=1.0, max_epochs=3)
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +45,45 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a Jaccard similarity of 0.9 or more between sets of three-word shingles."""
     return JaccardJoin(width=3, threshold=0.9).components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the third that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_prediction(score_toxicity(docs, model), held_out, TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of the fifth that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_prediction(score_quality(docs, model), held_out, GOOD_SCORE)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the crawl's rules or else by how its host's pages look."""
+    return UrlFilter(URL_RULES).judge(read_table(spark, data_dir, "pages"), looks_bad())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document."""
+    return TRAINING_MIX.allocate(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and the closest one with its word edits."""
+    report = Decontamination().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    closest = "array_min(transform(leaks, leak -> struct(leak.edits, leak.item_id)))"
+    return report.selectExpr(
+        "doc_id", "contaminated", "size(leaks) AS n_items", f"{closest}.item_id AS item_id", f"{closest}.edits AS edits"
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _with_prediction(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
