@@ -2,8 +2,8 @@
 
 Frames count bars, not calendar days. Some factors build on other windows, so each family of factors
 says which columns it adds at which step, and a step is evaluated for all families together. All
-eighteen factors then share one shuffle, one sort and four window passes, and Spark prunes the ones
-that a query doesn't use. Working columns start with an underscore.
+eighteen factors then share one shuffle and four window passes, each exponential average adds a pass of
+its own, and Spark prunes the ones that a query doesn't use. Working columns start with an underscore.
 """
 
 import math
@@ -21,8 +21,6 @@ RETURN_LAGS = (1, 5, 20, 60, 120)
 EMA_SPANS = (20, 60, 120)
 # The length of each rolling frame, and how many values it needs to give a result.
 ROLLING_FRAMES = {20: 10, 60: 20}
-# The exponential averages handle at least this many bars per symbol: a century of trading days.
-LONGEST_HISTORY = 25_000
 
 _HISTORY = "PARTITION BY symbol ORDER BY date"
 _IN_ORDER = f"OVER ({_HISTORY})"
@@ -35,8 +33,8 @@ _THROUGHOUT = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED
 _BLOCK = math.gcd(*ROLLING_FRAMES)
 _IN_BLOCK = f"OVER ({_HISTORY} ROWS {_BLOCK - 1} PRECEDING)"
 
-# A double holds exp(x) up to about x = 709, so each running sum serves exponents within 450 of its own.
-_EXPONENT_BAND = 900
+# A double easily holds exp(300), while anything that has decayed by as much is lost in rounding.
+_BAND = 300
 # After a gap with this much decay, nothing that a double could show is left of the old average.
 _TOTAL_DECAY = 100
 
@@ -49,7 +47,8 @@ class _Step(Enum):
     DECAYS = "per row: how much each close ages the exponential averages"
     BLOCKS = "window: aggregate the newest block of each rolling frame"
     BLOCK_TERMS = "per row: turn a block's aggregates into terms that can be combined"
-    CARRY = "window: fetch the earlier blocks, and sum the aged moves"
+    BANDS = "window: sum the aged moves within each band of ages"
+    CARRY = "window: fetch the earlier blocks and the previous band's total"
     RESULTS = "per row: combine the terms into factors"
 
 
@@ -95,6 +94,12 @@ def latest_factors(bars: DataFrame) -> DataFrame:
     return with_factors(bars).where("bar_no = n_bars").drop("bar_no")
 
 
+def with_daily_return(bars: DataFrame) -> DataFrame:
+    """Add only ``ret_1d``, keeping all other columns."""
+    filled = bars.selectExpr("*", f"last(close, true) {_SO_FAR} AS _last_close")
+    return filled.selectExpr(*bars.columns, f"{growth('_last_close', f'lag(_last_close) {_IN_ORDER}')} AS ret_1d")
+
+
 def _history_steps() -> Steps:
     return {
         _Step.POSITIONS: {
@@ -125,30 +130,26 @@ def _ema_steps(span: int) -> Steps:
 
         close - average = exp(-age) * sum(move * exp(age - decay))
 
-    Long histories would overflow ``exp(age)``, so the sum is kept at several scales, and each bar reads
-    the one nearest to its age. A constant price has no moves and equals its average exactly.
+    Long histories would overflow ``exp(age)``, so ages are cut into bands, and the sum starts afresh in
+    each, on top of the previous band's total. A constant price has no moves and equals its average exactly.
     """
     weight = 2 / (span + 1)
     decay_per_bar = -math.log1p(-weight)
-    decay, age = f"_decay_{span}", f"_age_{span}"
-    after_gap = f"least(log1p({double(weight)} * exp({double(decay_per_bar)} * _bars_since_close)), {_TOTAL_DECAY})"
-    scales = range(0, math.ceil(LONGEST_HISTORY * decay_per_bar) + _EXPONENT_BAND // 2, _EXPONENT_BAND)
-    in_reach = {scale: f"{age} < {scale + _EXPONENT_BAND // 2}" for scale in scales}
-    distance = " ".join(
-        f"WHEN {in_reach[scale]} THEN nvl(_moves_{span}_{scale}, 0) * exp({scale} - {age})" for scale in scales
+    decay, age, band, moves, closing, carried = (
+        f"_{name}_{span}" for name in ("decay", "age", "band", "moves", "closing", "carried")
     )
-    too_long = f"raise_error('A symbol has more than {LONGEST_HISTORY} bars')"
+    after_gap = f"least(log1p({double(weight)} * exp({double(decay_per_bar)} * _bars_since_close)), {_TOTAL_DECAY})"
     decay_now = f"CASE WHEN _close_move IS NULL THEN 0 WHEN _bars_since_close = 1 THEN {double(decay_per_bar)}"
-    moves = {
-        f"_moves_{span}_{scale}": f"sum(if({age} > {scale - _EXPONENT_BAND} AND {in_reach[scale]}, "
-        f"_close_move * exp({age} - {decay} - {scale}), NULL)) {_SO_FAR}"
-        for scale in scales
-    }
+    in_band, age_in_band = f"PARTITION BY symbol, {band} ORDER BY date", f"({age} - {band} * {_BAND})"
+    moves_so_far = f"sum(_close_move * exp({age_in_band} - {decay})) OVER ({in_band} ROWS UNBOUNDED PRECEDING)"
+    distance = f"(nvl({moves}, 0) + nvl({carried}, 0) * exp(-{_BAND})) * exp(-{age_in_band})"
     return {
         _Step.DECAYS: {decay: f"{decay_now} ELSE {after_gap} END"},
         _Step.BLOCKS: {age: f"sum({decay}) {_SO_FAR}"},
-        _Step.CARRY: moves,
-        _Step.RESULTS: {f"ema_{span}": finite(f"_last_close - CASE {distance} ELSE {too_long} END")},
+        _Step.BLOCK_TERMS: {band: f"floor({age} / {_BAND})"},
+        _Step.BANDS: {moves: moves_so_far, closing: f"if(lead(bar_no) OVER ({in_band}) IS NULL, {moves_so_far}, NULL)"},
+        _Step.CARRY: {carried: f"last({closing}, true) {_BEFORE}"},
+        _Step.RESULTS: {f"ema_{span}": finite(f"_last_close - {distance}")},
     }
 
 

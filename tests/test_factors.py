@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators.factors import LONGEST_HISTORY, add_factors, seasoned_factors, with_factors
+from factorloom.operators.factors import add_factors, seasoned_factors, with_factors
 from factorloom.schema import TIME_SERIES_FACTORS
 from factorloom.settings import FeatureSettings
 from tests.tables import column, day, from_pandas, to_pandas
@@ -87,10 +87,11 @@ def test_equal_returns_have_exactly_no_volatility(factors):
     assert (factors["doubling"].volatility_60d[20:] == 0).all()
 
 
-def test_averages_stay_exact_over_a_century_with_a_long_gap(spark):
-    closes = 100 * np.exp(np.random.default_rng(5).normal(0, 0.01, LONGEST_HISTORY).cumsum())
+def test_averages_stay_exact_over_centuries_with_long_and_frequent_gaps(spark):
+    closes = 100 * np.exp(np.random.default_rng(5).normal(0, 0.01, 100_000).cumsum())
     gappy = closes.copy()
     gappy[100:9000] = np.nan
+    gappy[30_000:80_000][np.arange(50_000) % 70 > 0] = np.nan
     bars = from_pandas(spark, pd.concat([history("A", closes), history("B", gappy)]))
     result = to_pandas(with_factors(bars).select("symbol", "date", "ema_20", "ema_60", "ema_120"), "symbol", "date")
     for span in (20, 60, 120):
