@@ -11,29 +11,28 @@ from factorloom.operators.groups import Groups, max_group_rows
 from factorloom.operators.ranking import first_rows, with_position
 
 _KEY_BITS = 60
+_FEWEST_CURVES = 5
 
 
-def similar_symbols(points: DataFrame, neighbors: int = 5, curves: int = 6, block_symbols: int = 1024) -> DataFrame:
+def similar_symbols(points: DataFrame, neighbors: int = 5, block_symbols: int = 1024) -> DataFrame:
     """For every symbol, the nearest others by Euclidean distance between their ``point`` arrays.
 
     Points are ordered along a space-filling curve, which is cut into blocks of equal size, and each
     block is searched exhaustively. A cut parts some true neighbors, so this is done along several
-    differently turned ``curves`` and the best findings are kept. Cutting by position keeps the blocks even
-    when many points coincide. Distances are exact, and so is everything if one block holds all points.
+    differently turned curves, one more for every fourfold growth, and the best findings are kept. Cutting
+    by position keeps the blocks even when many points coincide. Distances are exact.
     """
     if block_symbols < 2 * (neighbors + 1):
         raise ValueError(f"Blocks of {block_symbols} are too small to find {neighbors} neighbors")
     symbols = points.count()
-    blocks = math.ceil(symbols / block_symbols)
-    if blocks <= 1:
-        placed = points.selectExpr("symbol", "point", "0 AS curve", "0 AS block")
-    else:
-        copies = points.selectExpr("symbol", "point", f"explode(sequence(1, {curves})) AS curve")
-        keyed = copies.withColumn("key", F.pandas_udf(_curve_key, "long")("curve", "point"))
-        per_curve = Groups(("curve",), small=symbols <= max_group_rows(points.sparkSession))
-        placed = with_position(keyed, per_curve, ["key", "point", "symbol"], "place").selectExpr(
-            "symbol", "point", "curve", f"((place - 1) * {blocks}) DIV {symbols} AS block"
-        )
+    blocks = max(math.ceil(symbols / block_symbols), 1)
+    curves = _FEWEST_CURVES + math.ceil(math.log2(blocks) / 2)
+    copies = points.selectExpr("symbol", "point", f"explode(sequence(1, {curves})) AS curve")
+    keyed = copies.withColumn("key", F.pandas_udf(_curve_key, "long")("curve", "point"))
+    per_curve = Groups(("curve",), small=symbols <= max_group_rows(points.sparkSession))
+    placed = with_position(keyed, per_curve, ["key", "point", "symbol"], "place").selectExpr(
+        "symbol", "point", "curve", f"((place - 1) * {blocks}) DIV {max(symbols, 1)} AS block"
+    )
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("symbol")

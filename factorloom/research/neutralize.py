@@ -1,5 +1,7 @@
 """Removing industry and market effects together from a factor."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,73 +12,80 @@ from factorloom.operators.groups import GROUP_ROWS, Groups, attach, broadcast_if
 from factorloom.scratch import pin
 
 _CELL = ("date", "industry", "market")
-_MAX_SWEEPS = 1000
-_CONVERGED = 1e-11
+# The largest mean residual that a market may keep, relative to the date's largest cell mean.
+_CONVERGED = 1e-12
 
 
-def with_residual(panel: DataFrame, column: str, direct_up_to: int = 100) -> DataFrame:
+def with_residual(panel: DataFrame, column: str, block_markets: int = 200) -> DataFrame:
     """Add what is left of a column after a least-squares fit of industry and market effects on each date.
 
     Rows where the column is NULL are dropped; a NULL industry or market is a category of its own.
 
-    The fit needs only the count and sum of each industry and market cell, so no task holds a date or an
-    industry. It is solved directly if there are at most ``direct_up_to`` markets, as there are on any real
-    exchange, and by iteration otherwise.
+    The fit needs only the count and mean of each industry and market cell, so no task holds a date or an
+    industry. Industry effects are removed by centering, and market effects by conjugate gradients, for all
+    dates at once. Each step solves blocks of about ``block_markets`` markets exactly, so the handful that a
+    real exchange has take a single step.
     """
     rows = panel.where(f"{column} IS NOT NULL")
-    cells = pin(rows.groupBy(*_CELL).agg(F.expr("double(count(*)) AS n"), F.expr(f"sum({column}) AS total")))
-    fit = _fit_directly if cells.select("market").distinct().count() <= direct_up_to else _fit_by_sweeps
-    fitted = fit(cells).selectExpr(*_CELL, "_fitted", f"bigint(n) AS {GROUP_ROWS}")
+    cells = pin(rows.groupBy(*_CELL).agg(F.expr("double(count(*)) AS n"), F.expr(f"avg({column}) AS mean")))
+    dates = Groups.measure(cells, "date")
+    per_date = cells.select("date", "market").distinct().groupBy("date").count()
+    most_markets, markets = per_date.selectExpr("nvl(max(count), 1)", "nvl(sum(count), 0)").first()
+
+    cells = with_stats(cells, dates, {"scale": "max(abs(mean))"})
+    cells = with_stats(cells, dates.within("industry"), {"size": "sum(n)", "total": "sum(n * mean)"})
+    start = {
+        "block": f"pmod(xxhash64(market), {math.ceil(most_markets / block_markets)})",
+        "error": "nvl(try_divide(mean - total / size, scale), 0)",
+        "direction": "0D",
+    }
+    cells = pin(with_sql(cells, start))
+    while not _converged(cells):
+        cells = pin(_step(cells, dates, markets))
+
+    fitted = cells.selectExpr(*_CELL, "mean - error * scale AS _fitted", f"bigint(n) AS {GROUP_ROWS}")
     return with_sql(attach(rows, fitted, _CELL), {"residual": f"{column} - _fitted"}).drop("_fitted")
 
 
-def _fit_directly(cells: DataFrame) -> DataFrame:
-    """Eliminate the industry effects, which grow with the data, and solve for the few market effects.
+def _converged(cells: DataFrame) -> bool:
+    biased = F.expr(f"nanvl(abs(sum(n * error) / sum(n)), 0) > {_CONVERGED} AS biased")
+    return cells.groupBy("date", "market").agg(biased).where("biased").isEmpty()
 
-    The number of markets has been checked. It bounds both an industry's cells and a date's equations.
-    """
-    solved = _market_equations(cells).groupBy("date").applyInPandas(_solve, "date date, market string, effect double")
-    effects = broadcast_if_small(solved, cells.select("date", "market").distinct().count())
-    industry = "OVER (PARTITION BY date, industry)"
-    fitted = f"effect + sum(total - n * effect) {industry} / sum(n) {industry}"
-    return with_sql(join_on(cells, effects, ["date", "market"]), {"_fitted": fitted})
-
-
-def _fit_by_sweeps(cells: DataFrame) -> DataFrame:
-    """Absorb the mean residual of each industry and of each market in turn, until none is left."""
-    categories = [Groups.measure(cells, "date", name) for name in ("industry", "market")]
-    cells = with_sql(cells, {"_fitted": "0D"})
-    for _ in range(_MAX_SWEEPS):
-        for groups in categories:
-            unexplained = {"_left": "sum(total - n * _fitted)", "_size": "sum(n)"}
-            cells = with_stats(cells.drop(*unexplained), groups, unexplained)
-            cells = with_sql(cells, {"_fitted": "_fitted + _left / _size"})
-        cells = pin(cells)
-        if cells.where(f"abs(_left / _size) > {_CONVERGED} * (1 + abs(_fitted))").isEmpty():
-            return cells
-    raise ArithmeticError("Industry and market effects didn't converge")
+
+def _step(cells: DataFrame, dates: Groups, markets: int) -> DataFrame:
+    """Lower each date's squared ``error`` along the blocks' solution, made orthogonal to the last ``direction``."""
+    blocks = _market_equations(cells).groupBy("date", "block")
+    effects = pin(blocks.applyInPandas(_solve, "date date, market string, effect double"))
+    moved = join_on(cells, broadcast_if_small(effects, markets), ["date", "market"])
+    moved = with_stats(moved, dates.within("industry"), {"absorbed": "sum(n * effect)"})
+    moved = with_sql(moved, {"effect": "effect - absorbed / size"})
+    moved = _without(moved, dates, "effect", "direction").withColumn("direction", F.col("effect"))
+    return _without(moved, dates, "error", "direction").select(*cells.columns)
+
+
+def _without(cells: DataFrame, dates: Groups, column: str, other: str) -> DataFrame:
+    """Take out of a column its weighted projection onto another, on each date."""
+    products = with_stats(cells, dates, {"along": f"sum(n * {column} * {other})", "norm": f"sum(n * pow({other}, 2))"})
+    return with_sql(products, {column: f"{column} - nvl(try_divide(along, norm), 0) * {other}"}).drop("along", "norm")
 
 
 def _market_equations(cells: DataFrame) -> DataFrame:
-    """The normal equations of the market effects once every industry has been centered on its own mean."""
-    industries = cells.groupBy("date", "industry").agg(
-        F.expr("collect_list(struct(market, n, total)) AS cells"),
-        F.expr("sum(n) AS size"),
-        F.expr("sum(total) / sum(n) AS mean"),
-    )
+    """The normal equations among each block's markets, once every industry has been centered on its own mean."""
+    industries = cells.groupBy("date", "block", "industry", "size")
     return (
-        industries.selectExpr("*", "explode(cells) AS a")
+        industries.agg(F.expr("collect_list(struct(market, n, error)) AS cells"))
+        .selectExpr("*", "explode(cells) AS a")
         .selectExpr("*", "explode(cells) AS b")
-        .groupBy("date", F.expr("a.market AS market"), F.expr("b.market AS other"))
+        .groupBy("date", "block", F.expr("a.market AS market"), F.expr("b.market AS other"))
         .agg(
-            F.expr("sum(if(a.market <=> b.market, a.n, 0) - a.n * b.n / size) AS coefficient"),
-            F.expr("sum(if(a.market <=> b.market, a.total - a.n * mean, 0)) AS excess"),
+            F.expr("sum(a.n * (if(a.market <=> b.market, size, 0) - b.n) / size) AS coefficient"),
+            F.expr("sum(if(a.market <=> b.market, a.n * a.error, 0)) AS excess"),
         )
     )
 
 
 def _solve(equations: pd.DataFrame) -> pd.DataFrame:
-    """Solve one date. Effects are only defined up to a constant, and any solution gives the same fit."""
+    """Solve one block of a date. Effects may be defined only up to a constant; any solution gives the same fit."""
     place = {market: number for number, market in enumerate(dict.fromkeys(equations["market"]))}
     row, column = ([place[market] for market in equations[side]] for side in ("market", "other"))
     matrix = np.zeros((len(place), len(place)))

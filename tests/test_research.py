@@ -108,8 +108,20 @@ def test_residuals(spark, categorized, any_group_size):
     brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d"), categorized)
 
 
-def test_residuals_with_too_many_markets_to_solve_directly(spark, categorized):
-    brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d", direct_up_to=2), categorized)
+def test_residuals_when_the_markets_fall_into_several_blocks(spark, categorized):
+    brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d", block_markets=2), categorized)
+
+
+def test_residuals_of_a_long_chain_of_markets(spark):
+    places = np.arange(900)
+    names = {"symbol": places, "market": places // 6, "industry": (places + 3) // 6}
+    rows = pd.DataFrame(names).astype(str).assign(date=day(0), ret_60d=np.random.default_rng(12).normal(size=900))
+    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d"), rows)
+
+
+def test_neighbors_across_many_blocks(spark):
+    points = pd.DataFrame(np.random.default_rng(13).normal(size=(4000, 6)), index=[f"{n:06d}" for n in range(4000)])
+    brute_force.check_neighbors(similar_symbols(as_points(spark, points), block_symbols=50), points)
 
 
 def test_risk_parity_with_gaps_a_flat_price_and_a_lone_holding(spark, returns):
