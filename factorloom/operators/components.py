@@ -1,25 +1,66 @@
 """Connected components of a graph of any size or shape."""
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.operators.groups import Groups, with_stats
+from factorloom.operators.groups import Groups, max_group_rows, with_stats
 from factorloom.scratch import pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node to the least node of its component, as ``(node, root)``. Roots have no row.
 
-    ``edges`` has two columns, in any direction. Nodes are hooked onto the least node in their
-    neighborhood, the larger and the smaller neighbors in turn, until only stars are left. A chain takes
-    a logarithmic number of passes (Kiveris et al. 2014), and a hub's edges never meet in one task.
+    ``edges`` has two columns, in any direction. Tasks first shrink bounded portions of them to stars. Then
+    nodes are hooked onto the least node in their neighborhood, the larger and the smaller neighbors in turn,
+    until only stars are left. A chain takes a logarithmic number of passes (Kiveris et al. 2014), and a hub's
+    edges never meet in one task.
     """
-    links = pin(_oriented(edges))
+    links, portion = pin(edges.toDF("node", "root").where("node != root")), max_group_rows(edges.sparkSession)
+    gathered = links.coalesce(max(math.ceil(links.count() / portion), 1))
+    links = pin(gathered.mapInArrow(partial(_contract, portion), links.schema.simpleString()))
     while not _only_stars(links):
         links = pin(_hook_smaller_neighbors(pin(_hook_larger_neighbors(links))))
     return links
 
 
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest-numbered node that the given edges connect it with."""
+    roots = np.arange(size)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != (hopped := roots[roots])).any():
+            roots = hopped
+    return roots
+
+
+def _contract(portion: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= portion:
+            yield _stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.concat_batches(held))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays(links.columns)
+    fields = pa.table({"end": ends}).flatten().to_pandas()
+    numbers = fields.groupby(list(fields.columns)).ngroup().to_numpy()
+    nodes = ends.take(np.unique(numbers, return_index=True)[1])
+    roots = least_reachable(len(nodes), *np.split(numbers, 2))
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a != b")
     return pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()

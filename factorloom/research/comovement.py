@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.text import has_text
-from factorloom.operators.components import connected_components
+from factorloom.operators.components import connected_components, least_reachable
 from factorloom.operators.groups import Groups, with_stats
 from factorloom.operators.ranking import first_rows
 from factorloom.scratch import pin
@@ -79,7 +79,7 @@ def comovement_groups(
         left = np.flatnonzero(is_left)
         right = left if tile["a"][0] == tile["b"][0] else np.flatnonzero(~is_left)
         row, column = np.nonzero(pairwise_correlation(returns[left], returns[right], min_days)[1] >= threshold)
-        root = _least_connected(len(symbols), left[row], right[column])
+        root = least_reachable(len(symbols), left[row], right[column])
         linked = root != np.arange(len(symbols))
         return pa.table({"symbol": _texts(symbols[linked]), "linked_to": _texts(symbols[root[linked]])})
 
@@ -145,14 +145,3 @@ def _unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _texts(values: np.ndarray) -> pa.Array:
     return pa.array(values, pa.string())
-
-
-def _least_connected(nodes: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """For each node, the least one that the edges connect it to. This shrinks a tile's links to one per node."""
-    root = np.arange(nodes)
-    while (root[ends] != root[other_ends]).any():
-        first, second = root[ends], root[other_ends]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
