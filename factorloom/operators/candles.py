@@ -1,5 +1,7 @@
 """Turning the broker's JSON answers into typed candles. One bad answer never affects another."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ CANDLE_FIELDS = {
 CANDLE_ARRAY = "output2"
 
 # ``from_json`` stops after the first value and ignores whatever follows. The payload is therefore
-# parsed inside a frame, whose closing marker is reached only if it is exactly one JSON value.
-_FRAMED_PAYLOAD = """concat('{"parts":[', payload, ',{"end_of_payload":true}]}')"""
+# parsed inside a frame, whose closing marker is reached only if it is exactly one JSON value. The marker's
+# name is drawn at random, so that no payload can imitate it.
+_END = f"end_{secrets.token_hex(16)}"
+_FRAMED_PAYLOAD = f"""concat('{{"parts":[', payload, ',{{"{_END}":true}}]}}')"""
 _CANDLE_TYPE = f"struct<{', '.join(f'{field}: string' for field in CANDLE_FIELDS.values())}>"
-_FRAME_SCHEMA = f"parts array<struct<{CANDLE_ARRAY}: array<{_CANDLE_TYPE}>, end_of_payload: boolean>>, damage string"
+_FRAME_SCHEMA = f"parts array<struct<{CANDLE_ARRAY}: array<{_CANDLE_TYPE}>, {_END}: boolean>>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,7 +39,7 @@ _STRICT_JSON = {
 
 _DAY_TEXT = f"candle.{CANDLE_FIELDS['date']}"
 _CANDLES = f"get(parts, 0).{CANDLE_ARRAY}"
-_WELL_FORMED = "damage IS NULL AND size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1).end_of_payload"
+_WELL_FORMED = f"damage IS NULL AND size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1).{_END}"
 _STATUS = f"""
     CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
          WHEN ({_WELL_FORMED}) IS NOT TRUE OR exists({_CANDLES}, candle -> candle IS NULL) THEN 'bad_json'
@@ -53,8 +57,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def last_responses(responses: DataFrame) -> DataFrame:
-    """Each symbol's final attempt of each run, whether or not an earlier one did better."""
-    return first_per_key(responses, ["symbol", "run_date"], [F.desc("fetched_at"), F.desc("response_id")])
+    """Each symbol's final attempt among one run's responses, whether or not an earlier one did better."""
+    return first_per_key(responses, ["symbol"], [F.desc("fetched_at"), F.desc("response_id")])
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

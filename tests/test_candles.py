@@ -23,6 +23,8 @@ STATUS_OF_BODY = {
     f"{GOOD}}}": "bad_json",
     f"{GOOD}]}}": "bad_json",
     f"{GOOD},{GOOD}": "bad_json",
+    GOOD + ',{"end_of_payload":true}]} junk': "bad_json",
+    GOOD[:-1] + ', "end_of_payload": "Y", "damage": 1, "parts": 2}': "ok",
     GOOD + GOOD: "bad_json",
     GOOD.replace('"', "'"): "bad_json",
     '{"output2": [{"stck_clpr": NaN}]}': "bad_json",
