@@ -15,7 +15,7 @@ from factorloom.operators.columns import MissingColumnsError
 from factorloom.operators.weights import RAW_WEIGHTS
 from factorloom.queries import catalog
 from factorloom.session import get_session
-from factorloom.settings import Factor, FeatureSettings, ScoreRecipe, SelectionSettings
+from factorloom.settings import LOOKBACK_DAYS, Factor, FeatureSettings, ScoreRecipe, SelectionSettings
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
 from factorloom.stores.warehouse import Warehouse
 from factorloom.streaming.bars import BarUpsert, MinuteBars, SectorActivity, SelectionRefresh, SymbolFactors
@@ -67,7 +67,7 @@ def _master(spark: SparkSession, args: Arguments) -> Report:
 
 def _collect(spark: SparkSession, args: Arguments) -> Report:
     """Store the trailing year of bars from the broker's answers."""
-    return collect.collect_daily_bars(spark, args.run_date, args.input, args.output)
+    return collect.collect_daily_bars(spark, args.run_date, args.input, args.output, args.lookback_days)
 
 
 def _features(spark: SparkSession, args: Arguments) -> Report:
@@ -77,24 +77,36 @@ def _features(spark: SparkSession, args: Arguments) -> Report:
 
 def _select(spark: SparkSession, args: Arguments) -> Report:
     """Publish the portfolio."""
-    return selection.publish_portfolio(spark, args.run_date, args.output, _settings(SelectionSettings, args))
+    settings = _settings(SelectionSettings, args)
+    if args.panel:
+        return selection.publish_external_panel(spark, args.panel, args.run_date, args.output, settings)
+    return selection.publish_portfolio(spark, args.run_date, args.output, settings)
 
 
 def _daily(spark: SparkSession, args: Arguments) -> Report:
     """Run master, collect, features and select, resuming after a stop."""
-    return daily.daily_run(spark, args.run_date, args.input, args.output, *_both_settings(args), fresh=args.fresh)
+    options = {"fresh": args.fresh, "lookback_days": args.lookback_days}
+    return daily.daily_run(spark, args.run_date, args.input, args.output, *_both_settings(args), **options)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> Report:
     """Make the daily run for every landed run date."""
-    runs = daily.backfill(spark, args.input, args.output, args.first, args.last, *_both_settings(args))
+    runs = daily.backfill(
+        spark, args.input, args.output, args.first, args.last, *_both_settings(args), lookback_days=args.lookback_days
+    )
     outcomes = {run_date.isoformat(): run["outcome"] for run_date, run in runs.items()}
     return {"outcomes": outcomes, "failed_run_dates": [day for day in outcomes if outcomes[day] == "failed"]}
 
 
 def _incremental(spark: SparkSession, args: Arguments) -> Report:
     """Merge new answers into the bar history, then rebuild features and portfolio."""
-    return incremental.incremental_run(spark, args.run_date, args.input, args.output, *_both_settings(args))
+    options = {"lookback_days": args.lookback_days, "adjust_splits": args.adjust_splits}
+    return incremental.incremental_run(spark, args.run_date, args.input, args.output, *_both_settings(args), **options)
+
+
+def _adjust_history(spark: SparkSession, args: Arguments) -> Report:
+    """Store a copy of the bar history that is adjusted for splits."""
+    return incremental.adjust_history(spark, args.input, args.output, args.lookback_days)
 
 
 def _factor_store(spark: SparkSession, args: Arguments) -> Report:
@@ -104,7 +116,7 @@ def _factor_store(spark: SparkSession, args: Arguments) -> Report:
 
 def _export_history(spark: SparkSession, args: Arguments) -> Report:
     """Write the bar history's trailing year in symbol and date order."""
-    return incremental.export_history(spark, args.run_date, args.output)
+    return incremental.export_history(spark, args.run_date, args.output, args.lookback_days)
 
 
 def _train(spark: SparkSession, args: Arguments) -> Report:
@@ -130,10 +142,10 @@ def _streaming_job(spark: SparkSession, args: Arguments) -> StreamingJob:
     folder = warehouse.stream(args.job).path
     jobs = {
         "candles": lambda: CandleIngest(spark, folder),
-        "monitor": lambda: CollectionMonitor(spark, folder, args.lateness, args.state_partitions),
+        "monitor": lambda: CollectionMonitor(spark, folder),
         "bars": lambda: BarUpsert(spark, folder),
         "factors": lambda: SymbolFactors(spark, folder),
-        "minutes": lambda: MinuteBars(spark, folder, args.lateness, args.state_partitions),
+        "minutes": lambda: MinuteBars(spark, folder),
         "sectors": lambda: SectorActivity(spark, folder, warehouse.masters.read_latest()),
         "selection": lambda: SelectionRefresh(spark, folder, warehouse.masters.read_latest(), *_both_settings(args)),
     }
@@ -151,9 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
 
-    dated, landed, panel, chosen = options(), options(), options(), options()
+    dated, landed, period, panel, chosen = (options() for _ in range(5))
     dated.add_argument("--run-date", type=date.fromisoformat, required=True, help="yyyy-MM-dd or yyyyMMdd")
     landed.add_argument("--input", required=True, help="the folder in which the input lands")
+    period.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="calendar days of bars to use (365)")
     panel.add_argument("--min-bars", type=int, help="history that a symbol needs (120)")
     panel.add_argument("--tail", type=float, help="share clipped at either end of each factor (0.01)")
     chosen.add_argument("--size", type=int, help="number of holdings (50)")
@@ -178,24 +191,24 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("master", _master, dated, landed)
-    command("collect", _collect, dated, landed)
+    command("collect", _collect, dated, landed, period)
     command("features", _features, dated, panel).add_argument("--input", help="use the raw bars landed here")
-    command("select", _select, dated, chosen)
-    whole_run = command("daily", _daily, dated, landed, panel, chosen)
+    command("select", _select, dated, chosen).add_argument("--panel", help="score these Parquet files instead")
+    whole_run = command("daily", _daily, dated, landed, period, panel, chosen)
     whole_run.add_argument("--fresh", action="store_true", help="redo finished stages too")
-    many_runs = command("backfill", _backfill, landed, panel, chosen)
+    many_runs = command("backfill", _backfill, landed, period, panel, chosen)
     many_runs.add_argument("--first", type=date.fromisoformat, help="earliest run date")
     many_runs.add_argument("--last", type=date.fromisoformat, help="latest run date")
-    command("incremental", _incremental, dated, landed, panel, chosen)
+    growing = command("incremental", _incremental, dated, landed, period, panel, chosen)
+    growing.add_argument("--adjust-splits", action="store_true", help="bring older prices to the latest scale")
+    command("adjust-history", _adjust_history, landed, period)
     command("factor-store", _factor_store, landed)
-    command("export-history", _export_history, dated)
+    command("export-history", _export_history, dated, period)
     command("train", _train, landed, panel).add_argument("kind", choices=training.FORECASTS)
     command("registry", _registry, landed)
     stream = command("stream", _stream, landed, panel, chosen)
     stream.add_argument("job", choices=[*_ANSWER_STREAMS, *_BAR_STREAMS])
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    stream.add_argument("--lateness", help="bound windowed state by ignoring later rows, such as '7 days'")
-    stream.add_argument("--state-partitions", type=int, help="tasks that hold windowed state, about one per core")
     stream.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH, help="most files per batch")
     command("query", _query, landed).add_argument("name", choices=catalog(), metavar="name", help="%(choices)s")
     return parser

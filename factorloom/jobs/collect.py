@@ -22,8 +22,8 @@ def collect_daily_bars(
     """Store the candles of each master symbol's final answer, and how collection went for every symbol.
 
     A failed symbol gives no bars and is listed with its reason in the stored outcomes. If there is no
-    bar at all, no bar snapshot is written. Bars keep their ``position`` in the answer, which later
-    decides between candles that repeat a date.
+    bar at all, the date is left without a bar snapshot. Bars keep their ``position`` in the answer, which
+    later decides between candles that repeat a date.
     """
     warehouse = Warehouse(spark, output_dir)
     master = warehouse.masters.read(run_date)
@@ -32,6 +32,8 @@ def collect_daily_bars(
         answers = materialize(listed_answers(responses, master).drop("payload"))
         bars = within_lookback(decode_candles(answers), lookback_days).select(*BAR_COLUMNS, "position")
         rows = 0 if bars.isEmpty() else warehouse.collected_bars.write(bars, run_date).count()
+        if not rows:
+            warehouse.collected_bars.withdraw(run_date)
         outcomes = warehouse.collection_outcomes.write(collection_outcomes(responses, answers, master), run_date)
 
     by_status = dict(sorted(outcomes.groupBy("status").count().collect()))

@@ -12,10 +12,10 @@ from factorloom.jobs import Report
 from factorloom.jobs.collect import collect_daily_bars
 from factorloom.jobs.features import build_features
 from factorloom.jobs.master import build_symbol_master
-from factorloom.jobs.selection import publish_portfolio
+from factorloom.jobs.selection import publish_portfolio, withdraw_portfolios
 from factorloom.operators.calendar import distinct_days
 from factorloom.session import run_together
-from factorloom.settings import DEFAULT_FEATURES, DEFAULT_SELECTION, FeatureSettings, SelectionSettings
+from factorloom.settings import DEFAULT_FEATURES, DEFAULT_SELECTION, LOOKBACK_DAYS, FeatureSettings, SelectionSettings
 from factorloom.sources.landing import Landing
 from factorloom.stores.warehouse import Warehouse
 
@@ -47,18 +47,20 @@ def daily_run(
     selection: SelectionSettings = DEFAULT_SELECTION,
     fresh: bool = False,
     diagnose: bool = True,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> Report:
     """Go from the landed listing and broker answers to the published portfolio.
 
     A restart skips each stage that finished under the same settings and whose output is still
     complete. Once one stage runs, all later ones do. ``fresh`` runs them all, as is needed after the
-    input has changed. The report's ``outcome`` is ``published``, or ``empty`` if nothing qualified.
+    input has changed. The report's ``outcome`` is ``published``, or ``empty`` if nothing qualified, in
+    which case no holdings of an earlier run for that date are left either.
     """
     warehouse = Warehouse(spark, output_dir)
     progress = warehouse.progress(run_date)
     earlier = {} if fresh else progress.read_json() or {}
     finished, skipped = {}, []
-    for stage in _stages(warehouse, run_date, input_dir, features, selection, diagnose):
+    for stage in _stages(warehouse, run_date, input_dir, features, selection, diagnose, lookback_days):
         record = earlier.get(stage.name)
         if record and record["settings"] == stage.settings and stage.is_stored(record["report"]):
             finished[stage.name] = record
@@ -73,6 +75,8 @@ def daily_run(
                 raise StageFailedError(stage.name, run_date, error) from error
             progress.write_json(finished)
         if stage.name == "collect" and not finished["collect"]["report"]["rows"]:
+            withdraw_portfolios(warehouse, run_date)
+            warehouse.features.withdraw(run_date)
             break
 
     reports = {name: record["report"] for name, record in finished.items()}
@@ -90,6 +94,7 @@ def backfill(
     features: FeatureSettings = DEFAULT_FEATURES,
     selection: SelectionSettings = DEFAULT_SELECTION,
     at_once: int = 3,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> dict[date, Report]:
     """Make the daily run for every date, within an optional range, that has both a listing and answers.
 
@@ -101,7 +106,9 @@ def backfill(
 
     def attempt(run_date: date) -> Report:
         try:
-            return daily_run(spark, run_date, input_dir, output_dir, features, selection, diagnose=False)
+            return daily_run(
+                spark, run_date, input_dir, output_dir, features, selection, diagnose=False, lookback_days=lookback_days
+            )
         except StageFailedError as failure:
             log.error("%s", failure)
             return {"outcome": "failed", "stage": failure.stage, "error": str(failure)}
@@ -117,6 +124,7 @@ def _stages(
     features: FeatureSettings,
     selection: SelectionSettings,
     diagnose: bool,
+    lookback_days: int,
 ) -> list[_Stage]:
     spark, output_dir, size = warehouse.root.spark, warehouse.root.path, selection.size
 
@@ -134,7 +142,12 @@ def _stages(
             lambda: build_symbol_master(spark, run_date, input_dir, output_dir),
             lambda _: warehouse.masters.has(run_date),
         ),
-        _Stage("collect", lambda: collect_daily_bars(spark, run_date, input_dir, output_dir), is_collected),
+        _Stage(
+            "collect",
+            lambda: collect_daily_bars(spark, run_date, input_dir, output_dir, lookback_days),
+            is_collected,
+            f"{lookback_days} days",
+        ),
         _Stage(
             "features",
             lambda: build_features(spark, run_date, None, output_dir, features),

@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs import Report
+from factorloom.jobs.features import panel_shape
 from factorloom.operators import diagnostics
 from factorloom.operators.columns import available, select_available
 from factorloom.operators.groups import Groups
 from factorloom.operators.scoring import PEER_COLUMNS
 from factorloom.plans.portfolio import build_portfolio, latest_market, score_universe, selection_inputs
 from factorloom.schema import PORTFOLIO_COLUMNS
-from factorloom.scratch import pin
+from factorloom.scratch import pin, small_table
 from factorloom.session import run_together
 from factorloom.settings import DEFAULT_SELECTION, SelectionSettings
 from factorloom.sources.exports import write_portfolio_csv, write_symbol_list
+from factorloom.sources.panels import read_panel
 from factorloom.stores.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,32 +35,74 @@ def publish_portfolio(
 ) -> Report:
     """Select from the latest day of the run date's stored panel and publish the result.
 
-    Writes the Parquet snapshot, the CSV and the symbol list for this date and size. With ``diagnose``
-    the report also profiles the market and the portfolio, and is stored beside the CSV.
+    Writes the Parquet snapshot, the CSV and the symbol list for this date and size. The report, which is
+    stored beside the CSV, has the panel's shape and the top ten. With ``diagnose`` it also profiles the market
+    and the portfolio, and the complete category counts are stored as a table.
     """
     warehouse = Warehouse(spark, output_dir)
     panel = warehouse.features.read(run_date)
-    market, groups = latest_market(select_available(panel, [*selection_inputs(settings), *PORTFOLIO_COLUMNS]))
+    shape = warehouse.features.summary(run_date) or panel_shape(panel)
+    return _publish(warehouse, run_date, panel, shape, settings, diagnose)
+
+
+def publish_external_panel(
+    spark: SparkSession,
+    panel_path: str,
+    run_date: date,
+    output_dir: str,
+    settings: SelectionSettings = DEFAULT_SELECTION,
+    diagnose: bool = True,
+) -> Report:
+    """Like ``publish_portfolio``, for a panel in any Parquet files. Its factors are scored as they are, unclipped."""
+    panel = read_panel(spark, panel_path, settings.recipe.columns)
+    return _publish(Warehouse(spark, output_dir), run_date, panel, panel_shape(panel), settings, diagnose)
+
+
+def withdraw_portfolios(warehouse: Warehouse, run_date: date) -> None:
+    """Take back whatever has been published for the run date, leaving its exported files without holdings."""
+    for size in warehouse.published_sizes(run_date):
+        nothing = small_table(warehouse.root.spark, [], warehouse.selections(size).read(run_date).schema)
+        run_together(warehouse.root.spark, _exports(warehouse, run_date, size, nothing))
+        warehouse.diagnostics(run_date, size).write_json({})
+        warehouse.category_counts(size).withdraw(run_date)
+        warehouse.selections(size).withdraw(run_date)
+
+
+def _publish(
+    warehouse: Warehouse, run_date: date, panel: DataFrame, shape: Report, settings: SelectionSettings, diagnose: bool
+) -> Report:
+    latest = shape["last_date"] and date.fromisoformat(shape["last_date"])
+    market, groups = latest_market(select_available(panel, [*selection_inputs(settings), *PORTFOLIO_COLUMNS]), latest)
     scored = pin(score_universe(market, groups, settings))
     chosen = select_available(build_portfolio(scored, groups, settings), PORTFOLIO_COLUMNS)
     portfolio = warehouse.selections(settings.size).write(chosen, run_date)
 
-    exports = {
-        "csv": lambda: write_portfolio_csv(portfolio, warehouse.portfolio_csv(run_date, settings.size).path),
-        "list": lambda: write_symbol_list(portfolio, warehouse.symbol_list(run_date, settings.size).path),
+    def commonest_categories() -> list[dict]:
+        counts = category_counts(market, groups, scored, portfolio)
+        return _records(warehouse.category_counts(settings.size).write(counts, run_date).where("position <= 10"))
+
+    findings = {
+        "universe_size": scored.count,
+        "holdings": portfolio.count,
+        "top_ten": lambda: _records(portfolio.orderBy("rank").limit(10)),
     }
-    findings = {"universe_size": scored.count, "holdings": portfolio.count}
-    if diagnose:
-        findings |= _diagnostics(market, groups, scored, portfolio, settings)
-    done = run_together(spark, findings | exports)
-    report = {name: done[name] for name in findings}
     if diagnose:
-        warehouse.diagnostics(run_date, settings.size).write_json(report)
+        findings |= {"category_counts": commonest_categories} | _diagnostics(market, scored, portfolio, settings)
+    done = run_together(panel.sparkSession, findings | _exports(warehouse, run_date, settings.size, portfolio))
+    report = {"panel": shape} | {name: done[name] for name in findings}
+    warehouse.diagnostics(run_date, settings.size).write_json(report)
     for name, finding in report.items():
         log.info("Selection for %s, %s: %s", run_date, name, finding)
     return report
 
 
+def _exports(warehouse: Warehouse, run_date: date, size: int, portfolio: DataFrame) -> dict[str, Callable[[], None]]:
+    return {
+        "csv": lambda: write_portfolio_csv(portfolio, warehouse.portfolio_csv(run_date, size).path),
+        "list": lambda: write_symbol_list(portfolio, warehouse.symbol_list(run_date, size).path),
+    }
+
+
 def category_counts(market: DataFrame, groups: Groups, scored: DataFrame, portfolio: DataFrame) -> DataFrame:
     """The most frequent sectors, industries and markets before screening, after it, and among the holdings."""
     scopes = {
@@ -71,14 +115,10 @@ def category_counts(market: DataFrame, groups: Groups, scored: DataFrame, portfo
 
 
 def _diagnostics(
-    market: DataFrame, groups: Groups, scored: DataFrame, portfolio: DataFrame, settings: SelectionSettings
+    market: DataFrame, scored: DataFrame, portfolio: DataFrame, settings: SelectionSettings
 ) -> dict[str, Callable[[], list[dict]]]:
     """The summaries that the columns at hand allow. Each is a handful of rows."""
-    summaries = {
-        "category_counts": lambda: _records(category_counts(market, groups, scored, portfolio)),
-        "exposures": lambda: _records(diagnostics.exposure_summary(portfolio, scored, settings.recipe)),
-        "top_ten": lambda: _records(portfolio.select("rank", "symbol", "score", "weight").orderBy("rank").limit(10)),
-    }
+    summaries = {"exposures": lambda: _records(diagnostics.exposure_summary(portfolio, scored, settings.recipe))}
     if categories := available(market, ["sector", "industry"]):
         summaries["sector_profile"] = lambda: _records(diagnostics.category_profile(market, categories))
     if factors := available(portfolio, SUMMARIZED_FACTORS):

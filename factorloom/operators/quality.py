@@ -9,6 +9,7 @@ from factorloom.functions.text import is_blank, pad_code, parse_day, parse_numbe
 from factorloom.operators.bars import rows_per_day
 from factorloom.operators.calendar import calendar_of
 from factorloom.operators.columns import available, coerce_day, summarize_columns, union_labelled
+from factorloom.operators.splits import common_ratios
 from factorloom.schema import AMOUNTS, BAR_KEY, BAR_NUMBERS, MASTER_ATTRIBUTES, PRICES
 
 # What can be wrong with a bar. A comparison with a missing number is false.
@@ -87,19 +88,13 @@ def bar_revisions(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where("changed_columns IS DISTINCT FROM ''")
 
 
-def restated_histories(revisions: DataFrame, min_bars: int = 20, tolerance: float = 0.02) -> DataFrame:
-    """The symbols whose past closes were all rescaled alike, as happens after a split.
+def restated_histories(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The symbols whose past closes the fresh bars rescale alike, as happens after a split. Both must be clean.
 
-    A symbol qualifies if at least ``min_bars`` of its revised closes changed by nearly the same
-    ``price_ratio``. Stored bars older than ``first_date`` are then on another scale, and returns across
-    that day are false until the whole history is collected again.
+    Stored bars older than ``first_date`` are then off by ``price_ratio``, and returns across that day are
+    false until they are adjusted.
     """
-    rescaled = revisions.where("old_close > 0 AND new_close > 0 AND old_close != new_close").selectExpr(
-        *BAR_KEY, "new_close / old_close AS ratio", "median(new_close / old_close) OVER (PARTITION BY symbol) AS usual"
-    )
-    summary = ("count(*) AS n_bars", "min(date) AS first_date", "max(date) AS last_date", "max(usual) AS price_ratio")
-    alike = rescaled.where(f"abs(ratio / usual - 1) <= {tolerance}")
-    return alike.groupBy("symbol").agg(*map(F.expr, summary)).where(f"n_bars >= {min_bars}")
+    return common_ratios(fresh, stored, ["symbol"]).where("price_ratio != 1")
 
 
 def repeated_listings(listing: DataFrame) -> DataFrame:

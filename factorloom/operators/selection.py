@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.columns import with_sql
 from factorloom.operators.groups import Groups
-from factorloom.operators.ranking import first_rows, with_position
+from factorloom.operators.ranking import first_per_key, first_rows, with_position
 from factorloom.operators.scoring import score_order, with_sector_key
 
 
@@ -34,7 +34,10 @@ def top_n_with_backfill(scored: DataFrame, groups: Groups, size: int | str, quot
     The quota is a priority, not a ceiling. It decides who gets in, as ``in_quota`` shows, while
     ``rank`` goes by score alone.
     """
-    flagged = _with_quota_flag(scored, groups, quota)
+    if groups.small or isinstance(size, str) or isinstance(quota, str):
+        flagged = _with_quota_flag(scored, groups, quota)
+    else:
+        flagged = _contenders(scored, groups, size, quota)
     chosen = first_rows(flagged, groups, [F.desc("in_quota"), *score_order()], size, "rank")
     return rank_holdings(chosen, groups)
 
@@ -53,6 +56,17 @@ def _keyed(scored: DataFrame, groups: Groups) -> DataFrame:
     return scored if "sector_key" in scored.columns else with_sector_key(scored, groups)
 
 
+def _contenders(scored: DataFrame, groups: Groups, size: int, quota: int) -> DataFrame:
+    """The only rows that can get a place: the best picks of the sectors and the best overall, flagged ``in_quota``.
+
+    Both limits apply before the shuffle, so a large group is never sorted whole.
+    """
+    scored = _keyed(scored, groups)
+    picks = top_n(sector_top_k(scored, groups, quota).drop("sector_rank"), groups, size).withColumn("in_quota", F.lit(True))
+    best = top_n(scored, groups, size).withColumn("in_quota", F.lit(False))
+    return first_per_key(picks.unionByName(best), [*groups.keys, "symbol"], [F.desc("in_quota")]).drop("rank")
+
+
 def _with_quota_flag(scored: DataFrame, groups: Groups, quota: int | str) -> DataFrame:
     placed = with_position(_keyed(scored, groups), groups.within("sector_key"), score_order(), "_place")
     return with_sql(placed, {"in_quota": f"_place <= {quota}"}).drop("_place")

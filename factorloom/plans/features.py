@@ -37,8 +37,12 @@ def feature_panel(
     Pooled bounds and today's master both leak the future into past rows, so use
     ``point_in_time_panel`` to study the past.
     """
-    panel = _stored(unclipped_panel(bars, master, settings), columns)
-    return winsorize(panel, CLIPPED_COLUMNS, settings.tail)
+    return clip_panel(unclipped_panel(bars, master, settings), settings, columns)
+
+
+def clip_panel(unclipped: DataFrame, settings: FeatureSettings, columns: Iterable[str] | None = None) -> DataFrame:
+    """Clip a panel's tails to bounds that are pooled over all dates."""
+    return winsorize(_stored(unclipped, columns), CLIPPED_COLUMNS, settings.tail)
 
 
 def point_in_time_panel(

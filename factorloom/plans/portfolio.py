@@ -6,6 +6,7 @@ date at once, and many settings at once.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,12 @@ def selection_inputs(settings: SelectionSettings = DEFAULT_SELECTION) -> tuple[s
     return (*BAR_KEY, *SCREEN_COLUMNS, *PEER_COLUMNS, *settings.recipe.columns, *RISK_COLUMNS)
 
 
-def latest_market(panel: DataFrame) -> tuple[DataFrame, Groups]:
-    """The panel's latest cross-section, cut loose from the panel, and its measured size."""
+def latest_market(panel: DataFrame, latest: date | None = None) -> tuple[DataFrame, Groups]:
+    """The panel's latest cross-section, cut loose from the panel, and its measured size.
+
+    If the ``latest`` date is known, no other is read.
+    """
+    panel = panel if latest is None else latest_cross_section(panel, latest)
     latest, symbols = panel.groupBy("date").count().orderBy(F.desc("date")).first() or (None, 0)
     groups = Groups(("date",), small=symbols <= max_group_rows(panel.sparkSession))
     rows = latest_cross_section(panel, latest)

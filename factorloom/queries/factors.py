@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom import schema
-from factorloom.operators import enrich, factors, scaling, sketches
+from factorloom.operators import enrich, factors, indicators, scaling, sketches
 from factorloom.plans.features import unclipped_panel
 from factorloom.queries.market_data import MarketData
 from factorloom.scratch import materialize, scratch_scope
@@ -46,6 +46,16 @@ def rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _factor_columns(spark, data_dir, schema.VOLUME_FACTORS)
 
 
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's MACD, relative strength, average true range and Bollinger bands."""
+    return indicators.technical_indicators(MarketData(spark, data_dir).bars())
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole market's mood on every date: advances, new highs, trend and volatility."""
+    return indicators.market_breadth(MarketData(spark, data_dir).bars())
+
+
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar labelled with the return to the symbol's next bar."""
     return _factor_columns(spark, data_dir, [schema.LABEL])

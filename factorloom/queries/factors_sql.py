@@ -76,10 +76,15 @@ factors AS (
     FROM rolled JOIN averages USING (series, bar_no)),
 long_histories AS (SELECT run_date, symbol, date, {NUMBER_LIST}, {FACTOR_LIST} FROM factors WHERE n_bars >= 120)"""
 
-PANEL_STEPS = f"""{FACTOR_STEPS},
-unclipped AS (SELECT *, {SIZE_FACTORS} FROM long_histories LEFT JOIN masters USING (run_date, symbol)),
+
+def panel_steps(histories: str = "long_histories") -> str:
+    return f"""{FACTOR_STEPS},
+unclipped AS (SELECT *, {SIZE_FACTORS} FROM {histories} LEFT JOIN masters USING (run_date, symbol)),
 panel AS ({clipped("unclipped", "run_date")})"""
 
+
+PANEL_STEPS = panel_steps()
+
 WITH_FACTORS = f"WITH RECURSIVE {LANDED_BAR_STEPS}, {FACTOR_STEPS}"
 
 WITH_PANEL = f"WITH RECURSIVE {MASTER_STEPS}, {LANDED_BAR_STEPS}, {PANEL_STEPS}"
@@ -103,6 +108,40 @@ ROLLING_VOLUME_SQL = f"{WITH_FACTORS} SELECT symbol, date, vol_ma20, vol_ma60, v
 
 FORWARD_RETURN_SQL = f"{WITH_FACTORS} SELECT symbol, date, target_ret_1d FROM factors"
 
+TECHNICAL_INDICATORS_SQL = f"""
+WITH RECURSIVE {BAR_STEPS},
+priced AS MATERIALIZED (
+    SELECT symbol, date, close, row_number() OVER history AS bar_no, close - lag(close) OVER history AS move,
+           greatest(high, low, lag(close) OVER history) - least(high, low, lag(close) OVER history) AS true_range,
+           avg(close) OVER recent AS middle, 2 * stddev_pop(close) OVER recent AS width
+    FROM current_bars WHERE high > 0 AND low > 0 AND close > 0
+    WINDOW history AS (PARTITION BY symbol ORDER BY date), recent AS (history ROWS 19 PRECEDING)),
+smoothed (symbol, bar_no, fast, slow, signal, rise, fall, atr) AS (
+    SELECT symbol, bar_no, close, close, 0::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, true_range FROM priced WHERE bar_no = 1
+    UNION ALL
+    SELECT bar.symbol, bar.bar_no, fast + (close - fast) * 2 / 13 AS next_fast,
+           slow + (close - slow) * 2 / 27 AS next_slow, 0.8 * signal + 0.2 * (next_fast - next_slow),
+           coalesce((13 * rise + greatest(move, 0)) / 14, greatest(move, 0)),
+           coalesce((13 * fall + greatest(-move, 0)) / 14, greatest(-move, 0)), (13 * atr + true_range) / 14
+    FROM smoothed previous JOIN priced bar ON bar.symbol = previous.symbol AND bar.bar_no = previous.bar_no + 1)
+SELECT symbol, date, fast - slow AS macd, signal AS macd_signal, 100 * rise / nullif(rise + fall, 0) AS rsi_14,
+       atr AS atr_14, if(bar_no >= 20, middle + width, NULL) AS band_upper,
+       if(bar_no >= 20, middle - width, NULL) AS band_lower
+FROM priced JOIN smoothed USING (symbol, bar_no)"""
+
+MARKET_BREADTH_SQL = f"""{WITH_FACTORS},
+extremes AS (
+    SELECT *, bar_no > 120 AND close > max(close) OVER earlier AS at_high,
+           bar_no > 120 AND close < min(close) OVER earlier AS at_low
+    FROM factors WINDOW earlier AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING)),
+days AS (
+    SELECT date, count(*) AS n_symbols, count(*) FILTER (ret_1d > 0) AS n_up, count(*) FILTER (ret_1d < 0) AS n_down,
+           count(*) FILTER (at_high) AS n_highs, count(*) FILTER (at_low) AS n_lows,
+           avg((momentum > 1e-9)::INT) AS trend_share, median(ret_1d) AS median_return
+    FROM extremes GROUP BY date)
+SELECT *, if(count(median_return) OVER recent >= 10, stddev_samp(median_return) OVER recent, NULL) AS market_volatility
+FROM days WINDOW recent AS (ORDER BY date ROWS 19 PRECEDING)"""
+
 ADD_FACTORS_SQL = f"{WITH_FACTORS} SELECT * EXCLUDE (run_date) FROM long_histories"
 
 ENRICH_MASTER_SQL = f"""

@@ -104,7 +104,8 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols whose past prices the latest collection rescales, as after a split."""
-    return quality.restated_histories(bar_revisions(spark, data_dir))
+    data = MarketData(spark, data_dir)
+    return quality.restated_histories(bars.clean_bars(data.collected_bars()), data.bars())
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:

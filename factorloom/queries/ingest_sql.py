@@ -188,12 +188,15 @@ FROM collected_once fresh LEFT JOIN current_bars kept USING (symbol, date)
 WHERE run_date = {LATEST_RUN} AND (bar_id IS NULL OR changed_columns != '')"""
 
 RESTATED_HISTORIES_SQL = f"""
-WITH changes AS (
-    SELECT symbol, date, new_close / old_close AS ratio FROM ({BAR_REVISIONS_SQL})
-    WHERE old_close > 0 AND new_close > 0 AND old_close != new_close)
-SELECT symbol, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date, price_ratio
-FROM changes JOIN (SELECT symbol, median(ratio) AS price_ratio FROM changes GROUP BY symbol) USING (symbol)
-WHERE abs(ratio / price_ratio - 1) <= 0.02 GROUP BY symbol, price_ratio HAVING n_bars >= 20"""
+WITH {COLLECTION_STEPS}, {BAR_STEPS},
+ratios AS (
+    SELECT symbol, date, fresh.close / stored.close AS ratio, median(ratio) OVER (PARTITION BY symbol) AS price_ratio,
+           count(*) OVER (PARTITION BY symbol) AS n_matches
+    FROM collected_once fresh JOIN current_bars stored USING (symbol, date)
+    WHERE run_date = {LATEST_RUN} AND fresh.close > 0 AND stored.close > 0)
+SELECT symbol, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date, price_ratio FROM ratios
+WHERE abs(ratio / price_ratio - 1) <= 0.02 AND abs(price_ratio - 1) > 0.02 AND n_matches >= 20
+GROUP BY symbol, price_ratio, n_matches HAVING 2 * n_bars > n_matches"""
 
 UNION_BATCHES_SQL = f"""
 WITH {COLLECTION_STEPS}, {BAR_STEPS}

@@ -1,9 +1,10 @@
 """The tables that most queries start from, derived from one landing folder with the default settings."""
 
 from collections.abc import Collection
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from factorloom.operators.bars import clean_bars
 from factorloom.operators.candles import decode_candles, listed_answers, within_lookback
@@ -34,10 +35,11 @@ class MarketData(Landing):
 
     def master(self, flagged: bool = True) -> DataFrame:
         """The master of the latest run date."""
-        return self.masters(flagged).where(F.col("run_date") == self._latest_listing()).drop("run_date")
+        index_lists = self.index_lists(self._latest_run) if flagged else {}
+        return master_snapshots(self.listings(self._latest_run), index_lists).drop("run_date")
 
     def latest_responses(self) -> DataFrame:
-        return self.responses().where(F.col("run_date") == self._latest_listing())
+        return self.responses(self._latest_run)
 
     def collected_bars(self) -> DataFrame:
         """The candles that the latest run collects for the symbols of its master."""
@@ -66,8 +68,9 @@ class MarketData(Landing):
         latest = with_zscores(*self.history(STANDARD_RECIPE.columns, latest_only=True), STANDARD_RECIPE.columns)
         return pin(latest.selectExpr("symbol", f"array({', '.join(f'nvl({z}, 0)' for z in Z_COLUMNS)}) AS point"))
 
-    def _latest_listing(self) -> Column:
-        return self.listings().agg(F.max("run_date")).scalar()
+    @cached_property
+    def _latest_run(self) -> date:
+        return self.latest_run_date()
 
 
 def _needs_master(columns: Columns) -> bool:

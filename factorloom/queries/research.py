@@ -69,6 +69,11 @@ def portfolio_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.forward_returns(portfolio.build_portfolio(scored, dates), scored)
 
 
+def portfolio_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the portfolios would have earned, with prices drifting and 10 basis points paid on trades."""
+    return performance.net_returns(portfolio_history(spark, data_dir), MarketData(spark, data_dir).bars(), 0.001)
+
+
 def score_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether better scores earned better next returns, by fifths of each date's universe."""
     return performance.quintile_returns(*_scored_history(spark, data_dir, LABEL))

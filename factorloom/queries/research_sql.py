@@ -31,6 +31,26 @@ SCORE_HISTORY_SQL = f"{WITH_PAST_SELECTIONS} SELECT date, symbol, sector_key, sc
 
 PORTFOLIO_HISTORY_SQL = f"{WITH_PAST_SELECTIONS} SELECT date, symbol, sector_key, score, rank, weight FROM holdings"
 
+PORTFOLIO_NET_RETURNS_SQL = f"""{WITH_PAST_SELECTIONS},
+prices AS (SELECT symbol, date AS day, close FROM current_bars WHERE close > 0),
+held AS (
+    SELECT date, symbol, coalesce(weight, 0) AS weight, next_date
+    FROM holdings JOIN (SELECT date, lead(date) OVER (ORDER BY date) AS next_date FROM holdings GROUP BY date)
+         USING (date)),
+carried AS (
+    SELECT next_date AS date, held.symbol, weight AS old_weight, coalesce(sold.close / bought.close - 1, 0) AS gain
+    FROM (FROM held WHERE next_date IS NOT NULL) held
+         ASOF LEFT JOIN prices bought ON bought.symbol = held.symbol AND held.date >= bought.day
+         ASOF LEFT JOIN prices sold ON sold.symbol = held.symbol AND next_date >= sold.day),
+positions AS (
+    SELECT date, coalesce(weight, 0) AS new_weight, coalesce(old_weight * (1 + gain), 0) AS worth,
+           coalesce(sum(old_weight * gain) OVER (PARTITION BY date), 0) AS gross_return
+    FROM held FULL JOIN carried USING (date, symbol))
+SELECT *, product(1 + net_return) OVER (ORDER BY date) AS net_growth
+FROM (SELECT date, gross_return, sum(abs(new_weight - worth / (1 + gross_return))) AS traded_weight,
+             traded_weight * 0.001 AS cost, (1 + gross_return) * (1 - cost) - 1 AS net_return
+      FROM positions GROUP BY date, gross_return)"""
+
 WITH_TRADES = f"""{WITH_PAST_SELECTIONS},
 steps AS (
     SELECT date, lag(date) OVER (ORDER BY date) AS previous_date FROM holdings GROUP BY date

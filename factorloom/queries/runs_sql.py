@@ -1,6 +1,6 @@
 """What the jobs behind the ``runs`` queries must store, in DuckDB's SQL."""
 
-from factorloom.queries.factors_sql import FACTOR_LIST, FACTOR_STEPS, PANEL_STEPS, WITH_PANEL
+from factorloom.queries.factors_sql import FACTOR_LIST, FACTOR_STEPS, PANEL_STEPS, WITH_PANEL, panel_steps
 from factorloom.queries.ingest_sql import (
     BAR_STEPS,
     COLLECTION_STEPS,
@@ -11,14 +11,41 @@ from factorloom.queries.ingest_sql import (
 )
 from factorloom.queries.selection_sql import PORTFOLIO_LIST, SELECTION_STEPS, WITH_SELECTION
 
-MERGED_BAR_STEPS = f"""{BAR_STEPS}, {RESPONSE_STEPS},
+
+def merged_bar_steps(lookback_days: int) -> str:
+    return f"""{BAR_STEPS}, {RESPONSE_STEPS},
+recent_candles AS (FROM candles WHERE date BETWEEN run_date - {lookback_days} AND run_date),
 merged AS (
     FROM (SELECT *, 'stored' AS source FROM current_bars
           UNION ALL BY NAME
-          SELECT *, 'response' AS source FROM candles WHERE date BETWEEN run_date - 365 AND run_date)
+          SELECT *, 'response' AS source FROM recent_candles)
     QUALIFY row_number() OVER (
         PARTITION BY symbol, date ORDER BY fetched_at DESC, source, response_id DESC, position DESC) = 1)"""
 
+
+MERGED_BAR_STEPS = merged_bar_steps(365)
+
+_ADJUSTMENT_STEPS = """
+ratios AS (
+    SELECT response_id, fresh.close / stored.close AS ratio, median(ratio) OVER (PARTITION BY response_id) AS usual
+    FROM (FROM recent_candles QUALIFY position = max(position) OVER (PARTITION BY response_id, date)) fresh
+         JOIN current_bars stored USING (symbol, date)
+    WHERE fresh.close > 0 AND stored.close > 0),
+measured AS (
+    SELECT response_id, if(usual BETWEEN 0.98 AND 1.02, 1, usual) AS own_scale FROM ratios GROUP BY response_id, usual
+    HAVING count(*) >= 20 AND 2 * count(*) FILTER (ratio / usual BETWEEN 0.98 AND 1.02) > count(*)),
+scales AS (
+    SELECT symbol, response_id, coalesce(last_value(own_scale IGNORE NULLS) OVER in_order, 1) AS scale,
+           lead(response_id) OVER in_order IS NULL AS is_last
+    FROM statuses LEFT JOIN measured USING (response_id)
+    WINDOW in_order AS (PARTITION BY symbol ORDER BY fetched_at, response_id)),
+adjusted AS (
+    SELECT symbol, date, open * price_factor AS open, high * price_factor AS high, low * price_factor AS low,
+           close * price_factor AS close, volume / price_factor AS volume, value, source, price_factor
+    FROM (SELECT merged.*, coalesce(latest.scale, 1) / coalesce(own.scale, 1) AS price_factor
+          FROM merged LEFT JOIN scales own USING (response_id)
+               LEFT JOIN (FROM scales WHERE is_last) latest ON latest.symbol = merged.symbol))"""
+
 _MERGED_BARS = f"SELECT {LATEST_RUN} AS run_date, symbol, date, {NUMBER_LIST} FROM merged"
 
 WITH_DAILY_RUNS = f"""
@@ -57,6 +84,19 @@ bars AS ({_MERGED_BARS} WHERE {LATEST_RUN} - date BETWEEN 0 AND 365),
 {PANEL_STEPS}, {SELECTION_STEPS}
 SELECT run_date, {PORTFOLIO_LIST} FROM holdings"""
 
+LONG_HISTORY_RUN_SQL = f"""
+WITH RECURSIVE {MASTER_STEPS}, {merged_bar_steps(400)}, {_ADJUSTMENT_STEPS},
+bars AS (
+    SELECT {LATEST_RUN} AS run_date, symbol, date, {NUMBER_LIST} FROM adjusted
+    WHERE {LATEST_RUN} - date BETWEEN 0 AND 400),
+{panel_steps("(FROM long_histories QUALIFY count(*) OVER (PARTITION BY symbol) >= 252)")}, {SELECTION_STEPS}
+SELECT run_date, {PORTFOLIO_LIST} FROM holdings"""
+
+SPLIT_ADJUSTED_HISTORY_SQL = f"""
+WITH {MERGED_BAR_STEPS}, {_ADJUSTMENT_STEPS}
+SELECT * EXCLUDE (filled), filled / nullif(lag(filled) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS ret_1d
+FROM (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date) AS filled FROM adjusted)"""
+
 BAR_STORE_UPSERT_SQL = f"WITH {MERGED_BAR_STEPS} SELECT symbol, date, {NUMBER_LIST}, source FROM merged"
 
 FACTOR_STORE_REFRESH_SQL = f"""

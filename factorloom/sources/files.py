@@ -32,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -73,7 +76,8 @@ class Location:
         return Location(self.spark, f"{folder}{separator}_{name}.{uuid.uuid4().hex}.draft")
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file in one step, taking the place of any earlier one."""
+        """Rename this file or folder in one step. A file takes the place of any earlier one."""
+        target._file_system.mkdirs(target._hadoop_path.getParent())
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

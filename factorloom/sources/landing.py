@@ -1,7 +1,9 @@
 """The folder in which listings, index lists, broker answers and raw bars land."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -49,8 +51,12 @@ RESPONSE_SCHEMA = StructType(
     ]
 )
 
+RESPONSE_TABLE, RAW_BAR_TABLE = "candle_responses", "daily_bars"
 INDEX_TABLES = {"is_kospi200": "kospi200_members", "is_kosdaq150": "kosdaq150_members"}
 
+# The run date of a folder in which no listing has landed.
+NO_RUN = date(1970, 1, 1)
+
 # Spark's error conditions for files that are there but aren't usable Parquet.
 _UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
@@ -59,22 +65,46 @@ class Landing:
     """Reads ``<folder>/<table>.parquet``, each a single file or a folder of them.
 
     Listings may instead be the vendor's CSV files, under ``<folder>/listings/run_date=yyyyMMdd/``.
-    Every reader returns all run dates, or only the one that is given.
+    Every reader returns all run dates, or only the one that is given, with the columns of its own files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[tuple[str, date | None], DataFrame] = {}
 
     def listings(self, run_date: date | None = None) -> DataFrame:
         return self._read("listings", LISTING_SCHEMA, run_date)
 
     def responses(self, run_date: date | None = None) -> DataFrame:
-        return self._read("candle_responses", RESPONSE_SCHEMA, run_date)
+        return self._read(RESPONSE_TABLE, RESPONSE_SCHEMA, run_date)
 
     def raw_bars(self) -> DataFrame:
-        return self._read("daily_bars", RAW_BAR_SCHEMA)
+        return self._read(RAW_BAR_TABLE, RAW_BAR_SCHEMA)
+
+    def has(self, table: str) -> bool:
+        return (self.folder / f"{table}.parquet").exists()
+
+    def file_stamps(self, table: str) -> dict[str, str]:
+        """Each of a table's files, with a short text that changes when it is rewritten. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(self._place(table).path)
+        return dict(listing.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+
+    def read_files(self, table: str, declared: StructType, files: Sequence[str] = ()) -> DataFrame:
+        """Read some of a table's files, or all, with the declared columns that any of those has.
+
+        Absent columns stay absent, because later stages tell an absent column from an empty one. A
+        text column that landed already typed keeps its type.
+        """
+        place = self._place(table)
+        options = {"basePath": place.path} if place.is_folder() else {}
+        paths = files or [place.path]
+        merged = self.spark.read.options(**options, mergeSchema=True).parquet(*paths).schema
+        landed, schema = {field.name.lower(): field for field in merged}, StructType()
+        for field in declared:
+            if found := landed.get(field.name):
+                schema.add(found.name, found.dataType if field.dataType == StringType() else field.dataType)
+        return self.spark.read.options(**options).schema(schema).parquet(*paths).toDF(*map(str.lower, schema.names))
 
     def index_lists(self, run_date: date | None = None, verify: bool = False) -> dict[str, DataFrame]:
         """The usable index lists as ``(run_date, code)``, under the name of the flag that each sets.
@@ -96,8 +126,8 @@ class Landing:
         return lists
 
     def latest_run_date(self) -> date:
-        """The date of the newest landed listing, or today if there is none yet."""
-        return self.listings().agg(F.max("run_date")).first()[0] or date.today()
+        """The date of the newest landed listing, or ``NO_RUN`` if there is none yet."""
+        return self.listings().agg(F.max("run_date")).first()[0] or NO_RUN
 
     def _index_list(self, table: str, run_date: date | None) -> DataFrame:
         members = self._read(table, INDEX_LIST_SCHEMA, run_date)
@@ -108,29 +138,27 @@ class Landing:
 
     def _read(self, table: str, declared: StructType, run_date: date | None = None) -> DataFrame:
         """A table's rows for one run date or for all. A table without run dates serves any run."""
-        if table not in self._tables:
-            self._tables[table] = self._open(table, declared)
-        rows = self._tables[table]
+        if (table, run_date) not in self._tables:
+            self._tables[table, run_date] = self._open(table, declared, run_date)
+        rows = self._tables[table, run_date]
         if run_date is None:
             return rows
         if "run_date" not in rows.columns:
             return rows.withColumn("run_date", F.lit(run_date))
         return rows.where(f"run_date = {day_literal(run_date)}")
 
-    def _open(self, table: str, declared: StructType) -> DataFrame:
-        """Read the declared columns that the table has.
-
-        Absent columns stay absent, because later stages tell an absent column from an empty one. A
-        text column that landed already typed keeps its type.
-        """
+    def _open(self, table: str, declared: StructType, run_date: date | None) -> DataFrame:
+        """The files that hold a run date's rows, or all files if there are none such."""
+        if table == "listings" and not self.has(table) and (self.folder / table).exists():
+            return select_available(read_listing_csv(self.folder / table, run_date), declared.names)
+        place, files = self._place(table), []
+        if run_date is not None and place.is_folder():
+            run = self.spark.read.schema(StructType([_RUN_DATE])).parquet(place.path).where(F.col("run_date") == run_date)
+            files = [unquote(row.file_path) for row in run.select("_metadata.file_path").distinct().collect()]
+        return self.read_files(table, declared, files)
+
+    def _place(self, table: str) -> Location:
         place = self.folder / f"{table}.parquet"
         if not place.exists():
-            if table == "listings" and (self.folder / table).exists():
-                return select_available(read_listing_csv(self.folder / table), declared.names)
             raise FileNotFoundError(f"The input table {table} is missing: {place.path}")
-        landed = {field.name.lower(): field for field in self.spark.read.parquet(place.path).schema}
-        schema = StructType()
-        for field in declared:
-            if found := landed.get(field.name):
-                schema.add(found.name, found.dataType if field.dataType == StringType() else field.dataType)
-        return self.spark.read.schema(schema).parquet(place.path).toDF(*map(str.lower, schema.names))
+        return place

@@ -2,6 +2,7 @@
 
 import csv
 from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -15,14 +16,17 @@ from factorloom.sources.files import Location
 _LONGEST_HEADER = 65_536
 
 
-def read_listing_csv(root: Location) -> DataFrame:
-    """Read every landed file, with headers in lower case and all cells as text, exactly as written.
+def read_listing_csv(root: Location, run_date: date | None = None) -> DataFrame:
+    """Read the landed files, with headers in lower case and all cells as text, exactly as written.
+
+    If ``run_date`` has files, only those are read, and so only their columns.
 
     The vendor adds and drops columns between runs, so run dates are grouped by header and each
     group is read in one scan. A file that disagrees with its run date's header is an error.
     """
     folders_by_header = defaultdict(list)
-    for name in root.names("run_date=*"):
+    own_folder = root.names(f"run_date={run_date:%Y%m%d}") if run_date else []
+    for name in own_folder or root.names("run_date=*"):
         if files := (root / name).names("*.csv"):
             header = (root / name / files[0]).read_head(_LONGEST_HEADER).partition(b"\n")[0]
             folders_by_header[header.decode()].append((root / name).path)

@@ -1,5 +1,7 @@
 """How Parquet tables are written."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
@@ -13,11 +15,12 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.options(**plain)
 
 
-def partitioned_writer(df: DataFrame, column: str, gather: bool = True) -> DataFrameWriter:
-    """A writer that files rows in a folder per value of ``column``.
+def partitioned_writer(df: DataFrame, column: str, gather: bool = True, order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that files rows in a folder per value of ``column``, each file sorted by ``order``.
 
     With ``gather``, a shuffle brings each value's rows into few files, which pays if every task holds many
     values. That takes adaptive execution, which splits a value that is too large for one task.
     """
     adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return parquet_writer(df.hint("rebalance", column) if gather and adaptive else df).partitionBy(column)
+    rows = df.hint("rebalance", column) if gather and adaptive else df
+    return parquet_writer(rows.sortWithinPartitions(column, *order)).partitionBy(column)

@@ -1,6 +1,7 @@
 """The incremental bar history, and per-symbol tables that follow it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from factorloom.operators.bars import VERSION_COLUMNS, clean_bars
 from factorloom.schema import BAR_COLUMNS, BAR_KEY, BAR_NUMBERS
 from factorloom.scratch import pin
 from factorloom.sources.files import Location
-from factorloom.stores.versioned import KeyedTable, VersionedTable
+from factorloom.stores.versioned import KeyedTable, Partitions
 
 BY_MONTH = month_number("date")
+_MOST_LISTED_SYMBOLS = 1000
 
 
 class BarHistory(KeyedTable):
@@ -49,31 +51,54 @@ class BarHistory(KeyedTable):
         unchanged = f"max({bar}).numbers <=> max(if(revision <= {revision}, {bar}, NULL)).numbers AS unchanged"
         return versions.groupBy(*BAR_KEY).agg(F.expr(unchanged)).where("NOT unchanged").select("symbol").distinct()
 
+    def read_symbols(self, symbols: DataFrame) -> DataFrame:
+        """The whole histories of some symbols. Files are in symbol order, so a short list skips most of them."""
+        listed = [row.symbol for row in symbols.take(_MOST_LISTED_SYMBOLS + 1)]
+        if len(listed) <= _MOST_LISTED_SYMBOLS:
+            return self.read().where(F.col("symbol").isin(listed))
+        return self.read().join(symbols, "symbol", "left_semi")
 
-class PerSymbolTable(VersionedTable):
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
+        # Each of the few folders holds one bar per day, so no symbol is hot, and factors can reuse this shuffle.
+        return super()._latest_versions(rows.repartition("symbol"))
+
+
+def trailing_months(end: date, days: int) -> set[str]:
+    """The partitions of a table ``BY_MONTH`` that hold the ``days`` before ``end``, and that day itself."""
+    return {f"part={end - timedelta(back):%Y%m}" for back in range(days + 1)}
+
+
+class PerSymbolTable(KeyedTable):
     """A table in which each symbol's rows are computed from that symbol's bars alone, such as its factors.
 
     Args:
-        compute: turns the whole histories of some symbols into their rows.
-        buckets: into how many partitions the symbols of a new table are hashed.
+        compute: turns the whole histories of some symbols into their rows. More bars never take a row away.
+        keys: the columns that identify such a row.
+        buckets: into how many partitions, each compacted on its own, the symbols of a new table are hashed.
     """
 
-    def __init__(self, root: Location, compute: Callable[[DataFrame], DataFrame], buckets: int = 8):
+    def __init__(
+        self,
+        root: Location,
+        compute: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = ("symbol",),
+        buckets: int = 8,
+    ):
         # This is the hash that shuffles use, so a task that has computed some symbols holds few buckets.
-        super().__init__(root, f"pmod(hash(symbol), {buckets})", gather=False)
+        super().__init__(root, f"pmod(hash(symbol), {buckets})", keys, gather=False)
         self.compute = compute
 
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        return super().read(partitions).drop("revision")
+
     def refresh(self, history: BarHistory) -> None:
-        """Catch up with the history, recomputing only the symbols whose bars changed.
+        """Catch up with the history, recomputing and writing only the symbols whose bars changed.
 
         The revision that the table reflects is committed with its rows, so a repeated refresh does
         nothing and a missed one is made up for by the next.
         """
         if not self.exists:
-            self.commit(self.compute(history.read()), revision=history.revision)
-        elif self.notes["revision"] != history.revision:
-            changed = pin(history.symbols_changed_since(self.notes["revision"]))
-            buckets = self.partitions_of(changed)
-            kept = self.read(buckets).join(changed, "symbol", "left_anti")
-            recomputed = self.compute(history.read().join(changed, "symbol", "left_semi"))
-            self.commit(kept.unionByName(recomputed), buckets, revision=history.revision)
+            self.upsert(self.compute(history.read()), follows=history.revision)
+        elif self.notes["follows"] != history.revision:
+            changed = pin(history.symbols_changed_since(self.notes["follows"]))
+            self.upsert(self.compute(history.read_symbols(changed)), follows=history.revision)

@@ -1,21 +1,23 @@
 """One Parquet snapshot per run date."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from factorloom.functions.dates import day_stamp
-from factorloom.functions.text import parse_day
 from factorloom.operators.calendar import distinct_days
 from factorloom.operators.columns import with_sql
 from factorloom.session import run_together
-from factorloom.sources.files import Location
+from factorloom.sources.files import Location, TemporaryFolder
 from factorloom.sources.parquet import parquet_writer, partitioned_writer
 
 _FOLDER_FORMAT = "run_date=%Y%m%d"
 _MARKER = "_COMPLETE"
+_SUPERSEDED = "_superseded"
 
 
 class MissingSnapshotError(FileNotFoundError):
@@ -25,8 +27,9 @@ class MissingSnapshotError(FileNotFoundError):
 class SnapshotStore:
     """Snapshots filed under ``run_date=yyyyMMdd``. A rerun replaces its own date and nothing else.
 
-    A snapshot counts only while its marker file holds its schema. The marker is emptied before a
-    rewrite and filled after it, so half-written data is never read.
+    A snapshot is written under a hidden name, given a marker file with its schema, and only then renamed into
+    place, so a failed rewrite leaves the earlier one readable. That one moves to ``_superseded``, from where a
+    retention policy may remove it.
     """
 
     def __init__(self, root: Location):
@@ -40,29 +43,42 @@ class SnapshotStore:
 
     def run_dates(self) -> list[date]:
         """The dates of all complete snapshots, in order."""
-        filed = (datetime.strptime(name, _FOLDER_FORMAT).date() for name in self.root.names("run_date=*"))
+        names = {*self.root.names("run_date=*"), *(self.root / _SUPERSEDED).names("run_date=*")}
+        filed = (datetime.strptime(name, _FOLDER_FORMAT).date() for name in sorted(names))
         return [run_date for run_date in filed if self.has(run_date)]
 
-    def write(self, rows: DataFrame, run_date: date) -> DataFrame:
-        """Store the run date's snapshot, even an empty one, and return it as read back."""
-        rows, folder = rows.drop("run_date"), self.folder(run_date)
-        self._withdraw(run_date)
-        parquet_writer(rows).mode("overwrite").parquet(folder.path)
-        self._publish(run_date, rows.schema)
-        return self.root.spark.read.schema(rows.schema).parquet(folder.path)
+    def summary(self, run_date: date) -> dict | None:
+        """What the snapshot's writer recorded about it, if anything."""
+        return self._marker(run_date).get("summary")
+
+    def write(self, rows: DataFrame, run_date: date, summarize: Callable[[DataFrame], dict] | None = None) -> DataFrame:
+        """Store the run date's snapshot, even an empty one, and return it as read back.
+
+        ``summarize`` is applied to the stored rows, and its result is kept with them.
+        """
+        rows = rows.drop("run_date")
+        with self._draft() as draft:
+            parquet_writer(rows).mode("append").parquet(draft.path)
+            summary = summarize and summarize(self.root.spark.read.schema(rows.schema).parquet(draft.path))
+            self._install(draft, run_date, rows.schema.jsonValue() | {"summary": summary})
+        return self.root.spark.read.schema(rows.schema).parquet(self.folder(run_date).path)
 
     def write_many(self, rows: DataFrame) -> list[date]:
         """Store a snapshot for every value of the ``run_date`` column in one job, and return those dates."""
-        spark, run_dates = self.root.spark, distinct_days(rows, "run_date")
-        if self.root.exists():
-            run_together(spark, {day: partial(self._withdraw, day) for day in run_dates})
+        run_dates, marker = distinct_days(rows, "run_date"), rows.drop("run_date").schema.jsonValue()
         filed = with_sql(rows, {"run_date": day_stamp("run_date")})
-        writer = partitioned_writer(filed, "run_date").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root.path)
-        schema = rows.drop("run_date").schema
-        run_together(spark, {day: partial(self._publish, day, schema) for day in run_dates})
+        with self._draft() as draft:
+            partitioned_writer(filed, "run_date").mode("append").parquet(draft.path)
+            parts = {day: draft / day.strftime(_FOLDER_FORMAT) for day in run_dates}
+            run_together(self.root.spark, {day: partial(self._install, parts[day], day, marker) for day in run_dates})
         return run_dates
 
+    def withdraw(self, run_date: date) -> None:
+        """Leave the run date without a snapshot."""
+        if self.has(run_date):
+            with self._draft() as draft:
+                self._install(draft, run_date, {})
+
     def read(self, run_date: date, schema: StructType | None = None, optional: bool = False) -> DataFrame | None:
         """Read one date's files, with the given schema or else the one they were written with.
 
@@ -70,7 +86,7 @@ class SnapshotStore:
         """
         stored = self._stored_schema(run_date)
         if stored is not None:
-            return self.root.spark.read.schema(schema or stored).parquet(self.folder(run_date).path)
+            return self.root.spark.read.schema(schema or stored).parquet(self._current(run_date).path)
         if optional:
             return None
         raise MissingSnapshotError(f"No complete snapshot for {run_date} in {self.root.path}")
@@ -83,23 +99,43 @@ class SnapshotStore:
         """All complete snapshots, with ``run_date`` first. A column that a snapshot lacks is NULL there."""
         run_dates = self._some_run_dates()
         fields = {field.name: field for run_date in run_dates for field in self._stored_schema(run_date)}
-        reader = self.root.spark.read.schema(StructType([*fields.values(), StructField("run_date", StringType())]))
-        rows = reader.option("basePath", self.root.path).parquet(*(self.folder(day).path for day in run_dates))
-        return rows.selectExpr(f"{parse_day('run_date')} AS run_date", *fields)
+        reader = self.root.spark.read.schema(StructType(list(fields.values())))
+        stamp = r"regexp_extract(_metadata.file_path, r'.*/run_date=(\d+)/')"
+        rows = reader.parquet(*(self._current(run_date).path for run_date in run_dates))
+        return rows.selectExpr(f"to_date({stamp}, 'yyyyMMdd') AS run_date", *fields)
 
     def _some_run_dates(self) -> list[date]:
         if run_dates := self.run_dates():
             return run_dates
         raise MissingSnapshotError(f"No complete snapshot in {self.root.path}")
 
-    def _stored_schema(self, run_date: date) -> StructType | None:
-        content = (self.folder(run_date) / _MARKER).read_json()
-        return StructType.fromJson(content) if content else None
-
-    def _withdraw(self, run_date: date) -> None:
-        marker = self.folder(run_date) / _MARKER
-        if marker.exists():
-            marker.write_json({})
+    def _marker(self, run_date: date) -> dict:
+        return (self._current(run_date) / _MARKER).read_json() or {}
 
-    def _publish(self, run_date: date, schema: StructType) -> None:
-        (self.folder(run_date) / _MARKER).write_json(schema.jsonValue())
+    def _stored_schema(self, run_date: date) -> StructType | None:
+        return StructType.fromJson(marker) if (marker := self._marker(run_date)) else None
+
+    def _superseded(self, run_date: date) -> Location:
+        return self.root / _SUPERSEDED / run_date.strftime(_FOLDER_FORMAT)
+
+    def _current(self, run_date: date) -> Location:
+        """The run date's folder, or the one just moved aside if its successor never took its place."""
+        folder = self.folder(run_date)
+        if not folder.exists() and (earlier := self._superseded(run_date).names()):
+            return self._superseded(run_date) / earlier[-1]
+        return folder
+
+    @contextmanager
+    def _draft(self) -> Iterator[Location]:
+        draft = TemporaryFolder((self.root / "snapshot").draft())
+        try:
+            yield draft
+        finally:
+            draft.discard()
+
+    def _install(self, draft: Location, run_date: date, marker: dict) -> None:
+        (draft / _MARKER).write_json(marker)
+        folder, superseded = self.folder(run_date), self._superseded(run_date)
+        if folder.exists():
+            folder.move_to(superseded / f"{int(max(superseded.names(), default=0)) + 1:06d}")
+        draft.move_to(folder)

@@ -35,11 +35,12 @@ class VersionedTable:
         root: the table's folder.
         partition: a whole-number SQL expression that divides the table. An existing table keeps its own.
         gather: whether to shuffle rows by partition before writing, which isn't worth it for a few partitions.
+        order: columns by which a partition's files are sorted, so that filters on them can skip most pages.
     """
 
-    def __init__(self, root: Location, partition: str | None = None, gather: bool = True):
+    def __init__(self, root: Location, partition: str | None = None, gather: bool = True, order: Sequence[str] = ()):
         self.root = root
-        self.gather = gather
+        self.gather, self.order = gather, order
         records = (root / "versions").names("*.json")
         self._version = int(records[-1].removesuffix(".json")) if records else 0
         newest_first = ((root / "versions" / name).read_json() for name in reversed(records))
@@ -78,6 +79,10 @@ class VersionedTable:
             rows = join_on(rows, self.read(partitions).select(*keys).distinct(), keys, "left_anti")
         self.append(rows)
 
+    def note(self, **notes: Any) -> None:
+        """Record notes without changing any rows."""
+        self._record({"notes": self.notes | notes})
+
     def compact(self, fully: bool = False, **notes: Any) -> None:
         """Fold folders together where appends have piled up, or ``fully`` everywhere. Readers notice no change.
 
@@ -126,16 +131,20 @@ class VersionedTable:
             if (kept := [path for path in paths if path not in dropped.get(name, ())])
         }
         folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
-        state = self._state | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes}
+        self._record({"schema": rows.schema.jsonValue(), "folders": folders, "notes": self.notes | notes})
+        return list(written)
+
+    def _record(self, changes: dict[str, Any]) -> None:
+        state = self._state | changes
         (self.root / "versions" / f"{self._version + 1:010d}.json").write_json(state, overwrite=False)
         self._version, self._state = self._version + 1, state
-        return list(written)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         update = f"data/{uuid.uuid4().hex}"
         place = self.root / update
         if partition := self._state["partition"]:
-            partitioned_writer(rows.selectExpr("*", f"{partition} AS part"), "part", self.gather).parquet(place.path)
+            filed = rows.selectExpr("*", f"{partition} AS part")
+            partitioned_writer(filed, "part", self.gather, self.order).parquet(place.path)
         else:
             parquet_writer(rows).parquet((place / "part=0").path)
         return {name: f"{update}/{name}" for name in place.names("part=*")}
@@ -149,13 +158,15 @@ class KeyedTable(VersionedTable):
     each key's current row, and compaction drops the others in due course.
 
     Args:
-        keys: the columns that identify a row. Rows that share the first must fit into one task.
+        keys: the columns that identify a row.
         version: columns in which the greatest row of a key is current. On a tie it is the one from the
             later upsert; upserts are numbered in the column ``revision``.
     """
 
-    def __init__(self, root: Location, partition: str, keys: Sequence[str], version: Sequence[str] = ()):
-        super().__init__(root, partition)
+    def __init__(
+        self, root: Location, partition: str, keys: Sequence[str], version: Sequence[str] = (), gather: bool = True
+    ):
+        super().__init__(root, partition, gather, order=keys)
         self.keys, self.version = keys, (*version, "revision")
 
     @property
@@ -182,5 +193,7 @@ class KeyedTable(VersionedTable):
         rows = self._stored_rows(folders)
         if all(len(partition) == 1 for partition in folders.values()):
             return rows
-        # Shuffling by the first key alone lets later windows over that key do without a shuffle.
-        return first_per_key(rows.repartition(self.keys[0]), self.keys, [F.desc(name) for name in self.version])
+        return self._latest_versions(rows)
+
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc(name) for name in self.version])

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from factorloom.operators.factors import add_factors
+from factorloom.schema import BAR_KEY
 from factorloom.sources.files import Location
-from factorloom.stores.bar_history import BarHistory, PerSymbolTable
+from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerSymbolTable
 from factorloom.stores.snapshots import SnapshotStore
 from factorloom.stores.symbol_registry import SymbolRegistry
+from factorloom.stores.versioned import VersionedTable
 
 
 class Warehouse:
@@ -25,6 +27,14 @@ class Warehouse:
     def selections(self, size: int) -> SnapshotStore:
         return SnapshotStore(self.root / "selection" / f"top{size}")
 
+    def published_sizes(self, run_date: date) -> list[int]:
+        """The sizes of the portfolios that are stored for a run date."""
+        sizes = (int(name.removeprefix("top")) for name in (self.root / "selection").names("top*"))
+        return [size for size in sizes if self.selections(size).has(run_date)]
+
+    def category_counts(self, size: int) -> SnapshotStore:
+        return SnapshotStore(self.root / "category_counts" / f"top{size}")
+
     def portfolio_csv(self, run_date: date, size: int) -> Location:
         return self._export(run_date, size, ".csv")
 
@@ -43,8 +53,11 @@ class Warehouse:
     def bar_history(self) -> BarHistory:
         return BarHistory(self.root / "bar_history")
 
+    def adjusted_history(self) -> VersionedTable:
+        return VersionedTable(self.root / "adjusted_history", BY_MONTH, order=BAR_KEY)
+
     def factor_store(self) -> PerSymbolTable:
-        return PerSymbolTable(self.root / "factor_store", add_factors)
+        return PerSymbolTable(self.root / "factor_store", add_factors, BAR_KEY)
 
     def symbol_registry(self) -> SymbolRegistry:
         return SymbolRegistry(self.root / "symbol_registry")

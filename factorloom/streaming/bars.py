@@ -1,25 +1,27 @@
 """Jobs on the stream of raw bars: polls of the running candle, final bars and late corrections."""
 
+import zlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from factorloom.functions.dates import month_number, seconds_into, utc_day
-from factorloom.operators.columns import coerce_day, coerce_numbers
-from factorloom.operators.enrich import sector_activity
-from factorloom.operators.factors import latest_factors
-from factorloom.plans.features import feature_panel
+from factorloom.functions.dates import seconds_into
+from factorloom.operators.columns import coerce_day, coerce_numbers, select_available
+from factorloom.operators.enrich import sector_activity, with_master
+from factorloom.operators.factors import add_factors, latest_factors
+from factorloom.plans.features import clip_panel
 from factorloom.plans.portfolio import latest_market, select_portfolio, selection_inputs
+from factorloom.schema import BAR_KEY
 from factorloom.scratch import scratch_scope
 from factorloom.settings import DEFAULT_FEATURES, DEFAULT_SELECTION, FeatureSettings, SelectionSettings
 from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerSymbolTable
-from factorloom.stores.versioned import KeyedTable, VersionedTable
+from factorloom.stores.versioned import VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
 # The trading session runs from 00:00 to 06:30 UTC.
 SESSION_SECONDS = 6 * 3600 + 30 * 60
 LIVE_FACTORS = ("ret_60d", "ema_120", "momentum", "volatility_20d", "volatility_60d", "value_traded")
+_POLL = "struct(fetched, bar_id, close, volume)"
 
 
 class BarUpsert(StreamingJob):
@@ -78,8 +80,8 @@ class SectorActivity(BarUpsert):
 class SelectionRefresh(BarUpsert):
     """Republishes the whole portfolio after every batch.
 
-    Any bar can move the pooled clipping bounds and with them every score, so the selection is made
-    from all bars received so far.
+    Any bar can move the pooled clipping bounds and with them every score, so bounds and selection are
+    made afresh. The unclipped factors are kept, and recomputed only for the symbols whose bars changed.
     """
 
     def __init__(
@@ -93,11 +95,19 @@ class SelectionRefresh(BarUpsert):
         super().__init__(spark, folder)
         self.master, self.features, self.selection = master, features, selection
         self.portfolio = VersionedTable(self.root / "portfolio")
+        # Other settings need other factors, and so get a table of their own.
+        variant = zlib.crc32(repr((features, selection.recipe.columns)).encode())
+        self.factors = PerSymbolTable(self.root / f"factors-{variant:08x}", self._factors, BAR_KEY)
+
+    def _factors(self, bars: DataFrame) -> DataFrame:
+        return select_available(add_factors(bars, self.features), [*selection_inputs(self.selection), "value"])
 
     def publish(self, batch: DataFrame) -> None:
         self.history.merge(batch)
+        self.factors.refresh(self.history)
         with scratch_scope():
-            panel = feature_panel(self.history.read(), self.master, self.features, selection_inputs(self.selection))
+            unclipped = with_master(self.factors.read(), self.master)
+            panel = clip_panel(unclipped, self.features, selection_inputs(self.selection))
             holdings = select_portfolio(*latest_market(panel), self.selection)
             self.portfolio.commit(holdings.select("date", "symbol", "sector_key", "score", "rank", "weight"))
 
@@ -111,32 +121,18 @@ class MinuteBars(WindowedJob):
     A poll is a row with a readable close that was fetched during the session of its own date.
     """
 
-    @cached_property
-    def minutes(self) -> KeyedTable:
-        return KeyedTable(self.root / "minutes", month_number(utc_day("minute_start")), ["symbol", "minute_start"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = coerce_day(stream.select("bar_id", "symbol", "date", "fetched_at", "close", "volume"))
+    keys = ("symbol", "minute_start")
+    window_column, window_seconds = "minute_start", 60
+    aggregates = {
+        "open": f"min({_POLL}).close",
+        "high": "max(close)",
+        "low": "min(close)",
+        "close": f"max({_POLL}).close",
+        "day_volume": f"max({_POLL}).volume",
+        "n_polls": "count(*)",
+    }
+
+    def events_of(self, batch: DataFrame) -> DataFrame:
+        rows = coerce_day(batch.select("bar_id", "symbol", "date", "fetched_at", "close", "volume"))
         in_session = rows.where(f"{seconds_into('date', 'fetched_at')} BETWEEN 0 AND {SESSION_SECONDS - 1}")
-        polls = coerce_numbers(in_session, ["close", "volume"]).where("close IS NOT NULL")
-        in_order = "struct(unix_micros(fetched_at) AS fetched, bar_id, close, volume)"
-        aggregates = {
-            "open": f"min({in_order}).close",
-            "high": "max(close)",
-            "low": "min(close)",
-            "close": f"max({in_order}).close",
-            "day_volume": f"max({in_order}).volume",
-            "n_polls": "count(*)",
-        }
-        return (
-            self.once_each(polls, "bar_id")
-            .groupBy("symbol", F.window("fetched_at", "1 minute"))
-            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-            .selectExpr("symbol", "window.start AS minute_start", *aggregates)
-        )
-
-    def publish(self, batch: DataFrame) -> None:
-        self.minutes.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.minutes.read().drop("revision")
+        return coerce_numbers(in_session, ["close", "volume"]).where("close IS NOT NULL").drop("date")

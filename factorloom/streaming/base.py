@@ -2,17 +2,18 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from factorloom.scratch import new_folder, small_table
-from factorloom.session import configured
+from factorloom.functions.dates import month_number, utc_day
+from factorloom.operators.columns import with_sql
+from factorloom.scratch import new_folder, pin, small_table
 from factorloom.sources.files import Location
+from factorloom.stores.versioned import KeyedTable, VersionedTable
 
 MAX_FILES_PER_BATCH = 1000
 _FILES_PER_REPLAYED_BATCH = 4
@@ -38,21 +39,6 @@ def replay(archive: DataFrame, batches: int = 3) -> DataFrame:
     return read_feed(spark, folder, archive.schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
-def thin_out_copies(rows: DataFrame, identity: str) -> DataFrame:
-    """Drop copies that lie close together, without a shuffle.
-
-    On a stream, ``dropDuplicates`` shuffles every row as it comes. Thinning first keeps a row that is
-    redelivered millions of times from flooding one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[identity], return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(first_of_each, rows.schema)
-
-
 class StreamingJob(ABC):
     """Keeps tables in ``folder`` current from a stream, and its checkpoint beside them.
 
@@ -63,13 +49,9 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.root = Location(spark, folder)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark carries out as a streaming plan."""
-        return stream
-
     @abstractmethod
     def publish(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch of the prepared stream."""
+        """Bring the stored tables up to date with one batch of the stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -77,7 +59,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or by default until all that has landed is done."""
-        writer = self.prepare(stream).writeStream.outputMode("update")
+        writer = stream.writeStream
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", (self.root / "checkpoint").path)
         return writer.foreachBatch(lambda batch, _: self.publish(self._in_own_session(batch))).start()
@@ -93,30 +75,39 @@ class StreamingJob(ABC):
 
 
 class WindowedJob(StreamingJob, ABC):
-    """A job that aggregates by fetch time in Spark's state store.
-
-    Args:
-        lateness: by default a row counts however late it comes, so state is kept for good. A limit such
-            as ``"7 days"`` bounds the state, at the price of ignoring rows that are later than that.
-        state_partitions: over how many tasks the state is spread, which Spark fixes at the first start.
-            Each commits files in every batch, so about one per core is best. The default is the
-            session's number of shuffle partitions.
+    """A job that keeps one row of aggregates for each window of fetch time, however late its events come.
+
+    The events are stored by month, and the windows that a batch touches are aggregated afresh from them. So
+    executors keep nothing between batches, and a redelivered event or batch changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lateness: str | None = None, state_partitions: int | None = None
-    ):
+    # The columns that identify a result row, of which ``window_column`` holds the start of its window.
+    keys: tuple[str, ...]
+    window_column: str
+    window_seconds: int
+    # SQL over the events, in which ``fetched`` is the fetch time in microseconds.
+    aggregates: Mapping[str, str]
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lateness = lateness
-        self.state_partitions = state_partitions
+        by_month = month_number(utc_day(self.window_column))
+        self.events = VersionedTable(self.root / "events", by_month, order=["fetched"])
+        self.windows = KeyedTable(self.root / "windows", by_month, self.keys)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with configured(stream.sparkSession, settings):
-            return super().start(stream, every)
-
-    def once_each(self, stream: DataFrame, identity: str) -> DataFrame:
-        """Drop redelivered rows. Copies share their fetch time, which lets a watermark expire the state."""
-        thinned = thin_out_copies(stream, identity)
-        watched = thinned.withWatermark("fetched_at", self.lateness) if self.lateness else thinned
-        return watched.dropDuplicates([identity, "fetched_at"])
+    @abstractmethod
+    def events_of(self, batch: DataFrame) -> DataFrame:
+        """The rows that count, with an id, ``fetched_at`` and only what else the aggregates need."""
+
+    def publish(self, batch: DataFrame) -> None:
+        length = self.window_seconds * 10**6
+        events = self.events_of(batch).selectExpr("* EXCEPT (fetched_at)", "unix_micros(fetched_at) AS fetched")
+        events = with_sql(events, {self.window_column: f"timestamp_micros(fetched - pmod(fetched, {length}))"})
+        events = pin(events.distinct())
+        first, last = events.selectExpr("nvl(min(fetched), 0)", "nvl(max(fetched), 0)").first()
+        nearby = self.events.read(self.events.append(events)).where(F.col("fetched").between(first - length, last + length))
+        touched = nearby.join(events.select(*self.keys).distinct(), list(self.keys), "left_semi").distinct()
+        totals = (F.expr(f"{sql} AS {name}") for name, sql in self.aggregates.items())
+        self.windows.upsert(touched.groupBy(*self.keys).agg(*totals))
+
+    def result(self) -> DataFrame:
+        return self.windows.read().drop("revision")

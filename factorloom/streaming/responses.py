@@ -3,13 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorloom.functions.dates import month_number, utc_day
 from factorloom.operators.candles import classify_responses, decode_candles, distinct_responses
 from factorloom.operators.columns import with_sql
 from factorloom.scratch import materialize, scratch_scope
-from factorloom.stores.versioned import KeyedTable, VersionedTable
+from factorloom.stores.versioned import VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
 _BY_RUN = "unix_date(run_date)"
@@ -46,21 +44,9 @@ class CandleIngest(StreamingJob):
 class CollectionMonitor(WindowedJob):
     """Counts answers and their candles by status, in ten-minute windows of fetch time."""
 
-    @cached_property
-    def counts(self) -> KeyedTable:
-        return KeyedTable(self.root / "counts", month_number(utc_day("window_start")), ["window_start", "status"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        outcomes = classify_responses(stream).select("response_id", "fetched_at", "status", "n_candles")
-        return (
-            self.once_each(outcomes, "response_id")
-            .groupBy(F.window("fetched_at", "10 minutes"), "status")
-            .agg(F.expr("count(*) AS n_responses"), F.expr("sum(n_candles) AS n_candles"))
-            .selectExpr("window.start AS window_start", "status", "n_responses", "n_candles")
-        )
+    keys = ("window_start", "status")
+    window_column, window_seconds = "window_start", 600
+    aggregates = {"n_responses": "count(*)", "n_candles": "sum(n_candles)"}
 
-    def publish(self, batch: DataFrame) -> None:
-        self.counts.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read().drop("revision")
+    def events_of(self, batch: DataFrame) -> DataFrame:
+        return classify_responses(batch).select("response_id", "fetched_at", "status", "n_candles")

@@ -26,6 +26,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample landing folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01, sf0.1 and odd", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

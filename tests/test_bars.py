@@ -56,8 +56,10 @@ def test_a_split_shows_as_a_restated_history(spark):
     def bars(price_of):
         return clean_bars(raw(spark, *(raw_bar(0, s, day(n), price_of(s, n)) for s in "AB" for n in range(30))))
 
-    revisions = quality.bar_revisions(bars(lambda s, n: 20 if s == "A" or n < 3 else 100), bars(lambda s, n: 100))
-    assert [tuple(row) for row in quality.restated_histories(revisions).collect()] == [("A", 30, day(0), day(29), 0.2)]
+    stored = bars(lambda s, n: 1000)
+    restated = quality.restated_histories(bars(lambda s, n: 200 if s == "A" or n < 3 else 1000), stored)
+    assert [tuple(row) for row in restated.collect()] == [("A", 30, day(0), day(29), 0.2)]
+    assert quality.restated_histories(bars(lambda s, n: 1001 if n < 25 else 1000), stored).isEmpty()
 
 
 def test_the_master_as_of_a_day_is_taken_whole(spark):

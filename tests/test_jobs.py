@@ -2,21 +2,25 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from factorloom import cli
-from factorloom.jobs import daily
+from factorloom.jobs import daily, incremental
 from factorloom.jobs.collect import collect_daily_bars
 from factorloom.jobs.features import build_features
 from factorloom.jobs.incremental import export_history, update_bar_history
-from factorloom.jobs.master import update_symbol_registry
-from factorloom.jobs.selection import publish_portfolio
+from factorloom.jobs.master import build_symbol_master, update_symbol_registry
+from factorloom.jobs.selection import publish_external_panel, publish_portfolio
 from factorloom.jobs.training import train_model
+from factorloom.operators.bars import clean_bars
+from factorloom.plans import portfolio as portfolio_plans
 from factorloom.queries import catalog
-from factorloom.sources.landing import LISTING_SCHEMA, RAW_BAR_SCHEMA, RESPONSE_SCHEMA
+from factorloom.sources.landing import LISTING_SCHEMA, RAW_BAR_SCHEMA, RESPONSE_SCHEMA, Landing
+from factorloom.stores.bar_history import BarHistory
 from factorloom.stores.snapshots import MissingSnapshotError
 from factorloom.stores.warehouse import Warehouse
-from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, land_market, payload, raw_bar, write_rows
+from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, instant, land_market, payload, raw_bar, write_rows
 from tests.tables import column, day
 
 RUN_DATE = RUN_DATES[-1]
@@ -161,3 +165,104 @@ def test_command_line_without_a_master(spark, landed, output, capsys, caplog):
     assert "no symbol master" in caplog.text
     code, report = run("select", "--size", "3", "--method", "equal", "--factors", "momentum=0.6,volatility_20d=-0.4")
     assert (code, [row["weight"] for row in report["top_ten"]]) == (0, [1 / 3] * 3)
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_each_run_date_has_the_columns_of_its_own_files(spark, tmp_path, output, names):
+    landing, (older, newer) = tmp_path / "landed files 100%", (f"{name}.parquet" for name in names)
+    write_rows(landing / "listings.parquet" / older, LISTING_SCHEMA[:3], [(1, day(0), "A")])
+    write_rows(landing / "listings.parquet" / newer, LISTING_SCHEMA[:6], [(2, day(1), "A", "Alpha", "KOSPI", "IT")])
+    for run_date, attributes in {day(0): [], day(1): ["name", "market", "sector"]}.items():
+        build_symbol_master(spark, run_date, str(landing), output)
+        master = Warehouse(spark, output).masters.read(run_date)
+        assert master.columns == ["symbol", *attributes, "is_kospi200", "is_kosdaq150"]
+
+    write_rows(landing / "daily_bars.parquet" / older, RAW_BAR_SCHEMA[:-1], [raw_bar(2, "A", day(0), 1)[:-1]])
+    write_rows(landing / "daily_bars.parquet" / newer, RAW_BAR_SCHEMA, [raw_bar(1, "A", day(0), 2)])
+    assert column(clean_bars(Landing(spark, str(landing)).raw_bars()), "close") == [2]
+    write_rows(landing / "candle_responses.parquet", RESPONSE_SCHEMA, [])
+    update_bar_history(spark, str(landing), output)
+    assert column(Warehouse(spark, output).bar_history().read(), "close") == [2]
+
+
+def test_an_empty_rerun_leaves_no_earlier_holdings(spark, landed, output):
+    def run(**options):
+        return daily.daily_run(spark, RUN_DATE, landed, output, FEATURES, SELECTION, diagnose=False, **options)
+
+    report = run(lookback_days=29)
+    assert report["outcome"] == "published"
+    assert report["stages"]["selection"]["panel"] == {
+        "rows": 5 * 30,
+        "columns": 40,
+        "first_date": "2024-01-13",
+        "last_date": "2024-02-11",
+    }
+    failures = [answer(100 + n, symbol, RUN_DATE, "{}", hours=9) for n, symbol in enumerate(SYMBOLS)]
+    write_rows(Path(landed, "candle_responses.parquet", "late.parquet"), RESPONSE_SCHEMA, failures)
+    assert run(fresh=True)["outcome"] == "empty"
+    warehouse = Warehouse(spark, output)
+    assert not any(store.has(RUN_DATE) for store in (warehouse.collected_bars, warehouse.features, warehouse.selections(4)))
+    assert len(Path(warehouse.portfolio_csv(RUN_DATE, 4).path).read_text().splitlines()) == 1
+    assert Path(warehouse.symbol_list(RUN_DATE, 4).path).read_text() == ""
+
+
+def test_selection_reads_only_the_last_day_of_a_panel_stored_in_date_order(spark, landed, output, monkeypatch):
+    build_features(spark, RUN_DATE, landed, output, FEATURES)
+    for file in Path(Warehouse(spark, output).features.folder(RUN_DATE).path).glob("part-*"):
+        assert pd.read_parquet(file).date.is_monotonic_increasing
+    days, slice_at = [], portfolio_plans.latest_cross_section
+    monkeypatch.setattr(portfolio_plans, "latest_cross_section", lambda rows, day: days.append(day) or slice_at(rows, day))
+    monkeypatch.setattr("factorloom.jobs.selection.panel_shape", stop)
+    assert publish_portfolio(spark, RUN_DATE, output, SELECTION, diagnose=False)["holdings"] == 4
+    assert days == [day(34), day(34)]
+
+
+def test_a_stopped_incremental_run_resumes_and_then_opens_no_merged_file(spark, landed, output, monkeypatch):
+    def run():
+        return incremental.incremental_run(spark, RUN_DATE, landed, output, FEATURES, SELECTION, diagnose=False)
+
+    merge = BarHistory.merge
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(BarHistory, "merge", lambda self, *a, **b: stop() if self.revision == 2 else merge(self, *a, **b))
+        run()
+    report = run()
+    assert report["history"] == {"merged": [f"answers of {RUN_DATE}"], "revision": 3}
+    assert (report["features"]["rows"], report["selection"]["holdings"]) == (5 * 42 + 35, 4)
+    monkeypatch.setattr(Landing, "read_files", stop)
+    assert update_bar_history(spark, landed, output)["merged"] == []
+
+
+def test_a_split_leaves_no_false_return_at_the_seam(spark, landed, output):
+    bars = [raw_bar(n, symbol, day(n), 500) for symbol in "AB" for n in range(40)]
+    late_bar = raw_bar(99, "A", day(20), 500, instant(day(60)))
+    answers = [
+        answer(1, "A", day(40), payload((day(n), 100) for n in range(10, 41))),
+        answer(2, "A", day(41), payload([(day(41), 110)])),
+        answer(3, "B", day(40), payload((day(n), 501) for n in range(10, 41))),
+    ]
+    write_rows(Path(landed, "daily_bars.parquet"), RAW_BAR_SCHEMA, [*bars, late_bar])
+    write_rows(Path(landed, "candle_responses.parquet", "first.parquet"), RESPONSE_SCHEMA, answers)
+    update_bar_history(spark, landed, output)
+    for _ in range(2):
+        assert incremental.adjust_history(spark, landed, output) == {"rows": 83, "rescaled": 11}
+    split = Warehouse(spark, output).adjusted_history().read().where("symbol = 'A'")
+    assert column(split, "ret_1d", "date") == pytest.approx([None, *[0] * 40, 0.1])
+    assert column(split, "volume", "date")[9:11] == [50, 10]
+
+
+def test_a_panel_made_elsewhere_is_coerced_and_scored(spark, tmp_path, output):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        publish_external_panel(spark, str(tmp_path / "nowhere"), RUN_DATE, output)
+    panel = {
+        "date": ["20240102", " 2024-01-02", "2024-01-02", "n/a", "20240101"],
+        "symbol": list("ABCDE"),
+        "sector": "IT",
+        "ret_60d": ["1", " 3e0 ", "9,000", "9", "9"],
+        "volatility_20d": 2,
+        "value_traded": 1.5,
+    }
+    pd.DataFrame(panel).to_parquet(tmp_path / "panel.parquet")
+    report = publish_external_panel(spark, str(tmp_path / "panel.parquet"), RUN_DATE, output, diagnose=False)
+    assert report["panel"] == {"rows": 5, "columns": 6, "first_date": "2024-01-01", "last_date": "2024-01-02"}
+    assert [(row["symbol"], row["ret_60d"]) for row in report["top_ten"]] == [("B", 3), ("C", None), ("A", 1)]
+    assert [row["score"] for row in report["top_ten"]] == pytest.approx([0.4, 0, -0.4])

@@ -5,13 +5,16 @@ import re
 import pytest
 
 from factorloom.operators import candles
-from factorloom.operators.factors import with_factors
+from factorloom.operators.factors import EMA_SPANS, with_factors
 from factorloom.operators.groups import Groups
 from factorloom.operators.scaling import with_zscores
-from factorloom.operators.selection import sector_top_k
+from factorloom.operators.selection import sector_top_k, top_n_with_backfill
 from factorloom.plans.features import unclipped_panel
 from factorloom.queries.market_data import MarketData
+from factorloom.schema import TREND_FACTORS
 from factorloom.session import configured
+from factorloom.sources.files import Location
+from factorloom.stores.versioned import KeyedTable
 
 
 @pytest.fixture
@@ -32,12 +35,14 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}$", plan, re.MULTILINE))
 
 
-def test_all_factors_share_one_shuffle_and_one_sort_after_cleaning(data, plan):
+def test_all_factors_share_one_shuffle_after_cleaning(data, plan):
     cleaning, whole = plan(data.bars()), plan(with_factors(data.bars()))
     assert re.search(r"row_number\(\), 1, Partial", cleaning)
     assert operators(whole, "Exchange") == 2
-    assert operators(whole, "Sort") - operators(cleaning, "Sort") == 1
-    assert operators(whole, "Window") - operators(cleaning, "Window") == 4
+    assert operators(whole, "Window") - operators(cleaning, "Window") == 4 + len(EMA_SPANS)
+    others = plan(with_factors(data.bars()).drop(*TREND_FACTORS))
+    assert operators(others, "Sort") - operators(cleaning, "Sort") == 1
+    assert operators(others, "Window") - operators(cleaning, "Window") == 4
     assert "Python" not in whole
 
 
@@ -67,3 +72,23 @@ def test_large_groups_are_never_windowed_whole(data, plan):
     rows, dates = data.bars().selectExpr("*", "close AS score", "left(symbol, 1) AS sector_key"), Groups(("date",))
     assert "windowspecdefinition(date" not in plan(with_zscores(rows, dates, ["close"]))
     assert re.search(r"row_number\(\), 5, Partial", plan(sector_top_k(rows, dates, 5)))
+
+
+def test_backfill_limits_a_large_universe_before_any_shuffle(data, plan):
+    rows = data.bars().selectExpr("*", "close AS score", "left(symbol, 1) AS sector_key")
+    text = plan(top_n_with_backfill(rows, Groups(("date",)), 50, 5))
+    assert "rangepartitioning" not in text and "ExistingRDD" not in text
+    assert len(re.findall(r"row_number\(\), 50, Partial", text)) >= 2
+
+
+def test_payloads_are_shuffled_once_even_if_the_master_is_large(spark, data, plan):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(candles.listed_answers(data.latest_responses(), data.master(flagged=False)))
+    assert len(re.findall(r"\) Exchange\nInput .*payload", text)) == 1
+
+
+def test_versions_of_a_hot_symbol_are_reduced_by_the_whole_key(spark, tmp_path, plan):
+    minutes = KeyedTable(Location(spark, str(tmp_path)), "0", ["symbol", "minute"])
+    for _ in range(2):
+        minutes.upsert(spark.range(3).selectExpr("'hot' AS symbol", "id AS minute"))
+    assert re.findall(r"hashpartitioning\((\D*), \d+\)", re.sub(r"#\d+L?", "", plan(minutes.read()))) == ["symbol, minute"]

@@ -50,7 +50,6 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, root, tmp_path):
 
 def test_a_missing_or_half_written_snapshot_is_never_read(spark, root):
     store = SnapshotStore(root)
-    store.write(pairs(spark, (1, 1)), day(0))
     with pytest.raises(PySparkException, match="stopped"):
         store.write(failing(spark), day(0))
     assert store.read(day(0), optional=True) is None
@@ -59,6 +58,27 @@ def test_a_missing_or_half_written_snapshot_is_never_read(spark, root):
         store.read(day(0))
 
 
+def test_a_failed_rewrite_leaves_the_earlier_snapshot(spark, root, monkeypatch):
+    store, move = SnapshotStore(root), Location.move_to
+    store.write(pairs(spark, (1, 1)), day(0))
+    with pytest.raises(PySparkException, match="stopped"):
+        store.write(failing(spark), day(0))
+    assert contents(store.read(day(0))) == [(1, 1)]
+
+    def stop_between_the_renames(source, target):
+        if source.path.endswith(".draft"):
+            raise OSError("stopped")
+        move(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Location, "move_to", stop_between_the_renames)
+        store.write(pairs(spark, (2, 2)), day(0))
+    assert contents(store.read_all()) == [(day(0), 1, 1)]
+    store.withdraw(day(0))
+    assert store.run_dates() == []
+    assert contents(store.write(pairs(spark, (3, 3)), day(0))) == contents(spark.read.parquet(root.path).drop("run_date"))
+
+
 def test_upserts_write_only_their_own_rows_until_a_partition_is_compacted(spark, root):
     def opened():
         return KeyedTable(root, "symbol DIV 10", ["symbol"])
@@ -134,6 +154,8 @@ def test_a_refresh_recomputes_only_symbols_whose_numbers_changed(spark, root, tm
     history.merge(table(spark, RAW_BAR_SCHEMA, raw_bar(4, "A", day(0), None, later), raw_bar(5, "B", day(0), 9, later)))
     history.merge(table(spark, RAW_BAR_SCHEMA, raw_bar(6, "D", day(0), 1)))
     assert refreshed(2) == [1, 2, 1, 2]
+    written = PerSymbolTable(root / "derived", compute=None).read_versions().where("revision = 2")
+    assert column(written, "symbol") == ["B", "D"]
     assert refreshed(3) == [1, 2, 1, 2]
     assert len(list((tmp_path / "derived" / "versions").glob("*.json"))) == 2
 

@@ -3,23 +3,16 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from factorloom.session import configured
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
-from factorloom.streaming.bars import MinuteBars, SectorActivity, SymbolFactors
-from factorloom.streaming.base import read_feed, thin_out_copies
+from factorloom.streaming.bars import MinuteBars, SectorActivity, SelectionRefresh, SymbolFactors
+from factorloom.streaming.base import read_feed
 from factorloom.streaming.responses import CandleIngest, CollectionMonitor
-from tests.landing import answer, instant, payload, raw_bar, write_rows
+from tests.landing import FEATURES, SELECTION, answer, instant, payload, raw_bar, write_rows
 from tests.tables import column, day, table
 
 TWO_CANDLES = payload([(day(0), 1), (day(1), 2)])
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     """Land one more file, and return the stream of all that has landed."""
@@ -63,26 +56,21 @@ def test_monitor_counts_late_answers_in_their_own_window(spark, feed, tmp_path):
     assert sorted(row[1:] for row in counts.collect()) == [("no_output", 1, 0), ("ok", 2, 4)]
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    flood = spark.range(30_000, numPartitions=2).selectExpr("if(id < 10, id, 0) AS response_id")
-    thinned = column(thin_out_copies(flood, "response_id"), "response_id", "response_id")
-    assert set(thinned) == set(range(10))
-    assert len(thinned) < 20
-
-
-def test_a_lateness_limit_ignores_rows_behind_the_watermark(spark, feed, tmp_path):
-    job = CollectionMonitor(spark, str(tmp_path), lateness="1 day")
-    job.drain(feed(RESPONSE_SCHEMA, answer(1, "A", day(30), "{}")))
-    counts = job.drain(feed(RESPONSE_SCHEMA, answer(2, "B", day(0), "{}"), answer(3, "C", day(30), "{}")))
-    assert column(counts, "n_responses", "status") == [2]
+def test_a_flood_of_copies_is_stored_once_and_executors_keep_no_state(spark, feed, tmp_path):
+    job = CollectionMonitor(spark, str(tmp_path))
+    query = job.start(feed(RESPONSE_SCHEMA, *[answer(1, "A", day(0), "{}")] * 5000))
+    query.awaitTermination()
+    assert job.events.read().count() == 1 and job.result().first().n_responses == 1
+    assert not query.lastProgress["stateOperators"]
 
 
 def test_minute_bars_order_polls_by_fetch_time_not_arrival(spark, feed, tmp_path):
     def poll(bar_id, seconds, close):
         return raw_bar(bar_id, "A", day(1), close, instant(day(1), seconds / 3600))
 
+    first = feed(RAW_BAR_SCHEMA, poll(1, 30, 5), poll(2, 59, 7), poll(3, 6.5 * 3600, 1), poll(4, 10, None))
+    stop_after_publishing(MinuteBars(spark, str(tmp_path)), first)
     job = MinuteBars(spark, str(tmp_path))
-    job.drain(feed(RAW_BAR_SCHEMA, poll(1, 30, 5), poll(2, 59, 7), poll(3, 6.5 * 3600, 1), poll(4, 10, None)))
     minutes = job.drain(feed(RAW_BAR_SCHEMA, poll(1, 30, 5), poll(5, 0, 6), poll(6, 60, 8)))
     bars = minutes.orderBy("minute_start").select("open", "high", "low", "close", "n_polls").collect()
     assert [tuple(bar) for bar in bars] == [(6, 7, 5, 7, 3), (8, 8, 8, 8, 1)]
@@ -105,5 +93,18 @@ def test_an_old_correction_changes_the_latest_factors(spark, feed, tmp_path):
     job = SymbolFactors(spark, str(tmp_path))
     assert job.drain(feed(RAW_BAR_SCHEMA)).isEmpty()
     assert job.drain(feed(RAW_BAR_SCHEMA, *(raw_bar(n, "A", day(n), 100) for n in range(61)))).first().ret_60d == 0
-    latest = job.drain(feed(RAW_BAR_SCHEMA, raw_bar(99, "A", day(0), 50, instant(day(70))))).collect()
+    stop_after_publishing(job, feed(RAW_BAR_SCHEMA, raw_bar(99, "A", day(0), 50, instant(day(70)))))
+    latest = SymbolFactors(spark, str(tmp_path)).drain(feed(RAW_BAR_SCHEMA)).collect()
     assert [(row.date, row.n_bars, row.ret_60d) for row in latest] == [(day(60), 61, 1)]
+
+
+def test_selection_resumes_and_recomputes_only_the_changed_symbols(spark, feed, tmp_path):
+    def job():
+        master = table(spark, "symbol string, sector string", ("A", "IT"), ("B", "IT"))
+        return SelectionRefresh(spark, str(tmp_path), master, FEATURES, SELECTION)
+
+    bars = [raw_bar(n, symbol, day(n), price) for symbol, price in (("A", 10), ("B", 20)) for n in range(25)]
+    stop_after_publishing(job(), feed(RAW_BAR_SCHEMA, *bars[:-1]))
+    assert column(job().result(), "symbol", "rank") == ["A"]
+    assert column(job().drain(feed(RAW_BAR_SCHEMA, bars[-1])), "symbol", "rank") == ["B", "A"]
+    assert job().factors.read_versions().count() == len(bars)
