@@ -7,8 +7,9 @@ only where it can find something:
 2. A bucket with one member is finished. The others fetch the stretches of text that they cover.
 3. Tasks sort the suffixes of those stretches by bucket-pointer refinement. Suffixes that still share a
    bucket at the full depth are repeats. This compares real bytes, so colliding q-grams do no harm.
-4. A bucket too large for one task goes through the same steps again with longer q-grams. Identical
-   stretches are counted once each time, and the last q-gram is the whole window, so nothing is left over.
+4. A bucket too large for one task is sorted in random parts, which already finds its frequent repeats. Each
+   part passes on one of each of its distinct windows, and these go through the same steps again with longer
+   q-grams. The last q-gram is the whole window, so nothing is left over.
 """
 
 from collections.abc import Iterator
@@ -24,12 +25,13 @@ from factorloom.llm.arrays import bounds_of, changes, record_lists, runs
 from factorloom.llm.frames import ROW_KEY, map_whole_groups, packed, row_key, save, union, with_computed
 from factorloom.llm.suffix_array import LONGEST_WINDOW, bucket_pointers, minimizer_runs
 from factorloom.llm.texts import Texts
+from factorloom.operators.ranking import first_per_key
 from factorloom.scratch import scratch_scope
 
 # A piece is a whole text or a stretch of one, from byte ``offset`` on.
 _PIECE = [*ROW_KEY, "offset"]
 _RUNS = "array<struct<bucket: long, start: long, windows: long, anchors: long>>"
-_RANGES = "doc long, variant long, start long, end long"
+_RANGES = "doc long, variant long, start long, end long, data binary"
 # Buckets are sorted together up to about this size, at which four pointers fit into one sort key.
 _SORT_BYTES = 48 * 2**10
 
@@ -103,11 +105,11 @@ def _repeated_ranges(pieces: DataFrame, window: int, bucket_bytes: int) -> Itera
         distinct = save(_distinct(listed, F.first(F.struct(*_PIECE, "runs")).alias("piece")))
         yield _whole_copies(listed, distinct)
 
-        stretches = save(_shared_stretches(pieces, distinct, window, bucket_bytes))
-        sortable = stretches.where("NOT oversized").drop("oversized")
-        yield map_whole_groups(sortable, ["bucket"], partial(_sort_buckets, window), _RANGES)
+        stretches = _shared_stretches(pieces, distinct, window, bucket_bytes)
+        ranges = save(map_whole_groups(stretches, ["bucket", "part"], partial(_sort_buckets, window), _RANGES))
+        yield ranges.where("data IS NULL").drop("data")
 
-        pieces = stretches.where("oversized").select(*_PIECE, "data")
+        pieces = ranges.where("data IS NOT NULL").selectExpr(*ROW_KEY, "start AS offset", "data")
         if pieces.isEmpty():
             return
     single_windows = _fingerprinted(pieces)
@@ -133,41 +135,55 @@ def _whole_copies(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _shared_stretches(pieces: DataFrame, distinct: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """The text under each run whose bucket is unfinished, with the ``bucket`` and whether that is ``oversized``."""
-    all_runs = distinct.select("copies", "piece.*").select("copies", *_PIECE, F.inline("runs"))
-    buckets = all_runs.groupBy("bucket").agg(
-        F.expr("sum(anchors) > 1 AS shared"),
-        F.expr(f"sum((windows + {window}) * copies) > {bucket_bytes} AS oversized"),
-    )
-    shared_runs = all_runs.join(save(buckets.where("shared")), "bucket")
-    wanted = shared_runs.groupBy(*_PIECE).agg(F.expr("collect_list(struct(start, windows, bucket, oversized)) AS runs"))
-    stretch = f"""struct(run.bucket, run.oversized, offset + run.start AS offset,
+    """The text under each run of an unfinished ``bucket``, and its ``part``, which is 0 in an undivided one."""
+    all_runs = distinct.select("piece.*").select(*_PIECE, F.inline("runs"))
+    parts = F.expr(f"ceil(sum(windows + {window}) / {bucket_bytes}) AS parts")
+    unfinished = all_runs.groupBy("bucket").agg(F.sum("anchors").alias("total"), parts).where("total > 1")
+    part = "if(parts = 1, 0, 1 + pmod(xxhash64(doc, variant, offset + start), parts)) AS part"
+    shared_runs = all_runs.join(save(unfinished), "bucket").groupBy(*_PIECE)
+    wanted = save(shared_runs.agg(F.expr(f"collect_list(struct(start, windows, bucket, {part})) AS runs")))
+    stretch = f"""struct(run.bucket, run.part, offset + run.start AS offset,
         substring(data, int(run.start) + 1, int(run.windows) + {window - 1}) AS data)"""
-    return pieces.join(wanted, _PIECE).selectExpr(*ROW_KEY, f"inline(transform(sort_array(runs), run -> {stretch}))")
+    once_each = first_per_key(pieces.join(wanted, _PIECE), _PIECE, ["doc"])
+    return once_each.selectExpr(*ROW_KEY, f"inline(transform(runs, run -> {stretch}))")
 
 
 def _sort_buckets(window: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The repeated ranges within a batch of whole buckets. Identical stretches are sorted only once."""
+    """The repeated ranges in a batch of whole parts, and with their ``data`` the ranges that are passed on.
+
+    Identical stretches are sorted only once.
+    """
     encoded = stretches["data"].dictionary_encode()
     codes, distinct = encoded.indices.to_numpy(), encoded.dictionary
     _, examples, copies = np.unique(codes, return_index=True, return_counts=True)
     lengths = pc.binary_length(distinct).to_numpy()
+    buckets, parts = (stretches[name].to_numpy()[examples] for name in ("bucket", "part"))
 
-    def ranges(rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
-        found = stretches.select(_PIECE).take(rows)
-        offsets = found["offset"].to_numpy()
-        return pa.record_batch([*found.columns[:2], offsets + starts, offsets + ends], [*ROW_KEY, "start", "end"])
+    def ranges(rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray, data: list | None = None) -> pa.RecordBatch:
+        doc, variant, offset = (stretches[name].to_numpy()[rows] for name in _PIECE)
+        content = pa.nulls(len(rows), pa.binary()) if data is None else pa.array(data, pa.binary())
+        return pa.record_batch([doc, variant, offset + starts, offset + ends, content], [*ROW_KEY, "start", "end", "data"])
 
     copied = np.flatnonzero(copies[codes] > 1)
     yield ranges(copied, 0, lengths[codes[copied]])
 
-    bucket_starts, members = runs(changes(stretches["bucket"].to_numpy()[examples]))
-    portions = np.repeat(bounds_of(lengths)[bucket_starts] // _SORT_BYTES, members)
+    part_starts, members = runs(changes(buckets) | changes(parts))
+    portions = np.repeat(bounds_of(lengths)[part_starts] // _SORT_BYTES, members)
     for first, count in zip(*runs(changes(portions)), strict=True):
         texts = Texts.of(distinct.slice(first, count))
         suffixes, pointers = bucket_pointers(texts, window)
-        repeated = suffixes[np.bincount(pointers)[pointers] > 1]
-        heads, in_a_row = runs(changes(repeated - np.arange(len(repeated))))
-        owners = np.searchsorted(texts.bounds, repeated[heads], "right") - 1
-        starts = repeated[heads] - texts.bounds[owners]
-        yield ranges(examples[first + owners], starts, starts + in_a_row + window - 1)
+        owners, starts, ends = _covered(texts, suffixes[np.bincount(pointers)[pointers] > 1], window)
+        yield ranges(examples[first + owners], starts, ends)
+        if parts[first : first + count].any():
+            covered = _covered(texts, suffixes[np.sort(np.unique(pointers, return_index=True)[1])], window)
+            owners, starts, ends = covered[:, parts[first + covered[0]] > 0]
+            places = zip(texts.bounds[owners] + starts, texts.bounds[owners] + ends, strict=True)
+            yield ranges(examples[first + owners], starts, ends, [texts.data[low:high].tobytes() for low, high in places])
+
+
+def _covered(texts: Texts, suffixes: np.ndarray, window: int) -> np.ndarray:
+    """For each run of consecutive suffixes, the text and the start and end of the bytes that their windows cover."""
+    heads, in_a_row = runs(changes(suffixes - np.arange(len(suffixes))))
+    owners = np.searchsorted(texts.bounds, suffixes[heads], "right") - 1
+    starts = suffixes[heads] - texts.bounds[owners]
+    return np.stack((owners, starts, starts + in_a_row + window - 1))
