@@ -70,14 +70,15 @@ class PrefixTree:
         per_size, per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
 
         pending = [(0, len(self.leaves), 0, np.arange(len(probes)), np.zeros(len(probes), np.int64))]
-        while pending:
+        while pending and self.leaves:
             low, high, parent_depth, live, overlap = pending.pop()
             path, below = self.leaves[low], self.sizes[low:high]
             depth = min(self.common[low : high - 1], default=len(path))
             overlap = overlap + holds[path[parent_depth:depth]].sum(axis=0, dtype=np.int32)[live]
             reachable = overlap
             if high - low > 1:
-                remaining = ends[live] - np.searchsorted(listed, live * universe + int(path[depth - 1]), "right")
+                unread = int(path[depth - 1]) + 1 if depth else 0
+                remaining = ends[live] - np.searchsorted(listed, live * universe + unread)
                 reachable = overlap + np.minimum(remaining, max(below) - depth)
             hopeful = reachable * per_overlap >= (sizes[live] + min(below)) * per_size
             live, overlap = live[hopeful], overlap[hopeful]
