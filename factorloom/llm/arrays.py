@@ -43,17 +43,6 @@ def runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
-def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest-numbered node that the given edges connect it with."""
-    roots = np.arange(size)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (hopped := roots[roots])).any():
-            roots = hopped
-    return roots
-
-
 def record_lists(owners: np.ndarray, size: int, fields: Mapping[str, np.ndarray]) -> pa.ListArray:
     """Gather records, given field by field and sorted by owner, into one list for each of ``size`` owners."""
     offsets = np.searchsorted(owners, np.arange(size + 1)).astype(np.int32)

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import changes, least_reachable, mix
+from factorloom.llm.arrays import changes, mix
 from factorloom.llm.frames import (
     NO_ID,
     ROW_KEY,
@@ -40,7 +40,7 @@ from factorloom.llm.frames import (
 )
 from factorloom.llm.prefix_tree import similar_sets
 from factorloom.llm.texts import spaced_words
-from factorloom.operators.components import connected_components
+from factorloom.operators.components import connected_components, least_reachable
 from factorloom.operators.ranking import first_per_key
 from factorloom.scratch import scratch_scope
 
@@ -88,8 +88,9 @@ class JaccardJoin:
         space in proportion to the square of a group of near copies.
         """
         with scratch_scope() as keep:
-            sets, members = self._blocked(docs)
-            links = self._join(docs, self._all_tiles(members.withColumn("settled", F.lit(False))), every_pair=True)
+            sets, hopeful = self._screened(docs)
+            members = self._blocks(hopeful)
+            links = self._join(hopeful, self._all_tiles(members.withColumn("settled", F.lit(False))), every_pair=True)
             ordered = links.selectExpr("least(node, root).doc AS left_id", "greatest(node, root).doc AS right_id")
             return keep(ordered.distinct()), keep(sets.selectExpr("doc_id", f"nullif(node.doc, {NO_ID}) AS set_id"))
 
@@ -104,18 +105,19 @@ class JaccardJoin:
     def _rooted(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, key and ``size``, with the least key of its component as ``root``."""
         with scratch_scope() as keep:
-            sets, members = self._blocked(docs)
-            roots = connected_components(self._join(docs, self._own_tiles(members)))
+            sets, hopeful = self._screened(docs)
+            members = self._blocks(hopeful)
+            roots = connected_components(self._join(hopeful, self._own_tiles(members)))
             stragglers = self._unsettled_blocks(members, roots)
             if not stragglers.isEmpty():
-                roots = connected_components(roots.union(self._join(docs, self._all_tiles(stragglers))))
+                roots = connected_components(roots.union(self._join(hopeful, self._all_tiles(stragglers))))
             rooted = sets.join(roots, "node", "left")
             return keep(rooted.selectExpr("doc_id", *ROW_KEY, "size", "coalesce(root, node) AS root"))
 
-    def _blocked(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each row with the ``node`` that represents its set, and the nodes that meet in each ``block``."""
+    def _screened(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row with the ``node`` that represents its set, and the whole profiles of nodes that may link."""
         share = 1 - self.threshold + _SCREEN_MARGIN
-        profiles = self._profiles(docs.select("doc_id", *row_key(), "text"), share)
+        profiles = save(self._profiles(docs.select("doc_id", *row_key(), "text"), share).drop("text"))
         firsts = save(profiles.where("size > 0").groupBy("digest").agg(F.expr(f"min({_NODE}) AS first")))
         sets = profiles.join(firsts, "digest", "left")
         sets = save(sets.selectExpr("doc_id", *ROW_KEY, "size", f"coalesce(first, {_NODE}) AS node"))
@@ -125,12 +127,13 @@ class JaccardJoin:
         own = unshared.where("holders = 1").groupBy(*ROW_KEY).agg(F.count("*").alias("own"))
         nodes = sets.where(f"size > 0 AND node = {_NODE}").join(own, ROW_KEY, "left")
         hopeful = save(nodes.where(self._enough("size - coalesce(own, 0)")).select(*ROW_KEY))
-        return sets, self._blocks(self._profiles(_texts_of(docs, hopeful), share=1))
+        texts = first_per_key(docs.select(*row_key(), "text").join(hopeful, ROW_KEY), ROW_KEY, ["doc"])
+        return sets, save(self._profiles(texts, share=1))
 
     def _profiles(self, rows: DataFrame, share: float) -> DataFrame:
-        """Replace ``text`` by its set's ``size`` and ``digest``, and its ``shingles`` in a share of the hash space."""
-        profiled = with_computed(rows, "text", _PROFILE, partial(_profile, self.width, share), "text")
-        return save(profiled.select("*", "text.*").drop("text"))
+        """Add each text's set's ``size`` and ``digest``, and its ``shingles`` in a share of the hash space."""
+        profiled = with_computed(rows, "profile", _PROFILE, partial(_profile, self.width, share), "text")
+        return profiled.select(*rows.columns, "profile.*")
 
     def _blocks(self, profiles: DataFrame) -> DataFrame:
         """A row per set and ``block``, with the set's ``load`` in tiles and the block's number of ``tiles``."""
@@ -177,19 +180,14 @@ class JaccardJoin:
         )
         return meet_tiles(dealt)
 
-    def _join(self, docs: DataFrame, cells: DataFrame, every_pair: bool = False) -> DataFrame:
+    def _join(self, texts: DataFrame, cells: DataFrame, every_pair: bool = False) -> DataFrame:
         """The links within the cells: ``every_pair``, or only enough of them to connect the same sets."""
-        wanted = cells.groupBy(*ROW_KEY).agg(F.expr("collect_list(struct(block, tile, low, high)) AS cells"))
-        rows = _texts_of(docs, wanted).select(*ROW_KEY, "text", F.inline("cells"))
+        # A text takes half the room of its shingles' hashes, so it is what gets shuffled.
+        rows = texts.select(*ROW_KEY, "text").join(cells, ROW_KEY)
         join = partial(_join_cell, self.width, self._ratio, every_pair)
         return save(map_each_group(rows, ["block", "low", "high"], join, _EDGES))
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``wanted`` for each of its keys, with that key's ``text``."""
-    return first_per_key(docs.select(*row_key(), "text").join(wanted, ROW_KEY), ROW_KEY, ["doc"])
-
-
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, one text after another, and the bounds between texts."""
     owners, shingles = spaced_words(pc.ascii_lower(texts)).shingles(width)
