@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import WORD, save
-from factorloom.operators.groups import GROUP_ROWS, Groups, attach, join_on
+from factorloom.operators.groups import GROUP_ROWS, Groups, attach, join_on, max_group_rows
 from factorloom.operators.ranking import with_position
 
 # Adds the column ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-# A source's documents are summed in this many bits' worth of ticket ranges before any of them are sorted.
-_RANGE_BITS = 16
+# Each pass narrows the search for a source's last ticket by this many bits.
+_RANGE_BITS = 8
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weigher:
@@ -106,10 +106,7 @@ class Mixture:
 
     def _plan(self, sized: DataFrame) -> DataFrame:
         """Per source: its target, its whole ``epochs``, and the ticket and words at which the fractional one ends."""
-        ranged = sized.withColumn("range", F.shiftright("ticket", 64 - _RANGE_BITS))
-        totals = (F.sum("size").alias("size"), F.count("*").alias(GROUP_ROWS))
-        ranges = save(ranged.groupBy("source", "range").agg(*totals))
-        sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(GROUP_ROWS).alias(GROUP_ROWS))
+        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias(GROUP_ROWS))
         sources = save(self.weigher(sources).withColumn("weight", F.expr("greatest(double(weight), 0D)")))
         budget = self.share * (sources.selectExpr("sum(source_size)").first()[0] or 0)
         targets = fill_to_caps(sources.withColumn("cap", F.col("source_size") * float(self.max_epochs)), budget)
@@ -121,16 +118,25 @@ class Mixture:
             "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
             "bigint(round(target)) % greatest(source_size, 1) AS wanted",
         )
-
-        last_ranges = _where_filled(join_on(ranges, quotas.select("source", "wanted"), ["source"]), "range")
-        keys = ["source", "range"]
-        tickets = attach(ranged, last_ranges.select(*keys, "wanted", GROUP_ROWS), keys)
-        last = _where_filled(tickets.groupBy("source", "wanted", "ticket").agg(*totals), "ticket")
+        last = _last_tickets(attach(sized, quotas.select("source", "wanted", GROUP_ROWS), ["source"]))
         ends = last.selectExpr("source", "ticket AS last_ticket", f"int(wanted DIV {GROUP_ROWS}) AS last_words")
         return join_on(quotas.drop("wanted"), ends, ["source"], "left").fillna(0, ["last_ticket", "last_words"])
 
 
-def _where_filled(parts: DataFrame, order: str) -> DataFrame:
+def _last_tickets(docs: DataFrame) -> DataFrame:
+    """The ticket at which each source's ``wanted`` words run out, found by narrowing ranges and not by sorting."""
+    keys = ["source", "range"]
+    for shift in range(64 - _RANGE_BITS, 0, -_RANGE_BITS):
+        ranged = docs.withColumn("range", F.shiftright("ticket", shift))
+        last = save(_where_filled(ranged, "range").select(*keys, "wanted", GROUP_ROWS))
+        docs = attach(ranged.drop("wanted"), last, keys)
+        if last.where(F.col(GROUP_ROWS) > max_group_rows(docs.sparkSession)).isEmpty():
+            break
+    return _where_filled(docs, "ticket")
+
+
+def _where_filled(docs: DataFrame, part: str) -> DataFrame:
     """The part of each source in which its ``wanted`` words run out, with the words still wanted from that part."""
-    earlier = F.expr(f"sum(size) OVER (PARTITION BY source ORDER BY {order}) - size")
+    parts = docs.groupBy("source", "wanted", part).agg(F.sum("size").alias("size"), F.count("*").alias(GROUP_ROWS))
+    earlier = F.expr(f"sum(size) OVER (PARTITION BY source ORDER BY {part}) - size")
     return parts.withColumn("wanted", F.col("wanted") - earlier).where("wanted >= 0 AND wanted < size")
