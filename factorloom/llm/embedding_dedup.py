@@ -5,6 +5,10 @@ itself on every sorted line; only pairs that collide in enough windows have thei
 (Huang et al. 2015). To keep that work near-linear and local to a task, further projections are cut at zero
 to divide the space into cells, in several independent tables. Both the count and the number of tables
 follow from the recall that is asked for.
+
+Exact copies are represented by one of them. A flood of near copies shows as a crowded cell. Its core, the
+vectors within half the threshold's angle of its centre, are all linked by the triangle inequality, and so are
+counted together and compared only with outsiders.
 """
 
 import math
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import NO_ID, cell_sides, map_each_group, meet_tiles, row_key, save, union, with_computed
+from factorloom.llm.frames import NO_ID, cell_sides, map_each_group, meet_in_tiles, row_key, save, union, with_computed
 from factorloom.operators.components import connected_components, least_reachable
 from factorloom.scratch import scratch_scope
 
@@ -29,6 +33,8 @@ _WINDOW_DEVIATIONS = 1.7
 # The share of the permitted misses that counting may cause; the cells may cause the rest.
 _COUNTING_MISSES = 0.2
 _TABLES_PER_SHUFFLE = 4
+_MOST_CORES = 256
+_CELL = ["length", "table", "cell"]
 _VERIFIED_NUMBERS = 2**20
 
 
@@ -84,6 +90,20 @@ class CollisionSearch:
             cells[rows] = sides.reshape(len(rows), tables, cuts) @ (1 << np.arange(cuts))
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), tables).cast(pa.list_(pa.int64()))
 
+    def cores(self, centres: list[np.ndarray], vectors: pa.Array) -> pa.Array:
+        """For each vector, the number from 1 of a centre within half the threshold's angle, or else 0."""
+        lengths = pc.list_value_length(vectors).to_numpy()
+        cores = np.zeros(len(vectors), np.int64)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            numbers = [number for number, centre in enumerate(centres, 1) if len(centre) == length]
+            if numbers:
+                own, centre = _matrix(vectors.take(rows)), _matrix(pa.array([centres[n - 1] for n in numbers]))
+                lowest = math.cos(math.acos(self.threshold) / 2) + 1e-9
+                close = own @ centre.T > lowest * np.outer(np.linalg.norm(own, axis=1), np.linalg.norm(centre, axis=1))
+                cores[rows] = (close * numbers).max(axis=1)
+        return pa.array(cores)
+
     def link(self, cell: pa.RecordBatch) -> pa.RecordBatch:
         """Count and verify the pairs of one cell, and sum up the links for each of its vectors."""
         vectors = _matrix(cell["vector"])
@@ -92,7 +112,9 @@ class CollisionSearch:
         queries, others = cell_sides(cell)
         often = count_collisions(projected[queries], projected[others], self.window) >= self.min_collisions
         left, right = np.nonzero(np.triu(often, 1) if cell["low"][0] == cell["high"][0] else often)
-        left, right = queries[left], others[right]
+        left, right, cores = queries[left], others[right], cell["core"].to_numpy()
+        uncounted = (cores[left] != cores[right]) | (cores[left] == 0)
+        left, right = left[uncounted], right[uncounted]
 
         # A pair gets the same count wherever it meets, so it is left to the first table in which it does.
         for earlier in cell["cells"].flatten().to_numpy().reshape(len(cell), -1).T[: cell["table"][0].as_py()]:
@@ -146,21 +168,41 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     """For each vector and cell, its number of ``links`` first found there and a ``root`` that they lead to."""
     tables, cuts = search.layout(distinct.count())
     located = save(with_computed(distinct, "cells", "array<long>", partial(search.cells, tables, cuts), "vector"))
-    placed = located.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
-    cell = ["length", "table", "cell"]
-    sizes = placed.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {2 * search.cell_vectors})) AS tiles"))
-    crowded = save(sizes.where("tiles > 1"))
-
     findings = []
+    if centres := _crowd_centres(located, 2 * search.cell_vectors):
+        located = save(with_computed(located, "core", "long", partial(search.cores, centres), "vector"))
+        members = located.where("core > 0")
+        cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+        findings.append(members.join(F.broadcast(save(cores)), "core").selectExpr("node", "root", "size - copies AS links"))
+    else:
+        located = located.withColumn("core", F.lit(0))
+
     for first in range(0, tables, _TABLES_PER_SHUFFLE):
-        some = placed.where(F.col("table").between(first, first + _TABLES_PER_SHUFFLE - 1))
-        tiled = some.join(crowded, cell, "left").selectExpr(
-            "* EXCEPT (tiles)", "pmod(node.variant, coalesce(tiles, 1)) AS tile", "coalesce(tiles, 1) AS partners"
+        placed = _placed(located).where(F.col("table").between(first, first + _TABLES_PER_SHUFFLE - 1))
+        largest = placed.where("core > 0").groupBy(*_CELL).agg(F.mode("core", deterministic=True).alias("largest"))
+        marked = placed.join(save(largest), _CELL, "left").selectExpr(
+            *placed.columns, "node.variant", "core <=> largest AS settled", f"0.5D / {search.cell_vectors} AS load"
         )
-        findings.append(save(map_each_group(meet_tiles(tiled), [*cell, "low", "high"], search.link, _FINDINGS)))
+        findings.append(save(map_each_group(meet_in_tiles(marked, _CELL), [*_CELL, "low", "high"], search.link, _FINDINGS)))
     return union(findings)
 
 
+def _placed(located: DataFrame) -> DataFrame:
+    return located.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
+
+
+def _crowd_centres(located: DataFrame, crowd: int) -> list[np.ndarray]:
+    """The mean vectors of the first table's fullest cells, of those that hold more than ``crowd`` vectors."""
+    placed = _placed(located).where("table = 0")
+    sizes = placed.groupBy(*_CELL).count().where(F.col("count") > crowd)
+    fullest = save(sizes.orderBy(F.desc("count"), *_CELL).limit(_MOST_CORES))
+    if fullest.isEmpty():
+        return []
+    numbers = placed.join(F.broadcast(fullest), _CELL).select(*_CELL, F.posexplode("vector"))
+    means = numbers.groupBy(*_CELL, "pos").agg(F.avg("col").alias("mean")).toArrow().to_pandas()
+    return [centre.to_numpy() for _, centre in means.sort_values("pos").groupby(_CELL)["mean"]]
+
+
 def count_collisions(queries: np.ndarray, others: np.ndarray, window: float) -> np.ndarray:
     """For each query and other point, the number of coordinates in which they lie within ``window``."""
     counts = np.zeros((len(queries), len(others)), np.uint8)

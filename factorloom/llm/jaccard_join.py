@@ -32,7 +32,7 @@ from factorloom.llm.frames import (
     ROW_KEY,
     cell_sides,
     map_each_group,
-    meet_tiles,
+    meet_in_tiles,
     packed,
     row_key,
     save,
@@ -90,7 +90,8 @@ class JaccardJoin:
         with scratch_scope() as keep:
             sets, hopeful = self._screened(docs)
             members = self._blocks(hopeful)
-            links = self._join(hopeful, self._all_tiles(members.withColumn("settled", F.lit(False))), every_pair=True)
+            cells = meet_in_tiles(members.withColumn("settled", F.lit(False)), ["block"])
+            links = self._join(hopeful, cells, every_pair=True)
             ordered = links.selectExpr("least(node, root).doc AS left_id", "greatest(node, root).doc AS right_id")
             return keep(ordered.distinct()), keep(sets.selectExpr("doc_id", f"nullif(node.doc, {NO_ID}) AS set_id"))
 
@@ -110,7 +111,7 @@ class JaccardJoin:
             roots = connected_components(self._join(hopeful, self._own_tiles(members)))
             stragglers = self._unsettled_blocks(members, roots)
             if not stragglers.isEmpty():
-                roots = connected_components(roots.union(self._join(hopeful, self._all_tiles(stragglers))))
+                roots = connected_components(roots.union(self._join(hopeful, meet_in_tiles(stragglers, ["block"]))))
             rooted = sets.join(roots, "node", "left")
             return keep(rooted.selectExpr("doc_id", *ROW_KEY, "size", "coalesce(root, node) AS root"))
 
@@ -163,22 +164,7 @@ class JaccardJoin:
         large = save(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         parts = large.groupBy("block", "root").count().groupBy("block")
         divided = parts.agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("parts")).where("parts > 1")
-        return large.join(save(divided), "block").withColumn("settled", F.expr("root = largest"))
-
-    @staticmethod
-    def _all_tiles(members: DataFrame) -> DataFrame:
-        """Cells in which every two members of a block meet, unless both are ``settled``."""
-        loads = members.groupBy("block").agg(
-            F.expr("int(ceil(sum(if(settled, 0, load)))) AS open_tiles"),
-            F.expr("int(ceil(sum(if(settled, load, 0)))) AS settled_tiles"),
-        )
-        dealt = members.join(save(loads), "block").selectExpr(
-            *ROW_KEY,
-            "block",
-            "if(settled, open_tiles + pmod(variant, settled_tiles), pmod(variant, open_tiles)) AS tile",
-            "if(settled, open_tiles, open_tiles + settled_tiles) AS partners",
-        )
-        return meet_tiles(dealt)
+        return large.join(save(divided), "block").selectExpr(*ROW_KEY, "block", "load", "root = largest AS settled")
 
     def _join(self, texts: DataFrame, cells: DataFrame, every_pair: bool = False) -> DataFrame:
         """The links within the cells: ``every_pair``, or only enough of them to connect the same sets."""

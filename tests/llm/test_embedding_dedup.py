@@ -30,7 +30,8 @@ def test_pairs_right_at_the_threshold_reach_the_recall(size):
 
 def test_links_match_brute_force_in_crowded_cells(spark):
     rng = np.random.default_rng(2)
-    points = np.repeat(rng.normal(size=(41, 24)), [120, *[4] * 40], axis=0) + 0.28 * rng.normal(size=(280, 24))
+    groups = np.repeat(rng.normal(size=(42, 24)), [240, 200, *[4] * 40], axis=0)
+    points = groups + rng.uniform(0, 0.45, (600, 1)) * rng.normal(size=(600, 24))
     points = np.concatenate((points, points[:30], points[:10]))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     similar = (units @ units.T >= 0.9) & ~np.eye(len(points), dtype=bool)
