@@ -29,14 +29,13 @@ from factorloom.llm.toxic_context import context_scores
 from factorloom.operators.ranking import first_per_key
 from factorloom.scratch import scratch_scope
 
-_EVIDENCE = "struct<words: long, hits: array<struct<term: string, uses: long, abuse: double>>>"
-_FEATURES = (
-    "log1p(aggregate(evidence.hits, 0D, (total, hit) -> total + hit.abuse) / 4)",
-    "log1p(evidence.words / 200)",
-)
+_HITS = "array<struct<term: string, uses: long, abuse: double>>"
+_EVIDENCE = "log1p(aggregate(hits, 0D, (total, hit) -> total + hit.abuse) / 4)"
 _TERM_LETTERS = (3, 30)
 # No match weighs more than this many nats, so that certain terms count alike however often they were seen.
 _GREATEST_WEIGHT = 5.0
+# A text of more words than this holds that many more matches by chance, which takes from each one's weight.
+_TYPICAL_WORDS = 300
 # Unless the sample shows otherwise, each further edit is taken to be this much rarer in abusive use.
 _MISSPELLING_RATE = 0.1
 # A word in this many clean documents, and mostly in those, isn't read as a misspelling of anything.
@@ -54,9 +53,9 @@ class Lexicon:
 
     @classmethod
     def of(cls, terms: Sequence[str], everyday: Sequence[str] = ()) -> "Lexicon":
-        """A hand-made lexicon of lower-case words, in which all matches weigh the same."""
+        """A hand-made lexicon of lower-case words, in which every match has the greatest weight."""
         hashes = plain_words(pa.array(everyday, pa.string())).hashes
-        return cls(terms, np.full((len(terms), MOST_EDITS + 1), _GREATEST_WEIGHT), hashes)
+        return cls(terms, np.full((len(terms), MOST_EDITS + 1), np.inf), hashes)
 
     def matches(self, trie: LexiconTrie, words: Words) -> Matches:
         found = trie.find(words)
@@ -68,10 +67,12 @@ class Lexicon:
 class ToxicityModel:
     lexicon: Lexicon
     intercept: float
-    slopes: Sequence[float]
+    slope: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1500) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1500
+) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``max_examples`` documents, trying at most ``max_terms`` terms.
 
     Without any labelled document, every score is 0.5.
@@ -79,31 +80,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     with scratch_scope():
         sample = save(_thinned(labelled_sample(docs, labels, "toxic", max_examples)))
         lexicon = _learn_lexicon(sample, max_terms)
-        examples = with_evidence(sample, lexicon).selectExpr("doc_id", "label", *_FEATURES).toArrow().sort_by("doc_id")
-    features = np.column_stack([column.to_numpy() for column in examples.columns[2:]])
-    intercept, slopes = fit_logistic(features, examples["label"].to_numpy(), lasso=0, ridge=0.03)
-    return ToxicityModel(lexicon, intercept, slopes.tolist())
+        examples = with_hits(sample, lexicon).selectExpr("doc_id", "label", _EVIDENCE).toArrow().sort_by("doc_id")
+    _, outcomes, evidence = (column.to_numpy() for column in examples.columns)
+    intercept, (slope,) = fit_logistic(evidence[:, None], outcomes, lasso=0, ridge=0.03)
+    return ToxicityModel(lexicon, intercept, float(slope))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` and the ``hits`` behind it. Nothing is shuffled."""
-    evidence = with_evidence(docs.select("doc_id", readable_text()), model.lexicon)
-    terms = (slope * F.expr(feature) for slope, feature in zip(model.slopes, _FEATURES, strict=True))
-    return evidence.select("doc_id", probability(model.intercept + sum(terms)).alias("score"), "evidence.hits")
+    score = probability(model.intercept + model.slope * F.expr(_EVIDENCE))
+    found = with_hits(docs.select("doc_id", readable_text()), model.lexicon)
+    return found.select("doc_id", score.alias("score"), "hits")
 
 
-def with_evidence(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the struct ``evidence``: the number of ``words``, and for each term found its ``uses`` and ``abuse``."""
-    return with_computed(docs, "evidence", _EVIDENCE, partial(_evidence, lexicon, LexiconTrie(lexicon.terms)), "text")
+def with_hits(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add or replace the list ``hits``: each ``term`` found in the text, its ``uses`` and their ``abuse`` in nats."""
+    return with_computed(docs, "hits", _HITS, partial(_hits, lexicon, LexiconTrie(lexicon.terms)), "text")
 
 
-def _evidence(lexicon: Lexicon, trie: LexiconTrie, texts: pa.Array) -> pa.Array:
+def _hits(lexicon: Lexicon, trie: LexiconTrie, texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
     found = lexicon.matches(trie, words)
-    hits = pd.DataFrame({"word": found.words, "term": found.terms, "abuse": lexicon.weights[found.terms, found.edits]})
+    owners = np.searchsorted(words.bounds, found.words, "right") - 1
+    chances = np.log(np.maximum(words.counts[owners] / _TYPICAL_WORDS, 1))
+    weights = np.minimum(lexicon.weights[found.terms, found.edits] - chances, _GREATEST_WEIGHT)
+    hits = pd.DataFrame({"text": owners, "word": found.words, "term": found.terms, "abuse": weights})
     hits = hits[hits.abuse > 0].sort_values("abuse", ascending=False, kind="stable").drop_duplicates("word")
     hits["abuse"] *= context_scores(words, hits.word.to_numpy())
-    hits["text"] = np.searchsorted(words.bounds, hits.word, "right") - 1
     terms = hits.groupby(["text", "term"]).abuse.agg(["size", "sum"]).reset_index()
     fields = {
         "term": pa.array(lexicon.terms, pa.string()).take(terms["term"].to_numpy()),
@@ -111,7 +114,7 @@ def _evidence(lexicon: Lexicon, trie: LexiconTrie, texts: pa.Array) -> pa.Array:
         # Repeating one word says less than using several.
         "abuse": (terms["sum"] / np.sqrt(terms["size"])).to_numpy(),
     }
-    return pa.StructArray.from_arrays([words.counts, record_lists(terms["text"], len(texts), fields)], ["words", "hits"])
+    return record_lists(terms["text"], len(texts), fields)
 
 
 def _thinned(sample: DataFrame) -> DataFrame:
@@ -173,14 +176,15 @@ def _match_weights(clean: np.ndarray, toxic: np.ndarray, chance: float) -> np.nd
     """How much likelier a match of each term at each distance is in toxic than in clean text, in nats."""
     presumed = toxic[:, :1] * np.append(0, _MISSPELLING_RATE ** np.arange(1, MOST_EDITS + 1))
     ratios = (toxic + presumed) / chance / ((clean + 0.5) / (1 - chance))
-    return np.log(np.clip(ratios, 1, math.exp(_GREATEST_WEIGHT)))
+    return np.log(np.maximum(ratios, 1))
 
 
 def _documents_per_word(sample: pa.RecordBatch) -> pa.RecordBatch:
     words = plain_words(sample["text"])
     uses = pd.DataFrame({"hash": words.hashes, "text": words.owners}).drop_duplicates().reset_index()
     uses["toxic"] = sample["label"].to_numpy().astype(np.int64)[uses.text]
-    tallies = uses.groupby("hash", sort=False).agg(at=("index", "first"), toxic=("toxic", "sum"), seen=("toxic", "size"))
+    by_word = uses.groupby("hash", sort=False)
+    tallies = by_word.agg(at=("index", "first"), toxic=("toxic", "sum"), seen=("toxic", "size"))
     at, toxic, seen = (tallies[name].to_numpy() for name in ("at", "toxic", "seen"))
     return pa.record_batch({"word": words.spelled(at), "toxic": toxic, "clean": seen - toxic})
 

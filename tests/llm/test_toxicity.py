@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.lexicon import LexiconTrie
-from factorloom.llm.toxicity import Lexicon, fit_toxicity, score_toxicity, with_evidence
+from factorloom.llm.toxicity import Lexicon, fit_toxicity, score_toxicity, with_hits
 from tests.llm.corpus import documents, edit_distance, prose
 from tests.tables import column, table
 
@@ -52,8 +52,8 @@ def test_context_separates_quotation_from_abuse(spark):
         "an idiom or two": 0,
         "you": 0,
     }
-    found = with_evidence(documents(spark, enumerate(abuse)), Lexicon.of(["idiot"], everyday=["idiom"]))
-    totals = [sum(hit.abuse for hit in evidence.hits) for evidence in column(found, "evidence", "doc_id")]
+    found = with_hits(documents(spark, enumerate(abuse)), Lexicon.of(["idiot"], everyday=["idiom"]))
+    totals = [sum(hit.abuse for hit in hits) for hits in column(found, "hits", "doc_id")]
     assert dict(zip(abuse, totals, strict=True)) == pytest.approx(abuse)
 
 
