@@ -87,4 +87,5 @@ def _scan(index: PassageIndex, item_ids: pa.Array, sources: np.ndarray, docs: pa
     matches = matches[:, np.lexsort(matches[::-1])]
     text, item, edits, first, end = matches[:, changes(matches[0]) | changes(matches[1])]
     keys = {key: docs[key].take(text) for key in ROW_KEY}
-    return pa.record_batch(keys | {"item_id": item_ids.take(item), "edits": edits, "first_word": first, "end_word": end})
+    leaks = {"item_id": item_ids.take(item), "edits": edits, "first_word": first, "end_word": end}
+    return pa.record_batch(keys | leaks)

@@ -173,7 +173,8 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
         located = save(with_computed(located, "core", "long", partial(search.cores, centres), "vector"))
         members = located.where("core > 0")
         cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-        findings.append(members.join(F.broadcast(save(cores)), "core").selectExpr("node", "root", "size - copies AS links"))
+        counted = members.join(F.broadcast(save(cores)), "core")
+        findings.append(counted.selectExpr("node", "root", "size - copies AS links"))
     else:
         located = located.withColumn("core", F.lit(0))
 
@@ -183,7 +184,8 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
         marked = placed.join(save(largest), _CELL, "left").selectExpr(
             *placed.columns, "node.variant", "core <=> largest AS settled", f"0.5D / {search.cell_vectors} AS load"
         )
-        findings.append(save(map_each_group(meet_in_tiles(marked, _CELL), [*_CELL, "low", "high"], search.link, _FINDINGS)))
+        tiled = meet_in_tiles(marked, _CELL)
+        findings.append(save(map_each_group(tiled, [*_CELL, "low", "high"], search.link, _FINDINGS)))
     return union(findings)
 
 

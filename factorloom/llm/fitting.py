@@ -42,7 +42,8 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float, ridge:
 
     def loss(candidate: np.ndarray) -> float:
         margin, slopes = margins(candidate), candidate[1:]
-        return (np.logaddexp(0, margin) - targets * margin).sum() + lasso * abs(slopes).sum() + ridge * slopes @ slopes / 2
+        penalty = lasso * abs(slopes).sum() + ridge * slopes @ slopes / 2
+        return (np.logaddexp(0, margin) - targets * margin).sum() + penalty
 
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(margins(weights))

@@ -18,7 +18,17 @@ from factorloom.scratch import scratch_scope, small_table
 UNRECOGNIZED = "NOASSERTION"
 
 # A line or paragraph is a notice if it holds one of these.
-CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain", "creative commons", "cc by", "cc0")
+CUES = (
+    "licens",
+    "licenc",
+    "rights reserved",
+    "permission",
+    "redistribut",
+    "public domain",
+    "creative commons",
+    "cc by",
+    "cc0",
+)
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 
@@ -63,9 +73,10 @@ def _with_notices(files: DataFrame) -> DataFrame:
     rows = files.select("doc_id", *row_key(), "path", lowered)
     # A line with nothing but comment signs ends a paragraph too.
     parts = r"concat(split(text, r'\n|\. '), split(text, r'\n[^\pL\pN\n]*\n'), if(license_file, array(text), array()))"
+    steps = "filter(split(regexp_replace(path, '[^/]*$', ''), '/'), step -> step NOT IN ('', '.'))"
     return rows.selectExpr("*", f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS license_file").selectExpr(
         "* EXCEPT (text)",
-        "array_join(filter(split(regexp_replace(path, '[^/]*$', ''), '/'), step -> step NOT IN ('', '.')), '/') directory",
+        f"array_join({steps}, '/') AS directory",
         f"if({has_cue('text')}, array_distinct(filter({parts}, part -> {has_cue('part')})), array()) AS notices",
     )
 
@@ -85,7 +96,8 @@ def _closest_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]
     """For each ``notice``, its closest template's ``license``, ``cosine`` and number of ``shared_terms``."""
     vocabulary = F.broadcast(_template_vectors(notices.sparkSession, templates))
     weighted = _term_frequencies(notices, "notice").join(vocabulary, "term", "left")
-    weighted = save(weighted.selectExpr("notice", f"tf * coalesce(idf, {math.log1p(len(templates))}D) AS weight", "uses"))
+    rarest = math.log1p(len(templates))
+    weighted = save(weighted.selectExpr("notice", f"tf * coalesce(idf, {rarest}D) AS weight", "uses"))
     norms = weighted.groupBy("notice").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     products = weighted.select("notice", "weight", F.inline("uses")).groupBy("notice", "license", "template")
     dots = products.agg(F.expr("sum(weight * unit_weight) AS dot"), F.count("*").alias("shared_terms"))
@@ -96,16 +108,23 @@ def _closest_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """An inverted index: each ``term``, its ``idf`` among the licences, and its ``uses`` in unit template vectors."""
     rows = [(name, number, text.lower()) for name, texts in templates.items() for number, text in enumerate(texts)]
-    terms = _term_frequencies(small_table(spark, rows, "license string, template int, text string"), "license", "template")
-    rated = terms.selectExpr("*", f"log1p({len(templates)} / size(collect_set(license) OVER (PARTITION BY term))) AS idf")
-    scaled = rated.selectExpr("*", "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template)) unit_weight")
+    texts = small_table(spark, rows, "license string, template int, text string")
+    licenses_using = "size(collect_set(license) OVER (PARTITION BY term))"
+    norm = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template))"
+    scaled = (
+        _term_frequencies(texts, "license", "template")
+        .selectExpr("*", f"log1p({len(templates)} / {licenses_using}) AS idf")
+        .selectExpr("*", f"tf * idf / {norm} AS unit_weight")
+    )
     return scaled.groupBy("term", "idf").agg(F.expr("collect_list(struct(license, template, unit_weight)) AS uses"))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and word pair. Version ``2.0`` reads as ``2``, and years are skipped."""
     spelled_alike = r"regexp_replace(replace(text, 'licenc', 'licens'), r'(?<=\d)\.0\b|\d{4}', '')"
-    words = texts.selectExpr(*keys, rf"explode(array(regexp_extract_all({spelled_alike}, r'\pL+|\d+(\.\d+)?', 0))) words")
+    split = rf"regexp_extract_all({spelled_alike}, r'\pL+|\d+(\.\d+)?', 0)"
+    # A generator keeps the split from being inlined below, where it would be repeated for every word.
+    words = texts.selectExpr(*keys, f"explode(array({split})) AS words")
     terms = "concat(words, transform(words, (word, place) -> concat(word, ' ', get(words, place + 1))))"
     listed = words.selectExpr(*keys, f"explode({terms}) AS term").where("term IS NOT NULL")
     return listed.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))

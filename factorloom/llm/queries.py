@@ -73,7 +73,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the closest one with its word edits."""
-    report = Decontamination().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = Decontamination().report(docs, benchmark)
     closest = "array_min(transform(leaks, leak -> struct(leak.edits, leak.item_id)))"
     return report.selectExpr(
         "doc_id", "contaminated", "size(leaks) AS n_items", f"{closest}.item_id AS item_id", f"{closest}.edits AS edits"

@@ -88,7 +88,9 @@ def _balanced_sum(terms: Sequence[Column]) -> Column:
     return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
 
 
-def _tree_paths(features: dict[str, np.ndarray], labels: np.ndarray, trees: int, depth: int, seed: int) -> Iterator[Rule]:
+def _tree_paths(
+    features: dict[str, np.ndarray], labels: np.ndarray, trees: int, depth: int, seed: int
+) -> Iterator[Rule]:
     """Grow gradient-boosted trees on binned features, and yield the path to each of their nodes."""
     if not len(labels):
         return

@@ -12,7 +12,7 @@ only where it can find something:
    q-grams. The last q-gram is the whole window, so nothing is left over.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -159,10 +159,11 @@ def _sort_buckets(window: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordB
     lengths = pc.binary_length(distinct).to_numpy()
     buckets, parts = (stretches[name].to_numpy()[examples] for name in ("bucket", "part"))
 
-    def ranges(rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray, data: list | None = None) -> pa.RecordBatch:
+    def ranges(rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray, data: Sequence = ()) -> pa.RecordBatch:
         doc, variant, offset = (stretches[name].to_numpy()[rows] for name in _PIECE)
-        content = pa.nulls(len(rows), pa.binary()) if data is None else pa.array(data, pa.binary())
-        return pa.record_batch([doc, variant, offset + starts, offset + ends, content], [*ROW_KEY, "start", "end", "data"])
+        content = pa.array(data, pa.binary()) if data else pa.nulls(len(rows), pa.binary())
+        columns = [doc, variant, offset + starts, offset + ends, content]
+        return pa.record_batch(columns, [*ROW_KEY, "start", "end", "data"])
 
     copied = np.flatnonzero(copies[codes] > 1)
     yield ranges(copied, 0, lengths[codes[copied]])
@@ -178,7 +179,8 @@ def _sort_buckets(window: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordB
             covered = _covered(texts, suffixes[np.sort(np.unique(pointers, return_index=True)[1])], window)
             owners, starts, ends = covered[:, parts[first + covered[0]] > 0]
             places = zip(texts.bounds[owners] + starts, texts.bounds[owners] + ends, strict=True)
-            yield ranges(examples[first + owners], starts, ends, [texts.data[low:high].tobytes() for low, high in places])
+            passed_on = [texts.data[low:high].tobytes() for low, high in places]
+            yield ranges(examples[first + owners], starts, ends, passed_on)
 
 
 def _covered(texts: Texts, suffixes: np.ndarray, window: int) -> np.ndarray:

@@ -51,7 +51,8 @@ def _rank_file(counter: TokenCounter) -> Callable[[str], list]:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, counter.content.splitlines())}
-    return tiktoken.Encoding("counter", pat_str=counter.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("counter", pat_str=counter.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def _tokenizer_json(counter: TokenCounter) -> Callable[[str], list]:

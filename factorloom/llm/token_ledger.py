@@ -86,14 +86,16 @@ def _counted(docs: DataFrame, tokenizers: Mapping[str, TokenCounter]) -> DataFra
     labels = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string")]
     texts = docs.select(*labels, readable_text()).fillna("", "text")
     texts = texts.selectExpr("*", "1L AS n_docs", "bigint(octet_length(text)) AS n_bytes", "xxhash64(text) AS variant")
-    schema = "doc_id long, source string, lang string, n_docs long, n_bytes long, variant long, tokenizer string, n_tokens long"
+    schema = f"{texts.drop('text').schema.toDDL()}, tokenizer string, n_tokens long"
     entries = save(map_partitions(texts, partial(_count_tokens, dict(tokenizers)), schema))
     longest_first = [F.desc("n_bytes"), "variant", "source", "lang"]
     named = first_per_key(entries.where("doc_id IS NOT NULL"), ["doc_id", "tokenizer"], longest_first)
     return named.drop("variant").unionByName(_net(entries.where("doc_id IS NULL")))
 
 
-def _count_tokens(tokenizers: Mapping[str, TokenCounter], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(
+    tokenizers: Mapping[str, TokenCounter], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counters = {}
     for batch in batches:
         counters = counters or {version: counter.load() for version, counter in tokenizers.items()}

@@ -46,5 +46,6 @@ def _quoted(words: Words, hits: np.ndarray) -> np.ndarray:
         marks.append(found)
     breaks = np.append(-1, np.flatnonzero(data == ord("\n")))
     lines = np.searchsorted(breaks, places)
-    at_start, at_word, at_end = np.searchsorted(np.sort(np.concatenate(marks)), [breaks[lines - 1], places, breaks[lines]])
+    in_order = np.sort(np.concatenate(marks))
+    at_start, at_word, at_end = np.searchsorted(in_order, [breaks[lines - 1], places, breaks[lines]])
     return ((at_word - at_start) % 2 == 1) & (at_end > at_word) | (data[breaks[lines - 1] + 1] == ord(">"))

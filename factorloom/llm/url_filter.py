@@ -91,7 +91,8 @@ class UrlFilter:
         compound = F.substring_index(name, ".", -2).isin(list(self.compound_suffixes))
 
         def last_labels(count: int) -> Column:
-            return F.when(compound, F.substring_index(name, ".", -count - 1)).otherwise(F.substring_index(name, ".", -count))
+            plain, longer = (F.substring_index(name, ".", -labels) for labels in (count, count + 1))
+            return F.when(compound, longer).otherwise(plain)
 
         return {
             "suffix": F.when(address, "").otherwise(last_labels(1)),
@@ -150,7 +151,13 @@ def _prior_strength(children: DataFrame, parent: Sequence[str]) -> float:
 
     This is the moment estimate of the beta-binomial's correlation ``1 / (strength + 1)``, pooled over parents.
     """
-    sums = ("sum(bad) bad", "sum(labelled) n", "count(*) k", "sum(pow(bad, 2) / labelled) fit", "sum(pow(labelled, 2)) n2")
+    sums = (
+        "count(*) AS k",
+        "sum(bad) AS bad",
+        "sum(labelled) AS n",
+        "sum(pow(labelled, 2)) AS n2",
+        "sum(pow(bad, 2) / labelled) AS fit",
+    )
     families = children.where("labelled > 0").groupBy(*parent).agg(*map(F.expr, sums)).where("k > 1 AND n > 1")
     varied = families.selectExpr("*", "bad / n * (1 - bad / n) * n / (n - 1) AS variance")
     excess, scale = varied.selectExpr(

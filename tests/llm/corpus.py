@@ -28,7 +28,10 @@ def prose(seed: int, words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns whose names clash."""
-    full = [(doc_id, text, "xx", *(source or ["web"]), None if text is None else len(text)) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, "xx", *(source or ["web"]), None if text is None else len(text))
+        for doc_id, text, *source in rows
+    ]
     return with_clashes(table(spark, DOCUMENTS, *full))
 
 

@@ -9,7 +9,17 @@ import pytest
 import corpus_pipeline
 from factorloom.llm import queries
 from factorloom.scratch import materialize
-from tests.llm.corpus import bag, documents, gaps, jaccard_links, least_ids, prose, repeated_spans, shingle_set, words_of
+from tests.llm.corpus import (
+    bag,
+    documents,
+    gaps,
+    jaccard_links,
+    least_ids,
+    prose,
+    repeated_spans,
+    shingle_set,
+    words_of,
+)
 from tests.tables import table, to_pandas
 
 
@@ -35,8 +45,12 @@ def test_similar_documents(spark, small):
 
 def test_benchmark_leaks(spark, data_root):
     docs, items = (pd.read_parquet(data_root / "sf0.01" / f"{name}.parquet") for name in ("documents", "benchmark"))
-    expected = [(doc_id, any(item in text for item in items.text)) for doc_id, text in zip(docs.doc_id, docs.text, strict=True)]
-    assert bag(queries.benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated")) == bag(expected)
+    expected = [
+        (doc_id, any(item in text for item in items.text)) for doc_id, text in zip(docs.doc_id, docs.text, strict=True)
+    ]
+    assert bag(
+        queries.benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated")
+    ) == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +84,9 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
     for (name, stage), expected in zip(corpus_pipeline.STAGES, after, strict=False):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == first.dtypes
-        assert bag(docs.select("doc_id", "text", "n_chars")) == bag((*row, len(row[1])) for row in expected.items()), name
+        assert bag(docs.select("doc_id", "text", "n_chars")) == bag(
+            (*row, len(row[1])) for row in expected.items()
+        ), name
 
     words = {"a": 0, "b": 0}
     for row in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect():

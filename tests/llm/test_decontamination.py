@@ -10,7 +10,15 @@ from factorloom.llm.texts import plain_words
 from tests.llm.corpus import bag, documents, edit_distance, prose
 from tests.tables import table
 
-ITEMS = [(1, prose(1, 20)), (2, prose(2, 50)), (2, prose(2, 50)), (3, prose(3, 180)), (4, "too short"), (5, None), (None, prose(6, 12))]
+ITEMS = [
+    (1, prose(1, 20)),
+    (2, prose(2, 50)),
+    (2, prose(2, 50)),
+    (3, prose(3, 180)),
+    (4, "too short"),
+    (5, None),
+    (None, prose(6, 12)),
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -30,7 +38,9 @@ def test_verification_is_the_exact_edit_distance():
     rng = np.random.default_rng(0)
     patterns, regions = rng.integers(0, 3, (300, 8)), rng.integers(0, 3, (300, 14))
     pattern_lengths, region_lengths = rng.integers(1, 9, 300), rng.integers(0, 15, 300)
-    for row, (edits, first, end) in enumerate(zip(*closest_stretches(patterns, pattern_lengths, regions, region_lengths), strict=True)):
+    for row, (edits, first, end) in enumerate(
+        zip(*closest_stretches(patterns, pattern_lengths, regions, region_lengths), strict=True)
+    ):
         pattern, region = patterns[row, : pattern_lengths[row]], regions[row, : region_lengths[row]]
         assert edits == edit_distance(pattern, region, anywhere=True) == edit_distance(pattern, region[first:end])
 
@@ -38,7 +48,10 @@ def test_verification_is_the_exact_edit_distance():
 @pytest.mark.parametrize("length", [10, 24, 60, 95])
 def test_copies_with_the_most_edits_allowed_reach_the_recall(length):
     rng, items = random.Random(length), [prose(seed, length) for seed in range(300)]
-    texts = [f"{prose(-n - 999, n % 3 * 10)} {garbled(item, length // 5, rng)} {prose(n + 9999, n % 2 * 10)}" for n, item in enumerate(items)]
+    texts = [
+        f"{prose(-n - 999, n % 3 * 10)} {garbled(item, length // 5, rng)} {prose(n + 9999, n % 2 * 10)}"
+        for n, item in enumerate(items)
+    ]
     index = PassageIndex(np.split(plain_words(pa.array(items)).hashes, len(items)), edit_rate=0.2, recall=0.99, seed=0)
     words = plain_words(pa.array(texts))
     passage, _, first, _ = index.search(words).T
@@ -51,7 +64,10 @@ def test_report_names_each_leak(spark, block_bytes):
     first, long = prose(1, 20).split(), prose(3, 180).split()
     rows = {
         (1, prose(1, 20)): [(1, 0, 0, 20)],
-        (2, f"{prose(20, 30_000)} «{', '.join(first).upper()}»\n{prose(2, 50)}"): [(1, 0, 30_000, 30_020), (2, 0, 30_020, 30_070)],
+        (
+            2,
+            f"{prose(20, 30_000)} «{', '.join(first).upper()}»\n{prose(2, 50)}",
+        ): [(1, 0, 30_000, 30_020), (2, 0, 30_020, 30_070)],
         (3, " ".join(["before", *first[:5], "changed", *first[6:12], *first[13:]])): [(1, 2, 1, 20)],
         (4, " ".join(long[90:])): [(3, 0, 0, 90)],
         (5, " ".join(first[:15])): [],

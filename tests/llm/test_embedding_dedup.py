@@ -23,7 +23,9 @@ def test_pairs_right_at_the_threshold_reach_the_recall(size):
     search, rng = CollisionSearch(recall=0.97), np.random.default_rng(1)
     bases, _ = np.linalg.qr(rng.normal(size=(3000, 64, 2)))
     left, right = bases[:, :, 0], bases @ [0.9, math.sqrt(1 - 0.9**2)]
-    cells = [np.array(search.cells(*search.layout(size), pa.array(side.tolist())).to_pylist()) for side in (left, right)]
+    cells = [
+        np.array(search.cells(*search.layout(size), pa.array(side.tolist())).to_pylist()) for side in (left, right)
+    ]
     collisions = (abs((left - right) @ rng.normal(size=(64, search.projections))) <= search.window).sum(axis=1)
     assert ((cells[0] == cells[1]).any(axis=1) & (collisions >= search.min_collisions)).mean() >= 0.95
 
@@ -43,7 +45,14 @@ def test_links_match_brute_force_in_crowded_cells(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1e300, 2e300]), (None, [1e-300, 2e-300]), (3, [1.0, 2.0, 0.0]), (4, [-1.0, -2.0])]
+    rows = [
+        (1, [1.0, 2.0]),
+        (1, [1.0, 2.0]),
+        (2, [1e300, 2e300]),
+        (None, [1e-300, 2e-300]),
+        (3, [1.0, 2.0, 0.0]),
+        (4, [-1.0, -2.0]),
+    ]
     found = near_duplicate_vectors(vectors(spark, [*rows, *enumerate(unusable, 10)]))
     alone = [(number, 0, number, True) for number in (3, 4, *range(10, 22))]
     assert bag(found) == bag([(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (None, 3, 1, False), *alone])

@@ -24,7 +24,9 @@ TARGETS = {"B": 300, "a": 9000, "b": 0, "é": 2700, "ü": 10_000, None: 3000}
     ("budget", "targets"), [(8, [5, 2, 1, 0]), (40, [10, 20, 10, 0]), (70, [10, 25, 35, 0]), (999, [10, 25, 100, 0])]
 )
 def test_excess_is_reshared_until_no_source_is_over_its_cap(spark, budget, targets):
-    sources = table(spark, "n int, weight double, cap double", (0, 5.0, 10.0), (1, 2.0, 25.0), (2, 1.0, 100.0), (3, 0.0, 9.0))
+    sources = table(
+        spark, "n int, weight double, cap double", (0, 5.0, 10.0), (1, 2.0, 25.0), (2, 1.0, 100.0), (3, 0.0, 9.0)
+    )
     assert column(fill_to_caps(sources, budget), "target", "n") == pytest.approx(targets)
 
 

@@ -40,7 +40,9 @@ ROWS = [
 def test_pointers_order_suffixes_by_their_first_bytes(strings, depth):
     texts = Texts.of(pa.array(strings * 2, pa.string()))
     suffixes, pointers = bucket_pointers(texts, depth)
-    ranked = sorted((pointer, texts.data[at : at + depth].tobytes()) for at, pointer in zip(suffixes, pointers, strict=True))
+    ranked = sorted(
+        (pointer, texts.data[at : at + depth].tobytes()) for at, pointer in zip(suffixes, pointers, strict=True)
+    )
     assert len(ranked) == sum(max(length - depth + 1, 0) for length in texts.lengths)
     for (pointer, prefix), (next_pointer, next_prefix) in pairwise(ranked):
         assert prefix == next_prefix if pointer == next_pointer else prefix < next_prefix
@@ -68,7 +70,9 @@ def test_removal_matches_brute_force(spark, bucket_bytes):
         for (doc_id, text), own in zip(ROWS, spans, strict=True)
     ]
     found = remove_repeats(documents(spark, ROWS), 40, bucket_bytes).collect()
-    assert bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == bag(expected)
+    assert bag(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found
+    ) == bag(expected)
 
 
 def test_edited_documents_stay_valid_text_and_keep_their_columns(spark):

@@ -13,7 +13,9 @@ from tests.llm.corpus import bag, documents
 def counter(*merges: bytes) -> TokenCounter:
     """A made-up vocabulary of all single bytes and the given merges."""
     tokens = [*(bytes([byte]) for byte in range(256)), *merges]
-    return TokenCounter(".tiktoken", b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    return TokenCounter(
+        ".tiktoken", b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    )
 
 
 BYTES, PAIRS = {"v1": counter()}, {"v2": counter(b"aa")}
@@ -26,19 +28,25 @@ def totals(ledger: TokenLedger):
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     assert not totals(ledger)
-    first = documents(spark, [(1, "aaaa"), (1, "aaaa"), (1, "b"), (2, "é"), (3, None, None), (None, "aa"), (None, "aa")])
+    first = documents(
+        spark, [(1, "aaaa"), (1, "aaaa"), (1, "b"), (2, "é"), (3, None, None), (None, "aa"), (None, "aa")]
+    )
     assert ledger.apply(5, BYTES, first)
     assert totals(ledger) == bag([("v1", "web", 4, 10), ("v1", None, 1, 0)])
 
     changes = documents(spark, [(1, "a" * 60_000, "books"), (2, "revised and deleted"), (4, "")])
-    assert ledger.apply(3, BYTES | PAIRS, changes, deletes=documents(spark, [(2, ""), (3, ""), (3, ""), (9, ""), (None, "")]))
+    assert ledger.apply(
+        3, BYTES | PAIRS, changes, deletes=documents(spark, [(2, ""), (3, ""), (3, ""), (9, ""), (None, "")])
+    )
     expected = bag([("v1", "web", 3, 4), ("v2", "web", 1, 0), ("v1", "books", 1, 60_000), ("v2", "books", 1, 30_000)])
     assert totals(ledger) == expected
 
     reopened = TokenLedger(spark, str(tmp_path))
     assert not reopened.apply(5, BYTES, first)
     assert totals(reopened) == expected
-    assert bag(reopened.document_counts().select("doc_id", "n_tokens")) == bag([(1, 60_000), (1, 30_000), (4, 0), (4, 0)])
+    assert bag(
+        reopened.document_counts().select("doc_id", "n_tokens")
+    ) == bag([(1, 60_000), (1, 30_000), (4, 0), (4, 0)])
 
 
 def test_a_batch_that_stops_before_its_commit_counts_once_when_repeated(spark, tmp_path, monkeypatch):

@@ -32,7 +32,9 @@ def pages(spark, rows):
 
 def crawl(hosts: dict[str, tuple[int, int]]) -> list[tuple]:
     """So many bad and good pages of each host, and one without a label."""
-    return [(0, f"http://{host}/fr/", bad) for host, (n, m) in hosts.items() for bad in [True] * n + [False] * m + [None]]
+    return [
+        (0, f"http://{host}/fr/", bad) for host, (n, m) in hosts.items() for bad in [True] * n + [False] * m + [None]
+    ]
 
 
 def test_longest_fitting_rule_decides(spark):
@@ -42,7 +44,13 @@ def test_longest_fitting_rule_decides(spark):
 
 def test_hosts_with_little_evidence_are_judged_by_their_relatives(spark, any_group_size):
     hosts = {f"h{n}.farm.co.uk": (28, 2) for n in range(6)} | {f"h{n}.site{n % 5}.co.uk": (1, 29) for n in range(15)}
-    probes = {"new.farm.co.uk:8080": (0, 0), "unlucky.site1.co.uk": (2, 0), "fresh.co.uk": (0, 0), "10.0.0.1": (60, 1), "bad.org": (60, 1)}
+    probes = {
+        "new.farm.co.uk:8080": (0, 0),
+        "unlucky.site1.co.uk": (2, 0),
+        "fresh.co.uk": (0, 0),
+        "10.0.0.1": (60, 1),
+        "bad.org": (60, 1),
+    }
     judged = UrlFilter(URL_RULES).judge(pages(spark, crawl(hosts | probes)), F.col("bad"))
     blocked = {row.host for row in judged.where("verdict = 'block'").collect()}
     assert blocked == {host for host in hosts | probes if "farm" in host} | {"10.0.0.1"}
@@ -50,7 +58,11 @@ def test_hosts_with_little_evidence_are_judged_by_their_relatives(spark, any_gro
 
 def test_prior_strength_and_bound_agree_with_a_simulation(spark):
     rng = np.random.default_rng(0)
-    rows = [(f"h{n}.example.com", bool(bad)) for n, share in enumerate(rng.beta(3, 7, 400)) for bad in rng.random(20) < share]
+    rows = [
+        (f"h{n}.example.com", bool(bad))
+        for n, share in enumerate(rng.beta(3, 7, 400))
+        for bad in rng.random(20) < share
+    ]
     hosts = UrlFilter().reputation(table(spark, "host string, bad boolean", *rows)).collect()
     assert hosts[0].total - 20 == pytest.approx(10, rel=0.25)
     for host in hosts[:20]:
