@@ -62,7 +62,8 @@ def _contenders(scored: DataFrame, groups: Groups, size: int, quota: int) -> Dat
     Both limits apply before the shuffle, so a large group is never sorted whole.
     """
     scored = _keyed(scored, groups)
-    picks = top_n(sector_top_k(scored, groups, quota).drop("sector_rank"), groups, size).withColumn("in_quota", F.lit(True))
+    within_quota = sector_top_k(scored, groups, quota).drop("sector_rank")
+    picks = top_n(within_quota, groups, size).withColumn("in_quota", F.lit(True))
     best = top_n(scored, groups, size).withColumn("in_quota", F.lit(False))
     return first_per_key(picks.unionByName(best), [*groups.keys, "symbol"], [F.desc("in_quota")]).drop("rank")
 

@@ -79,7 +79,8 @@ def net_returns(history: DataFrame, bars: DataFrame, cost_rate: float = 0.001) -
     latest_close = "last(close, true) OVER (PARTITION BY symbol ORDER BY day, date NULLS FIRST) AS price"
     priced = union_batches(closes, asked.where("next_day IS NOT NULL")).selectExpr("*", latest_close)
     earned = growth("max(if(day = next_day, price, NULL))", "max(if(day = date, price, NULL))")
-    carried = priced.where("date IS NOT NULL").groupBy("symbol", "next_day", "weight").agg(F.expr(f"nvl({earned}, 0) gain"))
+    periods = priced.where("date IS NOT NULL").groupBy("symbol", "next_day", "weight")
+    carried = periods.agg(F.expr(f"nvl({earned}, 0) AS gain"))
     carried = carried.selectExpr("symbol", "next_day AS date", "weight * gain AS gain", "weight * (1 + gain) AS worth")
 
     positions = history.join(carried, ["date", "symbol"], "full").fillna(0.0)

@@ -153,7 +153,8 @@ class Landing:
             return select_available(read_listing_csv(self.folder / table, run_date), declared.names)
         place, files = self._place(table), []
         if run_date is not None and place.is_folder():
-            run = self.spark.read.schema(StructType([_RUN_DATE])).parquet(place.path).where(F.col("run_date") == run_date)
+            dates = self.spark.read.schema(StructType([_RUN_DATE])).parquet(place.path)
+            run = dates.where(F.col("run_date") == run_date)
             files = [unquote(row.file_path) for row in run.select("_metadata.file_path").distinct().collect()]
         return self.read_files(table, declared, files)
 

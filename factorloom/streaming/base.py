@@ -104,7 +104,8 @@ class WindowedJob(StreamingJob, ABC):
         events = with_sql(events, {self.window_column: f"timestamp_micros(fetched - pmod(fetched, {length}))"})
         events = pin(events.distinct())
         first, last = events.selectExpr("nvl(min(fetched), 0)", "nvl(max(fetched), 0)").first()
-        nearby = self.events.read(self.events.append(events)).where(F.col("fetched").between(first - length, last + length))
+        months = self.events.append(events)
+        nearby = self.events.read(months).where(F.col("fetched").between(first - length, last + length))
         touched = nearby.join(events.select(*self.keys).distinct(), list(self.keys), "left_semi").distinct()
         totals = (F.expr(f"{sql} AS {name}") for name, sql in self.aggregates.items())
         self.windows.upsert(touched.groupBy(*self.keys).agg(*totals))

@@ -20,7 +20,18 @@ from factorloom.sources.landing import LISTING_SCHEMA, RAW_BAR_SCHEMA, RESPONSE_
 from factorloom.stores.bar_history import BarHistory
 from factorloom.stores.snapshots import MissingSnapshotError
 from factorloom.stores.warehouse import Warehouse
-from tests.landing import FEATURES, RUN_DATES, SELECTION, SYMBOLS, answer, instant, land_market, payload, raw_bar, write_rows
+from tests.landing import (
+    FEATURES,
+    RUN_DATES,
+    SELECTION,
+    SYMBOLS,
+    answer,
+    instant,
+    land_market,
+    payload,
+    raw_bar,
+    write_rows,
+)
 from tests.tables import column, day
 
 RUN_DATE = RUN_DATES[-1]
@@ -201,7 +212,9 @@ def test_an_empty_rerun_leaves_no_earlier_holdings(spark, landed, output):
     write_rows(Path(landed, "candle_responses.parquet", "late.parquet"), RESPONSE_SCHEMA, failures)
     assert run(fresh=True)["outcome"] == "empty"
     warehouse = Warehouse(spark, output)
-    assert not any(store.has(RUN_DATE) for store in (warehouse.collected_bars, warehouse.features, warehouse.selections(4)))
+    assert not any(
+        store.has(RUN_DATE) for store in (warehouse.collected_bars, warehouse.features, warehouse.selections(4))
+    )
     assert len(Path(warehouse.portfolio_csv(RUN_DATE, 4).path).read_text().splitlines()) == 1
     assert Path(warehouse.symbol_list(RUN_DATE, 4).path).read_text() == ""
 
@@ -211,7 +224,9 @@ def test_selection_reads_only_the_last_day_of_a_panel_stored_in_date_order(spark
     for file in Path(Warehouse(spark, output).features.folder(RUN_DATE).path).glob("part-*"):
         assert pd.read_parquet(file).date.is_monotonic_increasing
     days, slice_at = [], portfolio_plans.latest_cross_section
-    monkeypatch.setattr(portfolio_plans, "latest_cross_section", lambda rows, day: days.append(day) or slice_at(rows, day))
+    monkeypatch.setattr(
+        portfolio_plans, "latest_cross_section", lambda rows, day: days.append(day) or slice_at(rows, day)
+    )
     monkeypatch.setattr("factorloom.jobs.selection.panel_shape", stop)
     assert publish_portfolio(spark, RUN_DATE, output, SELECTION, diagnose=False)["holdings"] == 4
     assert days == [day(34), day(34)]
@@ -223,7 +238,9 @@ def test_a_stopped_incremental_run_resumes_and_then_opens_no_merged_file(spark,
 
     merge = BarHistory.merge
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(BarHistory, "merge", lambda self, *a, **b: stop() if self.revision == 2 else merge(self, *a, **b))
+        patched.setattr(
+            BarHistory, "merge", lambda self, *a, **b: stop() if self.revision == 2 else merge(self, *a, **b)
+        )
         run()
     report = run()
     assert report["history"] == {"merged": [f"answers of {RUN_DATE}"], "revision": 3}

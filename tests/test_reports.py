@@ -52,7 +52,11 @@ def test_coercion_report(spark):
 
 
 def test_implausible_bars(spark):
-    bars = [("flat", day(0), 1, 1, 1, 1, 0, 0), ("gap", day(0), 5, None, 4, 9, 1, 1), ("bad", day(0), 0, 2, 1, 1, -1, 1)]
+    bars = [
+        ("flat", day(0), 1, 1, 1, 1, 0, 0),
+        ("gap", day(0), 5, None, 4, 9, 1, 1),
+        ("bad", day(0), 0, 2, 1, 1, -1, 1),
+    ]
     check(
         lambda rows: quality.implausible_bars(rows).select("symbol", "problem"),
         table(spark, BARS, *bars),
@@ -104,10 +108,21 @@ def test_describe(spark, bounded):
 
 
 def test_repeated_listings(spark):
-    listed = [(3, "A", "x", "IT"), (1, "A", "x", None), (2, "B", "y", None), (4, "B", "y", None), (5, None, "", ""), (6, None, "", "")]
+    listed = [
+        (3, "A", "x", "IT"),
+        (1, "A", "x", None),
+        (2, "B", "y", None),
+        (4, "B", "y", None),
+        (5, None, "", ""),
+        (6, None, "", ""),
+    ]
     check(
         quality.repeated_listings,
-        table(spark, "run_date date, seq int, symbol string, name string, sector string", *((day(0), *row) for row in listed)),
+        table(
+            spark,
+            "run_date date, seq int, symbol string, name string, sector string",
+            *((day(0), *row) for row in listed),
+        ),
         (day(0), "A", 2, 1, "sector"),
         (day(0), "B", 2, 2, ""),
     )
@@ -149,7 +164,9 @@ def test_sweep_shows_what_the_quota_changes(spark):
     base = SelectionSettings(recipe=ScoreRecipe((Factor("mom", "ret_60d", 1, 1.0),)))
 
     def sweep(rows):
-        swept = sweep_settings(rows, DATES, [2], [1, 2], base).where("use_index AND exclude_konex AND method = 'inv_vol'")
+        swept = sweep_settings(rows, DATES, [2], [1, 2], base).where(
+            "use_index AND exclude_konex AND method = 'inv_vol'"
+        )
         return swept.select("sector_quota", "rank", "symbol", "weight")
 
     check(sweep, rows, (1, 1, "A", 0.5), (1, 2, "F", 0.5), (2, 1, "A", 0.5), (2, 2, "B", 0.5))
@@ -159,7 +176,12 @@ def test_score_attribution(spark):
     recipe = ScoreRecipe((Factor("up", "a", 1, 3.0), Factor("down", "b", -1, 1.0)))
     check(
         lambda rows: diagnostics.score_attribution(rows, recipe).select("symbol", "factor", "contribution"),
-        table(spark, "symbol string, rank int, a int, z_a double, b int, z_b double", ("A", 1, 9, 2, 8, 1), ("B", 2, None, None, 0, -2)),
+        table(
+            spark,
+            "symbol string, rank int, a int, z_a double, b int, z_b double",
+            ("A", 1, 9, 2, 8, 1),
+            ("B", 2, None, None, 0, -2),
+        ),
         *[("A", "up", 1.5), ("A", "down", -0.25), ("B", "up", 0), ("B", "down", 0.5)],
     )
 
@@ -183,7 +205,13 @@ def test_quintiles_break_ties_by_symbol(spark):
 
 
 def test_sector_indexes(spark):
-    rows = [("IT", day(0), 3, 0.2), ("IT", day(0), 1, -0.2), ("IT", day(0), 0, 9), ("IT", day(1), 5, None), ("IT", day(2), 5, 1)]
+    rows = [
+        ("IT", day(0), 3, 0.2),
+        ("IT", day(0), 1, -0.2),
+        ("IT", day(0), 0, 9),
+        ("IT", day(1), 5, None),
+        ("IT", day(2), 5, 1),
+    ]
     check(
         performance.sector_indexes,
         table(spark, "sector string, date date, market_cap double, ret_1d double", *rows, (" ", day(0), 1, 1)),
@@ -196,7 +224,9 @@ def test_net_returns_pay_for_undoing_the_drift(spark):
     closes = [("A", day(0), 10), ("A", day(1), 30), ("A", day(2), 0), ("B", day(2), 7)]
     held = [(day(when), symbol, 0.5) for when in (0, 2) for symbol in "AB"] + [(day(2), "C", None)]
     check(
-        lambda rows: performance.net_returns(rows, table(spark, "symbol string, date date, close double", *closes), 0.1),
+        lambda rows: performance.net_returns(
+            rows, table(spark, "symbol string, date date, close double", *closes), 0.1
+        ),
         table(spark, "date date, symbol string, weight double", *held),
         (day(0), 0, 1, 0.1, -0.1, 0.9),
         (day(2), 1, 0.5, 0.05, 0.9, 1.71),
@@ -205,7 +235,9 @@ def test_net_returns_pay_for_undoing_the_drift(spark):
 
 def test_new_highs_need_a_full_history(spark):
     closes = {"up": [5] * 120 + [6], "down": [9, *[None] * 119, 3], "flat": [5] * 121, "young": [5] * 119 + [6]}
-    bars = [(name, day(121 - len(row) + n), *[close] * 6) for name, row in closes.items() for n, close in enumerate(row)]
+    bars = [
+        (name, day(121 - len(row) + n), *[close] * 6) for name, row in closes.items() for n, close in enumerate(row)
+    ]
     check(
         lambda rows: market_breadth(rows).where(f"date = '{day(120)}'"),
         table(spark, BARS, *bars),
@@ -218,7 +250,9 @@ def test_indicators_follow_their_recursions_over_a_long_history(spark):
         return values.ewm(alpha=weight, adjust=False).mean()
 
     close = pd.Series(100 * np.exp(np.random.default_rng(1).normal(0, 0.02, 5000).cumsum()))
-    bars = pd.DataFrame({"symbol": "A", "date": map(day, close.index), "high": close + 1, "low": close * 0.9, "close": close})
+    bars = pd.DataFrame(
+        {"symbol": "A", "date": map(day, close.index), "high": close + 1, "low": close * 0.9, "close": close}
+    )
     unpriced = bars.head(1).assign(date=day(-1), low=0.0)
     found = to_pandas(technical_indicators(from_pandas(spark, pd.concat([bars, unpriced]))), "date")
     macd, edges = smooth(close, 2 / 13) - smooth(close, 2 / 27), pd.concat([bars.high, bars.low, close.shift()], axis=1)
