@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.text import has_text
-from factorloom.operators.components import connected_components, least_reachable
+from factorloom.operators.components import least_reachable
 from factorloom.operators.groups import Groups, with_stats
 from factorloom.operators.ranking import first_rows
+from factorloom.operators.tiles import cell_sides, components_within
 from factorloom.scratch import pin
 
 MIN_SHARED_DAYS = 60
@@ -44,7 +45,7 @@ def correlated_peers(
     )
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
-        symbols, returns, is_left = _unpack(tile)
+        (symbols, returns), is_left = _unpack(tile), tile["is_left"].to_numpy()
         days, correlation = pairwise_correlation(returns[is_left], returns[~is_left], min_days)
         correlation[np.isnan(correlation) | (symbols[is_left, None] == symbols[~is_left])] = -np.inf
         # Near-ties go on to the final ranking, which compares correlations to nine decimals.
@@ -65,26 +66,23 @@ def comovement_groups(
     """Group the symbols that are linked, directly or through others, within their industry.
 
     Two symbols are linked if their returns correlate by at least ``threshold``. Every symbol of the
-    panel gets a row, with its group's least symbol and size.
+    panel gets a row, with its group's least symbol and size. In a large industry, the symbols that are
+    already known to be in its largest group aren't compared with each other again.
     """
-    series = pin(_return_series(panel, min_days, "industry").where(has_text("industry")))
-    sized = with_stats(series, Groups.measure(series, "industry"), {"members": "count(*)"})
-    blocks = f"ceil(members / {block_symbols})"
-    tiles = sized.selectExpr("*", f"{_own_block(blocks)} AS own", f"{_every_block(blocks)} AS other").selectExpr(
-        *series.columns, "own <= other AS is_left", "least(own, other) AS a", "greatest(own, other) AS b"
-    )
+    series = _return_series(panel, min_days, "industry").where(has_text("industry"))
+    series = pin(series.selectExpr("*", "symbol AS node", f"1D / {block_symbols} AS load"))
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        symbols, returns, is_left = _unpack(tile)
-        left = np.flatnonzero(is_left)
-        right = left if tile["a"][0] == tile["b"][0] else np.flatnonzero(~is_left)
+    def link_cell(cell: pa.Table) -> pa.Table:
+        (symbols, returns), (left, right) = _unpack(cell), cell_sides(cell)
         row, column = np.nonzero(pairwise_correlation(returns[left], returns[right], min_days)[1] >= threshold)
         root = least_reachable(len(symbols), left[row], right[column])
         linked = root != np.arange(len(symbols))
         return pa.table({"symbol": _texts(symbols[linked]), "linked_to": _texts(symbols[root[linked]])})
 
-    links = tiles.groupBy("industry", "a", "b").applyInArrow(link_tile, "symbol string, linked_to string")
-    roots = connected_components(links).toDF("symbol", "root")
+    def link(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("industry", "low", "high").applyInArrow(link_cell, "symbol string, linked_to string")
+
+    roots = components_within(series, ["industry"], link).toDF("symbol", "root")
     every_symbol = panel.select("symbol").distinct().join(roots, "symbol", "left")
     members = pin(every_symbol.selectExpr("symbol", "coalesce(root, symbol) AS group_symbol"))
     return with_stats(members, Groups.measure(members, "group_symbol"), {"group_size": "count(*)"})
@@ -107,13 +105,22 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray, min_days: int) ->
 
     # Where the sums nearly cancel, a series is constant or almost so on the shared days: look directly.
     doubtful = (days >= min_days) & ((spread_x <= 1e-4 * squares_x) | (spread_y <= 1e-4 * squares_y))
-    for row, column in np.argwhere(doubtful):
-        pair = np.array([left[row], right[column]])
-        shared = pair[:, np.isfinite(pair).all(axis=0)]
-        correlation[row, column] = np.corrcoef(shared)[0, 1] if np.ptp(shared, axis=1).all() else np.nan
+    rows, columns = np.nonzero(doubtful)
+    for start in range(0, len(rows), BLOCK_SYMBOLS):
+        some = rows[start : start + BLOCK_SYMBOLS], columns[start : start + BLOCK_SYMBOLS]
+        correlation[some] = _rowwise_correlation(np.stack((left[some[0]], right[some[1]])))
     return days.astype(np.int64), correlation
 
 
+def _rowwise_correlation(pairs: np.ndarray) -> np.ndarray:
+    """The correlation of ``pairs[0, i]`` with ``pairs[1, i]``, centered on the days that both have."""
+    shared = np.where(np.isfinite(pairs).all(axis=0), pairs, np.nan)
+    varied = (np.nanmin(shared, axis=2) < np.nanmax(shared, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(shared - np.nanmean(shared, axis=2, keepdims=True))
+    scale = np.where(varied, np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1), np.nan)
+    return np.clip((x * y).sum(axis=1) / scale, -1, 1)
+
+
 def _return_series(panel: DataFrame, min_days: int, *attributes: str) -> DataFrame:
     """One row per symbol that could correlate with anything, with arrays of at most one return per day."""
     return (
@@ -133,14 +140,13 @@ def _every_block(blocks: int | str) -> str:
     return f"explode(sequence(0L, {blocks} - 1L))"
 
 
-def _unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's symbols in order, their returns as a matrix with a column per day, and their sides."""
-    tile = tile.sort_by("symbol")
+def _unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's symbols, and their returns as a matrix with a column per day."""
     days, returns = (tile[name].combine_chunks() for name in ("days", "returns"))
     calendar, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
     matrix = np.full((tile.num_rows, len(calendar)), np.nan)
     matrix[pc.list_parent_indices(days).to_numpy(), column] = returns.flatten().to_numpy()
-    return tile["symbol"].to_numpy(), matrix, tile["is_left"].to_numpy()
+    return tile["symbol"].to_numpy(), matrix
 
 
 def _texts(values: np.ndarray) -> pa.Array:

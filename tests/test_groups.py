@@ -61,7 +61,7 @@ def test_zscores(spark, any_group_size):
     assert scores == pytest.approx([-1.224745, 0, 1.224745, None, 0, 0, 0, 0, 0, 0])
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
+def test_components_of_a_shuffled_chain_and_a_hub(spark, any_group_size):
     chain = np.random.default_rng(2).permutation(24).tolist()
     edges = [*zip(chain, chain[1:], strict=False), *((120, leaf) for leaf in range(100, 120)), (7, 7), (200, 200)]
     roots = dict(connected_components(table(spark, "a int, b int", *edges)).collect())
