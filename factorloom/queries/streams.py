@@ -5,50 +5,59 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.queries.market_data import MarketData
 from factorloom.schema import BAR_COLUMNS
 from factorloom.scratch import materialize, new_folder
+from factorloom.sources.landing import RAW_BAR_TABLE, RESPONSE_TABLE
 from factorloom.streaming.bars import BarUpsert, MinuteBars, SectorActivity, SelectionRefresh, SymbolFactors
 from factorloom.streaming.base import replay
 from factorloom.streaming.responses import CandleIngest, CollectionMonitor
 
 
+def _answers(data: MarketData) -> DataFrame:
+    return replay(data.place(RESPONSE_TABLE), data.responses().schema)
+
+
+def _raw_bars(data: MarketData) -> DataFrame:
+    return replay(data.place(RAW_BAR_TABLE), data.raw_bars().schema)
+
+
 def stream_candle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of all usable answers, each appended once however often it was delivered."""
     job = CandleIngest(spark, new_folder(spark, "stream"))
-    return job.drain(replay(MarketData(spark, data_dir).responses())).drop("fetched_at")
+    return job.drain(_answers(MarketData(spark, data_dir))).drop("fetched_at")
 
 
 def stream_collect_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers and candles by status, in ten-minute windows."""
     job = CollectionMonitor(spark, new_folder(spark, "stream"))
-    return job.drain(replay(MarketData(spark, data_dir).responses()))
+    return job.drain(_answers(MarketData(spark, data_dir)))
 
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar of each symbol and day, after all polls and corrections."""
     job = BarUpsert(spark, new_folder(spark, "stream"))
-    return job.drain(replay(MarketData(spark, data_dir).raw_bars())).select(*BAR_COLUMNS, "bar_id")
+    return job.drain(_raw_bars(MarketData(spark, data_dir))).select(*BAR_COLUMNS, "bar_id")
 
 
 def stream_symbol_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest factors."""
     job = SymbolFactors(spark, new_folder(spark, "stream"))
-    return job.drain(replay(MarketData(spark, data_dir).raw_bars()))
+    return job.drain(_raw_bars(MarketData(spark, data_dir)))
 
 
 def stream_sector_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trading totals per sector."""
     data = MarketData(spark, data_dir)
     job = SectorActivity(spark, new_folder(spark, "stream"), materialize(data.master(flagged=False)))
-    return job.drain(replay(data.raw_bars()))
+    return job.drain(_raw_bars(data))
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars made from polls of the running daily candle."""
     job = MinuteBars(spark, new_folder(spark, "stream"))
-    return job.drain(replay(MarketData(spark, data_dir).raw_bars()))
+    return job.drain(_raw_bars(MarketData(spark, data_dir)))
 
 
 def stream_selection_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio as republished after the last batch of bars."""
     data = MarketData(spark, data_dir)
     job = SelectionRefresh(spark, new_folder(spark, "stream"), materialize(data.master()))
-    return job.drain(replay(data.raw_bars()))
+    return job.drain(_raw_bars(data))

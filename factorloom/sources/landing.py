@@ -85,9 +85,15 @@ class Landing:
     def has(self, table: str) -> bool:
         return (self.folder / f"{table}.parquet").exists()
 
+    def place(self, table: str) -> Location:
+        place = self.folder / f"{table}.parquet"
+        if not place.exists():
+            raise FileNotFoundError(f"The input table {table} is missing: {place.path}")
+        return place
+
     def file_stamps(self, table: str) -> dict[str, str]:
         """Each of a table's files, with a short text that changes when it is rewritten. No file is opened."""
-        listing = self.spark.read.format("binaryFile").load(self._place(table).path)
+        listing = self.spark.read.format("binaryFile").load(self.place(table).path)
         return dict(listing.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
 
     def read_files(self, table: str, declared: StructType, files: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +102,7 @@ class Landing:
         Absent columns stay absent, because later stages tell an absent column from an empty one. A
         text column that landed already typed keeps its type.
         """
-        place = self._place(table)
+        place = self.place(table)
         options = {"basePath": place.path} if place.is_folder() else {}
         paths = files or [place.path]
         merged = self.spark.read.options(**options, mergeSchema=True).parquet(*paths).schema
@@ -151,15 +157,9 @@ class Landing:
         """The files that hold a run date's rows, or all files if there are none such."""
         if table == "listings" and not self.has(table) and (self.folder / table).exists():
             return select_available(read_listing_csv(self.folder / table, run_date), declared.names)
-        place, files = self._place(table), []
+        place, files = self.place(table), []
         if run_date is not None and place.is_folder():
             dates = self.spark.read.schema(StructType([_RUN_DATE])).parquet(place.path)
             run = dates.where(F.col("run_date") == run_date)
             files = [unquote(row.file_path) for row in run.select("_metadata.file_path").distinct().collect()]
         return self.read_files(table, declared, files)
-
-    def _place(self, table: str) -> Location:
-        place = self.folder / f"{table}.parquet"
-        if not place.exists():
-            raise FileNotFoundError(f"The input table {table} is missing: {place.path}")
-        return place

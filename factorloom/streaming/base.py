@@ -26,17 +26,21 @@ def read_feed(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(archive: DataFrame, batches: int = 3) -> DataFrame:
-    """Stream an archived table's rows, unchanged, to rebuild a job's tables.
+def replay(archive: Location, schema: StructType, batches: int = 3) -> DataFrame:
+    """Stream an archived Parquet table's rows, unchanged, to rebuild a job's tables.
 
-    The rows come in about as many ``batches`` as asked for, or in more if those would be too large.
+    The rows come in about as many ``batches`` as asked for, or in more if those would be too large. Only an
+    archive of too few files for that is first copied into more.
     """
-    spark = archive.sparkSession
-    folder = new_folder(spark, "replay")
-    rows_per_file = math.ceil(archive.count() / (batches * _FILES_PER_REPLAYED_BATCH))
-    archive.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(Location(spark, folder).names("part-*"))
-    return read_feed(spark, folder, archive.schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    spark = archive.spark
+    rows = spark.read.schema(schema).parquet(archive.path)
+    folder, files = archive.path, len(rows.inputFiles())
+    if files < batches:
+        folder = new_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = len(Location(spark, folder).names("part-*"))
+    return read_feed(spark, folder, schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
 class StreamingJob(ABC):
