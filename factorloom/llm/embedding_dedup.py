@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import NO_ID, cell_sides, map_each_group, meet_in_tiles, row_key, save, union, with_computed
+from factorloom.llm.frames import NO_ID, map_each_group, row_key, save, union, with_computed
 from factorloom.operators.components import connected_components, least_reachable
+from factorloom.operators.tiles import cell_sides, meet_in_tiles
 from factorloom.scratch import scratch_scope
 
 _FINDINGS = "node struct<doc: long, variant: long>, root struct<doc: long, variant: long>, links long"
@@ -182,7 +183,7 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
         placed = _placed(located).where(F.col("table").between(first, first + _TABLES_PER_SHUFFLE - 1))
         largest = placed.where("core > 0").groupBy(*_CELL).agg(F.mode("core", deterministic=True).alias("largest"))
         marked = placed.join(save(largest), _CELL, "left").selectExpr(
-            *placed.columns, "node.variant", "core <=> largest AS settled", f"0.5D / {search.cell_vectors} AS load"
+            *placed.columns, "core <=> largest AS settled", f"0.5D / {search.cell_vectors} AS load"
         )
         tiled = meet_in_tiles(marked, _CELL)
         findings.append(save(map_each_group(tiled, [*_CELL, "low", "high"], search.link, _FINDINGS)))

@@ -120,28 +120,3 @@ def map_each_group(
 
 def _group_runs(rows: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return runs(np.logical_or.reduce([changes(rows[key].to_numpy()) for key in keys]))
-
-
-def meet_in_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Copy rows to bounded cells so that every two of a group meet in exactly one, unless both are ``settled``.
-
-    Rows are dealt by ``variant`` into tiles, of which each fills the share ``load``. A cell is named by two
-    tiles, ``low`` and ``high``. The copies grow with the number of rows times that of unsettled tiles.
-    """
-    loads = members.groupBy(*group).agg(
-        F.expr("int(ceil(sum(if(settled, 0, load)))) AS open_tiles"),
-        F.expr("int(ceil(sum(if(settled, load, 0)))) AS settled_tiles"),
-    )
-    met = members.join(save(loads.where("open_tiles > 0")), list(group)).selectExpr(
-        *members.columns,
-        "if(settled, open_tiles + pmod(variant, settled_tiles), pmod(variant, open_tiles)) AS tile",
-        "explode(sequence(0, open_tiles + if(settled, 0, settled_tiles) - 1)) AS partner",
-    )
-    cell = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-    return met.withColumns(cell).drop("partner", "settled", "load")
-
-
-def cell_sides(cell: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a cell's two tiles. Where a tile meets itself, both sides are all rows."""
-    tiles = cell["tile"].to_numpy()
-    return np.flatnonzero(tiles == cell["low"].to_numpy()), np.flatnonzero(tiles == cell["high"].to_numpy())

@@ -27,21 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import changes, mix
-from factorloom.llm.frames import (
-    NO_ID,
-    ROW_KEY,
-    cell_sides,
-    map_each_group,
-    meet_in_tiles,
-    packed,
-    row_key,
-    save,
-    with_computed,
-)
+from factorloom.llm.frames import NO_ID, ROW_KEY, map_each_group, packed, row_key, save, with_computed
 from factorloom.llm.prefix_tree import similar_sets
 from factorloom.llm.texts import spaced_words
-from factorloom.operators.components import connected_components, least_reachable
+from factorloom.operators.components import least_reachable
 from factorloom.operators.ranking import first_per_key
+from factorloom.operators.tiles import cell_sides, components_within, meet_in_tiles
 from factorloom.scratch import scratch_scope
 
 _PROFILE = "struct<size: long, digest: binary, shingles: array<long>>"
@@ -89,8 +80,7 @@ class JaccardJoin:
         """
         with scratch_scope() as keep:
             sets, hopeful = self._screened(docs)
-            members = self._blocks(hopeful)
-            cells = meet_in_tiles(members.withColumn("settled", F.lit(False)), ["block"])
+            cells = meet_in_tiles(self._blocks(hopeful).withColumn("settled", F.lit(False)), ["block"])
             links = self._join(hopeful, cells, every_pair=True)
             ordered = links.selectExpr("least(node, root).doc AS left_id", "greatest(node, root).doc AS right_id")
             return keep(ordered.distinct()), keep(sets.selectExpr("doc_id", f"nullif(node.doc, {NO_ID}) AS set_id"))
@@ -107,11 +97,7 @@ class JaccardJoin:
         """Each row's ``doc_id``, key and ``size``, with the least key of its component as ``root``."""
         with scratch_scope() as keep:
             sets, hopeful = self._screened(docs)
-            members = self._blocks(hopeful)
-            roots = connected_components(self._join(hopeful, self._own_tiles(members)))
-            stragglers = self._unsettled_blocks(members, roots)
-            if not stragglers.isEmpty():
-                roots = connected_components(roots.union(self._join(hopeful, meet_in_tiles(stragglers, ["block"]))))
+            roots = components_within(self._blocks(hopeful), ["block"], partial(self._join, hopeful))
             rooted = sets.join(roots, "node", "left")
             return keep(rooted.selectExpr("doc_id", *ROW_KEY, "size", "coalesce(root, node) AS root"))
 
@@ -137,39 +123,19 @@ class JaccardJoin:
         return profiled.select(*rows.columns, "profile.*")
 
     def _blocks(self, profiles: DataFrame) -> DataFrame:
-        """A row per set and ``block``, with the set's ``load`` in tiles and the block's number of ``tiles``."""
+        """A row for each ``node`` and ``block`` that it goes to, with its ``load`` in tiles."""
         held = profiles.select(*ROW_KEY, "size", F.explode("shingles").alias("shingle"))
         shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("block"))
         tallies = held.join(save(shared.where("holders > 1")), "shingle").groupBy(*ROW_KEY, "size", "holders", "block")
         onward = "sum(count) OVER (PARTITION BY doc, variant ORDER BY holders DESC, block DESC) AS onward"
         prefixes = tallies.count().selectExpr("*", onward).where(self._enough("onward"))
         load = f"greatest(1 / {self.tile_sets}, size / {self.tile_shingles}) AS load"
-        members = save(prefixes.selectExpr(*ROW_KEY, "block", load).distinct())
-        blocks = members.groupBy("block").agg(F.count("*").alias("sets"), F.expr("int(ceil(sum(load))) AS tiles"))
-        return save(members.join(save(blocks.where("sets > 1").drop("sets")), "block"))
-
-    @staticmethod
-    def _own_tiles(members: DataFrame) -> DataFrame:
-        """Cells in which a tile meets only itself. Large blocks are dealt twice, so that their tiles interlock."""
-        dealt = members.selectExpr("*", "explode(sequence(0, int(tiles > 1))) AS deal")
-        tile = "deal * tiles + pmod(xxhash64(deal, block, doc, variant), tiles)"
-        return dealt.selectExpr(*ROW_KEY, "block", *(f"{tile} AS {name}" for name in ("tile", "low", "high")))
-
-    @staticmethod
-    def _unsettled_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
-        """The members of large blocks with several components, those of the largest one marked ``settled``."""
-        large = members.where("tiles > 1").withColumn("node", F.expr(_NODE))
-        if large.isEmpty():
-            return large
-        large = save(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        parts = large.groupBy("block", "root").count().groupBy("block")
-        divided = parts.agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("parts")).where("parts > 1")
-        return large.join(save(divided), "block").selectExpr(*ROW_KEY, "block", "load", "root = largest AS settled")
+        return save(prefixes.selectExpr(f"{_NODE} AS node", "block", load).distinct())
 
     def _join(self, texts: DataFrame, cells: DataFrame, every_pair: bool = False) -> DataFrame:
         """The links within the cells: ``every_pair``, or only enough of them to connect the same sets."""
         # A text takes half the room of its shingles' hashes, so it is what gets shuffled.
-        rows = texts.select(*ROW_KEY, "text").join(cells, ROW_KEY)
+        rows = texts.selectExpr(f"{_NODE} AS node", "text").join(cells, "node")
         join = partial(_join_cell, self.width, self._ratio, every_pair)
         return save(map_each_group(rows, ["block", "low", "high"], join, _EDGES))
 
@@ -201,5 +167,4 @@ def _join_cell(width: int, threshold: Fraction, every_pair: bool, cell: pa.Recor
         roots = least_reachable(len(cell), left, right)
         left = np.flatnonzero(roots != np.arange(len(cell)))
         right = roots[left]
-    nodes = pa.StructArray.from_arrays([cell[key] for key in ROW_KEY], ROW_KEY)
-    return pa.record_batch({"node": nodes.take(left), "root": nodes.take(right)})
+    return pa.record_batch({"node": cell["node"].take(left), "root": cell["node"].take(right)})
