@@ -63,7 +63,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 2
     """
     rows = _with_spans(docs, min_bytes, bucket_bytes)
     text = r"""array_join(transform(remains, part -> if(is_valid_utf8(part), part,
-        regexp_replace(make_valid_utf8(part), r'\A�{1,3}|�\z', ''))), '')"""
+        regexp_replace(make_valid_utf8(part), r'\A\uFFFD{1,3}|\uFFFD\z', ''))), '')"""
     edited = rows.selectExpr("row", "size(spans) > 0 AS cut", f"explode(array({text})) AS text")
     row = F.when(F.col("cut"), F.col("row").withField("text", F.col("text"))).otherwise(F.col("row"))
     return edited.where("NOT cut OR text != ''").select(row.alias("row")).select("row.*")

@@ -32,7 +32,7 @@ class TokenLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = VersionedTable(Location(spark, folder), _PARTITION)
+        self._table = VersionedTable(Location(spark, folder), _PARTITION, gather=False, order=["doc_id"])
 
     def totals(self) -> DataFrame:
         """The ``MEASURES`` for each combination of the ``DIMENSIONS`` that has documents. NULL is a value in those."""
@@ -67,7 +67,7 @@ class TokenLedger:
             nothing = self._read([])
             counted = nothing if upserts is None else save(_counted(upserts, tokenizers))
             gone = (nothing if deletes is None else deletes).select("doc_id")
-            journal = self._read(_JOURNAL)
+            journal = self._journal_around(counted.select("doc_id").union(gone))
             revised = journal.join(counted, ["doc_id", "tokenizer"], "left_semi")
             surviving = counted.unionByName(_negated(revised)).join(gone, "doc_id", "left_anti")
             entries = save(_net(surviving.unionByName(_negated(journal.join(gone, "doc_id", "left_semi")))))
@@ -77,6 +77,11 @@ class TokenLedger:
             self._table.commit(rows, _TOTALS, batches=_with_number(self._table.notes.get("batches", []), batch_id))
         return True
 
+    def _journal_around(self, ids: DataFrame) -> DataFrame:
+        """The entries within the range of the ids. Files are in id order, so new documents skip nearly all."""
+        least, greatest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+        return self._read(_JOURNAL).where(F.col("doc_id").between(F.lit(least), F.lit(greatest)))
+
     def _read(self, partitions: list[str]) -> DataFrame:
         return self._table.read(partitions) if self._table.exists else small_table(self._spark, [], _ENTRIES)
 
