@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import changes
 from factorloom.llm.edit_search import PassageIndex
-from factorloom.llm.frames import ROW_KEY, map_batches, packed, readable_text, row_key, save, union
+from factorloom.llm.frames import ROW_KEY, map_batches, packed, readable_text, row_key, save, split_by_keys, union
 from factorloom.llm.texts import plain_words
 
 _LEAKS = "doc long, variant long, item_id long, edits long, first_word long, end_word long"
@@ -54,7 +54,9 @@ class Decontamination:
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` that leak no item."""
-        return packed(docs).join(self._leaks(docs, benchmark), ROW_KEY, "left_anti").select("row.*")
+        leaks = self._leaks(docs, benchmark)
+        suspect, clean = split_by_keys(packed(docs), leaks)
+        return suspect.join(leaks, ROW_KEY, "left_anti").unionByName(clean).select("row.*")
 
     def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select(F.col("item_id").cast("long"), readable_text()).distinct()

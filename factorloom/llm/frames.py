@@ -20,6 +20,7 @@ NO_ID = 2**63 - 1
 # A word, as a Java pattern: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FILTER_WORDS, _FILTER_PROBES = 2**20, 3
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
@@ -46,6 +47,19 @@ def save(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose ``ROW_KEY`` may be among ``keys`` and those where it isn't.
+
+    Only the former need to be shuffled for a join. The test is a Bloom filter of bounded size: too many keys
+    for it let more rows through, but never cause one to be missed.
+    """
+    word = f"pmod(xxhash64(doc, variant), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, hash({probe}, doc, variant))" for probe in range(_FILTER_PROBES))
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS bits")))
+    passes = F.expr(f"{word} = word AND ({bits}) & ~bits = 0")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 

@@ -27,7 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import changes, mix
-from factorloom.llm.frames import NO_ID, ROW_KEY, map_each_group, packed, row_key, save, with_computed
+from factorloom.llm.frames import (
+    NO_ID,
+    ROW_KEY,
+    map_each_group,
+    packed,
+    row_key,
+    save,
+    split_by_keys,
+    union,
+    with_computed,
+)
 from factorloom.llm.prefix_tree import similar_sets
 from factorloom.llm.texts import spaced_words
 from factorloom.operators.components import least_reachable
@@ -40,6 +50,8 @@ _NODE = "struct(doc, variant)"
 _EDGES = "node struct<doc: long, variant: long>, root struct<doc: long, variant: long>"
 # How much of the hash space is counted in step 2, beyond the share of shingles that a partner may lack.
 _SCREEN_MARGIN = 0.15
+# That count is the largest shuffle. It runs in waves, each of which frees its disk before the next.
+_SCREEN_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -69,8 +81,11 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """``docs`` with only one row left of each component, the one with the least id."""
-        roots = self._rooted(docs).where(f"root = {_NODE}")
-        return first_per_key(packed(docs).join(roots, ROW_KEY, "left_semi"), ROW_KEY, ["doc"]).select("row.*")
+        rows = self._rooted(docs).groupBy(*ROW_KEY, F.expr(f"root != {_NODE} AS goes")).count()
+        surplus = save(rows.where("goes OR count > 1"))
+        doubtful, unique = split_by_keys(packed(docs), surplus)
+        staying = first_per_key(doubtful.join(surplus.where("goes"), ROW_KEY, "left_anti"), ROW_KEY, ["doc"])
+        return staying.unionByName(unique).select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets as ``(left_id, right_id)``, and each row's ``(doc_id, set_id)``.
@@ -104,18 +119,15 @@ class JaccardJoin:
     def _screened(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row with the ``node`` that represents its set, and the whole profiles of nodes that may link."""
         share = 1 - self.threshold + _SCREEN_MARGIN
-        profiles = save(self._profiles(docs.select("doc_id", *row_key(), "text"), share).drop("text"))
-        firsts = save(profiles.where("size > 0").groupBy("digest").agg(F.expr(f"min({_NODE}) AS first")))
-        sets = profiles.join(firsts, "digest", "left")
-        sets = save(sets.selectExpr("doc_id", *ROW_KEY, "size", f"coalesce(first, {_NODE}) AS node"))
-
-        holders = profiles.select(*ROW_KEY, F.explode("shingles").alias("shingle")).groupBy("shingle")
-        unshared = holders.agg(F.count("*").alias("holders"), *(F.min(key).alias(key) for key in ROW_KEY))
-        own = unshared.where("holders = 1").groupBy(*ROW_KEY).agg(F.count("*").alias("own"))
-        nodes = sets.where(f"size > 0 AND node = {_NODE}").join(own, ROW_KEY, "left")
-        hopeful = save(nodes.where(self._enough("size - coalesce(own, 0)")).select(*ROW_KEY))
-        texts = first_per_key(docs.select(*row_key(), "text").join(hopeful, ROW_KEY), ROW_KEY, ["doc"])
-        return sets, save(self._profiles(texts, share=1))
+        with scratch_scope() as keep:
+            profiles = save(self._profiles(docs.select("doc_id", *row_key(), "text"), share).drop("text"))
+            firsts = save(profiles.where("size > 0").groupBy("digest").agg(F.expr(f"min({_NODE}) AS first")))
+            sets = profiles.join(firsts, "digest", "left")
+            sets = keep(sets.selectExpr("doc_id", *ROW_KEY, "size", f"coalesce(first, {_NODE}) AS node"))
+            nodes = sets.where(f"size > 0 AND node = {_NODE}").join(_own_shingles(profiles), ROW_KEY, "left")
+            hopeful = keep(nodes.where(self._enough("size - coalesce(own, 0)")).select(*ROW_KEY))
+        texts, _ = split_by_keys(docs.select(*row_key(), "text"), hopeful)
+        return sets, save(self._profiles(first_per_key(texts.join(hopeful, ROW_KEY), ROW_KEY, ["doc"]), share=1))
 
     def _profiles(self, rows: DataFrame, share: float) -> DataFrame:
         """Add each text's set's ``size`` and ``digest``, and its ``shingles`` in a share of the hash space."""
@@ -140,6 +152,16 @@ class JaccardJoin:
         return save(map_each_group(rows, ["block", "low", "high"], join, _EDGES))
 
 
+def _own_shingles(profiles: DataFrame) -> DataFrame:
+    """How many of each row's listed shingles no other row has, as ``own``."""
+    held, waves = profiles.select(*ROW_KEY, F.explode("shingles").alias("shingle")), []
+    for wave in range(_SCREEN_WAVES):
+        holders = held.where(F.pmod("shingle", _SCREEN_WAVES) == wave).groupBy("shingle")
+        unshared = holders.agg(F.count("*").alias("holders"), *(F.min(key).alias(key) for key in ROW_KEY))
+        waves.append(save(unshared.where("holders = 1").groupBy(*ROW_KEY).count()))
+    return union(waves).groupBy(*ROW_KEY).agg(F.sum("count").alias("own"))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of each text, one text after another, and the bounds between texts."""
     owners, shingles = spaced_words(pc.ascii_lower(texts)).shingles(width)

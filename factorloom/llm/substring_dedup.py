@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import bounds_of, changes, record_lists, runs
-from factorloom.llm.frames import ROW_KEY, map_whole_groups, packed, row_key, save, union, with_computed
+from factorloom.llm.frames import ROW_KEY, map_whole_groups, packed, row_key, save, split_by_keys, union, with_computed
 from factorloom.llm.suffix_array import LONGEST_WINDOW, bucket_pointers, minimizer_runs
 from factorloom.llm.texts import Texts
 from factorloom.operators.ranking import first_per_key
@@ -81,7 +81,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame
     remains = """flatten(transform(array(binary(row.text)), data -> zip_with(
         concat(array(0L), spans.end), concat(spans.start, array(bigint(length(data)))),
         (start, end) -> string(substring(data, int(start) + 1, int(end - start))))))"""
-    rows = packed(docs).join(spans, ROW_KEY, "left")
+    touched, untouched = split_by_keys(packed(docs), spans)
+    rows = touched.join(spans, ROW_KEY, "left").unionByName(untouched, allowMissingColumns=True)
     return rows.selectExpr(
         "row", "coalesce(spans, array()) AS spans", f"if(spans IS NULL, array(row.text), {remains}) AS remains"
     )
@@ -144,7 +145,8 @@ def _shared_stretches(pieces: DataFrame, distinct: DataFrame, window: int, bucke
     wanted = save(shared_runs.agg(F.expr(f"collect_list(struct(start, windows, bucket, {part})) AS runs")))
     stretch = f"""struct(run.bucket, run.part, offset + run.start AS offset,
         substring(data, int(run.start) + 1, int(run.windows) + {window - 1}) AS data)"""
-    once_each = first_per_key(pieces.join(wanted, _PIECE), _PIECE, ["doc"])
+    needed, _ = split_by_keys(pieces, wanted)
+    once_each = first_per_key(needed.join(wanted, _PIECE), _PIECE, ["doc"])
     return once_each.selectExpr(*ROW_KEY, f"inline(transform(runs, run -> {stretch}))")
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from factorloom.llm.decontamination import Decontamination
 from factorloom.llm.edit_search import PassageIndex, closest_stretches
 from factorloom.llm.texts import plain_words
+from factorloom.session import configured
 from tests.llm.corpus import bag, documents, edit_distance, prose
 from tests.tables import table
 
@@ -90,3 +92,11 @@ def test_cleaning_drops_only_the_leaking_rows(spark):
 def test_empty_tables(spark):
     assert Decontamination().report(documents(spark, []), benchmark(spark)).collect() == []
     assert Decontamination().clean(documents(spark, [(1, prose(1, 40))]), benchmark(spark, [])).count() == 1
+
+
+def test_cleaning_shuffles_only_the_texts_that_may_leak(spark):
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(1, 9)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = Decontamination().clean(docs, benchmark(spark))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin.*\n.*Sort.*\n.*Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+    assert plan.count("SortMergeJoin") == 1
