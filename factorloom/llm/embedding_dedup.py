@@ -180,7 +180,7 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
         located = located.withColumn("core", F.lit(0))
 
     for first in range(0, tables, _TABLES_PER_SHUFFLE):
-        placed = _placed(located).where(F.col("table").between(first, first + _TABLES_PER_SHUFFLE - 1))
+        placed = _placed(located, first, _TABLES_PER_SHUFFLE)
         largest = placed.where("core > 0").groupBy(*_CELL).agg(F.mode("core", deterministic=True).alias("largest"))
         marked = placed.join(save(largest), _CELL, "left").selectExpr(
             *placed.columns, "core <=> largest AS settled", f"0.5D / {search.cell_vectors} AS load"
@@ -190,13 +190,15 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     return union(findings)
 
 
-def _placed(located: DataFrame) -> DataFrame:
-    return located.selectExpr("*", "size(vector) AS length", "posexplode(cells) AS (table, cell)")
+def _placed(located: DataFrame, first: int, tables: int) -> DataFrame:
+    """A row for each vector and its ``cell`` in so many ``tables`` from the ``first`` on."""
+    cells = f"posexplode(slice(cells, {first + 1}, {tables})) AS (table, cell)"
+    return located.selectExpr("*", "size(vector) AS length", cells).withColumn("table", F.col("table") + first)
 
 
 def _crowd_centres(located: DataFrame, crowd: int) -> list[np.ndarray]:
     """The mean vectors of the first table's fullest cells, of those that hold more than ``crowd`` vectors."""
-    placed = _placed(located).where("table = 0")
+    placed = _placed(located, first=0, tables=1)
     sizes = placed.groupBy(*_CELL).count().where(F.col("count") > crowd)
     fullest = save(sizes.orderBy(F.desc("count"), *_CELL).limit(_MOST_CORES))
     if fullest.isEmpty():
