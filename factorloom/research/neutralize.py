@@ -59,14 +59,17 @@ def _step(cells: DataFrame, dates: Groups, markets: int) -> DataFrame:
     moved = join_on(cells, broadcast_if_small(effects, markets), ["date", "market"])
     moved = with_stats(moved, dates.within("industry"), {"absorbed": "sum(n * effect)"})
     moved = with_sql(moved, {"effect": "effect - absorbed / size"})
-    moved = _without(moved, dates, "effect", "direction").withColumn("direction", F.col("effect"))
-    return _without(moved, dates, "error", "direction").select(*cells.columns)
-
-
-def _without(cells: DataFrame, dates: Groups, column: str, other: str) -> DataFrame:
-    """Take out of a column its weighted projection onto another, on each date."""
-    products = with_stats(cells, dates, {"along": f"sum(n * {column} * {other})", "norm": f"sum(n * pow({other}, 2))"})
-    return with_sql(products, {column: f"{column} - nvl(try_divide(along, norm), 0) * {other}"}).drop("along", "norm")
+    products = {
+        "own": "sum(n * effect * effect)",
+        "across": "sum(n * effect * direction)",
+        "earlier": "sum(n * direction * direction)",
+        "gain": "sum(n * effect * error)",
+    }
+    moved = with_stats(moved, dates, products)
+    # If the two were parallel, only rounding noise would be left, so then the search starts afresh.
+    overlap = "if(pow(across, 2) < (1 - 1e-9) * own * earlier, across / earlier, 0)"
+    moved = with_sql(moved, {"direction": f"effect - {overlap} * direction", "own": f"own - {overlap} * across"})
+    return with_sql(moved, {"error": "error - nvl(try_divide(gain, own), 0) * direction"}).select(*cells.columns)
 
 
 def _market_equations(cells: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def _market_equations(cells: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(a.n * (if(a.market <=> b.market, size, 0) - b.n) / size) AS coefficient"),
             F.expr("sum(if(a.market <=> b.market, a.n * a.error, 0)) AS excess"),
+            F.expr("sum(a.n) AS n"),
         )
     )
 
@@ -90,5 +94,7 @@ def _solve(equations: pd.DataFrame) -> pd.DataFrame:
     row, column = ([place[market] for market in equations[side]] for side in ("market", "other"))
     matrix = np.zeros((len(place), len(place)))
     matrix[row, column] = equations["coefficient"]
-    effect, *_ = np.linalg.lstsq(matrix, np.bincount(row, equations["excess"]), rcond=1e-13)
+    # A block that has converged stays put while other dates go on.
+    unsettled = (equations["excess"].abs() > _CONVERGED / 2 * equations["n"]).any()
+    effect, *_ = np.linalg.lstsq(matrix, np.bincount(row, equations["excess"]) * unsettled, rcond=1e-13)
     return pd.DataFrame({"date": equations["date"].iloc[0], "market": list(place), "effect": effect})

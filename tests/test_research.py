@@ -109,7 +109,9 @@ def test_residuals(spark, categorized, any_group_size):
 
 
 def test_residuals_when_the_markets_fall_into_several_blocks(spark, categorized):
-    brute_force.check_residuals(with_residual(from_pandas(spark, categorized), "ret_60d", block_markets=2), categorized)
+    settles_at_once = categorized[categorized.market.isin(["KOSPI", "KOSDAQ"])].assign(date=day(3))
+    rows = pd.concat([categorized, settles_at_once], ignore_index=True)
+    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d", block_markets=2), rows)
 
 
 def test_residuals_of_a_long_chain_of_markets(spark):
