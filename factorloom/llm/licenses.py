@@ -85,7 +85,7 @@ def _own_licenses(scanned: DataFrame, templates: Mapping[str, Sequence[str]], mi
     """The licence that each file's notices name, as ``own``, and the ``cosine`` that says so."""
     notices = scanned.select(*ROW_KEY, "license_file", F.explode("notices").alias("text"))
     notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
-    matches = _closest_templates(notices.select("notice", "text").distinct(), templates)
+    matches = _closest_templates(notices, templates)
     recognized = notices.drop("text").join(save(matches.where(F.col("cosine") >= min_cosine)), "notice")
     best = F.expr(f"max(struct(license != '{RESERVED}', shared_terms, cosine, license)) AS best")
     per_file = recognized.groupBy(*ROW_KEY, "license_file").agg(best)
@@ -93,16 +93,24 @@ def _own_licenses(scanned: DataFrame, templates: Mapping[str, Sequence[str]], mi
 
 
 def _closest_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each ``notice``, its closest template's ``license``, ``cosine`` and number of ``shared_terms``."""
+    """For each distinct ``notice``, its closest template's ``license``, ``cosine`` and number of ``shared_terms``.
+
+    Every grouping here includes the notice, so only the first one shuffles, and terms never do.
+    """
     vocabulary = F.broadcast(_template_vectors(notices.sparkSession, templates))
-    weighted = _term_frequencies(notices, "notice").join(vocabulary, "term", "left")
-    rarest = math.log1p(len(templates))
-    weighted = save(weighted.selectExpr("notice", f"tf * coalesce(idf, {rarest}D) AS weight", "uses"))
-    norms = weighted.groupBy("notice").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = weighted.select("notice", "weight", F.inline("uses")).groupBy("notice", "license", "template")
-    dots = products.agg(F.expr("sum(weight * unit_weight) AS dot"), F.count("*").alias("shared_terms"))
-    best = F.expr("max(struct(round(dot / norm, 9) AS cosine, license, shared_terms)) AS best")
-    return dots.join(norms, "notice").groupBy("notice").agg(best).select("notice", "best.*")
+    distinct = notices.groupBy("notice").agg(F.first("text").alias("text"))
+    weight = f"tf * coalesce(idf, {math.log1p(len(templates))}D)"
+    weighted = _term_frequencies(distinct, "notice").join(vocabulary, "term", "left")
+    # The row without a template stands for the notice itself, whose product with itself is its squared norm.
+    products = weighted.selectExpr("notice", f"{weight} AS weight", "inline(array_append(nvl(uses, array()), NULL))")
+    dots = products.groupBy("notice", "license", "template").agg(
+        F.expr("sum(weight * nvl(unit_weight, weight)) AS dot"), F.count("*").alias("shared_terms")
+    )
+    closest = dots.groupBy("notice").agg(
+        F.expr("max(struct(round(dot, 9) AS dot, license, shared_terms)) FILTER (WHERE license IS NOT NULL) AS best"),
+        F.expr("sqrt(max(dot) FILTER (WHERE license IS NULL)) AS norm"),
+    )
+    return closest.selectExpr("notice", "best.license", "round(best.dot / norm, 8) AS cosine", "best.shared_terms")
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
