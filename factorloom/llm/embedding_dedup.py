@@ -166,7 +166,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
 
 
 def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """For each vector and cell, its number of ``links`` first found there and a ``root`` that they lead to."""
+    """For each vector and cell or core, its number of ``links`` first found there and a ``root`` that they lead to."""
     tables, cuts = search.layout(distinct.count())
     located = save(with_computed(distinct, "cells", "array<long>", partial(search.cells, tables, cuts), "vector"))
     findings = []

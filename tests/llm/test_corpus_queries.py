@@ -48,9 +48,8 @@ def test_benchmark_leaks(spark, data_root):
     expected = [
         (doc_id, any(item in text for item in items.text)) for doc_id, text in zip(docs.doc_id, docs.text, strict=True)
     ]
-    assert bag(
-        queries.benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated")
-    ) == bag(expected)
+    actual = bag(queries.benchmark_leaks(spark, str(data_root / "sf0.01")).select("doc_id", "contaminated"))
+    assert actual == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -84,9 +83,8 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
     for (name, stage), expected in zip(corpus_pipeline.STAGES, after, strict=False):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == first.dtypes
-        assert bag(docs.select("doc_id", "text", "n_chars")) == bag(
-            (*row, len(row[1])) for row in expected.items()
-        ), name
+        counted = [(doc_id, text, len(text)) for doc_id, text in expected.items()]
+        assert bag(docs.select("doc_id", "text", "n_chars")) == bag(counted), name
 
     words = {"a": 0, "b": 0}
     for row in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect():

@@ -40,9 +40,8 @@ def test_verification_is_the_exact_edit_distance():
     rng = np.random.default_rng(0)
     patterns, regions = rng.integers(0, 3, (300, 8)), rng.integers(0, 3, (300, 14))
     pattern_lengths, region_lengths = rng.integers(1, 9, 300), rng.integers(0, 15, 300)
-    for row, (edits, first, end) in enumerate(
-        zip(*closest_stretches(patterns, pattern_lengths, regions, region_lengths), strict=True)
-    ):
+    found = closest_stretches(patterns, pattern_lengths, regions, region_lengths)
+    for row, (edits, first, end) in enumerate(zip(*found, strict=True)):
         pattern, region = patterns[row, : pattern_lengths[row]], regions[row, : region_lengths[row]]
         assert edits == edit_distance(pattern, region, anywhere=True) == edit_distance(pattern, region[first:end])
 
@@ -64,12 +63,10 @@ def test_copies_with_the_most_edits_allowed_reach_the_recall(length):
 @pytest.mark.parametrize("block_bytes", [2**20, 900], ids=["one block", "several blocks"])
 def test_report_names_each_leak(spark, block_bytes):
     first, long = prose(1, 20).split(), prose(3, 180).split()
+    late_and_restyled = f"{prose(20, 30_000)} «{', '.join(first).upper()}»\n{prose(2, 50)}"
     rows = {
         (1, prose(1, 20)): [(1, 0, 0, 20)],
-        (
-            2,
-            f"{prose(20, 30_000)} «{', '.join(first).upper()}»\n{prose(2, 50)}",
-        ): [(1, 0, 30_000, 30_020), (2, 0, 30_020, 30_070)],
+        (2, late_and_restyled): [(1, 0, 30_000, 30_020), (2, 0, 30_020, 30_070)],
         (3, " ".join(["before", *first[:5], "changed", *first[6:12], *first[13:]])): [(1, 2, 1, 20)],
         (4, " ".join(long[90:])): [(3, 0, 0, 90)],
         (5, " ".join(first[:15])): [],

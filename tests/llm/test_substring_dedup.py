@@ -70,9 +70,8 @@ def test_removal_matches_brute_force(spark, bucket_bytes):
         for (doc_id, text), own in zip(ROWS, spans, strict=True)
     ]
     found = remove_repeats(documents(spark, ROWS), 40, bucket_bytes).collect()
-    assert bag(
-        (row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found
-    ) == bag(expected)
+    actual = bag((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found)
+    assert actual == bag(expected)
 
 
 def test_edited_documents_stay_valid_text_and_keep_their_columns(spark):

@@ -44,9 +44,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     reopened = TokenLedger(spark, str(tmp_path))
     assert not reopened.apply(5, BYTES, first)
     assert totals(reopened) == expected
-    assert bag(
-        reopened.document_counts().select("doc_id", "n_tokens")
-    ) == bag([(1, 60_000), (1, 30_000), (4, 0), (4, 0)])
+    actual = bag(reopened.document_counts().select("doc_id", "n_tokens"))
+    assert actual == bag([(1, 60_000), (1, 30_000), (4, 0), (4, 0)])
 
 
 def test_a_batch_that_stops_before_its_commit_counts_once_when_repeated(spark, tmp_path, monkeypatch):
