@@ -91,6 +91,5 @@ def test_versions_of_a_hot_symbol_are_reduced_by_the_whole_key(spark, tmp_path,
     minutes = KeyedTable(Location(spark, str(tmp_path)), "0", ["symbol", "minute"])
     for _ in range(2):
         minutes.upsert(spark.range(3).selectExpr("'hot' AS symbol", "id AS minute"))
-    assert re.findall(
-        r"hashpartitioning\((\D*), \d+\)", re.sub(r"#\d+L?", "", plan(minutes.read()))
-    ) == ["symbol, minute"]
+    text = re.sub(r"#\d+L?", "", plan(minutes.read()))
+    assert re.findall(r"hashpartitioning\((\D*), \d+\)", text) == ["symbol, minute"]

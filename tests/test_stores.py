@@ -76,9 +76,8 @@ def test_a_failed_rewrite_leaves_the_earlier_snapshot(spark, root, monkeypatch):
     assert contents(store.read_all()) == [(day(0), 1, 1)]
     store.withdraw(day(0))
     assert store.run_dates() == []
-    assert contents(store.write(pairs(spark, (3, 3)), day(0))) == contents(
-        spark.read.parquet(root.path).drop("run_date")
-    )
+    store.write(pairs(spark, (3, 3)), day(0))
+    assert contents(spark.read.parquet(root.path).drop("run_date")) == [(3, 3)]
 
 
 def test_upserts_write_only_their_own_rows_until_a_partition_is_compacted(spark, root):
