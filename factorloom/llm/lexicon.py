@@ -13,8 +13,9 @@ from factorloom.llm.texts import Texts, Words
 MOST_EDITS = 2
 # A term tolerates one edit from the first of these lengths on, and two from the second.
 _LENGTHS_FOR_EDITS = (5, 8)
-# A second edit is allowed only after this many letters of a term, above which the trie branches widely.
-_SECOND_EDIT_DEPTH = 3
+# How many letters of a term must have been read before the first and the second edit, in each direction.
+# Two edits that come too early for the forward search, swaps included, leave a term's last four letters intact.
+_FORWARD_DEPTHS, _BACKWARD_DEPTHS = (0, 3), (4, 4)
 
 
 @dataclass(frozen=True)
@@ -27,14 +28,48 @@ class Matches:
 
 
 class LexiconTrie:
+    """Finds every term within its tolerance of a word. An edit inserts, deletes or replaces a letter, or swaps two.
+
+    Two edits near a trie's root, where it branches widely, would visit most of it. So words are also read backward
+    against the reversed terms, where such edits come late (Mihov and Schulz 2004). Together, both miss nothing.
+    """
+
+    def __init__(self, terms: Sequence[str]):
+        self._forward = _Trie(terms, _FORWARD_DEPTHS)
+        self._backward = _Trie([term[::-1] for term in terms], _BACKWARD_DEPTHS)
+
+    def find(self, words: Words) -> Matches:
+        """Every match of every word of a batch, in reading order. Each distinct word is looked up once."""
+        codes, distinct = pd.factorize(words.hashes)
+        examples = np.zeros(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        found = self.match(words.spelled(examples))
+        counts = np.bincount(found.words, minlength=len(distinct))
+        matched = np.flatnonzero((counts > 0)[codes])
+        owners, places = expand(counts[codes[matched]])
+        rows = bounds_of(counts)[codes[matched[owners]]] + places
+        return Matches(matched[owners], found.terms[rows], found.edits[rows])
+
+    def match(self, words: pa.Array, words_at_once: int = 2048) -> Matches:
+        """The terms within reach of each word, with the fewest edits that it takes, sorted by word."""
+        letters = np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        backward = self._backward.search(np.roll(letters[::-1], -1), words_at_once)
+        backward[0] = len(words) - 1 - backward[0]
+        matches = np.concatenate((self._forward.search(letters, words_at_once), backward), axis=1)
+        word, term, edits = matches[:, np.lexsort(matches[::-1])]
+        best = changes(word) | changes(term)
+        return Matches(word[best], term[best], edits[best])
+
+
+class _Trie:
     """A trie of terms, to be intersected with the Levenshtein automata of many words at once.
 
     A state of a word's automaton is the number of letters read and of edits spent. Its product with the trie
     adds a node, and is explored only as far as both can go on, so that a word costs about the same however
-    many terms there are. An edit inserts, deletes or replaces a letter, or swaps two neighbors.
+    many terms there are. Edit ``i`` is tried only at nodes of depth ``edit_depths[i]`` or more.
     """
 
-    def __init__(self, terms: Sequence[str]):
+    def __init__(self, terms: Sequence[str], edit_depths: Sequence[int]):
         alphabet = sorted(set("".join(terms)))
         symbols = {letter: place for place, letter in enumerate(alphabet, 1)}
         prefixes = sorted({"", *(term[:end] for term in terms for end in range(len(term) + 1))})
@@ -55,24 +90,11 @@ class LexiconTrie:
         self.budget = np.zeros(len(nodes), np.int8)
         for term, tolerance in zip(terms, self.tolerance, strict=True):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
-            allowed = np.minimum(tolerance, 1 + (np.arange(len(path)) >= _SECOND_EDIT_DEPTH))
+            allowed = np.minimum(tolerance, np.searchsorted(edit_depths, np.arange(len(path)), "right"))
             self.budget[path] = np.maximum(self.budget[path], allowed)
 
-    def find(self, words: Words) -> Matches:
-        """Every match of every word of a batch, in reading order. Each distinct word is looked up once."""
-        codes, distinct = pd.factorize(words.hashes)
-        examples = np.zeros(len(distinct), np.int64)
-        examples[codes] = np.arange(len(codes))
-        found = self.match(words.spelled(examples))
-        counts = np.bincount(found.words, minlength=len(distinct))
-        matched = np.flatnonzero((counts > 0)[codes])
-        owners, places = expand(counts[codes[matched]])
-        rows = bounds_of(counts)[codes[matched[owners]]] + places
-        return Matches(matched[owners], found.terms[rows], found.edits[rows])
-
-    def match(self, words: pa.Array, words_at_once: int = 2048) -> Matches:
-        """The terms within reach of each word, with the fewest edits that it takes, sorted by word."""
-        letters = np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    def search(self, letters: np.ndarray, words_at_once: int) -> np.ndarray:
+        """Columns of ``(word, term, edits)`` for the words in ``letters``, code points with a line feed after each."""
         ended = letters == ord("\n")
         ends = np.flatnonzero(ended)
         lengths = np.diff(ends, prepend=-1) - 1
@@ -89,11 +111,8 @@ class LexiconTrie:
                 found.append([np.searchsorted(ends, place[done]), self.term[node[done]], np.full(len(done), edits)])
                 able = self.budget[node] > edits
                 place, node = self._edit(symbols, ended, place[able], node[able])
-
         matches = np.concatenate(found, axis=1)
-        word, term, edits = matches[:, np.lexsort(matches[::-1])]
-        best = (changes(word) | changes(term)) & (edits <= self.tolerance[term])
-        return Matches(word[best], term[best], edits[best])
+        return matches[:, matches[2] <= self.tolerance[matches[1]]]
 
     def _read_on(self, symbols: np.ndarray, place: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The given states and all that they lead to while the word agrees with the trie."""

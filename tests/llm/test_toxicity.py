@@ -32,10 +32,26 @@ def test_automata_find_the_terms_within_their_tolerance(terms, words):
             distance = edit_distance(term, word, swaps=True)
             if distance > (len(term) >= 5) + (len(term) >= 8):
                 assert (w, t) not in found
-            elif distance < 2 or word[:3] == term[:3] or (w, t) in found:
+            else:
                 assert found[w, t] == distance
 
 
+def test_two_edits_are_found_anywhere_in_a_term():
+    def misspellings(word: str) -> set[str]:
+        splits = [(word[:place], word[place:]) for place in range(len(word) + 1)]
+        return {
+            head + changed
+            for head, tail in splits
+            for changed in (tail[1:], f"0{tail}", f"0{tail[1:]}", tail[:2][::-1] + tail[2:])
+        }
+
+    words = sorted({twice for once in misspellings("pathetic") for twice in misspellings(once)})
+    matches = LexiconTrie(["idiot", "pathetic"]).match(pa.array(words))
+    distances = {word: edit_distance("pathetic", word, swaps=True) for word in words}
+    found = {words[word]: edits for word, edits in zip(matches.words, matches.edits, strict=True)}
+    assert found == {word: distance for word, distance in distances.items() if distance <= 2}
+
+
 def test_context_separates_quotation_from_abuse(spark):
     abuse = {
         "what an idiot": 5.0,
