@@ -2,8 +2,8 @@
 
 Frames count bars, not calendar days. Some factors build on other windows, so each family of factors
 says which columns it adds at which step, and a step is evaluated for all families together. All
-eighteen factors then share one shuffle and four window passes, each exponential average adds a pass of
-its own, and Spark prunes the ones that a query doesn't use. Working columns start with an underscore.
+eighteen factors then share one shuffle and four window passes, the exponential averages share one more
+sort and two passes, and Spark prunes what a query doesn't use. Working columns start with an underscore.
 """
 
 import math
@@ -33,8 +33,10 @@ _THROUGHOUT = f"OVER ({_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED
 _BLOCK = math.gcd(*ROLLING_FRAMES)
 _IN_BLOCK = f"OVER ({_HISTORY} ROWS {_BLOCK - 1} PRECEDING)"
 
-# A double easily holds exp(300), while anything that has decayed by as much is lost in rounding.
+# A double easily holds exp(300). Bands follow the dates, so both windows over them need the same sort.
 _BAND = 300
+_IN_BAND = "PARTITION BY symbol, _band ORDER BY date"
+_ACROSS_BANDS = "OVER (PARTITION BY symbol ORDER BY _band, date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 # After a gap with this much decay, nothing that a double could show is left of the old average.
 _TOTAL_DECAY = 100
 
@@ -47,8 +49,9 @@ class _Step(Enum):
     DECAYS = "per row: how much each close ages the exponential averages"
     BLOCKS = "window: aggregate the newest block of each rolling frame"
     BLOCK_TERMS = "per row: turn a block's aggregates into terms that can be combined"
-    BANDS = "window: sum the aged moves within each band of ages"
-    CARRY = "window: fetch the earlier blocks and the previous band's total"
+    CARRY = "window: fetch the earlier blocks, and the ages at which the current band began"
+    BANDS = "window: sum the aged moves within each band"
+    BAND_TOTALS = "window: fetch the totals of the earlier bands"
     RESULTS = "per row: combine the terms into factors"
 
 
@@ -62,6 +65,7 @@ def with_factors(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
         _history_steps(),
         _return_steps("_last_close" if fill_gaps else "close"),
         *(_ema_steps(span) for span in EMA_SPANS),
+        _band_steps(min(EMA_SPANS)),
         _volatility_steps(),
         _moving_average_steps("value", "val_ma"),
         _moving_average_steps("volume", "vol_ma"),
@@ -130,29 +134,41 @@ def _ema_steps(span: int) -> Steps:
 
         close - average = exp(-age) * sum(move * exp(age - decay))
 
-    Long histories would overflow ``exp(age)``, so ages are cut into bands, and the sum starts afresh in
-    each, on top of the previous band's total. A constant price has no moves and equals its average exactly.
+    Long histories would overflow ``exp(age)``, so they are cut into bands of some thousand bars. In each, the
+    sum starts afresh and ages count from its ``origin``; the earlier bands add what is left of their totals.
+    A constant price has no moves and equals its average exactly.
     """
     weight = 2 / (span + 1)
     decay_per_bar = -math.log1p(-weight)
-    decay, age, band, moves, closing, carried = (
-        f"_{name}_{span}" for name in ("decay", "age", "band", "moves", "closing", "carried")
-    )
+    decay, age, origin, moves, totals = (f"_{name}_{span}" for name in ("decay", "age", "origin", "moves", "totals"))
     after_gap = f"least(log1p({double(weight)} * exp({double(decay_per_bar)} * _bars_since_close)), {_TOTAL_DECAY})"
     decay_now = f"CASE WHEN _close_move IS NULL THEN 0 WHEN _bars_since_close = 1 THEN {double(decay_per_bar)}"
-    in_band, age_in_band = f"PARTITION BY symbol, {band} ORDER BY date", f"({age} - {band} * {_BAND})"
-    moves_so_far = f"sum(_close_move * exp({age_in_band} - {decay})) OVER ({in_band} ROWS UNBOUNDED PRECEDING)"
-    distance = f"(nvl({moves}, 0) + nvl({carried}, 0) * exp(-{_BAND})) * exp(-{age_in_band})"
+    aged_move = f"nvl(_close_move, 0) * exp({age} - {origin} - {decay})"
+    band_total = f"if(_next_in_band IS NULL, struct({moves} AS moves, {origin} AS origin), NULL)"
+    in_band = f"{moves} * exp({origin} - {age})"
+    distance = f"aggregate({totals}, {in_band}, (so_far, band) -> so_far + band.moves * exp(band.origin - {age}))"
     return {
         _Step.DECAYS: {decay: f"{decay_now} ELSE {after_gap} END"},
         _Step.BLOCKS: {age: f"sum({decay}) {_SO_FAR}"},
-        _Step.BLOCK_TERMS: {band: f"floor({age} / {_BAND})"},
-        _Step.BANDS: {moves: moves_so_far, closing: f"if(lead(bar_no) OVER ({in_band}) IS NULL, {moves_so_far}, NULL)"},
-        _Step.CARRY: {carried: f"last({closing}, true) {_BEFORE}"},
+        _Step.CARRY: {origin: f"max(if(_opens_band, {age}, 0)) {_SO_FAR}"},
+        _Step.BANDS: {moves: f"sum({aged_move}) OVER ({_IN_BAND} ROWS UNBOUNDED PRECEDING)"},
+        _Step.BAND_TOTALS: {totals: f"collect_list({band_total}) {_ACROSS_BANDS}"},
         _Step.RESULTS: {f"ema_{span}": finite(f"_last_close - {distance}")},
     }
 
 
+def _band_steps(span: int) -> Steps:
+    """Cut the history into bands by the age of the shortest average. The others age more slowly, and so fit too."""
+    return {
+        _Step.BLOCKS: {"_age_before": f"sum(_decay_{span}) {_BEFORE}"},
+        _Step.BLOCK_TERMS: {
+            "_band": f"floor(_age_{span} / {_BAND})",
+            "_opens_band": f"floor(_age_{span} / {_BAND}) > floor(_age_before / {_BAND})",
+        },
+        _Step.BANDS: {"_next_in_band": f"lead(bar_no) OVER ({_IN_BAND})"},
+    }
+
+
 def _blocks(length: int) -> range:
     """The blocks that make up a frame, counted back from block 0, which ends at the current bar."""
     return range(length // _BLOCK)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from factorloom.operators import candles
-from factorloom.operators.factors import EMA_SPANS, with_factors
+from factorloom.operators.factors import with_factors
 from factorloom.operators.groups import Groups
 from factorloom.operators.scaling import with_zscores
 from factorloom.operators.selection import sector_top_k, top_n_with_backfill
@@ -39,7 +39,8 @@ def test_all_factors_share_one_shuffle_after_cleaning(data, plan):
     cleaning, whole = plan(data.bars()), plan(with_factors(data.bars()))
     assert re.search(r"row_number\(\), 1, Partial", cleaning)
     assert operators(whole, "Exchange") == 2
-    assert operators(whole, "Window") - operators(cleaning, "Window") == 4 + len(EMA_SPANS)
+    assert operators(whole, "Window") - operators(cleaning, "Window") == 6
+    assert operators(whole, "Sort") - operators(cleaning, "Sort") == 2
     others = plan(with_factors(data.bars()).drop(*TREND_FACTORS))
     assert operators(others, "Sort") - operators(cleaning, "Sort") == 1
     assert operators(others, "Window") - operators(cleaning, "Window") == 4
