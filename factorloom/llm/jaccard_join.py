@@ -15,6 +15,7 @@ none of them can lose a link:
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -50,8 +51,8 @@ _NODE = "struct(doc, variant)"
 _EDGES = "node struct<doc: long, variant: long>, root struct<doc: long, variant: long>"
 # How much of the hash space is counted in step 2, beyond the share of shingles that a partner may lack.
 _SCREEN_MARGIN = 0.15
-# That count is the largest shuffle. It runs in waves, each of which frees its disk before the next.
-_SCREEN_WAVES = 2
+# The counts of steps 2 and 3 are the largest shuffles. They run in waves, each of which frees its disk before the next.
+_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ class JaccardJoin:
             firsts = save(profiles.where("size > 0").groupBy("digest").agg(F.expr(f"min({_NODE}) AS first")))
             sets = profiles.join(firsts, "digest", "left")
             sets = keep(sets.selectExpr("doc_id", *ROW_KEY, "size", f"coalesce(first, {_NODE}) AS node"))
-            nodes = sets.where(f"size > 0 AND node = {_NODE}").join(_own_shingles(profiles), ROW_KEY, "left")
+            own = _in_waves(profiles, _own_shingles).groupBy(*ROW_KEY).agg(F.sum("count").alias("own"))
+            nodes = sets.where(f"size > 0 AND node = {_NODE}").join(own, ROW_KEY, "left")
             hopeful = keep(nodes.where(self._enough("size - coalesce(own, 0)")).select(*ROW_KEY))
         texts, _ = split_by_keys(docs.select(*row_key(), "text"), hopeful)
         return sets, save(self._profiles(first_per_key(texts.join(hopeful, ROW_KEY), ROW_KEY, ["doc"]), share=1))
@@ -136,11 +138,8 @@ class JaccardJoin:
 
     def _blocks(self, profiles: DataFrame) -> DataFrame:
         """A row for each ``node`` and ``block`` that it goes to, with its ``load`` in tiles."""
-        held = profiles.select(*ROW_KEY, "size", F.explode("shingles").alias("shingle"))
-        shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("block"))
-        tallies = held.join(save(shared.where("holders > 1")), "shingle").groupBy(*ROW_KEY, "size", "holders", "block")
         onward = "sum(count) OVER (PARTITION BY doc, variant ORDER BY holders DESC, block DESC) AS onward"
-        prefixes = tallies.count().selectExpr("*", onward).where(self._enough("onward"))
+        prefixes = _in_waves(profiles, _shared_shingles).selectExpr("*", onward).where(self._enough("onward"))
         load = f"greatest(1 / {self.tile_sets}, size / {self.tile_shingles}) AS load"
         return save(prefixes.selectExpr(f"{_NODE} AS node", "block", load).distinct())
 
@@ -152,14 +151,23 @@ class JaccardJoin:
         return save(map_each_group(rows, ["block", "low", "high"], join, _EDGES))
 
 
-def _own_shingles(profiles: DataFrame) -> DataFrame:
-    """How many of each row's listed shingles no other row has, as ``own``."""
-    held, waves = profiles.select(*ROW_KEY, F.explode("shingles").alias("shingle")), []
-    for wave in range(_SCREEN_WAVES):
-        holders = held.where(F.pmod("shingle", _SCREEN_WAVES) == wave).groupBy("shingle")
-        unshared = holders.agg(F.count("*").alias("holders"), *(F.min(key).alias(key) for key in ROW_KEY))
-        waves.append(save(unshared.where("holders = 1").groupBy(*ROW_KEY).count()))
-    return union(waves).groupBy(*ROW_KEY).agg(F.sum("count").alias("own"))
+def _in_waves(profiles: DataFrame, tally: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Hand ``tally`` a row for each set and listed ``shingle``, one part of the hash space after another."""
+    held = profiles.select(*ROW_KEY, "size", F.explode("shingles").alias("shingle"))
+    return union(save(tally(held.where(F.pmod("shingle", _WAVES) == wave))) for wave in range(_WAVES))
+
+
+def _own_shingles(held: DataFrame) -> DataFrame:
+    """Each set's ``count`` of shingles that no other has."""
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), *(F.min(key).alias(key) for key in ROW_KEY))
+    return holders.where("holders = 1").groupBy(*ROW_KEY).count()
+
+
+def _shared_shingles(held: DataFrame) -> DataFrame:
+    """Each set's ``count`` of shingles that others have too, by their number of ``holders`` and their ``block``."""
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("block"))
+    shared = held.join(save(holders.where("holders > 1")), "shingle")
+    return shared.groupBy(*ROW_KEY, "size", "holders", "block").count()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
