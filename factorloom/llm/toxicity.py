@@ -2,8 +2,9 @@
 
 The lexicon holds the words that toxic documents have far more often than chance allows. Each term has a
 weight for every edit distance, so that one whose neighbors are everyday words counts only when spelled
-right. A document's evidence is the sum of its matches' weights, each scaled by its context, and a logistic
-regression turns that into a probability.
+right. A window's evidence is the sum of its matches' weights, each scaled by its context. Windows of every
+doubling width, from a few hundred words to the whole text, slide over a document, and a logistic regression
+turns the strongest one's evidence into a probability. So no amount of other text hides an abusive passage.
 
 Only the text is an input. NULL counts as an empty text, which has no evidence. Every row is scored on its
 own, whatever its id, and other columns are ignored.
@@ -34,7 +35,7 @@ _EVIDENCE = "log1p(aggregate(hits, 0D, (total, hit) -> total + hit.abuse) / 4)"
 _TERM_LETTERS = (3, 30)
 # No match weighs more than this many nats, so that certain terms count alike however often they were seen.
 _GREATEST_WEIGHT = 5.0
-# A text of more words than this holds that many more matches by chance, which takes from each one's weight.
+# The narrowest window. A wider one holds that many more matches by chance, which takes from each one's weight.
 _TYPICAL_WORDS = 300
 # Unless the sample shows otherwise, each further edit is taken to be this much rarer in abusive use.
 _MISSPELLING_RATE = 0.1
@@ -75,12 +76,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``max_examples`` documents, trying at most ``max_terms`` terms.
 
-    Without any labelled document, every score is 0.5.
+    The regression judges one window. A toxic label is owed to the document's strongest window, so that is the
+    example. A clean label holds for the whole text, whose strongest window would overstate what is usual in
+    clean ones. Without any labelled document, every score is 0.5.
     """
     with scratch_scope():
         sample = save(_thinned(labelled_sample(docs, labels, "toxic", max_examples)))
         lexicon = _learn_lexicon(sample, max_terms)
-        examples = with_hits(sample, lexicon).selectExpr("doc_id", "label", _EVIDENCE).toArrow().sort_by("doc_id")
+        toxic = with_hits(sample.where("label = 1"), lexicon)
+        clean = with_hits(sample.where("label = 0"), lexicon, sliding=False)
+        examples = toxic.union(clean).selectExpr("doc_id", "label", _EVIDENCE).toArrow().sort_by("doc_id")
     _, outcomes, evidence = (column.to_numpy() for column in examples.columns)
     intercept, (slope,) = fit_logistic(evidence[:, None], outcomes, lasso=0, ridge=0.03)
     return ToxicityModel(lexicon, intercept, float(slope))
@@ -93,30 +98,73 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.select("doc_id", score.alias("score"), "hits")
 
 
-def with_hits(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add or replace the list ``hits``: each ``term`` found in the text, its ``uses`` and their ``abuse`` in nats."""
-    return with_computed(docs, "hits", _HITS, partial(_hits, lexicon, LexiconTrie(lexicon.terms)), "text")
+def with_hits(docs: DataFrame, lexicon: Lexicon, sliding: bool = True) -> DataFrame:
+    """Add or replace the list ``hits``: each ``term`` found anywhere in the text, its ``uses`` and its ``abuse``.
+
+    The latter is what the term adds to the evidence of the text's strongest window, in nats. Unless windows are
+    ``sliding``, the only one is the whole text.
+    """
+    return with_computed(docs, "hits", _HITS, partial(_hits, lexicon, LexiconTrie(lexicon.terms), sliding), "text")
 
 
-def _hits(lexicon: Lexicon, trie: LexiconTrie, texts: pa.Array) -> pa.Array:
+def _hits(lexicon: Lexicon, trie: LexiconTrie, sliding: bool, texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
     found = lexicon.matches(trie, words)
     owners = np.searchsorted(words.bounds, found.words, "right") - 1
-    chances = np.log(np.maximum(words.counts[owners] / _TYPICAL_WORDS, 1))
-    weights = np.minimum(lexicon.weights[found.terms, found.edits] - chances, _GREATEST_WEIGHT)
-    hits = pd.DataFrame({"text": owners, "word": found.words, "term": found.terms, "abuse": weights})
-    hits = hits[hits.abuse > 0].sort_values("abuse", ascending=False, kind="stable").drop_duplicates("word")
-    hits["abuse"] *= context_scores(words, hits.word.to_numpy())
-    terms = hits.groupby(["text", "term"]).abuse.agg(["size", "sum"]).reset_index()
+    weights = lexicon.weights[found.terms, found.edits]
+    hits = pd.DataFrame({"text": owners, "word": found.words, "term": found.terms, "weight": weights})
+    hits = hits.assign(place=found.words - words.bounds[owners], length=words.counts[owners])
+    hits = hits[hits.weight > 0].sort_values("weight", ascending=False, kind="stable").drop_duplicates("word")
+    hits["context"] = context_scores(words, hits.word.to_numpy())
+    hits["abuse"] = _abuse_in_strongest_windows(hits, _TYPICAL_WORDS if sliding else len(words.hashes), len(texts))
+    terms = hits.groupby(["text", "term"]).abuse.agg(["size", "count", "sum"]).reset_index()
     fields = {
         "term": pa.array(lexicon.terms, pa.string()).take(terms["term"].to_numpy()),
         "uses": terms["size"].to_numpy(),
-        # Repeating one word says less than using several.
-        "abuse": (terms["sum"] / np.sqrt(terms["size"])).to_numpy(),
+        "abuse": _damped(terms["sum"], terms["count"]).to_numpy(),
     }
     return record_lists(terms["text"], len(texts), fields)
 
 
+def _damped(abuse: pd.Series, uses: pd.Series) -> pd.Series:
+    """Repeating one word says less than using several."""
+    return abuse / np.sqrt(np.maximum(uses, 1))
+
+
+def _abuse_in_strongest_windows(hits: pd.DataFrame, width: int, texts: int) -> pd.Series:
+    """What each hit weighs in its text's strongest window, from ``width`` words up, or NaN if it has no part in it."""
+    abuse, strongest, owners = pd.Series(np.nan, hits.index), np.zeros(texts), hits.text.to_numpy()
+    while len(hits):
+        chances = np.log(np.maximum(np.minimum(hits.length, width) / _TYPICAL_WORDS, 1))
+        hits = hits.assign(abuse=np.minimum(hits.weight - chances, _GREATEST_WEIGHT) * hits.context)
+        hits = hits[hits.abuse > 0]
+        evidence, starts = _strongest_windows(hits, width, texts)
+        stronger = evidence > strongest
+        inside = hits[stronger[hits.text] & (hits.place - starts[hits.text]).between(0, width - 1)]
+        abuse[stronger[owners]] = np.nan
+        abuse.loc[inside.index] = inside.abuse
+        hits, strongest, width = hits[hits.length > width], np.maximum(strongest, evidence), 2 * width
+    return abuse
+
+
+def _strongest_windows(hits: pd.DataFrame, width: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the most evidence that any ``width`` consecutive words hold, and where those start.
+
+    As a window slides, its evidence changes only where a hit enters or leaves, so only those starts are tried.
+    """
+    entering = hits.assign(start=np.maximum(hits.place - width + 1, 0), uses=1)
+    leaving = hits.assign(start=hits.place + 1, uses=-1, abuse=-hits.abuse)[hits.place + width < hits.length]
+    steps = pd.concat([entering, leaving]).sort_values(["text", "start", "place"], ignore_index=True)
+    held = steps.groupby(["text", "term"])[["abuse", "uses"]].cumsum()
+    gains = _damped(held.abuse, held.uses) - _damped(held.abuse - steps.abuse, held.uses - steps.uses)
+    steps["evidence"] = gains.groupby(steps.text).cumsum().round(9)
+    windows = steps.drop_duplicates(["text", "start"], keep="last")
+    best = windows.loc[windows.groupby("text").evidence.idxmax()]
+    evidence, starts = np.zeros(texts), np.zeros(texts, np.int64)
+    evidence[best.text], starts[best.text] = best.evidence, best.start
+    return evidence, starts
+
+
 def _thinned(sample: DataFrame) -> DataFrame:
     """Drop most near copies, whose rare words would otherwise pass for a vocabulary of abuse."""
     marked = with_computed(sample, "marks", "array<long>", _least_shingles, "text")

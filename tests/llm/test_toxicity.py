@@ -1,7 +1,9 @@
 """All abusive sentences and misspellings here are made up for the tests."""
 
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -89,6 +91,41 @@ def test_learned_model_catches_misspellings_and_spares_quotations(spark):
     assert [score >= 0.7 for score in scores] == [True] * 2 + [False] * 5
 
 
+def test_length_never_hides_abuse(spark):
+    passage = f"{prose(500, 40)} idiot, loser and stupid"
+    rows = [(n, f"{prose(n, 40)} {' '.join(random.Random(n).sample(INSULTS, 3 * (n % 5 == 0)))}") for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n in range(200)]))
+
+    filler = prose(1000, 50_000)
+    throughout = " ".join(f"{prose(n, 49)} {INSULTS[n % 5]}" for n in range(2000))
+    buried = [f"{passage} {filler} {filler}", f"{filler} {passage} {filler}", f"{filler} {filler} {passage}"]
+    texts = [passage, throughout, f"{filler} {filler}", f'{filler} "{passage}" {filler}', *buried]
+    scores = column(score_toxicity(documents(spark, enumerate(texts)), model), "score", "doc_id")
+    assert [score >= 0.7 for score in scores] == [True, True, False, False, True, True, True]
+    assert scores[4:] == pytest.approx([scores[0]] * 3)
+
+
+def test_evidence_is_that_of_the_strongest_window_and_every_use_is_listed(spark):
+    weights, rng = {"idiot": 7.0, "loser": 3.0, "stupid": 0.5}, random.Random(0)
+    lexicon = Lexicon(list(weights), np.outer(list(weights.values()), [1, 0, 0]), np.zeros(0, np.uint64))
+    texts = [
+        rng.choices(["fine", *weights], [rarity, 1, 1, 1], k=length)
+        for length in (1, 299, 300, 301, 700, 2000)
+        for rarity in (10, 200, 900)
+    ]
+
+    def evidence(window: list[str]) -> float:
+        chance = math.log(max(len(window) / 300, 1))
+        return sum(min(max(weights[term] - chance, 0), 5) * math.sqrt(window.count(term)) for term in weights)
+
+    found = with_hits(documents(spark, enumerate(map(" ".join, texts))), lexicon)
+    for words, hits in zip(texts, column(found, "hits", "doc_id"), strict=True):
+        widths = {min(width, len(words)) for width in (300, 600, 1200, 2400)}
+        windows = (words[start : start + width] for width in widths for start in range(len(words) - width + 1))
+        assert sum(hit.abuse for hit in hits) == pytest.approx(max(map(evidence, windows)))
+        assert {hit.term: hit.uses for hit in hits} == {term: words.count(term) for term in weights if term in words}
+
+
 @pytest.mark.parametrize(("known", "expected"), [([], 0.5), ([(1, 0)], 0.25)], ids=["no labels", "one class"])
 def test_too_few_labels(spark, known, expected):
     docs = documents(spark, [(1, "some text"), (1, "some text"), (None, None)])
