@@ -5,6 +5,7 @@ distinct notice is scored once, however many files carry it.
 """
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,8 @@ from factorloom.scratch import scratch_scope, small_table
 # The licence of a licence file that matches no template. It is inherited like any other.
 UNRECOGNIZED = "NOASSERTION"
 
-# A line or paragraph is a notice if it holds one of these.
-CUES = (
-    "licens",
-    "licenc",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "cc0",
-)
-
+# More than rounding can add to a cosine.
+_ROUNDING = 1e-6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 
 
@@ -43,12 +33,17 @@ def scan_licenses(
     files; several are joined by ``AND``. ``inherited_from`` names that directory, where the root is empty.
     Failing both, ``license`` is NULL.
 
+    Any sentence or paragraph that reaches ``min_cosine`` is a notice, but for two look-alikes outside of licence
+    files: a partial match on a version number alone, or on one acronym that isn't in capitals (``MIT`` is a
+    licence, ``Mit`` a German word).
+
     A NULL text is empty, and a file with a NULL path inherits nothing. Every row is judged on its own text
     and path, whatever its id. Ties go to the later name, and other columns are ignored.
     """
     with scratch_scope() as keep:
-        scanned = save(_with_notices(files))
-        own = save(_own_licenses(scanned, templates, min_cosine))
+        vectors = save(_template_vectors(files.sparkSession, templates))
+        scanned = save(_with_notices(files, [term for (term,) in vectors.select("term").collect()], min_cosine))
+        own = save(_own_licenses(scanned, templates, vectors, min_cosine))
         rows = scanned.drop("notices").join(own, [*ROW_KEY, "license_file"], "left")
         rows = save(rows.withColumn("own", F.expr(f"coalesce(own, if(license_file, '{UNRECOGNIZED}', NULL))")))
         inherited = rows.join(save(_nearest_licenses(rows)), "directory", "left")
@@ -63,59 +58,103 @@ def scan_licenses(
         )
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
-    """Each file's ``directory`` and ``notices``: its sentences and paragraphs with a cue, and a licence file's text."""
-
-    def has_cue(text: str) -> str:
-        return " OR ".join(f"contains({text}, '{cue}')" for cue in CUES)
-
-    lowered = F.explode(F.array(F.lower(F.make_valid_utf8("text")))).alias("text")
-    rows = files.select("doc_id", *row_key(), "path", lowered)
+def _with_notices(files: DataFrame, vocabulary: Sequence[str], min_cosine: float) -> DataFrame:
+    """Each file's ``directory`` and ``notices``: sentences and paragraphs that may match, and a licence file's text."""
+    readable = F.explode(F.array(F.make_valid_utf8("text"))).alias("text")
+    rows = files.select("doc_id", *row_key(), "path", readable)
     # A line with nothing but comment signs ends a paragraph too.
-    parts = r"concat(split(text, r'\n|\. '), split(text, r'\n[^\pL\pN\n]*\n'), if(license_file, array(text), array()))"
+    parts = r"array_union(split(text, r'\n|\. '), split(text, r'\n[^\pL\pN\n]*\n'))"
+    hopeful = f"filter({parts}, part -> {_may_match('part', vocabulary, min_cosine)})"
     steps = "filter(split(regexp_replace(path, '[^/]*$', ''), '/'), step -> step NOT IN ('', '.'))"
     return rows.selectExpr("*", f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS license_file").selectExpr(
         "* EXCEPT (text)",
         f"array_join({steps}, '/') AS directory",
-        f"if({has_cue('text')}, array_distinct(filter({parts}, part -> {has_cue('part')})), array()) AS notices",
+        f"array_union({hopeful}, if(license_file, array(text), array())) AS notices",
     )
 
 
-def _own_licenses(scanned: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float) -> DataFrame:
+def _may_match(text: str, vocabulary: Sequence[str], min_cosine: float) -> str:
+    """SQL that holds for every text whose cosine with a template reaches ``min_cosine``, and for few others.
+
+    A squared cosine is at most the share of the text's squared norm that lies in the templates' ``vocabulary``.
+    That share is greatest if known terms have the highest idf, which is that of unknown ones, if they all occur
+    equally often, since a squared ``tf`` is concave, and if no unknown term is repeated.
+    """
+    # Terms hold only letters, digits, dots and spaces, so they need no escaping.
+    listed = "', '".join(vocabulary)
+    least_share = max(min_cosine - _ROUNDING, 0) ** 2
+    steps = {
+        "words": _words(text),
+        "terms": _terms("words"),
+        "known": f"filter(terms, term -> term IN ('{listed}'))",
+        "kinds": "size(array_distinct(known))",
+        "mass": "kinds * pow(1 + ln(size(known) / greatest(kinds, 1)), 2)",
+    }
+    test = f"kinds > 0 AND mass >= {least_share}D * (mass + size(array_distinct(terms)) - kinds)"
+    # As a lambda's argument, each step is computed only once.
+    for name, value in reversed(steps.items()):
+        test = f"exists(array({value}), {name} -> {test})"
+    return test
+
+
+def _own_licenses(
+    scanned: DataFrame, templates: Mapping[str, Sequence[str]], vectors: DataFrame, min_cosine: float
+) -> DataFrame:
     """The licence that each file's notices name, as ``own``, and the ``cosine`` that says so."""
     notices = scanned.select(*ROW_KEY, "license_file", F.explode("notices").alias("text"))
     notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
-    matches = _closest_templates(notices, templates)
-    recognized = notices.drop("text").join(save(matches.where(F.col("cosine") >= min_cosine)), "notice")
+    matches = save(_closest_templates(notices, vectors, len(templates)).where(F.col("cosine") >= min_cosine))
+    spellings = notices.selectExpr("* EXCEPT (text)", f"{_homonym(templates)} AS homonym")
+    meant = "license_file OR cosine = 1 OR worded AND NOT (homonym AND shared_terms = 1)"
+    recognized = spellings.join(matches, "notice").where(meant)
     best = F.expr(f"max(struct(license != '{RESERVED}', shared_terms, cosine, license)) AS best")
     per_file = recognized.groupBy(*ROW_KEY, "license_file").agg(best)
     return per_file.selectExpr(*ROW_KEY, "license_file", "best.license AS own", "best.cosine")
 
 
-def _closest_templates(notices: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def _homonym(templates: Mapping[str, Sequence[str]]) -> str:
+    """SQL for whether ``text`` has a word that the templates write in capitals, but none that it writes so itself."""
+    acronyms = {word for texts in templates.values() for text in texts for word in re.findall(r"\b[A-Z]{2,}\b", text)}
+    pattern = rf"(?<!\pL)({'|'.join(sorted(acronyms))})(?!\pL)"
+    return f"(text RLIKE r'(?i){pattern}' AND NOT text RLIKE r'{pattern}')"
+
+
+def _closest_templates(notices: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
     """For each distinct ``notice``, its closest template's ``license``, ``cosine`` and number of ``shared_terms``.
 
+    The match is ``worded`` if those terms are more than a version number.
+
     Every grouping here includes the notice, so only the first one shuffles, and terms never do.
     """
-    vocabulary = F.broadcast(_template_vectors(notices.sparkSession, templates))
+    vocabulary = F.broadcast(vectors)
     distinct = notices.groupBy("notice").agg(F.first("text").alias("text"))
-    weight = f"tf * coalesce(idf, {math.log1p(len(templates))}D)"
+    weight = f"tf * coalesce(idf, {math.log1p(licenses)}D)"
     weighted = _term_frequencies(distinct, "notice").join(vocabulary, "term", "left")
     # The row without a template stands for the notice itself, whose product with itself is its squared norm.
-    products = weighted.selectExpr("notice", f"{weight} AS weight", "inline(array_append(nvl(uses, array()), NULL))")
+    products = weighted.selectExpr(
+        "notice",
+        f"{weight} AS weight",
+        r"term NOT RLIKE r'^(version|[\d. ])++$' AS worded",
+        "inline(array_append(nvl(uses, array()), NULL))",
+    )
     dots = products.groupBy("notice", "license", "template").agg(
-        F.expr("sum(weight * nvl(unit_weight, weight)) AS dot"), F.count("*").alias("shared_terms")
+        F.expr("sum(weight * nvl(unit_weight, weight)) AS dot"),
+        F.count("*").alias("shared_terms"),
+        F.bool_or("worded").alias("worded"),
     )
+    match = "struct(round(dot, 9) AS dot, license, shared_terms, worded)"
     closest = dots.groupBy("notice").agg(
-        F.expr("max(struct(round(dot, 9) AS dot, license, shared_terms)) FILTER (WHERE license IS NOT NULL) AS best"),
+        F.expr(f"max({match}) FILTER (WHERE license IS NOT NULL) AS best"),
         F.expr("sqrt(max(dot) FILTER (WHERE license IS NULL)) AS norm"),
     )
-    return closest.selectExpr("notice", "best.license", "round(best.dot / norm, 8) AS cosine", "best.shared_terms")
+    return closest.selectExpr(
+        "notice", "best.license", "round(best.dot / norm, 8) AS cosine", "best.shared_terms", "best.worded"
+    )
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """An inverted index: each ``term``, its ``idf`` among the licences, and its ``uses`` in unit template vectors."""
-    rows = [(name, number, text.lower()) for name, texts in templates.items() for number, text in enumerate(texts)]
+    rows = [(name, number, text) for name, texts in templates.items() for number, text in enumerate(texts)]
     texts = small_table(spark, rows, "license string, template int, text string")
     licenses_using = "size(collect_set(license) OVER (PARTITION BY term))"
     norm = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template))"
@@ -128,16 +167,25 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each word and word pair. Version ``2.0`` reads as ``2``, and years are skipped."""
-    spelled_alike = r"regexp_replace(replace(text, 'licenc', 'licens'), r'(?<=\d)\.0\b|\d{4}', '')"
-    split = rf"regexp_extract_all({spelled_alike}, r'\pL+|\d+(\.\d+)?', 0)"
+    """The damped frequency ``tf`` of each word and word pair."""
     # A generator keeps the split from being inlined below, where it would be repeated for every word.
-    words = texts.selectExpr(*keys, f"explode(array({split})) AS words")
-    terms = "concat(words, transform(words, (word, place) -> concat(word, ' ', get(words, place + 1))))"
-    listed = words.selectExpr(*keys, f"explode({terms}) AS term").where("term IS NOT NULL")
+    words = texts.selectExpr(*keys, f"explode(array({_words('text')})) AS words")
+    listed = words.selectExpr(*keys, f"explode({_terms('words')}) AS term")
     return listed.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
+def _words(text: str) -> str:
+    """SQL for a text's words in lower case. Version ``2.0`` reads as ``2``, and years are skipped."""
+    spelled_alike = rf"regexp_replace(replace(lower({text}), 'licenc', 'licens'), r'(?<=\d)\.0\b|\d{{4}}', '')"
+    return rf"regexp_extract_all({spelled_alike}, r'\pL+|\d+(\.\d+)?', 0)"
+
+
+def _terms(words: str) -> str:
+    """SQL for the words and their neighboring pairs."""
+    pairs = f"transform(slice({words}, 2, size({words})), (word, place) -> concat({words}[place], ' ', word))"
+    return f"concat({words}, {pairs})"
+
+
 def _nearest_licenses(files: DataFrame) -> DataFrame:
     """For each ``directory`` that has licence files in or above it, the ``nearest`` ones' place and licence."""
     declared = files.where("license_file").groupBy(F.col("directory").alias("ancestor"))

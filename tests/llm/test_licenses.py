@@ -1,6 +1,7 @@
 """All files and copyright holders here are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
@@ -44,6 +45,42 @@ def test_own_notices_win_and_the_nearest_licence_file_serves_the_rest(spark):
     assert bag(scanned.select("path", "license", "inherited_from")) == bag(expected)
 
 
+def test_every_template_is_recognized_however_it_is_punctuated(spark):
+    templates = TEMPLATES | {"Cake": ["Bake us a cake if we ever meet"], "Short": ["NOPL"]}
+    stated = [(name, "-".join(text.lower().split())) for name, texts in templates.items() for text in texts]
+    rows = [(n, name, f"{prose(n, 50)}\n{text}\n{prose(n, 50)}") for n, (name, text) in enumerate(stated)]
+    scanned = scan_licenses(files(spark, rows), templates)
+    assert bag(scanned.select("path", "license", "cosine")) == bag((name, name, 1.0) for name, _ in stated)
+
+
+def test_a_licence_file_is_scored_whole(spark):
+    terms = "Bake us a cake if we ever meet"
+    tree = files(spark, [(1, "LICENSE", terms.replace(" ", "\n\n")), (2, "main.c", "")])
+    assert [row.license for row in scan_licenses(tree, {"Cake": [terms]}).collect()] == ["Cake"] * 2
+
+
+def test_nothing_that_reaches_the_cosine_is_filtered_out(spark):
+    rng, templates = random.Random(0), {"A": ["red green blue"], "B": ["blue sky", "grey"]}
+    words = "red green blue sky grey one two three four five".split()
+    tree = files(spark, [(n, "x", " ".join(rng.choices(words, k=rng.randint(1, 9)))) for n in range(1000)])
+    expected = scan_licenses(tree, templates, min_cosine=0).where("cosine >= 0.5").collect()
+    assert len(expected) > 50
+    assert bag(scan_licenses(tree, templates, min_cosine=0.5).where("license IS NOT NULL")) == bag(expected)
+
+
+def test_everyday_words_and_bare_numbers_state_no_licence(spark):
+    tree = {
+        ("a/brief.txt", "Kommst du? Ja. Mit. Oder ohne."): None,
+        ("a/range.py", "unit = (\n[0, 1]\n)"): None,
+        ("a/CHANGES", "Version 2.1"): None,
+        ("a/README.md", "Terms of use\n\nMIT"): "MIT",
+        ("a/free.txt", "unlicense"): "Unlicense",
+        ("b/LICENSE", "mit"): "MIT",
+    }
+    scanned = scan_licenses(files(spark, [(1, *file) for file in tree]))
+    assert bag(scanned.select("path", "license")) == bag((path, name) for (path, _), name in tree.items())
+
+
 def test_cosine_by_hand(spark):
     scanned = scan_licenses(files(spark, [(1, "x", "red license now")]), {"A": ["red license"], "B": ["blue license"]})
     rare, common = math.log(3) ** 2, math.log(2) ** 2
