@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import changes
 from factorloom.llm.edit_search import PassageIndex
+from factorloom.llm.exact_search import ExactIndex
 from factorloom.llm.frames import ROW_KEY, map_batches, packed, readable_text, row_key, save, split_by_keys, union
 from factorloom.llm.texts import plain_words
 
@@ -23,8 +24,9 @@ class Decontamination:
 
     Case, punctuation and spacing are ignored. Exact copies are always found, those with the most edits allowed
     with probability ``recall``, and every reported leak is verified. An item of over ``max_words`` is cut into
-    even passages, each of which counts. One of under ``min_words``, or without text, could occur by chance
-    and never counts.
+    even passages, each of which counts. One of under ``min_words`` counts only when copied without edits, in
+    scripts without spaces also from the middle of a clause. If its letters and digits also take fewer than
+    ``min_bytes`` in UTF-8, it could occur by chance and doesn't count; at 1, every item with any of them does.
 
     Tasks hold about ``block_bytes`` of the benchmark at a time; a larger one takes several passes over the
     corpus. A NULL or empty text leaks nothing. Every row is judged on its own text, whatever its id, and
@@ -37,10 +39,13 @@ class Decontamination:
     max_words: int = 96
     block_bytes: int = 2**20
     seed: int = 0
+    min_bytes: int = 16
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and 1 <= self.min_words <= self.max_words // 2):
             raise ValueError("Expected an edit rate up to 0.3, a recall below 1, and max_words of twice min_words")
+        if self.min_bytes < 1:
+            raise ValueError("Expected min_bytes of at least 1")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, whether it is ``contaminated``, and the closest match of each item as ``leaks``.
@@ -68,8 +73,8 @@ class Decontamination:
             found.append(save(map_batches(docs.select(*row_key(), readable_text()), scan, _LEAKS)))
         return union(found)
 
-    def _index(self, items: pa.Table) -> tuple[PassageIndex, pa.Array, np.ndarray]:
-        """The index of the items' passages, the items' ids, and the item that each passage comes from."""
+    def _index(self, items: pa.Table) -> tuple[PassageIndex, ExactIndex, pa.Array, np.ndarray]:
+        """The indexes of passages and of short items, the items' ids, and the item that each passage comes from."""
         words = plain_words(items["text"].combine_chunks())
         passages, sources = [], []
         for item, hashes in enumerate(np.split(words.hashes, words.bounds[1:-1])):
@@ -78,14 +83,21 @@ class Decontamination:
                 passages += parts
                 sources += [item] * len(parts)
         index = PassageIndex(passages, self.edit_rate, self.recall, self.seed)
-        return index, items["item_id"].combine_chunks(), np.array(sources, np.int64)
+        # Without spaces, a copy's first and last word merge with their neighbors, which would take two edits.
+        short = (words.counts < self.min_words) | (words.counts * self.edit_rate < 2)
+        exact = ExactIndex(words, short, self.min_bytes)
+        return index, exact, items["item_id"].combine_chunks(), np.array(sources, np.int64)
 
 
-def _scan(index: PassageIndex, item_ids: pa.Array, sources: np.ndarray, docs: pa.RecordBatch) -> pa.RecordBatch:
+def _scan(
+    index: PassageIndex, exact: ExactIndex, item_ids: pa.Array, sources: np.ndarray, docs: pa.RecordBatch
+) -> pa.RecordBatch:
     words = plain_words(docs["text"])
-    passage, edits, first, end = index.search(words).T
+    close = index.search(words)
+    close[:, 0] = sources[close[:, 0]]
+    item, edits, first, end = np.concatenate((close, exact.search(words))).T
     text = np.searchsorted(words.bounds, first, "right") - 1
-    matches = np.stack((text, sources[passage], edits, first - words.bounds[text], end - words.bounds[text]))
+    matches = np.stack((text, item, edits, first - words.bounds[text], end - words.bounds[text]))
     matches = matches[:, np.lexsort(matches[::-1])]
     text, item, edits, first, end = matches[:, changes(matches[0]) | changes(matches[1])]
     keys = {key: docs[key].take(text) for key in ROW_KEY}

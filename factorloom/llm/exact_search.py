@@ -1,0 +1,46 @@
+"""Finding exact copies of short passages in texts, also in scripts that put no spaces around them."""
+
+import numpy as np
+
+from factorloom.llm.arrays import expand, mix
+from factorloom.llm.texts import Words, split_unspaced
+
+
+class ExactIndex:
+    """Searches texts for those ``chosen`` among the ``passages`` that have ``min_bytes`` of letters and digits.
+
+    The hashes of all their prefixes serve as a trie. It is entered at every word of a text, and followed for as
+    long as some passage agrees.
+    """
+
+    def __init__(self, passages: Words, chosen: np.ndarray, min_bytes: int):
+        passages = split_unspaced(passages)
+        numbers = np.flatnonzero(chosen & (np.bincount(passages.owners, passages.lengths, len(chosen)) >= min_bytes))
+        members = (passages.hashes[passages.bounds[number] : passages.bounds[number + 1]] for number in numbers)
+        prefixes = [np.cumsum(mix(hashes + np.arange(len(hashes), dtype=np.uint64))) for hashes in members]
+        wholes = np.array([keys[-1] for keys in prefixes], np.uint64)
+        order = np.argsort(wholes)
+        self.prefixes = np.unique(np.concatenate([wholes, *prefixes]))
+        self.wholes, self.numbers = wholes[order], numbers[order]
+
+    def search(self, words: Words) -> np.ndarray:
+        """Rows of ``(passage, 0 edits, first word, end word)``, over all the words that a copy touches."""
+        found = [np.zeros((0, 4), np.int64)]
+        if not len(self.numbers):
+            return found[0]
+        pieces = split_unspaced(words)
+        starts, limits = np.arange(len(pieces.hashes)), pieces.bounds[pieces.owners + 1]
+        keys, depth = np.zeros(len(starts), np.uint64), 0
+        while len(starts):
+            keys += mix(pieces.hashes[starts + depth] + np.uint64(depth))
+            agrees = self.prefixes.take(np.searchsorted(self.prefixes, keys), mode="clip") == keys
+            starts, keys = starts[agrees], keys[agrees]
+            low = np.searchsorted(self.wholes, keys)
+            hit, nth = expand(np.searchsorted(self.wholes, keys, "right") - low)
+            first = np.searchsorted(words.starts, pieces.starts[starts[hit]], "right") - 1
+            end = np.searchsorted(words.starts, pieces.starts[starts[hit] + depth], "right")
+            found.append(np.column_stack((self.numbers[low[hit] + nth], np.zeros_like(hit), first, end)))
+            depth += 1
+            goes_on = starts + depth < limits[starts]
+            starts, keys = starts[goes_on], keys[goes_on]
+        return np.concatenate(found)

@@ -9,6 +9,16 @@ import pyarrow.compute as pc
 from factorloom.llm.arrays import GOLDEN, bounds_of, expand, mix
 
 _OCTET = 8
+# Half-open ranges of code points. Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces.
+_UNSPACED = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+_WIDE_PUNCTUATION = ((0x30FB, 0x30FC), (0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
 
 
 @dataclass(frozen=True)
@@ -125,6 +135,26 @@ def plain_words(column: pa.Array) -> Words:
     return texts.split(inside)
 
 
+def split_unspaced(words: Words) -> Words:
+    """Make each character of a script without spaces a word of its own, and split at full-width punctuation."""
+    texts = words.texts
+    leads = np.flatnonzero(texts.data >= 0xE0)
+    first, second, third, fourth = (texts.padded[leads + offset].astype(np.int32) for offset in range(4))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
+    marks = np.searchsorted(np.ravel(_WIDE_PUNCTUATION), points, "right") % 2 == 1
+    apart = marks | (np.searchsorted(np.ravel(_UNSPACED), points, "right") % 2 == 1)
+    if not apart.any():
+        return words
+
+    ends, cut = words.starts + words.lengths, np.zeros(len(texts.padded), bool)
+    cut[np.concatenate((words.starts, ends, leads[apart], (leads + 3 + (first >= 0xF0))[apart]))] = True
+    edges = np.flatnonzero(cut)
+    kept = np.flatnonzero(~np.isin(edges, np.concatenate((ends, leads[marks])), kind="table"))
+    starts, lengths = edges[kept], np.diff(edges)[kept]
+    return Words(texts, starts, lengths, texts.hash_slices(starts, lengths), np.searchsorted(starts, texts.bounds))
+
+
 def between(data: np.ndarray, low: str, high: str) -> np.ndarray:
     """Which bytes lie in a range of ASCII characters."""
     return data - np.uint8(ord(low)) <= ord(high) - ord(low)

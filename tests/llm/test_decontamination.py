@@ -81,6 +81,33 @@ def test_report_names_each_leak(spark, block_bytes):
     assert bag(found) == bag([(doc_id, bool(leaks), *leaks) for (doc_id, _), leaks in rows.items()] * 2)
 
 
+def test_short_items_are_matched_exactly(spark):
+    # All questions and their copies are made up for the test.
+    question, chinese, japanese = "Which planet has the longest day?", "小明有三个苹果，吃了一个，还剩几个？", "𠮷田さんは何時に駅へ着きましたか"
+    clauses = "。".join(f"第{number}题" for number in "一二三四五六七八")
+    items = [*enumerate([question, question.upper(), chinese, japanese, clauses, "Yes, it is", "?!", None])]
+    expected = {
+        "Quiz: which PLANET has\nthe longest day": [(0, 0, 1, 7), (1, 0, 1, 7)],
+        "Which planet has the shortest day?": [],
+        "Which planet has the longest daylight?": [],
+        "Which planet has": [],
+        "the longest day": [],
+        chinese: [(2, 0, 0, 1)],
+        "练习。请问小明有三个苹果, 吃了一\n个, 还剩几个呢": [(2, 0, 1, 5)],
+        chinese.replace("三", "四"): [],
+        f"では{japanese}と聞いた": [(3, 0, 0, 1)],
+        f"请看{clauses}的答案": [(4, 0, 0, 8)],
+        "Yes, it is?!": [],
+        None: [],
+    }
+    docs, known = documents(spark, enumerate(expected)), benchmark(spark, items)
+    report = Decontamination().report(docs, known).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.leaks)) for row in report] == list(expected.values())
+    kept = {text for text, leaks in expected.items() if not leaks}
+    assert {row.text for row in Decontamination().clean(docs, known).collect()} == kept
+    assert {row.text for row in Decontamination(min_bytes=1).clean(docs, known).collect()} == kept - {"Yes, it is?!"}
+
+
 def test_cleaning_drops_only_the_leaking_rows(spark):
     docs = documents(spark, [(1, prose(1, 40)), (1, prose(9, 40)), (None, None)])
     assert bag(Decontamination().clean(docs, benchmark(spark))) == bag(docs.collect()[1:])
