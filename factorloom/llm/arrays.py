@@ -47,3 +47,18 @@ def record_lists(owners: np.ndarray, size: int, fields: Mapping[str, np.ndarray]
     """Gather records, given field by field and sorted by owner, into one list for each of ``size`` owners."""
     offsets = np.searchsorted(owners, np.arange(size + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the given slices, one slice after another."""
+    return np.repeat(starts - bounds_of(lengths)[:-1], lengths) + np.arange(lengths.sum())
+
+
+def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """The values between each bound and the next, as one list."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """The UTF-8 bytes between each bound and the next, as one string."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))

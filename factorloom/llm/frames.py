@@ -75,7 +75,9 @@ def _in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def with_computed(df: DataFrame, name: str, kind: str, work: Callable[[pa.Array], pa.Array], source: str) -> DataFrame:
+def with_computed(
+    df: DataFrame, name: str, kind: str, work: Callable[[pa.Array], pa.Array], source: Column | str
+) -> DataFrame:
     """Add or replace a column of type ``kind`` that ``work`` computes from batches of the column ``source``."""
 
     def computed(values: pa.Array) -> pa.Array:
@@ -96,6 +98,20 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return map_partitions(df, lambda batches: map(work, batches), schema)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    missing = size
+    for batch in batches:
+        held.append(batch)
+        missing -= batch.nbytes
+        if missing <= 0:
+            yield pa.concat_batches(held)
+            held, missing = [], size
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_whole_groups(
     df: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

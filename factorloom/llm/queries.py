@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.llm.collocations import PhraseMining, strongest
 from factorloom.llm.decontamination import Decontamination
 from factorloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from factorloom.llm.jaccard_join import JaccardJoin
 from factorloom.llm.mixing import Mixture, repeating_weights
+from factorloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from factorloom.llm.quality import GOOD_SCORE, fit_quality, score_quality
 from factorloom.llm.substring_dedup import remove_repeats
+from factorloom.llm.token_alignment import TokenAlignment, with_pair_support
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity
 from factorloom.llm.url_filter import UrlFilter, UrlRule, looks_bad
+from factorloom.llm.vocabularies import ByteLevelBpe, vocabulary_file
 
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_SCORE = 0.7
 TRAINING_MIX = Mixture(repeating_weights([5, 2, 1]), share=1.0, max_epochs=3)
 URL_RULES = (
@@ -81,6 +86,39 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, among those that occur 100 times."""
+    mining = PhraseMining(min_count=100, max_words=5)
+    return strongest(mining.collocations(read_table(spark, data_dir, "documents")), per_lang=2000)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    byte_level = ByteLevelBpe.read(vocabulary_file(BYTE_VOCABULARY, vocabularies), prefix=" ")
+    alignment = TokenAlignment(byte_level, PieceModel.read(vocabulary_file(PIECE_VOCABULARY, vocabularies)), "end")
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), [*sizes, "links", "notation"])
+    digested = aligned.select("doc_id", "alignment.*").selectExpr(
+        "* EXCEPT (notation)",
+        "bigint(size(links)) AS n_links",
+        "if(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256",
+    )
+    supported = with_pair_support(digested, "links")
+    return supported.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, digests of those and of their decoding, and the bytes they span."""
+    model = PieceModel.read(vocabulary_file(PIECE_VOCABULARY, vocabularies))
+    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).selectExpr(
+        "doc_id",
+        "bigint(size(pieces.ids)) AS n_tokens",
+        "sha2(array_join(cast(pieces.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(coalesce(try_element_at(pieces.ends, -1) - try_element_at(pieces.starts, 1), 0)) AS n_source_bytes",
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

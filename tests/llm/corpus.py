@@ -103,3 +103,7 @@ def edit_distance(pattern: Sequence, text: Sequence, anywhere: bool = False, swa
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset, for comparing without regard to order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
