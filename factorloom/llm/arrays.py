@@ -1,9 +1,10 @@
 """Small numpy building blocks for work on one batch of rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -62,3 +63,10 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     """The UTF-8 bytes between each bound and the next, as one string."""
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
+def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply ``work`` to half a megabyte of whole texts at a time, so that its arrays stay small and in the cache."""
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    slices = [texts.slice(first, size) for first, size in zip(*runs(changes(starts >> 19)), strict=True)]
+    return pa.concat_arrays(list(map(work, slices or [texts])))

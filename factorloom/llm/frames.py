@@ -1,5 +1,6 @@
 """DataFrame idioms that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import changes, runs
-from factorloom.scratch import materialize
+from factorloom.operators.groups import max_group_rows
+from factorloom.scratch import materialize, small_table
 from factorloom.session import configured
 
 # Rows are told apart by id and content, so that a missing or repeated id never mixes up two texts.
@@ -21,6 +23,7 @@ NO_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FILTER_WORDS, _FILTER_PROBES = 2**20, 3
+_MOST_HOT_KEYS = 10_000
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
@@ -60,6 +63,27 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that deals a key over several tasks if it has more of ``rows`` than one should hold.
+
+    Its rows in ``other`` go to each of those. ``rows`` is read twice. Only the hottest keys are listed, and any
+    other has less than one in ``_MOST_HOT_KEYS`` of the rows.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    limit, tasks = max_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).count().where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not sizes:
+        return rows.join(other, list(keys), how)
+    ways = [(hashed, min(math.ceil(size / limit), tasks)) for hashed, size in sizes]
+    hot = F.broadcast(small_table(spark, ways, "_hot long, _ways int"))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot, key == F.col("_hot"), "left").fillna(1, "_ways").select(*df.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns), "_ways"))
+    return dealt.join(salted(other, F.expr("explode(sequence(0, _ways - 1))")), [*keys, "_salt"], how).drop("_salt")
+
+
 def union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 

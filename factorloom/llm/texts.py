@@ -1,5 +1,6 @@
 """A batch of texts as flat arrays, so that scanning it takes no Python step per word or byte."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,11 @@ import pyarrow.compute as pc
 
 from factorloom.llm.arrays import GOLDEN, bounds_of, expand, mix
 
+Ranges = Sequence[tuple[int, int]]
+
 _OCTET = 8
 # Half-open ranges of code points. Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces.
-_UNSPACED = (
+UNSPACED = (
     (0x0E00, 0x10A0),
     (0x1780, 0x1800),
     (0x3040, 0xA000),
@@ -18,6 +21,7 @@ _UNSPACED = (
     (0xFF66, 0xFFA0),
     (0x20000, 0x40000),
 )
+HANGUL = (0xAC00, 0xD7A4)
 _WIDE_PUNCTUATION = ((0x30FB, 0x30FC), (0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
 
 
@@ -72,7 +76,10 @@ class Texts:
         """The maximal stretches of bytes for which ``inside`` is true. It must be false for line feeds."""
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts = edges[::2].copy()
-        lengths = edges[1::2] - starts
+        return self.slices(starts, edges[1::2] - starts)
+
+    def slices(self, starts: np.ndarray, lengths: np.ndarray) -> "Words":
+        """Non-empty slices, sorted by start, as words."""
         return Words(self, starts, lengths, self.hash_slices(starts, lengths), np.searchsorted(starts, self.bounds))
 
 
@@ -125,6 +132,11 @@ def spaced_words(column: pa.Array) -> Words:
 def plain_words(column: pa.Array) -> Words:
     """Lower-case, and split at white space and punctuation, so that only letters and digits are left."""
     texts = Texts.of(pc.utf8_lower(column))
+    return texts.split(alphanumeric(texts))
+
+
+def alphanumeric(texts: Texts) -> np.ndarray:
+    """Which bytes of lower-cased texts are neither white space nor punctuation."""
     data = texts.data
     inside = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
     # In UTF-8, C2 leads the Latin-1 signs, E2 80 general punctuation and E3 80 that of East Asian scripts.
@@ -132,27 +144,44 @@ def plain_words(column: pa.Array) -> Words:
     marks = np.flatnonzero((data | 1) == 0xE3)
     marks = marks[texts.padded[marks + 1] == 0x80]
     inside[np.concatenate((signs, signs + 1, marks, marks + 1, marks + 2))] = False
-    return texts.split(inside)
+    return inside
 
 
-def split_unspaced(words: Words) -> Words:
-    """Make each character of a script without spaces a word of its own, and split at full-width punctuation."""
+def split_unspaced(words: Words, scripts: Ranges = UNSPACED) -> Words:
+    """Make each character of these scripts a word of its own, and split at full-width punctuation."""
     texts = words.texts
     leads = np.flatnonzero(texts.data >= 0xE0)
-    first, second, third, fourth = (texts.padded[leads + offset].astype(np.int32) for offset in range(4))
-    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
-    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
-    marks = np.searchsorted(np.ravel(_WIDE_PUNCTUATION), points, "right") % 2 == 1
-    apart = marks | (np.searchsorted(np.ravel(_UNSPACED), points, "right") % 2 == 1)
-    if not apart.any():
+    marks = _among(_WIDE_PUNCTUATION, texts, leads)
+    apart = leads[marks | _among(scripts, texts, leads)]
+    if not len(apart):
         return words
 
     ends, cut = words.starts + words.lengths, np.zeros(len(texts.padded), bool)
-    cut[np.concatenate((words.starts, ends, leads[apart], (leads + 3 + (first >= 0xF0))[apart]))] = True
+    cut[np.concatenate((words.starts, ends, apart, apart + 3 + (texts.data[apart] >= 0xF0)))] = True
     edges = np.flatnonzero(cut)
     kept = np.flatnonzero(~np.isin(edges, np.concatenate((ends, leads[marks])), kind="table"))
-    starts, lengths = edges[kept], np.diff(edges)[kept]
-    return Words(texts, starts, lengths, texts.hash_slices(starts, lengths), np.searchsorted(starts, texts.bounds))
+    return texts.slices(edges[kept], np.diff(edges)[kept])
+
+
+def with_character_runs(words: Words, scripts: Ranges, longest: int) -> Words:
+    """Follow each character that ``split_unspaced`` set apart by the runs of up to ``longest`` that start with it."""
+    wide = np.flatnonzero(words.texts.data[words.starts] >= 0xE0)
+    characters = wide[_among(scripts, words.texts, words.starts[wide])]
+    if longest == 1 or not len(characters):
+        return words
+    ends, room = words.starts + words.lengths, np.ones(len(words.starts), np.int64)
+    lasts = characters[np.append(ends[characters[:-1]] != words.starts[characters[1:]], True)]
+    room[characters] = np.minimum(lasts[np.searchsorted(lasts, characters)] - characters + 1, longest)
+    firsts, further = expand(room)
+    return words.texts.slices(words.starts[firsts], ends[firsts + further] - words.starts[firsts])
+
+
+def _among(scripts: Ranges, texts: Texts, leads: np.ndarray) -> np.ndarray:
+    """Whether the characters of three or four bytes at these places lie in the sorted ranges."""
+    first, second, third, fourth = (texts.padded[leads + offset].astype(np.int32) for offset in range(4))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
+    return np.searchsorted(np.ravel(scripts), points, "right") % 2 == 1
 
 
 def between(data: np.ndarray, low: str, high: str) -> np.ndarray:
