@@ -25,15 +25,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return first_per_key(sample, ["doc_id"], [F.xxhash64("text")])
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float, ridge: float) -> tuple[float, np.ndarray]:
+def fit_logistic(
+    features: np.ndarray,
+    labels: np.ndarray,
+    lasso: float,
+    ridge: float,
+    counts: np.ndarray | float = 1.0,
+    max_steps: int = _NEWTON_STEPS,
+) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimize the summed log loss plus ``lasso * |w| + ridge * w^2 / 2``.
 
-    Each Newton step is solved by coordinate descent. Half an example of either class is added with all
-    features zero, which keeps the intercept finite if a class, or the whole sample, is missing.
+    ``counts`` says for how many examples each row stands. Each Newton step is solved by coordinate descent. Half an
+    example of either class is added with all features zero, which keeps the intercept finite if a class, or the
+    whole sample, is missing.
     """
     design = np.ones((len(labels) + 1, features.shape[1] + 1), np.float32)
     design[:-1, 1:], design[-1, 1:] = features, 0
     targets = np.append(labels, 0.5)
+    counts = np.append(np.broadcast_to(counts, len(labels)), 1)
     penalized = np.arange(design.shape[1]) > 0
     weights = np.zeros(design.shape[1])
 
@@ -43,13 +52,13 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float, ridge:
     def loss(candidate: np.ndarray) -> float:
         margin, slopes = margins(candidate), candidate[1:]
         penalty = lasso * abs(slopes).sum() + ridge * slopes @ slopes / 2
-        return (np.logaddexp(0, margin) - targets * margin).sum() + penalty
+        return (counts * (np.logaddexp(0, margin) - targets * margin)).sum() + penalty
 
-    for _ in range(_NEWTON_STEPS):
+    for _ in range(max_steps):
         chances = sigmoid(margins(weights))
-        curvature = np.maximum(chances * (1 - chances), 1e-4).astype(np.float32)
+        curvature = (counts * np.maximum(chances * (1 - chances), 1e-4)).astype(np.float32)
         hessian = design.T @ (design * curvature[:, None]) + np.diag(ridge * penalized + 1e-9)
-        gradient = (chances - targets).astype(np.float32) @ design + ridge * penalized * weights
+        gradient = (counts * (chances - targets)).astype(np.float32) @ design + ridge * penalized * weights
         step = _descend(hessian, gradient, weights, lasso * penalized) - weights
         before = loss(weights)
         while abs(step).max() > _TOLERANCE and loss(weights + step) > before:

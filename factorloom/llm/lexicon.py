@@ -13,6 +13,8 @@ from factorloom.llm.texts import Texts, Words
 MOST_EDITS = 2
 # A term tolerates one edit from the first of these lengths on, and two from the second.
 _LENGTHS_FOR_EDITS = (5, 8)
+# A longer term is no word that anyone types, and so has no misspellings. It matches as it is.
+_LONGEST_WORD = 64
 # How many letters of a term must have been read before the first and the second edit, in each direction.
 # Two edits that come too early for the forward search, swaps included, leave a term's last four letters intact.
 _FORWARD_DEPTHS, _BACKWARD_DEPTHS = (0, 3), (4, 4)
@@ -72,27 +74,33 @@ class _Trie:
     def __init__(self, terms: Sequence[str], edit_depths: Sequence[int]):
         alphabet = sorted(set("".join(terms)))
         symbols = {letter: place for place, letter in enumerate(alphabet, 1)}
-        prefixes = sorted({"", *(term[:end] for term in terms for end in range(len(term) + 1))})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-
         # Symbol 0 stands for every letter that no term has. Node 0 is the root, and so also means "no child".
-        self.symbols = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int32)
+        self.symbols, self.radix = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int64), len(alphabet) + 1
         self.symbols[list(map(ord, alphabet))] = list(symbols.values())
-        self.child = np.zeros((len(nodes), len(alphabet) + 1), np.int32)
-        for prefix in prefixes[1:]:
-            self.child[nodes[prefix[:-1]], symbols[prefix[-1]]] = nodes[prefix]
-        self.children, self.fanout = self.child[self.child > 0], (self.child > 0).sum(axis=1)
-
-        self.term = np.full(len(nodes), -1)
-        self.term[[nodes[term] for term in terms]] = np.arange(len(terms))
-        self.tolerance = np.searchsorted(_LENGTHS_FOR_EDITS, list(map(len, terms)), "right")
-        self.longest = max(map(len, terms), default=0)
-        self.budget = np.zeros(len(nodes), np.int8)
-        for term, tolerance in zip(terms, self.tolerance, strict=True):
-            path = [nodes[term[:end]] for end in range(len(term) + 1)]
+
+        edges, paths = {}, []
+        for term in terms:
+            paths.append(path := [0])
+            for letter in term:
+                path.append(edges.setdefault(path[-1] * self.radix + symbols[letter], len(edges) + 1))
+        self.edges = pd.Index(sorted(edges), np.int64)
+        self.children = np.array([*map(edges.get, self.edges), 0])
+        self.fanout = np.bincount(self.edges // self.radix, minlength=len(self.children))
+        self.first_child = bounds_of(self.fanout)
+
+        lengths = np.array(list(map(len, terms)), np.int64)
+        self.tolerance = np.searchsorted(_LENGTHS_FOR_EDITS, lengths, "right") * (lengths <= _LONGEST_WORD)
+        self.longest = lengths.max(initial=0)
+        self.term = np.full(len(self.children), -1)
+        self.term[[path[-1] for path in paths]] = np.arange(len(terms))
+        self.budget = np.zeros(len(self.children), np.int8)
+        for path, tolerance in zip(paths, self.tolerance, strict=True):
             allowed = np.minimum(tolerance, np.searchsorted(edit_depths, np.arange(len(path)), "right"))
             self.budget[path] = np.maximum(self.budget[path], allowed)
 
+    def _child(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        return self.children[self.edges.get_indexer(node * self.radix + symbol)]
+
     def search(self, letters: np.ndarray, words_at_once: int) -> np.ndarray:
         """Columns of ``(word, term, edits)`` for the words in ``letters``, code points with a line feed after each."""
         ended = letters == ord("\n")
@@ -104,7 +112,7 @@ class _Trie:
         found = [np.zeros((3, 0), np.int64)]
         for first in range(0, len(starts), words_at_once):
             place = starts[first : first + words_at_once]
-            node = np.zeros(len(place), np.int32)
+            node = np.zeros(len(place), np.int64)
             for edits in range(MOST_EDITS + 1):
                 place, node = self._read_on(symbols, place, node)
                 done = np.flatnonzero(ended[place] & (self.term[node] >= 0))
@@ -118,7 +126,7 @@ class _Trie:
         """The given states and all that they lead to while the word agrees with the trie."""
         places, nodes = [place], [node]
         while len(place):
-            node = self.child[node, symbols[place]]
+            node = self._child(node, symbols[place])
             alive = np.flatnonzero(node)
             place, node = place[alive] + 1, node[alive]
             places.append(place)
@@ -130,10 +138,10 @@ class _Trie:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The states one edit further: a letter is missing, wrong or extra, or two are swapped."""
         parents, nth = expand(self.fanout[node])
-        at, below = place[parents], self.children[bounds_of(self.fanout)[node][parents] + nth]
+        at, below = place[parents], self.children[self.first_child[node][parents] + nth]
         wrong, extra = ~ended[at], ~ended[place]
-        second = self.child[node, symbols[place + 1]]
-        both = self.child[second, symbols[place]]
+        second = self._child(node, symbols[place + 1])
+        both = self._child(second, symbols[place])
         swapped = extra & (second > 0) & (both > 0)
         return (
             np.concatenate((at, at[wrong] + 1, place[extra] + 1, place[swapped] + 2)),

@@ -6,12 +6,12 @@ right. A window's evidence is the sum of its matches' weights, each scaled by it
 doubling width, from a few hundred words to the whole text, slide over a document, and a logistic regression
 turns the strongest one's evidence into a probability. So no amount of other text hides an abusive passage.
 
-Only the text is an input. NULL counts as an empty text, which has no evidence. Every row is scored on its
-own, whatever its id, and other columns are ignored.
+Only the text is an input. NULL counts as an empty text, which has no evidence, and an empty table gives no rows.
+Every row is scored on its own, whatever its id, and other columns are ignored. Of equally strong windows the
+narrowest and earliest counts. A worker needs some twenty times the longest text in memory.
 """
 
-import math
-from collections.abc import Sequence
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,47 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import changes, mix, record_lists, runs
+from factorloom.llm.arrays import record_lists
 from factorloom.llm.fitting import fit_logistic, labelled_sample, probability
-from factorloom.llm.frames import map_batches, readable_text, save, with_computed
-from factorloom.llm.lexicon import MOST_EDITS, LexiconTrie, Matches
-from factorloom.llm.texts import Words, plain_words
+from factorloom.llm.frames import readable_text, with_computed
 from factorloom.llm.toxic_context import context_scores
-from factorloom.operators.ranking import first_per_key
+from factorloom.llm.toxic_terms import Lexicon, TermFinder, in_copy_groups, learn_lexicon, read_words
 from factorloom.scratch import scratch_scope
 
 _HITS = "array<struct<term: string, uses: long, abuse: double>>"
 _EVIDENCE = "log1p(aggregate(hits, 0D, (total, hit) -> total + hit.abuse) / 4)"
-_TERM_LETTERS = (3, 30)
+# Near copies that agree in their label share one example's weight.
+_EXAMPLES = "if(toxic_members * clean_members > 0, 1D, 1 / greatest(toxic_members + clean_members, 1))"
 # No match weighs more than this many nats, so that certain terms count alike however often they were seen.
 _GREATEST_WEIGHT = 5.0
 # The narrowest window. A wider one holds that many more matches by chance, which takes from each one's weight.
 _TYPICAL_WORDS = 300
-# Unless the sample shows otherwise, each further edit is taken to be this much rarer in abusive use.
-_MISSPELLING_RATE = 0.1
-# A word in this many clean documents, and mostly in those, isn't read as a misspelling of anything.
-_EVERYDAY_DOCUMENTS = 3
-_EVERYDAY_WORDS = 100_000
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Terms, the ``weights[term, edits]`` of their matches, and the hashes of ``everyday`` words."""
-
-    terms: Sequence[str]
-    weights: np.ndarray
-    everyday: np.ndarray
-
-    @classmethod
-    def of(cls, terms: Sequence[str], everyday: Sequence[str] = ()) -> "Lexicon":
-        """A hand-made lexicon of lower-case words, in which every match has the greatest weight."""
-        hashes = plain_words(pa.array(everyday, pa.string())).hashes
-        return cls(terms, np.full((len(terms), MOST_EDITS + 1), np.inf), hashes)
-
-    def matches(self, trie: LexiconTrie, words: Words) -> Matches:
-        found = trie.find(words)
-        meant = (found.edits == 0) | ~np.isin(words.hashes[found.words], self.everyday)
-        return Matches(found.words[meant], found.terms[meant], found.edits[meant])
 
 
 @dataclass(frozen=True)
@@ -71,23 +45,23 @@ class ToxicityModel:
     slope: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1500
-) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``max_examples`` documents, trying at most ``max_terms`` terms.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+    """Learn ``labels.toxic`` from at most ``max_examples`` documents. Nothing else bounds the examples or the terms.
 
     The regression judges one window. A toxic label is owed to the document's strongest window, so that is the
     example. A clean label holds for the whole text, whose strongest window would overstate what is usual in
-    clean ones. Without any labelled document, every score is 0.5.
+    clean ones. Without any labelled document, every score is 0.5. Toxic labels that no term explains cause a warning.
     """
     with scratch_scope():
-        sample = save(_thinned(labelled_sample(docs, labels, "toxic", max_examples)))
-        lexicon = _learn_lexicon(sample, max_terms)
+        sample = in_copy_groups(labelled_sample(docs, labels, "toxic", max_examples))
+        lexicon = learn_lexicon(sample)
         toxic = with_hits(sample.where("label = 1"), lexicon)
         clean = with_hits(sample.where("label = 0"), lexicon, sliding=False)
-        examples = toxic.union(clean).selectExpr("doc_id", "label", _EVIDENCE).toArrow().sort_by("doc_id")
-    _, outcomes, evidence = (column.to_numpy() for column in examples.columns)
-    intercept, (slope,) = fit_logistic(evidence[:, None], outcomes, lasso=0, ridge=0.03)
+        examples = toxic.union(clean).selectExpr("doc_id", "label", _EVIDENCE, _EXAMPLES).toArrow().sort_by("doc_id")
+    _, outcomes, evidence, counts = (column.to_numpy() for column in examples.columns)
+    if outcomes.any() and not lexicon.terms:
+        warnings.warn("No term sets the toxic examples apart, so all texts will score alike", stacklevel=2)
+    intercept, (slope,) = fit_logistic(evidence[:, None], outcomes, lasso=0, ridge=0.03, counts=counts, max_steps=2000)
     return ToxicityModel(lexicon, intercept, float(slope))
 
 
@@ -104,17 +78,19 @@ def with_hits(docs: DataFrame, lexicon: Lexicon, sliding: bool = True) -> DataFr
     The latter is what the term adds to the evidence of the text's strongest window, in nats. Unless windows are
     ``sliding``, the only one is the whole text.
     """
-    return with_computed(docs, "hits", _HITS, partial(_hits, lexicon, LexiconTrie(lexicon.terms), sliding), "text")
+    return with_computed(docs, "hits", _HITS, partial(_hits, TermFinder(lexicon), sliding), "text")
 
 
-def _hits(lexicon: Lexicon, trie: LexiconTrie, sliding: bool, texts: pa.Array) -> pa.Array:
-    words = plain_words(texts)
-    found = lexicon.matches(trie, words)
+def _hits(finder: TermFinder, sliding: bool, texts: pa.Array) -> pa.Array:
+    words, lexicon = read_words(texts), finder.lexicon
+    found, ends = finder.find(words)
     owners = np.searchsorted(words.bounds, found.words, "right") - 1
     weights = lexicon.weights[found.terms, found.edits]
-    hits = pd.DataFrame({"text": owners, "word": found.words, "term": found.terms, "weight": weights})
-    hits = hits.assign(place=found.words - words.bounds[owners], length=words.counts[owners])
-    hits = hits[hits.weight > 0].sort_values("weight", ascending=False, kind="stable").drop_duplicates("word")
+    hits = pd.DataFrame({"text": owners, "word": found.words, "end": ends, "term": found.terms, "weight": weights})
+    hits = hits.assign(place=found.words - words.bounds[owners], length=words.counts[owners])[weights > 0]
+    # Matches that overlap are readings of one expression, and the heaviest one counts.
+    hits = hits.assign(expression=(hits.word >= hits.end.cummax().shift(fill_value=0)).cumsum())
+    hits = hits.sort_values("weight", ascending=False, kind="stable").drop_duplicates("expression")
     hits["context"] = context_scores(words, hits.word.to_numpy())
     hits["abuse"] = _abuse_in_strongest_windows(hits, _TYPICAL_WORDS if sliding else len(words.hashes), len(texts))
     terms = hits.groupby(["text", "term"]).abuse.agg(["size", "count", "sum"]).reset_index()
@@ -163,86 +139,3 @@ def _strongest_windows(hits: pd.DataFrame, width: int, texts: int) -> tuple[np.n
     evidence, starts = np.zeros(texts), np.zeros(texts, np.int64)
     evidence[best.text], starts[best.text] = best.evidence, best.start
     return evidence, starts
-
-
-def _thinned(sample: DataFrame) -> DataFrame:
-    """Drop most near copies, whose rare words would otherwise pass for a vocabulary of abuse."""
-    marked = with_computed(sample, "marks", "array<long>", _least_shingles, "text")
-    for place in range(2):
-        marked = first_per_key(marked.withColumn("mark", F.col("marks")[place]), ["label", "mark"], ["doc_id"])
-    return marked.drop("marks", "mark")
-
-
-def _least_shingles(texts: pa.Array) -> pa.Array:
-    owners, shingles = plain_words(texts).shingles(3)
-    least = np.zeros((len(texts), 2), np.int64)
-    starts, _ = runs(changes(owners))
-    least[owners[starts]] = np.minimum.reduceat(np.column_stack((shingles, mix(shingles))).view(np.int64), starts)
-    return pa.array(least.tolist(), pa.list_(pa.int64()))
-
-
-def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
-    """Take the most lopsided words as candidates, and keep those that chance can't explain, misspellings included."""
-    tallies = map_batches(sample, _documents_per_word, "word string, toxic long, clean long")
-    vocabulary = save(tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    toxic, clean, recurring = vocabulary.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic + clean > 1)").first()
-    if not toxic or not clean:
-        return Lexicon.of([])
-    # Long documents hold more words by chance, so the classes are weighed by their words and not their number.
-    chance = toxic / (toxic + clean)
-
-    lopsided = F.expr(f"toxic * ln({1 / chance}D) - clean * 2")
-    candidates = vocabulary.where(F.length("word").between(*_TERM_LETTERS)).where("toxic > clean")
-    terms = _first_words(candidates.orderBy(lopsided.desc(), F.length("word").desc(), "word"), max_terms)
-    everyday = vocabulary.where(f"clean >= {_EVERYDAY_DOCUMENTS} AND clean > toxic").orderBy(F.desc("clean"), "word")
-    trial = Lexicon.of(terms, _first_words(everyday, _EVERYDAY_WORDS))
-
-    count = partial(_documents_per_match, trial, LexiconTrie(terms))
-    found = map_batches(sample, count, "label long, term long, edits long, documents long")
-    documents = np.zeros((2, len(terms), MOST_EDITS + 1))
-    for label, term, edits, total in found.groupBy("label", "term", "edits").sum("documents").collect():
-        documents[label, term, edits] = total
-
-    kept = _surprise(*documents.cumsum(axis=2), chance).max(axis=1) >= math.log(recurring + 1)
-    weights = _match_weights(*documents[:, kept], chance)
-    return Lexicon([terms[place] for place in np.flatnonzero(kept)], weights, trial.everyday)
-
-
-def _first_words(vocabulary: DataFrame, limit: int) -> list[str]:
-    return vocabulary.limit(limit).select("word").toArrow()["word"].to_pylist()
-
-
-def _surprise(clean: np.ndarray, toxic: np.ndarray, chance: float) -> np.ndarray:
-    """The log-likelihood ratio against a toxic share of ``chance``, or 0 where most documents are clean."""
-    seen = np.maximum(clean + toxic, 1)
-    for_toxic = toxic * np.log(np.maximum(toxic, 1) / (seen * chance))
-    for_clean = clean * np.log(np.maximum(clean, 1) / (seen * (1 - chance)))
-    return np.where(toxic > np.maximum(clean, seen * chance), for_toxic + for_clean, 0)
-
-
-def _match_weights(clean: np.ndarray, toxic: np.ndarray, chance: float) -> np.ndarray:
-    """How much likelier a match of each term at each distance is in toxic than in clean text, in nats."""
-    presumed = toxic[:, :1] * np.append(0, _MISSPELLING_RATE ** np.arange(1, MOST_EDITS + 1))
-    ratios = (toxic + presumed) / chance / ((clean + 0.5) / (1 - chance))
-    return np.log(np.maximum(ratios, 1))
-
-
-def _documents_per_word(sample: pa.RecordBatch) -> pa.RecordBatch:
-    words = plain_words(sample["text"])
-    uses = pd.DataFrame({"hash": words.hashes, "text": words.owners}).drop_duplicates().reset_index()
-    uses["toxic"] = sample["label"].to_numpy().astype(np.int64)[uses.text]
-    by_word = uses.groupby("hash", sort=False)
-    tallies = by_word.agg(at=("index", "first"), toxic=("toxic", "sum"), seen=("toxic", "size"))
-    at, toxic, seen = (tallies[name].to_numpy() for name in ("at", "toxic", "seen"))
-    return pa.record_batch({"word": words.spelled(at), "toxic": toxic, "clean": seen - toxic})
-
-
-def _documents_per_match(lexicon: Lexicon, trie: LexiconTrie, sample: pa.RecordBatch) -> pa.RecordBatch:
-    """Count the documents of each label by how close they come to each term."""
-    words = plain_words(sample["text"])
-    found = lexicon.matches(trie, words)
-    hits = pd.DataFrame({"text": words.owners[found.words], "term": found.terms, "edits": found.edits})
-    closest = hits.groupby(["text", "term"], as_index=False).min()
-    closest["label"] = sample["label"].to_numpy().astype(np.int64)[closest.text]
-    counts = closest.groupby(["label", "term", "edits"]).size().reset_index(name="documents")
-    return pa.RecordBatch.from_pandas(counts, preserve_index=False)

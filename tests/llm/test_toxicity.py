@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.lexicon import LexiconTrie
-from factorloom.llm.toxicity import Lexicon, fit_toxicity, score_toxicity, with_hits
+from factorloom.llm.toxic_terms import Lexicon
+from factorloom.llm.toxicity import fit_toxicity, score_toxicity, with_hits
 from tests.llm.corpus import documents, edit_distance, prose
 from tests.tables import column, table
 
@@ -132,3 +133,65 @@ def test_too_few_labels(spark, known, expected):
     model = fit_toxicity(docs, labels(spark, known))
     assert [row.score for row in score_toxicity(docs, model).collect()] == pytest.approx([expected] * 3, abs=0.01)
     assert score_toxicity(documents(spark, []), model).collect() == []
+
+
+def characters(seed: int, count: int, first: int) -> str:
+    return "".join(chr(first + offset) for offset in random.Random(seed).choices(range(300), k=count))
+
+
+def korean(seed: int, words: int) -> str:
+    return " ".join(characters(100 * seed + word, 1 + word % 4, 0xAC00) for word in range(words))
+
+
+POSTS = {
+    "shared footer": (lambda n, insult: f"{prose(n, 12)} {insult} {prose(-1, 300)}", "worthless"),
+    "footer that joins only clean posts": (
+        lambda n, insult: f"{prose(n + 2, 90 if insult else 12)} {insult} {prose(-1, 300)}",
+        "worthless",
+    ),
+    "two letters": (lambda n, insult: f"{prose(n, 30)} {insult}", "fu"),
+    "korean": (lambda n, insult: f"{korean(n, 9)} {insult}{'야는가'[n % 3]} {korean(n + 5000, 9)}", "바보"),
+    "chinese": (lambda n, insult: characters(n, 40, 0x4E00) + insult + characters(n + 5000, 40, 0x4E00), "笨蛋"),
+}
+
+
+@pytest.mark.parametrize("kind", POSTS)
+def test_terms_are_learned_under_boilerplate_and_in_any_script(spark, kind):
+    write, insult = POSTS[kind]
+    docs = documents(spark, [(n, write(n, insult * (n % 5 == 0))) for n in range(800)])
+    model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
+    assert model.lexicon.terms == [insult]
+    scores = column(score_toxicity(docs, model), "score", "doc_id")
+    assert [score >= 0.7 for score in scores] == [n % 5 == 0 for n in range(800)]
+
+
+def test_long_terms_without_spaces_are_found_inside_clauses_despite_an_edit(spark):
+    lexicon = Lexicon.of(["没用的大废物", "废物"])
+    texts = ["他真是个没用的大废物啊", "他真是个没用的大费物啊", "他说“废物”", "废，物", "没用的东西"]
+    found = column(with_hits(documents(spark, enumerate(texts)), lexicon), "hits", "doc_id")
+    assert found == [[("没用的大废物", 1, 5.0)], [("没用的大废物", 1, 5.0)], [("废物", 1, 0.5)], [], []]
+
+
+def test_the_fit_agrees_with_a_plain_one_and_near_copies_count_once(spark):
+    """Thousands of terms of any length are learned, but none of the words of a post that was copied 300 times."""
+    slurs = [f"slur{number}x" for number in np.random.default_rng(0).integers(10**12, 10**13, 2000)] + ["z" * 500]
+    toxic = [" ".join([*slurs[n % 50 :: 50], prose(n, 20)]) for n in range(1000)]
+    toxic = [" ".join(random.Random(n).sample(words, len(words))) for n, words in enumerate(map(str.split, toxic))]
+    copied = [f"{' '.join(f'rare{word}q' for word in range(100))} {slurs[0]} copy{n}" for n in range(300)]
+    texts = [*toxic, *copied, *(prose(n + 9000, 120) for n in range(2000))]
+    docs, outcomes = documents(spark, enumerate(texts)), np.arange(len(texts)) < 1300
+    model = fit_toxicity(docs, labels(spark, enumerate(map(int, outcomes))))
+    assert model.lexicon.terms == sorted(slurs)
+
+    weights = dict(zip(model.lexicon.terms, np.minimum(model.lexicon.weights[:, 0], 5), strict=True))
+    evidence = np.log1p([sum(weights.get(word, 0) for word in text.split()) / 4 for text in texts])
+    expected = 1 / (1 + np.exp(-model.intercept - model.slope * evidence))
+    assert column(score_toxicity(docs, model), "score", "doc_id") == pytest.approx(expected)
+    errors = (expected - outcomes) * np.repeat([1, 1 / 300, 1], [1000, 300, 2000])
+    gradient = errors.sum() + 1 / (1 + math.exp(-model.intercept)) - 0.5, errors @ evidence + 0.03 * model.slope
+    assert gradient == pytest.approx((0, 0), abs=0.02)
+
+
+def test_labels_that_nothing_explains_cause_a_warning(spark):
+    with pytest.warns(UserWarning, match="No term"):
+        fit_toxicity(documents(spark, [(1, "one text"), (2, "one text")]), labels(spark, [(1, 1), (2, 0)]))
