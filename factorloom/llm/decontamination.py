@@ -1,105 +1,257 @@
-"""Finding the documents that contain items of an evaluation benchmark, word for word or lightly edited."""
+"""Finding the documents that contain items of an evaluation benchmark, word for word or lightly edited.
 
-import math
+1. The benchmark becomes a table of walk keys, and two filters of bounded size that tasks can hold.
+2. One scan of the corpus walks the windows that the first filter leaves. It keeps the keys that pass the second,
+   with an excerpt of the words around them.
+3. Joining those keys with the table says which items may lie where in which excerpt.
+4. Each such item is compared, whole, with that part of the excerpt by exact edit distance.
+
+A long item is indexed in even parts. If the whole is within the edit rate, so is one of them, and that proposes it.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import changes
-from factorloom.llm.edit_search import PassageIndex
-from factorloom.llm.exact_search import ExactIndex
-from factorloom.llm.frames import ROW_KEY, map_batches, packed, readable_text, row_key, save, split_by_keys, union
-from factorloom.llm.texts import plain_words
+from factorloom.llm.arrays import bounds_of, lists, ranges, record_lists
+from factorloom.llm.bloom import BloomFilter, with_bits
+from factorloom.llm.edit_search import WINDOWS_AT_ONCE, Family, Screen, closest_stretches, gram_hashes
+from factorloom.llm.frames import (
+    ROW_KEY,
+    map_batches,
+    map_partitions,
+    packed,
+    readable_text,
+    row_key,
+    salted_join,
+    save,
+    split_by_keys,
+)
+from factorloom.llm.texts import Words, plain_words, split_unspaced
+from factorloom.scratch import scratch_scope
 
-_LEAKS = "doc long, variant long, item_id long, edits long, first_word long, end_word long"
+_ITEMS = "item_id long, kind string, words array<long>"
+_EXCERPTS = "doc long, variant long, first long, excerpt array<long>, probes array<struct<hash: long, block: long>>"
+_MATCHES = "doc long, variant long, passage long, edits long, first_word long, end_word long"
+_LISTS = {"leaks": "whole", "tiny_leaks": "tiny", "partial_copies": "half"}
+# The room that the filters get for each word and each key, unless that exceeds their bound.
+_BYTES_PER_WORD, _BYTES_PER_KEY = 64, 16
+_PARTS_PER_TASK = 4096
 
 
 @dataclass(frozen=True)
 class Decontamination:
-    """A document leaks an item if some stretch of it is within ``edit_rate`` word edits per word of that item.
+    """A document leaks an item if some stretch of it is within ``edit_rate`` word edits per word of the whole item.
+
+    This holds at every length. Case, punctuation and spacing are ignored, and in scripts without spaces each
+    character is a word. Exact copies are always found, those with the most edits allowed with probability
+    ``recall``, and every reported match is verified.
 
-    Case, punctuation and spacing are ignored. Exact copies are always found, those with the most edits allowed
-    with probability ``recall``, and every reported leak is verified. An item of over ``max_words`` is cut into
-    even passages, each of which counts. One of under ``min_words`` counts only when copied without edits, in
-    scripts without spaces also from the middle of a clause. If its letters and digits also take fewer than
-    ``min_bytes`` in UTF-8, it could occur by chance and doesn't count; at 1, every item with any of them does.
+    An item is *tiny* if it has fewer than ``min_words`` words and also fewer than ``min_bytes`` of letters and
+    digits in UTF-8. It could occur by chance, so its matches are reported apart and don't contaminate.
 
-    Tasks hold about ``block_bytes`` of the benchmark at a time; a larger one takes several passes over the
-    corpus. A NULL or empty text leaks nothing. Every row is judged on its own text, whatever its id, and
-    other columns are never touched.
+    ``part_words`` is the widest window that is walked, and ``max_filter_bytes`` bounds each of the two filters. A
+    benchmark that overfills them sends more keys to the join. The texts are searched once in any case.
+
+    A NULL or empty text or item matches nothing, an empty benchmark leaves all documents clean, and an empty corpus
+    gives no rows. Every row is judged on its own text, whatever its id, and other columns are never touched. A
+    worker needs some twenty times the longest text in memory, and verifying an item takes time in its length squared.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
-    min_words: int = 8
-    max_words: int = 96
-    block_bytes: int = 2**20
-    seed: int = 0
+    min_words: int = 5
     min_bytes: int = 16
+    part_words: int = 96
+    max_filter_bytes: int = 64 * 2**20
+    seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and 1 <= self.min_words <= self.max_words // 2):
-            raise ValueError("Expected an edit rate up to 0.3, a recall below 1, and max_words of twice min_words")
-        if self.min_bytes < 1:
-            raise ValueError("Expected min_bytes of at least 1")
+        if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("Expected an edit rate up to 0.3 and a recall below 1")
+        if self.part_words < 1 or self.max_filter_bytes < 8:
+            raise ValueError("Expected parts of at least one word and filters of at least 8 bytes")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, whether it is ``contaminated``, and the closest match of each item as ``leaks``.
+        """For each row: ``doc_id``, whether it is ``contaminated``, and three lists with one match per item.
+
+        ``leaks`` are what contaminates it, and ``tiny_leaks`` are the same for tiny items. ``partial_copies`` are the
+        other items whose first, middle or last half it leaks, unless that half is tiny.
 
-        A match names its ``item_id``, its ``edits``, and its place as a half-open range of words.
+        A match names its ``item_id``, its ``edits``, and its place as a half-open range of words. It is the closest one
+        found, and the earliest of equally close ones.
         """
-        lists = F.expr("sort_array(collect_set(struct(item_id, edits, first_word, end_word))) AS leaks")
-        leaks = self._leaks(docs, benchmark).groupBy(*ROW_KEY).agg(lists)
-        rows = docs.select("doc_id", *row_key()).join(leaks, ROW_KEY, "left")
-        return rows.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
-
-    def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that leak no item."""
-        leaks = self._leaks(docs, benchmark)
+        match = "struct(item_id, edits, first_word, end_word)"
+        by_kind = (f"collect_list({match}) FILTER (WHERE kind = '{kind}') AS {name}" for name, kind in _LISTS.items())
+        found = self._matches(docs, benchmark, list(_LISTS.values())).groupBy(*ROW_KEY).agg(*map(F.expr, by_kind))
+        return (
+            docs.select("doc_id", *row_key())
+            .join(found, ROW_KEY, "left")
+            .selectExpr(
+                "doc_id",
+                "coalesce(size(leaks) > 0, false) AS contaminated",
+                *(f"sort_array(coalesce({name}, array())) AS {name}" for name in _LISTS),
+            )
+        )
+
+    def clean(self, docs: DataFrame, benchmark: DataFrame, drop_partial: bool = False) -> DataFrame:
+        """The rows of ``docs`` that aren't contaminated and, with ``drop_partial``, hold no partial copy either."""
+        leaks = self._matches(docs, benchmark, ["whole", "half"] if drop_partial else ["whole"])
         suspect, clean = split_by_keys(packed(docs), leaks)
         return suspect.join(leaks, ROW_KEY, "left_anti").unionByName(clean).select("row.*")
 
-    def _leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        items = benchmark.select(F.col("item_id").cast("long"), readable_text()).distinct()
-        blocks = math.ceil((items.selectExpr("sum(octet_length(text))").first()[0] or 1) / self.block_bytes)
-        found = []
-        for block in range(blocks):
-            some = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-            scan = partial(_scan, *self._index(some.sort_by([("item_id", "ascending"), ("text", "ascending")])))
-            found.append(save(map_batches(docs.select(*row_key(), readable_text()), scan, _LEAKS)))
-        return union(found)
-
-    def _index(self, items: pa.Table) -> tuple[PassageIndex, ExactIndex, pa.Array, np.ndarray]:
-        """The indexes of passages and of short items, the items' ids, and the item that each passage comes from."""
-        words = plain_words(items["text"].combine_chunks())
-        passages, sources = [], []
-        for item, hashes in enumerate(np.split(words.hashes, words.bounds[1:-1])):
-            if len(hashes) >= self.min_words:
-                parts = np.array_split(hashes, math.ceil(len(hashes) / self.max_words))
-                passages += parts
-                sources += [item] * len(parts)
-        index = PassageIndex(passages, self.edit_rate, self.recall, self.seed)
-        # Without spaces, a copy's first and last word merge with their neighbors, which would take two edits.
-        short = (words.counts < self.min_words) | (words.counts * self.edit_rate < 2)
-        exact = ExactIndex(words, short, self.min_bytes)
-        return index, exact, items["item_id"].combine_chunks(), np.array(sources, np.int64)
-
-
-def _scan(
-    index: PassageIndex, exact: ExactIndex, item_ids: pa.Array, sources: np.ndarray, docs: pa.RecordBatch
-) -> pa.RecordBatch:
-    words = plain_words(docs["text"])
-    close = index.search(words)
-    close[:, 0] = sources[close[:, 0]]
-    item, edits, first, end = np.concatenate((close, exact.search(words))).T
-    text = np.searchsorted(words.bounds, first, "right") - 1
-    matches = np.stack((text, item, edits, first - words.bounds[text], end - words.bounds[text]))
-    matches = matches[:, np.lexsort(matches[::-1])]
-    text, item, edits, first, end = matches[:, changes(matches[0]) | changes(matches[1])]
-    keys = {key: docs[key].take(text) for key in ROW_KEY}
-    leaks = {"item_id": item_ids.take(item), "edits": edits, "first_word": first, "end_word": end}
-    return pa.record_batch(keys | leaks)
+    def _matches(self, docs: DataFrame, benchmark: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """The best match of each row and item. What is searched for are passages: distinct items and halves."""
+        with scratch_scope() as keep:
+            texts = benchmark.select(F.col("item_id").cast("long"), readable_text())
+            items = map_batches(texts, partial(_items_and_halves, self.min_words, self.min_bytes), _ITEMS)
+            items = save(items.where(F.col("kind").isin(kinds)).withColumn("passage", F.xxhash64("words")))
+            passages = items.select("passage", "words").dropDuplicates(["passage"])
+            index, screen = self._index(passages)
+
+            scanned = map_batches(docs.select(*row_key(), readable_text()), partial(_excerpts, screen), _EXCERPTS)
+            excerpts = save(scanned.withColumn("serial", F.monotonically_increasing_id()))
+            found = self._verified(save(self._candidates(excerpts, index)), excerpts, passages)
+
+            named = salted_join(save(found), items.drop("words").distinct(), ["passage"])
+            best = F.expr("min(struct(kind = 'half' AS half, edits, first_word, end_word, kind)) AS best")
+            return keep(named.groupBy(*ROW_KEY, "item_id").agg(best).select(*ROW_KEY, "item_id", "best.*"))
+
+    def _allowed(self, words: str) -> str:
+        """SQL for the edits that so many words may have."""
+        return f"int(({words}) * {self.edit_rate}D + 1e-9)"
+
+    def _index(self, passages: DataFrame) -> tuple[DataFrame, Screen]:
+        """A row for each walk key of each part, as its ``hash``, and what tasks need to find such keys in texts.
+
+        A part is known by its first words: as few as allow the same edits, so that parts share their window widths.
+        """
+        count = f"ceil(size(words) / {self.part_words})"
+        parts = passages.selectExpr(
+            "*", "bigint(size(words)) AS length", f"{count} AS parts", f"explode(sequence(0, {count} - 1)) AS part"
+        ).selectExpr("*", "part * length DIV parts AS skipped", "(part + 1) * length DIV parts - skipped AS size")
+        fewest = f"ceil(try_divide({self._allowed('size')}, {self.edit_rate}D) - 1e-9)"
+        parts = parts.selectExpr("*", f"int(greatest({fewest}, shiftleft(1, length(bin(size)) - 1))) AS width")
+        parts = save(parts.selectExpr("passage", "length", "skipped", "width", "slice(words, skipped + 1, width) words"))
+
+        reach = F.expr(f"max(length + 2 * {self._allowed('length')}) AS reach")
+        kinds = parts.groupBy("width", F.expr(f"{self._allowed('width')} AS edits")).agg(reach, F.count("*")).collect()
+        families = [Family(*kind[:3], number, self.recall, self.seed) for number, kind in enumerate(sorted(kinds))]
+        spread = parts.repartition(sum(kind[-1] for kind in kinds) // _PARTS_PER_TASK + 1)
+        keyed = f"{parts.drop('words').schema.toDDL()}, hash long"
+        index = save(map_partitions(spread, partial(_part_keys, families), keyed))
+
+        grams = map_partitions(spread, partial(_part_grams, families), "hash long, bit long")
+        gram_bytes = min(sum(kind.width * kind[-1] for kind in kinds) * _BYTES_PER_WORD, self.max_filter_bytes)
+        known_grams = with_bits(np.zeros(max(gram_bytes // 4, 1), np.uint32), grams, F.col("bit"))
+        known_keys = BloomFilter.empty(min(index.count() * _BYTES_PER_KEY, self.max_filter_bytes)).including(index)
+        return index, Screen(families, known_grams, known_keys)
+
+    def _candidates(self, excerpts: DataFrame, index: DataFrame) -> DataFrame:
+        """The words from ``low`` to ``high`` that may hold a passage. Collisions that lie close together make one."""
+        collisions = salted_join(excerpts.select("serial", F.inline("probes")), index, ["hash"])
+        margin = f"2 * {self._allowed('length')}"
+        return collisions.groupBy("serial", "passage", F.expr("floor((block - skipped) / length / 2) AS stretch")).agg(
+            F.expr(f"min(block - skipped - {margin}) AS low"),
+            F.expr(f"max(block - skipped + width + length + {margin}) AS high"),
+        )
+
+    def _verified(self, candidates: DataFrame, excerpts: DataFrame, passages: DataFrame) -> DataFrame:
+        placed = salted_join(candidates, passages, ["passage"]).join(excerpts.drop("probes"), "serial")
+        regions = placed.withColumn("low", F.greatest("low", "first")).selectExpr(
+            *ROW_KEY,
+            "passage",
+            "words",
+            "low",
+            "slice(excerpt, low - first + 1, high - low) AS region",
+            f"{self._allowed('size(words)')} AS allowed",
+        )
+        return map_batches(regions, _verify, _MATCHES)
+
+
+def _read_words(texts: pa.Array) -> Words:
+    return split_unspaced(plain_words(texts))
+
+
+def _items_and_halves(min_words: int, min_bytes: int, items: pa.RecordBatch) -> pa.RecordBatch:
+    words = _read_words(items["text"])
+    present = np.flatnonzero(words.counts)
+    firsts, counts = words.bounds[present], words.counts[present]
+    starts = np.concatenate((firsts, firsts, firsts + counts // 4, firsts + counts // 2))
+    lengths = np.concatenate((counts, np.tile(counts - counts // 2, 3)))
+    sizes, whole = bounds_of(words.lengths), np.arange(len(starts)) < len(present)
+    tiny = (lengths < min_words) & (sizes[starts + lengths] - sizes[starts] < min_bytes)
+    rows = {
+        "item_id": items["item_id"].take(np.tile(present, 4)),
+        "kind": pa.array(np.select([~whole, tiny], ["half", "tiny"], "whole"), pa.string()),
+        "words": lists(words.hashes[ranges(starts, lengths)].view(np.int64), bounds_of(lengths)),
+    }
+    return pa.record_batch(rows).filter(whole | ~tiny)
+
+
+def _by_family(
+    families: Sequence[Family], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[Family, pa.RecordBatch, np.ndarray]]:
+    """A few parts of one family at a time, with their windows as a matrix."""
+    for batch in batches:
+        for family in families:
+            members = np.flatnonzero(batch["width"].to_numpy() == family.width)
+            for first in range(0, len(members), WINDOWS_AT_ONCE):
+                parts = batch.take(members[first : first + WINDOWS_AT_ONCE])
+                yield family, parts.drop_columns("words"), _padded(parts["words"])[0].view(np.uint64)
+
+
+def _part_keys(families: Sequence[Family], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for family, parts, windows in _by_family(families, batches):
+        keys = family.keys(windows).T.view(np.int64)
+        yield parts.take(np.repeat(np.arange(len(parts)), keys.shape[1])).append_column("hash", pa.array(keys.ravel()))
+
+
+def _part_grams(families: Sequence[Family], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for family, _, windows in _by_family(families, batches):
+        hashes = gram_hashes(windows, family.gram).ravel().view(np.int64)
+        yield pa.record_batch({"hash": hashes, "bit": np.full(len(hashes), family.bit)})
+
+
+def _excerpts(screen: Screen, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The stretches within reach of any probe. They don't overlap, so together they are no longer than the texts."""
+    words = _read_words(docs["text"])
+    hashes, blocks, lows, highs = screen.probes(words)
+    highs = np.maximum.accumulate(highs)
+    opens = lows >= np.append(0, highs)[:-1]
+    starts, ends = lows[opens], highs[np.roll(opens, -1)]
+    owners, texts = np.cumsum(opens) - 1, np.searchsorted(words.bounds, starts, "right") - 1
+    origins = words.bounds[texts]
+    found = {
+        "first": starts - origins,
+        "excerpt": lists(words.hashes[ranges(starts, ends - starts)].view(np.int64), bounds_of(ends - starts)),
+        "probes": record_lists(owners, len(starts), {"hash": hashes, "block": blocks - origins[owners]}),
+    }
+    return pa.record_batch({key: docs[key].take(texts) for key in ROW_KEY} | found)
+
+
+def _verify(candidates: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep the candidates that match. Those of about the same length are compared together."""
+    sizes = np.frexp(pc.list_value_length(candidates["words"]).to_numpy())[1]
+    closest = np.zeros((3, len(candidates)), np.int64)
+    for size in np.unique(sizes):
+        alike = candidates.filter(sizes == size)
+        closest[:, sizes == size] = closest_stretches(*_padded(alike["words"]), *_padded(alike["region"]))
+    (edits, first, end), low = closest, candidates["low"].to_numpy()
+    places = {"edits": edits, "first_word": low + first, "end_word": low + end}
+    matches = pa.record_batch({name: candidates[name] for name in (*ROW_KEY, "passage")} | places)
+    return matches.filter(edits <= candidates["allowed"].to_numpy())
+
+
+def _padded(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers as the rows of a matrix, and their lengths."""
+    lengths = pc.list_value_length(rows).to_numpy()
+    matrix = np.zeros((len(rows), lengths.max()), np.int64)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = rows.flatten().to_numpy()
+    return matrix, lengths

@@ -6,19 +6,22 @@ so their traces are close in Hamming distance (Chakraborty, Goldenberg and Kouck
 agrees with a passage's at a few sampled steps become candidates, and their edit distance is then computed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
 from factorloom.llm.arrays import GOLDEN, expand, mix
+from factorloom.llm.bloom import BloomFilter, slots_of
 from factorloom.llm.texts import Words
 
+WINDOWS_AT_ONCE = 1024
+
 _SAMPLED_STEPS = 4
 _SAMPLES_PER_WALK = 4
 _WALKS_PER_ROUND = 8
 _CALIBRATION_PAIRS = 1000
-_WINDOWS_AT_ONCE = 1024
-_PAIR_BITS = 22
+_GRAM_WORDS = (3, 2, 1)
 
 
 class Walks:
@@ -49,8 +52,8 @@ class Walks:
         return keys.reshape(-1, len(windows))
 
 
-def calibrated_walks(width: int, edits: int, recall: float, rng: np.random.Generator) -> list[Walks]:
-    """Add rounds of walks until they reunite ``recall`` of random windows with copies that have ``edits`` edits."""
+def calibrated_walks(width: int, edits: int, recall: float, rng: np.random.Generator) -> tuple[list[Walks], int]:
+    """Rounds of walks, and how many of their keys reunite ``recall`` of random windows with copies so edited."""
     originals = rng.integers(0, 2**64, (_CALIBRATION_PAIRS, width + edits), np.uint64)
     copies, columns = originals, np.arange(width + edits)
     for _ in range(edits):
@@ -60,99 +63,85 @@ def calibrated_walks(width: int, edits: int, recall: float, rng: np.random.Gener
         copies = np.where((columns == at) & (shift < 1), mix(copies), copies)
     originals, copies = originals[:, :width], copies[:, :width]
 
-    rounds = []
-    while len(originals) > (1 - recall) * _CALIBRATION_PAIRS:
+    rounds, needed, permitted = [], 1, (1 - recall) * _CALIBRATION_PAIRS
+    while len(originals) > permitted:
         rounds.append(Walks(width, rng))
-        missed = (rounds[-1].keys(originals) != rounds[-1].keys(copies)).all(axis=0)
-        originals, copies = originals[missed], copies[missed]
-    return rounds
-
-
-class PassageFamily:
-    """Passages that allow the same number of edits, and so have nearly the same length."""
-
-    def __init__(self, numbers: np.ndarray, passages: Sequence[np.ndarray], edits: int, recall: float, seed: int):
-        self.numbers, self.edits = numbers, edits
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.width = int(self.lengths.min())
-        self.words = np.array([np.pad(passage, (0, self.lengths.max() - len(passage))) for passage in passages])
-        self.rounds = calibrated_walks(self.width, edits, recall, np.random.default_rng([seed, edits]))
-        keys = self._keys(self.words[:, : self.width]).ravel()
-        order = np.argsort(keys)
-        self.buckets, self.holders = keys[order], (order % len(passages)).astype(np.int32)
-
-    def _keys(self, windows: np.ndarray) -> np.ndarray:
-        return np.concatenate([walks.keys(windows) for walks in self.rounds])
-
-    def search(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        """Rows of ``(passage, edits, first word, end word)`` for what the windows at ``starts`` lead to."""
-        texts = np.searchsorted(words.bounds, starts, "right") - 1
-        places = starts[:, None] + np.arange(self.width)
-        keys = self._keys(words.hashes.take(places, mode="clip") * (places < words.bounds[texts + 1, None])).ravel()
-        low = np.searchsorted(self.buckets, keys)
-        colliding = np.flatnonzero(self.buckets.take(low, mode="clip") == keys)
-        hit, nth = expand(np.searchsorted(self.buckets, keys[colliding], "right") - low[colliding])
-        window, passage = colliding[hit] % len(starts), self.holders[low[colliding[hit]] + nth]
-
-        # Windows that start close together are verified at once, in a region that holds all their matches.
-        text, start = texts[window], starts[window]
-        start -= (start - words.bounds[text]) % (self.edits + 1)
-        _, chosen = np.unique(start * len(self.words) + passage, return_index=True)
-        parts = np.split(chosen, range(_WINDOWS_AT_ONCE, len(chosen), _WINDOWS_AT_ONCE))
-        return np.concatenate([self._verify(words, text[part], start[part], passage[part]) for part in parts])
-
-    def _verify(self, words: Words, text: np.ndarray, start: np.ndarray, passage: np.ndarray) -> np.ndarray:
-        low, high = np.maximum(start - self.edits, words.bounds[text]), words.bounds[text + 1]
-        places = low[:, None] + np.arange(self.words.shape[1] + 4 * self.edits)
-        regions = words.hashes.take(places, mode="clip")
-        edits, first, end = closest_stretches(self.words[passage], self.lengths[passage], regions, high - low)
-        return np.column_stack((self.numbers[passage], edits, low + first, low + end))[edits <= self.edits]
-
-
-class PassageIndex:
-    """Searches texts for stretches that differ from a passage in at most ``edit_rate`` of its words.
-
-    A stretch with that many edits is found with probability ``recall``, and an exact copy always.
+        missed = np.logical_and.accumulate(rounds[-1].keys(originals) != rounds[-1].keys(copies))
+        needed += np.count_nonzero(missed.sum(axis=1) > permitted)
+        originals, copies = originals[missed[-1]], copies[missed[-1]]
+    return rounds, needed
+
+
+class Family:
+    """The windows of one ``width``, of which a copy may have ``edits``. A match lies within ``reach`` of its window.
+
+    An edit spoils at most ``gram`` of a window's runs of that many words, so a copy still has ``needed`` of them.
+    The longest runs are taken of which a fifth survive.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], edit_rate: float, recall: float, seed: int):
-        allowed = np.array([int(len(passage) * edit_rate + 1e-9) for passage in passages])
-        self.families, self.known_pairs = [], []
-        for edits in np.unique(allowed).tolist():
-            numbers = np.flatnonzero(allowed == edits)
-            members = [passages[number] for number in numbers]
-            self.families.append(PassageFamily(numbers, members, edits, recall, seed))
-            self.known_pairs.append(np.unique(np.concatenate([_word_pairs(passage) for passage in members])))
+    def __init__(self, width: int, edits: int, reach: int, number: int, recall: float, seed: int):
+        self.width, self.reach, self.bit = width, reach, 1 << number % 32
+        surviving = ((gram, width - gram + 1 - gram * edits) for gram in _GRAM_WORDS)
+        self.gram, self.needed = next((gram, count) for gram, count in surviving if 5 * count >= width)
+        self._rounds, self._keys = calibrated_walks(width, edits, recall, np.random.default_rng([seed, width]))
 
-    def search(self, words: Words) -> np.ndarray:
-        """Rows of ``(passage, edits, first word, end word)``, with words numbered through the whole batch.
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """The keys of each row of ``windows``, as a column."""
+        return mix(np.concatenate([walks.keys(windows) for walks in self._rounds])[: self._keys])
 
-        An edit spoils at most two pairs of neighboring words. A window in which too few pairs occur in any
-        passage of a family can't match one, and so is spared that family's walks.
-        """
-        anywhere = np.zeros(2**_PAIR_BITS, bool)
-        for known in self.known_pairs:
-            anywhere[known] = True
-        pairs = _word_pairs(words.hashes)
-        familiar = np.flatnonzero(anywhere[pairs])
 
-        found = [np.zeros((0, 4), np.int64)]
-        for family, known in zip(self.families, self.known_pairs, strict=True):
-            hits = familiar[np.isin(pairs[familiar], known, kind="table")]
-            starts = _dense_windows(hits, family.width - 1, family.width - 1 - 2 * family.edits, len(words.hashes))
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                found.append(family.search(words, starts[first : first + _WINDOWS_AT_ONCE]))
-        return np.concatenate(found)
+@dataclass(frozen=True)
+class Screen:
+    """What a task knows of the passages: the bits of the families that have each gram, and their keys.
 
+    Both may claim too much, but never too little.
+    """
 
-def _word_pairs(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes[:-1] * GOLDEN + hashes[1:]) >> (64 - _PAIR_BITS)).astype(np.int32)
+    families: Sequence[Family]
+    grams: np.ndarray
+    keys: BloomFilter
 
+    def probes(self, words: Words) -> np.ndarray:
+        """Columns of ``(key, block, low, high)``, sorted by ``low``, with words numbered through the whole batch.
 
-def _dense_windows(hits: np.ndarray, span: int, needed: int, size: int) -> np.ndarray:
-    """The starts below ``size`` from which ``span`` places hold at least ``needed`` of the sorted ``hits``."""
-    if needed < 1:
-        return np.arange(size)
+        A window with that key starts less than its width after ``block``, and any match lies from ``low`` to ``high``.
+        """
+        found = [np.zeros((4, 0), np.int64)]
+        for family, starts in self._hopeful_windows(words):
+            texts = np.searchsorted(words.bounds, starts, "right") - 1
+            firsts, ends = words.bounds[texts], words.bounds[texts + 1]
+            places = starts[:, None] + np.arange(family.width)
+            keys = family.keys(words.hashes.take(places, mode="clip") * (places < ends[:, None])).ravel()
+            held, blocks = np.flatnonzero(self.keys.holds(keys)), starts - (starts - firsts) % family.width
+            keys, windows = keys[held].view(np.int64), held % len(starts)
+            _, distinct = np.unique(keys ^ blocks[windows], return_index=True)
+            spans = np.clip([blocks, blocks - family.reach, blocks + family.width + family.reach], firsts, ends)
+            found.append(np.vstack((keys[distinct], spans[:, windows[distinct]])))
+        probes = np.concatenate(found, axis=1)
+        return probes[:, np.argsort(probes[2], kind="stable")]
+
+    def _hopeful_windows(self, words: Words) -> Iterator[tuple[Family, np.ndarray]]:
+        """A few starts at a time. A window with too few of a family's grams can't match, and is spared its walks."""
+        for gram in {family.gram for family in self.families}:
+            bits = self.grams[slots_of(gram_hashes(words.hashes, gram), len(self.grams))]
+            familiar = np.flatnonzero(bits)
+            bits = bits[familiar]
+            for family in (family for family in self.families if family.gram == gram):
+                starts = _dense_windows(familiar[bits & family.bit > 0], family.width - gram + 1, family.needed)
+                for first in range(0, len(starts), WINDOWS_AT_ONCE):
+                    yield family, starts[first : first + WINDOWS_AT_ONCE]
+
+
+def gram_hashes(words: np.ndarray, gram: int) -> np.ndarray:
+    """Along the last axis, a hash of every ``gram`` consecutive word hashes."""
+    hashes = words
+    for place in range(1, gram):
+        hashes = hashes[..., :-1] * GOLDEN + words[..., place:]
+    return hashes
+
+
+def _dense_windows(hits: np.ndarray, span: int, needed: int) -> np.ndarray:
+    """The starts from which ``span`` places hold at least ``needed`` of the sorted ``hits``."""
     lasts = hits[needed - 1 :]
     firsts = hits[: len(lasts)]
     dense = lasts - firsts < span
@@ -166,14 +155,15 @@ def closest_stretches(
     patterns: np.ndarray, pattern_lengths: np.ndarray, regions: np.ndarray, region_lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row by row, the least edit distance of a pattern from any stretch of a region, and that stretch's bounds."""
-    columns = np.arange(regions.shape[1] + 1, dtype=np.int32)
+    narrow = (regions.shape[1] + patterns.shape[1] + 2) ** 2 < 2**31
+    columns = np.arange(regions.shape[1] + 1, dtype=np.int32 if narrow else np.int64)
     # A cell holds its distance times ``edit`` plus the column in which its stretch starts.
-    edit = np.int32(len(columns))
+    edit = columns[-1] + 1
     cells = np.tile(columns, (len(regions), 1))
     for place in range(patterns.shape[1]):
         row = cells + edit
         np.minimum(row[:, 1:], cells[:, :-1] + (regions != patterns[:, place, None]) * edit, out=row[:, 1:])
         row = np.minimum.accumulate(row - columns * edit, axis=1) + columns * edit
         cells = np.where(place < pattern_lengths[:, None], row, cells)
-    ends = np.where(columns <= region_lengths[:, None], cells, np.iinfo(np.int32).max).argmin(axis=1)
+    ends = np.where(columns <= region_lengths[:, None], cells, np.iinfo(cells.dtype).max).argmin(axis=1)
     return *np.divmod(cells[np.arange(len(cells)), ends], edit), ends

@@ -2,12 +2,11 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom.llm.decontamination import Decontamination
-from factorloom.llm.edit_search import PassageIndex, closest_stretches
-from factorloom.llm.texts import plain_words
+from factorloom.llm.edit_search import closest_stretches
 from factorloom.session import configured
 from tests.llm.corpus import bag, documents, edit_distance, prose
 from tests.tables import table
@@ -46,66 +45,111 @@ def test_verification_is_the_exact_edit_distance():
         assert edits == edit_distance(pattern, region, anywhere=True) == edit_distance(pattern, region[first:end])
 
 
-@pytest.mark.parametrize("length", [10, 24, 60, 95])
-def test_copies_with_the_most_edits_allowed_reach_the_recall(length):
-    rng, items = random.Random(length), [prose(seed, length) for seed in range(300)]
-    texts = [
-        f"{prose(-n - 999, n % 3 * 10)} {garbled(item, length // 5, rng)} {prose(n + 9999, n % 2 * 10)}"
-        for n, item in enumerate(items)
-    ]
-    index = PassageIndex(np.split(plain_words(pa.array(items)).hashes, len(items)), edit_rate=0.2, recall=0.99, seed=0)
-    words = plain_words(pa.array(texts))
-    passage, _, first, _ = index.search(words).T
-    assert (passage == np.searchsorted(words.bounds, first, "right") - 1).all()
-    assert len(set(passage)) >= 0.97 * len(items)
-
-
-@pytest.mark.parametrize("block_bytes", [2**20, 900], ids=["one block", "several blocks"])
-def test_report_names_each_leak(spark, block_bytes):
+def chinese(seed: int, length: int) -> str:
+    """Random characters, with spaces between them that are to be taken out."""
+    return " ".join(chr(0x4E00 + offset) for offset in random.Random(seed).choices(range(500), k=length))
+
+
+def test_one_rule_holds_at_every_length(spark):
+    """Against a plain edit-distance scan: copies with the most edits allowed, and with a few too many."""
+    rng, items, texts, distances = random.Random(0), [], [], []
+    for length, count in [(5, 100), (7, 100), (10, 100), (24, 100), (60, 100), (96, 60), (97, 60), (400, 8), (120, 60)]:
+        for edits in [length // 5] * count + [length // 3 + 1] * (count // 4):
+            seed, write = len(items), chinese if length == 120 else prose
+            copy = garbled(item := write(seed, length), edits, rng)
+            text = f"{write(seed + 5000, seed % 3 * 10)} {copy} {write(seed + 9999, seed % 2 * 10)}"
+            if write is chinese:
+                text = re.sub(r"[a-z\d]+", "龍", text)
+            distances.append((length, edit_distance(item.split(), text.split(), anywhere=True)))
+            items.append(item.replace(" ", "") if write is chinese else item)
+            texts.append(text.replace(" ", "") if write is chinese else text)
+
+    report = Decontamination().report(documents(spark, enumerate(texts)), benchmark(spark, [*enumerate(items)]))
+    found = {}
+    for row in report.collect():
+        length, distance = distances[row.doc_id]
+        if distance <= length // 5:
+            found.setdefault(length, []).append(row.contaminated)
+        assert [leak[:2] for leak in row.leaks] in ([], [(row.doc_id, distance)] * (distance <= length // 5))
+    assert min(map(np.mean, found.values())) >= 0.95 and np.mean(sum(found.values(), [])) >= 0.97
+
+
+@pytest.mark.parametrize("max_filter_bytes", [2**20, 8], ids=["roomy filters", "overfull filters"])
+def test_report_names_each_leak(spark, max_filter_bytes):
     first, long = prose(1, 20).split(), prose(3, 180).split()
-    late_and_restyled = f"{prose(20, 30_000)} «{', '.join(first).upper()}»\n{prose(2, 50)}"
+    late = 30_000 if max_filter_bytes > 8 else 300
+    late_and_restyled = f"{prose(20, late)} «{', '.join(first).upper()}»\n{prose(2, 50)}"
     rows = {
-        (1, prose(1, 20)): [(1, 0, 0, 20)],
-        (2, late_and_restyled): [(1, 0, 30_000, 30_020), (2, 0, 30_020, 30_070)],
-        (3, " ".join(["before", *first[:5], "changed", *first[6:12], *first[13:]])): [(1, 2, 1, 20)],
-        (4, " ".join(long[90:])): [(3, 0, 0, 90)],
-        (5, " ".join(first[:15])): [],
-        (5, " ".join(first[15:])): [],
-        (5, prose(6, 12)): [(None, 0, 0, 12)],
-        (6, "this is too short to tell"): [],
-        (7, None): [],
-        (None, ""): [],
+        (1, f"{prose(1, 20)} {prose(1, 20)}"): {"leaks": [(1, 0, 0, 20)]},
+        (2, late_and_restyled): {"leaks": [(1, 0, late, late + 20), (2, 0, late + 20, late + 70)]},
+        (3, " ".join(["before", *first[:5], "changed", *first[6:12], *first[13:]])): {"leaks": [(1, 2, 1, 20)]},
+        (4, " ".join(long[90:])): {"partial_copies": [(3, 0, 0, 90)]},
+        (4, " ".join(long[36:])): {"leaks": [(3, 36, 0, 144)]},
+        (5, " ".join(first[3:17])): {"partial_copies": [(1, 0, 2, 12)]},
+        (5, " ".join(first[15:])): {},
+        (5, prose(6, 12)): {"leaks": [(None, 0, 0, 12)]},
+        (6, "this is too short to tell"): {"tiny_leaks": [(4, 0, 2, 4)]},
+        (7, None): {},
+        (None, ""): {},
     }
-    report = Decontamination(block_bytes=block_bytes).report(documents(spark, [*rows, *rows]), benchmark(spark))
-    found = ((row.doc_id, row.contaminated, *map(tuple, row.leaks)) for row in report.collect())
-    assert bag(found) == bag([(doc_id, bool(leaks), *leaks) for (doc_id, _), leaks in rows.items()] * 2)
+    report = Decontamination(max_filter_bytes=max_filter_bytes).report(documents(spark, [*rows] * 2), benchmark(spark))
+    expected = [
+        (doc_id, "leaks" in lists, *(tuple(lists.get(name, ())) for name in report.columns[2:]))
+        for (doc_id, _), lists in rows.items()
+    ]
+    assert bag((*row[:2], *map(tuple, row[2:])) for row in report.collect()) == bag(expected * 2)
 
 
-def test_short_items_are_matched_exactly(spark):
+def test_short_items_and_scripts_without_spaces(spark):
     # All questions and their copies are made up for the test.
-    question, chinese, japanese = "Which planet has the longest day?", "小明有三个苹果，吃了一个，还剩几个？", "𠮷田さんは何時に駅へ着きましたか"
-    clauses = "。".join(f"第{number}题" for number in "一二三四五六七八")
-    items = [*enumerate([question, question.upper(), chinese, japanese, clauses, "Yes, it is", "?!", None])]
+    question, riddle = "Which planet has the longest day?", "小明有三个苹果，吃了一个，还剩几个？"
+    japanese, clauses = "𠮷田さんは何時に駅へ着きましたか", "。".join(f"第{number}题" for number in "一二三四五六七八")
+    texts = [question, question.upper(), riddle, japanese, clauses, "What is 17 * 23 + 41?", "Yes", "?!", None]
     expected = {
         "Quiz: which PLANET has\nthe longest day": [(0, 0, 1, 7), (1, 0, 1, 7)],
-        "Which planet has the shortest day?": [],
-        "Which planet has the longest daylight?": [],
+        "Which planet has the shortest day?": [(0, 1, 0, 6), (1, 1, 0, 6)],
+        "Which planet has the shortest night?": [],
         "Which planet has": [],
         "the longest day": [],
-        chinese: [(2, 0, 0, 1)],
-        "练习。请问小明有三个苹果, 吃了一\n个, 还剩几个呢": [(2, 0, 1, 5)],
-        chinese.replace("三", "四"): [],
-        f"では{japanese}と聞いた": [(3, 0, 0, 1)],
-        f"请看{clauses}的答案": [(4, 0, 0, 8)],
+        riddle: [(2, 0, 0, 15)],
+        "练习。请问小明有三个苹果, 吃了一\n个, 还剩几个呢": [(2, 0, 4, 19)],
+        riddle.replace("三", "四"): [(2, 1, 0, 15)],
+        f"では{japanese}と聞いた": [(3, 0, 2, 18)],
+        f"请看{clauses}的答案": [(4, 0, 2, 26)],
+        "So what is 17*23+41": [(5, 0, 1, 6)],
         "Yes, it is?!": [],
         None: [],
     }
-    docs, known = documents(spark, enumerate(expected)), benchmark(spark, items)
+    docs, known = documents(spark, enumerate(expected)), benchmark(spark, [*enumerate(texts)])
     report = Decontamination().report(docs, known).orderBy("doc_id").collect()
     assert [list(map(tuple, row.leaks)) for row in report] == list(expected.values())
     kept = {text for text, leaks in expected.items() if not leaks}
     assert {row.text for row in Decontamination().clean(docs, known).collect()} == kept
-    assert {row.text for row in Decontamination(min_bytes=1).clean(docs, known).collect()} == kept - {"Yes, it is?!"}
+    strict = Decontamination(min_bytes=1).clean(docs, known, drop_partial=True)
+    assert {row.text for row in strict.collect()} == {None}
+
+
+def test_a_benchmark_of_five_megabytes_takes_one_scan_of_the_corpus(spark):
+    words = "transform(sequence(1, 8), word -> sha2(concat(id, ' ', word), 512))"
+    items = spark.range(5000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 5 * 10**6
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    texts = items.where("item_id < 40").selectExpr("item_id AS doc_id", "if(item_id < 10, text, 'clean') AS text")
+    kept = Decontamination().clean(texts.mapInArrow(watched, texts.schema), items)
+    assert seen.value == 40
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 40))
+
+
+def test_an_item_that_most_documents_leak(spark, large_groups):
+    docs = documents(spark, [(n, f"{prose(n + 10, 5)} {prose(1, 20) * (n < 60)}") for n in range(90)])
+    report = Decontamination().report(docs, benchmark(spark).withColumn("words", F.lit(0)))
+    assert bag(report.select("doc_id", "contaminated")) == bag((n, n < 60) for n in range(90))
 
 
 def test_cleaning_drops_only_the_leaking_rows(spark):
