@@ -8,12 +8,13 @@ from factorloom.llm.decontamination import Decontamination
 from factorloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from factorloom.llm.jaccard_join import JaccardJoin
 from factorloom.llm.mixing import Mixture, repeating_weights
+from factorloom.llm.page_outcomes import JunkTest
 from factorloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from factorloom.llm.quality import GOOD_SCORE, fit_quality, score_quality
 from factorloom.llm.substring_dedup import remove_repeats
 from factorloom.llm.token_alignment import TokenAlignment, with_pair_support
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity
-from factorloom.llm.url_filter import UrlFilter, UrlRule, looks_bad
+from factorloom.llm.url_filter import UrlFilter, UrlRule
 from factorloom.llm.vocabularies import ByteLevelBpe, vocabulary_file
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -67,8 +68,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page, by the crawl's rules or else by how its host's pages look."""
-    return UrlFilter(URL_RULES).judge(read_table(spark, data_dir, "pages"), looks_bad())
+    """Whether to allow or block each page, by the crawl's rules or else by how many of its host's pages are junk."""
+    return UrlFilter(URL_RULES).judge(read_table(spark, data_dir, "pages"), JunkTest().outcome())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +78,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the closest one with its word edits."""
+    """Whether each document contains benchmark items, how many, and the closest one with its word edits.
+
+    Of equally close items the least id is named. Tiny items and partial copies are counted apart.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     report = Decontamination().report(docs, benchmark)
     closest = "array_min(transform(leaks, leak -> struct(leak.edits, leak.item_id)))"
     return report.selectExpr(
-        "doc_id", "contaminated", "size(leaks) AS n_items", f"{closest}.item_id AS item_id", f"{closest}.edits AS edits"
+        "doc_id",
+        "contaminated",
+        "size(leaks) AS n_items",
+        f"{closest}.item_id AS item_id",
+        f"{closest}.edits AS edits",
+        "size(tiny_leaks) AS n_tiny_items",
+        "size(partial_copies) AS n_partial_items",
     )
 
 

@@ -9,15 +9,17 @@ Everything here is plain DataFrame code. Pages are counted per host before any s
 
 import string
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from statistics import NormalDist
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import save
+from factorloom.llm.frames import salted_join, save
 from factorloom.operators.groups import GROUP_ROWS, attach
+from factorloom.operators.ranking import first_per_key
+from factorloom.scratch import small_table
 
 # Common public suffixes of two labels. Under any other host, the last label is the suffix.
 COMPOUND_SUFFIXES = (
@@ -25,8 +27,6 @@ COMPOUND_SUFFIXES = (
     *("ne.jp", "or.jp", "co.kr", "com.cn", "com.tw", "com.hk", "com.sg", "com.br", "com.mx", "com.ar", "com.tr"),
     *("github.io", "blogspot.com", "herokuapp.com"),
 )
-# Words that mark the address or title of a page as gambling, adult content, drug sales or advertising.
-SPAM_WORDS = ("casino", "bets", "betting", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "ads")
 
 # A prior is worth at least and at most this many labelled pages, and the default where there's no telling.
 _STRENGTH_RANGE, _DEFAULT_STRENGTH = (2.0, 1000.0), 20.0
@@ -50,10 +50,11 @@ class UrlFilter:
     """Gives a page the verdict of its longest fitting rule, where ``block`` wins a tie.
 
     Without a rule, a page is blocked if its host's share of bad pages exceeds ``max_bad_share`` with the given
-    posterior ``confidence``.
+    posterior ``confidence``. ``rules`` may be a table of ``(verdict, host, path)`` of any size, since they are joined.
+    A rule without a host fits nothing, and one without a path fits all paths.
     """
 
-    rules: Sequence[UrlRule] = ()
+    rules: Sequence[UrlRule] | DataFrame = ()
     max_bad_share: float = 0.5
     confidence: float = 0.95
     compound_suffixes: Collection[str] = COMPOUND_SUFFIXES
@@ -63,17 +64,19 @@ class UrlFilter:
 
         ``bad`` labels the pages, and is NULL where the outcome isn't known. The host follows the first ``://``
         of ``url``, with A-Z lower-cased. A NULL url, or one without ``://``, has an empty host and path; such
-        pages share one reputation. Repeated rows each count. With no labels at all, only rules block.
+        pages share one reputation. Repeated rows each count. With no labels at all, only rules block. An empty table
+        gives no rows, and columns that ``bad`` doesn't use are ignored.
         """
         parts = r"://([^/?#]*)([^?#]*)"
         url = F.coalesce("url", F.lit(""))
-        host = F.translate(F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase)
-        path = F.regexp_extract(url, parts, 2)
-        parsed = save(pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad")))
-        reputation = self.reputation(parsed).select("host", "bad_share", "bad_share_bound", _group_rows())
-        ruled = attach(parsed, reputation, ["host"]).withColumn("fit", self._longest_rule())
-        verdict = f"coalesce(fit.verdict, if(bad_share_bound > {self.max_bad_share}, 'block', 'allow')) AS verdict"
-        return ruled.selectExpr("page_id", "host", "path", "fit.name AS rule", verdict, "bad_share", "bad_share_bound")
+        host, path = _lower_case(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
+        serial = F.monotonically_increasing_id().alias("serial")
+        parsed = save(pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad"), serial))
+        rules = self._rule_table(pages.sparkSession)
+        hosts = save(self.reputation(parsed).select("host", "bad_share", "bad_share_bound", _group_rows()))
+        ruled = _with_longest_rule(attach(parsed, _with_lookups(hosts, rules), ["host"]), rules)
+        verdict = f"coalesce(ruling, if(bad_share_bound > {self.max_bad_share}, 'block', 'allow')) AS verdict"
+        return ruled.selectExpr("page_id", "host", "path", "rule", verdict, "bad_share", "bad_share_bound")
 
     def reputation(self, outcomes: DataFrame) -> DataFrame:
         """From rows of ``(host, bad)``, each host's posterior mean ``bad_share`` and its lower ``bad_share_bound``."""
@@ -99,26 +102,38 @@ class UrlFilter:
             "domain": F.when(address, name).otherwise(last_labels(2)),
         }
 
-    def _longest_rule(self) -> Column:
-        """The ``name`` and ``verdict`` of the rule that decides a row, or NULL."""
-        fits = [
-            F.when(
-                F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-                F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-            )
-            for rule in sorted(self.rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-        ]
-        return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def looks_bad() -> Column:
-    """A weak label for raw pages: a spam word in ``url`` or the title, or a title cluttered with symbols.
-
-    It is NULL for a page that has neither a spam word nor a title.
-    """
-    title = F.nullif(F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1), F.lit(""))
-    spam = F.concat_ws(" ", "url", title).rlike(rf"(?i)(?<!\pL)({'|'.join(SPAM_WORDS)})(?!\pL)")
-    return spam | (F.length(F.regexp_replace(title, r"[\pL\pN\s.,]", "")) > 0.1 * F.length(title))
+    def _rule_table(self, spark: SparkSession) -> DataFrame:
+        """One ``ruling`` for each ``rule_host`` and ``rule_path``."""
+        rules = self.rules
+        if not isinstance(rules, DataFrame):
+            rules = small_table(spark, map(astuple, rules), "verdict string, host string, path string")
+        complaint = "raise_error(concat('Expected allow or block, but got ', nvl(verdict, 'NULL')))"
+        ruling = F.expr(f"max(if(verdict IN ('allow', 'block'), verdict, {complaint})) AS ruling")
+        keys = _lower_case(F.col("host")).alias("rule_host"), F.expr("coalesce(path, '') AS rule_path")
+        return save(rules.where("host IS NOT NULL").groupBy(*keys).agg(ruling))
+
+
+def _lower_case(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _with_lookups(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``lookups``: each ruled host that a host is or lies under, with each ``length`` that its rules' paths have."""
+    deepest = rules.selectExpr(r"max(size(split(rule_host, r'\.')))").first()[0] or 1
+    labels = rf"sequence(1, least(size(split(host, r'\.')), {deepest}))"
+    above = hosts.selectExpr("host", f"explode(transform({labels}, n -> substring_index(host, '.', -n))) AS rule_host")
+    lengths = rules.selectExpr("rule_host", "length(rule_path) AS length").distinct()
+    lookups = F.expr("collect_list(struct(rule_host, length)) AS lookups")
+    return hosts.join(salted_join(above, lengths, ["rule_host"]).groupBy("host").agg(lookups), "host", "left")
+
+
+def _with_longest_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding ``rule`` and its ``ruling``. Only pages with ``lookups`` are shuffled, and only by equal keys."""
+    tries = pages.select("*", F.inline("lookups")).drop("lookups").withColumn("rule_path", F.left("path", "length"))
+    fits = salted_join(tries, rules, ["rule_host", "rule_path"], "left")
+    fits = fits.withColumn("rule", F.expr("if(ruling IS NULL, NULL, concat(rule_host, rule_path))"))
+    ruled = first_per_key(fits, ["serial"], [F.length("rule").desc(), F.desc("ruling"), "rule"])
+    return ruled.unionByName(pages.where("lookups IS NULL"), allowMissingColumns=True)
 
 
 def _group_rows() -> Column:

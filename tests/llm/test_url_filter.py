@@ -1,12 +1,15 @@
 """All addresses and pages here are made up for the tests."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.llm.queries import URL_RULES
-from factorloom.llm.url_filter import UrlFilter, looks_bad
-from tests.llm.corpus import bag, with_clashes
+from factorloom.llm.page_outcomes import JunkTest
+from factorloom.llm.queries import URL_RULES, url_verdicts
+from factorloom.llm.url_filter import UrlFilter, UrlRule
+from tests.llm.corpus import bag, plan_of, prose, with_clashes
 from tests.tables import column, table
 
 VERDICTS = {
@@ -70,15 +73,99 @@ def test_prior_strength_and_bound_agree_with_a_simulation(spark):
         assert host.bad_share_bound == pytest.approx(exact, abs=0.005)
 
 
-def test_weak_labels(spark):
+def plain_posteriors(counts: dict[tuple, tuple[float, float]]) -> dict[tuple, tuple[float, float]]:
+    """From the bad and all pages of each ``(suffix, domain, host)``, or of each shorter path, its alpha and total."""
+    families = defaultdict(list)
+    for path, pages_seen in counts.items():
+        families[path[:-1]].append(pages_seen)
+    excess = scale = 0
+    for bad, seen in (np.transpose(family) for family in families.values() if len(family) > 1):
+        share, n = bad.sum() / seen.sum(), seen.sum()
+        variance = share * (1 - share) * n / (n - 1)
+        excess += seen @ (bad / seen - share) ** 2 - variance * (len(seen) - 1)
+        scale += variance * (n - seen @ seen / n - (len(seen) - 1))
+    strength = np.clip(scale / excess - 1, 2, 1000) if excess > 0 else 1000
+
+    told = {path: np.array(seen) * (strength + 1) / (strength + seen[1]) for path, seen in counts.items()}
+    parents = {parent: sum(said for path, said in told.items() if path[:-1] == parent) for parent in families}
+    above = {(): parents[()] + (0.5, 1)} if () in parents else plain_posteriors(parents)
+    priors = {path: np.divide(*(above[path[:-1]] - said)) for path, said in told.items()}
+    return {path: (strength * priors[path] + bad, strength + seen) for path, (bad, seen) in counts.items()}
+
+
+def test_posteriors_agree_with_a_plain_three_level_model(spark):
+    rng, counts = np.random.default_rng(1), {}
+    for suffix, level in (("com", 1), ("net", 4), ("co.uk", 9)):
+        for domain, share in enumerate(rng.beta(level, 6, 8)):
+            for host, seen in enumerate(rng.integers(1, 40, 5)):
+                bad = rng.binomial(seen, rng.beta(8 * share, 8 * (1 - share)))
+                counts[suffix, f"d{domain}", f"h{host}"] = bad, seen
+    rows = [(".".join(path[::-1]), bool(page < bad)) for path, (bad, seen) in counts.items() for page in range(seen)]
+    hosts = UrlFilter().reputation(table(spark, "host string, bad boolean", *rows))
+    expected = {".".join(path[::-1]): alpha / total for path, (alpha, total) in plain_posteriors(counts).items()}
+    assert dict(hosts.select("host", "bad_share").collect()) == pytest.approx(expected, abs=1e-6)
+
+
+def test_of_equally_long_rules_block_wins_and_then_the_first_name(spark):
+    rules = [("allow", "a.com", "/x"), ("block", "a.com", "/x"), ("allow", "b.com", "/"), ("block", "com", "/yy")]
+    judging = UrlFilter([UrlRule(*rule) for rule in [*rules, ("allow", "com", "/zz")]])
+    crawled = pages(spark, [(n, f"http://{url}", None) for n, url in enumerate(["a.com/x", "b.com/yy", "b.com/zz"])])
+    expected = [(0, "a.com/x", "block"), (1, "com/yy", "block"), (2, "b.com/", "allow")]
+    assert bag(judging.judge(crawled, F.col("bad")).select("page_id", "rule", "verdict")) == bag(expected)
+
+
+def test_a_hundred_thousand_rules_are_joined_even_if_half_are_for_one_hot_host(spark, large_groups):
+    rules = spark.range(100_000).selectExpr(
+        "'block' AS verdict",
+        "if(id < 50000, concat('Site', id, '.com'), 'videos.org') AS host",
+        "if(id < 50000, NULL, concat('/watch/', id, '/')) AS path",
+    )
+    cases = {f"http://www.site{n}.com/a": f"site{n}.com" if n < 50_000 else None for n in range(0, 100_000, 7000)}
+    cases |= {
+        f"http://videos.org/watch/{n}/1": f"videos.org/watch/{n}/" if n >= 50_000 else None for n in range(0, 10**5, 999)
+    }
+    judged = UrlFilter(rules).judge(pages(spark, [(n, url, None) for n, url in enumerate(cases)]), F.col("bad"))
+    assert column(judged, "rule", "page_id") == list(cases.values())
+
+
+def page(body: str) -> str:
+    furniture = "<title>$$$ ### !!!</title><script>var a = {'</p>': [1, 2, 3]};</script><nav><a href=/>HOME</a></nav>"
+    return f"<html>{furniture * 20}<!-- {'@' * 500} --><body><p>{body}</p></body></html>"
+
+
+def test_pages_are_labelled_by_their_visible_text(spark):
     labelled = {
-        ("http://casino-win.example.com/", None): True,
-        ("http://roads.example.com/", "<title>Roads and alphabets</title>"): False,
-        (None, "<TITLE>BUY!!! NOW $$$</TITLE>"): True,
-        ("http://example.com/", "<p>untitled</p>"): None,
+        page(prose(1, 60)): False,
+        page(prose(2, 30_000)): False,
+        page("今天天气很好，我们一起去公园散步。" * 3): False,
+        page(prose(1, 60).replace(" ", "&nbsp;")): False,
+        page(prose(1, 60).replace(" ", " | ")): True,
+        page(prose(1, 60).upper()): True,
+        page("cheap deals now " * 50): True,
+        page(" ".join(map(str, range(100)))): True,
+        page("".join(f"<A href='/{word}'>{word}</A> " for word in prose(1, 60).split())): True,
+        page("Too short."): None,
+        "<script>" + "never closed " * 50_000: None,
+        "": None,
+        None: None,
     }
-    rows = table(spark, "n int, url string, html string", *((n, *page) for n, page in enumerate(labelled)))
-    assert column(rows.withColumn("bad", looks_bad()), "bad", "n") == list(labelled.values())
+    rows = table(spark, "n int, html string", *enumerate(labelled))
+    assert column(rows.withColumn("bad", JunkTest().outcome()), "bad", "n") == list(labelled.values())
+
+
+def test_query_blocks_a_host_for_its_pages_and_never_for_its_name(spark, tmp_path):
+    hosts = {"library.example.com": True, "casino-pills.example.com": False}
+    hosts |= {f"h{number}.example.com": False for number in range(6)}
+    rows = [
+        (number, f"http://{host}/en/{number}", page(prose(number, 60).replace(" ", " $$ " if junk else " ")))
+        for host, junk in hosts.items()
+        for number in range(20)
+    ]
+    with_clashes(table(spark, "page_id long, url string, html string", *rows)).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = url_verdicts(spark, str(tmp_path))
+    assert bag(judged.select("host", "verdict")) == {(host, "block" if junk else "allow"): 20 for host, junk in hosts.items()}
+    labelling = spark.read.parquet(f"{tmp_path}/pages.parquet").select(JunkTest().outcome())
+    assert not any(kind in plan_of(df) for df in (judged, labelling) for kind in ("Python", "Arrow", "Pandas"))
 
 
 def test_empty_table(spark):
