@@ -1,54 +1,69 @@
 """Finding the licence of every file in a tree: its own, or else that of the nearest licence file above it.
 
-Notices are compared with templates by the cosine of sparse TF-IDF vectors over words and word pairs. Each
-distinct notice is scored once, however many files carry it.
+One pass over the texts compares their passages with templates. From then on only paths and names are shuffled.
 """
 
-import math
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import ROW_KEY, row_key, save
-from factorloom.llm.license_templates import RESERVED, TEMPLATES
-from factorloom.scratch import scratch_scope, small_table
+from factorloom.llm.frames import readable_text, salted_join, save, with_computed
+from factorloom.llm.license_notices import STATED, LicenseReader
+from factorloom.llm.license_templates import TEMPLATES, UNRECOGNIZED, full_texts
+from factorloom.scratch import scratch_scope
 
-# The licence of a licence file that matches no template. It is inherited like any other.
-UNRECOGNIZED = "NOASSERTION"
-
-# More than rounding can add to a cosine.
-_ROUNDING = 1e-6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
+_TAG = "SPDX-License-Identifier:"
+_OPERAND = r"\(*+[A-Za-z0-9][\w.+:-]*+\)*+"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = 0.6
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    texts: Mapping[str, str] | None = None,
+    min_cosine: float = 0.6,
+    min_text_cosine: float = 0.75,
 ) -> DataFrame:
     """For each row of ``(doc_id, path, text)``: ``doc_id``, ``path``, ``license``, ``cosine`` and ``inherited_from``.
 
-    A file's own licence is that of its fullest recognized notice, anywhere in its text; merely reserving all
-    rights counts last. Without one it inherits from the nearest directory, its own included, that has licence
-    files; several are joined by ``AND``. ``inherited_from`` names that directory, where the root is empty.
-    Failing both, ``license`` is NULL.
+    A file's own licence is given by the first of these that it has, and several are joined by ``AND``:
+
+    1. SPDX tags, whose expressions are taken as written, without a cosine.
+    2. A ``min_text_cosine`` of its whole text with one of the full ``texts``, by default those that are shipped.
+    3. Lines, sentences or paragraphs, anywhere in it, that have ``min_cosine`` with one of the ``templates`` and
+       agree with it in names, versions and negations. Merely reserving all rights counts only on its own.
 
-    Any sentence or paragraph that reaches ``min_cosine`` is a notice, but for two look-alikes outside of licence
-    files: a partial match on a version number alone, or on one acronym that isn't in capitals (``MIT`` is a
-    licence, ``Mit`` a German word).
+    Doubt never yields a licence. ``NOASSERTION`` stands for a malformed tag, a notice of another version or variant,
+    a negated one, any other claim to be "licensed under" something, and a licence file that is unrecognized or has a
+    sentence that its licences' templates don't account for.
 
-    A NULL text is empty, and a file with a NULL path inherits nothing. Every row is judged on its own text
-    and path, whatever its id. Ties go to the later name, and other columns are ignored.
+    A file that states nothing inherits from the nearest directory, its own included, that has licence files.
+    ``inherited_from`` names that directory, where the root is empty. Failing that too, ``license`` is NULL.
+
+    A NULL text is empty, a file with a NULL path inherits nothing, and an empty table gives no rows. Every row is
+    judged on its own text and path, whatever its id. Ties go to the later name, and other columns are ignored. A
+    worker needs some thirty times the longest text in memory.
     """
+    if min(min_cosine, min_text_cosine) <= 0:
+        raise ValueError("The least cosines must be positive")
+    reader = LicenseReader(templates, full_texts() if texts is None else texts, min_cosine, min_text_cosine)
+    license_file = F.expr(f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS license_file")
+    rows = files.select("doc_id", "path", readable_text(), license_file)
+    steps = "filter(split(substring(path, 1, length(path) - length(substring_index(path, '/', -1))), '/'), step ->"
+    read = with_computed(rows, "stated", STATED, reader.read, F.struct("text", "license_file")).selectExpr(
+        "* EXCEPT (text)", f"array_join({steps} step NOT IN ('', '.')), '/') AS directory", f"{_tags()} AS tags"
+    )
     with scratch_scope() as keep:
-        vectors = save(_template_vectors(files.sparkSession, templates))
-        scanned = save(_with_notices(files, [term for (term,) in vectors.select("term").collect()], min_cosine))
-        own = save(_own_licenses(scanned, templates, vectors, min_cosine))
-        rows = scanned.drop("notices").join(own, [*ROW_KEY, "license_file"], "left")
-        rows = save(rows.withColumn("own", F.expr(f"coalesce(own, if(license_file, '{UNRECOGNIZED}', NULL))")))
-        inherited = rows.join(save(_nearest_licenses(rows)), "directory", "left")
+        own = save(
+            read.selectExpr(
+                "* EXCEPT (stated, tags)",
+                f"{_all_of('if(size(tags) > 0, tags, stated.names)')} AS own",
+                "if(size(tags) > 0, NULL, stated.cosine) AS cosine",
+            )
+        )
         return keep(
-            inherited.selectExpr(
+            salted_join(own, save(_nearest_licenses(own)), ["directory"], "left").selectExpr(
                 "doc_id",
                 "path",
                 "coalesce(own, nearest.license) AS license",
@@ -58,142 +73,31 @@ def scan_licenses(
         )
 
 
-def _with_notices(files: DataFrame, vocabulary: Sequence[str], min_cosine: float) -> DataFrame:
-    """Each file's ``directory`` and ``notices``: sentences and paragraphs that may match, and a licence file's text."""
-    readable = F.explode(F.array(F.make_valid_utf8("text"))).alias("text")
-    rows = files.select("doc_id", *row_key(), "path", readable)
-    # A line with nothing but comment signs ends a paragraph too.
-    parts = r"array_union(split(text, r'\n|\. '), split(text, r'\n[^\pL\pN\n]*\n'))"
-    hopeful = f"filter({parts}, part -> {_may_match('part', vocabulary, min_cosine)})"
-    steps = "filter(split(regexp_replace(path, '[^/]*$', ''), '/'), step -> step NOT IN ('', '.'))"
-    return rows.selectExpr("*", f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS license_file").selectExpr(
-        "* EXCEPT (text)",
-        f"array_join({steps}, '/') AS directory",
-        f"array_union({hopeful}, if(license_file, array(text), array())) AS notices",
-    )
-
-
-def _may_match(text: str, vocabulary: Sequence[str], min_cosine: float) -> str:
-    """SQL that holds for every text whose cosine with a template reaches ``min_cosine``, and for few others.
-
-    A squared cosine is at most the share of the text's squared norm that lies in the templates' ``vocabulary``.
-    That share is greatest if known terms have the highest idf, which is that of unknown ones, if they all occur
-    equally often, since a squared ``tf`` is concave, and if no unknown term is repeated.
-    """
-    # Terms hold only letters, digits, dots and spaces, so they need no escaping.
-    listed = "', '".join(vocabulary)
-    least_share = max(min_cosine - _ROUNDING, 0) ** 2
-    steps = {
-        "words": _words(text),
-        "terms": _terms("words"),
-        "known": f"filter(terms, term -> term IN ('{listed}'))",
-        "kinds": "size(array_distinct(known))",
-        "mass": "kinds * pow(1 + ln(size(known) / greatest(kinds, 1)), 2)",
-    }
-    test = f"kinds > 0 AND mass >= {least_share}D * (mass + size(array_distinct(terms)) - kinds)"
-    # As a lambda's argument, each step is computed only once.
-    for name, value in reversed(steps.items()):
-        test = f"exists(array({value}), {name} -> {test})"
-    return test
-
-
-def _own_licenses(
-    scanned: DataFrame, templates: Mapping[str, Sequence[str]], vectors: DataFrame, min_cosine: float
-) -> DataFrame:
-    """The licence that each file's notices name, as ``own``, and the ``cosine`` that says so."""
-    notices = scanned.select(*ROW_KEY, "license_file", F.explode("notices").alias("text"))
-    notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
-    matches = save(_closest_templates(notices, vectors, len(templates)).where(F.col("cosine") >= min_cosine))
-    spellings = notices.selectExpr("* EXCEPT (text)", f"{_homonym(templates)} AS homonym")
-    meant = "license_file OR cosine = 1 OR worded AND NOT (homonym AND shared_terms = 1)"
-    recognized = spellings.join(matches, "notice").where(meant)
-    best = F.expr(f"max(struct(license != '{RESERVED}', shared_terms, cosine, license)) AS best")
-    per_file = recognized.groupBy(*ROW_KEY, "license_file").agg(best)
-    return per_file.selectExpr(*ROW_KEY, "license_file", "best.license AS own", "best.cosine")
-
-
-def _homonym(templates: Mapping[str, Sequence[str]]) -> str:
-    """SQL for whether ``text`` has a word that the templates write in capitals, but none that it writes so itself."""
-    acronyms = {word for texts in templates.values() for text in texts for word in re.findall(r"\b[A-Z]{2,}\b", text)}
-    pattern = rf"(?<!\pL)({'|'.join(sorted(acronyms))})(?!\pL)"
-    return f"(text RLIKE r'(?i){pattern}' AND NOT text RLIKE r'{pattern}')"
+def _tags() -> str:
+    """SQL for the distinct SPDX expressions in ``text``, with single spaces and operators in capitals."""
+    written = rf"if(contains(text, '{_TAG}'), regexp_extract_all(text, r'{_TAG}([\w.+:() \t-]*+(?:[,/]\s*\w)?)'), array())"
+    tidy = r"regexp_replace(regexp_replace(btrim(tag, ' \t-.'), r'\s+', ' '), r'(?<=\() | (?=\))', '')"
+    for operator in ("AND", "OR", "WITH"):
+        tidy = f"replace({tidy}, ' {operator.lower()} ', ' {operator} ')"
+    well_formed = rf"""tag RLIKE r'^{_OPERAND}(?: (?:AND|OR|WITH) {_OPERAND})*+$'
+        AND regexp_count(tag, r'\(') = regexp_count(tag, r'\)')"""
+    checked = f"transform(transform({written}, tag -> {tidy}), tag -> if({well_formed}, tag, '{UNRECOGNIZED}'))"
+    return f"array_distinct({checked})"
 
 
-def _closest_templates(notices: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
-    """For each distinct ``notice``, its closest template's ``license``, ``cosine`` and number of ``shared_terms``.
-
-    The match is ``worded`` if those terms are more than a version number.
-
-    Every grouping here includes the notice, so only the first one shuffles, and terms never do.
-    """
-    vocabulary = F.broadcast(vectors)
-    distinct = notices.groupBy("notice").agg(F.first("text").alias("text"))
-    weight = f"tf * coalesce(idf, {math.log1p(licenses)}D)"
-    weighted = _term_frequencies(distinct, "notice").join(vocabulary, "term", "left")
-    # The row without a template stands for the notice itself, whose product with itself is its squared norm.
-    products = weighted.selectExpr(
-        "notice",
-        f"{weight} AS weight",
-        r"term NOT RLIKE r'^(version|[\d. ])++$' AS worded",
-        "inline(array_append(nvl(uses, array()), NULL))",
-    )
-    dots = products.groupBy("notice", "license", "template").agg(
-        F.expr("sum(weight * nvl(unit_weight, weight)) AS dot"),
-        F.count("*").alias("shared_terms"),
-        F.bool_or("worded").alias("worded"),
-    )
-    match = "struct(round(dot, 9) AS dot, license, shared_terms, worded)"
-    closest = dots.groupBy("notice").agg(
-        F.expr(f"max({match}) FILTER (WHERE license IS NOT NULL) AS best"),
-        F.expr("sqrt(max(dot) FILTER (WHERE license IS NULL)) AS norm"),
-    )
-    return closest.selectExpr(
-        "notice", "best.license", "round(best.dot / norm, 8) AS cosine", "best.shared_terms", "best.worded"
-    )
-
-
-def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """An inverted index: each ``term``, its ``idf`` among the licences, and its ``uses`` in unit template vectors."""
-    rows = [(name, number, text) for name, texts in templates.items() for number, text in enumerate(texts)]
-    texts = small_table(spark, rows, "license string, template int, text string")
-    licenses_using = "size(collect_set(license) OVER (PARTITION BY term))"
-    norm = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, template))"
-    scaled = (
-        _term_frequencies(texts, "license", "template")
-        .selectExpr("*", f"log1p({len(templates)} / {licenses_using}) AS idf")
-        .selectExpr("*", f"tf * idf / {norm} AS unit_weight")
-    )
-    return scaled.groupBy("term", "idf").agg(F.expr("collect_list(struct(license, template, unit_weight)) AS uses"))
-
-
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each word and word pair."""
-    # A generator keeps the split from being inlined below, where it would be repeated for every word.
-    words = texts.selectExpr(*keys, f"explode(array({_words('text')})) AS words")
-    listed = words.selectExpr(*keys, f"explode({_terms('words')}) AS term")
-    return listed.groupBy(*keys, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
-
-
-def _words(text: str) -> str:
-    """SQL for a text's words in lower case. Version ``2.0`` reads as ``2``, and years are skipped."""
-    spelled_alike = rf"regexp_replace(replace(lower({text}), 'licenc', 'licens'), r'(?<=\d)\.0\b|\d{{4}}', '')"
-    return rf"regexp_extract_all({spelled_alike}, r'\pL+|\d+(\.\d+)?', 0)"
-
-
-def _terms(words: str) -> str:
-    """SQL for the words and their neighboring pairs."""
-    pairs = f"transform(slice({words}, 2, size({words})), (word, place) -> concat({words}[place], ' ', word))"
-    return f"concat({words}, {pairs})"
+def _all_of(names: str) -> str:
+    """SQL for the expression that requires all of these, or NULL without any."""
+    operand = f"if(size({names}) > 1 AND contains(name, ' OR '), concat('(', name, ')'), name)"
+    return f"nullif(array_join(transform(sort_array({names}), name -> {operand}), ' AND '), '')"
 
 
 def _nearest_licenses(files: DataFrame) -> DataFrame:
     """For each ``directory`` that has licence files in or above it, the ``nearest`` ones' place and licence."""
     declared = files.where("license_file").groupBy(F.col("directory").alias("ancestor"))
-    licensed = declared.agg(
-        F.expr("array_join(sort_array(collect_set(own)), ' AND ') AS license"), F.min("cosine").alias("cosine")
-    )
+    licensed = declared.agg(F.collect_set("own").alias("names"), F.min("cosine").alias("cosine"))
+    licensed = licensed.selectExpr("ancestor", f"{_all_of('names')} AS license", "cosine")
     ancestors = "transform(sequence(0, size(split(directory, '/'))), depth -> substring_index(directory, '/', depth))"
-    directories = files.select("directory").dropna().distinct()
+    directories = save(files.select("directory").dropna().distinct())
     lineage = directories.selectExpr("directory", f"posexplode({ancestors}) AS (depth, ancestor)")
     deepest = F.expr("max_by(struct(ancestor, license, cosine), depth) AS nearest")
-    return lineage.join(save(licensed), "ancestor").groupBy("directory").agg(deepest)
+    return salted_join(lineage, save(licensed), ["ancestor"]).groupBy("directory").agg(deepest)

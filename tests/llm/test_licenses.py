@@ -2,13 +2,17 @@
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from factorloom.llm.license_templates import RESERVED, TEMPLATES
-from factorloom.llm.licenses import UNRECOGNIZED, scan_licenses
+from factorloom.llm.license_templates import RESERVED, TEMPLATES, UNRECOGNIZED, full_texts
+from factorloom.llm.licenses import scan_licenses
 from tests.llm.corpus import bag, prose, with_clashes
-from tests.tables import table
+from tests.tables import column, table
+
+TEXTS = full_texts()
 
 
 def files(spark, rows):
@@ -21,13 +25,13 @@ def header(license_name: str) -> str:
     return "".join(f"# {line}\n" for line in lines) + prose(1, 200)
 
 
-def test_own_notices_win_and_the_nearest_licence_file_serves_the_rest(spark):
+def test_own_notices_win_and_the_nearest_licence_file_serves_the_rest(spark, any_group_size):
     tree = {
-        ("LICENSE", header("MIT")): ("MIT", None),
+        ("LICENSE", f"MIT License\n\nCopyright 2020 Nobody and Friends Ltd.\n\n{TEXTS['MIT']}"): ("MIT", None),
         ("main.c", "no notice"): ("MIT", ""),
         ("./a//b/c/deep.c", None): ("MIT", ""),
         ("a/b/license_checker.py", "a licence to grill, by permission"): ("MIT", ""),
-        ("vendor/COPYING.txt", header("GPL-2.0")): ("GPL-2.0", None),
+        ("vendor/COPYING.txt", TEXTS["GPL-2.0"]): ("GPL-2.0", None),
         ("vendor/x/y.c", ""): ("GPL-2.0", "vendor"),
         ("vendored/y.c", ""): ("MIT", ""),
         ("vendor/x/own.c", f"{prose(2, 30_000)}\nLicenced under CC BY-NC 4.0."): ("CC-BY-NC-4.0", None),
@@ -48,9 +52,9 @@ def test_own_notices_win_and_the_nearest_licence_file_serves_the_rest(spark):
 def test_every_template_is_recognized_however_it_is_punctuated(spark):
     templates = TEMPLATES | {"Cake": ["Bake us a cake if we ever meet"], "Short": ["NOPL"]}
     stated = [(name, "-".join(text.lower().split())) for name, texts in templates.items() for text in texts]
-    rows = [(n, name, f"{prose(n, 50)}\n{text}\n{prose(n, 50)}") for n, (name, text) in enumerate(stated)]
+    rows = [(n, f"{name}.c", f"{prose(n, 50)}\n{text}\n{prose(n, 50)}") for n, (name, text) in enumerate(stated)]
     scanned = scan_licenses(files(spark, rows), templates)
-    assert bag(scanned.select("path", "license", "cosine")) == bag((name, name, 1.0) for name, _ in stated)
+    assert bag(scanned.select("path", "license", "cosine")) == bag((f"{name}.c", name, 1.0) for name, _ in stated)
 
 
 def test_a_licence_file_is_scored_whole(spark):
@@ -59,13 +63,65 @@ def test_a_licence_file_is_scored_whole(spark):
     assert [row.license for row in scan_licenses(tree, {"Cake": [terms]}).collect()] == ["Cake"] * 2
 
 
-def test_nothing_that_reaches_the_cosine_is_filtered_out(spark):
-    rng, templates = random.Random(0), {"A": ["red green blue"], "B": ["blue sky", "grey"]}
+def test_results_are_those_of_plain_tf_idf(spark):
+    rng, templates = random.Random(0), {"A": ["red green blue red"], "B": ["blue sky", "grey"], "C": ["grey"]}
     words = "red green blue sky grey one two three four five".split()
-    tree = files(spark, [(n, "x", " ".join(rng.choices(words, k=rng.randint(1, 9)))) for n in range(1000)])
-    expected = scan_licenses(tree, templates, min_cosine=0).where("cosine >= 0.5").collect()
-    assert len(expected) > 50
-    assert bag(scan_licenses(tree, templates, min_cosine=0.5).where("license IS NOT NULL")) == bag(expected)
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(1000)]
+
+    def terms(text: str) -> Counter:
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def unit(text: str) -> dict:
+        holders = Counter(term for notices in templates.values() for term in set().union(*map(terms, notices)))
+        weights = {term: (1 + math.log(n)) * math.log1p(3 / max(holders[term], 1)) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    vectors, expected = [(name, unit(notice)) for name, notices in templates.items() for notice in notices], []
+    for own in map(unit, texts):
+        cosine, name = max((round(sum(own.get(t, 0) * w for t, w in other.items()), 9), name) for name, other in vectors)
+        expected.append((name, pytest.approx(cosine)) if cosine >= 0.5 else (None, None))
+    assert sum(name is not None for name, _ in expected) > 50
+    scanned = scan_licenses(files(spark, [(n, "x", text) for n, text in enumerate(texts)]), templates, {}, 0.5)
+    assert [tuple(row) for row in scanned.orderBy("doc_id").select("license", "cosine").collect()] == expected
+
+
+def test_full_texts_are_told_apart_and_doubt_never_yields_a_licence(spark):
+    tag, gnu = "SPDX-License-Identifier:", max(TEMPLATES["GPL-2.0"], key=len)
+    warranty = "See the\nGNU General Public License for more details.\n\nGNU General Public License"
+    stated = {
+        f"/* {tag} GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0 WITH Linux-syscall-note",
+        f"<!-- {tag} BUSL-1.1 -->": "BUSL-1.1",
+        f"# {tag}  MIT  or GPL-2.0+\nReleased under the MIT License.": "MIT OR GPL-2.0+",
+        f"{tag} MIT OR ( ISC AND Zlib )\n{tag} CC0-1.0\n{tag} CC0-1.0": "CC0-1.0 AND (MIT OR (ISC AND Zlib))",
+        f"{tag} MIT, GPL-2.0": UNRECOGNIZED,
+        f"{tag} (MIT OR": UNRECOGNIZED,
+        f"{tag} ask our lawyers": UNRECOGNIZED,
+        "Licensed under CC BY-NC 3.0.": UNRECOGNIZED,
+        "Apache License, Version 1.1": UNRECOGNIZED,
+        "Licensed under the Business Source License 1.1.": UNRECOGNIZED,
+        "Dual licensed under the MIT or GPL Version 2 licenses.": UNRECOGNIZED,
+        "not released under the MIT License": UNRECOGNIZED,
+        "This file is not\nreleased under the MIT License.": UNRECOGNIZED,
+        "Do not edit.\nReleased under the MIT License.": "MIT",
+        "Released under the MIT License. The fonts are licensed under the Open Font License.": "MIT AND NOASSERTION",
+        "Released under the MIT License.\n\nLicensed under the GPLv3 license.": "GPL-3.0 AND MIT",
+        f"{gnu}\n\n{warranty}": "GPL-2.0",
+        gnu.replace("GNU General", "GNU Library General"): "LGPL-2.0",
+        f"{TEXTS['BSD-3-Clause']}\n\n{prose(1, 2000)}": "BSD-3-Clause",
+        TEXTS["Apache-2.0"].rpartition("Copyright")[2] + prose(1, 500): "Apache-2.0",
+        "Stanford\nMIT\nCaltech": "ISC",
+    }
+    licence_files = {text: name for name, text in TEXTS.items()} | {
+        " ".join(TEXTS["MPL-1.1"].split()): "MPL-1.1",
+        TEXTS["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL"): UNRECOGNIZED,
+        TEXTS["GPL-3.0"].replace("Version 3", "Version 4"): UNRECOGNIZED,
+        "Copyright" + TEXTS["Apache-2.0"].rpartition("Copyright")[2]: "Apache-2.0",
+        f"{TEXTS['MIT']}\n\nThe Software may never be sold or offered as a service.": UNRECOGNIZED,
+        f"{prose(1, 300)}\n\nChange License: Apache License, Version 2.0": UNRECOGNIZED,
+    }
+    tree = [("src/x.c", text) for text in stated] + [(f"{n}/LICENSE", text) for n, text in enumerate(licence_files)]
+    scanned = scan_licenses(files(spark, [(n, *file) for n, file in enumerate([*tree, ("LICENSE", TEXTS["ISC"])])]))
+    assert column(scanned, "license", "doc_id") == [*stated.values(), *licence_files.values(), "ISC"]
 
 
 def test_everyday_words_and_bare_numbers_state_no_licence(spark):
@@ -73,8 +129,8 @@ def test_everyday_words_and_bare_numbers_state_no_licence(spark):
         ("a/brief.txt", "Kommst du? Ja. Mit. Oder ohne."): None,
         ("a/range.py", "unit = (\n[0, 1]\n)"): None,
         ("a/CHANGES", "Version 2.1"): None,
-        ("a/README.md", "Terms of use\n\nMIT"): "MIT",
-        ("a/free.txt", "unlicense"): "Unlicense",
+        ("a/README.md", "Terms of use\n\nLicense: MIT"): "MIT",
+        ("a/schools.txt", "Stanford\nMIT\nThe MIT\nCaltech"): None,
         ("b/LICENSE", "mit"): "MIT",
     }
     scanned = scan_licenses(files(spark, [(1, *file) for file in tree]))
