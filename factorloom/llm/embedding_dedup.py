@@ -2,9 +2,9 @@
 
 Close vectors fall near each other on most random lines, and others don't. Each vector opens a window around
 itself on every sorted line; only pairs that collide in enough windows have their cosine computed
-(Huang et al. 2015). To keep that work near-linear and local to a task, further projections are cut at zero
-to divide the space into cells, in several independent tables. Both the count and the number of tables
-follow from the recall that is asked for.
+(Huang et al. 2015). To keep that work well below all pairs and local to a task, further projections divide the
+vectors into cells that are fitted to them, in several independent tables. Both the count and the number of
+tables follow from the recall that is asked for.
 
 Exact copies are represented by one of them. A flood of near copies shows as a crowded cell. Its core, the
 vectors within half the threshold's angle of its centre, are all linked by the triangle inequality, and so are
@@ -17,11 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import NO_ID, map_each_group, row_key, save, union, with_computed
+from factorloom.llm.frames import NO_ID, map_each_group, row_key, salted_join, save, union, with_computed
+from factorloom.llm.vector_cells import Layout, as_matrix, by_length, fit_layout
 from factorloom.operators.components import connected_components, least_reachable
 from factorloom.operators.tiles import cell_sides, meet_in_tiles
 from factorloom.scratch import scratch_scope
@@ -45,13 +45,15 @@ class CollisionSearch:
 
     A pair right at the threshold is found with probability ``recall``, and closer pairs more surely.
     ``projections`` lines are counted on. Cells are meant to hold ``cell_vectors`` vectors; one that holds
-    over twice as many is compared tile by tile, and no pair in it is skipped.
+    over twice as many is compared tile by tile, and no pair in it is skipped. The cells are fitted on
+    ``sample_vectors`` distinct vectors, drawn by a hash, and every vector is placed in them.
     """
 
     threshold: float = 0.9
     recall: float = 0.99
     projections: int = 32
     cell_vectors: int = 768
+    sample_vectors: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -72,44 +74,28 @@ class CollisionSearch:
         chances = [math.comb(lines, count) * hit**count * (1 - hit) ** (lines - count) for count in range(lines + 1)]
         return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) * _COUNTING_MISSES, "right"))
 
-    def layout(self, vectors: int) -> tuple[int, int]:
-        """How many tables are needed for so many vectors, and how many cuts divide each."""
-        cuts = max(math.ceil(math.log2(max(vectors, 1) / self.cell_vectors)), 1)
-        together = (1 - math.acos(self.threshold) / math.pi) ** cuts
-        return math.ceil(math.log((1 - self.recall) * (1 - _COUNTING_MISSES)) / math.log1p(-together)), cuts
-
-    def _lines(self, length: int, count: int, purpose: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, purpose, length]).standard_normal((length, count))
-
-    def cells(self, tables: int, cuts: int, vectors: pa.Array) -> pa.Array:
-        """Each vector's cell in every table."""
-        lengths = pc.list_value_length(vectors).to_numpy()
-        cells = np.zeros((len(vectors), tables), np.int64)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            sides = _matrix(vectors.take(rows)) @ self._lines(length, tables * cuts, purpose=0) > 0
-            cells[rows] = sides.reshape(len(rows), tables, cuts) @ (1 << np.arange(cuts))
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), tables).cast(pa.list_(pa.int64()))
+    def layout(self, sample: pa.Array, vectors: int) -> Layout:
+        """The cells for so many vectors like those of the sample."""
+        misses = (1 - self.recall) * (1 - _COUNTING_MISSES)
+        return fit_layout(sample, vectors, self.cell_vectors, self.threshold, misses, self.seed)
 
     def cores(self, centres: list[np.ndarray], vectors: pa.Array) -> pa.Array:
         """For each vector, the number from 1 of a centre within half the threshold's angle, or else 0."""
-        lengths = pc.list_value_length(vectors).to_numpy()
         cores = np.zeros(len(vectors), np.int64)
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            numbers = [number for number, centre in enumerate(centres, 1) if len(centre) == length]
+        for rows, units in by_length(vectors):
+            numbers = [number for number, centre in enumerate(centres, 1) if len(centre) == units.shape[1]]
             if numbers:
-                own, centre = _matrix(vectors.take(rows)), _matrix(pa.array([centres[n - 1] for n in numbers]))
+                centre = as_matrix(pa.array([centres[number - 1] for number in numbers]))
                 lowest = math.cos(math.acos(self.threshold) / 2) + 1e-9
-                close = own @ centre.T > lowest * np.outer(np.linalg.norm(own, axis=1), np.linalg.norm(centre, axis=1))
-                cores[rows] = (close * numbers).max(axis=1)
+                cores[rows] = ((units @ centre.T > lowest * np.linalg.norm(centre, axis=1)) * numbers).max(axis=1)
         return pa.array(cores)
 
     def link(self, cell: pa.RecordBatch) -> pa.RecordBatch:
         """Count and verify the pairs of one cell, and sum up the links for each of its vectors."""
-        vectors = _matrix(cell["vector"])
+        vectors = as_matrix(cell["vector"])
         norms = np.linalg.norm(vectors, axis=1)
-        projected = vectors @ self._lines(vectors.shape[1], self.projections, purpose=1) / norms[:, None]
+        shape = vectors.shape[1], self.projections
+        projected = vectors @ np.random.default_rng([self.seed, 1, shape[0]]).standard_normal(shape) / norms[:, None]
         queries, others = cell_sides(cell)
         often = count_collisions(projected[queries], projected[others], self.window) >= self.min_collisions
         left, right = np.nonzero(np.triu(often, 1) if cell["low"][0] == cell["high"][0] else often)
@@ -117,11 +103,6 @@ class CollisionSearch:
         uncounted = (cores[left] != cores[right]) | (cores[left] == 0)
         left, right = left[uncounted], right[uncounted]
 
-        # A pair gets the same count wherever it meets, so it is left to the first table in which it does.
-        for earlier in cell["cells"].flatten().to_numpy().reshape(len(cell), -1).T[: cell["table"][0].as_py()]:
-            apart = earlier[left] != earlier[right]
-            left, right = left[apart], right[apart]
-
         similar = np.zeros(len(left), bool)
         step = max(_VERIFIED_NUMBERS // vectors.shape[1], 1)
         for start in range(0, len(left), step):
@@ -130,6 +111,11 @@ class CollisionSearch:
             similar[start : start + step] = cosines >= self.threshold
         left, right = left[similar], right[similar]
 
+        # A pair gets the same count wherever it meets, so it is left to the first table in which it does.
+        for earlier in cell["cells"].flatten().to_numpy().reshape(len(cell), -1).T[: cell["table"][0].as_py()]:
+            apart = earlier[left] != earlier[right]
+            left, right = left[apart], right[apart]
+
         copies = cell["copies"].to_numpy()
         links = np.bincount(left, copies[right], len(cell)) + np.bincount(right, copies[left], len(cell))
         linked = np.flatnonzero(links)
@@ -145,7 +131,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
 
     The component is named by its least id, which is the one kept. A vector that is NULL, zero or holds
     a NULL or non-finite number links with nothing, nor do vectors of different lengths link. Rows count
-    separately whatever their ids, a row without id is never kept, and other columns are ignored.
+    separately whatever their ids, a row without id is never kept, and other columns are ignored. An empty
+    table gives no rows.
     """
     digest = f"if({_USABLE}, struct(xxhash64(vector), xxhash64(size(vector), vector)), NULL) AS digest"
     key = F.struct(*row_key("vec_id", "embedding")).alias("key")
@@ -157,7 +144,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
         links = findings.groupBy("node").agg(F.sum("links").alias("links"))
         roots = connected_components(findings.select("node", "root"))
         linked = save(distinct.drop("vector").join(links, "node", "left").join(roots, "node", "left"))
-        result = rows.join(linked, "digest", "left").selectExpr(
+        result = salted_join(rows.drop("vector"), linked, ["digest"], "left").selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
             f"nullif(coalesce(root, node, key).doc, {NO_ID}) AS component_id",
@@ -167,8 +154,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
 
 def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     """For each vector and cell or core, its number of ``links`` first found there and a ``root`` that they lead to."""
-    tables, cuts = search.layout(distinct.count())
-    located = save(with_computed(distinct, "cells", "array<long>", partial(search.cells, tables, cuts), "vector"))
+    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(search.sample_vectors).toArrow()["vector"]
+    layout = search.layout(sample.combine_chunks(), distinct.count())
+    located = save(with_computed(distinct, "cells", "array<int>", layout.cells, "vector"))
     findings = []
     if centres := _crowd_centres(located, 2 * search.cell_vectors):
         located = save(with_computed(located, "core", "long", partial(search.cores, centres), "vector"))
@@ -179,7 +167,7 @@ def _findings(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     else:
         located = located.withColumn("core", F.lit(0))
 
-    for first in range(0, tables, _TABLES_PER_SHUFFLE):
+    for first in range(0, layout.tables, _TABLES_PER_SHUFFLE):
         placed = _placed(located, first, _TABLES_PER_SHUFFLE)
         largest = placed.where("core > 0").groupBy(*_CELL).agg(F.mode("core", deterministic=True).alias("largest"))
         marked = placed.join(save(largest), _CELL, "left").selectExpr(
@@ -220,9 +208,3 @@ def count_collisions(queries: np.ndarray, others: np.ndarray, window: float) ->
         # A rank below the window wraps around to a large number.
         counts += (ranks - low[:, None] < (high - low)[:, None]).view(np.uint8)
     return counts
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of doubles, each scaled by a power of two so that its norm can't overflow."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])

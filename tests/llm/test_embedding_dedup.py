@@ -2,11 +2,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from factorloom.llm import queries
+from factorloom.llm.arrays import lists
 from factorloom.llm.embedding_dedup import CollisionSearch, count_collisions, near_duplicate_vectors
 from tests.llm.corpus import bag, least_ids, with_clashes
-from tests.tables import table
+from tests.tables import table, to_pandas
 
 
 def vectors(spark, rows):
@@ -18,19 +21,47 @@ def test_collisions_are_counted_in_windows_around_each_query():
     assert (count_collisions(queries, others, 0.7) == (abs(queries[:, None] - others) <= 0.7).sum(axis=2)).all()
 
 
-@pytest.mark.parametrize("size", [1_000, 1_000_000])
-def test_pairs_right_at_the_threshold_reach_the_recall(size):
-    search, rng = CollisionSearch(recall=0.97), np.random.default_rng(1)
-    bases, _ = np.linalg.qr(rng.normal(size=(3000, 64, 2)))
-    left, right = bases[:, :, 0], bases @ [0.9, math.sqrt(1 - 0.9**2)]
-    cells = [
-        np.array(search.cells(*search.layout(size), pa.array(side.tolist())).to_pylist()) for side in (left, right)
-    ]
+def around_a_direction(rng: np.random.Generator, count: int, mean_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors with that mean cosine, and for each a partner at a cosine of 0.9 that leans the same way."""
+    points = rng.normal(size=(count, 64)) * math.sqrt((1 - mean_cosine) / 64) + math.sqrt(mean_cosine) * np.eye(64)[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rest, squared = points[:, 1:], 1 - points[:, :1] ** 2
+    across = rng.normal(size=rest.shape)
+    across -= rest * (across * rest).sum(axis=1, keepdims=True) / squared
+    across *= np.sqrt(squared) / np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = 1 - (0.1 - 1e-9) / squared
+    return points, np.hstack((points[:, :1], cosine * rest + np.sqrt(1 - cosine**2) * across))
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.7])
+def test_pairs_at_the_threshold_reach_the_recall_while_ever_fewer_pairs_are_counted(mean_cosine):
+    search, rng, counted = CollisionSearch(), np.random.default_rng(1), []
+    sample = pa.array(around_a_direction(rng, search.sample_vectors, mean_cosine)[0].tolist())
+    left, right = around_a_direction(rng, 3000, mean_cosine)
     collisions = (abs((left - right) @ rng.normal(size=(64, search.projections))) <= search.window).sum(axis=1)
-    assert ((cells[0] == cells[1]).any(axis=1) & (collisions >= search.min_collisions)).mean() >= 0.95
+    for size in (1_000, 200_000, 2_000_000):
+        layout = search.layout(sample, size)
+        one, other = (np.array(layout.cells(pa.array(side.tolist())).to_pylist()) for side in (left, right))
+        assert ((one == other).any(axis=1) & (collisions >= search.min_collisions)).mean() >= 0.97
+        sizes = np.concatenate([np.bincount(cells) for cells in one.T])
+        counted.append(sizes @ (sizes - 1) / (3000 * 2999))
+    assert counted[2] < counted[1] <= 0.15
+
+
+def test_query_finds_planted_links_among_vectors_that_share_a_direction(spark, tmp_path):
+    points, partners = around_a_direction(np.random.default_rng(3), 30_000, mean_cosine=0.6)
+    points = np.concatenate((points, partners[:1000], np.repeat(points[-1:], 500, axis=0)))
+    rows = {"vec_id": np.arange(len(points)), "embedding": lists(points.ravel(), np.arange(len(points) + 1) * 64)}
+    pq.write_table(pa.table(rows), tmp_path / "embeddings.parquet")
+    assert CollisionSearch().layout(rows["embedding"][:2048], 31_000).tables > 1
+
+    found = to_pandas(queries.embedding_duplicates(spark, str(tmp_path)), "vec_id")
+    expected = np.concatenate([(part @ points.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(points, 30)])
+    assert (found.n_links <= expected).all() and (found.n_links[-500:] == 500).all()
+    assert (found.component_id[30_000:31_000] == np.arange(1000)).mean() >= 0.97
 
 
-def test_links_match_brute_force_in_crowded_cells(spark):
+def test_links_match_brute_force_in_crowded_cells(spark, large_groups):
     rng = np.random.default_rng(2)
     groups = np.repeat(rng.normal(size=(42, 24)), [240, 200, *[4] * 40], axis=0)
     points = groups + rng.uniform(0, 0.45, (600, 1)) * rng.normal(size=(600, 24))
