@@ -2,16 +2,18 @@
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Tokenizers stall or overflow on endless words or blanks, so such a run is counted in parts of this length.
-LONGEST_RUN = 25_000
-_ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{LONGEST_RUN},}}|(?<!\s)\s{{{LONGEST_RUN},}}")
+# The pattern matcher of tiktoken overflows on endless words or blanks. A text with a run this long is split by the
+# same pattern beforehand, which gives the same tokens.
+_LONGEST_RUN = 25_000
+_ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,26 @@ class TokenCounter:
     def load(self) -> Callable[[str], int]:
         """A function that counts a whole text. No special tokens are added, and their spellings are plain text."""
         encode = _LOADERS[self.kind](self)
-        return lambda text: sum(len(encode(part)) for part in _parts(text))
-
-
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    for run in _ENDLESS_RUN.finditer(text if len(text) > LONGEST_RUN else ""):
-        for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN):
-            yield text[start:cut]
-            start = cut
-    yield text[start:]
+        return lambda text: len(encode(text))
 
 
 def _rank_file(counter: TokenCounter) -> Callable[[str], list]:
+    import regex
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, counter.content.splitlines())}
-    encoding = tiktoken.Encoding("counter", pat_str=counter.pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list]:
+        return tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list:
+        if len(text) < _LONGEST_RUN or not _ENDLESS_RUN.search(text):
+            return encoder(counter.pattern)(text)
+        pieces = regex.finditer(counter.pattern, text)
+        return [token for piece in pieces for token in encoder("(?s).+")(piece[0])]
+
+    return encode
 
 
 def _tokenizer_json(counter: TokenCounter) -> Callable[[str], list]:

@@ -17,17 +17,23 @@ from factorloom.stores.versioned import VersionedTable
 DIMENSIONS = ["tokenizer", "source", "lang"]
 MEASURES = ["n_docs", "n_tokens", "n_bytes"]
 
-_ENTRIES = "doc_id long, tokenizer string, source string, lang string, n_docs long, n_tokens long, n_bytes long"
+_ENTRIES = """doc_id long, tokenizer string, source string, lang string, n_docs long, n_tokens long, n_bytes long,
+    batch long"""
 # The rows without an id are the totals, which every batch replaces. The others are the journal.
 _PARTITION, _TOTALS, _JOURNAL = "int(doc_id IS NOT NULL)", ["part=0"], ["part=1"]
+# About this many ranges of ids, at most, are pushed down to the journal's files.
+_ID_RANGES = 128
 
 
 class TokenLedger:
-    """Additive totals by tokenizer version, source and language, kept in ``folder`` with a journal of signed entries.
+    """Additive totals by tokenizer version, source and language, kept in ``folder`` with a journal of documents.
 
-    An insert enters a document's counts, a delete enters their negatives, and a revision does both. A batch
-    tokenizes only its own texts, and adds only its own entries to the totals. Journal, totals and the batch's id
-    are committed in one step, so a batch that was stopped, or is delivered twice, can simply be applied again.
+    An insert adds a document's counts, a delete adds their negatives, and a revision does both. A batch tokenizes
+    only its own texts, and reads only the journal's parts around its own ids. Journal, totals and the batch's id are
+    committed in one step, so a batch that was stopped, or is delivered twice, can simply be applied again.
+
+    Batches may arrive in any order, and the totals are those of applying them by rising id. For this the journal
+    keeps each version of a document with its batch, and each delete as a tombstone: an entry without a tokenizer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,7 +46,8 @@ class TokenLedger:
 
     def document_counts(self) -> DataFrame:
         """The current counts of each document with an id, for each tokenizer version that has counted it."""
-        return _net(self._read(_JOURNAL))
+        marked = self._read(_JOURNAL).withColumn("current", F.expr(_is_current("true")))
+        return marked.where("current").select("doc_id", *DIMENSIONS, *MEASURES)
 
     def has_applied(self, batch_id: int) -> bool:
         return any(first <= batch_id <= last for first, last in self._table.notes.get("batches", ()))
@@ -57,30 +64,39 @@ class TokenLedger:
         ``upserts`` has ``doc_id``, ``text``, ``source`` and ``lang``, and replaces those documents' counts under
         the given tokenizer versions. ``deletes`` has ``doc_id``, applies to all versions, and wins over an upsert.
 
-        A NULL text is a document without tokens. Of several upserts of one id, the longest counts. A row
-        without an id is always a new document, which can't be revised. Deleting an unknown id does nothing, and
-        other columns are ignored.
+        A NULL text is a document without tokens, and empty tables change nothing. Of several upserts of one id, the
+        longest counts, then that with the most tokens, and then the first by source and language. A row without an
+        id is always a new document, which can't be revised. Other columns are ignored. Each text is tokenized whole,
+        which takes a worker some fifty times its size in memory.
         """
         if self.has_applied(batch_id):
             return False
         with scratch_scope():
-            nothing = self._read([])
-            counted = nothing if upserts is None else save(_counted(upserts, tokenizers))
-            gone = (nothing if deletes is None else deletes).select("doc_id")
-            journal = self._journal_around(counted.select("doc_id").union(gone))
-            revised = journal.join(counted, ["doc_id", "tokenizer"], "left_semi")
-            surviving = counted.unionByName(_negated(revised)).join(gone, "doc_id", "left_anti")
-            entries = save(_net(surviving.unionByName(_negated(journal.join(gone, "doc_id", "left_semi")))))
-            totals = _net(union([self._read(_TOTALS), entries.withColumn("doc_id", F.lit(None).cast("long"))]))
-            rows = totals.unionByName(entries.where("doc_id IS NOT NULL"))
+            nothing = self._read([]).drop("batch")
+            counted = nothing if upserts is None else _counted(upserts, tokenizers)
+            gone = (nothing if deletes is None else deletes).select(F.col("doc_id").cast("long")).dropna().distinct()
+            changes = nothing.unionByName(counted).unionByName(gone, allowMissingColumns=True)
+            changes = save(changes.withColumn("batch", F.lit(batch_id).cast("long")))
+            entries = changes.where("doc_id IS NOT NULL")
+
+            history = self.journal_around(entries).join(entries.select("doc_id"), "doc_id", "left_semi")
+            sign = F.expr(f"int({_is_current('true')}) - int({_is_current(f'batch != {batch_id}')})")
+            signed = history.unionByName(entries).withColumn("sign", sign)
+            deltas = signed.withColumns({name: F.col(name) * F.col("sign") for name in MEASURES}).drop("sign")
+            totals = _net(union([self._read(_TOTALS), changes.where("doc_id IS NULL"), deltas]))
+            rows = entries.repartitionByRange("doc_id").unionByName(totals, allowMissingColumns=True)
             self._table.compact()
             self._table.commit(rows, _TOTALS, batches=_with_number(self._table.notes.get("batches", []), batch_id))
         return True
 
-    def _journal_around(self, ids: DataFrame) -> DataFrame:
-        """The entries within the range of the ids. Files are in id order, so new documents skip nearly all."""
-        least, greatest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
-        return self._read(_JOURNAL).where(F.col("doc_id").between(F.lit(least), F.lit(greatest)))
+    def journal_around(self, ids: DataFrame) -> DataFrame:
+        """The journal's entries in a few narrow ranges that hold all these ``doc_id``. Other pages aren't read."""
+        shifts = range(0, 64, 3)
+        blocks = ids.select(*(F.approx_count_distinct(F.shiftright("doc_id", shift), 0.2) for shift in shifts)).first()
+        shift = next(shift for shift, count in zip(shifts, blocks, strict=True) if count <= _ID_RANGES)
+        spans = ids.groupBy(F.shiftright("doc_id", shift)).agg(F.min("doc_id"), F.max("doc_id")).dropna().collect()
+        wanted = " OR ".join(f"doc_id >= {least} AND doc_id <= {greatest}" for _, least, greatest in spans)
+        return self._read(_JOURNAL).where(wanted or "false")
 
     def _read(self, partitions: list[str]) -> DataFrame:
         return self._table.read(partitions) if self._table.exists else small_table(self._spark, [], _ENTRIES)
@@ -90,12 +106,12 @@ def _counted(docs: DataFrame, tokenizers: Mapping[str, TokenCounter]) -> DataFra
     """An entry for each id and tokenizer, and one for each group of rows without an id."""
     labels = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string")]
     texts = docs.select(*labels, readable_text()).fillna("", "text")
-    texts = texts.selectExpr("*", "1L AS n_docs", "bigint(octet_length(text)) AS n_bytes", "xxhash64(text) AS variant")
+    texts = texts.selectExpr("*", "1L AS n_docs", "bigint(octet_length(text)) AS n_bytes")
     schema = f"{texts.drop('text').schema.toDDL()}, tokenizer string, n_tokens long"
     entries = save(map_partitions(texts, partial(_count_tokens, dict(tokenizers)), schema))
-    longest_first = [F.desc("n_bytes"), "variant", "source", "lang"]
+    longest_first = [F.desc("n_bytes"), F.desc("n_tokens"), "source", "lang"]
     named = first_per_key(entries.where("doc_id IS NOT NULL"), ["doc_id", "tokenizer"], longest_first)
-    return named.drop("variant").unionByName(_net(entries.where("doc_id IS NULL")))
+    return named.unionByName(_net(entries.where("doc_id IS NULL")), allowMissingColumns=True)
 
 
 def _count_tokens(
@@ -110,13 +126,16 @@ def _count_tokens(
             yield labelled.append_column("n_tokens", pa.array(map(count, texts), pa.int64()))
 
 
-def _negated(entries: DataFrame) -> DataFrame:
-    return entries.withColumns({name: -F.col(name) for name in MEASURES})
+def _is_current(known: str) -> str:
+    """SQL for whether a journal entry holds a document's latest counts, if only the ``known`` entries existed."""
+    latest = f"max(if({known}, batch, NULL)) OVER (PARTITION BY doc_id, tokenizer)"
+    deleted = f"max(if({known} AND tokenizer IS NULL, batch, NULL)) OVER (PARTITION BY doc_id)"
+    return f"coalesce(batch > {deleted}, true) AND batch <=> {latest} AND tokenizer IS NOT NULL"
 
 
 def _net(entries: DataFrame) -> DataFrame:
-    """Add up the entries of each document and group, and drop those that cancel out."""
-    sums = entries.groupBy("doc_id", *DIMENSIONS).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    """Add up the entries of each group, and drop the groups in which they cancel out."""
+    sums = entries.groupBy(*DIMENSIONS).agg(*(F.sum(name).alias(name) for name in MEASURES))
     return sums.where(" OR ".join(f"{name} != 0" for name in MEASURES))
 
 

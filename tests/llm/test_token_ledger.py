@@ -1,11 +1,16 @@
 import base64
-import os
-from pathlib import Path
+import json
+from collections import Counter
+from itertools import permutations
 
+import pandas as pd
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 
-from factorloom.llm.token_counters import TokenCounter
+from factorloom.llm.token_counters import BYTE_BPE_PATTERN, TokenCounter
 from factorloom.llm.token_ledger import TokenLedger
+from factorloom.llm.vocabularies import vocabulary_file
 from factorloom.sources.files import Location
 from tests.llm.corpus import bag, documents
 
@@ -36,7 +41,7 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
 
     changes = documents(spark, [(1, "a" * 60_000, "books"), (2, "revised and deleted"), (4, "")])
     assert ledger.apply(
-        3, BYTES | PAIRS, changes, deletes=documents(spark, [(2, ""), (3, ""), (3, ""), (9, ""), (None, "")])
+        7, BYTES | PAIRS, changes, deletes=documents(spark, [(2, ""), (3, ""), (3, ""), (9, ""), (None, "")])
     )
     expected = bag([("v1", "web", 3, 4), ("v2", "web", 1, 0), ("v1", "books", 1, 60_000), ("v2", "books", 1, 30_000)])
     assert totals(ledger) == expected
@@ -62,11 +67,59 @@ def test_a_batch_that_stops_before_its_commit_counts_once_when_repeated(spark, t
     assert totals(ledger) == bag([("v1", "web", 1, 3)])
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of vocabulary files")
-def test_all_kinds_of_vocabulary_files_count():
+@pytest.mark.parametrize("order", list(permutations(range(3))), ids=str)
+def test_batches_give_the_same_totals_in_any_order(spark, tmp_path, order):
+    batches = [
+        (BYTES | PAIRS, [(1, "aa"), (2, "aaaa"), (3, "aaaaaa"), (None, "a")], [4]),
+        (BYTES, [(1, "b" * 10, "books"), (4, "b" * 100)], [2, 3]),
+        (PAIRS, [(3, "a" * 2000)], [4]),
+    ]
+    ledger = TokenLedger(spark, str(tmp_path))
+    for number in order:
+        tokenizers, upserts, deletes = batches[number]
+        ledger.apply(number, tokenizers, documents(spark, upserts), documents(spark, [(n, "") for n in deletes]))
+    assert totals(ledger) == bag([("v1", "books", 1, 10), ("v1", "web", 1, 1), ("v2", "web", 3, 1002)])
+
+
+def test_equally_long_upserts_of_one_id(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.apply(0, PAIRS, documents(spark, [(1, "aa", "a"), (1, "ab", "c"), (1, "ba", "b")]))
+    assert totals(ledger) == bag([("v2", "b", 1, 2)])
+
+
+def test_a_batch_of_two_distant_documents_skips_most_of_the_journal(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.apply(0, {}, deletes=spark.range(400_000).selectExpr("id AS doc_id"))
+    entries = ledger.journal_around(documents(spark, [(5, ""), (399_990, ""), (-(2**63), "")]))
+    assert sorted(row.doc_id for row in entries.collect()) == [5, 399_990]
+    scan = entries._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+    assert ledger.journal_around(spark.range(0, 400_000, 3200).selectExpr("id AS doc_id")).count() >= 125
+
+
+def bare_tokenizer() -> tiktoken.Encoding:
+    lines = map(bytes.split, vocabulary_file("byte_bpe_50k.tiktoken").read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("bare", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_all_kinds_of_vocabulary_files_count_exactly_however_long_a_run_is():
     ranks, same_as_json, pieces = (
-        TokenCounter.read(Path(os.environ["TOKENIZER_DIR"], name)).load()
+        TokenCounter.read(vocabulary_file(name)).load()
         for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model")
     )
     assert ranks("Hello world") == pieces("Hello world") == 2 and ranks("") == pieces("") == 0
-    assert ranks("Grüße <|endoftext|>\n\n  42") == same_as_json("Grüße <|endoftext|>\n\n  42")
+    minified = json.dumps([{"identifier": number, "description": "something"} for number in range(6000)], separators=",:")
+    assert ranks(minified) == len(bare_tokenizer().encode_ordinary(minified))
+    assert pieces(minified) == len(SentencePieceProcessor(str(vocabulary_file("piece_bpe_32k.model"))).encode(minified))
+    for text in ("Grüße <|endoftext|>\n\n  42", minified, "abc" * 100_001, "\n" * 1_200_001 + "it's"):
+        assert ranks(text) == same_as_json(text)
+
+
+def test_totals_of_the_sample_are_those_of_the_bare_tokenizer(spark, data_root, tmp_path):
+    path, tokenizer, expected = data_root / "odd" / "documents.parquet", bare_tokenizer(), Counter()
+    for doc in pd.read_parquet(path).itertuples():
+        expected["v1", doc.source, doc.lang] += len(tokenizer.encode_ordinary(doc.text or ""))
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.apply(0, {"v1": TokenCounter.read(vocabulary_file("byte_bpe_50k.tiktoken"))}, spark.read.parquet(str(path)))
+    assert {row[:3]: row.n_tokens for row in ledger.totals().collect()} == dict(expected)
