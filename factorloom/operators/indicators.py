@@ -19,7 +19,7 @@ EXTREME_BARS = 120
 
 _BY_DATE = "PARTITION BY symbol ORDER BY date"
 # Smoothing restarts its running sum in each era of this many bars. With the weights above, an era's terms fit
-# into a double, and nothing is left of the era before last.
+# into a double. Each later era starts from what is left of the closing sums of all earlier ones.
 _ERA_BARS = 1500
 _IN_ERA = "PARTITION BY symbol, _era ORDER BY date"
 _ACROSS_ERAS = "PARTITION BY symbol ORDER BY _era, date"
@@ -48,11 +48,12 @@ def technical_indicators(bars: DataFrame) -> DataFrame:
         "true_range": ("greatest(high, low, previous) - least(high, low, previous)", WILDER_WEIGHT, 1),
     }
     smoothed = _smoothed(with_sql(numbered, {"_era": f"bar_no DIV {_ERA_BARS}"}), series)
+    strength = "if(close = previous, NULL, try_divide(100 * rise, rise + fall))"
     indicators = {
         "macd": "fast - slow",
         "macd_signal": "signal",
         # An unchanged close leaves the ratio as it was, even once both of its parts have faded to nothing.
-        "rsi_14": f"last(try_divide(100 * rise, rise + fall), true) OVER ({_ACROSS_ERAS} ROWS UNBOUNDED PRECEDING)",
+        "rsi_14": f"last({strength}, true) OVER ({_ACROSS_ERAS} ROWS UNBOUNDED PRECEDING)",
         "atr_14": "true_range",
         "band_upper": f"if(bar_no >= {BAND_BARS}, middle + width, NULL)",
         "band_lower": f"if(bar_no >= {BAND_BARS}, middle - width, NULL)",
@@ -69,10 +70,11 @@ def _smoothed(bars: DataFrame, series: Mapping[str, tuple[str, float, int]]) ->
         kept = double(1 - weight)
         term = f"if(bar_no = {seed}, 1, {double(weight)}) * ({value}) / pow({kept}, {place})"
         sums[name] = f"sum({term}) OVER ({_IN_ERA} ROWS UNBOUNDED PRECEDING)"
-        closing = f"if({place} = {_ERA_BARS - 1}, {name}, NULL)"
-        carried = f"last({closing}, true) OVER ({_ACROSS_ERAS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        averages[name] = f"({name} + nvl({carried}, 0) * pow({kept}, {_ERA_BARS})) * pow({kept}, {place})"
-    return with_sql(with_sql(bars, sums), averages)
+        carried = f"aggregate(_closings, 0D, (left_over, era) -> (left_over + era.{name}) * pow({kept}, {_ERA_BARS}))"
+        averages[name] = f"({name} + {carried}) * pow({kept}, {place})"
+    closing = f"if({place} = {_ERA_BARS - 1}, struct({', '.join(series)}), NULL)"
+    closings = f"collect_list({closing}) OVER ({_ACROSS_ERAS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return with_sql(with_sql(with_sql(bars, sums), {"_closings": closings}), averages).drop("_closings")
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:
