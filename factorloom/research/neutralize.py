@@ -1,13 +1,12 @@
 """Removing industry and market effects together from a factor."""
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.columns import with_sql
+from factorloom.operators.components import connected_components
 from factorloom.operators.groups import GROUP_ROWS, Groups, attach, broadcast_if_small, join_on, with_stats
 from factorloom.scratch import pin
 
@@ -16,15 +15,16 @@ _CELL = ("date", "industry", "market")
 _CONVERGED = 1e-12
 
 
-def with_residual(panel: DataFrame, column: str, block_markets: int = 200) -> DataFrame:
+def with_residual(panel: DataFrame, column: str, block_markets: int = 2000, max_steps: int = 500) -> DataFrame:
     """Add what is left of a column after a least-squares fit of industry and market effects on each date.
 
     Rows where the column is NULL are dropped; a NULL industry or market is a category of its own.
 
     The fit needs only the count and mean of each industry and market cell, so no task holds a date or an
     industry. Industry effects are removed by centering, and market effects by conjugate gradients, for all
-    dates at once. Each step solves blocks of about ``block_markets`` markets exactly, so the handful that a
-    real exchange has take a single step.
+    dates at once. Each step solves blocks of markets exactly. A block is all markets that industries connect, so
+    one or two steps suffice unless those number over ``block_markets`` and have to be divided. If ``max_steps``
+    don't settle such a set, that is an error and never a rough result.
     """
     rows = panel.where(f"{column} IS NOT NULL")
     cells = pin(rows.groupBy(*_CELL).agg(F.expr("double(count(*)) AS n"), F.expr(f"avg({column}) AS mean")))
@@ -32,21 +32,29 @@ def with_residual(panel: DataFrame, column: str, block_markets: int = 200) -> Da
     per_date = cells.select("date", "market").distinct().groupBy("date").count()
     most_markets, markets = per_date.selectExpr("nvl(max(count), 1)", "nvl(sum(count), 0)").first()
 
+    cells = _in_blocks(cells, block_markets) if most_markets > block_markets else with_sql(cells, {"block": "0L"})
     cells = with_stats(cells, dates, {"scale": "max(abs(mean))"})
     cells = with_stats(cells, dates.within("industry"), {"size": "sum(n)", "total": "sum(n * mean)"})
-    start = {
-        "block": f"pmod(xxhash64(market), {math.ceil(most_markets / block_markets)})",
-        "error": "nvl(try_divide(mean - total / size, scale), 0)",
-        "direction": "0D",
-    }
-    cells = pin(with_sql(cells, start))
+    cells, steps = pin(with_sql(cells, {"error": "nvl(try_divide(mean - total / size, scale), 0)", "direction": "0D"})), 0
     while not _converged(cells):
+        if (steps := steps + 1) > max_steps:
+            raise ArithmeticError(f"Market effects didn't settle in {max_steps} steps; raise block_markets")
         cells = pin(_step(cells, dates, markets))
 
     fitted = cells.selectExpr(*_CELL, "mean - error * scale AS _fitted", f"bigint(n) AS {GROUP_ROWS}")
     return with_sql(attach(rows, fitted, _CELL), {"residual": f"{column} - _fitted"}).drop("_fitted")
 
 
+def _in_blocks(cells: DataFrame, block_markets: int) -> DataFrame:
+    """Add each market's ``block``: its connected set, or an even share of one that is too large."""
+    cells = with_sql(cells, {"node": "concat_ws(' ', 'market', market)"})
+    roots = connected_components(cells.selectExpr("node", "concat_ws(' ', 'industry', industry)").distinct())
+    markets = pin(cells.groupBy("node").agg(F.count("*").alias("cells")).join(roots, "node"))
+    markets = with_stats(markets, Groups.measure(markets, "root"), {"markets": "count(*)"})
+    block = f"xxhash64(root, pmod(xxhash64(node), ceil(markets / {block_markets}))) AS block"
+    return pin(attach(cells, markets.selectExpr("node", block, f"cells AS {GROUP_ROWS}"), ["node"]).drop("node"))
+
+
 def _converged(cells: DataFrame) -> bool:
     biased = F.expr(f"nanvl(abs(sum(n * error) / sum(n)), 0) > {_CONVERGED} AS biased")
     return cells.groupBy("date", "market").agg(biased).where("biased").isEmpty()

@@ -114,11 +114,26 @@ def test_residuals_when_the_markets_fall_into_several_blocks(spark, categorized)
     brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d", block_markets=2), rows)
 
 
-def test_residuals_of_a_long_chain_of_markets(spark):
-    places = np.arange(900)
-    names = {"symbol": places, "market": places // 6, "industry": (places + 3) // 6}
-    rows = pd.DataFrame(names).astype(str).assign(date=day(0), ret_60d=np.random.default_rng(12).normal(size=900))
-    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d"), rows)
+def chained_markets(*lengths: int) -> pd.DataFrame:
+    """Separate chains in which each industry ties one market to the next."""
+    links = [(f"{n}-{place // 6}", f"{n}-{(place + 3) // 6}") for n, k in enumerate(lengths) for place in range(6 * k)]
+    rows = pd.DataFrame(links, columns=["market", "industry"]).reset_index(names="symbol").astype(str)
+    return rows.assign(date=day(0), ret_60d=np.random.default_rng(12).normal(size=len(rows)))
+
+
+@pytest.mark.parametrize("markets", [150, 201, 1000])
+def test_residuals_of_a_long_chain_of_markets(spark, markets):
+    rows = chained_markets(markets)
+    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d", max_steps=2), rows)
+
+
+def test_connected_markets_share_a_block_and_a_divided_set_is_iterated(spark):
+    rows = chained_markets(20, 20, 15, 3, 1)
+    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d", 20, max_steps=2), rows)
+    rows = chained_markets(5)
+    brute_force.check_residuals(with_residual(from_pandas(spark, rows), "ret_60d", 2), rows)
+    with pytest.raises(ArithmeticError, match="block_markets"):
+        with_residual(from_pandas(spark, rows), "ret_60d", max_steps=0)
 
 
 def test_neighbors_across_many_blocks(spark):
