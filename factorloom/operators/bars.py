@@ -14,6 +14,7 @@ from factorloom.settings import LOOKBACK_DAYS
 # Of a bar's versions, the greatest in these columns is current. NULL is least, so at equal fetch
 # times a candle from a broker answer beats a bar that landed on its own.
 VERSION_COLUMNS = {"fetched_at": "timestamp", "response_id": "bigint", "position": "bigint", "bar_id": "bigint"}
+_MOST_LISTED_SYMBOLS = 1000
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -44,3 +45,15 @@ def count_raw_bars(raw: DataFrame) -> Row:
 def trailing_window(bars: DataFrame, end: date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep the bars from ``days`` before ``end`` through ``end``."""
     return bars.where(in_trailing_window("date", day_literal(end), days))
+
+
+def listed_symbols(symbols: DataFrame) -> list[str] | None:
+    """Distinct symbols as a list, if they are few enough for a filter that reaches the scan."""
+    listed = [row.symbol for row in symbols.take(_MOST_LISTED_SYMBOLS + 1)]
+    return listed if len(listed) <= _MOST_LISTED_SYMBOLS else None
+
+
+def only_symbols(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The clean bars of some symbols. Where files are in symbol order, a short list skips most of them."""
+    listed = listed_symbols(symbols)
+    return bars.join(symbols, "symbol", "left_semi") if listed is None else bars.where(F.col("symbol").isin(listed))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import finite, ratio
+from factorloom.operators.bars import clean_bars, listed_symbols
 from factorloom.operators.columns import with_sql
 from factorloom.operators.ranking import first_per_key
 from factorloom.schema import BAR_KEY, PRICES
-from factorloom.scratch import pin
+from factorloom.scratch import materialize
 
 # A scale is trusted if this many closes can be compared, and ratios this close together count as the same.
 MIN_MATCHES = 20
 TOLERANCE = 0.02
 
-_ANSWER = ["symbol", "fetched_at", "response_id"]
+ANSWER_KEY = ["symbol", "fetched_at", "response_id"]
 
 
 def common_ratios(fresh: DataFrame, stored: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -44,15 +45,28 @@ def common_ratios(fresh: DataFrame, stored: DataFrame, series: Sequence[str]) ->
     )
 
 
-def adjust_for_splits(history: DataFrame, candles: DataFrame, landed: DataFrame) -> DataFrame:
+def answer_scales(candles: DataFrame, raw_bars: DataFrame) -> DataFrame:
+    """The ``price_ratio`` to the landed bars of each answer whose candles show one.
+
+    Most answers have too few candles for that, so on a usual day only a few symbols have their raw bars cleaned.
+    """
+    closes = candles.select(*ANSWER_KEY, "date", "position", "close").repartition("response_id")
+    once_per_day = first_per_key(closes, ["response_id", "date"], [F.desc("position")])
+    counted = once_per_day.selectExpr("*", "count(*) OVER (PARTITION BY response_id) AS days")
+    long_enough = materialize(counted.where(f"days >= {MIN_MATCHES}"))
+    symbols = listed_symbols(long_enough.select("symbol").distinct())
+    landed = clean_bars(raw_bars if symbols is None else raw_bars.where(F.col("symbol").isin(symbols)))
+    return common_ratios(long_enough, landed, ANSWER_KEY).select(*ANSWER_KEY, "price_ratio")
+
+
+def adjust_for_splits(history: DataFrame, scales: DataFrame) -> DataFrame:
     """Bring every bar of a merged history to the scale of its symbol's latest answer, by its ``price_factor``.
 
-    Scales are measured against the clean ``landed`` bars, which have scale 1. An answer whose ``candles``
-    don't show a scale has that of the answer before it. Prices are multiplied by the factor and volumes divided.
+    Landed bars have scale 1, and an answer without a ratio in ``scales`` has that of the answer before it.
+    Prices are multiplied by the factor and volumes divided.
     """
-    once_per_day = first_per_key(candles, ["response_id", "date"], [F.desc("position")])
-    measured = common_ratios(once_per_day, landed, _ANSWER)
-    scales = pin(measured.selectExpr("symbol", "struct(fetched_at, response_id) AS since", "price_ratio"))
+    measured = scales.where("price_ratio IS NOT NULL")
+    scales = measured.selectExpr("symbol", "struct(fetched_at, response_id) AS since", "price_ratio")
 
     # A history has a bar per day, so only that many of a symbol's answers need a factor.
     origin = F.expr("if(response_id IS NULL, NULL, struct(fetched_at, response_id)) AS origin")

@@ -91,10 +91,10 @@ class Landing:
             raise FileNotFoundError(f"The input table {table} is missing: {place.path}")
         return place
 
-    def file_stamps(self, table: str) -> dict[str, str]:
-        """Each of a table's files, with a short text that changes when it is rewritten. No file is opened."""
+    def file_stamps(self, table: str) -> DataFrame:
+        """Each file's ``path`` in a table, with a ``stamp`` that changes when it is rewritten. No file is opened."""
         listing = self.spark.read.format("binaryFile").load(self.place(table).path)
-        return dict(listing.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+        return listing.selectExpr("path", "concat(length, '@', unix_millis(modificationTime)) AS stamp")
 
     def read_files(self, table: str, declared: StructType, files: Sequence[str] = ()) -> DataFrame:
         """Read some of a table's files, or all, with the declared columns that any of those has.

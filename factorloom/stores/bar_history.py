@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_number
-from factorloom.operators.bars import VERSION_COLUMNS, clean_bars
+from factorloom.operators.bars import VERSION_COLUMNS, clean_bars, only_symbols
 from factorloom.schema import BAR_COLUMNS, BAR_KEY, BAR_NUMBERS
 from factorloom.scratch import pin
 from factorloom.sources.files import Location
 from factorloom.stores.versioned import KeyedTable, Partitions
 
 BY_MONTH = month_number("date")
-_MOST_LISTED_SYMBOLS = 1000
 
 
 class BarHistory(KeyedTable):
@@ -52,11 +51,8 @@ class BarHistory(KeyedTable):
         return versions.groupBy(*BAR_KEY).agg(F.expr(unchanged)).where("NOT unchanged").select("symbol").distinct()
 
     def read_symbols(self, symbols: DataFrame) -> DataFrame:
-        """The whole histories of some symbols. Files are in symbol order, so a short list skips most of them."""
-        listed = [row.symbol for row in symbols.take(_MOST_LISTED_SYMBOLS + 1)]
-        if len(listed) <= _MOST_LISTED_SYMBOLS:
-            return self.read().where(F.col("symbol").isin(listed))
-        return self.read().join(symbols, "symbol", "left_semi")
+        """The whole histories of some symbols."""
+        return only_symbols(self.read(), symbols)
 
     def _latest_versions(self, rows: DataFrame) -> DataFrame:
         # Each of the few folders holds one bar per day, so no symbol is hot, and factors can reuse this shuffle.

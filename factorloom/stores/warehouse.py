@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from factorloom.operators.factors import add_factors
 from factorloom.schema import BAR_KEY
 from factorloom.sources.files import Location
-from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerSymbolTable
+from factorloom.stores.adjusted_history import AdjustedHistory
+from factorloom.stores.bar_history import BarHistory, PerSymbolTable
 from factorloom.stores.snapshots import SnapshotStore
 from factorloom.stores.symbol_registry import SymbolRegistry
 from factorloom.stores.versioned import VersionedTable
@@ -53,8 +54,11 @@ class Warehouse:
     def bar_history(self) -> BarHistory:
         return BarHistory(self.root / "bar_history")
 
-    def adjusted_history(self) -> VersionedTable:
-        return VersionedTable(self.root / "adjusted_history", BY_MONTH, order=BAR_KEY)
+    def adjusted_history(self) -> AdjustedHistory:
+        return AdjustedHistory(self.root / "adjusted_history")
+
+    def study(self, name: str) -> VersionedTable:
+        return VersionedTable(self.root / "studies" / name)
 
     def factor_store(self) -> PerSymbolTable:
         return PerSymbolTable(self.root / "factor_store", add_factors, BAR_KEY)

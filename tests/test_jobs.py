@@ -267,6 +267,35 @@ def test_a_split_leaves_no_false_return_at_the_seam(spark, landed, output):
     assert column(split, "volume", "date")[9:11] == [50, 10]
 
 
+def test_adjusting_again_reads_only_new_files_and_rewrites_only_what_changed(spark, tmp_path, output, monkeypatch):
+    def land(table, name, rows):
+        schema = RAW_BAR_SCHEMA if table == "daily_bars" else RESPONSE_SCHEMA
+        write_rows(tmp_path / "splits" / f"{table}.parquet" / f"{name}.parquet", schema, rows)
+
+    def adjust(lookback_days=365):
+        """The number of bars that this run writes for each symbol and price factor."""
+        before = Warehouse(spark, output).adjusted_history().revision
+        update_bar_history(spark, str(tmp_path / "splits"), output)
+        incremental.adjust_history(spark, str(tmp_path / "splits"), output, lookback_days)
+        written = Warehouse(spark, output).adjusted_history().read_versions().where(f"revision > {before}")
+        return {row[:2]: row[2] for row in written.groupBy("symbol", "price_factor").count().collect()}
+
+    land("daily_bars", "first", [raw_bar(n, symbol, day(n), 500) for symbol in "AB" for n in range(40)])
+    land("candle_responses", "first", [answer(1, "C", day(40), payload((day(n), 50) for n in range(10, 41)))])
+    assert adjust() == {("A", 1): 40, ("B", 1): 40, ("C", 1): 31}
+    with monkeypatch.context() as patched:
+        patched.setattr(Landing, "read_files", stop)
+        assert adjust() == {}
+
+    restated = answer(2, "A", day(41), payload((day(n), 100) for n in range(10, 41)))
+    land("candle_responses", "second", [restated, answer(3, "B", day(41), payload([(day(40), 505)]))])
+    assert adjust() == {("A", 0.2): 10, ("A", 1): 31, ("B", 1): 1}
+    land("daily_bars", "late", [raw_bar(100 + n, "C", day(n), 100) for n in range(40)])
+    assert adjust() == {("C", 0.5): 10, ("C", 1): 1}
+    assert adjust(lookback_days=5) == {("A", 1): 11, ("C", 1): 11}
+    assert not any("first.parquet" in record.read_text() for record in Path(output).rglob("versions/*.json"))
+
+
 def test_a_panel_made_elsewhere_is_coerced_and_scored(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         publish_external_panel(spark, str(tmp_path / "nowhere"), RUN_DATE, output)
