@@ -11,9 +11,11 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from factorloom.jobs import Report, collect, daily, features, incremental, master, selection, training
+from factorloom.jobs.studies import Studies
 from factorloom.operators.columns import MissingColumnsError
 from factorloom.operators.weights import RAW_WEIGHTS
 from factorloom.queries import catalog
+from factorloom.research.backtest import COST_RATE
 from factorloom.session import get_session
 from factorloom.settings import LOOKBACK_DAYS, Factor, FeatureSettings, ScoreRecipe, SelectionSettings
 from factorloom.sources.landing import RAW_BAR_SCHEMA, RESPONSE_SCHEMA
@@ -124,6 +126,18 @@ def _train(spark: SparkSession, args: Arguments) -> Report:
     return training.train_model(spark, args.kind, args.input, args.output, _settings(FeatureSettings, args))
 
 
+def _study(spark: SparkSession, args: Arguments) -> Report:
+    """Replay the selection over the past, and store a backtest, risk forecasts or the trading stage's input."""
+    studies = Studies(spark, args.input, args.output, *_both_settings(args))
+    jobs = {
+        "backtest": lambda: studies.backtest_report(args.cost_rate),
+        "positions": lambda: studies.position_journal(args.cost_rate),
+        "risk": studies.factor_risk_model,
+        "trading": studies.trading_inputs,
+    }
+    return jobs[args.job]()
+
+
 def _registry(spark: SparkSession, args: Arguments) -> Report:
     """Update the table of every symbol ever listed."""
     return master.update_symbol_registry(spark, args.input, args.output)
@@ -205,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     command("factor-store", _factor_store, landed)
     command("export-history", _export_history, dated, period)
     command("train", _train, landed, panel).add_argument("kind", choices=training.FORECASTS)
+    study = command("study", _study, landed, panel, chosen)
+    study.add_argument("job", choices=["backtest", "positions", "risk", "trading"])
+    study.add_argument("--cost-rate", type=float, default=COST_RATE, help="share of each trade that is paid (0.001)")
     command("registry", _registry, landed)
     stream = command("stream", _stream, landed, panel, chosen)
     stream.add_argument("job", choices=[*_ANSWER_STREAMS, *_BAR_STREAMS])

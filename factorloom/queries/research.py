@@ -1,16 +1,20 @@
 """The selection replayed on every past date, and studies of the factors behind it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.jobs import Report
+from factorloom.jobs.studies import Studies
 from factorloom.operators import universe, weights
 from factorloom.operators.factors import add_factors
 from factorloom.operators.groups import Groups
 from factorloom.plans import portfolio
 from factorloom.plans.features import point_in_time_panel
 from factorloom.queries.market_data import Z_COLUMNS, MarketData
-from factorloom.research import comovement, neighbors, neutralize, performance, redundancy, risk_parity
+from factorloom.research import backtest, comovement, neighbors, neutralize, performance, redundancy, risk_parity
 from factorloom.schema import BAR_KEY, CLIPPED_COLUMNS, LABEL
-from factorloom.scratch import materialize, pin
+from factorloom.scratch import materialize, new_folder, pin
 from factorloom.settings import STANDARD_RECIPE
 
 _CAPS_IN_BASIS_POINTS = (500, 250)
@@ -21,6 +25,12 @@ def _scored_history(spark: SparkSession, data_dir: str, *more_columns: str) -> t
     return portfolio.score_universe(panel, dates), dates
 
 
+def _stored_study(spark: SparkSession, data_dir: str, job: Callable[[Studies], Report]) -> DataFrame:
+    studies = Studies(spark, data_dir, new_folder(spark, "warehouse"))
+    job(studies)
+    return studies.warehouse.study(job.__name__).read()
+
+
 def universe_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date, how many symbols each screen leaves and where it cuts."""
     return universe.universe_funnel(*MarketData(spark, data_dir).history(universe.SCREEN_COLUMNS))
@@ -71,7 +81,27 @@ def portfolio_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What following the portfolios would have earned, with prices drifting and 10 basis points paid on trades."""
-    return performance.net_returns(portfolio_history(spark, data_dir), MarketData(spark, data_dir).bars(), 0.001)
+    return backtest.net_returns(portfolio_history(spark, data_dir), MarketData(spark, data_dir).bars(), 0.001)
+
+
+def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's return, risk and drawdown against its universe, by month, by year and overall."""
+    return _stored_study(spark, data_dir, Studies.backtest_report)
+
+
+def position_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every backtested position from entry to exit, with its return and its profit after costs."""
+    return _stored_study(spark, data_dir, Studies.position_journal)
+
+
+def factor_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's forecast of every symbol's risk, of the portfolio's, and of what each symbol adds to it."""
+    return _stored_study(spark, data_dir, Studies.factor_risk_model)
+
+
+def trading_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute bar with the portfolio place, chart indicators and market mood from before its day."""
+    return _stored_study(spark, data_dir, Studies.trading_inputs)
 
 
 def score_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:

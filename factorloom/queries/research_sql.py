@@ -2,9 +2,17 @@
 
 from itertools import combinations
 
-from factorloom.queries.factors_sql import CLIPPED, WITH_FACTORS, WITH_HISTORY, WITH_PANEL
+from factorloom.queries.factors_sql import (
+    CLIPPED,
+    MARKET_BREADTH_SQL,
+    TECHNICAL_INDICATORS_SQL,
+    WITH_FACTORS,
+    WITH_HISTORY,
+    WITH_PANEL,
+)
 from factorloom.queries.ingest_sql import trimmed
 from factorloom.queries.selection_sql import SIGNED_WEIGHTS, WITH_SELECTION, selection_steps, weight_inputs, zscores
+from factorloom.queries.streams_sql import STREAM_MINUTE_BARS_SQL
 
 WITH_PAST_SELECTIONS = f"{WITH_HISTORY}, candidates AS (FROM past), {selection_steps('date')}"
 
@@ -31,7 +39,7 @@ SCORE_HISTORY_SQL = f"{WITH_PAST_SELECTIONS} SELECT date, symbol, sector_key, sc
 
 PORTFOLIO_HISTORY_SQL = f"{WITH_PAST_SELECTIONS} SELECT date, symbol, sector_key, score, rank, weight FROM holdings"
 
-PORTFOLIO_NET_RETURNS_SQL = f"""{WITH_PAST_SELECTIONS},
+WITH_BACKTEST = f"""{WITH_PAST_SELECTIONS},
 prices AS (SELECT symbol, date AS day, close FROM current_bars WHERE close > 0),
 held AS (
     SELECT date, symbol, coalesce(weight, 0) AS weight, next_date
@@ -43,13 +51,77 @@ carried AS (
          ASOF LEFT JOIN prices bought ON bought.symbol = held.symbol AND held.date >= bought.day
          ASOF LEFT JOIN prices sold ON sold.symbol = held.symbol AND next_date >= sold.day),
 positions AS (
-    SELECT date, coalesce(weight, 0) AS new_weight, coalesce(old_weight * (1 + gain), 0) AS worth,
+    SELECT date, symbol, weight IS NOT NULL AS is_held, coalesce(old_weight * gain, 0) AS earned,
+           coalesce(weight, 0) AS new_weight, coalesce(old_weight * (1 + gain), 0) AS worth,
            coalesce(sum(old_weight * gain) OVER (PARTITION BY date), 0) AS gross_return
-    FROM held FULL JOIN carried USING (date, symbol))
-SELECT *, product(1 + net_return) OVER (ORDER BY date) AS net_growth
-FROM (SELECT date, gross_return, sum(abs(new_weight - worth / (1 + gross_return))) AS traded_weight,
-             traded_weight * 0.001 AS cost, (1 + gross_return) * (1 - cost) - 1 AS net_return
-      FROM positions GROUP BY date, gross_return)"""
+    FROM held FULL JOIN carried USING (date, symbol)),
+net AS (
+    SELECT *, product(1 + net_return) OVER (ORDER BY date) AS net_growth
+    FROM (SELECT date, gross_return, sum(abs(new_weight - worth / (1 + gross_return))) AS traded_weight,
+                 traded_weight * 0.001 AS cost, (1 + gross_return) * (1 - cost) - 1 AS net_return
+          FROM positions GROUP BY date, gross_return))"""
+
+PORTFOLIO_NET_RETURNS_SQL = f"{WITH_BACKTEST} SELECT * FROM net"
+
+BACKTEST_REPORT_SQL = f"""{WITH_BACKTEST},
+steps AS (SELECT date, lead(date) OVER (ORDER BY date) AS next_date FROM net QUALIFY next_date IS NOT NULL),
+market_returns AS (
+    SELECT next_date AS date, avg(coalesce(sold.close / bought.close - 1, 0)) AS mean_return
+    FROM (SELECT date, symbol, next_date FROM placed JOIN steps USING (date)) member
+         ASOF LEFT JOIN prices bought ON bought.symbol = member.symbol AND member.date >= bought.day
+         ASOF LEFT JOIN prices sold ON sold.symbol = member.symbol AND next_date >= sold.day
+    GROUP BY next_date),
+periods AS (
+    SELECT *, product(1 + net_return) OVER (PARTITION BY period ORDER BY date) AS worth
+    FROM (SELECT net.*, coalesce(mean_return, 0) AS market_return,
+                 unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS period
+          FROM net LEFT JOIN market_returns USING (date)))
+SELECT period, count(*) AS n_dates, arg_max(worth, date) - 1 AS total_return,
+       product(1 + market_return) - 1 AS benchmark_return, sqrt(252) * stddev_samp(net_return) AS volatility,
+       sqrt(252) * stddev_samp(net_return - market_return) AS tracking_error,
+       if(volatility >= 1e-9, 252 * avg(net_return) / volatility, NULL) AS sharpe,
+       max(1 - worth / greatest(peak, 1)) AS max_drawdown, sum(traded_weight) AS traded_weight
+FROM (SELECT *, max(worth) OVER (PARTITION BY period ORDER BY date) AS peak FROM periods) GROUP BY period"""
+
+POSITION_JOURNAL_SQL = f"""{WITH_BACKTEST},
+days AS (
+    SELECT date, row_number() OVER in_time AS day_no, lead(date) OVER in_time AS next_date,
+           lag(net_growth, 1, 1) OVER in_time AS capital
+    FROM net WINDOW in_time AS (ORDER BY date)),
+stays AS (
+    SELECT symbol, min(date) AS entry_date, last(next_date ORDER BY date) AS exit_date, count(*) AS n_dates
+    FROM (SELECT symbol, date, next_date, day_no - row_number() OVER (PARTITION BY symbol ORDER BY date) AS stay
+          FROM holdings JOIN days USING (date))
+    GROUP BY symbol, stay),
+steps AS (
+    SELECT stays.*, date,
+           capital * (earned - (1 + gross_return) * abs(new_weight - worth / (1 + gross_return)) * 0.001) AS profit
+    FROM stays JOIN positions USING (symbol) JOIN days USING (date)
+    WHERE date BETWEEN entry_date AND coalesce(exit_date, date))
+SELECT steps.symbol, entry_date, exit_date, n_dates, bought.close AS entry_price,
+       last(valued.close ORDER BY date) AS end_price, end_price / entry_price - 1 AS position_return,
+       max(valued.close) / entry_price - 1 AS best_return, min(valued.close) / entry_price - 1 AS worst_return,
+       sum(profit) AS profit
+FROM steps ASOF LEFT JOIN prices bought ON bought.symbol = steps.symbol AND entry_date >= bought.day
+           ASOF LEFT JOIN prices valued ON valued.symbol = steps.symbol AND date >= valued.day
+GROUP BY steps.symbol, entry_date, exit_date, n_dates, bought.close"""
+
+TRADING_INPUTS_SQL = f"""
+WITH minutes AS MATERIALIZED (
+    SELECT *, DATE '1970-01-01' + (epoch(minute_start)::BIGINT // 86400)::INT AS day FROM ({STREAM_MINUTE_BARS_SQL})),
+portfolios AS MATERIALIZED ({PORTFOLIO_HISTORY_SQL}),
+charts AS MATERIALIZED ({TECHNICAL_INDICATORS_SQL}),
+moods AS MATERIALIZED ({MARKET_BREADTH_SQL})
+SELECT m.symbol, minute_start, open, high, low, close,
+       day_volume - coalesce(lag(day_volume IGNORE NULLS) OVER (PARTITION BY m.symbol, day ORDER BY minute_start), 0)
+           AS volume,
+       latest.date AS portfolio_date, rank, weight, charts.date AS indicator_date, charts.* EXCLUDE (symbol, date),
+       trend_share, market_volatility
+FROM minutes m
+     ASOF LEFT JOIN (SELECT DISTINCT date FROM portfolios) latest ON day > latest.date
+     LEFT JOIN portfolios ON portfolios.date = latest.date AND portfolios.symbol = m.symbol
+     ASOF LEFT JOIN charts ON charts.symbol = m.symbol AND day > charts.date
+     ASOF LEFT JOIN moods ON day > moods.date"""
 
 WITH_TRADES = f"""{WITH_PAST_SELECTIONS},
 steps AS (

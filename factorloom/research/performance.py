@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import growth
 from factorloom.functions.text import has_text
 from factorloom.operators.calendar import calendar_of
-from factorloom.operators.columns import rows_from_columns, union_batches
+from factorloom.operators.columns import rows_from_columns
 from factorloom.operators.groups import Groups, with_stats
 from factorloom.operators.ranking import with_average_rank, with_position
 from factorloom.operators.scoring import score_order
@@ -63,32 +62,7 @@ def forward_returns(history: DataFrame, universe: DataFrame) -> DataFrame:
         F.expr(f"count(weight * {LABEL}) AS n_labelled"), F.expr(f"sum(weight * {LABEL}) AS portfolio_return")
     )
     market = universe.groupBy("date").agg(F.expr(f"avg({LABEL}) AS universe_return"))
-    return held.join(market, "date").withColumn("growth", _compounded("portfolio_return"))
-
-
-def net_returns(history: DataFrame, bars: DataFrame, cost_rate: float = 0.001) -> DataFrame:
-    """Backtest the portfolios: start in cash, rebalance at each date's close, and pay ``cost_rate`` on all trades.
-
-    Between rebalances the weights drift with the prices. A symbol's price is its latest positive close so far;
-    without one it earns nothing.
-    """
-    history = pin(history.selectExpr("date", "symbol", "nvl(weight, 0) AS weight"))
-    held = history.join(calendar_of(history), "date")
-    closes = bars.where("close > 0").join(history, "symbol", "left_semi").selectExpr("symbol", "date AS day", "close")
-    asked = held.selectExpr("symbol", "date", "next_day", "weight", "explode(array(date, next_day)) AS day")
-    latest_close = "last(close, true) OVER (PARTITION BY symbol ORDER BY day, date NULLS FIRST) AS price"
-    priced = union_batches(closes, asked.where("next_day IS NOT NULL")).selectExpr("*", latest_close)
-    earned = growth("max(if(day = next_day, price, NULL))", "max(if(day = date, price, NULL))")
-    periods = priced.where("date IS NOT NULL").groupBy("symbol", "next_day", "weight")
-    carried = periods.agg(F.expr(f"nvl({earned}, 0) AS gain"))
-    carried = carried.selectExpr("symbol", "next_day AS date", "weight * gain AS gain", "weight * (1 + gain) AS worth")
-
-    positions = history.join(carried, ["date", "symbol"], "full").fillna(0.0)
-    positions = with_stats(positions, Groups.bounded("date"), {"gross_return": "sum(gain)"})
-    traded = F.expr("sum(abs(weight - nvl(try_divide(worth, 1 + gross_return), 0))) AS traded_weight")
-    days = positions.groupBy("date", "gross_return").agg(traded).withColumn("cost", F.col("traded_weight") * cost_rate)
-    days = days.withColumn("net_return", F.expr("(1 + gross_return) * (1 - cost) - 1"))
-    return days.withColumn("net_growth", _compounded("net_return"))
+    return held.join(market, "date").withColumn("growth", compounded("portfolio_return"))
 
 
 def quintile_returns(scored: DataFrame, dates: Groups) -> DataFrame:
@@ -135,11 +109,11 @@ def sector_indexes(panel: DataFrame) -> DataFrame:
         panel.where(f"{has_text('sector')} AND market_cap > 0 AND ret_1d IS NOT NULL")
         .groupBy("sector", "date")
         .agg(F.expr("count(*) AS n_symbols"), F.expr("sum(ret_1d * market_cap) / sum(market_cap) AS index_return"))
-        .withColumn("index_level", 100 * _compounded("index_return", "sector"))
+        .withColumn("index_level", 100 * compounded("index_return", "sector"))
     )
 
 
-def _compounded(daily_return: str, *by: str) -> Column:
+def compounded(daily_return: str, *by: str) -> Column:
     """The running product of 1 + return, over a table that is already down to one row per date."""
     so_far = Window.partitionBy(*by).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.product(F.expr(f"1 + nvl({daily_return}, 0)")).over(so_far)

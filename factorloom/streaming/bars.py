@@ -132,7 +132,8 @@ class MinuteBars(WindowedJob):
         "n_polls": "count(*)",
     }
 
-    def events_of(self, batch: DataFrame) -> DataFrame:
+    @staticmethod
+    def events_of(batch: DataFrame) -> DataFrame:
         rows = coerce_day(batch.select("bar_id", "symbol", "date", "fetched_at", "close", "volume"))
         in_session = rows.where(f"{seconds_into('date', 'fetched_at')} BETWEEN 0 AND {SESSION_SECONDS - 1}")
         return coerce_numbers(in_session, ["close", "volume"]).where("close IS NOT NULL").drop("date")

@@ -98,21 +98,33 @@ class WindowedJob(StreamingJob, ABC):
         self.events = VersionedTable(self.root / "events", by_month, order=["fetched"])
         self.windows = KeyedTable(self.root / "windows", by_month, self.keys)
 
+    @staticmethod
     @abstractmethod
-    def events_of(self, batch: DataFrame) -> DataFrame:
+    def events_of(batch: DataFrame) -> DataFrame:
         """The rows that count, with an id, ``fetched_at`` and only what else the aggregates need."""
 
+    @classmethod
+    def windows_of(cls, rows: DataFrame) -> DataFrame:
+        """What the job would publish for all these rows, computed at once and without storing anything."""
+        return cls._aggregated(cls._placed_events(rows))
+
     def publish(self, batch: DataFrame) -> None:
-        length = self.window_seconds * 10**6
-        events = self.events_of(batch).selectExpr("* EXCEPT (fetched_at)", "unix_micros(fetched_at) AS fetched")
-        events = with_sql(events, {self.window_column: f"timestamp_micros(fetched - pmod(fetched, {length}))"})
-        events = pin(events.distinct())
+        events, length = pin(self._placed_events(batch)), self.window_seconds * 10**6
         first, last = events.selectExpr("nvl(min(fetched), 0)", "nvl(max(fetched), 0)").first()
         months = self.events.append(events)
         nearby = self.events.read(months).where(F.col("fetched").between(first - length, last + length))
         touched = nearby.join(events.select(*self.keys).distinct(), list(self.keys), "left_semi").distinct()
-        totals = (F.expr(f"{sql} AS {name}") for name, sql in self.aggregates.items())
-        self.windows.upsert(touched.groupBy(*self.keys).agg(*totals))
+        self.windows.upsert(self._aggregated(touched))
+
+    @classmethod
+    def _placed_events(cls, rows: DataFrame) -> DataFrame:
+        events = cls.events_of(rows).selectExpr("* EXCEPT (fetched_at)", "unix_micros(fetched_at) AS fetched")
+        start = f"timestamp_micros(fetched - pmod(fetched, {cls.window_seconds * 10**6}))"
+        return with_sql(events, {cls.window_column: start}).distinct()
+
+    @classmethod
+    def _aggregated(cls, events: DataFrame) -> DataFrame:
+        return events.groupBy(*cls.keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in cls.aggregates.items()))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("revision")

@@ -48,5 +48,6 @@ class CollectionMonitor(WindowedJob):
     window_column, window_seconds = "window_start", 600
     aggregates = {"n_responses": "count(*)", "n_candles": "sum(n_candles)"}
 
-    def events_of(self, batch: DataFrame) -> DataFrame:
+    @staticmethod
+    def events_of(batch: DataFrame) -> DataFrame:
         return classify_responses(batch).select("response_id", "fetched_at", "status", "n_candles")

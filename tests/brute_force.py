@@ -95,6 +95,28 @@ def check_factor_returns(result, standardized):
         np.testing.assert_allclose(found.coefficient, ridge(inputs, rows.target_ret_1d, 0.001), atol=1e-10)
 
 
+def check_risk_model(result, standardized, holdings):
+    rows = standardized.merge(holdings[["date", "symbol", "weight"]], how="left").fillna({"weight": 0.0})
+    returns, residuals, expected = [], [], []
+    for _, market in rows.groupby("date"):
+        exposures, weights = np.column_stack([np.ones(len(market)), market[list(Z_COLUMNS)]]), market.weight.to_numpy()
+        if len(returns) >= 20:
+            errors = pd.DataFrame(residuals[-60:]).reindex(columns=market.symbol)
+            own = errors.std().where(errors.count() >= 20)
+            specific = own.fillna(own.median() if own.count() else 0).to_numpy()
+            common = exposures @ np.cov(returns[-60:], rowvar=False) @ exposures.T
+            covariances = (common + np.diag(specific**2)) @ weights
+            risk = np.sqrt(weights @ covariances)
+            risks = {"factor_risk": np.sqrt(np.diag(common)), "specific_risk": specific, "portfolio_risk": risk}
+            expected.append(market.assign(**risks, marginal_risk=covariances / risk if risk >= 1e-9 else np.nan))
+        if (labelled := market.target_ret_1d.notna()).sum() >= 10:
+            returns.append(ridge(exposures[labelled], market.target_ret_1d[labelled], 0.001))
+            residuals.append(dict(zip(market.symbol, market.target_ret_1d - exposures @ returns[-1], strict=True)))
+    result, expected = aligned(result, pd.concat(expected))
+    for name in ("factor_risk", "specific_risk", "weight", "portfolio_risk", "marginal_risk"):
+        np.testing.assert_allclose(result[name], expected[name], atol=1e-9, err_msg=name)
+
+
 def check_components(result, standardized):
     values = standardized[sorted(Z_COLUMNS)].to_numpy()
     _, strengths, directions = np.linalg.svd(values - values.mean(axis=0), full_matrices=False)

@@ -11,7 +11,7 @@ from factorloom.operators.columns import union_labelled
 from factorloom.operators.groups import Groups
 from factorloom.operators.indicators import market_breadth, technical_indicators
 from factorloom.plans.portfolio import sweep_settings
-from factorloom.research import performance
+from factorloom.research import backtest, performance
 from factorloom.schema import BAR_NUMBERS
 from factorloom.settings import Factor, ScoreRecipe, SelectionSettings
 from tests.tables import day, from_pandas, table, to_pandas
@@ -224,7 +224,7 @@ def test_net_returns_pay_for_undoing_the_drift(spark):
     closes = [("A", day(0), 10), ("A", day(1), 30), ("A", day(2), 0), ("B", day(2), 7)]
     held = [(day(when), symbol, 0.5) for when in (0, 2) for symbol in "AB"] + [(day(2), "C", None)]
     check(
-        lambda rows: performance.net_returns(
+        lambda rows: backtest.net_returns(
             rows, table(spark, "symbol string, date date, close double", *closes), 0.1
         ),
         table(spark, "date date, symbol string, weight double", *held),
@@ -266,3 +266,13 @@ def test_indicators_follow_their_recursions_over_a_long_history(spark):
     }
     for name, values in expected.items():
         np.testing.assert_allclose(found[name], values, atol=1e-8, err_msg=name)
+
+
+def test_relative_strength_holds_through_five_thousand_flat_bars(spark):
+    moves = np.random.default_rng(2).normal(0, 0.02, 6600) * np.repeat([1, 0, 1], [1500, 5000, 100])
+    close = pd.Series(100 * np.exp(moves.cumsum()))
+    bars = pd.DataFrame({"symbol": "A", "date": map(day, close.index), "high": close, "low": close, "close": close})
+    found = to_pandas(technical_indicators(from_pandas(spark, bars)), "date")
+    rise, fall = ((sign * close.diff()).clip(lower=0).ewm(alpha=1 / 14, adjust=False).mean() for sign in (1, -1))
+    np.testing.assert_allclose(found.rsi_14, 100 * rise / (rise + fall), atol=1e-8)
+    np.testing.assert_allclose(found.atr_14[1000:], (rise + fall)[1000:], rtol=1e-8)
