@@ -7,6 +7,7 @@ counts only if both also have the same *marks*: licence names, qualifiers, versi
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,11 @@ STATED = "struct<names: array<string>, cosine: double>"
 _NEGATIONS = frozenset({"not", "no", "never", "isn", "aren", "formerly", "previously"})
 _LICENSING = frozenset({"license", "licensed", "licenses", "under"})
 _BEFORE_VERSIONS = FAMILY_WORDS | QUALIFIERS | {"license", "version", "v", "by", "attribution"}
-# "Licensed under" always introduces terms. These verbs do if a licensing word or a licence's name follows soon.
-_GRANTING = ("released", "distributed", "available", "provided", "published")
+# The first of these always introduces terms. The others do if "license" or a licence's name follows soon.
+_GRANTS = (
+    *(f"{verb} under" for verb in "licensed released distributed redistributed available provided published".split()),
+    *("governed by", "covered by", "subject to"),
+)
 _CLAIM_WORDS = 12
 # A negation this many words before a notice, in its sentence, still applies to it.
 _NEGATION_REACH = 3
@@ -38,6 +42,15 @@ _LINE_BREAK, _FULL_STOP, _BLANK_LINE, _TEXT_START = 1, 2, 3, 4
 Marks = frozenset[str]
 
 
+class _Notice(NamedTuple):
+    file: int
+    start: int
+    end: int
+    name: str
+    cosine: float
+    marks: Marks
+
+
 def license_words(column: pa.Array) -> Words:
     """Lower-case words, among which ``2.1`` is one, ``2.0`` reads as ``2``, and ``GPLv2`` as ``gpl 2``."""
     texts = Texts.of(pc.replace_substring(pc.ascii_lower(column), "licenc", "licens"))
@@ -109,7 +122,8 @@ class LicenseReader:
         self._min_cosine, self._min_text_cosine = min_cosine, min_text_cosine
         self._notice_names = [name for name in sorted(notices) for _ in notices[name]]
         self._text_names, self._wording = sorted(texts), defaultdict(list)
-        self._notices, worded = self._indexed(self._notice_names, [t for name in sorted(notices) for t in notices[name]])
+        every_notice = [notice for name in sorted(notices) for notice in notices[name]]
+        self._notices, worded = self._indexed(self._notice_names, every_notice)
         self._marks = [frozenset(_marks(words)) for words in worded]
         self._licensing = [not _LICENSING.isdisjoint(words) for words in worded]
         self._texts, worded = self._indexed(self._text_names, [texts[name] for name in self._text_names])
@@ -125,8 +139,9 @@ class LicenseReader:
     def read(self, rows: pa.StructArray) -> pa.Array:
         """From ``(text, license_file)``, the sorted ``names`` of each file's licences and their least ``cosine``."""
         files, license_files = _Files(rows.field("text")), rows.field("license_file").to_numpy(zero_copy_only=False)
-        stated = self._by_notices(files, license_files) | self._by_full_text(files)
-        for file in np.flatnonzero(license_files):
+        whole = self._by_full_text(files)
+        stated = self._by_notices(files, license_files) | whole
+        for file in set(np.flatnonzero(license_files)) - whole.keys():
             if file not in stated or self._has_other_terms(files, file, stated[file]):
                 stated[file] = {UNRECOGNIZED: None}
         found = [stated.get(file, {}) for file in range(len(rows))]
@@ -135,15 +150,16 @@ class LicenseReader:
         return pa.StructArray.from_arrays([names, cosines], ["names", "cosine"])
 
     def _by_full_text(self, files: _Files) -> dict[int, dict[str, float | None]]:
-        """A file that is worded like a licence, but titled as another version or variant, is unrecognized."""
+        """The files that are one licence and nothing more. Under the title of another version, that is unrecognized."""
         starts, ends = files.passages([_TEXT_START])
         matches = self._texts.matches(files.terms, starts, ends, self._min_text_cosine)
         closest, stated = matches.sort_values(["cosine", "template"]).drop_duplicates("passage", keep="last"), {}
         for passage, template, cosine in closest.itertuples(index=False):
-            name, expected = self._text_names[template], self._titles[template]
+            file, name, expected = files.text_at(starts[passage]), self._text_names[template], self._titles[template]
             if expected and (title := _title(files.spelled(starts[passage], ends[passage]))) and title != expected:
-                name, cosine = UNRECOGNIZED, None
-            stated[files.text_at(starts[passage])] = {name: cosine}
+                stated[file] = {UNRECOGNIZED: None}
+            elif not self._has_other_terms(files, file, [name]):
+                stated[file] = {name: cosine}
         return stated
 
     def _by_notices(self, files: _Files, license_files: np.ndarray) -> dict[int, dict[str, float | None]]:
@@ -161,15 +177,16 @@ class LicenseReader:
 
         # A header goes on to mention its licence loosely, which raises no doubt as long as it names nothing new.
         for file, passages in doubts.items():
-            if any(marks - {"not"} - explained[file] and not covered[start:end].any() for start, end, marks in passages):
+            apart = (marks for start, end, marks in passages if not covered[start:end].any())
+            if any(marks - {"not"} - explained[file] for marks in apart):
                 accepted[file][UNRECOGNIZED] = None
         for names in accepted.values():
             for implied in [name for name in EXTENDED if name in names][:-1] + [RESERVED] * (len(names) > 1):
                 names.pop(implied, None)
         return dict(accepted)
 
-    def _notices_in(self, files: _Files, license_files: np.ndarray) -> Iterator[tuple[int, int, int, str, float, Marks]]:
-        """The file, start, end, licence, cosine and marks of each notice. Equal passages are judged only once."""
+    def _notices_in(self, files: _Files, license_files: np.ndarray) -> Iterator[_Notice]:
+        """The passages that resemble a template. Equal passages are judged only once."""
         starts, ends = files.passages([_LINE_BREAK, _FULL_STOP, _BLANK_LINE, _TEXT_START])
         sums = np.append(np.uint64(0), np.cumsum(mix(files.terms)))
         wordings = pd.factorize(sums[2 * ends - 1] - sums[2 * starts])[0]
@@ -188,7 +205,7 @@ class LicenseReader:
                 words = ["not"] * int(denied) + files.spelled(starts[passage], ends[passage])
                 judged[case] = self._judge(words, close[wordings[passage]], license_files[file])
             if judged[case]:
-                yield file, starts[passage], ends[passage], *judged[case]
+                yield _Notice(file, starts[passage], ends[passage], *judged[case])
 
     def _judge(
         self, words: list[str], matches: list[tuple[float, int]], in_license_file: bool
@@ -216,8 +233,8 @@ class LicenseReader:
 
 def _claims(files: _Files) -> Iterator[tuple[int, int, Marks]]:
     """The stretches that put a file under some terms, whether or not they resemble any template."""
-    unders = np.flatnonzero(files.uses(["under"]) & (files.gaps[:-1] < _FULL_STOP))
-    for start in unders[files.uses(["licensed", *_GRANTING], unders - 1)] - 1:
+    granting = np.isin(files.terms[1::2], term_hashes(license_words(pa.array(_GRANTS)))[1::4])
+    for start in np.flatnonzero(granting & (files.gaps[1:] < _FULL_STOP)):
         ahead = np.append(files.gaps[start + 2 : start + _CLAIM_WORDS] >= _FULL_STOP, True)
         words = files.spelled(start, end := start + 2 + ahead.argmax())
         named = words[0] == "licensed" or not (FAMILY_WORDS | {"license"}).isdisjoint(words)

@@ -55,8 +55,8 @@ _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONT
 
 def _named(*names: str) -> tuple[str, ...]:
     """The usual ways of stating a licence in one line."""
-    phrases = ("{}", "License: {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
-    return tuple(phrase.format(name) for name in names for phrase in phrases)
+    openings = ("", "License: ", "Licensed under the ", "Released under the ", "This work is licensed under the ")
+    return tuple(opening + name for name in names for opening in openings)
 
 
 def _gnu(name: str, acronym: str, version: str) -> tuple[str, ...]:

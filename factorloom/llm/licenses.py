@@ -15,6 +15,8 @@ from factorloom.scratch import scratch_scope
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 _TAG = "SPDX-License-Identifier:"
+# What follows a tag. A list that goes on after a comma or slash is taken far enough to show that it is malformed.
+_TAG_VALUE = r"[\w.+:() \t-]*+(?:[,/]\s*\w)?"
 _OPERAND = r"\(*+[A-Za-z0-9][\w.+:-]*+\)*+"
 
 
@@ -30,7 +32,8 @@ def scan_licenses(
     A file's own licence is given by the first of these that it has, and several are joined by ``AND``:
 
     1. SPDX tags, whose expressions are taken as written, without a cosine.
-    2. A ``min_text_cosine`` of its whole text with one of the full ``texts``, by default those that are shipped.
+    2. A ``min_text_cosine`` of its whole text with one of the full ``texts``, by default those that are shipped,
+       if it says nothing else.
     3. Lines, sentences or paragraphs, anywhere in it, that have ``min_cosine`` with one of the ``templates`` and
        agree with it in names, versions and negations. Merely reserving all rights counts only on its own.
 
@@ -50,9 +53,9 @@ def scan_licenses(
     reader = LicenseReader(templates, full_texts() if texts is None else texts, min_cosine, min_text_cosine)
     license_file = F.expr(f"coalesce(path RLIKE r'{_LICENSE_FILE}', false) AS license_file")
     rows = files.select("doc_id", "path", readable_text(), license_file)
-    steps = "filter(split(substring(path, 1, length(path) - length(substring_index(path, '/', -1))), '/'), step ->"
+    folders = "filter(slice(split(path, '/'), 1, regexp_count(path, '/')), step -> step NOT IN ('', '.'))"
     read = with_computed(rows, "stated", STATED, reader.read, F.struct("text", "license_file")).selectExpr(
-        "* EXCEPT (text)", f"array_join({steps} step NOT IN ('', '.')), '/') AS directory", f"{_tags()} AS tags"
+        "* EXCEPT (text)", f"array_join({folders}, '/') AS directory", f"{_tags()} AS tags"
     )
     with scratch_scope() as keep:
         own = save(
@@ -75,7 +78,7 @@ def scan_licenses(
 
 def _tags() -> str:
     """SQL for the distinct SPDX expressions in ``text``, with single spaces and operators in capitals."""
-    written = rf"if(contains(text, '{_TAG}'), regexp_extract_all(text, r'{_TAG}([\w.+:() \t-]*+(?:[,/]\s*\w)?)'), array())"
+    written = f"if(contains(text, '{_TAG}'), regexp_extract_all(text, r'{_TAG}({_TAG_VALUE})'), array())"
     tidy = r"regexp_replace(regexp_replace(btrim(tag, ' \t-.'), r'\s+', ' '), r'(?<=\() | (?=\))', '')"
     for operator in ("AND", "OR", "WITH"):
         tidy = f"replace({tidy}, ' {operator.lower()} ', ' {operator} ')"

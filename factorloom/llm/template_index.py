@@ -41,7 +41,7 @@ class TemplateIndex:
         np.maximum.at(self._greatest, codes, units**2)
 
     def matches(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_cosine: float) -> pd.DataFrame:
-        """Each ``passage`` of words from ``starts`` to ``ends``, and each ``template`` with which it has that ``cosine``.
+        """Each ``passage`` of words from ``starts`` to ``ends``, with each ``template`` of sufficient ``cosine``.
 
         A squared cosine is at most the share of the template that the passage has, times the share of the passage that
         any template has. Those bounds, in turn, spare nearly all passages their norm and their products.

@@ -78,7 +78,8 @@ def test_results_are_those_of_plain_tf_idf(spark):
 
     vectors, expected = [(name, unit(notice)) for name, notices in templates.items() for notice in notices], []
     for own in map(unit, texts):
-        cosine, name = max((round(sum(own.get(t, 0) * w for t, w in other.items()), 9), name) for name, other in vectors)
+        cosines = ((sum(own.get(term, 0) * other[term] for term in other), name) for name, other in vectors)
+        cosine, name = max((round(cosine, 9), name) for cosine, name in cosines)
         expected.append((name, pytest.approx(cosine)) if cosine >= 0.5 else (None, None))
     assert sum(name is not None for name, _ in expected) > 50
     scanned = scan_licenses(files(spark, [(n, "x", text) for n, text in enumerate(texts)]), templates, {}, 0.5)
@@ -99,6 +100,7 @@ def test_full_texts_are_told_apart_and_doubt_never_yields_a_licence(spark):
         "Licensed under CC BY-NC 3.0.": UNRECOGNIZED,
         "Apache License, Version 1.1": UNRECOGNIZED,
         "Licensed under the Business Source License 1.1.": UNRECOGNIZED,
+        "All rights reserved.\nUse of this code is governed by a BSD-style license.": UNRECOGNIZED,
         "Dual licensed under the MIT or GPL Version 2 licenses.": UNRECOGNIZED,
         "not released under the MIT License": UNRECOGNIZED,
         "This file is not\nreleased under the MIT License.": UNRECOGNIZED,
