@@ -31,6 +31,12 @@ class Layout:
     tables: int
     seed: int
 
+    @property
+    def choices(self) -> list[int]:
+        """The bits that each of a table's independent choices gives."""
+        count = math.ceil(self.bits / _BITS_PER_CHOICE)
+        return [(self.bits + choice) // count for choice in range(count)]
+
     def cells(self, vectors: pa.Array) -> pa.Array:
         """Each vector's cell in every table."""
         cells = np.zeros((len(vectors), self.tables), np.int32)
@@ -42,8 +48,7 @@ class Layout:
     def cell(self, offsets: np.ndarray, table: int) -> np.ndarray:
         """The cells, in one table, of points that are given as their offsets from the centre."""
         rng, cells = np.random.default_rng([self.seed, 0, offsets.shape[1], table]), np.zeros(len(offsets), np.int64)
-        choices = math.ceil(self.bits / _BITS_PER_CHOICE)
-        for bits in ((self.bits + choice) // choices for choice in range(choices)):
+        for bits in self.choices:
             lines = rng.standard_normal((offsets.shape[1], 2 ** (bits - 1)), np.float32)
             projected = offsets.astype(np.float32) @ (lines / np.linalg.norm(lines, axis=0))
             farthest = np.abs(projected).argmax(axis=1)
@@ -80,8 +85,12 @@ def _chances_to_meet(layout: Layout, radii: np.ndarray, length: int, threshold:
     typical = np.quantile(radii, (np.arange(_RADII) + 0.5) / _RADII).clip(1e-9, 1)
     angles = 2 * np.arcsin(np.minimum(math.sqrt(2 - 2 * threshold) / (2 * typical), 1))
     planes, _ = np.linalg.qr(np.random.default_rng(layout.seed).standard_normal((_PAIRS_PER_RADIUS, max(length, 2), 2)))
-    sides = ((planes[:, :, 0], planes @ [math.cos(angle), math.sin(angle)]) for angle in angles)
-    return np.array([np.mean(layout.cell(one, n) == layout.cell(other, n)) for n, (one, other) in enumerate(sides)])
+    chances = np.ones(_RADII)
+    # Measured choice by choice, because among very many cells hardly any simulated pair would meet.
+    for table, ((radius, angle), bits) in enumerate(product(enumerate(angles), layout.choices)):
+        one, other = (replace(layout, bits=bits).cell(planes @ [math.cos(a), math.sin(a)], table) for a in (0, angle))
+        chances[radius] *= np.mean(one == other)
+    return chances
 
 
 def by_length(vectors: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
