@@ -138,7 +138,8 @@ class Decontamination:
         ).selectExpr("*", "part * length DIV parts AS skipped", "(part + 1) * length DIV parts - skipped AS size")
         fewest = f"ceil(try_divide({self._allowed('size')}, {self.edit_rate}D) - 1e-9)"
         parts = parts.selectExpr("*", f"int(greatest({fewest}, shiftleft(1, length(bin(size)) - 1))) AS width")
-        parts = save(parts.selectExpr("passage", "length", "skipped", "width", "slice(words, skipped + 1, width) words"))
+        window = "slice(words, skipped + 1, width) AS words"
+        parts = save(parts.selectExpr("passage", "length", "skipped", "width", window))
 
         reach = F.expr(f"max(length + 2 * {self._allowed('length')}) AS reach")
         kinds = parts.groupBy("width", F.expr(f"{self._allowed('width')} AS edits")).agg(reach, F.count("*")).collect()

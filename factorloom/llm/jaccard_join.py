@@ -61,7 +61,8 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than ``width`` is
     one shingle. A NULL or blank text has none and links with nothing. Rows count separately whatever
-    their ids, a missing id sorts last, and other columns are ignored.
+    their ids, a missing id sorts last, and other columns are ignored. An empty table gives no rows.
+    A worker needs some twenty times the longest text in memory.
 
     A tile holds about ``tile_sets`` sets or ``tile_shingles`` shingles; neither affects the result.
     """

@@ -69,6 +69,7 @@ class Mixture:
     Words lie between ASCII white space. A NULL or blank text has none and is never taken. A NULL source is a
     source like any other, and a NULL or negative weight is 0. Repeated rows each count and are treated
     alike, which can leave a target short by one word for each of them. Other columns are never touched.
+    An empty table gives no rows. Counting a text takes about ten times its size in memory.
     """
 
     weigher: Weigher

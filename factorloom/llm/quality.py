@@ -1,7 +1,8 @@
 """Judging the quality of documents with a sparse ensemble of rules over their text statistics.
 
 Only the text is an input. NULL counts as an empty text, which is scored like any other. Every row is judged
-on its own, whatever its id, and other columns are never touched.
+on its own, whatever its id, and other columns are never touched. An empty table gives no rows. A worker needs
+some twenty times the longest text in memory.
 """
 
 from pyspark.sql import DataFrame

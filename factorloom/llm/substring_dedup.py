@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 2*
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as
     half-open byte ranges, and the remaining UTF-8 bytes as ``kept``. A NULL text is empty. Rows count
-    separately whatever their ids, so a repeated row is a repeat. Other columns are ignored.
+    separately whatever their ids, so a repeated row is a repeat. Other columns are ignored, and an
+    empty table gives no rows. A worker needs some twenty times the longest text in memory.
     """
     rows = _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_bytes)
     return rows.selectExpr(

@@ -118,7 +118,7 @@ def _lower_case(host: Column) -> Column:
 
 
 def _with_lookups(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``lookups``: each ruled host that a host is or lies under, with each ``length`` that its rules' paths have."""
+    """Add ``lookups``: each ruled host that a host is or lies under, with each ``length`` of its rules' paths."""
     deepest = rules.selectExpr(r"max(size(split(rule_host, r'\.')))").first()[0] or 1
     labels = rf"sequence(1, least(size(split(host, r'\.')), {deepest}))"
     above = hosts.selectExpr("host", f"explode(transform({labels}, n -> substring_index(host, '.', -n))) AS rule_host")
@@ -128,7 +128,7 @@ def _with_lookups(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _with_longest_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the deciding ``rule`` and its ``ruling``. Only pages with ``lookups`` are shuffled, and only by equal keys."""
+    """Add the deciding ``rule`` and its ``ruling``. Only pages with ``lookups`` are shuffled."""
     tries = pages.select("*", F.inline("lookups")).drop("lookups").withColumn("rule_path", F.left("path", "length"))
     fits = salted_join(tries, rules, ["rule_host", "rule_path"], "left")
     fits = fits.withColumn("rule", F.expr("if(ruling IS NULL, NULL, concat(rule_host, rule_path))"))

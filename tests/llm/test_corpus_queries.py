@@ -1,17 +1,25 @@
 """The ready-made queries and the pipeline, on the sample tables."""
 
 import hashlib
+import math
+import random
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from factorloom.llm import queries
+from factorloom.llm.frames import salted_join
+from factorloom.llm.quality import fit_quality
+from factorloom.llm.text_statistics import with_statistics
 from factorloom.scratch import materialize
+from factorloom.session import configured
 from tests.llm.corpus import (
     bag,
     documents,
+    edit_distance,
     gaps,
     jaccard_links,
     least_ids,
@@ -20,7 +28,7 @@ from tests.llm.corpus import (
     shingle_set,
     words_of,
 )
-from tests.tables import table, to_pandas
+from tests.tables import column, table, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +60,70 @@ def test_benchmark_leaks(spark, data_root):
     assert actual == bag(expected)
 
 
+def test_benchmark_leaks_names_the_closest_item_of_an_edit_distance_scan(spark, tmp_path):
+    rng = random.Random(0)
+    items = [rng.choices("alpha beta gamma delta epsilon".split(), k=rng.randint(5, 12)) for _ in range(30)]
+    texts = [rng.choices("alpha beta gamma delta epsilon zeta".split(), k=rng.randint(0, 60)) for _ in range(150)]
+    documents(spark, enumerate(map(" ".join, texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    known = table(spark, "item_id long, text string", *enumerate(map(" ".join, items * 2)))
+    known.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    agreeing = []
+    for row in queries.benchmark_leaks(spark, str(tmp_path)).collect():
+        distances = [(edit_distance(item, texts[row.doc_id], anywhere=True), n) for n, item in enumerate(items)]
+        leaks = [(edits, n) for edits, n in distances if edits <= len(items[n]) // 5]
+        assert row.n_items <= 2 * len(leaks) and (not row.contaminated or (row.edits, row.item_id) in leaks)
+        agreeing += [(row.edits, row.item_id) == min(leaks)] if leaks else []
+    assert len(agreeing) > 30 and sum(agreeing) >= 0.9 * len(agreeing)
+
+
+def test_source_mix(spark, small):
+    docs = pd.read_parquet(small / "documents.parquet")
+    sizes = docs.text.map(words_of).map(len).groupby(docs.source).sum()
+    weights, low, high = np.resize([5, 2, 1], len(sizes)), 0, sizes.sum()
+    for _ in range(100):
+        targets = np.minimum(3 * sizes, weights * (level := (low + high) / 2))
+        low, high = (level, high) if targets.sum() < sizes.sum() else (low, level)
+    mix = to_pandas(queries.source_mix(spark, str(small)), "doc_id")
+    assert list(mix.target) == pytest.approx(list(targets[mix.source])) and (mix.taken <= 3 * mix["size"]).all()
+    assert list(mix.groupby("source").taken.sum()) == pytest.approx(list(targets), abs=1)
+
+
+def test_quality_scores_are_the_rules_evaluated_in_python(spark, small):
+    docs, labels = (queries.read_table(spark, str(small), name) for name in ("documents", "labels"))
+    model, expected = fit_quality(docs, labels.where("crc32(string(doc_id)) % 5 != 0")), {}
+    for doc_id, statistics in with_statistics(docs, "text").select("doc_id", "statistics").collect():
+        holding = (rule for rule in model.weights if all((statistics[c.feature] > c.cut) == c.above for c in rule))
+        expected[doc_id] = 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding))))
+    scores = queries.quality_scores(spark, str(small)).select("doc_id", "score")
+    assert model.weights and dict(scores.collect()) == pytest.approx(expected)
+
+
+def test_deduplication_when_copies_and_a_passage_each_hold_a_third_of_the_rows(spark, tmp_path):
+    texts = [[prose(0, 60), f"{prose(n, 8)} {prose(1, 150)}", prose(n, 30)][n % 3] for n in range(2, 602)]
+    documents(spark, enumerate(texts)).repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
+    eager_splitting = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with configured(spark, eager_splitting):
+        removed = column(queries.repeated_substrings(spark, str(tmp_path)), "n_removed", "doc_id")
+        components = column(queries.similar_documents(spark, str(tmp_path)), "component_id", "doc_id")
+    assert removed == [sum(end - start for start, end in spans) for spans in repeated_spans(texts, 200)]
+    assert components == least_ids(range(600), jaccard_links([shingle_set(text, 3) for text in texts], 90))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, large_groups):
+    rows = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    other = spark.range(200).selectExpr("id DIV 2 AS key", "id AS value")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(rows, other, ["key"], "left")
+        assert bag(joined) == bag(rows.join(other, "key", "left"))
+        assert len({task for key, task in joined.selectExpr("key", "spark_partition_id()").collect() if key == 0}) > 1
+
+
 @pytest.mark.parametrize(
     ("query", "label", "rare", "fold"),
     [(queries.toxicity_scores, "toxic", 1, (3, 1)), (queries.quality_scores, "quality", 0, (5, 0))],
@@ -87,7 +159,8 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
         assert bag(docs.select("doc_id", "text", "n_chars")) == bag(counted), name
 
     words = {"a": 0, "b": 0}
-    for row in corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect():
+    for row in corpus_pipeline.mix_sources(spark, docs.selectExpr("*", "'mine' AS epoch"), str(tmp_path)).collect():
+        assert row.epoch in (0, 1, 2) and row.n_chars == len(row.text)
         words[row.source] += len(words_of(row.text))
     total = sum(len(words_of(text)) for text in after[-1].values())
     assert words == {"a": round(total * 5 / 7), "b": round(total * 2 / 7)}

@@ -109,7 +109,7 @@ def test_all_kinds_of_vocabulary_files_count_exactly_however_long_a_run_is():
         for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model")
     )
     assert ranks("Hello world") == pieces("Hello world") == 2 and ranks("") == pieces("") == 0
-    minified = json.dumps([{"identifier": number, "description": "something"} for number in range(6000)], separators=",:")
+    minified = json.dumps([{"identifier": n, "description": "something"} for n in range(6000)], separators=",:")
     assert ranks(minified) == len(bare_tokenizer().encode_ordinary(minified))
     assert pieces(minified) == len(SentencePieceProcessor(str(vocabulary_file("piece_bpe_32k.model"))).encode(minified))
     for text in ("Grüße <|endoftext|>\n\n  42", minified, "abc" * 100_001, "\n" * 1_200_001 + "it's"):

@@ -121,9 +121,8 @@ def test_a_hundred_thousand_rules_are_joined_even_if_half_are_for_one_hot_host(s
         "if(id < 50000, NULL, concat('/watch/', id, '/')) AS path",
     )
     cases = {f"http://www.site{n}.com/a": f"site{n}.com" if n < 50_000 else None for n in range(0, 100_000, 7000)}
-    cases |= {
-        f"http://videos.org/watch/{n}/1": f"videos.org/watch/{n}/" if n >= 50_000 else None for n in range(0, 10**5, 999)
-    }
+    for n in range(0, 100_000, 999):
+        cases[f"http://videos.org/watch/{n}/1"] = f"videos.org/watch/{n}/" if n >= 50_000 else None
     judged = UrlFilter(rules).judge(pages(spark, [(n, url, None) for n, url in enumerate(cases)]), F.col("bad"))
     assert column(judged, "rule", "page_id") == list(cases.values())
 
@@ -161,9 +160,11 @@ def test_query_blocks_a_host_for_its_pages_and_never_for_its_name(spark, tmp_pat
         for host, junk in hosts.items()
         for number in range(20)
     ]
-    with_clashes(table(spark, "page_id long, url string, html string", *rows)).write.parquet(f"{tmp_path}/pages.parquet")
+    crawled = with_clashes(table(spark, "page_id long, url string, html string", *rows))
+    crawled.write.parquet(f"{tmp_path}/pages.parquet")
     judged = url_verdicts(spark, str(tmp_path))
-    assert bag(judged.select("host", "verdict")) == {(host, "block" if junk else "allow"): 20 for host, junk in hosts.items()}
+    expected = {(host, "block" if junk else "allow"): 20 for host, junk in hosts.items()}
+    assert bag(judged.select("host", "verdict")) == expected
     labelling = spark.read.parquet(f"{tmp_path}/pages.parquet").select(JunkTest().outcome())
     assert not any(kind in plan_of(df) for df in (judged, labelling) for kind in ("Python", "Arrow", "Pandas"))
 
