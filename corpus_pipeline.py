@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate twice, decontaminate and mix.
 
-Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and returns the columns it
-was given. NULLs, repeated rows, empty tables and further columns are handled as each operator describes.
+Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and returns the columns it was
+given, untouched unless it says otherwise. An empty table gives an empty one. Rows are told apart by id and text, so
+a NULL or repeated id is no error. Texts are read whole, for which a worker needs some twenty times the longest one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,43 @@ from factorloom.scratch import scratch_scope
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the labelled documents, and drop what they reject. Without labels, all stay."""
+    """Learn quality rules from the labelled documents, and drop what they reject. Without labels, all stay.
+
+    A NULL text is judged as an empty one, repeated rows alike, and a score right at the bar stays.
+    """
     return keep_good(docs, fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents linked by a five-word-shingle similarity of 0.8 or more."""
+    """Keep the least id of each group of documents linked by a five-word-shingle similarity of 0.8 or more.
+
+    Of a repeated row one stays, and a hash of the text decides between equal ids. NULL and blank texts never link.
+    """
     return JaccardJoin(width=5, threshold=0.8).deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 200 bytes that occur twice, and drop the documents of which that leaves nothing."""
+    """Cut out every 200 bytes that occur twice, and drop the documents of which that leaves nothing.
+
+    A repeated row repeats all its passages. ``n_chars`` is added or overwritten with what remains.
+    """
     return _recounted(without_repeats(docs, min_bytes=200))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, even with a fifth of its words edited."""
+    """Drop the documents that contain a benchmark item, even with a fifth of its words edited.
+
+    NULL and empty texts stay, repeated rows stay or go together, and an empty benchmark drops nothing.
+    """
     return Decontamination().clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until each source has its weight. The added ``epoch`` numbers the repeats."""
+    """Sample and repeat documents until each source has its weight.
+
+    ``epoch`` numbers the repeats and ``n_chars`` measures the text taken; both are added or overwritten. NULL and
+    blank texts are never taken, a NULL source is a source, and repeated rows each count.
+    """
     return _recounted(TRAINING_MIX.sample(docs))
 
 

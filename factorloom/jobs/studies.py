@@ -83,7 +83,8 @@ class _Past:
         self._selection = selection
         self.bars = materialize(clean_bars(landing.raw_bars()).select(*BAR_COLUMNS))
         masters = master_snapshots(landing.listings(), landing.index_lists())
-        self.panel, self.dates = point_in_time_panel(self.bars, masters, features, [*selection_inputs(selection), LABEL])
+        columns = [*selection_inputs(selection), LABEL]
+        self.panel, self.dates = point_in_time_panel(self.bars, masters, features, columns)
 
     @cached_property
     def universe(self) -> DataFrame:

@@ -43,7 +43,8 @@ def risk_forecasts(
     rows = rows.withColumn("intercept", F.lit(1.0))
 
     fits = calendar.select("date", "earlier_fits", *(f"return_{factor}" for factor in factors))
-    rows = with_sql(rows.join(broadcast_if_small(fits, days), "date"), {"error": f"{LABEL} - {_dot(factors, 'return')}"})
+    rows = rows.join(broadcast_if_small(fits, days), "date")
+    rows = with_sql(rows, {"error": f"{LABEL} - {_dot(factors, 'return')}"})
     recent = f"OVER (PARTITION BY symbol ORDER BY earlier_fits RANGE BETWEEN {window} PRECEDING AND 1 PRECEDING)"
     rows = with_sql(rows, {"own": f"if(count(error) {recent} >= {min_dates}, stddev_samp(error) {recent}, NULL)"})
     rows = materialize(rows.where(f"earlier_fits >= {min_dates}").select(*BAR_KEY, *factors, "own"))
@@ -55,9 +56,10 @@ def risk_forecasts(
 
     exposures = (F.expr(f"sum(weight * {factor}) AS {factor}") for factor in factors)
     totals = rows.groupBy("date").agg(*exposures, F.expr("sum(pow(weight * specific_risk, 2)) AS specific"))
-    # Each factor's covariance with the portfolio.
+    # A factor's pull is its covariance with a row's exposures, be they a symbol's or the portfolio's.
     pulls = {f"pull_{factor}": _dot(factors, f"covariance_{factor}") for factor in factors}
-    variance = f"greatest({' + '.join(f'{factor} * {pulls[f'pull_{factor}']}' for factor in factors)}, 0)"
+    terms = (f"{factor} * {pull}" for factor, pull in zip(factors, pulls.values(), strict=True))
+    variance = f"greatest({' + '.join(terms)}, 0)"
     portfolios = with_sql(totals.join(calendar, "date"), pulls | {"portfolio_risk": f"sqrt({variance} + specific)"})
     slope = f"({_dot(factors, 'pull')} + weight * pow(specific_risk, 2)) / portfolio_risk"
     return rows.join(broadcast_if_small(portfolios.drop(*factors), days), "date").selectExpr(

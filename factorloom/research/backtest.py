@@ -35,7 +35,8 @@ def position_journal(history: DataFrame, bars: DataFrame, cost_rate: float = COS
     so all profits add up to the backtest's.
     """
     rebalances = pin(_rebalances(history, bars))
-    capital = _by_date(rebalances, cost_rate).selectExpr("date", "lag(net_growth, 1, 1D) OVER (ORDER BY date) AS capital")
+    days = _by_date(rebalances, cost_rate)
+    capital = days.selectExpr("date", "lag(net_growth, 1, 1D) OVER (ORDER BY date) AS capital")
     entry = f"last(if(was_held, NULL, struct(date, price)), true) OVER ({_BY_DATE}) AS entry"
     steps = rebalances.join(capital, "date").selectExpr("*", entry)
     so_far = growth("price", "entry.price")
@@ -53,13 +54,16 @@ def position_journal(history: DataFrame, bars: DataFrame, cost_rate: float = COS
     return positions.agg(*(F.expr(f"{sql} AS {name}") for name, sql in summary.items()))
 
 
-def backtest_report(history: DataFrame, universe: DataFrame, bars: DataFrame, cost_rate: float = COST_RATE) -> DataFrame:
+def backtest_report(
+    history: DataFrame, universe: DataFrame, bars: DataFrame, cost_rate: float = COST_RATE
+) -> DataFrame:
     """Return, annualized risk and drawdown for each month, each year and ``all``, against a benchmark.
 
     The benchmark holds the previous date's whole ``universe`` in equal weights, at no cost.
     """
     earlier = _steps(universe.withColumn("weight", F.lit(0.0)), bars).where("was_held")
-    days = net_returns(history, bars, cost_rate).join(earlier.groupBy("date").agg(F.avg("gain").alias("market")), "date", "left")
+    market = earlier.groupBy("date").agg(F.avg("gain").alias("market"))
+    days = net_returns(history, bars, cost_rate).join(market, "date", "left")
     periods = "explode(array(left(string(date), 7), left(string(date), 4), 'all')) AS period"
     days = days.fillna(0.0, "market").selectExpr("*", periods).withColumn("value", compounded("net_return", "period"))
     days = with_sql(days, {"peak": "greatest(max(value) OVER (PARTITION BY period ORDER BY date), 1)"})

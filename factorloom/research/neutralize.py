@@ -35,7 +35,8 @@ def with_residual(panel: DataFrame, column: str, block_markets: int = 2000, max_
     cells = _in_blocks(cells, block_markets) if most_markets > block_markets else with_sql(cells, {"block": "0L"})
     cells = with_stats(cells, dates, {"scale": "max(abs(mean))"})
     cells = with_stats(cells, dates.within("industry"), {"size": "sum(n)", "total": "sum(n * mean)"})
-    cells, steps = pin(with_sql(cells, {"error": "nvl(try_divide(mean - total / size, scale), 0)", "direction": "0D"})), 0
+    start = {"error": "nvl(try_divide(mean - total / size, scale), 0)", "direction": "0D"}
+    cells, steps = pin(with_sql(cells, start)), 0
     while not _converged(cells):
         if (steps := steps + 1) > max_steps:
             raise ArithmeticError(f"Market effects didn't settle in {max_steps} steps; raise block_markets")
