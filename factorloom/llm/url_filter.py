@@ -74,7 +74,7 @@ class UrlFilter:
         parsed = save(pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad"), serial))
         rules = self._rule_table(pages.sparkSession)
         hosts = save(self.reputation(parsed).select("host", "bad_share", "bad_share_bound", _group_rows()))
-        ruled = _with_longest_rule(attach(parsed, _with_lookups(hosts, rules), ["host"]), rules)
+        ruled = _with_longest_rule(attach(parsed, _with_ruled_depths(hosts, rules), ["host"]), rules)
         verdict = f"coalesce(ruling, if(bad_share_bound > {self.max_bad_share}, 'block', 'allow')) AS verdict"
         return ruled.selectExpr("page_id", "host", "path", "rule", verdict, "bad_share", "bad_share_bound")
 
@@ -117,23 +117,30 @@ def _lower_case(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _with_lookups(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``lookups``: each ruled host that a host is or lies under, with each ``length`` of its rules' paths."""
+def _with_ruled_depths(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``depths``: for each host with rules that a host is or lies under, its number of labels."""
     deepest = rules.selectExpr(r"max(size(split(rule_host, r'\.')))").first()[0] or 1
-    labels = rf"sequence(1, least(size(split(host, r'\.')), {deepest}))"
-    above = hosts.selectExpr("host", f"explode(transform({labels}, n -> substring_index(host, '.', -n))) AS rule_host")
-    lengths = rules.selectExpr("rule_host", "length(rule_path) AS length").distinct()
-    lookups = F.expr("collect_list(struct(rule_host, length)) AS lookups")
-    return hosts.join(salted_join(above, lengths, ["rule_host"]).groupBy("host").agg(lookups), "host", "left")
+    depths = hosts.selectExpr("host", rf"explode(sequence(1, least(size(split(host, r'\.')), {deepest}))) AS depth")
+    ruled = salted_join(_with_rule_host(depths), rules.select("rule_host").distinct(), ["rule_host"])
+    return hosts.join(ruled.groupBy("host").agg(F.collect_list("depth").alias("depths")), "host", "left")
+
+
+def _with_rule_host(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rule_host", F.expr("substring_index(host, '.', -depth)"))
 
 
 def _with_longest_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the deciding ``rule`` and its ``ruling``. Only pages with ``lookups`` are shuffled."""
-    tries = pages.select("*", F.inline("lookups")).drop("lookups").withColumn("rule_path", F.left("path", "length"))
+    """Add the deciding ``rule`` and its ``ruling``. Only pages with ``depths`` are shuffled.
+
+    A page's path is cut to each length that a host's rules have, so it never meets that host's rules one by one.
+    """
+    lengths = rules.selectExpr("rule_host", "length(rule_path) AS length").distinct()
+    above = _with_rule_host(pages.withColumn("depth", F.explode("depths")).drop("depths"))
+    tries = salted_join(above, lengths, ["rule_host"]).withColumn("rule_path", F.left("path", "length"))
     fits = salted_join(tries, rules, ["rule_host", "rule_path"], "left")
     fits = fits.withColumn("rule", F.expr("if(ruling IS NULL, NULL, concat(rule_host, rule_path))"))
     ruled = first_per_key(fits, ["serial"], [F.length("rule").desc(), F.desc("ruling"), "rule"])
-    return ruled.unionByName(pages.where("lookups IS NULL"), allowMissingColumns=True)
+    return ruled.unionByName(pages.where("depths IS NULL"), allowMissingColumns=True)
 
 
 def _group_rows() -> Column:
