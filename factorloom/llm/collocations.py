@@ -8,17 +8,14 @@ clauses that have something new to count. The sample decides how much is counted
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import gathered, map_batches, map_partitions, readable_text, save, union
-from factorloom.llm.phrase_counts import Clauses, Proposal, newly_reached, tally, word_totals
+from factorloom.llm.bloom import BloomFilter
+from factorloom.llm.frames import map_partitions, readable_text, save, union
+from factorloom.llm.phrase_counts import FINDINGS, PARCELS, CountingPass
 from factorloom.operators.groups import GROUP_ROWS, Groups, attach
 from factorloom.operators.ranking import first_rows
 from factorloom.scratch import scratch_scope
@@ -27,11 +24,12 @@ from factorloom.scratch import scratch_scope
 UNDETERMINED = "und"
 
 _CLAUSE_END = r"[.,;:!?\x0A-\x0D]"
-_CLAUSES = "lang string, clause string"
-# A task counts this much text at once, before Spark adds up the rest.
-_BYTES_AT_ONCE = 8 * 2**20
-# The filter gets a slot for so many sampled bytes times the lowered threshold, which is ample for prose.
-_BYTES_PER_SLOT = 48
+# The counts of about this much text share a bucket, and each task gets several buckets, which evens out the tasks.
+_BYTES_PER_BUCKET, _BUCKETS_PER_TASK = 4 * 2**20, 8
+# The full pass is by far the largest shuffle. It runs in waves, each of which frees its disk before the next.
+_WAVES = 2
+# The filter gets a byte for so many sampled bytes times the lowered threshold, which is ample for prose.
+_BYTES_PER_FILTER_BYTE = 6
 
 
 @dataclass(frozen=True)
@@ -72,21 +70,21 @@ class PhraseMining:
         return max(count, 1)
 
     def frequent_phrases(self, docs: DataFrame) -> DataFrame:
-        """Each frequent ``lang`` and ``phrase``, its exact ``count``, and the ``pass`` from 1 that found it.
+        """Each frequent ``lang`` and ``phrase``, its exact ``count``, and the ``pass`` from 1 that spelled it.
 
         Single words are phrases too, and so is the empty phrase, whose count is the language's number of words.
         """
         clauses = _clauses(docs)
         with scratch_scope() as keep:
-            proposal = self._propose(clauses)
-            found = [_count(clauses, proposal, None, self.max_words, self.min_count)]
-            if wider := _widened(proposal, found[0], self.max_words):
-                touched = partial(_with_news, wider, proposal, self.max_words)
-                unsettled = save(map_partitions(clauses, touched, _CLAUSES))
-                while wider:
-                    found.append(_count(unsettled, wider, proposal, self.max_words, self.min_count))
-                    proposal, wider = wider, _widened(wider, found[-1], self.max_words)
-            return keep(union(phrases.withColumn("pass", F.lit(number)) for number, phrases in enumerate(found, 1)))
+            counting = self._first_pass(clauses)
+            found = [union(_run(replace(counting, wave=wave, waves=_WAVES), clauses) for wave in range(_WAVES))]
+            while counting := _after_failures(counting, found[-1]):
+                if len(found) == 1:
+                    clauses = save(map_partitions(clauses, counting.unsettled, "lang string, clause string"))
+                found.append(_run(counting, clauses))
+            counts = union(findings.withColumn("pass", F.lit(number)) for number, findings in enumerate(found, 1))
+            sums = counts.dropna(subset="phrase").groupBy("lang", "phrase", "pass").agg(F.sum("count").alias("count"))
+            return keep(sums.where(F.col("count") >= self.min_count))
 
     def collocations(self, docs: DataFrame, absorbed_percent: int = 100) -> DataFrame:
         """The frequent phrases of two words or more, as ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
@@ -119,19 +117,19 @@ class PhraseMining:
         scored = counted.groupBy("lang", "phrase", "a", "n").agg(weakest)
         return scored.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
-    def _propose(self, clauses: DataFrame) -> Proposal:
-        """Mine a sample length by length. The longest phrases extend to nothing, and so needn't be proposed."""
+    def _first_pass(self, clauses: DataFrame) -> CountingPass:
+        """Propose what is frequent in a sample. Starting from nothing, each pass over it adds longer phrases."""
         with scratch_scope():
             sample = save(clauses.sample(float(self.sample_share), self.seed))
-            size = (sample.selectExpr("sum(octet_length(clause))").first()[0] or 0) // self.sample_count
-            slots = min(size // _BYTES_PER_SLOT + 1, self.max_filter_bytes // 8)
-            before, proposal = None, Proposal(np.zeros(slots, np.uint64))
-            for _ in range(1, self.max_words):
-                frequent = _count(sample, proposal, before, self.max_words - 1, self.sample_count)
-                if not (wider := _widened(proposal, frequent, self.max_words)):
+            size = sample.selectExpr("sum(octet_length(clause))").first()[0] or 0
+            nothing = BloomFilter.empty(min(size // self.sample_count // _BYTES_PER_FILTER_BYTE, self.max_filter_bytes))
+            mining = CountingPass(nothing, None, self.max_words, self.sample_count, _buckets(sample, size), True)
+            for _ in range(self.max_words):
+                if not (following := _after_failures(mining, _run(mining, sample))):
                     break
-                before, proposal = proposal, wider
-        return proposal
+                mining = following
+        buckets = _buckets(clauses, size / self.sample_share)
+        return CountingPass(mining.now, None, self.max_words, self.min_count, buckets)
 
 
 def exact_score(a: str, n: str, left: str, right: str) -> str:
@@ -143,7 +141,7 @@ def strongest(collocations: DataFrame, per_lang: int) -> DataFrame:
     """Each language's first rows, with their ``rank`` from 1: by score, then by count, and then in byte order."""
     scored = save(collocations)
     order = [F.desc("score"), F.desc("a"), F.col("phrase")]
-    ranked = first_rows(scored, Groups.measure(scored, "lang"), order, per_lang, "rank")
+    ranked = first_rows(scored, Groups(("lang",)), order, per_lang, "rank")
     return ranked.select("lang", "rank", *scored.drop("lang").columns)
 
 
@@ -153,43 +151,17 @@ def _clauses(docs: DataFrame) -> DataFrame:
     return clauses.where(F.btrim("clause", F.lit(" \t")) != "")
 
 
-def _count(clauses: DataFrame, now: Proposal, before: Proposal | None, max_words: int, min_count: int) -> DataFrame:
-    """One pass: the frequent ones among the phrases that are reached ``now`` and weren't ``before``."""
+def _buckets(clauses: DataFrame, size: float) -> int:
+    tasks = int(clauses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(size / _BYTES_PER_BUCKET), tasks * _BUCKETS_PER_TASK)
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, _BYTES_AT_ONCE):
-            words = Clauses(*batch.columns)
-            if before is None:
-                yield word_totals(words)
-            for length, reached in enumerate(newly_reached(words, now, before, max_words), 1):
-                yield tally(words, np.flatnonzero(reached), length)
 
-    partial_counts = map_partitions(clauses, tallies, "lang string, phrase string, count long")
-    counts = partial_counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return save(counts.where(F.col("count") >= min_count))
+def _run(counting: CountingPass, clauses: DataFrame) -> DataFrame:
+    parcels = map_partitions(clauses, counting.parcels, PARCELS).repartition("bucket").sortWithinPartitions("bucket")
+    return save(map_partitions(parcels, counting.findings, FINDINGS))
 
 
-def _widened(proposal: Proposal, frequent: DataFrame, max_words: int) -> Proposal | None:
-    """The proposal with the frequent phrases that can still grow, or None if it has them all."""
-    size = len(proposal.slots)
-
-    def marks(batch: pa.RecordBatch) -> pa.RecordBatch:
-        slots, bits = Proposal.marks(Clauses(*batch.columns).whole_hashes(), size)
-        return pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
-
-    growing = frequent.where(f"phrase != '' AND size(split(phrase, ' ')) < {max_words}").select("lang", "phrase")
-    merged = map_batches(growing, marks, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits")).toArrow()
-    places, bits = (column.to_numpy() for column in merged.columns)
-    slots = proposal.slots.copy()
-    slots[places] |= bits.view(np.uint64)
-    return None if np.array_equal(slots, proposal.slots) else Proposal(slots)
-
-
-def _with_news(
-    now: Proposal, before: Proposal, max_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The clauses with a newly reached phrase. Every frequent phrase that is still uncounted contains one."""
-    for batch in gathered(batches, _BYTES_AT_ONCE):
-        words = Clauses(*batch.columns)
-        news = np.logical_or.reduce(newly_reached(words, now, before, max_words))
-        yield batch.filter(np.logical_or.reduceat(news, words.bounds[:-1]))
+def _after_failures(counting: CountingPass, findings: DataFrame) -> CountingPass | None:
+    """The next pass, with this one's failures proposed, or None if the border held."""
+    failures = findings.where("hash IS NOT NULL")
+    return None if failures.isEmpty() else replace(counting, now=counting.now.including(failures), before=counting.now)

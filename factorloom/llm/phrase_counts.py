@@ -1,6 +1,10 @@
-"""Counting, in a batch of clauses, the phrases that a proposal reaches."""
+"""Counting the proposed phrases and their negative border, in a batch of clauses and then across batches.
 
-from collections.abc import Iterator
+Proposed phrases are counted by their spelling. The border is far larger and nearly all rare, so it is counted by
+64-bit hashes. Two equal hashes could only feign a failure, which the next pass would count by its spelling.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +12,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.arrays import GOLDEN, bounds_of, mix
+from factorloom.llm.arrays import GOLDEN, bounds_of, changes, lists, mix
+from factorloom.llm.bloom import BloomFilter, slots_of
+from factorloom.llm.frames import gathered
 from factorloom.llm.texts import Texts
 
-_BITS_PER_PHRASE = 3
+# A parcel has the counts either of one language's proposed phrases, each on a line, or of the border's hashes.
+PARCELS = "bucket long, counts array<int>, lang string, phrases string, hashes array<long>"
+FINDINGS = "lang string, phrase string, count long, hash long"
+
+# A task counts or adds up this much at once.
+_BYTES_AT_ONCE = 8 * 2**20
 
 
 class Clauses:
@@ -26,76 +37,132 @@ class Clauses:
         self.lang_names, self.langs = langs.dictionary, np.repeat(langs.indices.to_numpy(), self.lengths)
         self.hashes = mix(_hashed(self.spellings)[self.words] * GOLDEN + _hashed(self.lang_names)[self.langs])
 
-    def extended(self, hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
-        """The hashes of phrases that go on by one word."""
-        return mix(hashes * GOLDEN + self.hashes[next_words])
+    def proposed(self, proposal: BloomFilter, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from one word on, the starts and hashes of the *reached* phrases, and which are proposed.
 
-    def whole_hashes(self) -> np.ndarray:
-        """The hash of each clause as one phrase."""
-        hashes = self.hashes[self.bounds[:-1]]
-        for place in range(1, self.lengths.max(initial=0)):
-            longer = np.flatnonzero(self.lengths > place)
-            hashes[longer] = self.extended(hashes[longer], self.bounds[longer] + place)
-        return hashes
+        A phrase is reached if it is one word, or is proposed both without its first and without its last word. It is
+        proposed if it also passes the filter, and otherwise on the border, which therefore never has to be listed.
+        """
+        starts, hashes = np.arange(len(self.words)), self.hashes
+        opens_clause = np.zeros(len(starts) + 1, bool)
+        opens_clause[self.bounds] = True
+        for length in range(1, max_words + 1):
+            held = proposal.holds(hashes)
+            yield starts, hashes, held
+            starts, hashes = starts[held], hashes[held]
+            grows = np.flatnonzero((np.diff(starts) == 1) & ~opens_clause[starts[1:]])
+            starts, hashes = starts[grows], mix(hashes[grows] * GOLDEN + self.hashes[starts[grows] + length])
 
 
 @dataclass(frozen=True)
-class Proposal:
-    """The phrases that are expected to be frequent, as a Bloom filter whose ``slots`` are 64-bit words.
+class CountingPass:
+    """Counts what is proposed, or on the border, ``now`` and wasn't ``before``.
 
-    A phrase is proposed if it and all its parts pass the filter. It is *reached* if it is one word, or is proposed
-    both without its first and without its last word. So the reached phrases are the proposed ones and their
-    negative border, and the border is never listed. A false positive only has a few more phrases counted.
+    Each batch sends parcels of counts to the ``buckets`` into which phrases are hashed, so a phrase that is everywhere
+    costs one entry per batch. Only the phrases that hash to this ``wave``, of so many ``waves``, are counted.
     """
 
-    slots: np.ndarray
-
-    @staticmethod
-    def marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each phrase in a filter of that size, and its bits there."""
-        bits = np.zeros_like(hashes)
-        for probe in range(_BITS_PER_PHRASE):
-            bits |= np.uint64(1) << (hashes >> 6 * probe & 63)
-        return ((hashes >> 32) * size >> 32).view(np.int64), bits
-
-    def reach(self, clauses: Clauses, max_words: int) -> Iterator[np.ndarray]:
-        """For each length from one word on, at which words a reached phrase starts."""
-        reached, starts, hashes = np.ones(len(clauses.words), bool), np.arange(len(clauses.words)), clauses.hashes
-        yield reached
-        for length in range(1, max_words):
-            slots, bits = self.marks(hashes, len(self.slots))
-            proposed = np.zeros(len(reached) + 1, bool)
-            proposed[starts] = self.slots[slots] & bits == bits
-            reached = proposed[:-1] & proposed[1:]
-            reached[clauses.bounds[1:] - 1] = False
-            yield reached
-            starts, hashes = starts[reached[starts]], hashes[reached[starts]]
-            hashes = clauses.extended(hashes, starts + length)
-
-
-def newly_reached(clauses: Clauses, now: Proposal, before: Proposal | None, max_words: int) -> list[np.ndarray]:
-    """Like ``Proposal.reach``, without the phrases that an earlier proposal reached."""
-    reached = list(now.reach(clauses, max_words))
-    if before is None:
-        return reached
-    return [new & ~old for new, old in zip(reached, before.reach(clauses, max_words), strict=True)]
-
-
-def tally(clauses: Clauses, starts: np.ndarray, length: int) -> pa.RecordBatch:
-    """Rows of ``(lang, phrase, count)`` for the phrases at ``starts``. They are told apart by spelling, not by hash."""
+    now: BloomFilter
+    before: BloomFilter | None
+    max_words: int
+    min_count: int
+    buckets: int
+    border_only: bool = False
+    wave: int = 0
+    waves: int = 1
+
+    def unsettled(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The clauses with a failure of the earlier border. Every frequent phrase that is still uncounted has one."""
+        for batch in batches:
+            clauses = Clauses(*batch.columns)
+            levels = clauses.proposed(self.before, self.max_words)
+            starts = np.concatenate([starts[~held][self.now.holds(hashes[~held])] for starts, hashes, held in levels])
+            yield batch.take(np.unique(np.searchsorted(clauses.bounds, starts, "right") - 1))
+
+    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, _BYTES_AT_ONCE):
+            clauses = Clauses(*batch.columns)
+            starts, hashes, border = zip(*self._news(clauses), strict=True)
+            yield self._border_parcels(np.concatenate(border))
+            if not self.border_only:
+                yield self._proposed_parcels(clauses, starts, hashes)
+
+    def findings(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From parcels in bucket order: partial sums for the proposed phrases, and the ``hash`` of each failure."""
+        hashes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for rows in gathered(parcels, _BYTES_AT_ONCE):
+            proposed, border = rows.filter(rows["hashes"].is_null()), rows.filter(rows["hashes"].is_valid())
+            phrases = pc.split_pattern(proposed["phrases"], "\n")
+            spelled = {"lang": proposed["lang"].take(phrases.value_parent_indices()), "phrase": phrases.flatten()}
+            entries = pa.table(spelled | {"count": proposed["counts"].flatten()})
+            sums = entries.group_by(list(spelled), use_threads=False).aggregate([("count", "sum")])
+            for batch in sums.rename_columns({"count_sum": "count"}).to_batches():
+                yield batch.append_column("hash", pa.nulls(len(batch), pa.int64()))
+
+            codes, hashes = pd.factorize(np.append(hashes, border["hashes"].flatten()))
+            counts = np.bincount(codes, np.append(counts, border["counts"].flatten())).astype(np.int64)
+            failed = counts >= self.min_count
+            unspelled = dict.fromkeys(spelled, pa.nulls(failed.sum(), sums["lang"].type))
+            yield pa.record_batch(unspelled | {"count": counts[failed], "hash": hashes[failed]})
+            unfinished = slots_of(hashes.view(np.uint64), self.buckets) == rows["bucket"][-1].as_py()
+            hashes, counts = hashes[unfinished], counts[unfinished]
+
+    def _news(self, clauses: Clauses) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the starts and hashes of the newly proposed phrases, and the hashes of the new border."""
+        earlier = self.before and clauses.proposed(self.before, self.max_words)
+        for starts, hashes, held in clauses.proposed(self.now, self.max_words):
+            new = hashes.astype(np.uint32) % self.waves == self.wave
+            if earlier:
+                old_starts, _, old_held = next(earlier)
+                old = np.searchsorted(starts, old_starts)
+                new[old] &= held[old] != old_held
+            yield starts[new & held], hashes[new & held], hashes[new & ~held]
+
+    def _border_parcels(self, hashes: np.ndarray) -> pa.RecordBatch:
+        hashes, counts = np.unique(hashes, return_counts=True)
+        buckets = slots_of(hashes, self.buckets)
+        bounds = np.flatnonzero(np.append(changes(buckets), True))
+        return _parcels(buckets, counts, bounds, hashes=lists(hashes.view(np.int64), bounds))
+
+    def _proposed_parcels(
+        self, clauses: Clauses, starts: Sequence[np.ndarray], hashes: Sequence[np.ndarray]
+    ) -> pa.RecordBatch:
+        tallies = [] if self.before or self.wave else [word_totals(clauses)]
+        tallies = [totals.append_column("bucket", pa.repeat(0, len(totals))) for totals in tallies]
+        for length in range(self.max_words):
+            counted, examples = tally(clauses, starts[length], length + 1)
+            tallies.append(counted.append_column("bucket", pa.array(slots_of(hashes[length][examples], self.buckets))))
+        rows = pa.concat_batches(tallies)
+        keys = rows["bucket"].to_numpy() << 32 | rows["lang"].dictionary_encode().indices.to_numpy()
+        order = np.argsort(keys)
+        rows, bounds = rows.take(order), np.flatnonzero(np.append(changes(keys[order]), True))
+        lang = rows["lang"].take(bounds[:-1]).cast(pa.string())
+        phrases = pc.binary_join(lists(rows["phrase"].cast(pa.string()), bounds), "\n")
+        return _parcels(rows["bucket"].to_numpy(), rows["count"].to_numpy(), bounds, lang=lang, phrases=phrases)
+
+
+def _parcels(buckets: np.ndarray, counts: np.ndarray, bounds: np.ndarray, **content: pa.Array) -> pa.RecordBatch:
+    """A parcel for the entries between each bound and the next."""
+    kinds = {"lang": pa.string(), "phrases": pa.string(), "hashes": pa.list_(pa.int64())}
+    absent = {name: pa.nulls(len(bounds) - 1, kind) for name, kind in kinds.items()}
+    counted = {"bucket": buckets[bounds[:-1]], "counts": lists(counts.astype(np.int32), bounds)}
+    return pa.record_batch(counted | absent | content)
+
+
+def tally(clauses: Clauses, starts: np.ndarray, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Rows of ``(lang, phrase, count)`` for the phrases at ``starts``, and one of those places for each row."""
     codes = clauses.langs[starts].astype(np.int64)
     for place in range(length):
         codes, distinct = pd.factorize(codes * len(clauses.spellings) + clauses.words[starts + place])
     examples = np.zeros(len(distinct), np.int64)
-    examples[codes] = starts
-    words = (clauses.spellings.take(clauses.words[examples + place]) for place in range(length))
-    return pa.record_batch(
-        {
-            "lang": clauses.lang_names.take(clauses.langs[examples]),
-            "phrase": pc.binary_join_element_wise(*words, pa.scalar(" ", clauses.spellings.type)),
-            "count": np.bincount(codes, minlength=len(distinct)),
-        }
-    )
+    examples[codes] = np.arange(len(starts))
+    words = (clauses.spellings.take(clauses.words[starts[examples] + place]) for place in range(length))
+    counted = {
+        "lang": clauses.lang_names.take(clauses.langs[starts[examples]]),
+        "phrase": pc.binary_join_element_wise(*words, pa.scalar(" ", clauses.spellings.type)),
+        "count": np.bincount(codes, minlength=len(distinct)),
+    }
+    return pa.record_batch(counted), examples
 
 
 def word_totals(clauses: Clauses) -> pa.RecordBatch:

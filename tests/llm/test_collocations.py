@@ -1,7 +1,9 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,9 +11,10 @@ import pytest
 
 from factorloom.llm import queries
 from factorloom.llm.collocations import PhraseMining, exact_score, strongest
-from factorloom.llm.phrase_counts import Clauses, Proposal, tally
+from factorloom.llm.phrase_counts import Clauses, tally
+from factorloom.llm.queries_sql import PHRASE_COLLOCATIONS_SQL
 from tests.llm.corpus import bag, prose, with_clashes
-from tests.tables import table
+from tests.tables import assert_same_rows, table
 
 
 def all_counts(rows: list[tuple], max_words: int) -> Counter:
@@ -55,20 +58,22 @@ def chatter() -> list[tuple]:
     rng = random.Random(0)
     parts = [*"a A b é É ～ 😀 x y \x1c . , \n \t \x0b".split(" "), "New York City", "one two three four five six"]
     rows = [(rng.choice(["en", "de", "", "und", None]), " ".join(rng.choices(parts, k=80))) for _ in range(150)]
-    return [*rows, *rows[:20], ("en", None), ("en", ""), ("fr", " \t. "), ("it", "la " * 20_000), ("de", prose(0, 5000))]
+    odd = [("en", None), ("en", ""), ("fr", " \t. "), ("it", "la " * 20_000), ("de", prose(0, 5000))]
+    return [*rows, *rows[:20], *odd]
 
 
 def corpus(spark, rows):
-    return with_clashes(table(spark, "lang string, text string", *rows)).selectExpr("*", "0 phrase", "0 clause", "0 count")
+    docs = with_clashes(table(spark, "lang string, text string", *rows))
+    return docs.selectExpr("*", "0 phrase", "0 clause", "0 count")
 
 
 @pytest.mark.parametrize(
     ("settings", "passes"),
     [
-        ({"sample_share": 0.5}, range(1, 6)),
+        ({"sample_share": 0.5}, range(1, 7)),
         ({"sample_share": 1.0}, [1]),
-        ({"sample_share": 0.9, "miss_rate": 1 - 1e-9}, range(2, 6)),
-        ({"sample_share": 1e-9}, range(2, 6)),
+        ({"sample_share": 0.9, "miss_rate": 1 - 1e-9}, range(2, 7)),
+        ({"sample_share": 1e-9}, range(2, 7)),
         ({"max_filter_bytes": 8}, [1]),
     ],
     ids=["half", "whole", "threshold too high", "empty sample", "overfull filter"],
@@ -85,21 +90,23 @@ def test_a_phrase_that_the_sample_misses_grows_by_one_word_in_each_pass(spark):
     rows = [("en", ".".join(f"rare{number}" for number in range(60_000))), ("en", "v w x y z." * 10)]
     found = PhraseMining(min_count=10, sample_share=1.0, miss_rate=0.999).frequent_phrases(corpus(spark, rows))
     assert bag(found.where("phrase LIKE 'v%'").select("phrase", "count", "pass")) == bag(
-        ("v w x y z"[: 2 * words - 1], 10, words) for words in range(1, 6)
+        ("v w x y z"[: 2 * words - 1], 10, words + 1) for words in range(1, 6)
     )
 
 
 def test_only_the_proposal_and_its_negative_border_are_counted():
-    def clauses(*texts: str) -> Clauses:
-        return Clauses(pa.array(["en"] * len(texts)), pa.array(texts))
-
-    proposal = Proposal(np.zeros(4096, np.uint64))
-    slots, bits = Proposal.marks(clauses("a", "b", "c", "a b", "b c").whole_hashes(), 4096)
-    proposal.slots[slots] |= bits
-    batch = clauses("a b c a z a", "b")
-    reached = enumerate(proposal.reach(batch, 4), 1)
-    counted = [tally(batch, starts.nonzero()[0], length)["phrase"].to_pylist() for length, starts in reached]
-    assert counted == [["a", "b", "c", "z"], ["a b", "b c", "c a"], ["a b c"], []]
+    def levels(proposal, *texts: str):
+        clauses = Clauses(pa.array(["en"] * len(texts)), pa.array(texts))
+        return clauses, list(clauses.proposed(proposal, 4))
+
+    _, parts = levels(SimpleNamespace(holds=lambda hashes: hashes >= 0), "a b", "b c")
+    known = np.concatenate([hashes for _, hashes, _ in parts])
+    batch, reached = levels(SimpleNamespace(holds=lambda hashes: np.isin(hashes, known)), "a b c a z a", "b")
+    counted = [
+        [tally(batch, starts[chosen], length)[0]["phrase"].to_pylist() for chosen in (held, ~held)]
+        for length, (starts, _, held) in enumerate(reached, 1)
+    ]
+    assert counted == [[["a", "b", "c"], ["z"]], [["a b", "b c"], ["c a"]], [[], ["a b c"]], [[], []]]
 
 
 @pytest.mark.parametrize("percent", [100, 40])
@@ -126,3 +133,10 @@ def test_query_agrees_with_counting_every_phrase(spark, data_root):
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert {kind for _, kind in found.drop("lang", "phrase").dtypes} == {"bigint"}
     assert expected and bag(found) == bag(expected)
+
+
+def test_query_agrees_with_its_sql(spark, data_root):
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(data_root / "sf0.1" / "documents.parquet")).create_view("documents")
+        expected = connection.sql(PHRASE_COLLOCATIONS_SQL).to_arrow_table()
+    assert_same_rows(queries.phrase_collocations(spark, str(data_root / "sf0.1")), expected)
