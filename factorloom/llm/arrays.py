@@ -66,7 +66,7 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
 
 
 def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply ``work`` to half a megabyte of whole texts at a time, so that its arrays stay small and in the cache."""
+    """Apply ``work`` to a quarter of a megabyte of whole texts at a time, so that its arrays stay small."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    slices = [texts.slice(first, size) for first, size in zip(*runs(changes(starts >> 19)), strict=True)]
+    slices = [texts.slice(first, size) for first, size in zip(*runs(changes(starts >> 18)), strict=True)]
     return pa.concat_arrays(list(map(work, slices or [texts])))

@@ -7,27 +7,29 @@ text, and the recorded alignment projects those back to the source.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from factorloom.llm.arrays import bounds_of, lists
+from factorloom.llm.arrays import bounds_of, in_slices, lists
 from factorloom.llm.frames import readable_text, with_computed
 from factorloom.llm.normalization import SPACE_SYMBOL, CharacterMap, Normalizer
 from factorloom.llm.texts import Texts
+from factorloom.llm.word_cache import WordCache
 
 _PIECES = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
 
 # Field numbers in a model file: of the model, a piece, the trainer's settings and the normalizer's.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _SPELLING, _KIND = 1, 3
-_SPACE_GOES_LAST = 24
+_MODEL_TYPE, _SPACE_GOES_LAST, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _ADD_SPACE, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-# Kinds of pieces.
-_USER_DEFINED, _BYTE = 4, 6
+# Two kinds of pieces, and one of models.
+_USER_DEFINED, _BYTE, _BPE = 4, 6, 2
 # Normalizer settings without a character map, and with all three rules for spaces off.
 _NO_NORMALIZATION = bytes(
     [_NORMALIZER << 3 | 2, 6, _ADD_SPACE << 3, 0, _COLLAPSE_SPACES << 3, 0, _ESCAPE_SPACES << 3, 0]
@@ -49,13 +51,24 @@ class PieceModel:
         return self._codec.token_bytes
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        return self.pieces(texts).field("ids")
+        return self._codec.ids(texts)
 
     def pieces(self, texts: pa.Array) -> pa.StructArray:
-        return self._codec.encode(texts)
+        return in_slices(self._codec.encode, texts)
 
     def texts(self, ids: pa.Array) -> pa.StringArray:
-        return self._codec.decode(ids)
+        return pa.array([self._text(row.values) for row in ids], pa.string())
+
+    def _text(self, ids: pa.Array | None) -> str | None:
+        if ids is None or ids.null_count:
+            return None
+        numbers = ids.to_numpy()
+        known = ((numbers >= 0) & (numbers < len(self._decoder))).all()
+        return self._decoder.decode(numbers.astype(np.int32)) if known else None
+
+    @cached_property
+    def _decoder(self) -> Any:
+        return _processor(self.content)
 
     @cached_property
     def _codec(self) -> "_Codec":
@@ -97,8 +110,6 @@ class _Codec:
     """A parsed model."""
 
     def __init__(self, content: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         pieces, settings, kept = [], {_TRAINER: {}, _NORMALIZER: {}}, []
         for number, value, raw in _fields(content):
             if number == _PIECE:
@@ -107,8 +118,8 @@ class _Codec:
                 settings[number] |= _message(value)
             if number in (_PIECE, _TRAINER):
                 kept.append(raw)
-        self._decoder = SentencePieceProcessor(model_proto=content)
-        self._segmenter = SentencePieceProcessor(model_proto=b"".join(kept) + _NO_NORMALIZATION)
+        self._segmenter = _processor(b"".join(kept) + _NO_NORMALIZATION)
+        self._ids = partial(self._segmenter.encode, out_type="numpy")
 
         protected = [piece[_SPELLING] for piece in pieces if piece.get(_KIND) == _USER_DEFINED]
         self._normalizer = Normalizer(
@@ -123,34 +134,53 @@ class _Codec:
         self._lengths = np.array(list(map(len, spelled)), np.int32)
         self.token_bytes = pa.array([piece.replace(SPACE_SYMBOL.encode(), b" ") for piece in spelled], pa.binary())
 
+        # Merges stay within words if no piece reaches from one into the space behind it.
+        merging = settings[_TRAINER].get(_MODEL_TYPE) == _BPE and settings[_TRAINER].get(_BYTE_FALLBACK)
+        spanning = any(SPACE_SYMBOL in piece[_SPELLING].decode().lstrip(SPACE_SYMBOL) for piece in pieces)
+        self._words = WordCache(self._ids, _word_ends, self._lengths) if merging and not spanning else None
+
+    def ids(self, column: pa.Array) -> pa.ListArray:
+        ids, _, bounds = self._segment(self._normalizer.normalize(Texts.of(column)).texts())
+        return lists(ids, bounds)
+
     def encode(self, column: pa.Array) -> pa.StructArray:
         texts = Texts.of(column)
         normalized = self._normalizer.normalize(texts)
-        segmented = [self._segment(text) for text in normalized.texts()]
-        counts = np.array([pieces.shape[1] for pieces in segmented], np.int64)
-        (ids, lengths), bounds = np.concatenate([np.zeros((2, 0), np.int32), *segmented], axis=1), bounds_of(counts)
+        ids, lengths, bounds = self._segment(normalized.texts())
+        counts = np.diff(bounds)
         offsets = bounds_of(lengths)
         ends = offsets[1:] + np.repeat(normalized.starts - offsets[bounds[:-1]], counts)
         text_starts = np.repeat(texts.bounds[:-1].astype(np.int32), counts)
         spans = (normalized.origins[edges] - text_starts for edges in (ends - lengths, ends))
         return pa.StructArray.from_arrays([lists(field, bounds) for field in (ids, *spans)], ["ids", "starts", "ends"])
 
-    def _segment(self, text: bytes) -> np.ndarray:
-        """The ids of a normalized text, above their lengths in bytes. Only unknown pieces have to be spelled out."""
-        ids = self._segmenter.encode(text, out_type="numpy")
-        if (ids == self._segmenter.unk_id()).any():
-            return np.array([ids, list(map(len, self._segmenter.encode(text, out_type=bytes)))], np.int32)
-        return np.stack((ids, self._lengths[ids]))
-
-    def decode(self, column: pa.Array) -> pa.StringArray:
-        def text(ids: pa.Array | None) -> str | None:
-            if ids is None or ids.null_count:
-                return None
-            numbers = ids.to_numpy()
-            known = ((numbers >= 0) & (numbers < len(self._lengths))).all()
-            return self._decoder.decode(numbers.astype(np.int32)) if known else None
-
-        return pa.array([text(row.values) for row in column], pa.string())
+    def _segment(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of normalized texts, their lengths in bytes, and the bounds between texts."""
+        if self._words:
+            encoded = self._words.ids(texts)
+            ids = encoded.values.to_numpy()
+            return ids, self._lengths[ids], encoded.offsets.to_numpy()
+        encoded = list(map(self._ids, texts))
+        ids, bounds = np.concatenate([np.zeros(0, np.int32), *encoded]), bounds_of(list(map(len, encoded)))
+        lengths = self._lengths[ids]
+        # An unknown piece can have any length, so texts with one are spelled out.
+        for text in np.unique(np.searchsorted(bounds, np.flatnonzero(ids == self._segmenter.unk_id()), "right") - 1):
+            spelled = self._segmenter.encode(texts[text], out_type=bytes)
+            lengths[bounds[text] : bounds[text + 1]] = list(map(len, spelled))
+        return ids, lengths, bounds
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The places where a run of space symbols starts."""
+    first, second, third = SPACE_SYMBOL.encode()
+    symbols = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    return symbols[np.diff(symbols, prepend=-4) != 3]
+
+
+def _processor(content: bytes) -> Any:
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=content)
 
 
 def _message(encoded: bytes) -> dict[int, int | bytes]:

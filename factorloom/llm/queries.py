@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.collocations import PhraseMining, strongest
 from factorloom.llm.decontamination import Decontamination
+from factorloom.llm.digests import with_round_trip
 from factorloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from factorloom.llm.jaccard_join import JaccardJoin
 from factorloom.llm.mixing import Mixture, repeating_weights
 from factorloom.llm.page_outcomes import JunkTest
-from factorloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from factorloom.llm.pieces import PieceModel, encode_pieces
 from factorloom.llm.quality import GOOD_SCORE, fit_quality, score_quality
 from factorloom.llm.substring_dedup import remove_repeats
 from factorloom.llm.token_alignment import TokenAlignment, with_pair_support
@@ -120,13 +121,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabularies: str |
 def piece_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, digests of those and of their decoding, and the bytes they span."""
     model = PieceModel.read(vocabulary_file(PIECE_VOCABULARY, vocabularies))
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).selectExpr(
-        "doc_id",
-        "bigint(size(pieces.ids)) AS n_tokens",
-        "sha2(array_join(cast(pieces.ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-        "bigint(coalesce(try_element_at(pieces.ends, -1) - try_element_at(pieces.starts, 1), 0)) AS n_source_bytes",
-    )
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return with_round_trip(encoded, model).select("doc_id", "round_trip.*")
 
 
 def _fold(folds: int) -> Column:

@@ -80,6 +80,7 @@ def test_odd_rows_make_the_round_trip(spark):
         assert row.pieces.ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "")
         assert [0, *row.pieces.ends] == [*row.pieces.starts, len(row.decoded.encode())]
+    assert "Exchange" not in plan_of(result)
     assert encode_pieces(documents(spark, []), model).collect() == []
 
 
@@ -100,7 +101,7 @@ def test_query_agrees_with_the_library_and_encodes_once(spark, data_root, folder
         digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
         expected.append((doc.doc_id, len(ids), *digests, len((doc.text or "").encode())))
     result = queries.piece_round_trip(spark, str(data_root / folder))
-    assert plan_of(result).count("ArrowEvalPython") == 2 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("ArrowEvalPython") == 1
     assert bag(result) == bag(expected)
 
 
