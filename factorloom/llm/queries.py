@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.collocations import PhraseMining, strongest
 from factorloom.llm.decontamination import Decontamination
-from factorloom.llm.digests import with_round_trip
+from factorloom.llm.digests import with_field_digested, with_round_trip
 from factorloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from factorloom.llm.jaccard_join import JaccardJoin
 from factorloom.llm.mixing import Mixture, repeating_weights
@@ -17,6 +17,7 @@ from factorloom.llm.token_alignment import TokenAlignment, with_pair_support
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity
 from factorloom.llm.url_filter import UrlFilter, UrlRule
 from factorloom.llm.vocabularies import ByteLevelBpe, vocabulary_file
+from factorloom.sources.files import Location
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_SCORE = 0.7
@@ -27,6 +28,8 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+# A Parquet file of up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,31 +103,36 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 most tightly bound phrases of two to five words, among those that occur 100 times."""
     mining = PhraseMining(min_count=100, max_words=5)
-    return strongest(mining.collocations(read_table(spark, data_dir, "documents")), per_lang=2000)
+    return strongest(mining.collocations(_spread_documents(spark, data_dir)), per_lang=2000)
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
     byte_level = ByteLevelBpe.read(vocabulary_file(BYTE_VOCABULARY, vocabularies), prefix=" ")
     alignment = TokenAlignment(byte_level, PieceModel.read(vocabulary_file(PIECE_VOCABULARY, vocabularies)), "end")
-    sizes = ["n_a", "n_b", "n_groups"]
-    aligned = alignment.align(read_table(spark, data_dir, "documents"), [*sizes, "links", "notation"])
-    digested = aligned.select("doc_id", "alignment.*").selectExpr(
-        "* EXCEPT (notation)",
-        "bigint(size(links)) AS n_links",
-        "if(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256",
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = alignment.align(_spread_documents(spark, data_dir), [*sizes, "pairs", "notation"])
+    digested = with_field_digested(aligned, "alignment", "notation").select("doc_id", "alignment.*")
+    return with_pair_support(digested, "pairs").selectExpr(
+        "doc_id", *sizes, "n_best", "count_sum", "if(n_groups = 0, '', notation) AS groups_sha256"
     )
-    supported = with_pair_support(digested, "links")
-    return supported.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, digests of those and of their decoding, and the bytes they span."""
     model = PieceModel.read(vocabulary_file(PIECE_VOCABULARY, vocabularies))
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    encoded = encode_pieces(_spread_documents(spark, data_dir), model)
     return with_round_trip(encoded, model).select("doc_id", "round_trip.*")
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than moving them. A few small files are dealt out to all cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    files = len(docs.inputFiles())
+    crowded = files < cores and Location(spark, f"{data_dir}/documents.parquet").size() <= files * _ROW_GROUP_BYTES
+    return docs.repartition(cores) if crowded else docs
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import bounds_of, lists, strings
+from factorloom.llm.arrays import bounds_of, in_slices, lists, record_lists, strings
 from factorloom.llm.frames import readable_text, save, with_computed
 from factorloom.llm.vocabularies import Vocabulary
 from factorloom.operators.groups import GROUP_ROWS, attach
@@ -25,9 +25,10 @@ FIELDS = {
     "n_a": "long",
     "n_b": "long",
     "n_groups": "long",
+    "n_links": "long",
     "groups": "array<struct<start: int, end: int, a_ids: array<int>, b_ids: array<int>>>",
-    "links": "array<struct<a_id: int, b_id: int>>",
-    "link_positions": "array<struct<a: int, b: int>>",
+    "links": "array<struct<a: int, b: int>>",
+    "pairs": "array<struct<a_id: int, b_id: int, uses: int>>",
     "notation": "string",
 }
 # The edges that two overlapping tokens must share to be linked.
@@ -56,9 +57,10 @@ class TokenAlignment:
     def align(self, docs: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """Add or replace the struct ``alignment``, with those of these ``fields`` that are asked for.
 
-        - ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups.
+        - ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links.
         - ``groups`` has each group's ids, and its byte range in the prefixed text.
-        - ``links`` has the ids of each link, and ``link_positions`` where those stand in their sequences, from 0.
+        - ``links`` says where the tokens of each link stand in their sequences, from 0.
+        - ``pairs`` has each distinct pair of linked ids, and its ``uses`` in the text.
         - ``notation`` writes the groups as ``a1,a2|b1;a3|b2,b3``.
 
         A text has no tokens if it is NULL or empty, or if either tokenizer doesn't give back its bytes. Malformed
@@ -66,7 +68,8 @@ class TokenAlignment:
         they are, and an empty table gives no rows. A worker needs some hundred times the longest text in memory.
         """
         kind = f"struct<{', '.join(f'{name}: {FIELDS[name]}' for name in fields)}>"
-        return with_computed(docs, "alignment", kind, partial(self._aligned, list(fields)), readable_text())
+        work = partial(in_slices, partial(self._aligned, list(fields)))
+        return with_computed(docs, "alignment", kind, work, readable_text())
 
     def _aligned(self, fields: list[str], texts: pa.Array) -> pa.StructArray:
         texts = texts.cast(pa.string()).fill_null("")
@@ -80,25 +83,27 @@ class TokenAlignment:
         return pa.StructArray.from_arrays([getattr(batch, name) for name in fields], fields)
 
 
-def pair_counts(aligned: DataFrame, links: str = "alignment.links") -> DataFrame:
+def pair_counts(aligned: DataFrame, pairs: str = "alignment.pairs") -> DataFrame:
     """Each linked ``a_id`` and ``b_id``, their ``n_links`` in all rows, and whether that is the B id's ``best``.
 
     Tied pairs are all best. A B id has at most as many pairs as A has ids, and tasks count before they shuffle.
     """
-    counts = aligned.select(F.inline(links)).groupBy("a_id", "b_id").agg(F.count("*").alias("n_links"))
+    counts = aligned.select(F.inline(pairs)).groupBy("a_id", "b_id").agg(F.sum("uses").alias("n_links"))
     return counts.selectExpr("*", "n_links = max(n_links) OVER (PARTITION BY b_id) AS best")
 
 
-def with_pair_support(aligned: DataFrame, links: str = "alignment.links") -> DataFrame:
+def with_pair_support(aligned: DataFrame, pairs: str = "alignment.pairs") -> DataFrame:
     """Add or replace ``n_best``, how many of a row's links are best pairs, and ``count_sum``, their pairs' counts.
 
     Rows that align as the corpus usually does have a high share of best links. Repeated rows each count, and
     one without links has zeros. ``aligned`` is computed once and stored.
     """
     rows = save(aligned.select(F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")))
-    counts = pair_counts(rows, f"row.{links}").withColumn(GROUP_ROWS, F.col("n_links"))
-    supported = attach(rows.select("serial", F.inline(f"row.{links}")), counts, ["a_id", "b_id"])
-    sums = supported.groupBy("serial").agg(F.count_if("best").alias("n_best"), F.sum("n_links").alias("count_sum"))
+    counts = pair_counts(rows, f"row.{pairs}").withColumn(GROUP_ROWS, F.col("n_links"))
+    supported = attach(rows.select("serial", F.inline(f"row.{pairs}")), counts, ["a_id", "b_id"])
+    sums = supported.groupBy("serial").agg(
+        F.expr("sum(if(best, uses, 0)) AS n_best"), F.expr("sum(uses * n_links) AS count_sum")
+    )
     added = ["n_best", "count_sum"]
     others = [F.col("row")[name].alias(name) for name in aligned.columns if name.lower() not in added]
     return rows.join(sums, "serial", "left").fillna(0, added).select(*others, *added)
@@ -158,12 +163,20 @@ class _Coalesced:
         return left, right, np.searchsorted(left, self._a.bounds)
 
     @property
-    def links(self) -> pa.ListArray:
-        left, right, bounds = self._linked
-        return lists(pa.StructArray.from_arrays([self._a.ids[left], self._b.ids[right]], ["a_id", "b_id"]), bounds)
+    def n_links(self) -> np.ndarray:
+        return np.diff(self._linked[2])
 
     @property
-    def link_positions(self) -> pa.ListArray:
+    def pairs(self) -> pa.ListArray:
+        left, right, _ = self._linked
+        links = np.repeat(np.arange(len(self.n_a)), self.n_links), self._a.ids[left], self._b.ids[right]
+        shape = [int(field.max(initial=0)) + 1 for field in links]
+        distinct, uses = np.unique(np.ravel_multi_index(links, shape), return_counts=True)
+        texts, a_ids, b_ids, uses = (field.astype(np.int32) for field in (*np.unravel_index(distinct, shape), uses))
+        return record_lists(texts, len(self.n_a), {"a_id": a_ids, "b_id": b_ids, "uses": uses})
+
+    @property
+    def links(self) -> pa.ListArray:
         left, right, bounds = self._linked
         firsts = (np.repeat(side.bounds[:-1].astype(np.int32), np.diff(bounds)) for side in (self._a, self._b))
         positions = [tokens - first for tokens, first in zip((left, right), firsts, strict=True)]

@@ -1,19 +1,11 @@
 """Counting tokens with a tokenizer's vocabulary file."""
 
 import base64
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 from pathlib import Path
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The pattern matcher of tiktoken overflows on endless words or blanks. A text with a run this long is split by the
-# same pattern beforehand, which gives the same tokens.
-_LONGEST_RUN = 25_000
-_ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
+from factorloom.llm.vocabularies import BYTE_BPE_PATTERN, RankEncoder
 
 
 @dataclass(frozen=True)
@@ -40,23 +32,9 @@ class TokenCounter:
         return lambda text: len(encode(text))
 
 
-def _rank_file(counter: TokenCounter) -> Callable[[str], list]:
-    import regex
-    import tiktoken
-
+def _rank_file(counter: TokenCounter) -> RankEncoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, counter.content.splitlines())}
-
-    @cache
-    def encoder(pattern: str) -> Callable[[str], list]:
-        return tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def encode(text: str) -> list:
-        if len(text) < _LONGEST_RUN or not _ENDLESS_RUN.search(text):
-            return encoder(counter.pattern)(text)
-        pieces = regex.finditer(counter.pattern, text)
-        return [token for piece in pieces for token in encoder("(?s).+")(piece[0])]
-
-    return encode
+    return RankEncoder(ranks, counter.pattern)
 
 
 def _tokenizer_json(counter: TokenCounter) -> Callable[[str], list]:

@@ -6,21 +6,25 @@ not the file. Each task parses it once.
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from factorloom.llm.arrays import bounds_of, changes, lists, strings
-from factorloom.llm.texts import between
+from factorloom.llm.arrays import bounds_of, lists
+
+# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
+BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _FOLDER_VARIABLE = "TOKENIZER_DIR"
-_BYTES_PER_CALL = 2**14
+# The pattern matcher of tiktoken overflows on endless words or blanks. A text with a run this long is split by the
+# same pattern beforehand, which gives the same tokens.
+_LONGEST_RUN = 25_000
+_ENDLESS_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
 
 def vocabulary_file(name: str, folder: str | Path | None = None) -> Path:
@@ -40,78 +44,62 @@ class Vocabulary(Protocol):
         """Each text's tokens. No special tokens are added, and their spellings are plain text."""
 
 
+class RankEncoder:
+    """Splits a text by ``pattern``, and within each piece keeps merging the neighbors whose bytes rank lowest."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = BYTE_BPE_PATTERN):
+        self._ranks, self._pattern, self._encodings = ranks, pattern, {}
+
+    def __call__(self, text: str) -> np.ndarray:
+        if len(text) < _LONGEST_RUN or not _ENDLESS_RUN.search(text):
+            return self._encoding(self._pattern).encode_to_numpy(text, disallowed_special=())
+        import regex
+
+        merge = self._encoding("(?s).+").encode_ordinary
+        return np.array([token for piece in regex.finditer(self._pattern, text) for token in merge(piece[0])])
+
+    def _encoding(self, pattern: str) -> Any:
+        from tiktoken import Encoding
+
+        if pattern not in self._encodings:
+            self._encodings[pattern] = Encoding("own", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return self._encodings[pattern]
+
+
 @dataclass(frozen=True)
 class ByteLevelBpe:
-    """A byte-level BPE tokenizer's ``.json`` file. ``prefix`` is put before every text, and NULL is empty."""
+    """A byte-level BPE vocabulary whose ids are its merge ranks. ``prefix`` is put before every text; NULL is empty."""
 
-    content: bytes
+    token_bytes: pa.BinaryArray
     prefix: str = ""
 
     @classmethod
     def read(cls, path: str | Path, prefix: str = "") -> "ByteLevelBpe":
-        content = Path(path).read_bytes()
-        settings = json.loads(content)
-        splitting = settings["pre_tokenizer"] or {}
+        """Load a tokenizer's ``.json`` file, unless it would encode in any other way than by its ranks."""
+        settings = json.loads(Path(path).read_bytes())
+        model, splitting = settings["model"], settings["pre_tokenizer"] or {}
         plain = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
         if not plain or splitting["add_prefix_space"] or settings["normalizer"]:
             raise ValueError(f"Expected a byte-level tokenizer that leaves texts as they are, but got {path}")
-        if any(" " in token["content"] and not token["special"] for token in settings["added_tokens"]):
-            raise ValueError(f"Expected no added tokens that span words, but got {path}")
-        return cls(content, prefix)
-
-    @property
-    def token_bytes(self) -> pa.BinaryArray:
-        return self._parsed[1]
+        merged = [model["vocab"]["".join(parts).replace(" ", "")] for parts in model["merges"]]
+        if merged != sorted(set(merged)) or not all(token["special"] for token in settings["added_tokens"]):
+            raise ValueError(f"Expected ids in the order of the merges and no added words, but got {path}")
+
+        # Entries write a visible Latin-1 byte as itself, and the other bytes, in order, as the characters from U+0100.
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        restored, special = dict(enumerate(hidden, 0x100)), {token["id"] for token in settings["added_tokens"]}
+        spelled = [b""] * (max(model["vocab"].values()) + 1)
+        for entry, number in model["vocab"].items():
+            spelled[number] = b"" if number in special else entry.translate(restored).encode("latin-1")
+        return cls(pa.array(spelled, pa.binary()), prefix)
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's tokens. None reaches from a word into the space behind it, so each word is encoded only once."""
-        texts = pc.binary_join_element_wise(self.prefix, texts.cast(pa.string()).fill_null(""), "")
-        bounds = bounds_of(pc.binary_length(texts).to_numpy())
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, bounds[-1])
-        cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        cuts[spaces[_ends_word(data, spaces)]] = cuts[bounds] = True
-        edges = np.flatnonzero(cuts)
-        words = strings(data, edges).dictionary_encode()
-        encoded = self._encoded(words.dictionary).take(words.indices)
-        return lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(edges, bounds)])
-
-    def _encoded(self, words: pa.Array) -> pa.ListArray:
-        """The tokens of each word. Neighbors that can't merge share one call to the library."""
-        tokenizer, token_bytes = self._parsed
-        bounds = bounds_of(pc.binary_length(words).to_numpy())
-        data, starts = np.frombuffer(words.buffers()[2] or b"", np.uint8, bounds[-1]), bounds[:-1]
-        apart = (data[starts] == ord(" ")) & _ends_word(data, starts)
-        calls = strings(data, np.append(starts[~apart | changes(starts // _BYTES_PER_CALL)], len(data)))
-        results = (tokenizer.encode(text, add_special_tokens=False).ids for text in calls.to_pylist())
-        ids = np.fromiter(chain.from_iterable(results), np.int32)
-        return lists(ids, np.searchsorted(bounds_of(pc.binary_length(token_bytes).to_numpy()[ids]), bounds))
+        encoded = [self._encode(self.prefix + (text or "")) for text in texts.to_pylist()]
+        return lists(np.concatenate([[], *encoded], dtype=np.int32, casting="unsafe"), bounds_of([*map(len, encoded)]))
 
     @cached_property
-    def _parsed(self) -> tuple[object, pa.BinaryArray]:
-        return _parse(self.content)
+    def _encode(self) -> RankEncoder:
+        return RankEncoder({token: rank for rank, token in enumerate(self.token_bytes.to_pylist()) if token})
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.content, self.prefix)
-
-
-def _ends_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the character before each place is surely no white space: visible ASCII, or from U+00C0 to U+07FF."""
-    last, last_but_one = (data.take(places - back, mode="clip") for back in (1, 2))
-    return between(last, "!", "~") | between(last_but_one, "\xc3", "\xdf")
-
-
-def _parse(content: bytes) -> tuple[object, pa.BinaryArray]:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # Entries write a visible Latin-1 byte as itself, and the other bytes, in order, as the characters from U+0100.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    restored, added = dict(enumerate(hidden, 0x100)), tokenizer.get_added_tokens_decoder()
-    spelled = [b""] * (max(tokenizer.get_vocab().values()) + 1)
-    for entry, number in tokenizer.get_vocab().items():
-        spelled[number] = entry.encode() if number in added else entry.translate(restored).encode("latin-1")
-    return tokenizer, pa.array(spelled, pa.binary())
+        return type(self), (self.token_bytes, self.prefix)

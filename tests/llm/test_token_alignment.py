@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from factorloom.llm import queries
 from factorloom.llm.pieces import PieceModel
-from factorloom.llm.token_alignment import TokenAlignment, pair_counts, with_pair_support
+from factorloom.llm.token_alignment import FIELDS, TokenAlignment, pair_counts, with_pair_support
 from factorloom.llm.vocabularies import ByteLevelBpe, vocabulary_file
 from tests.llm.corpus import bag, documents, prose
 from tests.tables import column, table
@@ -71,7 +71,7 @@ def notation(a: list[tuple], b: list[tuple]) -> str:
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join) | st.text(), max_size=6), st.booleans())
-def test_encoding_each_word_once_gives_the_ids_of_the_whole_text(texts, spaced):
+def test_merging_by_rank_gives_the_ids_of_the_tokenizers_library(texts, spaced):
     vocabulary, _ = vocabularies(" " * spaced)
     expected = [libraries()[0].encode(" " * spaced + text, add_special_tokens=False).ids for text in texts]
     assert vocabulary.ids(pa.array(texts, pa.string())).to_pylist() == expected
@@ -98,14 +98,16 @@ def test_groups_and_links_are_those_of_comparing_all_tokens(spark, link, shared)
         ]
         assert (found.n_a, found.n_b, found.n_groups) == (len(a), len(b), len(groups(a, b)))
         assert found.groups == groups(a, b) and found.notation == notation(a, b)
-        assert found.link_positions == linked and found.links == [(a[i][0], b[j][0]) for i, j in linked]
+        assert found.links == linked and found.n_links == len(linked)
+        assert {pair[:2]: pair.uses for pair in found.pairs} == Counter((a[i][0], b[j][0]) for i, j in linked)
 
 
 def test_tied_pairs_are_all_best_and_a_hot_pair_is_counted_whole(spark, any_group_size):
     links = [[(1, 7), (2, 7)], [(1, 7), (2, 7), (3, 7)], [], None, [(5, 8)] * 500, [(a, 8) for a in range(20)]]
-    aligned = table(spark, "serial int, links array<struct<a_id: int, b_id: int>>", *enumerate(links))
-    assert bag(pair_counts(aligned, "links").where("best").drop("best")) == bag([(1, 7, 2), (2, 7, 2), (5, 8, 501)])
-    supported = with_pair_support(aligned.withColumns({"n_best": F.lit(9), "row": F.lit(9)}), "links")
+    pairs = [row and [(*pair, uses) for pair, uses in Counter(row).items()] for row in links]
+    aligned = table(spark, f"serial int, pairs {FIELDS['pairs']}", *enumerate(pairs))
+    assert bag(pair_counts(aligned, "pairs").where("best").drop("best")) == bag([(1, 7, 2), (2, 7, 2), (5, 8, 501)])
+    supported = with_pair_support(aligned.withColumns({"n_best": F.lit(9), "row": F.lit(9)}), "pairs")
     expected = [(0, 2, 4), (1, 2, 5), (2, 0, 0), (3, 0, 0), (4, 500, 500 * 501), (5, 1, 501 + 19)]
     assert bag(supported.select("serial", "n_best", "count_sum")) == bag(expected)
 

@@ -8,9 +8,9 @@ import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from factorloom.llm.token_counters import BYTE_BPE_PATTERN, TokenCounter
+from factorloom.llm.token_counters import TokenCounter
 from factorloom.llm.token_ledger import TokenLedger
-from factorloom.llm.vocabularies import vocabulary_file
+from factorloom.llm.vocabularies import BYTE_BPE_PATTERN, vocabulary_file
 from factorloom.sources.files import Location
 from tests.llm.corpus import bag, documents
 
