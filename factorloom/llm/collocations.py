@@ -24,8 +24,8 @@ from factorloom.scratch import scratch_scope
 UNDETERMINED = "und"
 
 _CLAUSE_END = r"[.,;:!?\x0A-\x0D]"
-# The counts of about this much text share a bucket, and each task gets several buckets, which evens out the tasks.
-_BYTES_PER_BUCKET, _BUCKETS_PER_TASK = 4 * 2**20, 8
+# The counts of about this much text share a bucket.
+_BYTES_PER_BUCKET = 4 * 2**20
 # The full pass is by far the largest shuffle. It runs in waves, each of which frees its disk before the next.
 _WAVES = 2
 # The filter gets a byte for so many sampled bytes times the lowered threshold, which is ample for prose.
@@ -151,14 +151,19 @@ def _clauses(docs: DataFrame) -> DataFrame:
     return clauses.where(F.btrim("clause", F.lit(" \t")) != "")
 
 
+def _tasks(clauses: DataFrame) -> int:
+    return int(clauses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _buckets(clauses: DataFrame, size: float) -> int:
-    tasks = int(clauses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(int(size / _BYTES_PER_BUCKET), tasks * _BUCKETS_PER_TASK)
+    """Enough buckets for so much text, and equally many for each task."""
+    return _tasks(clauses) * (int(size / _BYTES_PER_BUCKET / _tasks(clauses)) + 1)
 
 
 def _run(counting: CountingPass, clauses: DataFrame) -> DataFrame:
-    parcels = map_partitions(clauses, counting.parcels, PARCELS).repartition("bucket").sortWithinPartitions("bucket")
-    return save(map_partitions(parcels, counting.findings, FINDINGS))
+    parcels = map_partitions(clauses, counting.parcels, PARCELS)
+    dealt = parcels.repartitionById(_tasks(clauses), F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+    return save(map_partitions(dealt, counting.findings, FINDINGS))
 
 
 def _after_failures(counting: CountingPass, findings: DataFrame) -> CountingPass | None:

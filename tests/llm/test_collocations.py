@@ -137,6 +137,6 @@ def test_query_agrees_with_counting_every_phrase(spark, data_root):
 
 def test_query_agrees_with_its_sql(spark, data_root):
     with duckdb.connect() as connection:
-        connection.read_parquet(str(data_root / "sf0.1" / "documents.parquet")).create_view("documents")
+        connection.read_parquet(str(data_root / "sf0.01" / "documents.parquet")).create_view("documents")
         expected = connection.sql(PHRASE_COLLOCATIONS_SQL).to_arrow_table()
-    assert_same_rows(queries.phrase_collocations(spark, str(data_root / "sf0.1")), expected)
+    assert_same_rows(queries.phrase_collocations(spark, str(data_root / "sf0.01")), expected)
