@@ -75,31 +75,38 @@ class _Trie:
         alphabet = sorted(set("".join(terms)))
         symbols = {letter: place for place, letter in enumerate(alphabet, 1)}
         # Symbol 0 stands for every letter that no term has. Node 0 is the root, and so also means "no child".
-        self.symbols, self.radix = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int64), len(alphabet) + 1
+        self.symbols = np.zeros(max(map(ord, alphabet), default=0) + 2, np.int64)
         self.symbols[list(map(ord, alphabet))] = list(symbols.values())
 
         edges, paths = {}, []
         for term in terms:
             paths.append(path := [0])
             for letter in term:
-                path.append(edges.setdefault(path[-1] * self.radix + symbols[letter], len(edges) + 1))
-        self.edges = pd.Index(sorted(edges), np.int64)
-        self.children = np.array([*map(edges.get, self.edges), 0])
-        self.fanout = np.bincount(self.edges // self.radix, minlength=len(self.children))
+                path.append(edges.setdefault((path[-1], symbols[letter]), len(edges) + 1))
+        listed = sorted((*edge, child) for edge, child in edges.items())
+        parents, letters, self.children = np.array(listed, np.int64).reshape(-1, 3).T
+        self.fanout = np.bincount(parents, minlength=len(edges) + 1)
         self.first_child = bounds_of(self.fanout)
 
+        # Alphabets can be large, so a node's row in the table of children spans only the letters that it has.
+        offsets = np.cumsum(np.where(changes(parents), 1, np.diff(letters, prepend=0)))
+        self.table, self.row = np.zeros(offsets.max(initial=0) + 2, np.int64), np.zeros_like(self.fanout)
+        self.parent = np.zeros_like(self.fanout)
+        self.table[offsets], self.row[parents], self.parent[self.children] = self.children, offsets - letters, parents
+
         lengths = np.array(list(map(len, terms)), np.int64)
         self.tolerance = np.searchsorted(_LENGTHS_FOR_EDITS, lengths, "right") * (lengths <= _LONGEST_WORD)
         self.longest = lengths.max(initial=0)
-        self.term = np.full(len(self.children), -1)
+        self.term = np.full(len(self.fanout), -1)
         self.term[[path[-1] for path in paths]] = np.arange(len(terms))
-        self.budget = np.zeros(len(self.children), np.int8)
+        self.budget = np.zeros(len(self.fanout), np.int8)
         for path, tolerance in zip(paths, self.tolerance, strict=True):
             allowed = np.minimum(tolerance, np.searchsorted(edit_depths, np.arange(len(path)), "right"))
             self.budget[path] = np.maximum(self.budget[path], allowed)
 
     def _child(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        return self.children[self.edges.get_indexer(node * self.radix + symbol)]
+        found = self.table.take(self.row[node] + symbol, mode="clip")
+        return found * (self.parent[found] == node)
 
     def search(self, letters: np.ndarray, words_at_once: int) -> np.ndarray:
         """Columns of ``(word, term, edits)`` for the words in ``letters``, code points with a line feed after each."""

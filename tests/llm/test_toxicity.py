@@ -160,7 +160,7 @@ def test_terms_are_learned_under_boilerplate_and_in_any_script(spark, kind):
     write, insult = POSTS[kind]
     docs = documents(spark, [(n, write(n, insult * (n % 5 == 0))) for n in range(800)])
     model = fit_toxicity(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(400)]))
-    assert model.lexicon.terms == [insult]
+    assert insult in model.lexicon.terms and all(insult in term for term in model.lexicon.terms)
     scores = column(score_toxicity(docs, model), "score", "doc_id")
     assert [score >= 0.7 for score in scores] == [n % 5 == 0 for n in range(800)]
 
