@@ -12,11 +12,8 @@ from functools import cached_property
 from pathlib import Path
 from typing import Any, Protocol
 
-import numpy as np
 import pyarrow as pa
 
-from factorloom.llm.arrays import bounds_of, lists
-
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,13 +47,13 @@ class RankEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = BYTE_BPE_PATTERN):
         self._ranks, self._pattern, self._encodings = ranks, pattern, {}
 
-    def __call__(self, text: str) -> np.ndarray:
+    def __call__(self, text: str) -> list[int]:
         if len(text) < _LONGEST_RUN or not _ENDLESS_RUN.search(text):
-            return self._encoding(self._pattern).encode_to_numpy(text, disallowed_special=())
+            return self._encoding(self._pattern).encode_ordinary(text)
         import regex
 
         merge = self._encoding("(?s).+").encode_ordinary
-        return np.array([token for piece in regex.finditer(self._pattern, text) for token in merge(piece[0])])
+        return [token for piece in regex.finditer(self._pattern, text) for token in merge(piece[0])]
 
     def _encoding(self, pattern: str) -> Any:
         from tiktoken import Encoding
@@ -95,7 +92,7 @@ class ByteLevelBpe:
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         encoded = [self._encode(self.prefix + (text or "")) for text in texts.to_pylist()]
-        return lists(np.concatenate([[], *encoded], dtype=np.int32, casting="unsafe"), bounds_of([*map(len, encoded)]))
+        return pa.array(encoded, pa.list_(pa.int32()))
 
     @cached_property
     def _encode(self) -> RankEncoder:
