@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.llm.arrays import bounds_of, in_slices, lists
 from factorloom.llm.frames import readable_text, with_computed
+from factorloom.llm.long_texts import PART_BYTES, in_parts, one_list, shifted
 from factorloom.llm.normalization import SPACE_SYMBOL, CharacterMap, Normalizer
 from factorloom.llm.texts import Texts
 from factorloom.llm.word_cache import WordCache
@@ -24,12 +25,12 @@ from factorloom.llm.word_cache import WordCache
 _PIECES = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
 
 # Field numbers in a model file: of the model, a piece, the trainer's settings and the normalizer's.
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _SPELLING, _KIND = 1, 3
 _MODEL_TYPE, _SPACE_GOES_LAST, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _ADD_SPACE, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-# Two kinds of pieces, and one of models.
-_USER_DEFINED, _BYTE, _BPE = 4, 6, 2
+# Three kinds of pieces, and one of models.
+_NORMAL, _USER_DEFINED, _BYTE, _BPE = 1, 4, 6, 2
 # Normalizer settings without a character map, and with all three rules for spaces off.
 _NO_NORMALIZATION = bytes(
     [_NORMALIZER << 3 | 2, 6, _ADD_SPACE << 3, 0, _COLLAPSE_SPACES << 3, 0, _ESCAPE_SPACES << 3, 0]
@@ -38,9 +39,14 @@ _NO_NORMALIZATION = bytes(
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The content of a ``.model`` file, which travels with the tasks. It is also a ``Vocabulary``."""
+    """The content of a ``.model`` file, which travels with the tasks. It is also a ``Vocabulary``.
+
+    A BPE model that adds a leading space and has no character map is ``divisible``: it encodes about ``part_size``
+    bytes of a text at a time, and decodes as many ids. That bounds its memory and changes no result.
+    """
 
     content: bytes
+    part_size: int = PART_BYTES
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":
@@ -50,10 +56,16 @@ class PieceModel:
     def token_bytes(self) -> pa.BinaryArray:
         return self._codec.token_bytes
 
+    @property
+    def divisible(self) -> bool:
+        return self._codec.divisible
+
     def ids(self, texts: pa.Array) -> pa.ListArray:
         return self._codec.ids(texts)
 
     def pieces(self, texts: pa.Array) -> pa.StructArray:
+        if self.divisible:
+            return in_parts(self._codec.encode, _joined_pieces, texts, self.part_size)
         return in_slices(self._codec.encode, texts)
 
     def texts(self, ids: pa.Array) -> pa.StringArray:
@@ -64,7 +76,18 @@ class PieceModel:
             return None
         numbers = ids.to_numpy()
         known = ((numbers >= 0) & (numbers < len(self._decoder))).all()
-        return self._decoder.decode(numbers.astype(np.int32)) if known else None
+        return "".join(self._decoded_parts(numbers.astype(np.int32))) if known else None
+
+    def _decoded_parts(self, ids: np.ndarray) -> Iterator[str]:
+        """Each part starts with the last piece of the one before, so that no leading space or run of bytes is cut."""
+        start = repeated = 0
+        while len(ids) > start + self.part_size and self.divisible:
+            later = range(start + self.part_size, len(ids))
+            if (last := next((place for place in later if self._codec.visible[ids[place]]), None)) is None:
+                break
+            yield self._decoder.decode(ids[start : last + 1])[repeated:]
+            start, repeated = last, len(self._decoder.decode(ids[last : last + 1]))
+        yield self._decoder.decode(ids[start:])[repeated:]
 
     @cached_property
     def _decoder(self) -> Any:
@@ -75,7 +98,7 @@ class PieceModel:
         return _Codec(self.content)
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.content,)
+        return type(self), (self.content, self.part_size)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -86,7 +109,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A NULL or empty text has no pieces, and an empty table gives no rows. Malformed UTF-8 is first replaced by
     U+FFFD, and spans refer to that repaired text. Every row is encoded on its own, whatever its id, and other
-    columns stay as they are. Nothing is shuffled. A worker needs some sixty times the longest text in memory.
+    columns stay as they are. Nothing is shuffled. Besides a text and its result, a worker needs some sixty times the
+    longest part in memory. That is the whole text if it has no spaces, or the model isn't ``divisible``.
     """
     return with_computed(docs, "pieces", _PIECES, model.pieces, readable_text())
 
@@ -106,11 +130,19 @@ def piece_rows(docs: DataFrame, model: PieceModel) -> DataFrame:
     return rows.selectExpr("doc_id", "position", "piece.ids AS id", "piece.starts AS start", "piece.ends AS end")
 
 
+def _joined_pieces(parts: pa.StructArray, offsets: np.ndarray) -> pa.StructArray:
+    """One text's pieces from those of its parts. The space that was dropped before a part goes to its first piece."""
+    ids, starts, ends = parts.flatten()
+    starts, ends = (shifted(edges.flatten(), ids, offsets) for edges in (starts, ends))
+    starts[ids.offsets.to_numpy()[1:-1]] -= 1
+    return pa.StructArray.from_arrays(list(map(one_list, (ids.flatten(), starts, ends))), parts.type.names)
+
+
 class _Codec:
     """A parsed model."""
 
     def __init__(self, content: bytes):
-        pieces, settings, kept = [], {_TRAINER: {}, _NORMALIZER: {}}, []
+        pieces, settings, kept = [], {_TRAINER: {}, _NORMALIZER: {}, _DENORMALIZER: {}}, []
         for number, value, raw in _fields(content):
             if number == _PIECE:
                 pieces.append(_message(value))
@@ -139,6 +171,15 @@ class _Codec:
         spanning = any(SPACE_SYMBOL in piece[_SPELLING].decode().lstrip(SPACE_SYMBOL) for piece in pieces)
         self._words = WordCache(self._ids, _word_ends, self._lengths) if merging and not spanning else None
 
+        rules = self._normalizer
+        restores_space = rules.add_space and rules.escape_spaces and not rules.space_goes_last
+        rewrites = protected or any(settings[step].get(_CHARACTER_MAP) for step in (_NORMALIZER, _DENORMALIZER))
+        self.divisible = bool(self._words and restores_space and not rewrites)
+        self.visible = [
+            piece.get(_KIND, _NORMAL) == _NORMAL and piece[_SPELLING].decode().strip(SPACE_SYMBOL) != ""
+            for piece in pieces
+        ]
+
     def ids(self, column: pa.Array) -> pa.ListArray:
         ids, _, bounds = self._segment(self._normalizer.normalize(Texts.of(column)).texts())
         return lists(ids, bounds)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.arrays import bounds_of, in_slices, lists, record_lists, strings
 from factorloom.llm.frames import readable_text, save, with_computed
+from factorloom.llm.long_texts import PART_BYTES, in_parts, one_list, shifted
 from factorloom.llm.vocabularies import Vocabulary
 from factorloom.operators.groups import GROUP_ROWS, attach
 
@@ -42,13 +43,15 @@ class TokenAlignment:
     """Aligns the tokens of ``a`` with those of ``b``. Each must spell ``prefix`` followed by the text.
 
     Two tokens are linked if their bytes ``overlap``, or, by a stricter ``link`` rule, if they also ``start``
-    together, ``end`` together, or are an ``exact`` pair.
+    together, ``end`` together, or are an ``exact`` pair. If both vocabularies are ``divisible``, a long text is
+    aligned in parts of about ``part_bytes``, which bounds the memory and changes no result.
     """
 
     a: Vocabulary
     b: Vocabulary
     link: Literal["overlap", "start", "end", "exact"] = "overlap"
     prefix: str = " "
+    part_bytes: int = PART_BYTES
 
     def __post_init__(self) -> None:
         if self.link not in _SHARED_EDGES:
@@ -65,11 +68,20 @@ class TokenAlignment:
 
         A text has no tokens if it is NULL or empty, or if either tokenizer doesn't give back its bytes. Malformed
         UTF-8 is first replaced by U+FFFD. Every row is aligned on its own, whatever its id, other columns stay as
-        they are, and an empty table gives no rows. A worker needs some hundred times the longest text in memory.
+        they are, and an empty table gives no rows. Besides a text and its result, a worker needs some hundred times
+        the longest part in memory. A text without spaces is one part.
         """
         kind = f"struct<{', '.join(f'{name}: {FIELDS[name]}' for name in fields)}>"
-        work = partial(in_slices, partial(self._aligned, list(fields)))
-        return with_computed(docs, "alignment", kind, work, readable_text())
+        return with_computed(docs, "alignment", kind, partial(self.of_texts, fields=list(fields)), readable_text())
+
+    def of_texts(self, texts: pa.Array, fields: Sequence[str] = tuple(FIELDS)) -> pa.StructArray:
+        """What ``align`` adds to one batch."""
+        work = partial(self._aligned, list(dict.fromkeys([*fields, "n_a", "n_b"])))
+        if self.prefix == " " and self.a.divisible and self.b.divisible:
+            aligned = in_parts(work, _joined_alignment, texts, self.part_bytes)
+        else:
+            aligned = in_slices(work, texts)
+        return pa.StructArray.from_arrays([aligned.field(name) for name in fields], fields)
 
     def _aligned(self, fields: list[str], texts: pa.Array) -> pa.StructArray:
         texts = texts.cast(pa.string()).fill_null("")
@@ -109,6 +121,30 @@ def with_pair_support(aligned: DataFrame, pairs: str = "alignment.pairs") -> Dat
     return rows.join(sums, "serial", "left").fillna(0, added).select(*others, *added)
 
 
+def _joined_alignment(parts: pa.StructArray, offsets: np.ndarray) -> pa.StructArray:
+    """One text's alignment from those of its parts. If any part has no tokens, neither has the text."""
+    if not parts.field("n_a").to_numpy().all():
+        parts, offsets = parts[:0], offsets[:0]
+    a_firsts, b_firsts = (bounds_of(parts.field(name).to_numpy())[:-1] for name in ("n_a", "n_b"))
+    shifts = {"start": offsets, "end": offsets, "a": a_firsts, "b": b_firsts}
+
+    def whole(name: str) -> pa.Array:
+        field = parts.field(name)
+        if FIELDS[name] == "long":
+            return pa.array([field.to_numpy().sum()])
+        if name == "notation":
+            return pc.binary_join(one_list(field), ";")
+        items = dict(zip(field.type.value_type.names, field.flatten().flatten(), strict=True))
+        if name == "pairs":
+            sums = pa.table(items).group_by(["a_id", "b_id"], use_threads=False).aggregate([("uses", "sum")])
+            sums = sums.rename_columns({"uses_sum": "uses"}).sort_by([("a_id", "ascending"), ("b_id", "ascending")])
+            items = {key: sums[key].to_numpy().astype(np.int32) for key in items}
+        items |= {key: shifted(items[key], field, shifts[key]) for key in items.keys() & shifts}
+        return one_list(pa.record_batch(items).to_struct_array())
+
+    return pa.StructArray.from_arrays(list(map(whole, parts.type.names)), parts.type.names)
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """One side of a batch. Text ``i`` has the tokens from ``bounds[i]`` on, and offsets run through all texts."""

@@ -37,6 +37,10 @@ class Vocabulary(Protocol):
     def token_bytes(self) -> pa.BinaryArray:
         """What each id stands for."""
 
+    @property
+    def divisible(self) -> bool:
+        """Whether the parts into which ``long_texts`` cuts a text give the tokens of the whole."""
+
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """Each text's tokens. No special tokens are added, and their spellings are plain text."""
 
@@ -90,6 +94,10 @@ class ByteLevelBpe:
             spelled[number] = b"" if number in special else entry.translate(restored).encode("latin-1")
         return cls(pa.array(spelled, pa.binary()), prefix)
 
+    @property
+    def divisible(self) -> bool:
+        return self.prefix == " "
+
     def ids(self, texts: pa.Array) -> pa.ListArray:
         encoded = [self._encode(self.prefix + (text or "")) for text in texts.to_pylist()]
         return pa.array(encoded, pa.list_(pa.int32()))

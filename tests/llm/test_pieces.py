@@ -1,4 +1,6 @@
 import hashlib
+import tracemalloc
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 
@@ -62,6 +64,43 @@ def test_ids_and_spans_are_those_of_the_library(name, texts):
         assert list(zip(pieces["starts"], pieces["ends"], strict=True)) == expected["offsets"]
 
 
+@cache
+def in_tiny_parts(name: str):
+    model, library = variant(**(VARIANTS | {"spaces collapsed": {"remove_extra_whitespaces": True}})[name])
+    return replace(model, part_size=2), library
+
+
+@pytest.mark.parametrize("name", ["as shipped", "spaces collapsed", "compatibility forms", "space last"])
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.sampled_from(["a ", ". "]), max_size=20).map("".join), max_size=4))
+def test_texts_encoded_in_parts_have_the_pieces_of_the_whole(name, texts):
+    model, library = in_tiny_parts(name)
+    assert model.divisible == (name in ("as shipped", "spaces collapsed"))
+    for text, pieces in zip(texts, model.pieces(pa.array(texts, pa.string())).to_pylist(), strict=True):
+        expected = library.encode_as_offset_mapping(text.encode())
+        assert pieces["ids"] == expected["ids"]
+        assert list(zip(pieces["starts"], pieces["ends"], strict=True)) == expected["offsets"]
+
+
+@pytest.mark.parametrize("name", ["as shipped", "spaces collapsed"])
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 2) | st.integers(3, 270) | st.integers(28_700, 28_710), max_size=30))
+def test_any_ids_decode_in_parts_as_they_do_whole(name, ids):
+    model, library = in_tiny_parts(name)
+    assert model.texts(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
+
+
+def test_a_long_text_needs_far_less_memory_in_parts():
+    texts, peaks = pa.array([" ".join([prose(0, 1000)] * 800)]), []
+    for model in (variant()[0], replace(variant()[0], part_size=2**30)):
+        assert model.divisible
+        tracemalloc.start()
+        model.pieces(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert 3 * peaks[0] < peaks[1]
+
+
 def test_spans_point_into_the_text_as_it_was_before_normalization(spark):
     model, library = variant(**VARIANTS["compatibility forms"])
     text = "  ﬁne   Ａ "

@@ -102,6 +102,23 @@ def test_groups_and_links_are_those_of_comparing_all_tokens(spark, link, shared)
         assert {pair[:2]: pair.uses for pair in found.pairs} == Counter((a[i][0], b[j][0]) for i, j in linked)
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(AWKWARD) | st.just("a "), max_size=20).map("".join), max_size=4),
+    st.lists(st.sampled_from(list(FIELDS)), min_size=1, unique=True),
+)
+def test_texts_aligned_in_parts_align_as_they_do_whole(texts, fields):
+    whole, parted = (TokenAlignment(*vocabularies(), part_bytes=size) for size in (2**30, 3))
+    batch = pa.array(texts, pa.string())
+    assert parted.of_texts(batch, fields).equals(whole.of_texts(batch, fields))
+
+
+def test_one_unspellable_part_leaves_the_whole_text_without_tokens():
+    texts = pa.array([f"{prose(0, 200)} a▁b {prose(1, 200)}", ""])
+    spoiled, empty = TokenAlignment(*vocabularies(), part_bytes=100).of_texts(texts).to_pylist()
+    assert spoiled == empty
+
+
 def test_tied_pairs_are_all_best_and_a_hot_pair_is_counted_whole(spark, any_group_size):
     links = [[(1, 7), (2, 7)], [(1, 7), (2, 7), (3, 7)], [], None, [(5, 8)] * 500, [(a, 8) for a in range(20)]]
     pairs = [row and [(*pair, uses) for pair, uses in Counter(row).items()] for row in links]
