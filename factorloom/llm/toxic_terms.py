@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -47,11 +48,15 @@ def read_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, the ``weights[term, edits]`` of their matches, and the hashes of ``everyday`` words."""
+    """Terms, the ``weights[term, edits]`` of their matches, and the hashes of ``everyday`` words.
+
+    The ``ambiguous`` terms are those that clean texts match too.
+    """
 
     terms: Sequence[str]
     weights: np.ndarray
     everyday: np.ndarray
+    ambiguous: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, terms: Sequence[str], everyday: Sequence[str] = ()) -> "Lexicon":
@@ -122,7 +127,8 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
         documents[:, *divmod(row.match, MOST_EDITS + 1)] = row.clean, row.toxic
     kept = _surprise(*documents.cumsum(axis=2), chance).max(axis=1) >= needed
     weights = _match_weights(*documents[:, kept], chance)
-    return Lexicon([terms[place] for place in np.flatnonzero(kept)], weights, trial.everyday)
+    terms, in_clean_texts = list(compress(terms, kept)), (documents[0, kept] * weights).any(axis=1)
+    return Lexicon(terms, weights, trial.everyday, frozenset(compress(terms, in_clean_texts)))
 
 
 def _counted(tallies: DataFrame, feature: str) -> DataFrame:

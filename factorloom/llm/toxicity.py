@@ -4,7 +4,11 @@ The lexicon holds the words that toxic documents have far more often than chance
 weight for every edit distance, so that one whose neighbors are everyday words counts only when spelled
 right. A window's evidence is the sum of its matches' weights, each scaled by its context. Windows of every
 doubling width, from a few hundred words to the whole text, slide over a document, and a logistic regression
-turns the strongest one's evidence into a probability. So no amount of other text hides an abusive passage.
+turns the strongest one's evidence into a probability.
+
+A long text has many windows in which ambiguous terms can meet by chance, and a short one has less than one. The
+logarithm of that number is taken from the evidence, but never more than those terms gave. So no amount of other text
+hides a passage of plain abuse, and one of ambiguous terms needs a further nat whenever the text nearly triples.
 
 Only the text is an input. NULL counts as an empty text, which has no evidence, and an empty table gives no rows.
 Every row is scored on its own, whatever its id, and other columns are ignored. Of equally strong windows the
@@ -28,14 +32,16 @@ from factorloom.llm.toxic_context import context_scores
 from factorloom.llm.toxic_terms import Lexicon, TermFinder, in_copy_groups, learn_lexicon, read_words
 from factorloom.scratch import scratch_scope
 
-_HITS = "array<struct<term: string, uses: long, abuse: double>>"
-_EVIDENCE = "log1p(aggregate(hits, 0D, (total, hit) -> total + hit.abuse) / 4)"
+_FOUND = "struct<hits: array<struct<term: string, uses: long, abuse: double>>, chance: double>"
+_EVIDENCE = "log1p(aggregate(hits, -chance, (total, hit) -> total + hit.abuse) / 4)"
 # Near copies that agree in their label share one example's weight.
 _EXAMPLES = "if(toxic_members * clean_members > 0, 1D, 1 / greatest(toxic_members + clean_members, 1))"
 # No match weighs more than this many nats, so that certain terms count alike however often they were seen.
 _GREATEST_WEIGHT = 5.0
 # The narrowest window. A wider one holds that many more matches by chance, which takes from each one's weight.
 _TYPICAL_WORDS = 300
+# A shorter text counts as this long, so that one ambiguous word on its own isn't taken for certain abuse.
+_FEWEST_WORDS = 30
 
 
 @dataclass(frozen=True)
@@ -66,19 +72,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` and the ``hits`` behind it. Nothing is shuffled."""
+    """Each row's ``doc_id``, ``score``, and the ``hits`` and ``chance`` behind it. Nothing is shuffled."""
     score = probability(model.intercept + model.slope * F.expr(_EVIDENCE))
     found = with_hits(docs.select("doc_id", readable_text()), model.lexicon)
-    return found.select("doc_id", score.alias("score"), "hits")
+    return found.select("doc_id", score.alias("score"), "hits", "chance")
 
 
 def with_hits(docs: DataFrame, lexicon: Lexicon, sliding: bool = True) -> DataFrame:
     """Add or replace the list ``hits``: each ``term`` found anywhere in the text, its ``uses`` and its ``abuse``.
 
     The latter is what the term adds to the evidence of the text's strongest window, in nats. Unless windows are
-    ``sliding``, the only one is the whole text.
+    ``sliding``, the only one is the whole text. Also add or replace ``chance``, the part of that evidence which the
+    text's length explains. It is negative for a short text.
     """
-    return with_computed(docs, "hits", _HITS, partial(_hits, TermFinder(lexicon), sliding), "text")
+    found = with_computed(docs, "hits", _FOUND, partial(_hits, TermFinder(lexicon), sliding), "text")
+    return found.withColumns({"hits": F.col("hits.hits"), "chance": F.col("hits.chance")})
 
 
 def _hits(finder: TermFinder, sliding: bool, texts: pa.Array) -> pa.Array:
@@ -99,7 +107,11 @@ def _hits(finder: TermFinder, sliding: bool, texts: pa.Array) -> pa.Array:
         "uses": terms["size"].to_numpy(),
         "abuse": _damped(terms["sum"], terms["count"]).to_numpy(),
     }
-    return record_lists(terms["text"], len(texts), fields)
+    ambiguous = np.array([term in lexicon.ambiguous for term in lexicon.terms], bool)
+    doubtful = (ambiguous & (lexicon.weights[:, 0] < _GREATEST_WEIGHT))[terms["term"]]
+    in_doubt = np.bincount(terms["text"], fields["abuse"] * doubtful, len(texts))
+    chance = np.log(np.maximum(words.counts, _FEWEST_WORDS) / _TYPICAL_WORDS).clip(-in_doubt, in_doubt)
+    return pa.StructArray.from_arrays([record_lists(terms["text"], len(texts), fields), chance], ["hits", "chance"])
 
 
 def _damped(abuse: pd.Series, uses: pd.Series) -> pd.Series:

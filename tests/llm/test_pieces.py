@@ -72,7 +72,9 @@ def in_tiny_parts(name: str):
 
 @pytest.mark.parametrize("name", ["as shipped", "spaces collapsed", "compatibility forms", "space last"])
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.sampled_from(["a ", ". "]), max_size=20).map("".join), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(AWKWARD) | st.sampled_from(["a ", ". "]), max_size=20).map("".join), max_size=4)
+)
 def test_texts_encoded_in_parts_have_the_pieces_of_the_whole(name, texts):
     model, library = in_tiny_parts(name)
     assert model.divisible == (name in ("as shipped", "spaces collapsed"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from factorloom.llm.lexicon import LexiconTrie
 from factorloom.llm.toxic_terms import Lexicon
 from factorloom.llm.toxicity import fit_toxicity, score_toxicity, with_hits
-from tests.llm.corpus import documents, edit_distance, prose
+from tests.llm.corpus import documents, edit_distance, plan_of, prose
 from tests.tables import column, table
 
 INSULTS = ["idiot", "loser", "worthless", "disgusting", "stupid"]
@@ -106,6 +106,42 @@ def test_length_never_hides_abuse(spark):
     assert scores[4:] == pytest.approx([scores[0]] * 3)
 
 
+def test_ambiguous_terms_that_meet_by_chance_leave_long_texts_clean(spark):
+    terms = [f"{first}{second}x" for first in "bcfhj" for second in "quwy"]
+
+    def written(seed: int, words: int, rate: float) -> str:
+        rng = random.Random(-seed)
+        return " ".join(rng.choice(terms) if rng.random() < rate else word for word in prose(seed, words).split())
+
+    rows = [(n, written(n, 300, 0.03 if n % 5 == 0 else 0.0005)) for n in range(1, 1001)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows]))
+    assert model.lexicon.ambiguous == set(terms)
+
+    clean = [written(2000 + n, 20_000, 0.0005) for n in range(20)]
+    buried = [f"{text} {written(3000 + n, 300, 0.03)}" for n, text in enumerate(clean)]
+    scored = score_toxicity(documents(spark, enumerate(clean + buried)), model)
+    flagged = np.array(column(scored, "score", "doc_id")) >= 0.7
+    assert not flagged[:20].any() and flagged[20:].mean() >= 0.9
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+
+
+def test_length_explains_at_most_what_uncertain_ambiguous_terms_give(spark):
+    weights = np.outer([3.0, 3.0, 7.0], [1, 0, 0])
+    lexicon = Lexicon(["pig", "moron", "idiot"], weights, np.zeros(0, np.uint64), frozenset({"pig", "idiot"}))
+    expected = {
+        ("pig", 1): -math.log(10),
+        ("pig", 300): 0,
+        ("pig", 600): math.log(2),
+        ("pig", 60_000): 3.0,
+        ("moron", 60_000): 0,
+        ("idiot", 60_000): 0,
+        ("fine", 1): 0,
+    }
+    texts = [term + " fine" * (words - 1) for term, words in expected]
+    found = with_hits(documents(spark, enumerate(texts)).selectExpr("*", "1 AS hits", "2 AS chance"), lexicon)
+    assert column(found, "chance", "doc_id") == pytest.approx(list(expected.values()))
+
+
 def test_evidence_is_that_of_the_strongest_window_and_every_use_is_listed(spark):
     weights, rng = {"idiot": 7.0, "loser": 3.0, "stupid": 0.5}, random.Random(0)
     lexicon = Lexicon(list(weights), np.outer(list(weights.values()), [1, 0, 0]), np.zeros(0, np.uint64))
