@@ -3,9 +3,11 @@
 Exact correlations need every candidate pair looked at, but pairs never become rows. Symbols are
 hashed into blocks of bounded size, Spark brings two blocks together in each task, a few matrix
 products correlate them, and only the findings leave the task. A hot industry just makes more tasks.
+Where only a threshold matters, an exact bound first rules out nearly all pairs at a fraction of the cost.
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,13 @@ from factorloom.operators.components import least_reachable
 from factorloom.operators.groups import Groups, with_stats
 from factorloom.operators.ranking import first_rows
 from factorloom.operators.tiles import cell_sides, components_within
+from factorloom.research.correlation_bound import Directions, may_reach
 from factorloom.scratch import pin
 
 MIN_SHARED_DAYS = 60
 BLOCK_SYMBOLS = 1000
+# Each series is shuffled once per tile of its industry, so tiles hold several of the blocks that are compared at once.
+TILE_SYMBOLS = 4 * BLOCK_SYMBOLS
 
 
 def correlated_peers(
@@ -61,7 +66,7 @@ def correlated_peers(
 
 
 def comovement_groups(
-    panel: DataFrame, threshold: float = 0.5, min_days: int = MIN_SHARED_DAYS, block_symbols: int = BLOCK_SYMBOLS
+    panel: DataFrame, threshold: float = 0.5, min_days: int = MIN_SHARED_DAYS, block_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """Group the symbols that are linked, directly or through others, within their industry.
 
@@ -73,9 +78,8 @@ def comovement_groups(
     series = pin(series.selectExpr("*", "symbol AS node", f"1D / {block_symbols} AS load"))
 
     def link_cell(cell: pa.Table) -> pa.Table:
-        (symbols, returns), (left, right) = _unpack(cell), cell_sides(cell)
-        row, column = np.nonzero(pairwise_correlation(returns[left], returns[right], min_days)[1] >= threshold)
-        root = least_reachable(len(symbols), left[row], right[column])
+        symbols, returns = _unpack(cell)
+        root = linked_rows(returns, *cell_sides(cell), threshold, min_days)
         linked = root != np.arange(len(symbols))
         return pa.table({"symbol": _texts(symbols[linked]), "linked_to": _texts(symbols[root[linked]])})
 
@@ -88,6 +92,37 @@ def comovement_groups(
     return with_stats(members, Groups.measure(members, "group_symbol"), {"group_size": "count(*)"})
 
 
+def linked_rows(
+    returns: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    threshold: float,
+    min_days: int,
+    block: int = BLOCK_SYMBOLS,
+) -> np.ndarray:
+    """For each row of ``returns``, the first row that links between the ``left`` and ``right`` rows connect it with.
+
+    Two blocks are skipped if they are already connected, or if the bound rules out all their pairs. Otherwise only
+    the rows that it leaves are correlated.
+    """
+
+    def blocks(rows: np.ndarray) -> list[tuple[np.ndarray, Directions]]:
+        parts = (rows[start : start + block] for start in range(0, len(rows), block))
+        return [(part, Directions.of(returns[part])) for part in parts]
+
+    root = every_row = np.arange(len(returns))
+    meets_itself = np.array_equal(left, right)
+    for (rows, ones), (columns, others) in product(blocks(left), blocks(right)):
+        if (meets_itself and rows[0] > columns[0]) or np.ptp(root[np.append(rows, columns)]) == 0:
+            continue
+        hopeful = may_reach(ones, others, threshold, min_days) & (root[rows, None] != root[columns])
+        rows, columns = rows[hopeful.any(axis=1)], columns[hopeful.any(axis=0)]
+        if len(rows):
+            row, column = np.nonzero(pairwise_correlation(returns[rows], returns[columns], min_days)[1] >= threshold)
+            root = least_reachable(len(root), np.append(every_row, rows[row]), np.append(root, columns[column]))
+    return root
+
+
 def pairwise_correlation(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared days and Pearson correlation of each row of ``left`` with each row of ``right``.
 
@@ -143,7 +178,8 @@ def _every_block(blocks: int | str) -> str:
 def _unpack(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A tile's symbols, and their returns as a matrix with a column per day."""
     days, returns = (tile[name].combine_chunks() for name in ("days", "returns"))
-    calendar, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
+    calendar = pc.unique(days.flatten()).sort()
+    column = pc.index_in(days.flatten(), calendar).to_numpy()
     matrix = np.full((tile.num_rows, len(calendar)), np.nan)
     matrix[pc.list_parent_indices(days).to_numpy(), column] = returns.flatten().to_numpy()
     return tile["symbol"].to_numpy(), matrix
