@@ -9,10 +9,10 @@ from factorloom.functions.text import has_text
 from factorloom.operators.calendar import calendar_of
 from factorloom.operators.columns import rows_from_columns
 from factorloom.operators.groups import Groups, with_stats
-from factorloom.operators.ranking import with_average_rank, with_position
+from factorloom.operators.ranking import with_average_rank, with_average_ranks, with_position
 from factorloom.operators.scoring import score_order
 from factorloom.schema import LABEL
-from factorloom.scratch import pin
+from factorloom.scratch import materialize, pin
 
 
 def with_score_rank(scored: DataFrame, dates: Groups) -> DataFrame:
@@ -84,17 +84,21 @@ def rank_ic(panel: DataFrame, dates: Groups, factors: Sequence[str]) -> DataFram
     """The rank correlation of each factor with the next return, on every date.
 
     Values equal to nine decimals are tied. Rows that lack either value stay in as NULLs, so that a
-    date without pairs still gets its row. They sort first and shift all other ranks alike, which a
-    correlation ignores.
+    date without pairs still gets its row. They sort first and shift all other ranks of the factor alike, which a
+    correlation ignores. The returns are ranked for all factors in one sort, before the rows fan out by factor.
     """
-    rounded = panel.selectExpr("date", "symbol", *(f"round({name}, 9) AS {name}" for name in (*factors, LABEL)))
-    pairs = {name: {"x": f"nvl2({LABEL}, {name}, NULL)", "y": f"nvl2({name}, {LABEL}, NULL)"} for name in factors}
-    ranked = rows_from_columns(rounded, "factor", pairs, "date", "symbol")
-    for side in ("x", "y"):
-        ranked = with_average_rank(ranked, dates.within("factor"), side, f"rank_{side}")
+    numbers = (f"round({name}, 9) AS {name}" for name in (*factors, LABEL))
+    rounded = panel.selectExpr("date", "symbol", *numbers)
+    rounded = rounded if dates.small else materialize(rounded)
+    labelled = with_average_ranks(rounded, dates, LABEL, {f"_y_{name}": f"{name} IS NOT NULL" for name in factors})
+    values = {name: {"x": f"nvl2({LABEL}, {name}, NULL)"} for name in factors}
+    sides = {name: value | {"y": f"_y_{name}"} for name, value in values.items()}
+    pairs = rows_from_columns(labelled, "factor", sides, "date", "symbol")
+    census = rows_from_columns(rounded, "factor", values, "date")
+    ranked = with_average_rank(pairs, dates.within("factor"), "x", "rank_x", census=census)
     correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     return (
-        ranked.selectExpr("date", "factor", "nvl2(x, rank_x, NULL) AS x", "nvl2(y, rank_y, NULL) AS y")
+        ranked.selectExpr("date", "factor", "nvl2(x, rank_x, NULL) AS x", "nvl2(x, y, NULL) AS y")
         .groupBy("date", "factor")
         .agg(
             F.expr("count(x) AS n"),
