@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import finite, ratio
-from factorloom.operators.bars import clean_bars, listed_symbols
+from factorloom.operators.bars import clean_bars, only_symbols
 from factorloom.operators.columns import with_sql
+from factorloom.operators.groups import broadcast_if_small, fits_broadcast
+from factorloom.operators.histories import alongside
 from factorloom.operators.ranking import first_per_key
 from factorloom.schema import BAR_KEY, PRICES
-from factorloom.scratch import materialize
+from factorloom.scratch import materialize, pin
 
 # A scale is trusted if this many closes can be compared, and ratios this close together count as the same.
 MIN_MATCHES = 20
@@ -54,27 +56,35 @@ def answer_scales(candles: DataFrame, raw_bars: DataFrame) -> DataFrame:
     once_per_day = first_per_key(closes, ["response_id", "date"], [F.desc("position")])
     counted = once_per_day.selectExpr("*", "count(*) OVER (PARTITION BY response_id) AS days")
     long_enough = materialize(counted.where(f"days >= {MIN_MATCHES}"))
-    symbols = listed_symbols(long_enough.select("symbol").distinct())
-    landed = clean_bars(raw_bars if symbols is None else raw_bars.where(F.col("symbol").isin(symbols)))
+    symbols = pin(long_enough.select("symbol").distinct())
+    # A list too long to broadcast would be joined by a shuffle, which gathers all polls of a symbol in one task.
+    landed = clean_bars(only_symbols(raw_bars, symbols) if fits_broadcast(symbols, symbols.count()) else raw_bars)
     return common_ratios(long_enough, landed, ANSWER_KEY).select(*ANSWER_KEY, "price_ratio")
 
 
-def adjust_for_splits(history: DataFrame, scales: DataFrame) -> DataFrame:
+def adjust_for_splits(history: DataFrame, scales: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Bring every bar of a merged history to the scale of its symbol's latest answer, by its ``price_factor``.
 
     Landed bars have scale 1, and an answer without a ratio in ``scales`` has that of the answer before it.
-    Prices are multiplied by the factor and volumes divided.
+    Prices are multiplied by the factor and volumes divided. Where the history is picked from stored ``versions``,
+    passing those spares picking it a second time to learn which answers its bars came from.
     """
     measured = scales.where("price_ratio IS NOT NULL")
     scales = measured.selectExpr("symbol", "struct(fetched_at, response_id) AS since", "price_ratio")
+    restated = pin(measured.where("price_ratio != 1").select("symbol").distinct())
+    versions = history if versions is None else versions
+    affected = versions.join(broadcast_if_small(restated, restated.count()), "symbol", "left_semi")
 
     # A history has a bar per day, so only that many of a symbol's answers need a factor.
     origin = F.expr("if(response_id IS NULL, NULL, struct(fetched_at, response_id)) AS origin")
-    origins = history.select("symbol", origin).distinct().join(scales, "symbol")
+    origins = affected.select("symbol", origin).distinct().join(scales, "symbol")
     own_scale = "nvl(max_by(price_ratio, since) FILTER (WHERE since <= origin), 1)"
-    factors = origins.groupBy(F.col("symbol").alias("_symbol"), F.col("origin.response_id").alias("_response_id")).agg(
+    factors = origins.groupBy("symbol", F.expr("nvl(string(origin.response_id), '') AS answer")).agg(
         F.expr(f"{ratio('max_by(price_ratio, since)', own_scale)} AS price_factor")
     )
-    rows = history.join(factors, F.expr("symbol = _symbol AND response_id <=> _response_id"), "left")
+    # Joining on the symbol alone leaves the bars where they are.
+    by_answer = F.expr("map_from_entries(collect_list(struct(answer, price_factor))) AS _factors")
+    rows = history.join(alongside(factors.groupBy("symbol").agg(by_answer), history), "symbol", "left")
+    factor = "nvl(try_element_at(_factors, nvl(string(response_id), '')), 1D) AS price_factor"
     rescaled = {name: finite(f"{name} * price_factor") for name in PRICES} | {"volume": ratio("volume", "price_factor")}
-    return with_sql(rows.drop("_symbol", "_response_id").fillna(1.0, "price_factor"), rescaled)
+    return with_sql(rows.select(*history.columns, F.expr(factor)), rescaled)

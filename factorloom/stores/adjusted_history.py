@@ -19,7 +19,7 @@ class AdjustedHistory(KeyedTable):
     """Every bar at the scale of its symbol's latest answer. ``scales`` holds what each answer was measured at."""
 
     def __init__(self, root: Location):
-        super().__init__(root, BY_MONTH, BAR_KEY)
+        super().__init__(root, BY_MONTH, BAR_KEY, gather=False)
         self.scales = KeyedTable(root / "scales", f"pmod(hash(symbol), {_SCALE_BUCKETS})", ANSWER_KEY, gather=False)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
@@ -34,17 +34,17 @@ class AdjustedHistory(KeyedTable):
         sources, followed = (history, self.scales), self.notes.get("follows")
         revisions = [source.revision for source in sources]
         if followed is None:
-            self.upsert(self._adjusted(history.read()), follows=revisions)
+            self.upsert(self._adjusted(history.read(), history), follows=revisions)
         elif followed != revisions:
             bars, scales = (
                 source.read_versions().where(f"revision > {revision}").select("symbol")
                 for source, revision in zip(sources, followed, strict=True)
             )
             symbols = pin(bars.union(scales).distinct())
-            fresh = self._adjusted(history.read_symbols(symbols))
+            fresh = self._adjusted(history.read_symbols(symbols), history)
             stored = only_symbols(self.read(), symbols)
             self.upsert(join_on(fresh, stored, fresh.columns, "left_anti"), follows=revisions)
 
-    def _adjusted(self, bars: DataFrame) -> DataFrame:
-        rescaled = adjust_for_splits(bars, self.scales.read())
+    def _adjusted(self, bars: DataFrame, history: BarHistory) -> DataFrame:
+        rescaled = adjust_for_splits(bars, self.scales.read(), history.read_versions())
         return with_daily_return(rescaled.select(*BAR_COLUMNS, "source", "price_factor"))
