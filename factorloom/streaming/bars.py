@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import seconds_into
 from factorloom.operators.columns import coerce_day, coerce_numbers, select_available
-from factorloom.operators.enrich import sector_activity, with_master
+from factorloom.operators.enrich import sector_activity
 from factorloom.operators.factors import add_factors, latest_factors
-from factorloom.plans.features import clip_panel
+from factorloom.plans.features import latest_features
 from factorloom.plans.portfolio import latest_market, select_portfolio, selection_inputs
-from factorloom.schema import BAR_KEY
 from factorloom.scratch import scratch_scope
 from factorloom.settings import DEFAULT_FEATURES, DEFAULT_SELECTION, FeatureSettings, SelectionSettings
-from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerSymbolTable
+from factorloom.stores.bar_history import BY_MONTH, BarHistory, PerBarTable, PerSymbolTable
 from factorloom.stores.versioned import VersionedTable
 from factorloom.streaming.base import StreamingJob, WindowedJob
 
@@ -97,7 +96,7 @@ class SelectionRefresh(BarUpsert):
         self.portfolio = VersionedTable(self.root / "portfolio")
         # Other settings need other factors, and so get a table of their own.
         variant = zlib.crc32(repr((features, selection.recipe.columns)).encode())
-        self.factors = PerSymbolTable(self.root / f"factors-{variant:08x}", self._factors, BAR_KEY)
+        self.factors = PerBarTable(self.root / f"factors-{variant:08x}", self._factors)
 
     def _factors(self, bars: DataFrame) -> DataFrame:
         return select_available(add_factors(bars, self.features), [*selection_inputs(self.selection), "value"])
@@ -106,8 +105,7 @@ class SelectionRefresh(BarUpsert):
         self.history.merge(batch)
         self.factors.refresh(self.history)
         with scratch_scope():
-            unclipped = with_master(self.factors.read(), self.master)
-            panel = clip_panel(unclipped, self.features, selection_inputs(self.selection))
+            panel = latest_features(self.factors.read(), self.master, self.features, selection_inputs(self.selection))
             holdings = select_portfolio(*latest_market(panel), self.selection)
             self.portfolio.commit(holdings.select("date", "symbol", "sector_key", "score", "rank", "weight"))
 
