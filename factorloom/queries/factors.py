@@ -18,7 +18,7 @@ def _factor_columns(spark: SparkSession, data_dir: str, columns: Sequence[str])
 
 def _before_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
-    return unclipped_panel(data.bars(), data.master(flagged=False)).select(*schema.CLIPPED_COLUMNS)
+    return unclipped_panel(data.histories(), data.master(flagged=False)).select(*schema.CLIPPED_COLUMNS)
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's mood on every date: advances, new highs, trend and volatility."""
-    return indicators.market_breadth(MarketData(spark, data_dir).bars())
+    return indicators.market_breadth(MarketData(spark, data_dir).histories())
 
 
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
