@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs import Report
 from factorloom.models.risk import risk_forecasts
-from factorloom.operators.bars import clean_bars
+from factorloom.operators.bars import clean_histories
 from factorloom.operators.master import master_snapshots
 from factorloom.operators.scaling import with_zscores
 from factorloom.plans.features import point_in_time_panel
@@ -81,7 +81,7 @@ class _Past:
 
     def __init__(self, landing: Landing, features: FeatureSettings, selection: SelectionSettings):
         self._selection = selection
-        self.bars = materialize(clean_bars(landing.raw_bars()).select(*BAR_COLUMNS))
+        self.bars = materialize(clean_histories(landing.raw_bars()).select(*BAR_COLUMNS))
         masters = master_snapshots(landing.listings(), landing.index_lists())
         columns = [*selection_inputs(selection), LABEL]
         self.panel, self.dates = point_in_time_panel(self.bars, masters, features, columns)
