@@ -9,6 +9,7 @@ from factorloom.functions.numeric import double, finite
 from factorloom.operators.columns import with_sql
 from factorloom.operators.factors import with_factors
 from factorloom.operators.groups import Groups
+from factorloom.operators.histories import by_symbol
 from factorloom.operators.quantiles import with_quantile
 from factorloom.schema import BAR_KEY
 from factorloom.scratch import materialize
@@ -85,14 +86,16 @@ def market_breadth(bars: DataFrame) -> DataFrame:
     """
     sides = {"max": "greatest", "min": "least"}
     frame = f"OVER ({_BY_DATE} ROWS BETWEEN {_SHORT_FRAME} PRECEDING AND 1 PRECEDING)"
-    framed = with_sql(with_factors(bars), {f"_{side}": f"{side}(close) {frame}" for side in sides})
+    framed = with_sql(by_symbol(bars), {f"_{side}": f"{side}(close) {frame}" for side in sides})
 
     def extreme(side: str) -> str:
         frames = (f"lag(_{side}, {back}) OVER ({_BY_DATE})" for back in range(0, EXTREME_BARS, _SHORT_FRAME))
-        return f"if(bar_no > {EXTREME_BARS}, {sides[side]}({', '.join(frames)}), NULL)"
+        return f"if(row_number() OVER ({_BY_DATE}) > {EXTREME_BARS}, {sides[side]}({', '.join(frames)}), NULL)"
 
-    flags = f"close > {extreme('max')} AS at_high", f"close < {extreme('min')} AS at_low", "momentum > 1e-9 AS trending"
-    rows = materialize(framed.selectExpr("date", "ret_1d", *flags))
+    # The extremes come first. After the averages, a task would have to sort its rows by date once more.
+    flags = {"at_high": f"close > {extreme('max')}", "at_low": f"close < {extreme('min')}"}
+    factors = with_factors(with_sql(framed, flags), keep=list(flags))
+    rows = materialize(factors.selectExpr("date", "ret_1d", *flags, "momentum > 1e-9 AS trending"))
     totals = {
         "n_symbols": "count(*)",
         "n_up": "count_if(ret_1d > 0)",
