@@ -6,7 +6,7 @@ from factorloom.jobs import Report
 from factorloom.models.examples import EXAMPLE_COLUMNS, FEATURES, Examples
 from factorloom.models.forest import forest_forecast
 from factorloom.models.linear import direction_forecast, ridge_forecast, walk_forward_forecast
-from factorloom.operators.bars import clean_bars
+from factorloom.operators.bars import clean_histories
 from factorloom.plans.features import point_in_time_panel
 from factorloom.scratch import scratch_scope
 from factorloom.settings import DEFAULT_FEATURES, FeatureSettings
@@ -29,7 +29,7 @@ def train_model(
     if (output / "model").exists():
         raise FileExistsError(f"{output.path} already holds a model")
     with scratch_scope():
-        bars = clean_bars(Landing(spark, input_dir).raw_bars())
+        bars = clean_histories(Landing(spark, input_dir).raw_bars())
         panel, _ = point_in_time_panel(bars, None, settings, EXAMPLE_COLUMNS)
         forecast = FORECASTS[kind](Examples.from_panel(panel), (output / "model").path)
         forecast.rows.drop(*FEATURES).write.parquet((output / "predictions").path)
