@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from factorloom.operators.groups import Groups
-from factorloom.operators.quantiles import column_quantiles, with_quantile
+from factorloom.operators.quantiles import ANY_VALUE, bracketed_quantiles, column_quantiles, with_quantile
 from factorloom.operators.scaling import winsor_bounds, winsorize, winsorize_within
 from tests.tables import column, from_pandas, table, to_pandas
 
@@ -34,6 +34,23 @@ def test_whole_table_quantiles_are_exact(spark, awkward, any_group_size):
         np.testing.assert_allclose(found[name].values, awkward[name].quantile(PROBABILITIES), rtol=1e-12)
 
 
+def test_bracketed_quantiles_are_exact(spark, awkward):
+    columns, rows = list(awkward.columns[2:]), from_pandas(spark, awkward)
+    expected = [value for found in column_quantiles(rows, columns, PROBABILITIES).values() for value in found.values]
+    near = {
+        name: [tuple(awkward[name].quantile([max(p - 0.02, 0), min(p + 0.02, 1)])) for p in PROBABILITIES]
+        for name in columns
+    }
+    for brackets in (near, dict.fromkeys(columns, [ANY_VALUE] * len(PROBABILITIES))):
+        assert list(bracketed_quantiles(rows, brackets, PROBABILITIES).first()) == expected
+
+
+@pytest.mark.parametrize(("bracket", "medians"), [((2, 3), [2.5]), ((1, 2.9), []), ((2.1, 4), []), ((2.4, 2.6), [])])
+def test_a_quantile_needs_both_its_neighbors_inside_the_bracket(spark, bracket, medians):
+    rows = table(spark, "x double", (1.0,), (2.0,), (3.0,), (4.0,), (None,))
+    assert [row[0] for row in bracketed_quantiles(rows, {"x": [bracket]}, [0.5]).collect()] == medians
+
+
 def test_clipping_within_groups_is_exact(spark, awkward, any_group_size):
     columns = ["both_signs", "mostly_zero"]
     rows = from_pandas(spark, awkward)
